@@ -1,0 +1,10 @@
+"""Parquet tables."""
+
+from pyspark.sql import DataFrame
+
+
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the table at ``path`` with the rows, and return them as they now read from there."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
