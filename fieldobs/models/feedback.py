@@ -1,71 +1,70 @@
 """Learning from listeners' feedback which identifications are right."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.functions.numbers import double
+from fieldobs.models.logistic import LogOdds, sigmoid
 from fieldobs.operators.confidence import roc_areas
+from fieldobs.operators.scaling import lookup
+from fieldobs.sources import filesystem
+from fieldobs.sources.parquet import write_parquet
 
 _CLAMPED = "least(greatest(prediction, 0.01D), 0.99D)"
 
-# Every feature has a value on every row, whatever is missing.
+# Each feature's definition, which has a value whatever is missing, and the resolution at which it is fitted.
 _FEATURES = {
-    "_confidence": "prediction",
-    "_log_odds": f"ln({_CLAMPED} / (1 - {_CLAMPED}))",
-    "_adjustment": "if(orig_prediction BETWEEN 0 AND 1, prediction - orig_prediction, 0D)",
-    "_seen": "double(isseen IS TRUE)",
-    "_not_seen": "double(isseen IS FALSE)",
-    "_heard": "double(isheard IS TRUE)",
-    "_not_heard": "double(isheard IS FALSE)",
+    "confidence": ("prediction", 0.01),
+    "confidence_log_odds": (f"ln({_CLAMPED} / (1 - {_CLAMPED}))", 0.1),
+    "adjustment": ("if(orig_prediction BETWEEN 0 AND 1, prediction - orig_prediction, 0D)", 0.02),
+    "marked_seen": ("double(isseen IS TRUE)", 1),
+    "marked_not_seen": ("double(isseen IS FALSE)", 1),
+    "marked_heard": ("double(isheard IS TRUE)", 1),
+    "marked_not_heard": ("double(isheard IS FALSE)", 1),
 }
 
-# Names are hashed, so a species or model version that training never saw needs no special care.
-_CATEGORIES = ("species", "model_version")
-_CATEGORY_SLOTS = 4096
-
-# Each weight is pulled towards zero about as hard as by this many checked rows, which keeps rare species modest.
-_PRIOR_ROWS = 10.0
-_DENSE_SCALE = 4.0
+# Before any feedback, a species' offset is taken to be zero with a standard deviation of 0.3 in log odds.
+_OFFSET_PRECISION = 1 / 0.3**2
 
 
 @dataclass(frozen=True)
 class FeedbackModel:
-    """Logistic regression on the confidence, its adjustment, the user's marks, the species and the model version."""
+    """A logistic regression on the confidence, its adjustment and the user's marks, plus an offset per species.
+
+    An offset says how much easier or harder than usual a species is to identify. It stays near zero until the
+    species has been checked often, and is zero for one that training never saw.
+    """
 
-    regression: LogisticRegressionModel
+    log_odds: LogOdds
+    species_offsets: DataFrame
 
     @classmethod
     def train(cls, checked: DataFrame) -> "FeedbackModel":
-        """Fit to rows with a ``label``. One neutral row of each label is added, so that any training set will do."""
-        neutral = checked.sparkSession.range(2).selectExpr("int(id) AS label", "0.5D AS prediction")
-        rows = checked.where("label IS NOT NULL").unionByName(neutral, allowMissingColumns=True)
-        learner = LogisticRegression(
-            featuresCol="_features",
-            predictionCol="",
-            rawPredictionCol="",
-            probabilityCol="_chances",
-            regParam=_PRIOR_ROWS / rows.count(),
-            standardization=False,
-            tol=1e-4,
-        )
-        return cls(learner.fit(_with_features(rows).select("_features", "label")))
+        """Fit to the rows that have a ``label``, in two passes over them."""
+        rows = _with_features(checked.where("label IS NOT NULL"))
+        log_odds = LogOdds.fit(rows, "label", {name: resolution for name, (_, resolution) in _FEATURES.items()})
+        newton_step = f"sum(label - fitted) / (sum(fitted * (1 - fitted)) + {double(_OFFSET_PRECISION)})"
+        fitted = rows.withColumn("fitted", sigmoid(log_odds.column()))
+        return cls(log_odds, lookup(fitted.groupBy("species").agg(F.expr(f"{newton_step} AS species_offset"))))
 
     @classmethod
-    def load(cls, path: str) -> "FeedbackModel":
-        return cls(LogisticRegressionModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "FeedbackModel":
+        log_odds = LogOdds(**json.loads(filesystem.read_text(spark, f"{path}/log_odds.json")))
+        return cls(log_odds, spark.read.parquet(f"{path}/species_offsets.parquet"))
 
     def save(self, path: str) -> None:
-        self.regression.write().overwrite().save(path)
+        write_parquet(self.species_offsets, f"{path}/species_offsets.parquet")
+        weights = json.dumps(asdict(self.log_odds), indent=1)
+        filesystem.write_text(self.species_offsets.sparkSession, f"{path}/log_odds.json", weights)
 
     def score(self, identifications: DataFrame) -> DataFrame:
         """Add ``probability``: the chance that a listener would call the identification correct."""
-        scored = self.regression.transform(_with_features(identifications))
-        return scored.select(*identifications.columns, vector_to_array("_chances")[1].alias("probability"))
+        rows = _with_features(identifications).join(self.species_offsets, "species", "left")
+        probability = sigmoid(self.log_odds.column() + F.expr("coalesce(species_offset, 0)"))
+        return rows.select(*identifications.columns, probability.alias("probability"))
 
 
 def quality(scored: DataFrame, base_rate: float) -> DataFrame:
@@ -77,7 +76,4 @@ def quality(scored: DataFrame, base_rate: float) -> DataFrame:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """The dense features are scaled up, which weakens the penalty on their weights."""
-    dense = rows.withColumns({name: F.expr(f"{double(_DENSE_SCALE)} * {sql}") for name, sql in _FEATURES.items()})
-    hashed = FeatureHasher(inputCols=_CATEGORIES, outputCol="_names", numFeatures=_CATEGORY_SLOTS).transform(dense)
-    return VectorAssembler(inputCols=[*_FEATURES, "_names"], outputCol="_features").transform(hashed)
+    return rows.withColumns({name: F.expr(definition) for name, (definition, _) in _FEATURES.items()})

@@ -1,13 +1,11 @@
 """Predicting which species the atlas records in a square, without looking at that square's own entries."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs import rules
-from fieldobs.functions.numbers import double
 from fieldobs.functions.predicates import confidence_at_least, in_months
+from fieldobs.models.logistic import LogOdds, sigmoid
 from fieldobs.operators.atlas import SQUARE, SQUARE_SPECIES
 from fieldobs.sources.scratch import materialize
 
@@ -19,6 +17,7 @@ _BLOCK = ["block_n", "block_e"]
 _PRIOR_SQUARES = 10
 
 _FEATURES = ("nationwide", "nearby", "thoroughness", "heard", "heard_breeding")
+_RESOLUTION = 0.1
 
 
 def predict_presence(squares: DataFrame, species_list: DataFrame, gridded: DataFrame, held_out: Column) -> DataFrame:
@@ -29,8 +28,9 @@ def predict_presence(squares: DataFrame, species_list: DataFrame, gridded: DataF
     squares with the species.
     """
     examples = materialize(_examples(squares, species_list, gridded, held_out))
-    probability = F.expr(f"1 / (1 + exp(-({_fit(examples.where('NOT held_out'))})))")
-    return examples.where("held_out").select(*SQUARE_SPECIES, "recorded", probability.alias("probability"), "baseline")
+    log_odds = LogOdds.fit(examples.where("NOT held_out"), "recorded", dict.fromkeys(_FEATURES, _RESOLUTION))
+    probability = sigmoid(log_odds.column()).alias("probability")
+    return examples.where("held_out").select(*SQUARE_SPECIES, "recorded", probability, "baseline")
 
 
 def errors(predicted: DataFrame) -> DataFrame:
@@ -96,18 +96,3 @@ def _count_around(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     for axis in _BLOCK:
         counts = counts.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
     return counts.groupBy(*_BLOCK, *keys).agg(F.sum("count").alias(name))
-
-
-def _fit(training: DataFrame) -> str:
-    """The fitted log odds as SQL.
-
-    Examples whose features agree to a tenth are counted together, which leaves few enough rows for quick
-    passes. One neutral row of each label lets any training set do.
-    """
-    neutral = training.sparkSession.range(2).selectExpr("int(id) AS label", *(f"0D AS {name}" for name in _FEATURES))
-    coarse = training.selectExpr("int(recorded) AS label", *(f"rint({name} * 10) / 10 AS {name}" for name in _FEATURES))
-    counted = coarse.union(neutral).groupBy("label", *_FEATURES).count()
-    assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(counted)
-    model = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4).fit(assembled)
-    terms = (f"{double(weight)} * {name}" for weight, name in zip(model.coefficients.toArray(), _FEATURES))
-    return " + ".join([double(model.intercept), *terms])

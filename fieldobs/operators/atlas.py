@@ -16,11 +16,9 @@ from fieldobs.sources.scratch import materialize
 SQUARE = ["n", "e"]
 SQUARE_SPECIES = ["n", "e", "identifier"]
 
-CANDIDATE_COLUMNS = (
-    *("lat", "lon", "n", "e", "prediction", "month", "identifier", "rec_id", "result_id", "song_start"),
-    *("isseen", "isheard", "date"),
-    *("finnish_name", "atlas_prediction", "square_name", "activity_category", "bird_association_area"),
-)
+# The columns of the result file, in order: those of the observation, then those from the atlas.
+OBSERVATION_COLUMNS = "lat lon n e prediction month identifier rec_id result_id song_start isseen isheard date".split()
+ATLAS_COLUMNS = "finnish_name atlas_prediction square_name activity_category bird_association_area".split()
 
 
 class Exclude(StrEnum):

@@ -12,6 +12,8 @@ from fieldobs.sources.schemas import OBSERVATIONS
 
 FROM_RECORDING = ("rec_id", "user_anon", "date", "time", "rec_type", "point_count_loc", "lat", "lon", "url")
 FROM_IDENTIFICATION = ("species", "prediction", "song_start", "rec_id", "result_id", "isseen", "isheard")
+CLEANING_COLUMNS = ("user_anon", "accepted_species", "lat", "lon", "prediction")
+
 _DATE_PIECES = ("year", "month", "day")
 
 

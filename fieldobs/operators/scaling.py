@@ -24,6 +24,15 @@ def lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(stored) if size <= max_bytes else stored
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a file scan that has few splits, being small or one unsplittable file.
+
+    A scan that has splits for at least half the cores is left alone, so large inputs pay no shuffle for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

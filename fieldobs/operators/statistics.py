@@ -105,6 +105,12 @@ def map_totals(mappable: DataFrame) -> DataFrame:
     )
 
 
+def map_points(mappable: DataFrame, totals: DataFrame) -> DataFrame:
+    """The points of the species in ``totals``, each with its map's slug and total."""
+    points = mappable.where("is_point").join(totals, "accepted_species")
+    return points.select("accepted_species", "slug", "lon", "lat", "map_total")
+
+
 def slug_catalog(identifications: DataFrame, species_list: DataFrame) -> DataFrame:
     """The observed species with their file-safe names, marking those that would share an output."""
     heard = identifications.where(confidence_at_least(rules.INGEST_CONFIDENCE)).select("species").distinct()

@@ -72,7 +72,7 @@ def run_atlas_comparison(
     gridded = inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations)
     candidates = comparison.match_wanted(in_breeding_season(gridded, months=months, min_confidence=min_confidence), wanted)
     return write_delimited(
-        candidates.selectExpr("list_line_no", *comparison.CANDIDATE_COLUMNS),
+        candidates.selectExpr("list_line_no", *comparison.OBSERVATION_COLUMNS, *comparison.ATLAS_COLUMNS),
         output,
         ["list_line_no", "identifier", "date", "rec_id", "result_id"],
         separator=";",
@@ -165,7 +165,7 @@ def _atlas(data: Dataset) -> Atlas:
 def _compare(data: Dataset, exclude: Exclude) -> DataFrame:
     return run_atlas_comparison(
         data.spark,
-        gridded_observations=data.store_gridded(),
+        gridded_observations=data.store_gridded(comparison.OBSERVATION_COLUMNS),
         **data.paths(*ATLAS_INPUTS),
         output=data.scratch("atlas_candidates"),
         exclude=exclude,

@@ -1,5 +1,6 @@
 """A folder of inputs, and the tables that many queries derive from it."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,13 @@ class Dataset:
     def squares(self) -> DataFrame:
         return documents.usable_squares(documents.parse_square_documents(self.table("square_documents")))
 
-    def store_observations(self) -> str:
-        """Write the observation table for a job to read, and return its path."""
-        return self._store(self.observations(), "observations")
+    def store_observations(self, columns: Sequence[str]) -> str:
+        """Ingest the columns of the observation table that a job reads, and return their path."""
+        return self._store(self.observations().selectExpr(*columns), "observations")
 
-    def store_gridded(self) -> str:
-        """Write the gridded observation table for a job to read, and return its path."""
-        return self._store(self.gridded(), "gridded_observations")
+    def store_gridded(self, columns: Sequence[str]) -> str:
+        """Ingest the columns of the gridded observation table that a job reads, and return their path."""
+        return self._store(self.gridded().selectExpr(*columns), "gridded_observations")
 
     def _store(self, rows: DataFrame, name: str) -> str:
         rows.write.parquet(self.scratch(name))

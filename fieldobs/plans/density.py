@@ -6,7 +6,7 @@ from fieldobs import rules
 from fieldobs.operators.clipping import clip_cells
 from fieldobs.operators.grid import density_pyramid
 from fieldobs.operators.hexagons import CELL, HexGrid
-from fieldobs.operators.observations import clean_observations
+from fieldobs.operators.observations import CLEANING_COLUMNS, clean_observations
 from fieldobs.operators.regions import count_by_region, describe_regions
 from fieldobs.operators.statistics import density_summary, top_names
 from fieldobs.plans.dataset import Dataset
@@ -61,15 +61,18 @@ def run_density_report(
 ) -> DataFrame:
     """Write the text that goes beside the density map: its key figures and the leading species and users."""
     grid = HexGrid.over(inputs.BOUNDARIES.read(spark, boundaries), region, hexagon_size)
-    return _write_report(clean_observations(inputs.OBSERVATIONS.read(spark, observations)), grid, output, top)
+    clean = clean_observations(inputs.OBSERVATIONS.read(spark, observations))
+    parts = density_summary(clean, grid.density(clean)), top_names(clean, top)
+    figures, leaders = side_by_side(spark, materialize, parts)
+    filesystem.write_text(spark, output, _report_text(figures.first(), sorted(leaders.collect())))
+    return figures
 
 
 def hex_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean observations per hexagon over the country: the data of the heat map."""
     data = Dataset(spark, data_dir)
-    return run_hex_density(
-        spark, observations=data.store_observations(), **data.paths("boundaries"), output=data.scratch("hexagons")
-    )
+    stored = data.store_observations(CLEANING_COLUMNS)
+    return run_hex_density(spark, observations=stored, **data.paths("boundaries"), output=data.scratch("hexagons"))
 
 
 def hex_clipped_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +85,8 @@ def hex_clipped_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures printed beside the heat map."""
     data = Dataset(spark, data_dir)
-    clean = materialize(data.clean().select("accepted_species", "user_anon", "lat", "lon", "prediction"))
-    return _write_report(clean, HexGrid.over(data.table("boundaries")), data.scratch("density_report.txt"), top=5)
+    stored = data.store_observations(CLEANING_COLUMNS)
+    return run_density_report(spark, observations=stored, **data.paths("boundaries"), output=data.scratch("report.txt"))
 
 
 def hex_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +112,6 @@ def grid_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_pyramid(Dataset(spark, data_dir).clean())
 
 
-def _write_report(clean: DataFrame, grid: HexGrid, output: str, top: int) -> DataFrame:
-    spark = clean.sparkSession
-    figures, leaders = side_by_side(spark, materialize, [density_summary(clean, grid.density(clean)), top_names(clean, top)])
-    filesystem.write_text(spark, output, _report_text(figures.first(), sorted(leaders.collect())))
-    return figures
-
-
 def _report_text(figures: Row, leaders: list[Row]) -> str:
     lines = [
         f"{label}: " + " to ".join("none" if figures[name] is None else format(figures[name], style) for name in names)

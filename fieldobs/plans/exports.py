@@ -17,6 +17,16 @@ from fieldobs.sources.scratch import runs_locally
 
 DATABASE_SETTINGS = "spark.fieldobs.database."
 
+# No log file in the working folder, and buffers large enough for bulk inserts.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.checkpointInterval": "128000000",
+    "derby.storage.logSwitchInterval": "16000000",
+}
+
 _SQUARES_PER_BAND = 10
 _EXTRACT_STORE = schemas.columns(schemas.GRIDDED_OBSERVATIONS, band=schemas.INT)
 
@@ -26,13 +36,10 @@ def run_extract_store(spark: SparkSession, *, gridded_observations: str, store:
     """Store the gridded observations so that one square or one species can be fetched cheaply.
 
     Folders are 100 km bands of the grid, and the rows in each are sorted by species and square. So a square
-    opens one folder, and Parquet's statistics skip the files and pages of other species and squares. The sort
-    is cut into even ranges, which spreads a crowded square or a common species over many files.
+    opens one folder, and Parquet's statistics skip the files and pages of other species and squares. Spark
+    balances the writing tasks, which spreads a crowded square or a common species over many files.
     """
-    gridded = inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations)
-    banded = gridded.withColumn("band", F.expr(f"int(floor(n / {_SQUARES_PER_BAND}))"))
-    ordered = banded.orderBy("band", "accepted_species", "n", "e", "rec_id", "result_id")
-    return write_parquet(ordered, store, "band").drop("band")
+    return _write_extract_store(inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations), store)
 
 
 @job
@@ -86,7 +93,7 @@ def run_database_upload(
 def square_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation of the busiest square, fetched from an extract store."""
     data = Dataset(spark, data_dir)
-    run_extract_store(spark, gridded_observations=data.store_gridded(), store=data.scratch("extract_store"))
+    _write_extract_store(data.gridded(), data.scratch("extract_store"))
     return run_extract(spark, store=data.scratch("extract_store")).select(
         "n", "e", "rec_id", "result_id", "date", "lat", "lon", "accepted_species", "identifier", "prediction"
     )
@@ -105,18 +112,29 @@ def database_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     A local session that names no database gets a new embedded one, which only its own process can see.
     """
     data = Dataset(spark, data_dir)
-    url = spark.conf.get(f"{DATABASE_SETTINGS}url", None) or embedded_database(spark, data.scratch("database"))
-    return _upload(data.observations(), DatabaseTable(spark, url, "observations", _login(spark)))
+    if url := spark.conf.get(f"{DATABASE_SETTINGS}url", None):
+        table = DatabaseTable(spark, url, "observations", _login(spark))
+    else:
+        table = DatabaseTable(spark, embedded_database(spark, data.scratch("database")), "observations", connections=2)
+    return _upload(data.observations(), table)
 
 
 def embedded_database(spark: SparkSession, folder: str) -> str:
     """The URL of a Derby database in a local folder, which runs inside Spark's own process."""
     if not runs_locally(spark):
         raise RuntimeError(f"Set {DATABASE_SETTINGS}url to a database that all executors can reach")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for name, value in _DERBY_SETTINGS.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     return f"jdbc:derby:{urlparse(folder).path};create=true"
 
 
+def _write_extract_store(gridded: DataFrame, store: str) -> DataFrame:
+    together = ["band", "accepted_species"]
+    banded = gridded.withColumn("band", F.expr(f"int(floor(n / {_SQUARES_PER_BAND}))"))
+    ordered = banded.hint("rebalance", *together).sortWithinPartitions(*together, "n", "e")
+    return write_parquet(ordered, store, "band").drop("band")
+
+
 def _upload(observations: DataFrame, table: DatabaseTable) -> DataFrame:
     log.info("Added %d rows to %s", table.add_missing(observations), table.name)
     return table.read()

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from fieldobs.functions.text import slug_folder
 from fieldobs.operators.scaling import lookup
-from fieldobs.operators.statistics import map_totals, mappable_observations
+from fieldobs.operators.statistics import map_points, map_totals, mappable_observations
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs
-from fieldobs.sources.per_species import read_per_species, species_outputs, write_per_species
+from fieldobs.sources.per_species import is_among, read_per_species, species_outputs, write_per_species
 from fieldobs.sources.schemas import BIGINT, DOUBLE, TEXT, columns
 from fieldobs.sources.versioned import VersionedTable
 
+MAP_COLUMNS = ("user_anon", "accepted_species", "lat", "lon", "month")
+
 _POINTS = columns(accepted_species=TEXT, slug=TEXT, lon=DOUBLE, lat=DOUBLE, map_total=BIGINT)
 _TOTALS = columns(accepted_species=TEXT, slug=TEXT, map_total=BIGINT, points=BIGINT)
 
@@ -30,8 +32,8 @@ class MapExport:
 
     def finished(self) -> DataFrame:
         """The totals of the finished species. Deleting a species' output takes it off this list."""
-        present = F.split(F.lit(" ".join(species_outputs(self.spark, self.points_folder))), " ")
-        return self._finished.read().where((F.col("points") == 0) | F.array_contains(present, slug_folder()))
+        present = is_among(slug_folder(), species_outputs(self.spark, self.points_folder))
+        return self._finished.read().where(present | (F.col("points") == 0))
 
     def points(self) -> DataFrame:
         """The points of all finished species."""
@@ -42,8 +44,8 @@ class MapExport:
         """Write the outputs of the species in ``totals``, and then record them as finished."""
         if not keep_others and self._finished.version:
             self._finished.replace(totals.limit(0))
-        points = mappable.where("is_point").join(totals, "accepted_species").select(*_POINTS.names)
-        write_per_species(points, self.points_folder, keep_others=keep_others)
+        points = map_points(mappable, totals)
+        write_per_species(points, self.points_folder, species_rows="map_total", keep_others=keep_others)
         others = self._finished.read().join(totals.select("slug"), "slug", "left_anti")
         self._finished.replace(others.unionByName(totals))
 
@@ -73,5 +75,6 @@ def run_map_export(
 def species_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every species' summer map, with the total shown in the map's title."""
     data = Dataset(spark, data_dir)
-    run_map_export(spark, observations=data.store_observations(), output=data.scratch("maps"))
-    return MapExport(spark, data.scratch("maps")).points()
+    stored = data.store_observations(MAP_COLUMNS)
+    totals = run_map_export(spark, observations=stored, output=data.scratch("maps"))
+    return map_points(mappable_observations(inputs.OBSERVATIONS.read(spark, stored)), totals)

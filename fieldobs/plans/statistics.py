@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.operators import participation, statistics
-from fieldobs.operators.observations import clean_observations
+from fieldobs.operators.observations import CLEANING_COLUMNS, clean_observations
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs
@@ -52,7 +52,8 @@ def run_reach_sketches(spark: SparkSession, *, observations: str, output: str) -
 def species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of clean observations of each species."""
     data = Dataset(spark, data_dir)
-    return run_species_counts(spark, observations=data.store_observations(), output=data.scratch("species_counts"))
+    stored = data.store_observations(CLEANING_COLUMNS)
+    return run_species_counts(spark, observations=stored, output=data.scratch("species_counts"))
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_species_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every species' observations in each of the twelve months, all years pooled."""
     data = Dataset(spark, data_dir)
-    return run_monthly_profiles(spark, observations=data.store_observations(), output=data.scratch("monthly_profiles"))
+    stored = data.store_observations(["user_anon", "accepted_species", "month"])
+    return run_monthly_profiles(spark, observations=stored, output=data.scratch("monthly_profiles"))
 
 
 def top_species_and_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ WITH named AS (
 SELECT *, count(*) OVER (PARTITION BY slug) > 1 AS shares_slug FROM named
 """
 
-FREQUENT_USER_SPECIES = f"""
+APPROX_FREQUENT_USER_SPECIES = f"""
 WITH {CLEAN}
 SELECT user_anon, accepted_species, count(*) AS observations, (sum(count(*)) OVER ())::BIGINT AS total
 FROM clean GROUP BY user_anon, accepted_species QUALIFY observations * 1000 >= total

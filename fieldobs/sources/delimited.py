@@ -40,6 +40,9 @@ def write_options(separator: str) -> dict[str, str | bool]:
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampFormat": _TIMESTAMP_FORMAT,
+        # On a local disk, leave no checksum files behind: they would make a list unreadable once someone edits it.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": True,
     }
 
 
@@ -82,7 +85,8 @@ def write_delimited(
     written side by side as consecutive files. Columns in ``omit`` only serve the ordering.
     """
     stored = materialize(rows)
-    files = max(1, math.ceil(stored.count() / rows_per_file))
-    ordered = stored.repartitionByRange(files, *order).sortWithinPartitions(*order).drop(*omit)
+    files = math.ceil(stored.count() / rows_per_file)
+    parts = stored.repartitionByRange(files, *order) if files > 1 else stored.coalesce(1)
+    ordered = parts.sortWithinPartitions(*order).drop(*omit)
     ordered.write.options(**write_options(separator)).csv(path, mode="overwrite")
     return rows.sparkSession.read.options(**read_options(separator)).schema(ordered.schema).csv(path)

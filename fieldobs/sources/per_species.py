@@ -2,25 +2,40 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldobs.functions.text import slug_folder
-from fieldobs.sources import filesystem
+from fieldobs.sources import filesystem, schemas
 from fieldobs.sources.delimited import read_options, write_options
 
+ROWS_PER_WRITER = 5_000_000
+
 _PREFIX = "species="
 
 
-def write_per_species(rows: DataFrame, path: str, order: Sequence[str] = (), *, keep_others: bool = False) -> None:
+def write_per_species(
+    rows: DataFrame,
+    path: str,
+    order: Sequence[str] = (),
+    *,
+    species_rows: str = "1",
+    rows_per_writer: int = ROWS_PER_WRITER,
+    keep_others: bool = False,
+) -> None:
     """Write the rows of each ``slug`` in place of its earlier output; other outputs stay only with ``keep_others``.
 
-    Spark balances the writing tasks, so a species with very many rows is written by many tasks, as many files.
+    An output is one file, unless the column ``species_rows`` says that its species has too many rows for one
+    task. Then the input's partitions are dealt out over as many tasks, and files, as it needs.
     """
-    named = rows.withColumn("species", slug_folder())
-    writer = named.hint("rebalance", "species").sortWithinPartitions("species", *order).write
-    writer.options(**write_options(","), partitionOverwriteMode="dynamic" if keep_others else "static")
-    writer.partitionBy("species").csv(path, mode="overwrite")
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    share = F.expr(f"spark_partition_id() % ceil({species_rows} / {rows_per_writer})")
+    dealt = rows.withColumns({"species": slug_folder(), "_share": share}).repartition(tasks, "species", "_share")
+    writer = dealt.drop("_share").sortWithinPartitions("species", *order).write.partitionBy("species")
+    mode = "dynamic" if keep_others else "static"
+    writer.options(**write_options(","), partitionOverwriteMode=mode).csv(path, mode="overwrite")
 
 
 def species_outputs(spark: SparkSession, path: str) -> list[str]:
@@ -28,8 +43,12 @@ def species_outputs(spark: SparkSession, path: str) -> list[str]:
     return [name.removeprefix(_PREFIX) for name in filesystem.names_in(spark, path) if name.startswith(_PREFIX)]
 
 
+def is_among(output: Column, outputs: Collection[str]) -> Column:
+    """Whether an output's name is one of many, which reach Spark as a single literal."""
+    return F.array_contains(F.split(F.lit("/".join(outputs)), "/"), output)
+
+
 def read_per_species(spark: SparkSession, path: str, schema: StructType, only: Collection[str] | None = None) -> DataFrame:
     """The rows of all outputs, or of those named in ``only``; the others' files aren't opened."""
-    reader = spark.read.options(**read_options(",")).schema(StructType(schema.fields[:]).add("species", "string"))
-    rows = reader.csv(path)
-    return (rows if only is None else rows.where(rows["species"].isin(*only))).drop("species")
+    rows = spark.read.options(**read_options(",")).schema(schemas.columns(schema, species=schemas.TEXT)).csv(path)
+    return (rows if only is None else rows.where(is_among(F.col("species"), only))).drop("species")

@@ -11,7 +11,7 @@ from fieldobs.operators.grid import with_grid_square
 from fieldobs.operators.observations import build_observations
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job
-from fieldobs.sources import inputs
+from fieldobs.sources import filesystem, inputs
 from fieldobs.streaming.arrivals import append_to_folder, read_arrivals
 
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
@@ -85,6 +85,8 @@ def run_stream_matching(
     """
     if final and interval:
         raise ValueError("A final run takes what has arrived and ends, so it has no interval")
+    if not final and filesystem.exists(spark, f"{output}/clock"):
+        raise ValueError(f"{output} has had its final run, so it would drop any further rows as late")
     if final:
         _set_clock(spark, f"{output}/clock", _END_OF_TIME)
     clock = spark.readStream.schema("received_at timestamp").parquet(f"{output}/clock/*.parquet")
