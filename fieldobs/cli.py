@@ -33,6 +33,7 @@ from fieldobs.plans import (
 )
 from fieldobs.plans.job import job, log
 from fieldobs.session import build_session
+from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
 from fieldobs.sources.parquet import write_parquet
 from fieldobs.streaming import live_tables, relays
@@ -84,8 +85,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session(master)
     try:
+        job(inputs.check_inputs)(spark, {name: path for name, path in options.items() if name in inputs.BY_NAME})
         result = COMMANDS[command](spark, **options)
     except Exception:
+        log.debug("The failure came from here", exc_info=True)
         return 1
     if rows_to_show:
         result.show(rows_to_show, truncate=40)

@@ -48,7 +48,8 @@ def haversine_km(lat_gap: str, lon_gap: str, lat1: str, lat2: str) -> Column:
     """The haversine formula. It grows with both gaps and shrinks as either latitude nears a pole."""
     along = f"pow(sin(radians({lat_gap}) / 2), 2)"
     across = f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon_gap}) / 2), 2)"
-    return F.expr(f"{double(2 * EARTH_RADIUS_KM)} * asin(sqrt(least(1D, {along} + {across})))")
+    distance = f"{double(2 * EARTH_RADIUS_KM)} * asin(sqrt(least(1D, {along} + {across})))"
+    return F.expr(f"if(({lat_gap}) + ({lon_gap}) IS NULL, NULL, {distance})")
 
 
 def national_grid_steps() -> list[dict[str, str]]:

@@ -3,8 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ class LogOdds:
         neutral = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *["0D"] * len(resolutions))
         counts = rows.selectExpr(f"double({label}) AS label", *rounded).union(neutral).groupBy("label", *resolutions).count()
         examples = VectorAssembler(inputCols=list(resolutions), outputCol="features").transform(counts)
-        solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-3)
+        solver = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4)
         model = solver.fit(materialize(examples.select("label", "features", "count")))
         return cls(model.intercept, dict(zip(resolutions, model.coefficients.toArray().tolist())))
 

@@ -47,7 +47,7 @@ def run_feedback_training(
 def run_feedback_scoring(spark: SparkSession, *, identifications: str, model: str, output: str) -> DataFrame:
     """Store, for each identification, the chance that it is correct according to a saved feedback model."""
     rows = inputs.IDENTIFICATIONS.read(spark, identifications).where(confidence_is_valid())
-    scored = feedback.FeedbackModel.load(model).score(rows)
+    scored = feedback.FeedbackModel.load(spark, model).score(rows)
     return write_parquet(scored.select("line_no", "result_id", "probability"), output)
 
 

@@ -2,9 +2,13 @@
 
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark reports file names as they stand in a URI, where '+' means itself.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
 
 def with_line_no(scan: DataFrame) -> DataFrame:
     """Number the rows of a file scan from 1, file after file in name order, however Spark splits the files.
@@ -30,7 +34,7 @@ def with_line_no(scan: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
     """``line_no``, ``file_name`` and ``line`` for every line of UTF-8 files, blank lines included."""
     scan = spark.read.text(path, lineSep=line_break)
-    return with_line_no(scan.selectExpr("_metadata.file_name AS file_name", "value AS line"))
+    return with_line_no(scan.selectExpr(_FILE_NAME, "value AS line"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,9 +44,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     names come from the listing that the scan has already made.
     """
     scan = spark.read.text(folder, wholetext=True)
-    listed = spark.createDataFrame(
-        [(name, unquote(name)) for name in (path.rpartition("/")[2] for path in scan.inputFiles())],
-        "encoded_name string, file_name string",
-    )
-    bodies = scan.selectExpr("_metadata.file_name AS encoded_name", "value")
-    return listed.join(bodies, "encoded_name", "left").selectExpr("file_name", "coalesce(value, '') AS body")
+    names = pa.array([unquote(path.rpartition("/")[2]) for path in scan.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    bodies = scan.selectExpr(_FILE_NAME, "value")
+    return listed.join(bodies, "file_name", "left").selectExpr("file_name", "coalesce(value, '') AS body")

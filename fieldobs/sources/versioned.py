@@ -8,6 +8,7 @@ time. Earlier versions stay on disk.
 
 import json
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,20 @@ Partition = tuple[int | None, ...]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    version: int
+    folders: list[str]
+    batch_runs: list[tuple[int, int]]
+
+
+def _runs(numbers: set[int]) -> list[tuple[int, int]]:
+    """The first and last of each run of consecutive numbers, which keeps a long-lived stream's manifest short."""
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    return list(zip(firsts, lasts))
+
+
 class VersionedTable:
     """A Parquet table under ``root``, optionally partitioned by integer columns."""
 
@@ -33,13 +48,12 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """How many changes the table has seen."""
-        return len(self._manifests)
+        return self._manifest.version
 
     @property
     def batches(self) -> set[int]:
         """The numbers of the batches whose changes are in the table."""
-        labels = (name.removesuffix(".json").partition("-batch-")[2] for name in self._manifests)
-        return {int(label) for label in labels if label}
+        return {batch for first, last in self._manifest.batch_runs for batch in range(first, last + 1)}
 
     def paths(self, partitions: Collection[Partition] | None = None) -> list[str]:
         """The folders that hold the table, or some of its partitions. Other folders under 'data' are obsolete."""
@@ -66,13 +80,15 @@ class VersionedTable:
         if batch in self.batches:
             return
         version = self.version + 1
-        dropped = set(self._folders_of(partitions))
+        manifest_path = f"{self.root}/versions/{version:010d}.json"
+        if filesystem.exists(self.spark, manifest_path):
+            raise FileExistsError(f"Another writer has changed {self.root} since it was opened")
         self._write(rows, f"{self.root}/data/version={version}")
-        folders = [folder for folder in self._folders if folder not in dropped] + self._leaves(f"version={version}")
-        manifest = f"{version:010d}.json" if batch is None else f"{version:010d}-batch-{batch}.json"
-        filesystem.publish_text(self.spark, f"{self.root}/versions/{manifest}", json.dumps(folders, indent=1))
-        self._manifests.append(manifest)
-        self._folders = folders
+        kept = set(self._manifest.folders) - set(self._folders_of(partitions))
+        batches = self.batches if batch is None else self.batches | {batch}
+        manifest = _Manifest(version, sorted(kept) + self._leaves(f"version={version}"), _runs(batches))
+        filesystem.publish_text(self.spark, manifest_path, json.dumps(asdict(manifest), indent=1))
+        self._manifest = manifest
 
     def _read(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
@@ -86,20 +102,17 @@ class VersionedTable:
         writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by) or None)
 
     @cached_property
-    def _manifests(self) -> list[str]:
-        return [name for name in filesystem.names_in(self.spark, f"{self.root}/versions") if name.endswith(".json")]
-
-    @cached_property
-    def _folders(self) -> list[str]:
-        if not self._manifests:
-            return []
-        return json.loads(filesystem.read_text(self.spark, f"{self.root}/versions/{self._manifests[-1]}"))
+    def _manifest(self) -> _Manifest:
+        names = [name for name in filesystem.names_in(self.spark, f"{self.root}/versions") if name.endswith(".json")]
+        if not names:
+            return _Manifest(version=0, folders=[], batch_runs=[])
+        return _Manifest(**json.loads(filesystem.read_text(self.spark, f"{self.root}/versions/{names[-1]}")))
 
     def _folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
         if partitions is None:
-            return self._folders
+            return self._manifest.folders
         wanted = {self._partition_path(partition) for partition in partitions}
-        return [folder for folder in self._folders if folder.partition("/")[2] in wanted]
+        return [folder for folder in self._manifest.folders if folder.partition("/")[2] in wanted]
 
     def _partition_path(self, partition: Partition) -> str:
         values = (_NULL_PARTITION if value is None else value for value in partition)

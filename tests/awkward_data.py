@@ -92,7 +92,7 @@ _UPLOADS = {
     "reordered.csv": ['client,"lon",rec_id,rec_id,LAT', "x,24.5,r2,r3,60", 'x,24.5,"""",r3,n/a'],
     "broken header.csv": ['"rec_id,lat', "r4,60", ""],
     "keyless.csv": ["user_anon", "u1"],
-    "header only.csv": ["rec_id"],
+    "header+ä 100%.csv": ["rec_id"],
 }
 
 _NAME_LINES = [
@@ -143,7 +143,7 @@ _BOUNDARIES = [
 def awkward_tables() -> dict[str, list]:
     """The rows of every input, the same on every call."""
     random = Random(7)
-    uploads = [(name, line) for name, lines in _UPLOADS.items() for line in lines]
+    uploads = [(name, line) for name, lines in sorted(_UPLOADS.items()) for line in lines]
     listed = [*random.sample(_SQUARES, 22), (667, 338), (667, 338), (None, 338), (-1, 5), (700, 1), (700, 2), (701, 1)]
     return {
         "recordings": _with_copies(random, [_recording(random, number) for number in range(400)]),

@@ -1,13 +1,16 @@
 """Fixtures that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fieldobs.session import build_session
+from fieldobs.sources import filesystem
 from tests.awkward_data import awkward_tables
 from tests.building import write_tables
 
@@ -46,3 +49,29 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> Path:
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """A folder in which every input has its columns and no rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), ()))
+
+
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def data(request: pytest.FixtureRequest) -> Path:
+    """Each of the two folders that have rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at_commit() -> Callable[[int], AbstractContextManager]:
+    """Within ``stop_at_commit(n)``, a job dies after writing its data for the n-th time but before recording that."""
+
+    @contextmanager
+    def stopping(number: int) -> Iterator[None]:
+        publish, commits = filesystem.publish_text, count(1)
+
+        def publish_or_die(*arguments: object) -> None:
+            if next(commits) == number:
+                raise InterruptedError("stopped by the test")
+            publish(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(filesystem, "publish_text", publish_or_die)
+            yield
+
+    return stopping
