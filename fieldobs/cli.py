@@ -35,7 +35,7 @@ from fieldobs.plans.job import job, log
 from fieldobs.session import build_session
 from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
-from fieldobs.sources.parquet import write_parquet
+from fieldobs.sources.outputs import write_parquet
 from fieldobs.streaming import live_tables, relays
 
 _MODULES = (

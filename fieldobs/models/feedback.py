@@ -11,7 +11,7 @@ from fieldobs.models.logistic import LogOdds, sigmoid
 from fieldobs.operators.confidence import roc_areas
 from fieldobs.operators.scaling import lookup
 from fieldobs.sources import filesystem
-from fieldobs.sources.parquet import write_parquet
+from fieldobs.sources.outputs import write_parquet
 
 _CLAMPED = "least(greatest(prediction, 0.01D), 0.99D)"
 

@@ -115,11 +115,11 @@ def squares_to_fetch(square_list: DataFrame, parsed_documents: DataFrame) -> Dat
 def listening_shortlist(candidates: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` most confident recordings per square and species, each with the offset of its best song."""
     unknown_last = "coalesce(song_start, double('NaN'))"
-    recordings = materialize(
-        candidates.groupBy(*SQUARE_SPECIES, "finnish_name", "rec_id").agg(
-            F.max("prediction").alias("prediction"),
-            F.expr(f"min_by(song_start, struct(-prediction, {unknown_last})) AS song_start"),
-        )
+    key = [*SQUARE_SPECIES, "finnish_name", "rec_id"]
+    songs = materialize(candidates.select(*key, "prediction", "song_start"))
+    recordings = songs.groupBy(*key).agg(
+        F.max("prediction").alias("prediction"),
+        F.expr(f"min_by(song_start, struct(-prediction, {unknown_last})) AS song_start"),
     )
     totals = recordings.groupBy(*SQUARE_SPECIES).agg(F.count("*").alias("recordings"))
     best = top_per_group(recordings, SQUARE_SPECIES, [F.desc("prediction"), "rec_id"], count)

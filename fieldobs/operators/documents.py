@@ -8,7 +8,7 @@ from fieldobs.functions.strict_json import STANDARD_JSON, whole_json
 from fieldobs.functions.text import strip_white_space
 from fieldobs.operators.scaling import evaluated_once
 
-_FILE_NAME = r"^(0|[1-9][0-9]{0,8})_(0|[1-9][0-9]{0,8})\.json\z"
+_FILE_NAME = r"^([1-9][0-9]{0,8})_([1-9][0-9]{0,8})\.json\z"
 
 _ENTRY = "struct<speciesId: string, atlasClass: string>"
 _SQUARE = (

@@ -57,11 +57,12 @@ class HexGrid:
         return numbers.selectExpr(f"int(id DIV {self.columns}) AS hex_row", f"int(id % {self.columns}) AS hex_col")
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Each point once per hexagon that holds it: none in a gap, two on a shared edge.
+        """Each point once per hexagon that holds it: none in a gap, and possibly two if it is ``on_edge``.
 
         A point can only lie in the rows and columns on either side of it, so it tests four cells.
         """
         across, up = f"abs(lon - {self._center_lon('hex_col')})", f"abs(lat - {self._center_lat})"
+        beyond = f"greatest({up}, ({double(_SQRT_3)} * {across} + {up}) / 2) - {double(self.height / 2)}"
         row = f"floor((lat - {double(self.south)}) / {double(self.height)})"
         column = f"floor((lon - {self._center_lon('0')}) / {double(self.width)})"
         nearby = rules.Box(
@@ -77,7 +78,8 @@ class HexGrid:
             .where(f"hex_row >= 0 AND hex_row < {self.rows} AND {up} <= {double(self.height / 2 + _EDGE_TOLERANCE)}")
             .selectExpr("*", f"explode(array(int({column}), int({column}) + 1)) AS hex_col")
             .where(f"hex_col >= 0 AND hex_col < {self.columns}")
-            .where(f"{double(_SQRT_3)} * {across} + {up} <= {double(self.height + _EDGE_TOLERANCE)}")
+            .where(f"{beyond} <= {double(_EDGE_TOLERANCE)}")
+            .withColumn("on_edge", F.expr(f"{beyond} >= {double(-10 * _EDGE_TOLERANCE)}"))
         )
 
     def with_centers(self, cells: DataFrame) -> DataFrame:
@@ -116,6 +118,27 @@ class HexGrid:
         placed = self.place(self.count(points)).where("meets_region")
         return placed.select(*CELL, "center_lon", "center_lat", "observation_count")
 
+    def coverage(self, points: DataFrame) -> DataFrame:
+        """One row about the ``density``: its hexagons, their mean and greatest count, and the points ``counted`` in any.
+
+        Points on an edge are tallied by position, so that two hexagons sharing one don't count it twice.
+        """
+        edge_point = F.expr("if(on_edge, struct(lon, lat), NULL) AS edge_point")
+        tallies = self.place(self.assign(points).groupBy(*CELL, edge_point).count()).where("meets_region")
+        return (
+            tallies.groupingSets([CELL, ["edge_point"]], *CELL, "edge_point")
+            .agg(
+                F.expr("if(hex_row IS NULL, NULL, sum(count)) AS in_hexagon"),
+                F.expr("CASE WHEN hex_row IS NOT NULL THEN 0 WHEN edge_point IS NULL THEN sum(count) ELSE max(count) END AS once"),
+            )
+            .selectExpr(
+                "count(in_hexagon) AS active_hexagons",
+                "avg(in_hexagon) AS hexagon_mean",
+                "max(in_hexagon) AS hexagon_max",
+                "coalesce(sum(once), 0) AS counted",
+            )
+        )
+
     @property
     def _center_lat(self) -> str:
         return f"({double(self.south)} + hex_row * {double(self.height)})"

@@ -28,7 +28,9 @@ def recording_effort(
     )
     heard = identifications.where(confidence_at_least(rules.ATLAS_CONFIDENCE)).join(species_list, "species")
     yields = (
-        visits.join(heard.select("rec_id", "identifier").distinct(), "rec_id")
+        visits.select(*SQUARE, "rec_id")
+        .distinct()
+        .join(heard.select("rec_id", "identifier").distinct(), "rec_id")
         .groupBy(*SQUARE)
         .agg(F.count_distinct("identifier").alias("species"))
     )

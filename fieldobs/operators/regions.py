@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldobs.functions.numbers import double
 from fieldobs.functions.predicates import has_position, in_box
+from fieldobs.operators.observations import build_observations
 from fieldobs.operators.scaling import lookup
 
 RING = ("name", "polygon_no", "ring_no")
@@ -95,11 +96,18 @@ def with_regions(rows: DataFrame, boundaries: DataFrame, band_degrees: float = 0
     return with_enclosing_regions(banded, "lon", "lat").drop("band", "rings")
 
 
-def count_by_region(observations: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Observations, species and users per region (null for none), inside and outside the national box."""
+def count_by_region(
+    recordings: DataFrame, identifications: DataFrame, species_list: DataFrame, boundaries: DataFrame
+) -> DataFrame:
+    """Observations, species and users per region (null for none), inside and outside the national box.
+
+    Recordings are located before they meet their identifications, of which there are several times as many.
+    """
+    located = with_regions(recordings, boundaries)
     return (
-        with_regions(observations.where(has_position()), boundaries)
-        .select(F.explode_outer("regions").alias("region"), in_box().alias("in_box"), "accepted_species", "user_anon")
+        build_observations(located, identifications, species_list, recording_extra=["regions"])
+        .where(has_position())
+        .withColumns({"region": F.explode_outer("recording_regions"), "in_box": in_box()})
         .groupBy("region", "in_box")
         .agg(
             F.count("*").alias("observations"),

@@ -64,12 +64,8 @@ def top_names(clean: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("kind", "rank", "name", "count")
 
 
-def density_summary(clean: DataFrame, hexagons: DataFrame) -> DataFrame:
-    """One row of figures about the clean observations and the hexagons of their density map."""
-    map_figures = hexagons.selectExpr(
-        """struct(count(*) AS active, avg(observation_count) AS mean, max(observation_count) AS most,
-                  coalesce(sum(observation_count), 0) AS counted)"""
-    )
+def density_summary(clean: DataFrame, coverage: DataFrame) -> DataFrame:
+    """One row of figures about the clean observations and the ``coverage`` of their density map."""
     figures = clean.selectExpr(
         "count(*) AS observations",
         "count(DISTINCT accepted_species) AS species",
@@ -81,13 +77,8 @@ def density_summary(clean: DataFrame, hexagons: DataFrame) -> DataFrame:
         "avg(prediction) AS prediction_mean",
         "stddev_samp(prediction) AS prediction_std",
     )
-    return figures.withColumn("hexagons", map_figures.scalar()).selectExpr(
-        *figures.columns,
-        "hexagons.active AS active_hexagons",
-        "hexagons.mean AS hexagon_mean",
-        "hexagons.most AS hexagon_max",
-        "observations - hexagons.counted AS uncounted",
-    )
+    both = figures.withColumn("map", coverage.select(F.struct("*")).scalar()).select(*figures.columns, "map.*")
+    return both.withColumn("uncounted", F.expr("observations - counted")).drop("counted")
 
 
 def mappable_observations(

@@ -9,10 +9,10 @@ from fieldobs.operators.hexagons import CELL, HexGrid
 from fieldobs.operators.observations import CLEANING_COLUMNS, clean_observations
 from fieldobs.operators.regions import count_by_region, describe_regions
 from fieldobs.operators.statistics import density_summary, top_names
-from fieldobs.plans.dataset import Dataset
+from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, side_by_side
 from fieldobs.sources import filesystem, inputs
-from fieldobs.sources.parquet import write_parquet
+from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize
 
 # The lines of the text report: a label, the figures it shows, and their format.
@@ -62,7 +62,7 @@ def run_density_report(
     """Write the text that goes beside the density map: its key figures and the leading species and users."""
     grid = HexGrid.over(inputs.BOUNDARIES.read(spark, boundaries), region, hexagon_size)
     clean = clean_observations(inputs.OBSERVATIONS.read(spark, observations))
-    parts = density_summary(clean, grid.density(clean)), top_names(clean, top)
+    parts = density_summary(clean, grid.coverage(clean)), top_names(clean, top)
     figures, leaders = side_by_side(spark, materialize, parts)
     filesystem.write_text(spark, output, _report_text(figures.first(), sorted(leaders.collect())))
     return figures
@@ -103,8 +103,7 @@ def region_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations by the true outlines of the regions, showing what the national box wrongly keeps or drops."""
-    data = Dataset(spark, data_dir)
-    return count_by_region(data.observations(), data.table("boundaries"))
+    return count_by_region(*Dataset(spark, data_dir).tables(*OBSERVATION_INPUTS, "boundaries"))
 
 
 def grid_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:

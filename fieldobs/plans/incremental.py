@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
+from fieldobs.operators.scaling import lookup
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
-from fieldobs.plans.job import job, log
+from fieldobs.plans.job import job, log, side_by_side
 from fieldobs.sources import inputs, schemas
+from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.versioned import VersionedTable
 
 _STORED = schemas.columns(schemas.OBSERVATIONS, batch=schemas.INT, recording_batch=schemas.INT, waiting=schemas.INT)
@@ -58,26 +61,25 @@ class ObservationStore:
             log.info("Batch %d is loaded already", batch)
             return
         confident = identifications.where(confidence_at_least(rules.INGEST_CONFIDENCE))
-        recordings = self._archive("recordings", recordings.selectExpr(*FROM_RECORDING), batch, earlier)
-        identifications = self._archive("identifications", confident.selectExpr(*FROM_IDENTIFICATION), batch, earlier)
-
-        def observe(made: DataFrame, heard: DataFrame) -> DataFrame:
-            joined = build_observations(made, heard, species_list, extra=["batch"], recording_extra=["batch"])
-            return joined.withColumn("waiting", F.expr("int(recording_batch IS NULL)"))
-
-        rows, replaced = observe(recordings, identifications.where(f"batch = {batch}")), []
-        if earlier:
-            arrived = recordings.where(f"batch = {batch}")
-            rows = rows.union(observe(arrived, identifications.where(f"batch <> {batch}")).where("recording_batch IS NOT NULL"))
-            waiting = self.table.read([_WAITING])
-            if not waiting.join(arrived, "rec_id", "left_semi").isEmpty():
-                rows, replaced = rows.unionByName(waiting.join(arrived, "rec_id", "left_anti")), [_WAITING]
-        self.table.replace(rows, partitions=replaced, batch=batch)
+        exports = {
+            "recordings": recordings.selectExpr(*FROM_RECORDING),
+            "identifications": confident.selectExpr(*FROM_IDENTIFICATION),
+        }
+        made, heard = side_by_side(self.spark, lambda name: self._archive(name, exports[name], batch, earlier), exports)
+        added = _new_observations(made, heard, species_list, batch)
+
+        waiting = self.table.read([_WAITING])
+        arrived = made.where(f"batch = {batch}").select("rec_id").distinct()
+        if waiting.join(arrived, "rec_id", "left_semi").isEmpty():
+            self.table.append(added, batch=batch)
+        else:
+            still_waiting = waiting.join(lookup(arrived), "rec_id", "left_anti")
+            self.table.replace(added.unionByName(still_waiting), partitions=[_WAITING], batch=batch)
 
     def _archive(self, name: str, rows: DataFrame, batch: int, earlier: Collection[int]) -> DataFrame:
         """Keep a batch's rows, and return them together with those of the finished batches."""
         folder = f"{self.root}/{name}"
-        rows.write.parquet(f"{folder}/batch={batch}", mode="overwrite")
+        write_parquet(rows, f"{folder}/batch={batch}")
         reader = self.spark.read.schema(schemas.columns(rows.schema, batch=schemas.INT)).option("basePath", folder)
         return reader.parquet(*(f"{folder}/batch={number}" for number in (*earlier, batch)))
 
@@ -122,3 +124,16 @@ def incremental_observation_load(spark: SparkSession, data_dir: str) -> DataFram
     """The months of an observation store after the exports have been loaded into it in three batches."""
     data = Dataset(spark, data_dir)
     return run_backfill(spark, **data.paths(*OBSERVATION_INPUTS), store=data.scratch("observation_store"))
+
+
+def _new_observations(made: DataFrame, heard: DataFrame, species_list: DataFrame, batch: int) -> DataFrame:
+    """The batch's identifications with any recording or none, and earlier identifications with the batch's recordings.
+
+    The recordings are first narrowed to those asked for, so that a small batch doesn't shuffle them all.
+    """
+    observe = partial(build_observations, species_list=species_list, extra=["batch"], recording_extra=["batch"])
+    is_new = F.col("batch") == batch
+    asked_for = made.join(heard.where(is_new).select("rec_id").distinct(), "rec_id", "left_semi")
+    completed = observe(made.where(is_new), heard.where(~is_new)).where("recording_batch IS NOT NULL")
+    added = observe(asked_for, heard.where(is_new)).union(completed)
+    return added.withColumn("waiting", F.expr("int(recording_batch IS NULL)"))

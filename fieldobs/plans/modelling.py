@@ -15,7 +15,7 @@ from fieldobs.operators.grid import with_grid_square
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs
-from fieldobs.sources.parquet import write_parquet
+from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize
 
 # Every fifth square, in a pattern that leaves each held-out square among training squares.

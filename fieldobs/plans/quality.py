@@ -1,18 +1,18 @@
 """Validation of the exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldobs.operators.quality import check_identifications, check_recordings, cleaning_outcomes
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs
-from fieldobs.sources.parquet import write_parquet
-from fieldobs.sources.scratch import materialize
+from fieldobs.sources.outputs import write_parquet
 
 
 @job
 def run_recording_validation(spark: SparkSession, *, recordings: str, output: str) -> DataFrame:
-    """Split the recordings into the tables 'clean' and 'quarantine', and return one row per broken rule."""
+    """Split the recordings into the tables 'rows=clean' and 'rows=quarantine', and list the broken rules."""
     return _quarantine(check_recordings(inputs.RECORDINGS.read(spark, recordings)), "rec_id", output)
 
 
@@ -20,7 +20,7 @@ def run_recording_validation(spark: SparkSession, *, recordings: str, output: st
 def run_identification_validation(
     spark: SparkSession, *, identifications: str, recordings: str, species_list: str, output: str
 ) -> DataFrame:
-    """Split the identifications into the tables 'clean' and 'quarantine', and return one row per broken rule."""
+    """Split the identifications into the tables 'rows=clean' and 'rows=quarantine', and list the broken rules."""
     checked = check_identifications(
         inputs.IDENTIFICATIONS.read(spark, identifications),
         inputs.RECORDINGS.read(spark, recordings),
@@ -47,9 +47,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine(checked: DataFrame, key: str, output: str) -> DataFrame:
-    checked = materialize(checked)
-    write_parquet(checked.where("size(rules) = 0").drop("rules"), f"{output}/clean.parquet")
-    faulty = write_parquet(checked.where("size(rules) > 0"), f"{output}/quarantine.parquet")
+    """Both tables are written in one pass and appear together."""
+    sorted_out = checked.withColumn("rows", F.expr("if(size(rules) = 0, 'clean', 'quarantine')"))
+    faulty = write_parquet(sorted_out, output, "rows").where("rows = 'quarantine'")
     faults = faulty.selectExpr("line_no", "explode(rules) AS rule", key)
     log.info("Rows per broken rule: %s", dict(sorted(faults.groupBy("rule").count().collect())))
     return faults

@@ -164,7 +164,7 @@ density AS (
 SQUARE_DOCUMENTS = r"""
 square_bodies AS MATERIALIZED (
     SELECT file_name, if(json_valid(body), body, 'null')::JSON AS document
-    FROM square_documents WHERE regexp_full_match(file_name, '(0|[1-9][0-9]{0,8})_(0|[1-9][0-9]{0,8})\.json')
+    FROM square_documents WHERE regexp_full_match(file_name, '[1-9][0-9]{0,8}_[1-9][0-9]{0,8}\.json')
 ),
 squares AS MATERIALIZED (
     SELECT file_name, split_part(file_name, '_', 1)::INTEGER AS n,
@@ -187,7 +187,7 @@ unclassified AS (SELECT DISTINCT n, e, identifier FROM square_entries WHERE NOT
 MODEL_VALUES = r"""
 prediction_bodies AS MATERIALIZED (
     SELECT file_name, if(json_valid(body), body, 'null')::JSON AS document
-    FROM prediction_documents WHERE regexp_full_match(file_name, '(0|[1-9][0-9]{0,8})_(0|[1-9][0-9]{0,8})\.json')
+    FROM prediction_documents WHERE regexp_full_match(file_name, '[1-9][0-9]{0,8}_[1-9][0-9]{0,8}\.json')
 ),
 prediction_entries AS MATERIALIZED (
     SELECT file_name, finnish_name, arg_max_null(entry, place) AS entry

@@ -10,7 +10,7 @@ from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
-from fieldobs.sources.parquet import write_parquet
+from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.per_species import write_per_species
 from fieldobs.sources.scratch import materialize
 

@@ -12,7 +12,7 @@ from fieldobs.operators.uploads import (
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs, schemas
-from fieldobs.sources.parquet import write_parquet
+from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.versioned import VersionedTable
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fieldobs.sources.outputs import replacing
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.text_files import with_line_no
 
@@ -84,9 +85,9 @@ def write_delimited(
     Up to ``rows_per_file`` rows make a single file with a single header, also if there are none. More are
     written side by side as consecutive files. Columns in ``omit`` only serve the ordering.
     """
-    stored = materialize(rows)
+    stored = materialize(rows.withColumn("_tie_break", F.monotonically_increasing_id()))
     files = math.ceil(stored.count() / rows_per_file)
-    parts = stored.repartitionByRange(files, *order) if files > 1 else stored.coalesce(1)
-    ordered = parts.sortWithinPartitions(*order).drop(*omit)
-    ordered.write.options(**write_options(separator)).csv(path, mode="overwrite")
+    parts = stored.repartitionByRange(files, *order, "_tie_break") if files > 1 else stored.coalesce(1)
+    ordered = parts.sortWithinPartitions(*order).drop("_tie_break", *omit)
+    replacing(ordered, path).options(**write_options(separator)).csv(path)
     return rows.sparkSession.read.options(**read_options(separator)).schema(ordered.schema).csv(path)

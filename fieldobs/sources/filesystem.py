@@ -1,11 +1,21 @@
 """Small files and listings through Hadoop's file systems, so that any path Spark can read works here too."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+# What Spark leaves in a folder that it has written to, or has begun to.
+_SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*|\w+=.*)")
+
+# So many entries are enough to tell what kind of folder it is.
+_TELLING_ENTRIES = 50
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
     return system.exists(target)
@@ -18,10 +28,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
-    system, target = _locate(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+    return sorted(_entries(spark, folder))
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or the files in it, are named as Parquet."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return any(name.endswith(".parquet") for name in islice(_entries(spark, path), _TELLING_ENTRIES))
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless a path is free or holds an earlier output, so that a mistyped path can't cost anyone their files."""
+    for name in islice(_entries(spark, path), _TELLING_ENTRIES):
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"Not replacing {path}: {name} is no part of an earlier output")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -54,6 +75,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not publish {path}")
 
 
+def _entries(spark: SparkSession, path: str) -> Iterator[str]:
+    system, target = _locate(spark, path)
+    if system.exists(target):
+        yield from (status.getPath().getName() for status in system.listStatus(target))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -16,19 +16,19 @@ from fieldobs.sources.text_files import read_documents, read_lines
 
 @dataclass(frozen=True)
 class Input:
-    """One kind of input. A path that ends in '.parquet' holds it as Parquet, any other path as it is delivered."""
+    """One kind of input. A path holds it as it is delivered, unless the path or its files end in '.parquet'."""
 
     name: str
     schema: StructType
     delivered_suffix: str = ""
     read_delivered: Callable[[SparkSession, str], DataFrame] | None = None
 
-    def is_parquet(self, path: str) -> bool:
-        return self.read_delivered is None or path.rstrip("/").endswith(".parquet")
+    def is_parquet(self, spark: SparkSession, path: str) -> bool:
+        return self.read_delivered is None or filesystem.holds_parquet(spark, path)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         try:
-            if self.is_parquet(path):
+            if self.is_parquet(spark, path):
                 return spark.read.schema(self.schema).parquet(path)
             return self.read_delivered(spark, path).select(*self.schema.names)
         except AnalysisException as error:
@@ -44,7 +44,7 @@ class Input:
     def check(self, spark: SparkSession, path: str) -> None:
         """Raise unless the path exists and has every column. Reading alone fills absent Parquet columns with null."""
         self.read(spark, path)
-        if self.is_parquet(path):
+        if self.is_parquet(spark, path):
             present = spark.read.parquet(path).columns
             if missing := [name for name in self.schema.names if name not in present]:
                 raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

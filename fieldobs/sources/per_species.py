@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from fieldobs.functions.text import slug_folder
 from fieldobs.sources import filesystem, schemas
 from fieldobs.sources.delimited import read_options, write_options
+from fieldobs.sources.outputs import replacing
 
 ROWS_PER_WRITER = 5_000_000
 
@@ -33,9 +34,9 @@ def write_per_species(
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     share = F.expr(f"spark_partition_id() % ceil({species_rows} / {rows_per_writer})")
     dealt = rows.withColumns({"species": slug_folder(), "_share": share}).repartition(tasks, "species", "_share")
-    writer = dealt.drop("_share").sortWithinPartitions("species", *order).write.partitionBy("species")
-    mode = "dynamic" if keep_others else "static"
-    writer.options(**write_options(","), partitionOverwriteMode=mode).csv(path, mode="overwrite")
+    ordered = dealt.drop("_share").sortWithinPartitions("species", *order)
+    writer = replacing(ordered, path, keep_other_partitions=keep_others)
+    writer.options(**write_options(",")).partitionBy("species").csv(path)
 
 
 def species_outputs(spark: SparkSession, path: str) -> list[str]:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from fieldobs.sources import filesystem
 from fieldobs.sources.delimited import read_options, write_delimited
+from fieldobs.sources.outputs import replacing
 
 Partition = tuple[int | None, ...]
 
@@ -98,8 +99,7 @@ class VersionedTable:
         rows = rows.to(self.schema)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by) or None)
+        replacing(rows, path).parquet(path, partitionBy=list(self.partition_by) or None)
 
     @cached_property
     def _manifest(self) -> _Manifest:

@@ -15,7 +15,10 @@ def read_arrivals(spark: SparkSession, export: Input, path: str, files_per_batch
     reader = spark.readStream.schema(export.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.format("parquet") if export.is_parquet(path) else reader.format("csv").options(**read_options(","))
+    if export.is_parquet(spark, path):
+        reader = reader.format("parquet")
+    else:
+        reader = reader.format("csv").options(**read_options(","))
     if filesystem.is_file(spark, path):
         # A stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         folder, separator, name = path.rpartition("/")

@@ -33,6 +33,7 @@ def test_a_point_lies_in_one_hexagon_in_a_gap_or_on_a_shared_edge(spark, unit_gr
         ("corner", 0, 1),
         ("odd row", 1, 0),
     ]
+    assert rows_of(unit_grid.coverage(rows.union(rows)), "active_hexagons", "hexagon_max", "counted") == [(3, 4, 6)]
 
 
 def test_shares_at_a_corner_along_a_side_and_inside(unit_grid):

@@ -8,6 +8,7 @@ import pytest
 
 from fieldobs.cli import QUERIES
 from fieldobs.plans.dataset import Dataset
+from fieldobs.plans.ingest import run_conversion
 from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
 from fieldobs.sources.text_files import read_lines
@@ -38,6 +39,14 @@ def test_jobs_give_the_same_rows_from_delivered_files(spark, awkward_data, deliv
     assert_same_rows(QUERIES[name](spark, delivered_data), QUERIES[name](spark, awkward_data))
 
 
+def test_a_converted_export_keeps_its_line_numbers_and_arrival_time(spark, delivered_data, tmp_path):
+    source = delivered_data / "identifications.csv"
+    run_conversion(spark, name="identifications", source=str(source), output=str(tmp_path))
+    converted = inputs.IDENTIFICATIONS.read(spark, str(tmp_path))
+    assert_same_rows(converted, inputs.IDENTIFICATIONS.read(spark, str(source)))
+    assert set(rows_of(converted.selectExpr("unix_seconds(received_at) AS second"))) == {(int(source.stat().st_mtime),)}
+
+
 def test_ingest_scans_each_csv_once(spark, delivered_data):
     plan = Dataset(spark, delivered_data).observations()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan csv") == 3

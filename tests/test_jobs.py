@@ -72,6 +72,14 @@ def test_a_failed_ingest_is_reported_with_its_error(spark, awkward, tmp_path, ca
     assert "run_ingest failed" in caplog.text and "Malformed date" in caplog.text
 
 
+@pytest.mark.parametrize("output", ["", "notes.txt"])
+def test_a_job_never_replaces_what_is_no_earlier_output(spark, observations, tmp_path, output):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        ingest.run_gridding(spark, observations=observations, output=str(tmp_path / output))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.fixture
 def small_atlas(spark, tmp_path):
     """Three listed squares, of which the first has no document. Five species are heard and expected in each."""
@@ -169,8 +177,8 @@ def test_the_density_report_formats_its_figures(spark, awkward, tmp_path):
 def test_validation_puts_every_row_in_exactly_one_table(spark, awkward, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "fieldobs"):
         faults = quality.run_recording_validation(spark, **awkward.paths("recordings"), output=str(tmp_path))
-    clean, quarantine = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("clean", "quarantine"))
-    assert_same_rows(clean.union(quarantine.drop("rules")), awkward.table("recordings"))
+    clean, quarantine = (inputs.RECORDINGS.read(spark, f"{tmp_path}/rows={name}") for name in ("clean", "quarantine"))
+    assert_same_rows(clean.union(quarantine), awkward.table("recordings"))
     assert set(rows_of(quarantine, "line_no")) == set(rows_of(faults, "line_no"))
     assert f"""'bad_date': {faults.where("rule = 'bad_date'").count()}""" in caplog.text
 
