@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldobs.functions.dates import hour_of_day, valid_date
 from fieldobs.functions.predicates import has_position
-from fieldobs.operators.scaling import lookup
+from fieldobs.operators.joins import lookup
 from fieldobs.sources.scratch import materialize
 
 _DESCRIBED_BY = ("result_id", "rec_id", "accepted_species", "date", "time", "lat", "lon", "prediction")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldobs.functions.numbers import double
 from fieldobs.models.logistic import LogOdds, sigmoid
 from fieldobs.operators.confidence import roc_areas
-from fieldobs.operators.scaling import lookup
+from fieldobs.operators.joins import lookup
 from fieldobs.sources import filesystem
 from fieldobs.sources.outputs import write_parquet
 

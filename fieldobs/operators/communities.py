@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs.operators.atlas import SQUARE
+from fieldobs.operators.joins import lookup
 from fieldobs.operators.ordering import top_per_group
-from fieldobs.operators.scaling import lookup
 from fieldobs.sources.scratch import materialize
 
 _PAIR = ["n", "e", "other_n", "other_e"]

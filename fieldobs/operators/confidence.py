@@ -79,6 +79,30 @@ def compare_versions(identifications: DataFrame) -> DataFrame:
     return volumes.join(areas, F.expr("model_version <=> version"), "left").drop("version")
 
 
+def safe_thresholds(identifications: DataFrame, precision: float = 0.9, certainty_z: float = 1.645) -> DataFrame:
+    """Per checked species, the lowest whole-percent threshold that can be trusted to keep ``precision`` correct.
+
+    A threshold is trusted if the lower end of the Wilson interval around its share of correct rows reaches
+    ``precision``. A species with too little or too poor feedback has no threshold, and nulls in its place.
+    """
+    from_above = "OVER (PARTITION BY species ORDER BY threshold_pct DESC)"
+    z = double(certainty_z)
+    margin = f"{z} * sqrt(correct * (1 - correct / reviewed) + {z} * {z} / 4)"
+    choice = "struct(threshold_pct, reviewed, correct / reviewed AS correct_share, lower_bound)"
+    return (
+        labelled(identifications)
+        .where("species IS NOT NULL AND label IS NOT NULL")
+        .withColumn("nearest", F.expr("int(rint(prediction * 100))"))
+        .groupBy("species", F.expr("if(prediction >= nearest / 100, nearest, nearest - 1) AS threshold_pct"))
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("hits"))
+        .selectExpr("*", f"sum(rows) {from_above} AS reviewed", f"sum(hits) {from_above} AS correct")
+        .withColumn("lower_bound", F.expr(f"(correct + {z} * {z} / 2 - {margin}) / (reviewed + {z} * {z})"))
+        .groupBy("species")
+        .agg(F.expr(f"min({choice}) FILTER (WHERE lower_bound >= {double(precision)}) AS choice"))
+        .select("species", "choice.*")
+    )
+
+
 def confidence_quantiles(identifications: DataFrame) -> DataFrame:
     """The 10th, 50th and 90th percentile of confidence per species and model version, to a thousandth in rank."""
     return (

@@ -17,8 +17,8 @@ from fieldobs import rules
 from fieldobs.functions.geodesy import EARTH_RADIUS_KM, great_circle_km, haversine_km
 from fieldobs.functions.numbers import double
 from fieldobs.functions.predicates import in_box
+from fieldobs.operators.joins import lookup
 from fieldobs.operators.observations import on_valid_dates
-from fieldobs.operators.scaling import lookup
 from fieldobs.sources.scratch import materialize
 
 CROWD = 512

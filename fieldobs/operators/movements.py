@@ -1,6 +1,6 @@
 """What a user's recordings say when they are put in time order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldobs import rules
@@ -10,8 +10,7 @@ from fieldobs.functions.numbers import double
 from fieldobs.functions.predicates import in_box
 from fieldobs.operators.ordering import with_previous
 from fieldobs.operators.scaling import evaluated_once
-from fieldobs.operators.sessions import merge_spans, slots_in_sessions, time_slot
-from fieldobs.sources.scratch import materialize
+from fieldobs.operators.sessions import combined_span, merge_spans, time_slot, with_session
 
 _GLOBE = rules.Box(lat_min=-90, lat_max=90, lon_min=-180, lon_max=180)
 
@@ -19,19 +18,30 @@ OUTING_COUNTS = ("recordings", "point_counts")
 
 
 def encounters(clean: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS) -> DataFrame:
-    """Collapse a user's detections of one species into encounters, so that a bird singing all morning counts once."""
+    """Collapse a user's detections of one species into encounters, so that a bird singing all morning counts once.
+
+    A recording that was sent with several starts can lie in several slots. Each of them notes the one before, so
+    that an encounter counts the recording only where it first appears in it.
+    """
     keys = ["user_anon", "accepted_species"]
-    detections = materialize(
-        _with_start(clean).select(*keys, "rec_id", "prediction", "start", time_slot(gap_seconds, "start").alias("slot"))
+    best = F.max("prediction").alias("prediction")
+    slots = (
+        _with_start(clean)
+        .selectExpr(*keys, "rec_id", "prediction", "start AS first_second", "start AS last_second", "1L AS observations")
+        .groupBy(*keys, "rec_id", time_slot(gap_seconds).alias("slot"))
+        .agg(*combined_span(["observations"]), best)
+        .withColumn("slot_before", F.lag("slot").over(Window.partitionBy(*keys, "rec_id").orderBy("slot")))
+        .groupBy(*keys, "slot", "slot_before")
+        .agg(*combined_span(["observations"]), best, F.count("*").alias("recordings"))
     )
-    spans = detections.selectExpr(*keys, "start AS first_second", "start AS last_second")
+    counted_already = F.col("slot_before") >= time_slot(gap_seconds, "session")
     return (
-        detections.join(slots_in_sessions(spans, keys, gap_seconds), [*keys, "slot"])
+        with_session(slots, keys, gap_seconds)
         .groupBy(*keys, F.timestamp_seconds("session").alias("first_at"))
         .agg(
-            F.expr("timestamp_seconds(max(start)) AS last_at"),
-            F.count("*").alias("observations"),
-            F.count_distinct("rec_id").alias("recordings"),
+            F.expr("timestamp_seconds(max(last_second)) AS last_at"),
+            F.sum("observations").alias("observations"),
+            F.sum(F.when(counted_already, 0).otherwise(F.col("recordings"))).alias("recordings"),
             F.max("prediction").alias("best_prediction"),
         )
     )

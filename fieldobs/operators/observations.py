@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldobs import rules
 from fieldobs.functions.dates import date_piece, valid_date
 from fieldobs.functions.predicates import confidence_above, confidence_at_least, in_box, in_months
+from fieldobs.operators.joins import balanced_join
 from fieldobs.sources.schemas import OBSERVATIONS
 
 FROM_RECORDING = ("rec_id", "user_anon", "date", "time", "rec_type", "point_count_loc", "lat", "lon", "url")
@@ -32,20 +33,17 @@ def build_observations(
     An identification stays if either is unknown, and repeated keys multiply. Unreadable pieces of a date
     become null, or fail the job with ``strict_dates``. ``extra`` and ``recording_extra`` name further columns
     to carry along from the identification and, prefixed with 'recording_', from the recording.
-
-    Neither side of the join on ``rec_id`` is aggregated first, so adaptive execution can split a hot or null key.
     """
     pieces = [date_piece(index) for index in range(len(_DATE_PIECES))]
     if strict_dates:
         pieces = [_or_fail(piece) for piece in pieces]
-    carried = {f"recording_{name}": F.col(name) for name in recording_extra}
-    dated = recordings.withColumns(dict(zip(_DATE_PIECES, pieces)) | carried)
+    prefixed = {name: f"recording_{name}" for name in recordings.columns if name not in FROM_RECORDING}
+    dated = recordings.withColumnsRenamed(prefixed).withColumns(dict(zip(_DATE_PIECES, pieces)))
+    confident = identifications.where(confidence_at_least(min_confidence))
     return (
-        identifications.where(confidence_at_least(min_confidence))
-        .selectExpr(*FROM_IDENTIFICATION, *extra)
-        .join(dated.selectExpr(*FROM_RECORDING, *_DATE_PIECES, *carried), "rec_id", "left")
+        balanced_join(confident, dated, "rec_id", "left")
         .join(species_list.selectExpr("species", "accepted_species", "identifier"), "species", "left")
-        .selectExpr(*OBSERVATIONS.names, *extra, *carried)
+        .selectExpr(*OBSERVATIONS.names, *extra, *(prefixed[name] for name in recording_extra))
     )
 
 

@@ -1,6 +1,6 @@
 """Checking the exports against their documented format, and accounting for the rows that cleaning removes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from fieldobs.functions.predicates import (
     has_position,
     in_box,
 )
-from fieldobs.operators.scaling import lookup
+from fieldobs.operators.joins import balanced_join, join_lookup
 
 
 def check_recordings(recordings: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def check_recordings(recordings: DataFrame) -> DataFrame:
         "missing_position": ~has_position(),
         "outside_box": has_position() & ~in_box(),
     }
-    checked = recordings.join(_repeated_keys(recordings, "rec_id"), "rec_id", "left")
+    checked = _with_first_line(recordings, "rec_id")
     return checked.select(*recordings.columns, _names_of(faults).alias("rules"))
 
 
@@ -50,19 +50,15 @@ def check_identifications(identifications: DataFrame, recordings: DataFrame, spe
             "song_start IS NULL OR isnan(song_start) OR song_start < 0 OR song_start > recording_seconds"
         ),
     }
-    return (
-        identifications.join(_repeated_keys(identifications, "result_id"), "result_id", "left")
-        .join(lookup(lengths), "rec_id", "left")
-        .join(listed, "species", "left")
-        .select(*identifications.columns, _names_of(faults).alias("rules"))
-    )
+    checked = join_lookup(_with_first_line(identifications, "result_id"), lengths, "rec_id", "left")
+    return checked.join(listed, "species", "left").select(*identifications.columns, _names_of(faults).alias("rules"))
 
 
 def cleaning_outcomes(identifications: DataFrame, recordings: DataFrame, species_list: DataFrame) -> DataFrame:
     """How many rows reach each filter between the export and the statistics, and how many it removes."""
     filters = {
         "below_ingest": confidence_at_least(rules.INGEST_CONFIDENCE),
-        "no_recording": F.col("has_recording"),
+        "no_recording": F.expr("recording_line_no IS NOT NULL"),
         "no_user": F.col("has_user"),
         "no_accepted_name": F.expr("accepted_species IS NOT NULL"),
         "no_position": F.col("has_position"),
@@ -72,7 +68,7 @@ def cleaning_outcomes(identifications: DataFrame, recordings: DataFrame, species
     }
     facts = recordings.select(
         "rec_id",
-        F.lit(True).alias("has_recording"),
+        F.col("line_no").alias("recording_line_no"),
         F.expr("user_anon IS NOT NULL AS has_user"),
         has_position().alias("has_position"),
         in_box().alias("in_box"),
@@ -84,14 +80,34 @@ def cleaning_outcomes(identifications: DataFrame, recordings: DataFrame, species
         for step, outcome in enumerate(filters, 1)
     )
     return (
-        identifications.join(species_list, "species", "left")
-        .join(facts, "rec_id", "left")
+        balanced_join(identifications, facts, "rec_id", "left")
+        .join(species_list, "species", "left")
         .select(first_failed.alias("ends_at"))
         .selectExpr(f"array({report}) AS report")
         .selectExpr("inline(report)")
     )
 
 
+def delivery_lags(
+    identifications: DataFrame, recordings: DataFrame, wait_hours: Sequence[int] = (1, 6, 24, 72, 168, 720)
+) -> DataFrame:
+    """For each waiting time, how many confident identifications arrive that close to their recording's first line."""
+    firsts = recordings.groupBy("rec_id").agg(F.min("received_at").alias("recording_received_at"))
+    confident = identifications.where(confidence_at_least(rules.INGEST_CONFIDENCE))
+    report = ", ".join(
+        f"struct({hours} AS wait_hours, count(*) AS identifications, count_if(abs(lag) <= {hours}) AS in_time,"
+        f" count_if(lag < -{hours}) AS too_early, count_if(lag > {hours}) AS too_late,"
+        " count_if(lag IS NULL) AS without_recording)"
+        for hours in wait_hours
+    )
+    return (
+        join_lookup(confident, firsts, "rec_id", "left")
+        .selectExpr("(unix_micros(received_at) - unix_micros(recording_received_at)) / 3600e6 AS lag")
+        .selectExpr(f"array({report}) AS report")
+        .selectExpr("inline(report)")
+    )
+
+
 def _fails(test: str | Column) -> Column:
     """True where the test is false or null."""
     return ~(F.expr(test) if isinstance(test, str) else test).eqNullSafe(True)
@@ -101,7 +117,7 @@ def _names_of(faults: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in faults.items())))
 
 
-def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The first line of each key that has several. Unlike a window, this never gathers a hot key's rows."""
+def _with_first_line(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``first_line_no`` where the key has several lines. Unlike a window, this never gathers a hot key's rows."""
     lines = rows.where(f"{key} <> ''").groupBy(key).agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("lines"))
-    return lookup(lines.where("lines > 1").drop("lines"))
+    return join_lookup(rows, lines.where("lines > 1").drop("lines"), key, "left")

@@ -8,8 +8,8 @@ from fieldobs.functions.predicates import confidence_at_least, in_box
 from fieldobs.operators.atlas import SQUARE, SQUARE_SPECIES
 from fieldobs.operators.components import connected_cells
 from fieldobs.operators.grid import with_grid_square
+from fieldobs.operators.joins import lookup
 from fieldobs.operators.observations import on_valid_dates
-from fieldobs.operators.scaling import lookup
 from fieldobs.sources.scratch import materialize
 
 _SQUARE_KM2 = (rules.SQUARE_METRES // 1000) ** 2
@@ -38,6 +38,28 @@ def recording_effort(
     return listed.join(effort, SQUARE, "left").join(yields, SQUARE, "left").fillna(0)
 
 
+def list_completeness(breeding: DataFrame) -> DataFrame:
+    """Per square, the species found so far and an estimate of how many there are to find.
+
+    The estimate is the bias-corrected Chao2 (Chao 1987), with each day of breeding observations as one sample:
+    many species found on one day only, and few on two, mean that many more have been missed altogether.
+    """
+    days = on_valid_dates(breeding).groupingSets([SQUARE, SQUARE_SPECIES], *SQUARE_SPECIES)
+    missed = "(days - 1) / days * found_once * (found_once - 1) / (2 * (found_twice + 1))"
+    return (
+        days.agg(F.count_distinct("date").alias("days"))
+        .groupBy(*SQUARE)
+        .agg(
+            F.max("days").alias("days"),
+            F.count("identifier").alias("species"),
+            F.expr("count(identifier) FILTER (WHERE days = 1) AS found_once"),
+            F.expr("count(identifier) FILTER (WHERE days = 2) AS found_twice"),
+        )
+        .withColumn("estimated_species", F.expr(f"species + {missed}"))
+        .withColumn("completeness", F.expr("species / estimated_species"))
+    )
+
+
 def breeding_evidence(breeding: DataFrame) -> DataFrame:
     """One atlas-style record per square, species and year; ``confirmed`` if a user saw or heard the bird too."""
     return (

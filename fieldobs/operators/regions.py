@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldobs.functions.numbers import double
 from fieldobs.functions.predicates import has_position, in_box
+from fieldobs.operators.joins import lookup
 from fieldobs.operators.observations import build_observations
-from fieldobs.operators.scaling import lookup
 
 RING = ("name", "polygon_no", "ring_no")
 

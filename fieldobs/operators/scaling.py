@@ -1,36 +1,19 @@
-"""Helpers that keep plans cheap at any data size."""
+"""Helpers that keep per-row work parallel and done only once."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
-
-from fieldobs.sources.scratch import materialize
-
-BROADCAST_BYTES = 64 * 2**20
 
 
-def lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Prepare a derived table for a join with a large one.
-
-    Spark can't estimate the size of a join or an aggregate, and would shuffle the large side to find out.
-    So the rows are stored and measured first, and broadcast if they fit in ``max_bytes``. Otherwise they
-    join by a shuffle of their own, which lets adaptive execution split the large side's hot keys.
-    """
-    stored = materialize(rows)
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return stored
-    row_bytes = " + ".join(_bytes_of(field) for field in stored.schema)
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan that has few splits, being small or one unsplittable file.
+def spread(scan: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """Give every core a share of the ``needed`` columns of a file scan that is small or can't be split.
 
     A scan that has splits for at least half the cores is left alone, so large inputs pay no shuffle for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    narrow = scan.selectExpr(*needed)
+    return narrow.repartition(cores) if narrow.rdd.getNumPartitions() < cores / 2 else scan
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -41,11 +24,3 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
-
-
-def _bytes_of(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, AtomicType):
-        return "8"
-    return f"16 + coalesce(octet_length(to_json(`{field.name}`)), 0)"

@@ -1,6 +1,10 @@
-"""Runs of activity that no long pause interrupts."""
+"""Runs of activity that no long pause interrupts.
 
-from collections.abc import Mapping, Sequence
+Activity is given as spans from ``first_second`` to ``last_second``; a single event is a span of no length.
+Spans are reduced to slots of time before any window, so however busy a key is, the calendar bounds its rows.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +15,24 @@ def time_slot(gap_seconds: int, second: str = "first_second") -> Column:
     return F.expr(f"floor({second} / {gap_seconds + 1})")
 
 
-def slots_in_sessions(
-    spans: DataFrame, keys: Sequence[str], gap_seconds: int, totals: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """One row per key and occupied ``slot``, with ``session``: the first second of the session it belongs to.
+def combined_span(sums: Sequence[str]) -> list[Column]:
+    """The aggregates that turn a group of spans into one, adding up the columns ``sums``."""
+    extent = ["min(first_second) AS first_second", "max(last_second) AS last_second"]
+    return [F.expr(aggregate) for aggregate in (*extent, *(f"sum({name}) AS {name}" for name in sums))]
+
 
-    ``spans`` run from ``first_second`` to ``last_second``; a single event is a span of no length. They are
-    reduced to slots before the window, so a key has at most one row per slot of the calendar however busy it is.
-    """
-    by_key = f"PARTITION BY {', '.join(keys)} ORDER BY slot"
-    reached = f"max(last_second) OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+def with_session(slots: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Add ``session``, the first second of its session, to each of a key's spans after their reduction to slots."""
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY first_second"
+    reached = f"max(last_second) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        spans.groupBy(*keys, time_slot(gap_seconds).alias("slot"))
-        .agg(*_extent(), *(total.alias(name) for name, total in (totals or {}).items()))
-        .withColumn("_opening", F.expr(f"if(first_second - {reached} <= {gap_seconds}, NULL, first_second)"))
-        .withColumn("session", F.expr(f"max(_opening) OVER ({by_key})"))
+        slots.withColumn("_opening", F.expr(f"if(first_second - {reached} <= {gap_seconds}, NULL, first_second)"))
+        .withColumn("session", F.expr(f"max(_opening) OVER ({in_order})"))
         .drop("_opening")
     )
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_seconds: int, sums: Sequence[str]) -> DataFrame:
     """Join each key's spans that overlap or lie at most ``gap_seconds`` apart, adding up the columns ``sums``."""
-    totals = {name: F.sum(name) for name in sums}
-    sessions = slots_in_sessions(spans, keys, gap_seconds, totals).groupBy(*keys, "session")
-    return sessions.agg(*_extent(), *(total.alias(name) for name, total in totals.items())).drop("session")
-
-
-def _extent() -> tuple[Column, Column]:
-    return F.expr("min(first_second) AS first_second"), F.expr("max(last_second) AS last_second")
+    slots = spans.groupBy(*keys, time_slot(gap_seconds)).agg(*combined_span(sums))
+    return with_session(slots, keys, gap_seconds).groupBy(*keys, "session").agg(*combined_span(sums)).drop("session")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs.functions.text import csv_fields, unquoted
-from fieldobs.operators.scaling import evaluated_once, lookup
+from fieldobs.operators.joins import join_lookup, lookup
+from fieldobs.operators.scaling import evaluated_once
 
 RECORDING_FIELDS = ("rec_id", "user_anon", "date", "time", "rec_type", "point_count_loc", "lat", "lon", "url")
 
@@ -21,7 +22,7 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     'no_rec_id' and 'bad_number' that applies, and the line has no values. A header with broken quoting has
     no fields, so no line of its file has the right number of them.
     """
-    body = lines.join(lookup(_layouts(lines)), "file_name").where("line_no > header_line_no")
+    body = join_lookup(lines, _layouts(lines), "file_name").where("line_no > header_line_no")
     split = evaluated_once(body, fields=csv_fields("line"))
     picked = evaluated_once(split, cells=unquoted("transform(positions, position -> get(fields, position - 1))"))
     cell = {name: f"get(cells, {index})" for index, name in enumerate(RECORDING_FIELDS)}

@@ -11,9 +11,9 @@ from fieldobs.functions.numbers import round_hundredths
 from fieldobs.operators import atlas as comparison
 from fieldobs.operators import documents
 from fieldobs.operators.atlas import Atlas, Exclude
+from fieldobs.operators.joins import lookup
 from fieldobs.operators.nearest import nearest_records
 from fieldobs.operators.observations import in_breeding_season
-from fieldobs.operators.scaling import lookup
 from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs
@@ -158,6 +158,17 @@ def read_prediction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unusable_atlas_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved file of either kind that the comparison can't use, and why."""
+    squares, predictions = Dataset(spark, data_dir).tables("square_documents", "prediction_documents")
+    parsed = {
+        "square": documents.parse_square_documents(squares),
+        "prediction": documents.parse_prediction_documents(predictions),
+    }
+    listed = (files.selectExpr(f"'{kind}' AS kind", "file_name", "problem") for kind, files in parsed.items())
+    return DataFrame.union(*listed).where("problem IS NOT NULL")
+
+
 def _atlas(data: Dataset) -> Atlas:
     return load_atlas(data.spark, **data.paths(*ATLAS_INPUTS))
 

@@ -102,3 +102,18 @@ FROM square_entries GROUP BY ALL
 """
 
 READ_PREDICTION_DOCUMENTS = f"WITH {MODEL_VALUES} SELECT *, value >= 1 AS expected FROM model_values"
+
+UNUSABLE_ATLAS_DOCUMENTS = f"""
+WITH {SQUARE_DOCUMENTS}, {MODEL_VALUES}
+SELECT 'square' AS kind, file_name,
+       CASE WHEN document IS NULL THEN 'file_name' WHEN json_type(document) <> 'OBJECT' THEN 'malformed'
+            WHEN json_type(document, '$.data') NOT IN ('ARRAY', 'NULL')
+              OR json_type(document, '$.activityCategory') NOT IN ('OBJECT', 'NULL')
+              OR json_type(document, '$.birdAssociationArea') NOT IN ('OBJECT', 'NULL') THEN 'malformed'
+            ELSE 'incomplete' END AS problem
+FROM square_documents LEFT JOIN square_bodies USING (file_name) ANTI JOIN squares USING (file_name)
+UNION ALL
+SELECT 'prediction', file_name, if(document IS NULL, 'file_name', 'malformed')
+FROM prediction_documents LEFT JOIN prediction_bodies USING (file_name)
+WHERE json_type(document) IS DISTINCT FROM 'OBJECT'
+"""

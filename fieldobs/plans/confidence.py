@@ -12,6 +12,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return confidence.sweep_thresholds(Dataset(spark, data_dir).table("identifications"))
 
 
+def species_safe_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each species, the lowest confidence from which feedback shows nine identifications in ten to be right."""
+    return confidence.safe_thresholds(Dataset(spark, data_dir).table("identifications"))
+
+
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's versions by volume, score adjustment and how well confidence separates right from wrong."""
     return confidence.compare_versions(Dataset(spark, data_dir).table("identifications"))

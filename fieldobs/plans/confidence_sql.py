@@ -15,6 +15,22 @@ SELECT species, threshold_pct, count(*) FILTER (passes) AS kept, count(DISTINCT
 FROM tried GROUP BY ALL
 """
 
+SPECIES_SAFE_THRESHOLDS = f"""
+WITH {_LABELLED},
+checked AS (SELECT * FROM labelled WHERE species IS NOT NULL AND label IS NOT NULL),
+tried AS (
+    SELECT species, threshold_pct, count(*) AS reviewed, avg(label) AS correct_share,
+           (correct_share + 1.645e0 ^ 2 / (2 * reviewed)
+            - 1.645e0 * sqrt(correct_share * (1 - correct_share) / reviewed + 1.645e0 ^ 2 / (4 * reviewed ^ 2)))
+           / (1 + 1.645e0 ^ 2 / reviewed) AS lower_bound
+    FROM (SELECT *, unnest(range(101))::INTEGER AS threshold_pct FROM checked)
+    WHERE prediction >= threshold_pct / 100
+    GROUP BY species, threshold_pct HAVING min(prediction) < (threshold_pct + 1) / 100
+)
+SELECT * FROM (SELECT DISTINCT species FROM checked)
+LEFT JOIN (SELECT DISTINCT ON (species) * FROM tried WHERE lower_bound >= 0.9 ORDER BY threshold_pct) USING (species)
+"""
+
 MODEL_VERSION_COMPARISON = f"""
 WITH {_LABELLED},
 ranked AS (

@@ -13,7 +13,7 @@ from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs, schemas
 from fieldobs.sources.database import DatabaseTable
 from fieldobs.sources.outputs import replacing, write_parquet
-from fieldobs.sources.scratch import runs_locally
+from fieldobs.sources.scratch import materialize, runs_locally
 
 DATABASE_SETTINGS = "spark.fieldobs.database."
 
@@ -36,8 +36,8 @@ def run_extract_store(spark: SparkSession, *, gridded_observations: str, store:
     """Store the gridded observations so that one square or one species can be fetched cheaply.
 
     Folders are 100 km bands of the grid, and the rows in each are sorted by species and square. So a square
-    opens one folder, and Parquet's statistics skip the files and pages of other species and squares. Spark
-    balances the writing tasks, which spreads a crowded square or a common species over many files.
+    opens one folder, and Parquet's statistics skip the files and pages of other species and squares. The sort
+    is cut into even ranges, which spreads a crowded square or a common species over many files.
     """
     return _write_extract_store(inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations), store)
 
@@ -93,7 +93,7 @@ def run_database_upload(
 def square_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation of the busiest square, fetched from an extract store."""
     data = Dataset(spark, data_dir)
-    _write_extract_store(data.gridded(), data.scratch("extract_store"))
+    _write_extract_store(materialize(data.gridded()), data.scratch("extract_store"))
     return run_extract(spark, store=data.scratch("extract_store")).select(
         "n", "e", "rec_id", "result_id", "date", "lat", "lon", "accepted_species", "identifier", "prediction"
     )
@@ -129,9 +129,8 @@ def embedded_database(spark: SparkSession, folder: str) -> str:
 
 
 def _write_extract_store(gridded: DataFrame, store: str) -> DataFrame:
-    together = ["band", "accepted_species"]
-    banded = gridded.withColumn("band", F.expr(f"int(floor(n / {_SQUARES_PER_BAND}))"))
-    ordered = banded.hint("rebalance", *together).sortWithinPartitions(*together, "n", "e")
+    banded = gridded.selectExpr("*", f"int(floor(n / {_SQUARES_PER_BAND})) AS band", "monotonically_increasing_id() AS tie")
+    ordered = banded.orderBy("band", "accepted_species", "n", "e", "tie").drop("tie")
     return write_parquet(ordered, store, "band").drop("band")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_at_least
+from fieldobs.operators.joins import lookup
 from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
-from fieldobs.operators.scaling import lookup
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, log, side_by_side
 from fieldobs.sources import inputs, schemas

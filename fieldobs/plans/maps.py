@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.functions.text import slug_folder
-from fieldobs.operators.scaling import lookup
+from fieldobs.operators.joins import lookup
 from fieldobs.operators.statistics import map_points, map_totals, mappable_observations
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
@@ -78,3 +78,8 @@ def species_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = data.store_observations(MAP_COLUMNS)
     totals = run_map_export(spark, observations=stored, output=data.scratch("maps"))
     return map_points(mappable_observations(inputs.OBSERVATIONS.read(spark, stored)), totals)
+
+
+def species_map_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index of the summer maps: each species' slug, the total in its title and the points that are drawn."""
+    return map_totals(mappable_observations(Dataset(spark, data_dir).observations()))

@@ -14,3 +14,8 @@ WITH {MAPPABLE}
 SELECT accepted_species, slug, lon, lat, count(*) OVER (PARTITION BY accepted_species) AS map_total
 FROM mappable QUALIFY user_anon IS NOT NULL
 """
+
+SPECIES_MAP_TOTALS = f"""
+WITH {MAPPABLE}
+SELECT accepted_species, slug, count(*) AS map_total, count(user_anon) AS points FROM mappable GROUP BY ALL
+"""

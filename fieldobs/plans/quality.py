@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldobs.operators.quality import check_identifications, check_recordings, cleaning_outcomes
+from fieldobs.operators.quality import check_identifications, check_recordings, cleaning_outcomes, delivery_lags
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs
@@ -46,6 +46,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_outcomes(*Dataset(spark, data_dir).tables("identifications", "recordings", "species_list"))
 
 
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a stream must wait for identifications and their recordings to meet, from an hour to a month."""
+    return delivery_lags(*Dataset(spark, data_dir).tables("identifications", "recordings"))
+
+
 def _quarantine(checked: DataFrame, key: str, output: str) -> DataFrame:
     """Both tables are written in one pass and appear together."""
     sorted_out = checked.withColumn("rows", F.expr("if(size(rules) = 0, 'clean', 'quarantine')"))

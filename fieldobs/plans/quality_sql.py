@@ -54,3 +54,16 @@ SELECT step, outcome, (SELECT count(*) FROM fates WHERE fate = step) AS row_coun
 FROM (VALUES (1, 'below_ingest'), (2, 'no_recording'), (3, 'no_user'), (4, 'no_accepted_name'), (5, 'no_position'),
              (6, 'low_confidence'), (7, 'outside_box'), (8, 'kept')) AS outcomes(step, outcome)
 """
+
+DELIVERY_LAG_PROFILE = """
+WITH lags AS (
+    SELECT line_no,
+           epoch_us(received_at) - (SELECT epoch_us(min(received_at)) FROM recordings r WHERE r.rec_id = i.rec_id) AS lag
+    FROM identifications i WHERE prediction >= 0.7 AND NOT isnan(prediction)
+),
+waits AS (SELECT wait_hours, wait_hours * 3600000000 AS wait FROM unnest([1, 6, 24, 72, 168, 720]) AS hours(wait_hours))
+SELECT wait_hours, count(line_no) AS identifications, count(*) FILTER (lag BETWEEN -wait AND wait) AS in_time,
+       count(*) FILTER (lag < -wait) AS too_early, count(*) FILTER (lag > wait) AS too_late,
+       count(line_no) - count(lag) AS without_recording
+FROM waits LEFT JOIN lags ON true GROUP BY wait_hours
+"""

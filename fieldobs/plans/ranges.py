@@ -13,6 +13,11 @@ def square_survey_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.recording_effort(*Dataset(spark, data_dir).tables(*OBSERVATION_INPUTS, "atlas_squares"))
 
 
+def square_list_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each square's list of breeding species is, which shows where more recording would still pay."""
+    return ranges.list_completeness(Dataset(spark, data_dir).breeding())
+
+
 def square_species_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """One atlas-style record per square, species and year, with the evidence behind it."""
     return ranges.breeding_evidence(Dataset(spark, data_dir).breeding())

@@ -32,6 +32,18 @@ SELECT n, e, count(DISTINCT rec_id) AS recordings, count(DISTINCT user_anon) AS
 FROM listed LEFT JOIN visits USING (n, e) LEFT JOIN heard USING (rec_id) GROUP BY ALL
 """
 
+SQUARE_LIST_COMPLETENESS = f"""
+WITH {GRIDDED},
+dated AS (SELECT * FROM breeding WHERE {VALID_DATE} IS NOT NULL),
+finds AS (SELECT n, e, identifier, count(DISTINCT date) AS times FROM dated GROUP BY ALL)
+SELECT n, e, days, count(*) AS species, count(*) FILTER (times = 1) AS found_once,
+       count(*) FILTER (times = 2) AS found_twice,
+       species + (1 - 1 / days) * found_once * (found_once - 1) / (2 * found_twice + 2) AS estimated_species,
+       species / estimated_species AS completeness
+FROM finds JOIN (SELECT n, e, count(DISTINCT date) AS days FROM dated GROUP BY ALL) USING (n, e)
+GROUP BY n, e, days
+"""
+
 SQUARE_SPECIES_EVIDENCE = f"""
 WITH {GRIDDED}
 SELECT n, e, identifier, year, count(*) AS observations, count(DISTINCT rec_id) AS recordings,

@@ -1,13 +1,14 @@
 """Writing an output in place of the one from an earlier run."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
-from fieldobs.sources.filesystem import check_replaceable
+from fieldobs.sources import filesystem
 
 
 def replacing(rows: DataFrame, path: str, *, keep_other_partitions: bool = False) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``. It is refused if anything else lies there."""
-    check_replaceable(rows.sparkSession, path)
+    filesystem.check_replaceable(rows.sparkSession, path)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
 
 
@@ -15,3 +16,16 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` with the rows, and return them as they now read from there."""
     replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table that has no rows as long as nothing has been written to it."""
+    if not filesystem.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that Catalyst knows to be empty, and so removes from any plan."""
+    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(1).where("false").selectExpr(*nulls)

@@ -11,7 +11,7 @@ from fieldobs.sources import filesystem, schemas
 from fieldobs.sources.delimited import read_options, write_options
 from fieldobs.sources.outputs import replacing
 
-ROWS_PER_WRITER = 5_000_000
+ROWS_PER_WRITER = 100_000
 
 _PREFIX = "species="
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from fieldobs.sources import filesystem
 from fieldobs.sources.delimited import read_options, write_delimited
-from fieldobs.sources.outputs import replacing
+from fieldobs.sources.outputs import no_rows, replacing
 
 Partition = tuple[int | None, ...]
 
@@ -66,10 +66,7 @@ class VersionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         paths = self.paths(partitions)
-        if not paths:
-            nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-            return self.spark.range(1).where("false").selectExpr(*nulls)
-        return self._read(paths)
+        return self._read(paths) if paths else no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> None:
         self.replace(rows, partitions=(), batch=batch)

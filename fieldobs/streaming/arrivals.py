@@ -32,9 +32,11 @@ def append_to_folder(rows: DataFrame, output: str, interval: str | None) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/rows")
 
 
-def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None) -> None:
+def for_each_batch(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None, mode: str = "append"
+) -> None:
     """Call ``apply`` with each batch and its number. After a stop the last batch may come again under the same number."""
-    _run(rows.writeStream.foreachBatch(apply), output, interval)
+    _run(rows.writeStream.outputMode(mode).foreachBatch(apply), output, interval)
 
 
 def _run(writer: DataStreamWriter, output: str, interval: str | None) -> None:

@@ -14,6 +14,7 @@ from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.atlas import SQUARE_SPECIES, Exclude
 from fieldobs.operators.grid import with_grid_square
 from fieldobs.operators.hexagons import CELL, HexGrid
+from fieldobs.operators.joins import lookup
 from fieldobs.operators.movements import OUTING_COUNTS, merge_outings, outings
 from fieldobs.operators.observations import (
     FROM_IDENTIFICATION,
@@ -22,7 +23,6 @@ from fieldobs.operators.observations import (
     in_breeding_season,
     on_valid_dates,
 )
-from fieldobs.operators.scaling import lookup
 from fieldobs.plans.atlas import load_atlas
 from fieldobs.plans.dataset import ATLAS_INPUTS, OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job
@@ -146,7 +146,9 @@ def run_stream_atlas_alerts(
             .agg(F.expr("min(struct(received_at, line_no, rec_id, prediction)) AS first"))
             .select(*SQUARE_SPECIES, "finnish_name", "first.*")
         )
-        table.append(firsts.join(table.read(), SQUARE_SPECIES, "left_anti"), batch=batch)
+        alerts = materialize(firsts.join(table.read(), SQUARE_SPECIES, "left_anti"))
+        if not alerts.isEmpty():
+            table.append(alerts, batch=batch)
 
     for_each_batch(_arriving(spark, identifications, rules.ATLAS_CONFIDENCE, files_per_batch), merge, output, interval)
     return table.read()

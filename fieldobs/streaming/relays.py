@@ -12,7 +12,8 @@ from fieldobs.operators.observations import build_observations
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import filesystem, inputs
-from fieldobs.streaming.arrivals import append_to_folder, read_arrivals
+from fieldobs.sources.outputs import read_output, write_parquet
+from fieldobs.streaming.arrivals import append_to_folder, for_each_batch, read_arrivals
 
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
@@ -52,15 +53,22 @@ def run_stream_deduplication(
     """Append each distinct delivery once: a re-sent line is dropped, a re-scored one is not.
 
     Copies agree in their time of arrival, so a delivery is forgotten once the stream has moved on by more than
-    the disorder allowed in it.
+    the disorder allowed in it. Deliveries are aggregated rather than passed through ``dropDuplicates``, which
+    would shuffle every copy to the one task that remembers it.
     """
     rows = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications, files_per_batch).drop("line_no")
-    # The state compares bytes, so each double gets a twin with only one zero and only one NaN.
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    twins = {f"_{name}": F.expr(f"nanvl({name} + 0D, double('NaN'))") for name in doubles}
-    key = [name for name in rows.columns if name not in doubles] + list(twins)
-    distinct = rows.withColumns(twins).withWatermark("received_at", disorder).dropDuplicates(key).drop(*twins)
-    return append_to_folder(distinct, output, interval)
+    deliveries = (
+        rows.withWatermark("received_at", disorder)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    )
+
+    def append(new: DataFrame, batch: int) -> None:
+        write_parquet(new, f"{output}/rows/batch={batch}")
+
+    for_each_batch(deliveries.where("is_new").drop("is_new"), append, output, interval, mode="update")
+    return read_output(spark, f"{output}/rows", rows.schema)
 
 
 @job
@@ -72,7 +80,7 @@ def run_stream_matching(
     output: str,
     wait_hours: int = 24,
     disorder: str = "1 hour",
-    spread: int = 2,
+    spread: int = 4,
     final: bool = False,
     interval: str | None = None,
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The operators that split large groups, forced to split tiny ones and compared with the plain way."""
 
 import math
+from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise
 from random import Random
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fieldobs.operators.components import connected_cells, connected_components
 from fieldobs.operators.corroboration import corroborate
+from fieldobs.operators.joins import balanced_join, join_lookup, lookup
 from fieldobs.operators.ordering import in_ordered_chunks, with_previous, with_running_total
-from fieldobs.operators.scaling import lookup
 from fieldobs.operators.sessions import merge_spans
 from tests.building import MANY_PARTITIONS, frame, settings
 from tests.comparing import assert_same_rows, rows_of
@@ -48,6 +49,27 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, max_bytes, broadcast):
     assert ("strategy=broadcast" in plan) == broadcast
 
 
+@pytest.mark.parametrize(("join", "how"), [(balanced_join, "left"), (balanced_join, "inner"), (join_lookup, "left")])
+def test_hot_keys_on_either_side_are_dealt_out_and_lose_no_row(spark, join, how):
+    left = spark.range(90_000).selectExpr(
+        "id AS line_no", "CASE id % 3 WHEN 0 THEN 'hot left' WHEN 1 THEN if(id = 1, 'hot right', string(id)) END AS key"
+    )
+    right = spark.range(60_000).selectExpr(
+        "id AS other_line_no", "CASE WHEN id < 2 THEN 'hot left' WHEN id < 30000 THEN 'hot right' ELSE string(id) END AS key"
+    )
+    with settings(spark, {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join(left, right, "key", how).withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows_of(joined.drop_columns("task")) == rows_of(left.join(right, "key", how))
+    assert max(Counter(joined["task"].to_pylist()).values()) < 0.16 * joined.num_rows
+
+
+def test_a_hot_right_side_of_identical_rows_adds_no_unmatched_copies(spark):
+    left, right = spark.range(3).toDF("key"), spark.range(40_000).selectExpr("1L AS key", "'same' AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = rows_of(balanced_join(left, right, "key", "left").groupBy("key", "value").count())
+    assert counts == [(0, None, 1), (1, "same", 40_000), (2, None, 1)]
+
+
 def test_spans_merge_up_to_and_including_the_gap(spark):
     spans = [(-25, -25), (-15, -15), (-4, 100), (20, 21), (60, 60), (110, 110), (121, 121), (121, 121)]
     rows = spark.createDataFrame([("u", *span, 1) for span in spans], "key string, first_second long, last_second long, n long")

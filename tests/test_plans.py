@@ -4,11 +4,10 @@ import re
 
 from pyspark.sql import DataFrame
 
-from fieldobs.operators.observations import build_observations
 from fieldobs.operators.sampling import listening_sample
 from fieldobs.operators.statistics import count_per_species, top_names
 from fieldobs.plans.dataset import Dataset
-from tests.building import frame, settings
+from tests.building import settings
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -31,23 +30,3 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_data):
     data = Dataset(spark, sample_data)
     for ranking in (top_names(data.clean()), listening_sample(*data.tables("identifications", "species_list"))):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(ranking))
-
-
-def test_a_hot_recording_is_split_among_tasks(spark):
-    def many(name: str, rec_id: str) -> DataFrame:
-        rows = frame(spark, name, [{}] * 8).repartition(8).selectExpr("* EXCEPT (rec_id)", "explode(sequence(1, 2000)) AS id")
-        return rows.selectExpr("* EXCEPT (line_no)", f"string({rec_id}) AS rec_id")
-
-    recordings = many("recordings", "line_no * 2000 + id")
-    identifications = many("identifications", "if(id % 3 = 0, 2001, line_no * 2000 + id)")
-    identifications = identifications.selectExpr("* EXCEPT (result_id)", "uuid() || uuid() AS result_id")
-    tiny_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, tiny_thresholds):
-        observations = build_observations(recordings, identifications, frame(spark, "species_list", [{}]))
-        assert observations.toArrow().num_rows == 16_000
-        assert re.search(r"Join\(skew=true\) \[rec_id", plan_of(observations))
