@@ -29,7 +29,9 @@ def score_unusual(observations: DataFrame) -> DataFrame:
     binned = materialize(named.selectExpr(*_DESCRIBED_BY, "coalesce(user_anon, '') AS reporter", *facets))
     scores = lookup(_bin_scores(binned.unpivot(["accepted_species", "reporter"], list(facets), "facet", "bin")))
     for facet in facets:
-        own = scores.where(F.col("facet") == facet).selectExpr("accepted_species", f"bin AS {facet}", f"score AS {facet}_score")
+        own = scores.where(F.col("facet") == facet).selectExpr(
+            "accepted_species", f"bin AS {facet}", f"score AS {facet}_score"
+        )
         binned = binned.join(own, ["accepted_species", facet], "left")
     parts = [f"{facet}_score" for facet in facets]
     return binned.fillna(0.0, parts).selectExpr(*_DESCRIBED_BY, *parts, f"{' + '.join(parts)} AS score")

@@ -26,7 +26,10 @@ def cluster_squares(gridded: DataFrame, clusters: int = 8, *, min_observations:
     roots = f"transform(sequence(0, {species}), no -> sqrt(coalesce(tally[no], 0) / observations))"
     profiles = materialize(
         counts.groupBy(*SQUARE)
-        .agg(F.sum("count").alias("observations"), F.expr("map_from_entries(collect_list(struct(species_no, count))) AS tally"))
+        .agg(
+            F.sum("count").alias("observations"),
+            F.expr("map_from_entries(collect_list(struct(species_no, count))) AS tally"),
+        )
         .where(f"observations >= {min_observations}")
         .selectExpr(*SQUARE, "observations", f"{roots} AS profile")
     )

@@ -71,7 +71,9 @@ def quality(scored: DataFrame, base_rate: float) -> DataFrame:
     """Mean squared error and ROC area, on the rows with a ``label``, of the model and of its two baselines."""
     scorers = f"stack(3, 'model', probability, 'raw confidence', prediction, 'base rate', {double(base_rate)})"
     scores = scored.where("label IS NOT NULL").selectExpr("label", f"{scorers} AS (scorer, score)")
-    errors = scores.groupBy("scorer").agg(F.count("*").alias("rows"), F.expr("avg(pow(score - label, 2)) AS squared_error"))
+    errors = scores.groupBy("scorer").agg(
+        F.count("*").alias("rows"), F.expr("avg(pow(score - label, 2)) AS squared_error")
+    )
     return errors.join(roc_areas(scores, "scorer", "score"), "scorer")
 
 

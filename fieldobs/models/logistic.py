@@ -35,7 +35,9 @@ class LogOdds:
         """
         rounded = (f"rint({name} / {double(step)}) * {double(step)} AS {name}" for name, step in resolutions.items())
         neutral = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *["0D"] * len(resolutions))
-        counts = rows.selectExpr(f"double({label}) AS label", *rounded).union(neutral).groupBy("label", *resolutions).count()
+        counts = (
+            rows.selectExpr(f"double({label}) AS label", *rounded).union(neutral).groupBy("label", *resolutions).count()
+        )
         examples = VectorAssembler(inputCols=list(resolutions), outputCol="features").transform(counts)
         solver = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4)
         model = solver.fit(materialize(examples.select("label", "features", "count")))

@@ -47,11 +47,12 @@ def estimate_occupancy(breeding: DataFrame, steps: int = 30) -> DataFrame:
 
 
 def _improved(fit: str) -> str:
-    """One step: count each ``silent`` square as occupied to the degree that the species could have been missed there."""
+    """One step: a ``silent`` square counts as occupied as far as the species could have been missed there."""
     missed = f"{fit}.occupancy * pow(1 - {fit}.detection, bin.visits)"
     hidden = f"bin.count * coalesce(try_divide({missed}, {missed} + (1 - {fit}.occupancy)), 0)"
     return f"""aggregate(
         silent,
         struct(double(detected_sites) AS sites, double(visits_where_detected) AS visits),
-        (occupied, bin) -> struct(occupied.sites + {hidden} AS sites, occupied.visits + {hidden} * bin.visits AS visits),
+        (occupied, bin) -> struct(occupied.sites + {hidden} AS sites,
+                                  occupied.visits + {hidden} * bin.visits AS visits),
         occupied -> struct(occupied.sites / sites AS occupancy, detections / occupied.visits AS detection))"""

@@ -45,7 +45,9 @@ def errors(predicted: DataFrame) -> DataFrame:
 def _examples(squares: DataFrame, species_list: DataFrame, gridded: DataFrame, held_out: Column) -> DataFrame:
     """Label and features for every square and listed species. No square's own entries enter its neighbourhood."""
     sites = materialize(
-        squares.withColumns({"held_out": held_out, "listed": species_list.agg(F.collect_set("identifier")).scalar()}).selectExpr(
+        squares.withColumns(
+            {"held_out": held_out, "listed": species_list.agg(F.collect_set("identifier")).scalar()}
+        ).selectExpr(
             *SQUARE,
             "activity_category",
             "held_out",
@@ -58,7 +60,9 @@ def _examples(squares: DataFrame, species_list: DataFrame, gridded: DataFrame, h
     training = sites.where("NOT held_out")
     records = training.selectExpr(*_BLOCK, "explode(found) AS identifier")
     overall = training.selectExpr("struct(count(*) AS squares, coalesce(avg(size(found)), 0) + 0.01D AS richness)")
-    categories = training.groupBy("activity_category").agg(F.expr("struct(count(*) AS squares, sum(size(found)) AS records) AS alike"))
+    categories = training.groupBy("activity_category").agg(
+        F.expr("struct(count(*) AS squares, sum(size(found)) AS records) AS alike")
+    )
     app = gridded.groupBy(*SQUARE_SPECIES).agg(
         F.count("*").alias("observations"),
         F.bool_or(in_months() & confidence_at_least(rules.ATLAS_CONFIDENCE)).alias("in_season"),
@@ -69,7 +73,9 @@ def _examples(squares: DataFrame, species_list: DataFrame, gridded: DataFrame, h
         sites.withColumn("overall", overall.scalar())
         .join(categories, "activity_category", "left")
         .join(_count_around(training, "squares_around"), _BLOCK, "left")
-        .selectExpr("*", "coalesce(ln((alike.records / overall.richness + 1) / (alike.squares + 1)), 0) AS thoroughness")
+        .selectExpr(
+            "*", "coalesce(ln((alike.records / overall.richness + 1) / (alike.squares + 1)), 0) AS thoroughness"
+        )
         .withColumn("identifier", F.explode("listed"))
         .withColumn("recorded", F.expr("array_contains(found, identifier)"))
         .join(records.groupBy("identifier").agg(F.count("*").alias("records")), "identifier", "left")

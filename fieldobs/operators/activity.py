@@ -18,7 +18,7 @@ _ARRIVAL_ONE_IN = 20
 
 
 def species_per_recording(identifications: DataFrame, species_list: DataFrame) -> DataFrame:
-    """``held``: the sorted accepted names confidently identified in each ``rec_id``. The species list bounds its size."""
+    """``held``: the sorted accepted names confidently found in each ``rec_id``, at most the whole species list."""
     return (
         identifications.where(confidence_above(rules.CLEAN_CONFIDENCE))
         .where("rec_id IS NOT NULL")
@@ -30,9 +30,12 @@ def species_per_recording(identifications: DataFrame, species_list: DataFrame) -
 
 def weekly_rates(recordings: DataFrame, held: DataFrame) -> DataFrame:
     """The share of each week's recordings that hold each species, plain and smoothed over three weeks."""
-    visits = on_valid_dates(recordings.where(in_box())).selectExpr("rec_id", "date_sub(date, weekday(date)) AS week_start")
+    visits = on_valid_dates(recordings.where(in_box())).selectExpr(
+        "rec_id", "date_sub(date, weekday(date)) AS week_start"
+    )
     counts = _for_every_species(_detections(visits, held, ["week_start"]), ["week_start"])
-    around = "OVER (PARTITION BY accepted_species ORDER BY unix_date(week_start) RANGE BETWEEN 7 PRECEDING AND 7 FOLLOWING)"
+    around = """OVER (PARTITION BY accepted_species ORDER BY unix_date(week_start)
+                      RANGE BETWEEN 7 PRECEDING AND 7 FOLLOWING)"""
     return counts.selectExpr(
         "*", "detections / recordings AS rate", f"sum(detections) {around} / sum(recordings) {around} AS smoothed_rate"
     )
@@ -84,7 +87,9 @@ def arrival_dates(clean: DataFrame) -> DataFrame:
         .withColumn("lat_band", F.expr("int(floor(lat))"))
         .groupBy(*group, "date")
         .agg(F.count_distinct("user_anon").alias("users"))
-        .selectExpr("*", f"sum(users) OVER ({spring} ORDER BY date) AS so_far", f"sum(users) OVER ({spring}) AS user_days")
+        .selectExpr(
+            "*", f"sum(users) OVER ({spring} ORDER BY date) AS so_far", f"sum(users) OVER ({spring}) AS user_days"
+        )
         .groupBy(*group, "user_days")
         .agg(
             F.min("date").alias("first_date"),
@@ -99,7 +104,7 @@ def _detections(visits: DataFrame, held: DataFrame, keys: Sequence[str]) -> Data
 
     Every recording is counted once under a null species, which yields the effort in the same pass.
     """
-    tally = "map_from_entries(collect_list(struct(accepted_species, count)) FILTER (WHERE accepted_species IS NOT NULL))"
+    tally = "collect_list(struct(accepted_species, count)) FILTER (WHERE accepted_species IS NOT NULL)"
     return materialize(
         visits.where("rec_id IS NOT NULL")
         .distinct()
@@ -108,7 +113,7 @@ def _detections(visits: DataFrame, held: DataFrame, keys: Sequence[str]) -> Data
         .groupBy(*keys, "accepted_species")
         .count()
         .groupBy(*keys)
-        .agg(F.max("count").alias("recordings"), F.expr(f"{tally} AS detections"))
+        .agg(F.max("count").alias("recordings"), F.expr(f"map_from_entries({tally}) AS detections"))
     )
 
 

@@ -169,11 +169,15 @@ def recorded_species(squares: DataFrame) -> DataFrame:
 
 def range_agreement(breeding: DataFrame, squares: DataFrame) -> DataFrame:
     """Per species, how the app's range and the atlas's overlap in the squares that both have covered."""
-    observed = breeding.select(*SQUARE_SPECIES).distinct().groupBy(*SQUARE).agg(F.collect_list("identifier").alias("heard"))
+    observed = (
+        breeding.select(*SQUARE_SPECIES).distinct().groupBy(*SQUARE).agg(F.collect_list("identifier").alias("heard"))
+    )
     return (
         observed.join(squares.select(*SQUARE, "recorded"), SQUARE)
         .selectExpr("heard", "recorded", "explode(array_union(heard, recorded)) AS identifier")
-        .selectExpr("identifier", "array_contains(heard, identifier) AS app", "array_contains(recorded, identifier) AS atlas")
+        .selectExpr(
+            "identifier", "array_contains(heard, identifier) AS app", "array_contains(recorded, identifier) AS atlas"
+        )
         .groupBy("identifier")
         .agg(
             F.expr("count_if(app AND atlas) AS both_squares"),

@@ -68,7 +68,9 @@ def most_similar_squares(gridded: DataFrame, count: int = 5, *, min_species: int
     )
     partners = materialize(_best(_standing_close(sets, count, orderings), sets, 2 * count))
     onward = partners.selectExpr("n AS other_n", "e AS other_e", "other_n AS next_n", "other_e AS next_e")
-    second_hand = partners.join(onward, ["other_n", "other_e"]).selectExpr("n", "e", "next_n AS other_n", "next_e AS other_e")
+    second_hand = partners.join(onward, ["other_n", "other_e"]).selectExpr(
+        "n", "e", "next_n AS other_n", "next_e AS other_e"
+    )
     best = _best(second_hand.union(partners.select(*_PAIR)), sets, count)
     return best.select("n", "e", "rank", "other_n", "other_e", "jaccard")
 

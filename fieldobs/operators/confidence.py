@@ -1,4 +1,4 @@
-"""How far the identification model's confidence can be trusted, judged by listeners' feedback."""
+"""How far the identification model's confidence can be trusted, going by listeners' feedback."""
 
 from collections.abc import Sequence
 
@@ -51,7 +51,7 @@ def sweep_thresholds(identifications: DataFrame, percents: Sequence[int] = (50,
 
 
 def roc_areas(scored: DataFrame, key: str, score: str) -> DataFrame:
-    """Per ``key``, ``auc``: the exact share of (correct, wrong) pairs that ``score`` orders rightly, ties counting half."""
+    """Per ``key``, ``auc``: the share of (correct, wrong) pairs that ``score`` orders rightly; ties count half."""
     counts = (
         scored.where("label IS NOT NULL")
         .groupBy(key, score)

@@ -97,7 +97,7 @@ def parse_prediction_documents(documents: DataFrame) -> DataFrame:
 
 
 def model_values(parsed: DataFrame) -> DataFrame:
-    """How strongly the atlas's model expects each ``finnish_name`` in each square. Of a repeated name the last counts."""
+    """How strongly the model expects each ``finnish_name`` in each square. Of a repeated name the last counts."""
     backwards = parsed.where("problem IS NULL").selectExpr("n", "e", "reverse(map_entries(document)) AS entries")
     latest = """if(size(array_distinct(entries.key)) = size(entries), entries,
                    filter(entries, (entry, i) -> array_position(entries.key, entry.key) = i + 1))"""
@@ -125,7 +125,7 @@ def _lenient(text: Column, schema: str) -> Column:
 
 
 def _parsed(documents: DataFrame, document: Column) -> DataFrame:
-    """The files with their square and parsed ``document``. JSON packs so well that it is spread over all cores first."""
+    """The files with their square and parsed ``document``. JSON packs into few splits, so it is spread first."""
     spread = documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, "file_name")
     n, e = (F.expr(f"cast(get(regexp_extract_all(file_name, r'{_FILE_NAME}', {group}), 0) AS INT)") for group in (1, 2))
     problem = "CASE WHEN n IS NULL THEN 'file_name' WHEN document IS NULL THEN 'malformed' END AS problem"

@@ -51,12 +51,16 @@ def density_pyramid(clean: DataFrame, sizes_km: Sequence[int] = (1, 10, 50, 100)
     """
     members = (
         with_grid_square(clean, 1000)
-        .groupingSets([("n", "e", "accepted_species"), ("n", "e", "user_anon")], "n", "e", "accepted_species", "user_anon")
+        .groupingSets(
+            [("n", "e", "accepted_species"), ("n", "e", "user_anon")], "n", "e", "accepted_species", "user_anon"
+        )
         .agg(F.expr("if(grouping(user_anon) = 1, count(*), 0) AS observations"))
     )
     return (
         members.withColumn("cell_km", F.explode(F.lit(list(sizes_km))))
-        .groupBy("cell_km", F.expr("cast(floor(n / cell_km) AS INT) AS n"), F.expr("cast(floor(e / cell_km) AS INT) AS e"))
+        .groupBy(
+            "cell_km", F.expr("cast(floor(n / cell_km) AS INT) AS n"), F.expr("cast(floor(e / cell_km) AS INT) AS e")
+        )
         .agg(
             F.sum("observations").alias("observations"),
             F.count_distinct("accepted_species").alias("species"),

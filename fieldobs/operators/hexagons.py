@@ -36,7 +36,9 @@ class HexGrid:
     columns: int = 0
 
     @classmethod
-    def over(cls, boundaries: DataFrame, region: str = rules.COUNTRY, width: float = rules.HEXAGON_DEGREES) -> "HexGrid":
+    def over(
+        cls, boundaries: DataFrame, region: str = rules.COUNTRY, width: float = rules.HEXAGON_DEGREES
+    ) -> "HexGrid":
         """The grid that covers a region's bounding box. It has no cells if there is no such region."""
         if not width > 0:
             raise ValueError(f"Hexagons need a positive width, not {width}")
@@ -83,7 +85,9 @@ class HexGrid:
         )
 
     def with_centers(self, cells: DataFrame) -> DataFrame:
-        return cells.selectExpr("*", f"{self._center_lon('hex_col')} AS center_lon", f"{self._center_lat} AS center_lat")
+        return cells.selectExpr(
+            "*", f"{self._center_lon('hex_col')} AS center_lon", f"{self._center_lat} AS center_lat"
+        )
 
     def with_vertices(self, centred: DataFrame) -> DataFrame:
         """Six rows per cell, anticlockwise from its eastern corner."""
@@ -119,7 +123,7 @@ class HexGrid:
         return placed.select(*CELL, "center_lon", "center_lat", "observation_count")
 
     def coverage(self, points: DataFrame) -> DataFrame:
-        """One row about the ``density``: its hexagons, their mean and greatest count, and the points ``counted`` in any.
+        """The ``density`` in one row: its hexagons, their mean and greatest count, and the points ``counted``.
 
         Points on an edge are tallied by position, so that two hexagons sharing one don't count it twice.
         """
@@ -129,7 +133,7 @@ class HexGrid:
             tallies.groupingSets([CELL, ["edge_point"]], *CELL, "edge_point")
             .agg(
                 F.expr("if(hex_row IS NULL, NULL, sum(count)) AS in_hexagon"),
-                F.expr("CASE WHEN hex_row IS NOT NULL THEN 0 WHEN edge_point IS NULL THEN sum(count) ELSE max(count) END AS once"),
+                F.expr("if(hex_row IS NULL, if(edge_point IS NULL, sum(count), max(count)), 0) AS once"),
             )
             .selectExpr(
                 "count(in_hexagon) AS active_hexagons",

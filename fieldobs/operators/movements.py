@@ -27,7 +27,9 @@ def encounters(clean: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS) -
     best = F.max("prediction").alias("prediction")
     slots = (
         _with_start(clean)
-        .selectExpr(*keys, "rec_id", "prediction", "start AS first_second", "start AS last_second", "1L AS observations")
+        .selectExpr(
+            *keys, "rec_id", "prediction", "start AS first_second", "start AS last_second", "1L AS observations"
+        )
         .groupBy(*keys, "rec_id", time_slot(gap_seconds).alias("slot"))
         .agg(*combined_span(["observations"]), best)
         .withColumn("slot_before", F.lag("slot").over(Window.partitionBy(*keys, "rec_id").orderBy("slot")))

@@ -16,7 +16,9 @@ def reach_sketches(clean: DataFrame) -> DataFrame:
 
     The keys are hashed first because a sketch ignores empty text.
     """
-    sketches = (F.hll_sketch_agg(F.xxhash64(key), _SKETCH_BITS).alias(f"{name}_sketch") for name, key in _SKETCHED.items())
+    sketches = (
+        F.hll_sketch_agg(F.xxhash64(key), _SKETCH_BITS).alias(f"{name}_sketch") for name, key in _SKETCHED.items()
+    )
     return on_valid_dates(clean).groupBy("accepted_species", "year").agg(F.count("*").alias("observations"), *sketches)
 
 
@@ -31,7 +33,11 @@ def reach_estimates(sketches: DataFrame) -> DataFrame:
     return (
         sketches.unionByName(nothing, allowMissingColumns=True)
         .rollup("accepted_species", "year")
-        .agg(F.sum("observations").alias("observations"), *estimates, F.expr("grouping(accepted_species) = 1 AS is_total"))
+        .agg(
+            F.sum("observations").alias("observations"),
+            *estimates,
+            F.expr("grouping(accepted_species) = 1 AS is_total"),
+        )
         .where("observations > 0 OR is_total")
         .drop("is_total")
     )

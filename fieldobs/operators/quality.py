@@ -119,5 +119,9 @@ def _names_of(faults: Mapping[str, Column]) -> Column:
 
 def _with_first_line(rows: DataFrame, key: str) -> DataFrame:
     """Add ``first_line_no`` where the key has several lines. Unlike a window, this never gathers a hot key's rows."""
-    lines = rows.where(f"{key} <> ''").groupBy(key).agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("lines"))
+    lines = (
+        rows.where(f"{key} <> ''")
+        .groupBy(key)
+        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("lines"))
+    )
     return join_lookup(rows, lines.where("lines > 1").drop("lines"), key, "left")

@@ -19,7 +19,9 @@ def recording_effort(
     recordings: DataFrame, identifications: DataFrame, species_list: DataFrame, square_list: DataFrame
 ) -> DataFrame:
     """Breeding-season recordings, users and days in each listed square, and the species they yielded."""
-    in_season = on_valid_dates(recordings.where("rec_id IS NOT NULL")).where(F.month("date").isin(*rules.BREEDING_MONTHS))
+    in_season = on_valid_dates(recordings.where("rec_id IS NOT NULL")).where(
+        F.month("date").isin(*rules.BREEDING_MONTHS)
+    )
     visits = with_grid_square(in_season).select(*SQUARE, "rec_id", "user_anon", "date")
     effort = visits.groupBy(*SQUARE).agg(
         F.count_distinct("rec_id").alias("recordings"),
@@ -91,7 +93,10 @@ def yearly_turnover(breeding: DataFrame) -> DataFrame:
         .where("earlier_year = year - 1")
         .selectExpr("year", "present", "earlier", "explode(array_union(present, earlier)) AS identifier")
         .selectExpr(
-            "identifier", "year", "array_contains(present, identifier) AS now", "array_contains(earlier, identifier) AS was"
+            "identifier",
+            "year",
+            "array_contains(present, identifier) AS now",
+            "array_contains(earlier, identifier) AS was",
         )
         .groupBy("identifier", "year")
         .agg(
@@ -137,7 +142,9 @@ def range_sizes(breeding: DataFrame) -> DataFrame:
 def range_patches(breeding: DataFrame) -> DataFrame:
     """Each occupied square of each species with the patch of touching squares it lies in."""
     squares = connected_cells(breeding.select("identifier", *SQUARE).distinct(), within=["identifier"])
-    patches = squares.groupBy("component").agg(F.min(F.struct(*SQUARE)).alias("first"), F.count("*").alias("patch_squares"))
+    patches = squares.groupBy("component").agg(
+        F.min(F.struct(*SQUARE)).alias("first"), F.count("*").alias("patch_squares")
+    )
     return squares.join(patches, "component").selectExpr(
         "identifier", *SQUARE, "first.n AS patch_n", "first.e AS patch_e", "patch_squares"
     )

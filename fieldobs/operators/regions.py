@@ -84,7 +84,8 @@ def with_enclosing_regions(rows: DataFrame, lon: str, lat: str) -> DataFrame:
     crosses = f"""(edge.y1 > {lat}) <> (edge.y2 > {lat}) AND (edge.y2 > edge.y1) =
                   ((edge.x2 - edge.x1) * ({lat} - edge.y1) > ({lon} - edge.x1) * (edge.y2 - edge.y1))"""
     around = f"filter(coalesce(rings, array()), ring -> size(filter(ring.edges, edge -> {crosses})) % 2 = 1)"
-    in_own_hole = "exists(_around, hole -> hole.ring_no <> 0 AND hole.name = ring.name AND hole.polygon_no = ring.polygon_no)"
+    same_polygon = "hole.name = ring.name AND hole.polygon_no = ring.polygon_no"
+    in_own_hole = f"exists(_around, hole -> hole.ring_no <> 0 AND {same_polygon})"
     regions = f"array_distinct(filter(_around, ring -> ring.ring_no = 0 AND NOT {in_own_hole}).name)"
     return rows.withColumn("_around", F.expr(around)).withColumn("regions", F.expr(regions)).drop("_around")
 

@@ -15,7 +15,9 @@ def head_sample(rows: DataFrame, count: int = rules.SAMPLE_ROWS, position: str =
     return _smallest(rows, F.col(position), count)
 
 
-def random_sample(rows: DataFrame, count: int = rules.SAMPLE_ROWS, seed: int = 0, position: str = "line_no") -> DataFrame:
+def random_sample(
+    rows: DataFrame, count: int = rules.SAMPLE_ROWS, seed: int = 0, position: str = "line_no"
+) -> DataFrame:
     """``count`` rows drawn without replacement, each equally likely; ``position`` is a unique integer."""
     return _smallest(rows, _lottery_number(seed, position), count)
 

@@ -41,7 +41,12 @@ def histogram(rows: DataFrame, column: str = "prediction", bins: int = 100) -> D
         filled.unionByName(rows.sparkSession.range(bins).selectExpr("int(id) AS bin", "0L AS count"))
         .groupBy("bin")
         .agg(F.sum("count").alias("count"))
-        .selectExpr("bin", f"{edge('bin')} AS lower", f"if(bin = {bins - 1}, {double(high)}, {edge('bin + 1')}) AS upper", "count")
+        .selectExpr(
+            "bin",
+            f"{edge('bin')} AS lower",
+            f"if(bin = {bins - 1}, {double(high)}, {edge('bin + 1')}) AS upper",
+            "count",
+        )
     )
 
 
@@ -59,7 +64,9 @@ def monthly_profile(observations: DataFrame) -> DataFrame:
 
 def top_names(clean: DataFrame, count: int = 10) -> DataFrame:
     """The most observed species and the most active users, told apart by ``kind``; ties go by name."""
-    names = clean.selectExpr("inline(array(struct('species', accepted_species AS name), struct('user', user_anon AS name))) AS (kind, name)")
+    names = clean.selectExpr(
+        "inline(array(struct('species', accepted_species AS name), struct('user', user_anon AS name))) AS (kind, name)"
+    )
     ranked = top_per_group(names.groupBy("kind", "name").count(), ["kind"], [F.desc("count"), "name"], count)
     return ranked.select("kind", "rank", "name", "count")
 

@@ -56,7 +56,9 @@ def merge_recordings(stored: DataFrame, changes: DataFrame) -> DataFrame:
     changed = lookup(changes.select("rec_id"))
     kept = stored.join(changed, "rec_id", "left_anti").selectExpr(*RECORDING_FIELDS, "'kept' AS action")
     known = stored.join(changed, "rec_id", "left_semi").selectExpr("rec_id", "'updated' AS action")
-    merged = changes.join(known, "rec_id", "left").selectExpr(*RECORDING_FIELDS, "coalesce(action, 'inserted') AS action")
+    merged = changes.join(known, "rec_id", "left").selectExpr(
+        *RECORDING_FIELDS, "coalesce(action, 'inserted') AS action"
+    )
     return kept.unionByName(merged)
 
 
@@ -77,7 +79,7 @@ def latest_results(identifications: DataFrame) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file, what its first line says: how many fields there are, and where each wanted one stands (0 if nowhere)."""
+    """Per file, how many fields its header has, and where each wanted one stands (0 if nowhere)."""
     headers = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line", "line_no").alias("header")
     )

@@ -4,7 +4,8 @@ from fieldobs.plans.shared_sql import CLEAN, HELD, IN_BOX, START, VALID_DATE, VA
 
 # The distance between the rows ``a`` and ``b``.
 _DISTANCE_KM = """2 * 6371 * asin(sqrt(least(1,
-    sin(radians(b.lat - a.lat) / 2) ^ 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2
+    sin(radians(b.lat - a.lat) / 2) ^ 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2
 )))"""
 
 WEEKLY_DETECTION_RATE = f"""
@@ -39,7 +40,8 @@ rates AS (
     FROM hours LEFT JOIN hits USING (accepted_species, hour)
     LEFT JOIN (SELECT hour, count(*) AS effort FROM visits GROUP BY hour) USING (hour)
 )
-SELECT *, row_number() OVER (PARTITION BY accepted_species ORDER BY rate DESC NULLS LAST, hour) = 1 AS is_peak FROM rates
+SELECT *, row_number() OVER (PARTITION BY accepted_species ORDER BY rate DESC NULLS LAST, hour) = 1 AS is_peak
+FROM rates
 """
 
 POINT_COUNT_DIVERSITY = f"""
@@ -64,7 +66,9 @@ user_days AS (
     SELECT DISTINCT accepted_species, year, floor(lat)::INTEGER AS lat_band, user_anon, {VALID_DATE} AS heard_on
     FROM clean WHERE month(heard_on) <= 6
 ),
-springs AS (SELECT accepted_species, year, lat_band, list(heard_on ORDER BY heard_on) AS dates FROM user_days GROUP BY ALL)
+springs AS (
+    SELECT accepted_species, year, lat_band, list(heard_on ORDER BY heard_on) AS dates FROM user_days GROUP BY ALL
+)
 SELECT accepted_species, year, lat_band, len(dates) AS user_days, dates[1] AS first_date,
        dates[ceil(len(dates) / 20)::BIGINT] AS arrival_date, dates[ceil(len(dates) / 2)::BIGINT] AS median_date
 FROM springs

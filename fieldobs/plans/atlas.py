@@ -24,7 +24,12 @@ _FILES_NAMED_IN_LOG = 100
 
 
 def load_atlas(
-    spark: SparkSession, *, atlas_squares: str, square_documents: str, prediction_documents: str, finnish_name_lines: str
+    spark: SparkSession,
+    *,
+    atlas_squares: str,
+    square_documents: str,
+    prediction_documents: str,
+    finnish_name_lines: str,
 ) -> Atlas:
     """The atlas from its four inputs. A square without a usable prediction document simply has no values."""
     predictions = documents.parse_prediction_documents(inputs.PREDICTION_DOCUMENTS.read(spark, prediction_documents))
@@ -70,7 +75,9 @@ def run_atlas_comparison(
 
     wanted = lookup(atlas.wanted_species(Exclude(exclude), min_value=min_value, square_limit=square_limit))
     gridded = inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations)
-    candidates = comparison.match_wanted(in_breeding_season(gridded, months=months, min_confidence=min_confidence), wanted)
+    candidates = comparison.match_wanted(
+        in_breeding_season(gridded, months=months, min_confidence=min_confidence), wanted
+    )
     return write_delimited(
         candidates.selectExpr("list_line_no", *comparison.OBSERVATION_COLUMNS, *comparison.ATLAS_COLUMNS),
         output,

@@ -27,7 +27,8 @@ REGION_BOUNDS = f"""
 WITH {HEXAGON_GRID},
 rings AS (SELECT name, polygon_no, ring_no, abs(sum(x1 * y2 - x2 * y1)) / 2 AS area FROM edges GROUP BY ALL),
 parts AS (
-    SELECT name, (count(*) FILTER (ring_no = 0))::INTEGER AS polygons, (count(*) FILTER (ring_no <> 0))::INTEGER AS holes,
+    SELECT name, (count(*) FILTER (ring_no = 0))::INTEGER AS polygons,
+           (count(*) FILTER (ring_no <> 0))::INTEGER AS holes,
            sum(if(ring_no = 0, area, -area)) AS area
     FROM rings GROUP BY name
 )

@@ -87,7 +87,9 @@ def run_database_upload(
 
     The login comes from the settings spark.fieldobs.database.user and spark.fieldobs.database.password.
     """
-    return _upload(inputs.OBSERVATIONS.read(spark, observations), DatabaseTable(spark, url, table, _login(spark), connections))
+    return _upload(
+        inputs.OBSERVATIONS.read(spark, observations), DatabaseTable(spark, url, table, _login(spark), connections)
+    )
 
 
 def square_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,9 @@ def embedded_database(spark: SparkSession, folder: str) -> str:
 
 
 def _write_extract_store(gridded: DataFrame, store: str) -> DataFrame:
-    banded = gridded.selectExpr("*", f"int(floor(n / {_SQUARES_PER_BAND})) AS band", "monotonically_increasing_id() AS tie")
+    banded = gridded.selectExpr(
+        "*", f"int(floor(n / {_SQUARES_PER_BAND})) AS band", "monotonically_increasing_id() AS tie"
+    )
     ordered = banded.orderBy("band", "accepted_species", "n", "e", "tie").drop("tie")
     return write_parquet(ordered, store, "band").drop("band")
 

@@ -65,7 +65,9 @@ def run_map_export(
     if stop_before is not None:
         totals = totals.where(F.col("slug") < stop_before)
     skipped = export.finished().where(F.lit(resume)).selectExpr("slug", "'skipped' AS action").distinct()
-    species = lookup(totals.join(skipped, "slug", "left").select(*_TOTALS.names, "action").fillna("written", ["action"]))
+    species = lookup(
+        totals.join(skipped, "slug", "left").select(*_TOTALS.names, "action").fillna("written", ["action"])
+    )
     pending = species.where("action = 'written'").drop("action")
     if not (resume and pending.isEmpty()):
         export.write(mappable, pending, keep_others=resume)

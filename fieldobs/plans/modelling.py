@@ -1,4 +1,4 @@
-"""Training, applying and judging the statistical models."""
+"""Training, applying and evaluating the statistical models."""
 
 from datetime import date
 
@@ -63,9 +63,13 @@ def feedback_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def atlas_presence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which species the atlas records in every fifth square, predicted from the others. The errors are logged."""
     data = Dataset(spark, data_dir)
-    predicted = presence.predict_presence(data.squares(), data.table("species_list"), data.gridded(), F.expr(_HELD_OUT_SQUARES))
+    predicted = presence.predict_presence(
+        data.squares(), data.table("species_list"), data.gridded(), F.expr(_HELD_OUT_SQUARES)
+    )
     figures = presence.errors(predicted).first().asDict()
-    log.info("Squared error %(squared_error)s against a baseline of %(baseline_squared_error)s on %(rows)d rows", figures)
+    log.info(
+        "Squared error %(squared_error)s against a baseline of %(baseline_squared_error)s on %(rows)d rows", figures
+    )
     return predicted.drop("baseline")
 
 

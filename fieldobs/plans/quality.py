@@ -38,7 +38,9 @@ def validate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_identifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad value in the identifications export, and every mention of an unknown recording or species."""
     data = Dataset(spark, data_dir)
-    return run_identification_validation(spark, **data.paths(*OBSERVATION_INPUTS), output=data.scratch("identifications"))
+    return run_identification_validation(
+        spark, **data.paths(*OBSERVATION_INPUTS), output=data.scratch("identifications")
+    )
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

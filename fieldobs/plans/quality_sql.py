@@ -57,8 +57,8 @@ FROM (VALUES (1, 'below_ingest'), (2, 'no_recording'), (3, 'no_user'), (4, 'no_a
 
 DELIVERY_LAG_PROFILE = """
 WITH lags AS (
-    SELECT line_no,
-           epoch_us(received_at) - (SELECT epoch_us(min(received_at)) FROM recordings r WHERE r.rec_id = i.rec_id) AS lag
+    SELECT line_no, epoch_us(received_at)
+                    - (SELECT epoch_us(min(received_at)) FROM recordings r WHERE r.rec_id = i.rec_id) AS lag
     FROM identifications i WHERE prediction >= 0.7 AND NOT isnan(prediction)
 ),
 waits AS (SELECT wait_hours, wait_hours * 3600000000 AS wait FROM unnest([1, 6, 24, 72, 168, 720]) AS hours(wait_hours))

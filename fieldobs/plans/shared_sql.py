@@ -6,7 +6,8 @@ settle, and those ignore NaN, so NaN is always excluded by name.
 """
 
 IN_BOX = (
-    "(lat BETWEEN 59.719384 AND 70.095071 AND lon BETWEEN 19.032174 AND 31.587662 AND NOT isnan(lat) AND NOT isnan(lon))"
+    "(lat BETWEEN 59.719384 AND 70.095071 AND lon BETWEEN 19.032174 AND 31.587662"
+    " AND NOT isnan(lat) AND NOT isnan(lon))"
 )
 VALID_CONFIDENCE = "(prediction BETWEEN 0 AND 1 AND NOT isnan(prediction))"
 VALID_DATE = (
@@ -216,6 +217,8 @@ listed AS (
     SELECT line_no AS list_line_no, n, e, s.square_name, activity_category, bird_association_area
     FROM atlas_squares JOIN squares s ON n = ykj_n AND e = ykj_e
 ),
-expected AS (SELECT * FROM model_values JOIN finnish_names USING (finnish_name) WHERE value >= 1 AND finnish_name <> ''),
+expected AS (
+    SELECT * FROM model_values JOIN finnish_names USING (finnish_name) WHERE value >= 1 AND finnish_name <> ''
+),
 expected_observations AS (SELECT * FROM in_season JOIN listed USING (n, e) JOIN expected USING (n, e, identifier)),
 new_to_square AS (SELECT * FROM expected_observations ANTI JOIN recorded USING (n, e, identifier))"""

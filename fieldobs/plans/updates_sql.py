@@ -15,23 +15,24 @@ body_lines AS (
     SELECT *, coalesce(first(fields) OVER file, []) AS header
     FROM split_lines WINDOW file AS (PARTITION BY file_name ORDER BY line_no) QUALIFY row_number() OVER file > 1
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT line_no, file_name,
            {", ".join(f"nullif(fields[list_position(header, '{name}')], '') AS {name}" for name in _FIELDS)},
            CASE WHEN line = '' THEN 'blank' WHEN fields IS NULL THEN 'quoting'
                 WHEN len(fields) <> len(header) THEN 'field_count' WHEN rec_id IS NULL THEN 'no_rec_id'
-                WHEN NOT regexp_full_match(lat, '-?[0-9]+(\.[0-9]+)?') OR NOT regexp_full_match(lon, '-?[0-9]+(\.[0-9]+)?')
+                WHEN NOT regexp_full_match(lat, '-?[0-9]+(\.[0-9]+)?')
+                  OR NOT regexp_full_match(lon, '-?[0-9]+(\.[0-9]+)?')
                 THEN 'bad_number' END AS problem
     FROM body_lines
 ),
 sound_lines AS (
     SELECT * REPLACE (try_cast(lat AS DOUBLE) AS lat, try_cast(lon AS DOUBLE) AS lon)
-    FROM judged_lines WHERE problem IS NULL
+    FROM checked_lines WHERE problem IS NULL
 )"""
 
 READ_RECORDING_UPLOADS = f"""
 WITH {_UPLOADS}
-SELECT line_no, file_name, problem FROM judged_lines WHERE problem IS NOT NULL
+SELECT line_no, file_name, problem FROM checked_lines WHERE problem IS NOT NULL
 UNION ALL BY NAME
 SELECT * FROM sound_lines
 """

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_FEATURES = "features array<struct<properties: map<string, string>, geometry: struct<type: string, coordinates: string>>>"
+_GEOMETRY = "struct<type: string, coordinates: string>"
+_FEATURES = f"features array<struct<properties: map<string, string>, geometry: {_GEOMETRY}>>"
 
 
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +21,9 @@ def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
                'array<array<array<array<double>>>>')) AS (part, rings)""",
     ).where("name IS NOT NULL")
     return (
-        polygons.selectExpr("name", "row_number() OVER (PARTITION BY name ORDER BY part, rings) - 1 AS polygon_no", "rings")
+        polygons.selectExpr(
+            "name", "row_number() OVER (PARTITION BY name ORDER BY part, rings) - 1 AS polygon_no", "rings"
+        )
         .selectExpr("name", "polygon_no", "posexplode(rings) AS (ring_no, ring)")
         .where("size(ring) > 1")
         .selectExpr("name", "polygon_no", "ring_no", "posexplode(slice(ring, 1, size(ring) - 1)) AS (vertex_no, point)")

@@ -49,7 +49,9 @@ def is_among(output: Column, outputs: Collection[str]) -> Column:
     return F.array_contains(F.split(F.lit("/".join(outputs)), "/"), output)
 
 
-def read_per_species(spark: SparkSession, path: str, schema: StructType, only: Collection[str] | None = None) -> DataFrame:
+def read_per_species(
+    spark: SparkSession, path: str, schema: StructType, only: Collection[str] | None = None
+) -> DataFrame:
     """The rows of all outputs, or of those named in ``only``; the others' files aren't opened."""
     rows = spark.read.options(**read_options(",")).schema(schemas.columns(schema, species=schemas.TEXT)).csv(path)
     return (rows if only is None else rows.where(is_among(F.col("species"), only))).drop("species")

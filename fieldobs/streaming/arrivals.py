@@ -35,7 +35,7 @@ def append_to_folder(rows: DataFrame, output: str, interval: str | None) -> Data
 def for_each_batch(
     rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None, mode: str = "append"
 ) -> None:
-    """Call ``apply`` with each batch and its number. After a stop the last batch may come again under the same number."""
+    """Call ``apply`` with each batch and its number. After a stop, the last batch may come a second time."""
     _run(rows.writeStream.outputMode(mode).foreachBatch(apply), output, interval)
 
 

@@ -32,12 +32,23 @@ from fieldobs.sources.scratch import materialize
 from fieldobs.sources.versioned import VersionedTable
 from fieldobs.streaming.arrivals import for_each_batch, read_arrivals
 
-DAILY_COUNTS = columns(date=DATE, accepted_species=TEXT, observations=BIGINT, late=BIGINT, best_prediction=DOUBLE, year=INT)
+DAILY_COUNTS = columns(
+    date=DATE, accepted_species=TEXT, observations=BIGINT, late=BIGINT, best_prediction=DOUBLE, year=INT
+)
 HEXAGON_COUNTS = columns(hex_row=INT, hex_col=INT, observation_count=BIGINT, last_received_at=TIMESTAMP)
 ALERTS = columns(
-    n=INT, e=INT, identifier=TEXT, finnish_name=TEXT, line_no=BIGINT, rec_id=TEXT, prediction=DOUBLE, received_at=TIMESTAMP
+    n=INT,
+    e=INT,
+    identifier=TEXT,
+    finnish_name=TEXT,
+    line_no=BIGINT,
+    rec_id=TEXT,
+    prediction=DOUBLE,
+    received_at=TIMESTAMP,
+)
+OUTINGS = columns(
+    user_anon=TEXT, first_at=TIMESTAMP, last_at=TIMESTAMP, recordings=BIGINT, point_counts=BIGINT, period=INT
 )
-OUTINGS = columns(user_anon=TEXT, first_at=TIMESTAMP, last_at=TIMESTAMP, recordings=BIGINT, point_counts=BIGINT, period=INT)
 
 # Outings are stored by the 30-day period, counted from the epoch, in which they begin.
 _PERIOD_SECONDS = 30 * SECONDS_PER_DAY
@@ -66,13 +77,21 @@ def run_stream_daily_counts(
         counts = materialize(
             on_valid_dates(clean_observations(_observe(arrived, recordings, species_list)))
             .groupBy(*key)
-            .agg(F.count("*").alias("observations"), F.count_if(is_late).alias("late"), F.max("prediction").alias("best_prediction"))
+            .agg(
+                F.count("*").alias("observations"),
+                F.count_if(is_late).alias("late"),
+                F.max("prediction").alias("best_prediction"),
+            )
         )
         touched = table.partitions_of(counts)
         merged = (
             counts.unionByName(table.read(touched))
             .groupBy(*key)
-            .agg(F.sum("observations").alias("observations"), F.sum("late").alias("late"), F.max("best_prediction").alias("best_prediction"))
+            .agg(
+                F.sum("observations").alias("observations"),
+                F.sum("late").alias("late"),
+                F.max("best_prediction").alias("best_prediction"),
+            )
         )
         table.replace(merged, partitions=touched, batch=batch)
 
@@ -104,7 +123,10 @@ def run_stream_hex_density(
             points.selectExpr(*CELL, "1L AS observation_count", "received_at AS last_received_at")
             .unionByName(table.read())
             .groupBy(*CELL)
-            .agg(F.sum("observation_count").alias("observation_count"), F.max("last_received_at").alias("last_received_at"))
+            .agg(
+                F.sum("observation_count").alias("observation_count"),
+                F.max("last_received_at").alias("last_received_at"),
+            )
         )
         table.replace(grid.place(merged).where("meets_region"), batch=batch)
 
@@ -156,7 +178,12 @@ def run_stream_atlas_alerts(
 
 @job
 def run_stream_outings(
-    spark: SparkSession, *, recordings: str, output: str, interval: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    *,
+    recordings: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's field outings, replacing those that late recordings extend or join."""
     table = VersionedTable(spark, output, OUTINGS, ["period"])
@@ -187,13 +214,17 @@ def stream_daily_species_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_hex_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live heat map once all identifications have arrived."""
     data = Dataset(spark, data_dir)
-    return run_stream_hex_density(spark, **data.paths(*OBSERVATION_INPUTS, "boundaries"), output=data.scratch("hexagons"))
+    return run_stream_hex_density(
+        spark, **data.paths(*OBSERVATION_INPUTS, "boundaries"), output=data.scratch("hexagons")
+    )
 
 
 def stream_atlas_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for species that would be new to a square, once all identifications have arrived."""
     data = Dataset(spark, data_dir)
-    return run_stream_atlas_alerts(spark, **data.paths(*OBSERVATION_INPUTS, *ATLAS_INPUTS), output=data.scratch("alerts"))
+    return run_stream_atlas_alerts(
+        spark, **data.paths(*OBSERVATION_INPUTS, *ATLAS_INPUTS), output=data.scratch("alerts")
+    )
 
 
 def stream_user_outings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +243,9 @@ def _observe(arrived: DataFrame, recordings: str, species_list: str) -> DataFram
     """A batch's observations. The other two inputs are read afresh, so a running stream sees them grow."""
     spark = arrived.sparkSession
     return build_observations(
-        inputs.RECORDINGS.read(spark, recordings), arrived, inputs.SPECIES_LIST.read(spark, species_list), extra=_ARRIVAL
+        inputs.RECORDINGS.read(spark, recordings), arrived, inputs.SPECIES_LIST.read(
+            spark, species_list
+        ), extra=_ARRIVAL
     )
 
 

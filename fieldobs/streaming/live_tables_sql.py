@@ -25,8 +25,8 @@ FROM new_to_square ORDER BY received_at, line_no
 STREAM_USER_OUTINGS = f"""
 WITH started AS (SELECT *, {START} AS began FROM recordings WHERE user_anon IS NOT NULL AND began IS NOT NULL),
 paused AS (
-    SELECT *, coalesce(epoch(began) - epoch(lag(began) OVER (PARTITION BY user_anon ORDER BY began)) > 1800, true) AS opens
-    FROM started
+    SELECT *, coalesce(epoch(began) - epoch(lag(began) OVER own) > 1800, true) AS opens
+    FROM started WINDOW own AS (PARTITION BY user_anon ORDER BY began)
 ),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_anon ORDER BY began) AS outing FROM paused)
 SELECT user_anon, min(began) AS first_at, max(began) AS last_at, count(*) AS recordings,

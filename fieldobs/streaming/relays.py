@@ -103,7 +103,9 @@ def run_stream_matching(
         ticks = clock.selectExpr("received_at", "'' AS rec_id", f"{tick_salt} AS salt")
         return rows.unionByName(ticks, allowMissingColumns=True).withWatermark("received_at", disorder)
 
-    confident = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications).where(confidence_at_least(rules.INGEST_CONFIDENCE))
+    confident = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications).where(
+        confidence_at_least(rules.INGEST_CONFIDENCE)
+    )
     salt = f"if(rec_id IS NULL, hash(line_no), pmod(hash(line_no), {spread}))"
     heard = confident.selectExpr("line_no", "rec_id", "species", "received_at", f"{salt} AS salt")
     made = read_arrivals(spark, inputs.RECORDINGS, recordings).selectExpr(
@@ -111,7 +113,8 @@ def run_stream_matching(
     )
     wait = f"INTERVAL {wait_hours} HOURS"
     in_time = f"""heard.rec_id = made.rec_id AND heard.salt = made.salt
-                  AND made.received_at >= heard.received_at - {wait} AND made.received_at <= heard.received_at + {wait}"""
+                  AND made.received_at >= heard.received_at - {wait}
+                  AND made.received_at <= heard.received_at + {wait}"""
     pairs = (
         timed(heard, tick_salt=-1)
         .alias("heard")
@@ -148,7 +151,9 @@ def stream_deduplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifications beside the recordings that arrived within a day of them, or alone if none did."""
     data = Dataset(spark, data_dir)
-    return run_stream_matching(spark, **data.paths("identifications", "recordings"), output=data.scratch("pairs"), final=True)
+    return run_stream_matching(
+        spark, **data.paths("identifications", "recordings"), output=data.scratch("pairs"), final=True
+    )
 
 
 def _set_clock(spark: SparkSession, folder: str, moment: datetime) -> None:

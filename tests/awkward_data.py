@@ -122,7 +122,15 @@ _ODD_SQUARE_BODIES = [
     f'{{{_TEXTS}, "data": []}}'.replace('"data"', "'data'"),
 ]
 _EXPECTED = '{"predictions": [{"value": 2.675}]}'
-_ODD_ENTRIES = [None, {}, 5, [], {"predictions": []}, {"predictions": {"value": 2}}, {"predictions": [None, {"value": 2}]}]
+_ODD_ENTRIES = [
+    None,
+    {},
+    5,
+    [],
+    {"predictions": []},
+    {"predictions": {"value": 2}},
+    {"predictions": [None, {"value": 2}]},
+]
 _ODD_VALUES = [None, "2", True, [2], -1.125, 1e20]
 _ODD_PREDICTION_BODIES = [
     *("", "[]", "{}", f'[{{"yksi": {_EXPECTED}}}]', f'{{"yksi": {_EXPECTED}', f'{{"yksi": {_EXPECTED}}} trailing'),

@@ -23,7 +23,9 @@ def delimited_text(rows: list[dict], separator: str = ",") -> str:
     def field(value: object) -> str:
         if isinstance(value, str):
             return '"' + value.replace('"', '""') + '"'
-        return "" if value is None else {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}.get(str(value), str(value))
+        return "" if value is None else {
+            "nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"
+        }.get(str(value), str(value))
 
     lines = [separator.join(rows[0]), *(separator.join(map(field, row.values())) for row in rows)]
     return "\n".join(lines) + "\n"
@@ -62,5 +64,7 @@ def _features(vertices: list[dict]) -> list[dict]:
     for name, polygons in regions.items():
         closed = [[points + points[:1] for points in rings.values()] for rings in polygons.values()]
         kind, coordinates = ("Polygon", closed[0]) if len(closed) == 1 else ("MultiPolygon", closed)
-        features.append({"properties": {"NAME": name, "rank": 1}, "geometry": {"type": kind, "coordinates": coordinates}})
+        features.append(
+            {"properties": {"NAME": name, "rank": 1}, "geometry": {"type": kind, "coordinates": coordinates}}
+        )
     return features

@@ -14,7 +14,10 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_options_take_the_types_of_the_jobs_parameters(spark, awkward_data, tmp_path):
-    paths = [f"--{name.replace('_', '-')}={awkward_data / name}.parquet" for name in ("recordings", "identifications", "species_list")]
+    paths = [
+        f"--{name.replace('_', '-')}={awkward_data / name}.parquet"
+        for name in ("recordings", "identifications", "species_list")
+    ]
     assert cli.main(["ingest", *paths, f"--output={tmp_path}/all", "--min-confidence=0.99"]) == 0
     assert cli.main(["gridding", f"--observations={tmp_path}/all", f"--output={tmp_path}/gridded"]) == 0
     assert cli.main(["extract-store", f"--gridded-observations={tmp_path}/gridded", f"--store={tmp_path}/store"]) == 0
@@ -23,7 +26,13 @@ def test_options_take_the_types_of_the_jobs_parameters(spark, awkward_data, tmp_
 
 
 def test_a_query_can_be_shown_and_saved(spark, awkward_data, tmp_path, capsys):
-    arguments = ["query", "--name=cleaning_funnel", f"--data-dir={awkward_data}", f"--output={tmp_path}/funnel.csv", "--show=8"]
+    arguments = [
+        "query",
+        "--name=cleaning_funnel",
+        f"--data-dir={awkward_data}",
+        f"--output={tmp_path}/funnel.csv",
+        "--show=8",
+    ]
     assert cli.main(arguments) == 0
     assert "below_ingest" in capsys.readouterr().out
     assert next(tmp_path.glob("funnel.csv/*.csv")).read_text().startswith("step,outcome,row_count,entering\n1,")

@@ -18,7 +18,12 @@ from tests.comparing import rows_of, run_sql
 
 @pytest.mark.parametrize(
     "values",
-    [[thousandths / 1000 for thousandths in range(900, 1001)], [0.95, 0.95], [0.91, 0.97, math.inf, math.nan, None], []],
+    [
+        [thousandths / 1000 for thousandths in range(900, 1001)],
+        [0.95, 0.95],
+        [0.91, 0.97, math.inf, math.nan, None],
+        [],
+    ],
     ids=["on every edge", "constant", "not finite", "none"],
 )
 def test_histogram_equals_numpys(spark, values):
@@ -29,7 +34,9 @@ def test_histogram_equals_numpys(spark, values):
 
 def test_a_range_narrower_than_its_bins_loses_no_row(spark):
     values = [0.95, math.nextafter(0.95, 1), math.nextafter(0.95, 1, steps=3)]
-    for number, lower, upper, count in rows_of(histogram(spark.createDataFrame([(value,) for value in values], ["prediction"]))):
+    for number, lower, upper, count in rows_of(
+        histogram(spark.createDataFrame([(value,) for value in values], ["prediction"]))
+    ):
         assert count == sum(lower <= value and (value < upper or number == 99) for value in values)
 
 
@@ -62,7 +69,9 @@ def test_quantiles_are_values_at_nearly_the_right_rank(spark, data):
     for found, (*key, values) in zip(rows_of(approx_confidence_quantiles(spark, data)), rows_of(groups), strict=True):
         assert found[:3] == (*key, len(values))
         for share, value in zip((0.1, 0.5, 0.9), found[3:]):
-            assert value in values[max(0, int((share - 0.002) * len(values)) - 1) : int((share + 0.002) * len(values)) + 1]
+            assert value in values[
+                max(0, int((share - 0.002) * len(values)) - 1) : int((share + 0.002) * len(values)) + 1
+            ]
 
 
 def hull_area(points: set[tuple[int, int]]) -> float:
@@ -83,12 +92,16 @@ def hull_area(points: set[tuple[int, int]]) -> float:
 
 def test_range_sizes_equal_hulls_around_all_corners(spark, data):
     ranges = defaultdict(set)
-    for identifier, n, e in rows_of(run_sql(f"WITH {GRIDDED} SELECT identifier, n, e FROM breeding WHERE {IN_BOX}", data)):
+    for identifier, n, e in rows_of(
+        run_sql(f"WITH {GRIDDED} SELECT identifier, n, e FROM breeding WHERE {IN_BOX}", data)
+    ):
         ranges[identifier].add((n, e))
     expected = []
     for identifier, squares in sorted(ranges.items()):
         corners = {(n + up, e + right) for n, e in squares for up in (0, 1) for right in (0, 1)}
-        expected.append((identifier, len(squares), 100 * len(squares), 100 * hull_area(corners), max(squares)[0], min(squares)[0]))
+        expected.append(
+            (identifier, len(squares), 100 * len(squares), 100 * hull_area(corners), max(squares)[0], min(squares)[0])
+        )
     assert rows_of(species_range_size(spark, data)) == expected
 
 

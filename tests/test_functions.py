@@ -65,7 +65,12 @@ def test_only_real_days_in_the_exact_format_are_valid(spark):
 
 
 def test_a_start_is_read_as_utc(spark):
-    days, times = ["1970-01-02", "1969-12-31", "2100-01-01", "1970-01-01"], ["00:01:01", "23:59:59", "00:00:00", "24:00:00"]
+    days, times = ["1970-01-02", "1969-12-31", "2100-01-01", "1970-01-01"], [
+        "00:01:01",
+        "23:59:59",
+        "00:00:00",
+        "24:00:00",
+    ]
     assert evaluate(spark, dates.start_second(), date=days, time=times) == [86_461, -1, 4_102_444_800, None]
 
 

@@ -25,8 +25,16 @@ def unit_grid(spark):
 
 
 def test_a_point_lies_in_one_hexagon_in_a_gap_or_on_a_shared_edge(spark, unit_grid):
-    points = {"centre": (0.0, 0.0), "odd row": (0.15, 0.17), "gap": (0.1, 0.05), "corner": (0.1, 0.0), "far": (1e300, -5.0)}
-    rows = spark.createDataFrame([(name, *point) for name, point in points.items()], "name string, lon double, lat double")
+    points = {
+        "centre": (0.0, 0.0),
+        "odd row": (0.15, 0.17),
+        "gap": (0.1, 0.05),
+        "corner": (0.1, 0.0),
+        "far": (1e300, -5.0),
+    }
+    rows = spark.createDataFrame(
+        [(name, *point) for name, point in points.items()], "name string, lon double, lat double"
+    )
     assert rows_of(unit_grid.assign(rows), "name", "hex_row", "hex_col") == [
         ("centre", 0, 0),
         ("corner", 0, 0),
@@ -44,7 +52,9 @@ def test_shares_at_a_corner_along_a_side_and_inside(unit_grid):
 
 
 def test_a_hexagon_that_only_touches_has_no_area(spark):
-    grid = HexGrid.over(frame(spark, "boundaries", ring("Narrow", 0, 0, [(0, 0), (0.1, 0), (0.1, 1), (0, 1)])), "Narrow")
+    grid = HexGrid.over(
+        frame(spark, "boundaries", ring("Narrow", 0, 0, [(0, 0), (0.1, 0), (0.1, 1), (0, 1)])), "Narrow"
+    )
     assert (2, 1, 0.0, "MULTIPOLYGON EMPTY") in rows_of(clip_cells(grid.cells(), grid))
 
 
@@ -77,7 +87,9 @@ def test_cut_shapes_match_a_scan_of_the_outline(spark, data):
     cells = grid.with_centers(grid.cells()).join(clip_cells(grid.cells(), grid), CELL, "left").toPandas()
 
     for lat, row in cells.groupby("center_lat"):
-        assert list(row["area_share"].fillna(0)) == pytest.approx(scanned_shares(rings, row["center_lon"], lat), abs=1e-3)
+        assert list(row["area_share"].fillna(0)) == pytest.approx(
+            scanned_shares(rings, row["center_lon"], lat), abs=1e-3
+        )
     for cell in cells.dropna().itertuples():
         assert area_of(cell.shape) / HEXAGON_AREA == pytest.approx(cell.area_share, abs=1e-9)
         points = np.array(re.findall(r"([\d.]+) ([\d.]+)", cell.shape), float).reshape(-1, 2)
@@ -87,4 +99,6 @@ def test_cut_shapes_match_a_scan_of_the_outline(spark, data):
 
 def test_cutting_keeps_the_density_maps_cells_and_counts(spark, awkward_data):
     columns = ("hex_row", "hex_col", "observation_count")
-    assert rows_of(hex_clipped_shapes(spark, awkward_data), *columns) == rows_of(run_sql(HEX_DENSITY, awkward_data), *columns)
+    assert rows_of(hex_clipped_shapes(spark, awkward_data), *columns) == rows_of(
+        run_sql(HEX_DENSITY, awkward_data), *columns
+    )

@@ -87,7 +87,9 @@ def test_the_input_check_lists_every_problem(spark, tmp_path, awkward_data):
         "species_list": str(awkward_data / "app_species.parquet"),
         "recordings": str(awkward_data / "recordings.parquet"),
     }
-    with pytest.raises(ValueError, match="breedingtime.*finnish_name_lines was not found.*accepted_species, identifier$"):
+    with pytest.raises(
+        ValueError, match="breedingtime.*finnish_name_lines was not found.*accepted_species, identifier$"
+    ):
         inputs.check_inputs(spark, paths)
 
 

@@ -105,7 +105,9 @@ def small_atlas(spark, tmp_path):
 )
 def test_the_two_exclusion_rules(spark, small_atlas, exclude, kept):
     found = atlas.run_atlas_comparison(spark, **small_atlas, exclude=exclude, square_limit=1)
-    assert rows_of(found, "n", "identifier", "atlas_prediction", "square_name") == [(3, name, 2.67, "own") for name in kept]
+    assert rows_of(found, "n", "identifier", "atlas_prediction", "square_name") == [
+        (3, name, 2.67, "own") for name in kept
+    ]
 
 
 def test_the_atlas_file_is_in_list_order_and_keeps_its_header_when_empty(spark, small_atlas, tmp_path, caplog):
@@ -146,7 +148,9 @@ def test_a_stopped_map_export_resumes(spark, observations, awkward_data, tmp_pat
     filesystem.write_text(spark, f"{tmp_path}/points/species=P_ll__sp_/part-0.csv", "accepted_species,sl")
 
     resumed = maps.run_map_export(spark, **paths, resume=True)
-    assert {slug for slug, action in rows_of(resumed, "slug", "action") if action == "skipped"} == {"", "123", "Avis_una"}
+    assert {
+        slug for slug, action in rows_of(resumed, "slug", "action") if action == "skipped"
+    } == {"", "123", "Avis_una"}
     assert finished and files_under(tmp_path / "points/species=Avis_una") == finished
     assert_same_rows(maps.MapExport(spark, str(tmp_path)).points(), run_sql(SPECIES_MAP_EXPORT, awkward_data))
 
@@ -186,7 +190,11 @@ def test_validation_puts_every_row_in_exactly_one_table(spark, awkward, tmp_path
 def test_bad_upload_lines_are_set_aside_with_their_text(spark, awkward, tmp_path):
     updates.run_upload_parsing(spark, **awkward.paths("upload_lines"), output=str(tmp_path))
     sound = rows_of(spark.read.parquet(f"{tmp_path}/sound.parquet"), "rec_id", "lat", "lon", "point_count_loc")
-    assert {("r1", -0.5, 25.25, ' second, "quoted" \\'), ("r2", None, 24.5, None), ("new1", None, None, None)} < set(sound)
+    assert {
+        ("r1", -0.5, 25.25, ' second, "quoted" \\'),
+        ("r2", None, 24.5, None),
+        ("new1", None, None, None),
+    } < set(sound)
     problems = dict(rows_of(spark.read.parquet(f"{tmp_path}/quarantine.parquet"), "line", "problem"))
     expected = {
         "": "blank",
@@ -198,7 +206,9 @@ def test_bad_upload_lines_are_set_aside_with_their_text(spark, awkward, tmp_path
     assert expected.items() < problems.items()
 
 
-def test_a_stopped_merge_leaves_the_earlier_table_and_merging_again_changes_nothing(spark, awkward, tmp_path, stop_at_commit):
+def test_a_stopped_merge_leaves_the_earlier_table_and_merging_again_changes_nothing(
+    spark, awkward, tmp_path, stop_at_commit
+):
     paths = {**awkward.paths("recordings", "upload_lines"), "store": str(tmp_path)}
     with stop_at_commit(2):
         updates.run_recording_merge(spark, **paths)
@@ -271,7 +281,9 @@ def test_occurrence_documents_are_nested_json_lines_in_folders_by_year(spark, tm
         identifications=[{"prediction": 0.91}, {"result_id": "i2", "prediction": 0.92}, {"species": "Avis altera"}],
         species_list=[{}, {"species": "Avis altera", "identifier": "T.2"}],
     )
-    exports.run_occurrence_export(spark, **Dataset(spark, folder).paths(*OBSERVATION_INPUTS), output=str(tmp_path / "out"))
+    exports.run_occurrence_export(
+        spark, **Dataset(spark, folder).paths(*OBSERVATION_INPUTS), output=str(tmp_path / "out")
+    )
     (line,) = (line for path in tmp_path.glob("out/year=2024/*.json") for line in path.read_text().splitlines())
     assert json.loads(line) == {
         "rec_id": "r1",

@@ -23,7 +23,9 @@ def hot_key_rows(spark):
     """Half of the rows share one key, and half of those one moment."""
     key = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 3 > 0 THEN string(id % 17) END AS key"
     with settings(spark, MANY_PARTITIONS):
-        yield spark.range(600).selectExpr("id", key, "if(id % 4 = 0, 5, pmod(hash(id), 40)) AS moment", "id % 7 AS amount")
+        yield spark.range(600).selectExpr(
+            "id", key, "if(id % 4 = 0, 5, pmod(hash(id), 40)) AS moment", "id % 7 AS amount"
+        )
 
 
 def test_no_chunk_holds_a_hot_key_or_its_copies(hot_key_rows):
@@ -39,7 +41,9 @@ def test_previous_rows_cross_chunks(hot_key_rows):
 
 def test_running_totals_cross_chunks(hot_key_rows):
     expected = hot_key_rows.selectExpr("id", "sum(amount) OVER (PARTITION BY key ORDER BY moment) AS total")
-    assert_same_rows(with_running_total(hot_key_rows, "key", ["moment"], "amount", "total").select("id", "total"), expected)
+    assert_same_rows(
+        with_running_total(hot_key_rows, "key", ["moment"], "amount", "total").select("id", "total"), expected
+    )
 
 
 @pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**6, True), (10**3, False)])
@@ -55,7 +59,8 @@ def test_hot_keys_on_either_side_are_dealt_out_and_lose_no_row(spark, join, how)
         "id AS line_no", "CASE id % 3 WHEN 0 THEN 'hot left' WHEN 1 THEN if(id = 1, 'hot right', string(id)) END AS key"
     )
     right = spark.range(60_000).selectExpr(
-        "id AS other_line_no", "CASE WHEN id < 2 THEN 'hot left' WHEN id < 30000 THEN 'hot right' ELSE string(id) END AS key"
+        "id AS other_line_no",
+        "CASE WHEN id < 2 THEN 'hot left' WHEN id < 30000 THEN 'hot right' ELSE string(id) END AS key",
     )
     with settings(spark, {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = join(left, right, "key", how).withColumn("task", F.spark_partition_id()).toArrow()
@@ -72,7 +77,9 @@ def test_a_hot_right_side_of_identical_rows_adds_no_unmatched_copies(spark):
 
 def test_spans_merge_up_to_and_including_the_gap(spark):
     spans = [(-25, -25), (-15, -15), (-4, 100), (20, 21), (60, 60), (110, 110), (121, 121), (121, 121)]
-    rows = spark.createDataFrame([("u", *span, 1) for span in spans], "key string, first_second long, last_second long, n long")
+    rows = spark.createDataFrame(
+        [("u", *span, 1) for span in spans], "key string, first_second long, last_second long, n long"
+    )
     merged = rows_of(merge_spans(rows, ["key"], 10, ["n"]), "first_second", "last_second", "n")
     assert merged == [(-25, -15, 2), (-4, 110, 4), (121, 121, 2)]
 
@@ -113,7 +120,9 @@ def test_corroboration_equals_comparing_all_pairs(spark, crowd):
         cosine = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(lon2 - lon1)
         return one[0] != other[0] and abs((one[1] - other[1]).days) <= 3 and 6371 * math.acos(min(1, cosine)) <= 2
 
-    two_stations = [around(user, lat, 27.0, 0.0006, 15) for user, lat in (("a", 70.0), ("b", 70.0195)) for _ in range(150)]
+    two_stations = [
+        around(user, lat, 27.0, 0.0006, 15) for user, lat in (("a", 70.0), ("b", 70.0195)) for _ in range(150)
+    ]
     one_spot = [around(f"u{number}", 65.0, 25.0, 0, 1) for number in range(40)]
     scattered = [around(f"u{random.randrange(4)}", 65.0, 25.0, 0.03, 20) for _ in range(150)]
     sightings = two_stations + one_spot + scattered

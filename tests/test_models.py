@@ -124,7 +124,9 @@ def test_the_feedback_model_beats_its_baselines_on_later_rows_and_survives_savin
     assert later["later"].all(skipna=False) and later["probability"].between(0, 1).all()
 
     checked = later.dropna().assign(base_rate=truth[~truth["later"]]["label"].mean())
-    error = {name: ((checked[name] - checked["label"]) ** 2).mean() for name in ("probability", "prediction", "base_rate")}
+    error = {
+        name: ((checked[name] - checked["label"]) ** 2).mean() for name in ("probability", "prediction", "base_rate")
+    }
     assert error["probability"] < 0.95 * min(error["prediction"], error["base_rate"])
     ranks = checked[["probability", "prediction"]].rank()[checked["label"] == 1].mean()
     assert ranks["probability"] > ranks["prediction"]
@@ -146,22 +148,28 @@ def test_the_feedback_model_learns_that_a_species_is_hard(spark):
 def test_the_presence_model_beats_the_national_shares(spark, sample_data):
     statement = f"""
         WITH {SQUARE_DOCUMENTS},
-        pairs AS (SELECT n, e, unnest((SELECT list_distinct(list(identifier)) FROM species_list)) AS identifier FROM squares)
+        listed AS (SELECT list_distinct(list(identifier)) FROM species_list),
+        pairs AS (SELECT n, e, unnest((FROM listed)) AS identifier FROM squares)
         SELECT p.*, r.n IS NOT NULL AS recorded,
-               avg((r.n IS NOT NULL)::INTEGER) FILTER ((p.n + 2 * p.e) % 5 <> 0) OVER (PARTITION BY p.identifier) AS share
+               avg((r.n IS NOT NULL)::INTEGER) FILTER ((p.n + 2 * p.e) % 5 <> 0)
+                   OVER (PARTITION BY p.identifier) AS share
         FROM pairs p LEFT JOIN recorded r USING (n, e, identifier) QUALIFY (p.n + 2 * p.e) % 5 = 0"""
     truth = run_sql(statement, sample_data).to_pandas()
     found = modelling.atlas_presence_model(spark, sample_data).toArrow().to_pandas()
     both = truth.merge(found)
     assert len(both) == len(truth) == len(found) and both["probability"].between(0, 1).all()
-    assert ((both["probability"] - both["recorded"]) ** 2).mean() < 0.96 * ((both["share"] - both["recorded"]) ** 2).mean()
+    assert ((both["probability"] - both["recorded"]) ** 2).mean() < 0.96 * (
+        (both["share"] - both["recorded"]) ** 2
+    ).mean()
 
 
 def test_the_presence_model_never_sees_a_held_out_squares_entries(spark, awkward_data):
     data = Dataset(spark, awkward_data)
 
     def probabilities(squares):
-        return presence.predict_presence(squares, data.table("species_list"), data.gridded(), F.expr("n = 668")).drop("recorded")
+        return presence.predict_presence(
+            squares, data.table("species_list"), data.gridded(), F.expr("n = 668")
+        ).drop("recorded")
 
     altered = data.squares().withColumn("recorded", F.expr("if(n = 668, array('T.1', 'T.9'), recorded)"))
     assert_same_rows(probabilities(altered), probabilities(data.squares()))
@@ -182,4 +190,6 @@ def test_planted_oddities_score_highest_each_for_its_own_reason(spark):
     assert len(scores) == len(ordinary + planted)
     worst = scores.groupby("result_id")[["place_score", "season_score", "hour_score", "score"]].max()
     assert set(worst.index[worst["score"] > 0.1]) == {"place", "season", "hour"}
-    assert all(worst.loc[facet, f"{facet}_score"] == worst.loc[facet, "score"] > 3 for facet in ("place", "season", "hour"))
+    assert all(
+        worst.loc[facet, f"{facet}_score"] == worst.loc[facet, "score"] > 3 for facet in ("place", "season", "hour")
+    )

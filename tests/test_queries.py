@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 DATA = ("sample_data", "awkward_data", "empty_data")
 
-# Samples, estimates, models and shapes, which other test modules judge by their properties.
+# Samples, estimates, models and shapes, which other test modules check by their properties.
 WITHOUT_SQL = {
     "approx_confidence_quantiles",
     "approx_distinct_users",

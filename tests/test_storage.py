@@ -41,7 +41,9 @@ def test_a_batch_counts_once(spark, tmp_path):
 def test_a_change_that_fails_is_invisible_and_can_be_run_again(spark, tmp_path):
     open_table(spark, tmp_path).replace(spark.createDataFrame([("a", 1)], SCHEMA))
     with pytest.raises(SparkRuntimeException):
-        open_table(spark, tmp_path).replace(spark.range(9).selectExpr("if(id < 8, 'x', raise_error('no')) AS name", "1 AS year"))
+        open_table(spark, tmp_path).replace(
+            spark.range(9).selectExpr("if(id < 8, 'x', raise_error('no')) AS name", "1 AS year")
+        )
     spark.createDataFrame([("left over",)], "name string").write.parquet(str(tmp_path / "data/version=2/year=7"))
     assert rows_of(open_table(spark, tmp_path).read()) == [("a", 1)]
     open_table(spark, tmp_path).replace(spark.createDataFrame([("b", 2)], SCHEMA))

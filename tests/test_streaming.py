@@ -67,14 +67,34 @@ def run_with_restart(
     [
         (relays.run_stream_ingest, relays_sql.STREAM_INGEST_OBSERVATIONS, "identifications", COMPLETE, False),
         (relays.run_stream_deduplication, relays_sql.STREAM_DEDUPLICATE_RESULTS, "identifications", (), True),
-        (live_tables.run_stream_daily_counts, live_tables_sql.STREAM_DAILY_SPECIES_COUNTS, "identifications", COMPLETE, False),
-        (live_tables.run_stream_hex_density, live_tables_sql.STREAM_HEX_DENSITY, "identifications", (*COMPLETE, "boundaries"), False),
-        (live_tables.run_stream_atlas_alerts, live_tables_sql.STREAM_ATLAS_ALERTS, "identifications", COMPLETE + ATLAS_INPUTS, True),
+        (
+            live_tables.run_stream_daily_counts,
+            live_tables_sql.STREAM_DAILY_SPECIES_COUNTS,
+            "identifications",
+            COMPLETE,
+            False,
+        ),
+        (
+            live_tables.run_stream_hex_density,
+            live_tables_sql.STREAM_HEX_DENSITY,
+            "identifications",
+            (*COMPLETE, "boundaries"),
+            False,
+        ),
+        (
+            live_tables.run_stream_atlas_alerts,
+            live_tables_sql.STREAM_ATLAS_ALERTS,
+            "identifications",
+            COMPLETE + ATLAS_INPUTS,
+            True,
+        ),
         (live_tables.run_stream_outings, live_tables_sql.STREAM_USER_OUTINGS, "recordings", (), False),
     ],
     ids=["ingest", "deduplication", "daily counts", "hexagons", "alerts", "outings"],
 )
-def test_batches_and_restarts_dont_change_the_result(spark, awkward_data, tmp_path, job, statement, name, others, in_arrival_order):
+def test_batches_and_restarts_dont_change_the_result(
+    spark, awkward_data, tmp_path, job, statement, name, others, in_arrival_order
+):
     parts = in_parts(awkward_data, name, ["received_at", "line_no"] if in_arrival_order else ["line_no"], 3)
     paths = {"spark": spark, **Dataset(spark, awkward_data).paths(*others)}
     expected = run_sql(statement, awkward_data)
@@ -111,7 +131,9 @@ def test_deduplication_reads_csv_and_forgets_old_deliveries(spark, tmp_path):
     rows = [{}, {}, {"prediction": 0.5}, {"received_at": NOON + timedelta(days=2)}]
     (tmp_path / "in").mkdir()
     (tmp_path / "in/1.csv").write_text(delimited_text(arrow_table("identifications", rows).to_pylist()))
-    distinct = relays.run_stream_deduplication(spark, identifications=str(tmp_path / "in"), output=str(tmp_path / "out"))
+    distinct = relays.run_stream_deduplication(
+        spark, identifications=str(tmp_path / "in"), output=str(tmp_path / "out")
+    )
     assert_same_rows(distinct, arrow_table("identifications", rows[1:]).drop_columns("line_no"))
     assert spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").count() == 1
 
@@ -122,7 +144,10 @@ def test_a_late_recording_joins_outings_that_are_stored_in_different_periods(spa
     def outings_after(*starts: str) -> list[tuple]:
         inbox.deliver(arrow_table("recordings", [dict(zip(("date", "time"), start.split())) for start in starts]))
         stored = live_tables.run_stream_outings(spark, recordings=str(inbox.path), output=str(tmp_path / "out"))
-        return [(str(first), str(last), count) for first, last, count in rows_of(stored, "first_at", "last_at", "recordings")]
+        return [
+            (str(first), str(last), count)
+            for first, last, count in rows_of(stored, "first_at", "last_at", "recordings")
+        ]
 
     before, after = "1970-01-30 23:35:00", "1970-01-31 00:35:00"
     assert outings_after(before, after) == [(before, before, 1), (after, after, 1)]
