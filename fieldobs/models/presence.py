@@ -9,6 +9,8 @@ from fieldobs.models.logistic import LogOdds, sigmoid
 from fieldobs.operators.atlas import SQUARE, SQUARE_SPECIES
 from fieldobs.sources.scratch import materialize
 
+OBSERVATION_COLUMNS = (*SQUARE_SPECIES, "month", "prediction")
+
 # A neighbourhood is three by three blocks of this many squares a side.
 _BLOCK_SQUARES = 8
 _BLOCK = ["block_n", "block_e"]

@@ -28,7 +28,11 @@ def lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     Spark can't estimate the size of a join or an aggregate, and would shuffle the large side to find out.
     So the rows are stored and measured first, and marked for broadcast only if they fit in ``max_bytes``.
     """
-    stored = materialize(rows)
+    return broadcast_if_small(materialize(rows), max_bytes)
+
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark rows that are cheap to read again for broadcast, if they measure at most ``max_bytes``."""
     return F.broadcast(stored) if _measures_at_most(stored, max_bytes) else stored
 
 

@@ -9,6 +9,7 @@ from fieldobs import rules
 from fieldobs.functions.numbers import double
 from fieldobs.functions.predicates import confidence_at_least, in_box, in_months
 from fieldobs.functions.text import slug
+from fieldobs.operators.joins import broadcast_if_small
 from fieldobs.operators.ordering import top_per_group
 from fieldobs.sources.scratch import materialize
 
@@ -104,8 +105,8 @@ def map_totals(mappable: DataFrame) -> DataFrame:
 
 
 def map_points(mappable: DataFrame, totals: DataFrame) -> DataFrame:
-    """The points of the species in ``totals``, each with its map's slug and total."""
-    points = mappable.where("is_point").join(totals, "accepted_species")
+    """The points of the species in the stored ``totals``, each with its map's slug and total."""
+    points = mappable.where("is_point").join(broadcast_if_small(totals), "accepted_species")
     return points.select("accepted_species", "slug", "lon", "lat", "map_total")
 
 

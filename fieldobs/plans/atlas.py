@@ -20,7 +20,7 @@ from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
 from fieldobs.sources.scratch import materialize
 
-_FILES_NAMED_IN_LOG = 100
+_FILES_NAMED_IN_LOG = 500
 
 
 def load_atlas(

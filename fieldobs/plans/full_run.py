@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldobs.plans.atlas import run_atlas_comparison
@@ -15,7 +16,7 @@ from fieldobs.plans.maps import run_map_export
 from fieldobs.plans.statistics import run_monthly_profiles, run_species_counts
 from fieldobs.sources import filesystem, inputs
 
-_RECORD = "stage string, row_count bigint, finished_in_run int"
+_RECORD = pa.schema({"stage": pa.string(), "row_count": pa.int64(), "finished_in_run": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ STAGE_NAMES = [stage.name for wave in WAVES for stage in wave]
 def run_everything(spark: SparkSession, *, data_dir: str, output: str, stop_after: str = STAGE_NAMES[-1]) -> DataFrame:
     """Run the unfinished stages from a folder of inputs into a folder of outputs, and list the finished ones.
 
-    A stage is recorded under 'finished' only once its output is complete. A later run leaves recorded stages
+    A stage's folder gets a record of completion last of all. A later run leaves the stages that have one
     untouched and does the others again, whatever they left behind. No stage starts unless all inputs are sound.
     """
     if stop_after not in STAGE_NAMES:
@@ -56,23 +57,19 @@ def run_everything(spark: SparkSession, *, data_dir: str, output: str, stop_afte
     inputs.check_inputs(spark, paths)
     paths |= {"observations": f"{output}/ingest_observations", "gridded_observations": f"{output}/assign_grid_squares"}
 
-    def record_path(name: str) -> str:
-        return f"{output}/finished/{name}.json"
-
-    finished = [name for name in STAGE_NAMES if filesystem.exists(spark, record_path(name))]
-    earlier_runs = (json.loads(filesystem.read_text(spark, record_path(name)))["finished_in_run"] for name in finished)
-    this_run = max(earlier_runs, default=0) + 1
+    finished = _records(spark, output)
+    this_run = max((record["finished_in_run"] for record in finished), default=0) + 1
 
     def complete(stage: Stage) -> None:
         result = stage.run(spark, **{name: paths[name] for name in stage.reads}, output=f"{output}/{stage.name}")
         rows = result.selectExpr(stage.row_count).first()[0]
         record = {"stage": stage.name, "row_count": rows, "finished_in_run": this_run}
-        filesystem.publish_text(spark, record_path(stage.name), json.dumps(record) + "\n")
+        filesystem.publish_text(spark, _record_path(output, stage.name), json.dumps(record))
 
-    due = set(STAGE_NAMES[: STAGE_NAMES.index(stop_after) + 1]) - set(finished)
+    due = set(STAGE_NAMES[: STAGE_NAMES.index(stop_after) + 1]) - {record["stage"] for record in finished}
     for wave in WAVES:
         side_by_side(spark, complete, [stage for stage in wave if stage.name in due])
-    return spark.read.json(f"{output}/finished", schema=_RECORD)
+    return spark.createDataFrame(pa.Table.from_pylist(_records(spark, output), _RECORD))
 
 
 def full_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +77,12 @@ def full_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     output = Dataset(spark, data_dir).scratch("full_run")
     run_everything(spark, data_dir=data_dir, output=output, stop_after="assign_grid_squares")
     return run_everything(spark, data_dir=data_dir, output=output)
+
+
+def _record_path(output: str, stage: str) -> str:
+    return f"{output}/{stage}/{filesystem.COMPLETION_RECORD}"
+
+
+def _records(spark: SparkSession, output: str) -> list[dict]:
+    paths = (_record_path(output, stage) for stage in STAGE_NAMES)
+    return [json.loads(filesystem.read_text(spark, path)) for path in paths if filesystem.exists(spark, path)]

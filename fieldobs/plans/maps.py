@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.functions.text import slug_folder
-from fieldobs.operators.joins import lookup
 from fieldobs.operators.statistics import map_points, map_totals, mappable_observations
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs
 from fieldobs.sources.per_species import is_among, read_per_species, species_outputs, write_per_species
 from fieldobs.sources.schemas import BIGINT, DOUBLE, TEXT, columns
+from fieldobs.sources.scratch import materialize
 from fieldobs.sources.versioned import VersionedTable
 
 MAP_COLUMNS = ("user_anon", "accepted_species", "lat", "lon", "month")
@@ -65,7 +65,7 @@ def run_map_export(
     if stop_before is not None:
         totals = totals.where(F.col("slug") < stop_before)
     skipped = export.finished().where(F.lit(resume)).selectExpr("slug", "'skipped' AS action").distinct()
-    species = lookup(
+    species = materialize(
         totals.join(skipped, "slug", "left").select(*_TOTALS.names, "action").fillna("written", ["action"])
     )
     pending = species.where("action = 'written'").drop("action")

@@ -1,5 +1,6 @@
 """Training, applying and evaluating the statistical models."""
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from fieldobs.models.anomalies import score_unusual
 from fieldobs.models.clusters import cluster_squares
 from fieldobs.models.occupancy import estimate_occupancy
 from fieldobs.operators.confidence import labelled
+from fieldobs.operators.documents import parse_square_documents, usable_squares
 from fieldobs.operators.grid import with_grid_square
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job, log
-from fieldobs.sources import inputs
+from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize
 
@@ -28,7 +30,7 @@ def run_feedback_training(
 ) -> DataFrame:
     """Train and save the feedback model on what arrived before a UTC day, and score what arrived from then on.
 
-    The model's error and ROC area on the later rows are logged beside those of the raw confidence and the base rate.
+    Its error and ROC area on the later rows are saved with it, beside those of the raw confidence and the base rate.
     """
     rows = labelled(inputs.IDENTIFICATIONS.read(spark, identifications)).drop("feedback")
     later = f"received_at >= TIMESTAMP '{date.fromisoformat(test_from)}T00:00:00Z'"
@@ -38,8 +40,7 @@ def run_feedback_training(
     scores = trained.score(rows.where(later)).select("line_no", "result_id", "probability", "prediction", "label")
     scored = write_parquet(scores, output)
     base_rate = training.selectExpr("coalesce(avg(label), 0.5D)").first()[0]
-    for figures in sorted(feedback.quality(scored, base_rate).collect()):
-        log.info("%(scorer)s: squared error %(squared_error).4f, ROC area %(auc)s on %(rows)d rows", figures.asDict())
+    _report(feedback.quality(scored, base_rate), f"{model}/quality.jsonl")
     return scored
 
 
@@ -51,6 +52,22 @@ def run_feedback_scoring(spark: SparkSession, *, identifications: str, model: st
     return write_parquet(scored.select("line_no", "result_id", "probability"), output)
 
 
+@job
+def run_presence_model(
+    spark: SparkSession, *, gridded_observations: str, square_documents: str, species_list: str, output: str
+) -> DataFrame:
+    """Predict the atlas's records in every fifth square from the others, and report the error beside a baseline's."""
+    predicted = presence.predict_presence(
+        usable_squares(parse_square_documents(inputs.SQUARE_DOCUMENTS.read(spark, square_documents))),
+        inputs.SPECIES_LIST.read(spark, species_list),
+        inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations),
+        held_out=F.expr(_HELD_OUT_SQUARES),
+    )
+    stored = write_parquet(predicted, f"{output}/predictions.parquet")
+    _report(presence.errors(stored), f"{output}/quality.jsonl")
+    return stored
+
+
 def feedback_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each identification received since 2025 is correct, learnt from the feedback before."""
     data = Dataset(spark, data_dir)
@@ -61,16 +78,14 @@ def feedback_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def atlas_presence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which species the atlas records in every fifth square, predicted from the others. The errors are logged."""
+    """Which species the atlas records in every fifth square, predicted from the other squares."""
     data = Dataset(spark, data_dir)
-    predicted = presence.predict_presence(
-        data.squares(), data.table("species_list"), data.gridded(), F.expr(_HELD_OUT_SQUARES)
-    )
-    figures = presence.errors(predicted).first().asDict()
-    log.info(
-        "Squared error %(squared_error)s against a baseline of %(baseline_squared_error)s on %(rows)d rows", figures
-    )
-    return predicted.drop("baseline")
+    return run_presence_model(
+        spark,
+        gridded_observations=data.store_gridded(presence.OBSERVATION_COLUMNS),
+        **data.paths("square_documents", "species_list"),
+        output=data.scratch("presence"),
+    ).drop("baseline")
 
 
 def occupancy_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +101,10 @@ def square_community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_observation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations scored by how unusual their place, season and hour are: rarities and misidentifications first."""
     return score_unusual(Dataset(spark, data_dir).observations())
+
+
+def _report(figures: DataFrame, path: str) -> None:
+    """Log a few rows of quality figures, and keep them as lines of JSON."""
+    lines = [json.dumps(row.asDict()) for row in sorted(figures.collect())]
+    log.info("Quality on held-out rows: %s", ", ".join(lines))
+    filesystem.write_text(figures.sparkSession, path, "".join(f"{line}\n" for line in lines))

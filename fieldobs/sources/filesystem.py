@@ -9,8 +9,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-# What Spark leaves in a folder that it has written to, or has begun to.
-_SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*|\w+=.*)")
+COMPLETION_RECORD = "_finished.json"
+
+# How the names begin that Spark and the jobs leave in a folder that they have written to, or have begun to.
+_OUTPUT_ENTRY = re.compile(rf"\.*(part-|\w+=|_SUCCESS|_temporary|spark-staging-|_draft-|{COMPLETION_RECORD})")
 
 # So many entries are enough to tell what kind of folder it is.
 _TELLING_ENTRIES = 50
@@ -41,7 +43,7 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless a path is free or holds an earlier output, so that a mistyped path can't cost anyone their files."""
     for name in islice(_entries(spark, path), _TELLING_ENTRIES):
-        if not _SPARK_OUTPUT.fullmatch(name):
+        if not _OUTPUT_ENTRY.match(name):
             raise FileExistsError(f"Not replacing {path}: {name} is no part of an earlier output")
 
 
@@ -69,7 +71,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     system, target = _locate(spark, path)
     if system.exists(target):
         raise FileExistsError(f"{path} exists already; is another run writing to the same place?")
-    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     write_text(spark, draft, text)
     if not system.rename(_locate(spark, draft)[1], target):
         raise OSError(f"Could not publish {path}")

@@ -1,6 +1,6 @@
 """The statistical models against plain single-machine fits, held-out data and planted structure."""
 
-import logging
+import json
 from itertools import groupby
 
 import numpy as np
@@ -113,10 +113,9 @@ def test_an_empty_cluster_takes_the_worst_described_profile(spark):
     assert rows_of(_split_off_farthest(assigned, 1), "n", "cluster") == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 1)]
 
 
-def test_the_feedback_model_beats_its_baselines_on_later_rows_and_survives_saving(spark, sample_data, tmp_path, caplog):
+def test_the_feedback_model_beats_its_baselines_on_later_rows_and_survives_saving(spark, sample_data, tmp_path):
     paths = {**Dataset(spark, sample_data).paths("identifications"), "model": str(tmp_path / "model")}
-    with caplog.at_level(logging.INFO, "fieldobs"):
-        scored = modelling.run_feedback_training(spark, **paths, output=str(tmp_path / "tested"))
+    scored = modelling.run_feedback_training(spark, **paths, output=str(tmp_path / "tested"))
     statement = f"""SELECT line_no, prediction, {LABEL} AS label, received_at >= '2025-01-01 00:00:00+00' AS later
                     FROM identifications WHERE {VALID_CONFIDENCE}"""
     truth = run_sql(statement, sample_data).to_pandas()
@@ -130,7 +129,8 @@ def test_the_feedback_model_beats_its_baselines_on_later_rows_and_survives_savin
     assert error["probability"] < 0.95 * min(error["prediction"], error["base_rate"])
     ranks = checked[["probability", "prediction"]].rank()[checked["label"] == 1].mean()
     assert ranks["probability"] > ranks["prediction"]
-    assert all(f"squared error {figure:.4f}" in caplog.text for figure in error.values())
+    reported = [json.loads(line) for line in (tmp_path / "model/quality.jsonl").read_text().splitlines()]
+    assert sorted(figures["squared_error"] for figures in reported) == pytest.approx(sorted(error.values()))
 
     again = modelling.run_feedback_scoring(spark, **paths, output=str(tmp_path / "scored"))
     assert_same_rows(again.join(scored, "line_no", "left_semi"), scored.select(*again.columns))
