@@ -102,17 +102,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, run in COMMANDS.items():
         command = commands.add_parser(
-            name, help=_summary(run), description=inspect.getdoc(
-                run
-            ), formatter_class=argparse.RawDescriptionHelpFormatter
+            name,
+            help=_summary(run),
+            description=inspect.getdoc(run),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for parameter in list(inspect.signature(run).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
         command.add_argument("--master", help="Spark master URL, unless spark-submit gives one")
-    commands.choices["query"].epilog = "queries:\n" + "\n".join(
-        f"  {name}: {_summary(run)}" for name, run in QUERIES.items()
-    )
+    listing = (f"  {name}: {_summary(query)}" for name, query in QUERIES.items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *listing])
     return parser
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from fieldobs.operators.atlas import SQUARE
 from fieldobs.operators.communities import square_species_counts
+from fieldobs.operators.scaling import side_by_side
 from fieldobs.sources.scratch import materialize
 
-_SQUARES_PER_TASK = 5_000
+_RUNS = 4
+_SQUARES_PER_TASK = 1_000
 
 
 def cluster_squares(gridded: DataFrame, clusters: int = 8, *, min_observations: int = 10, seed: int = 0) -> DataFrame:
@@ -43,10 +45,12 @@ def cluster_squares(gridded: DataFrame, clusters: int = 8, *, min_observations:
 
 
 def _k_means(profiles: DataFrame, clusters: int, seed: int, tasks: int) -> DataFrame:
-    """The start is random, so the rows are laid out in a fixed way that makes it repeat."""
+    """The best of a few runs. Their starts are random, so the rows are laid out in a way that makes them repeat."""
     laid_out = profiles.repartition(tasks, *SQUARE).sortWithinPartitions(*SQUARE)
-    vectors = laid_out.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(vectors)
+    vectors = materialize(laid_out.withColumn("features", array_to_vector("profile")))
+    runs = [KMeans(k=clusters, seed=seed + run, maxIter=50, predictionCol="cluster") for run in range(_RUNS)]
+    models = side_by_side(vectors.sparkSession, lambda run: run.fit(vectors), runs)
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     assigned = model.transform(vectors).drop("features")
     sizes = dict(enumerate(model.summary.clusterSizes))
     for empty in (number for number in range(clusters) if not sizes.get(number)):

@@ -29,7 +29,8 @@ def predict_presence(squares: DataFrame, species_list: DataFrame, gridded: DataF
     the same activity category are, and what the app heard in the square. The baseline is the share of training
     squares with the species.
     """
-    examples = materialize(_examples(squares, species_list, gridded, held_out))
+    sites = materialize(_sites(squares, species_list, held_out))
+    examples = materialize(_examples(sites, gridded))
     log_odds = LogOdds.fit(examples.where("NOT held_out"), "recorded", dict.fromkeys(_FEATURES, _RESOLUTION))
     probability = sigmoid(log_odds.column()).alias("probability")
     return examples.where("held_out").select(*SQUARE_SPECIES, "recorded", probability, "baseline")
@@ -44,12 +45,11 @@ def errors(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _examples(squares: DataFrame, species_list: DataFrame, gridded: DataFrame, held_out: Column) -> DataFrame:
-    """Label and features for every square and listed species. No square's own entries enter its neighbourhood."""
+def _sites(squares: DataFrame, species_list: DataFrame, held_out: Column) -> DataFrame:
+    """Each square with the ``listed`` species, those ``found`` in it, and what the training squares say about it."""
+    listed = species_list.agg(F.collect_set("identifier")).scalar()
     sites = materialize(
-        squares.withColumns(
-            {"held_out": held_out, "listed": species_list.agg(F.collect_set("identifier")).scalar()}
-        ).selectExpr(
+        squares.withColumns({"held_out": held_out, "listed": listed}).selectExpr(
             *SQUARE,
             "activity_category",
             "held_out",
@@ -60,11 +60,21 @@ def _examples(squares: DataFrame, species_list: DataFrame, gridded: DataFrame, h
         )
     )
     training = sites.where("NOT held_out")
-    records = training.selectExpr(*_BLOCK, "explode(found) AS identifier")
-    overall = training.selectExpr("struct(count(*) AS squares, coalesce(avg(size(found)), 0) + 0.01D AS richness)")
-    categories = training.groupBy("activity_category").agg(
-        F.expr("struct(count(*) AS squares, sum(size(found)) AS records) AS alike")
+    overall = training.selectExpr("struct(count(*) AS squares, avg(size(found)) AS richness)")
+    alike = F.expr("struct(count(*) AS squares, sum(size(found)) AS records) AS alike")
+    thoroughness = "ln((try_divide(alike.records, overall.richness) + 1) / (alike.squares + 1))"
+    return (
+        sites.withColumn("overall", overall.scalar())
+        .join(training.groupBy("activity_category").agg(alike), "activity_category", "left")
+        .join(_count_around(training, "squares_around"), _BLOCK, "left")
+        .withColumn("thoroughness", F.expr(f"coalesce({thoroughness}, 0)"))
+        .repartition(sites.sparkSession.sparkContext.defaultParallelism, *SQUARE)
     )
+
+
+def _examples(sites: DataFrame, gridded: DataFrame) -> DataFrame:
+    """Label and features for every square and listed species. No square's own entries enter its neighbourhood."""
+    records = sites.where("NOT held_out").selectExpr(*_BLOCK, "explode(found) AS identifier")
     app = gridded.groupBy(*SQUARE_SPECIES).agg(
         F.count("*").alias("observations"),
         F.bool_or(in_months() & confidence_at_least(rules.ATLAS_CONFIDENCE)).alias("in_season"),
@@ -72,13 +82,7 @@ def _examples(squares: DataFrame, species_list: DataFrame, gridded: DataFrame, h
     local_share = f"""(coalesce(records_around, 0) - int(recorded AND NOT held_out) + {_PRIOR_SQUARES} * share)
                       / (coalesce(squares_around, 0) - int(NOT held_out) + {_PRIOR_SQUARES})"""
     return (
-        sites.withColumn("overall", overall.scalar())
-        .join(categories, "activity_category", "left")
-        .join(_count_around(training, "squares_around"), _BLOCK, "left")
-        .selectExpr(
-            "*", "coalesce(ln((alike.records / overall.richness + 1) / (alike.squares + 1)), 0) AS thoroughness"
-        )
-        .withColumn("identifier", F.explode("listed"))
+        sites.withColumn("identifier", F.explode("listed"))
         .withColumn("recorded", F.expr("array_contains(found, identifier)"))
         .join(records.groupBy("identifier").agg(F.count("*").alias("records")), "identifier", "left")
         .join(_count_around(records, "records_around", "identifier"), [*_BLOCK, "identifier"], "left")

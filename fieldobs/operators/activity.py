@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldobs import rules
 from fieldobs.functions.dates import hour_of_day
 from fieldobs.functions.predicates import confidence_above, in_box
+from fieldobs.operators.joins import join_by_species
 from fieldobs.operators.observations import on_valid_dates
 from fieldobs.sources.scratch import materialize
 
@@ -20,9 +21,9 @@ _ARRIVAL_ONE_IN = 20
 def species_per_recording(identifications: DataFrame, species_list: DataFrame) -> DataFrame:
     """``held``: the sorted accepted names confidently found in each ``rec_id``, at most the whole species list."""
     return (
-        identifications.where(confidence_above(rules.CLEAN_CONFIDENCE))
-        .where("rec_id IS NOT NULL")
-        .join(species_list.where("accepted_species IS NOT NULL"), "species")
+        join_by_species(identifications, species_list)
+        .where(confidence_above(rules.CLEAN_CONFIDENCE))
+        .where("rec_id IS NOT NULL AND accepted_species IS NOT NULL")
         .groupBy("rec_id")
         .agg(F.expr("sort_array(collect_set(accepted_species)) AS held"))
     )
@@ -30,9 +31,8 @@ def species_per_recording(identifications: DataFrame, species_list: DataFrame) -
 
 def weekly_rates(recordings: DataFrame, held: DataFrame) -> DataFrame:
     """The share of each week's recordings that hold each species, plain and smoothed over three weeks."""
-    visits = on_valid_dates(recordings.where(in_box())).selectExpr(
-        "rec_id", "date_sub(date, weekday(date)) AS week_start"
-    )
+    dated = on_valid_dates(recordings.where(in_box()))
+    visits = dated.selectExpr("rec_id", "date_sub(date, weekday(date)) AS week_start")
     counts = _for_every_species(_detections(visits, held, ["week_start"]), ["week_start"])
     around = """OVER (PARTITION BY accepted_species ORDER BY unix_date(week_start)
                       RANGE BETWEEN 7 PRECEDING AND 7 FOLLOWING)"""

@@ -8,11 +8,12 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 
 from fieldobs.sources.scratch import materialize
 
+# The most that is broadcast of a derived table, as measured, and of an input, as packed in its files.
 BROADCAST_BYTES = 64 * 2**20
+_BROADCAST_FILE_BYTES = 4 * 2**20
 
 # A key is hot from about this many rows on.
-HOT_KEY_ROWS = 20_000
-
+_HOT_KEY_ROWS = 20_000
 _SAMPLED_SHARE = 0.01
 
 # Beyond the hottest hundred, a key holds under 1% of the rows and joins in the ordinary way.
@@ -22,8 +23,14 @@ _MOST_HOT_KEYS = 100
 _FEWEST_SALTS = 1024
 
 
+def join_by_species(rows: DataFrame, species_list: DataFrame, how: str = "inner") -> DataFrame:
+    """Join entries of the species list, which are broadcast if the list's files are small."""
+    small = _estimated_bytes(species_list) <= _BROADCAST_FILE_BYTES
+    return rows.join(F.broadcast(species_list) if small else species_list, "species", how)
+
+
 def lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Prepare a derived table for joins with a large one.
+    """Prepare a derived table that doesn't grow with the observations for joins with them.
 
     Spark can't estimate the size of a join or an aggregate, and would shuffle the large side to find out.
     So the rows are stored and measured first, and marked for broadcast only if they fit in ``max_bytes``.
@@ -31,15 +38,20 @@ def lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     return broadcast_if_small(materialize(rows), max_bytes)
 
 
+def growing_lookup(rows: DataFrame) -> DataFrame:
+    """A ``lookup`` for a table that does grow with the data, held to the session's own broadcast threshold."""
+    return lookup(rows, _broadcast_threshold(rows))
+
+
 def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark rows that are cheap to read again for broadcast, if they measure at most ``max_bytes``."""
-    return F.broadcast(stored) if _measures_at_most(stored, max_bytes) else stored
+    return F.broadcast(stored) if _measured_bytes(stored) <= max_bytes else stored
 
 
 def join_lookup(large: DataFrame, derived: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a derived table that grows with the data: broadcast while it measures small, and balanced beyond that."""
     stored = materialize(derived)
-    if _measures_at_most(stored, BROADCAST_BYTES):
+    if _measured_bytes(stored) <= _broadcast_threshold(stored):
         return large.join(F.broadcast(stored), key, how)
     return _salted_join(large, stored, key, how)
 
@@ -51,7 +63,7 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner
     and it can't split the right side of a left join. Hot keys are found in a sample of the key column. That
     pass is skipped if Spark will broadcast the right side anyway, and can't be made on a stream.
     """
-    if left.isStreaming or _will_be_broadcast(right):
+    if left.isStreaming or _estimated_bytes(right) <= _broadcast_threshold(right):
         return left.join(right, key, how)
     return _salted_join(left, right, key, how)
 
@@ -85,7 +97,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[list, list]:
         keys.sample(_SAMPLED_SHARE, seed=0)
         .groupBy(key)
         .agg(F.count("*").alias("count"), F.sum("lead").alias("lead"))
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
+        .where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLED_SHARE)
         .orderBy(F.desc("count"))
         .take(_MOST_HOT_KEYS)
     )
@@ -98,17 +110,13 @@ def _among(key: str, values: Sequence) -> Column:
     return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(known))
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimated_bytes)) <= _broadcast_threshold(rows)
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _measures_at_most(stored: DataFrame, max_bytes: int) -> bool:
-    """False also where the session has turned broadcasts off."""
-    if _broadcast_threshold(stored) < 0:
-        return False
+def _measured_bytes(stored: DataFrame) -> int:
     row_bytes = " + ".join(_bytes_of(field) for field in stored.schema)
-    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= max_bytes
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldobs import rules
 from fieldobs.functions.dates import date_piece, valid_date
 from fieldobs.functions.predicates import confidence_above, confidence_at_least, in_box, in_months
-from fieldobs.operators.joins import balanced_join
+from fieldobs.operators.joins import balanced_join, join_by_species
 from fieldobs.sources.schemas import OBSERVATIONS
 
 FROM_RECORDING = ("rec_id", "user_anon", "date", "time", "rec_type", "point_count_loc", "lat", "lon", "url")
@@ -40,11 +40,9 @@ def build_observations(
     prefixed = {name: f"recording_{name}" for name in recordings.columns if name not in FROM_RECORDING}
     dated = recordings.withColumnsRenamed(prefixed).withColumns(dict(zip(_DATE_PIECES, pieces)))
     confident = identifications.where(confidence_at_least(min_confidence))
-    return (
-        balanced_join(confident, dated, "rec_id", "left")
-        .join(species_list.selectExpr("species", "accepted_species", "identifier"), "species", "left")
-        .selectExpr(*OBSERVATIONS.names, *extra, *(prefixed[name] for name in recording_extra))
-    )
+    recorded = balanced_join(confident, dated, "rec_id", "left")
+    named = join_by_species(recorded, species_list.selectExpr("species", "accepted_species", "identifier"), "left")
+    return named.selectExpr(*OBSERVATIONS.names, *extra, *(prefixed[name] for name in recording_extra))
 
 
 def clean_observations(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_above, in_box
+from fieldobs.operators.joins import join_by_species
 from fieldobs.operators.observations import on_valid_dates
 from fieldobs.operators.uploads import latest_recordings
 
@@ -17,8 +18,8 @@ def occurrence_documents(recordings: DataFrame, identifications: DataFrame, spec
     in_order = "sort_array(collect_list(struct(-best_prediction, identifier, results, best_prediction)))"
     numbered = "(entry, i) -> struct(i + 1 AS occurrence_no, entry.identifier, entry.results, entry.best_prediction)"
     occurrences = (
-        identifications.where(confidence_above(rules.CLEAN_CONFIDENCE))
-        .join(species_list.where("identifier IS NOT NULL"), "species")
+        join_by_species(identifications, species_list.where("identifier IS NOT NULL"))
+        .where(confidence_above(rules.CLEAN_CONFIDENCE))
         .groupBy("rec_id", "identifier")
         .agg(F.count_distinct("result_id").alias("results"), F.max("prediction").alias("best_prediction"))
         .groupBy("rec_id")

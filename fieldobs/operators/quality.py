@@ -14,7 +14,7 @@ from fieldobs.functions.predicates import (
     has_position,
     in_box,
 )
-from fieldobs.operators.joins import balanced_join, join_lookup
+from fieldobs.operators.joins import balanced_join, join_by_species, join_lookup
 
 
 def check_recordings(recordings: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def check_identifications(identifications: DataFrame, recordings: DataFrame, spe
         ),
     }
     checked = join_lookup(_with_first_line(identifications, "result_id"), lengths, "rec_id", "left")
-    return checked.join(listed, "species", "left").select(*identifications.columns, _names_of(faults).alias("rules"))
+    return join_by_species(checked, listed, "left").select(*identifications.columns, _names_of(faults).alias("rules"))
 
 
 def cleaning_outcomes(identifications: DataFrame, recordings: DataFrame, species_list: DataFrame) -> DataFrame:
@@ -80,8 +80,7 @@ def cleaning_outcomes(identifications: DataFrame, recordings: DataFrame, species
         for step, outcome in enumerate(filters, 1)
     )
     return (
-        balanced_join(identifications, facts, "rec_id", "left")
-        .join(species_list, "species", "left")
+        join_by_species(balanced_join(identifications, facts, "rec_id", "left"), species_list, "left")
         .select(first_failed.alias("ends_at"))
         .selectExpr(f"array({report}) AS report")
         .selectExpr("inline(report)")

@@ -8,7 +8,7 @@ from fieldobs.functions.predicates import confidence_at_least, in_box
 from fieldobs.operators.atlas import SQUARE, SQUARE_SPECIES
 from fieldobs.operators.components import connected_cells
 from fieldobs.operators.grid import with_grid_square
-from fieldobs.operators.joins import lookup
+from fieldobs.operators.joins import join_by_species, lookup
 from fieldobs.operators.observations import on_valid_dates
 from fieldobs.sources.scratch import materialize
 
@@ -19,16 +19,15 @@ def recording_effort(
     recordings: DataFrame, identifications: DataFrame, species_list: DataFrame, square_list: DataFrame
 ) -> DataFrame:
     """Breeding-season recordings, users and days in each listed square, and the species they yielded."""
-    in_season = on_valid_dates(recordings.where("rec_id IS NOT NULL")).where(
-        F.month("date").isin(*rules.BREEDING_MONTHS)
-    )
+    dated = on_valid_dates(recordings.where("rec_id IS NOT NULL"))
+    in_season = dated.where(F.month("date").isin(*rules.BREEDING_MONTHS))
     visits = with_grid_square(in_season).select(*SQUARE, "rec_id", "user_anon", "date")
     effort = visits.groupBy(*SQUARE).agg(
         F.count_distinct("rec_id").alias("recordings"),
         F.count_distinct("user_anon").alias("users"),
         F.count_distinct("date").alias("days"),
     )
-    heard = identifications.where(confidence_at_least(rules.ATLAS_CONFIDENCE)).join(species_list, "species")
+    heard = join_by_species(identifications.where(confidence_at_least(rules.ATLAS_CONFIDENCE)), species_list)
     yields = (
         visits.select(*SQUARE, "rec_id")
         .distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_above, confidence_at_least, confidence_is_valid
+from fieldobs.operators.joins import join_by_species
 from fieldobs.operators.ordering import top_per_group
 
 _BUCKET_BITS = 12
@@ -33,8 +34,8 @@ def listening_sample(identifications: DataFrame, species_list: DataFrame, count:
         .otherwise("low")
     )
     lines = (
-        identifications.where(confidence_at_least(rules.INGEST_CONFIDENCE) & confidence_is_valid())
-        .join(species_list, "species", "left_semi")
+        join_by_species(identifications, species_list, "left_semi")
+        .where(confidence_at_least(rules.INGEST_CONFIDENCE) & confidence_is_valid())
         .select("line_no", "species", band.alias("band"), "rec_id", "prediction")
     )
     stratum = ["species", "band"]

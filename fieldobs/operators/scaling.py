@@ -1,10 +1,16 @@
-"""Helpers that keep per-row work parallel and done only once."""
+"""Helpers that keep all cores busy, and keep work from being done twice."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def spread(scan: DataFrame, needed: Sequence[str]) -> DataFrame:
     """Give every core a share of the ``needed`` columns of a file scan that is small or can't be split.
@@ -24,3 +30,10 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Submit a few independent pieces of Spark work at once, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [piece.result() for piece in started]

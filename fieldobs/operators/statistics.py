@@ -65,9 +65,7 @@ def monthly_profile(observations: DataFrame) -> DataFrame:
 
 def top_names(clean: DataFrame, count: int = 10) -> DataFrame:
     """The most observed species and the most active users, told apart by ``kind``; ties go by name."""
-    names = clean.selectExpr(
-        "inline(array(struct('species', accepted_species AS name), struct('user', user_anon AS name))) AS (kind, name)"
-    )
+    names = clean.selectExpr("stack(2, 'species', accepted_species, 'user', user_anon) AS (kind, name)")
     ranked = top_per_group(names.groupBy("kind", "name").count(), ["kind"], [F.desc("count"), "name"], count)
     return ranked.select("kind", "rank", "name", "count")
 

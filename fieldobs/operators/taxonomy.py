@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.components import connected_components
+from fieldobs.operators.joins import join_by_species
 from fieldobs.sources.scratch import materialize
 
 _OPENING_CHARACTERS = 8
@@ -79,9 +80,9 @@ def merge_species_list(species_list: DataFrame, app_species: DataFrame, taxonomy
 def unlisted_names(identifications: DataFrame, species_list: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Names that the species list can't map, with how much data they hold and what the taxonomy suggests."""
     weights = (
-        identifications.where(confidence_at_least(rules.INGEST_CONFIDENCE))
+        join_by_species(identifications, species_list.where("accepted_species IS NOT NULL"), "left_anti")
+        .where(confidence_at_least(rules.INGEST_CONFIDENCE))
         .where("species <> ''")
-        .join(species_list.where("accepted_species IS NOT NULL"), "species", "left_anti")
         .groupBy("species")
         .agg(F.count("*").alias("identifications"), F.count_distinct("rec_id").alias("recordings"))
     )

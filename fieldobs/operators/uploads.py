@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs.functions.text import csv_fields, unquoted
-from fieldobs.operators.joins import join_lookup, lookup
+from fieldobs.operators.joins import growing_lookup, join_lookup
 from fieldobs.operators.scaling import evaluated_once
 
 RECORDING_FIELDS = ("rec_id", "user_anon", "date", "time", "rec_type", "point_count_loc", "lat", "lon", "url")
@@ -53,7 +53,7 @@ def merge_recordings(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     Both have one row per ``rec_id``. While the changes are small enough to broadcast, the stored table isn't shuffled.
     """
-    changed = lookup(changes.select("rec_id"))
+    changed = growing_lookup(changes.select("rec_id"))
     kept = stored.join(changed, "rec_id", "left_anti").selectExpr(*RECORDING_FIELDS, "'kept' AS action")
     known = stored.join(changed, "rec_id", "left_semi").selectExpr("rec_id", "'updated' AS action")
     merged = changes.join(known, "rec_id", "left").selectExpr(

@@ -8,9 +8,10 @@ from fieldobs.operators.grid import density_pyramid
 from fieldobs.operators.hexagons import CELL, HexGrid
 from fieldobs.operators.observations import CLEANING_COLUMNS, clean_observations
 from fieldobs.operators.regions import count_by_region, describe_regions
+from fieldobs.operators.scaling import side_by_side
 from fieldobs.operators.statistics import density_summary, top_names
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
-from fieldobs.plans.job import job, side_by_side
+from fieldobs.plans.job import job
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize

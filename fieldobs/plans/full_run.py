@@ -7,11 +7,12 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldobs.operators.scaling import side_by_side
 from fieldobs.plans.atlas import run_atlas_comparison
 from fieldobs.plans.dataset import ATLAS_INPUTS, OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.density import run_hex_density
 from fieldobs.plans.ingest import run_gridding, run_ingest
-from fieldobs.plans.job import job, side_by_side
+from fieldobs.plans.job import job
 from fieldobs.plans.maps import run_map_export
 from fieldobs.plans.statistics import run_monthly_profiles, run_species_counts
 from fieldobs.sources import filesystem, inputs

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_at_least
-from fieldobs.operators.joins import lookup
+from fieldobs.operators.joins import growing_lookup
 from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
+from fieldobs.operators.scaling import side_by_side
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
-from fieldobs.plans.job import job, log, side_by_side
+from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs, schemas
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.versioned import VersionedTable
@@ -73,7 +74,7 @@ class ObservationStore:
         if waiting.join(arrived, "rec_id", "left_semi").isEmpty():
             self.table.append(added, batch=batch)
         else:
-            still_waiting = waiting.join(lookup(arrived), "rec_id", "left_anti")
+            still_waiting = waiting.join(growing_lookup(arrived), "rec_id", "left_anti")
             self.table.replace(added.unionByName(still_waiting), partitions=[_WAITING], batch=batch)
 
     def _archive(self, name: str, rows: DataFrame, batch: int, earlier: Collection[int]) -> DataFrame:

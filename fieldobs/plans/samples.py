@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldobs import rules
 from fieldobs.operators.sampling import head_sample, listening_sample, random_sample
+from fieldobs.operators.scaling import side_by_side
 from fieldobs.plans.dataset import Dataset
-from fieldobs.plans.job import job, side_by_side
+from fieldobs.plans.job import job
 from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
 

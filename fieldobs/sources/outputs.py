@@ -9,9 +9,8 @@ from fieldobs.sources import filesystem
 def replacing(rows: DataFrame, path: str, *, keep_other_partitions: bool = False) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``. It is refused if anything else lies there."""
     filesystem.check_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic" if keep_other_partitions else "static"
-    )
+    extent = "dynamic" if keep_other_partitions else "static"
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", extent)
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -5,12 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fieldobs.sources import filesystem
-from fieldobs.sources.delimited import read_options
-from fieldobs.sources.inputs import Input
+from fieldobs.functions.predicates import confidence_at_least
+from fieldobs.operators.observations import FROM_IDENTIFICATION, build_observations
+from fieldobs.sources import filesystem, inputs
+from fieldobs.sources.delimited import DELIVERY_COLUMNS, read_options
 
 
-def read_arrivals(spark: SparkSession, export: Input, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, export: inputs.Input, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """An export's files as a stream, oldest first. CSV files must hold all the export's columns, in their order."""
     reader = spark.readStream.schema(export.schema)
     if files_per_batch is not None:
@@ -26,6 +29,23 @@ def read_arrivals(spark: SparkSession, export: Input, path: str, files_per_batch
     return reader.load(path)
 
 
+def confident_arrivals(spark: SparkSession, path: str, min_confidence: float, files_per_batch: int | None) -> DataFrame:
+    """Identifications cut down while they are still a stream, the last point at which that reaches the file scan."""
+    arriving = read_arrivals(spark, inputs.IDENTIFICATIONS, path, files_per_batch)
+    return arriving.where(confidence_at_least(min_confidence)).selectExpr(*FROM_IDENTIFICATION, *DELIVERY_COLUMNS)
+
+
+def observe_batch(arrived: DataFrame, recordings: str, species_list: str) -> DataFrame:
+    """A batch's observations. The other two inputs are read afresh, so a running stream sees them grow."""
+    return build_observations(
+        inputs.RECORDINGS.read(arrived.sparkSession, recordings),
+        arrived,
+        inputs.SPECIES_LIST.read(arrived.sparkSession, species_list),
+        extra=DELIVERY_COLUMNS,
+        recording_extra=["line_no"],
+    )
+
+
 def append_to_folder(rows: DataFrame, output: str, interval: str | None) -> DataFrame:
     """Append a stream to the Parquet folder 'rows', whose log admits each batch once, and return its contents."""
     _run(rows.writeStream.format("parquet").option("path", f"{output}/rows"), output, interval)

@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.functions.dates import SECONDS_PER_DAY, utc_day
-from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.atlas import SQUARE_SPECIES, Exclude
 from fieldobs.operators.grid import with_grid_square
 from fieldobs.operators.hexagons import CELL, HexGrid
 from fieldobs.operators.joins import lookup
 from fieldobs.operators.movements import OUTING_COUNTS, merge_outings, outings
-from fieldobs.operators.observations import (
-    FROM_IDENTIFICATION,
-    build_observations,
-    clean_observations,
-    in_breeding_season,
-    on_valid_dates,
-)
+from fieldobs.operators.observations import clean_observations, in_breeding_season, on_valid_dates
 from fieldobs.plans.atlas import load_atlas
 from fieldobs.plans.dataset import ATLAS_INPUTS, OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job
@@ -30,7 +23,7 @@ from fieldobs.sources import inputs
 from fieldobs.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, columns
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.versioned import VersionedTable
-from fieldobs.streaming.arrivals import for_each_batch, read_arrivals
+from fieldobs.streaming.arrivals import confident_arrivals, for_each_batch, observe_batch, read_arrivals
 
 DAILY_COUNTS = columns(
     date=DATE, accepted_species=TEXT, observations=BIGINT, late=BIGINT, best_prediction=DOUBLE, year=INT
@@ -53,8 +46,6 @@ OUTINGS = columns(
 # Outings are stored by the 30-day period, counted from the epoch, in which they begin.
 _PERIOD_SECONDS = 30 * SECONDS_PER_DAY
 
-_ARRIVAL = ("line_no", "received_at")
-
 
 @job
 def run_stream_daily_counts(
@@ -75,7 +66,7 @@ def run_stream_daily_counts(
 
     def merge(arrived: DataFrame, batch: int) -> None:
         counts = materialize(
-            on_valid_dates(clean_observations(_observe(arrived, recordings, species_list)))
+            on_valid_dates(clean_observations(observe_batch(arrived, recordings, species_list)))
             .groupBy(*key)
             .agg(
                 F.count("*").alias("observations"),
@@ -95,7 +86,8 @@ def run_stream_daily_counts(
         )
         table.replace(merged, partitions=touched, batch=batch)
 
-    for_each_batch(_arriving(spark, identifications, rules.CLEAN_CONFIDENCE, files_per_batch), merge, output, interval)
+    arriving = confident_arrivals(spark, identifications, rules.CLEAN_CONFIDENCE, files_per_batch)
+    for_each_batch(arriving, merge, output, interval)
     return table.read().drop("year")
 
 
@@ -118,7 +110,7 @@ def run_stream_hex_density(
     grid = HexGrid.over(inputs.BOUNDARIES.read(spark, boundaries), region, hexagon_size)
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        points = grid.assign(clean_observations(_observe(arrived, recordings, species_list)))
+        points = grid.assign(clean_observations(observe_batch(arrived, recordings, species_list)))
         merged = (
             points.selectExpr(*CELL, "1L AS observation_count", "received_at AS last_received_at")
             .unionByName(table.read())
@@ -130,7 +122,8 @@ def run_stream_hex_density(
         )
         table.replace(grid.place(merged).where("meets_region"), batch=batch)
 
-    for_each_batch(_arriving(spark, identifications, rules.CLEAN_CONFIDENCE, files_per_batch), merge, output, interval)
+    arriving = confident_arrivals(spark, identifications, rules.CLEAN_CONFIDENCE, files_per_batch)
+    for_each_batch(arriving, merge, output, interval)
     return table.read()
 
 
@@ -162,7 +155,7 @@ def run_stream_atlas_alerts(
 
     def merge(arrived: DataFrame, batch: int) -> None:
         firsts = (
-            in_breeding_season(with_grid_square(_observe(arrived, recordings, species_list)))
+            in_breeding_season(with_grid_square(observe_batch(arrived, recordings, species_list)))
             .join(wanted, SQUARE_SPECIES)
             .groupBy(*SQUARE_SPECIES, "finnish_name")
             .agg(F.expr("min(struct(received_at, line_no, rec_id, prediction)) AS first"))
@@ -172,7 +165,8 @@ def run_stream_atlas_alerts(
         if not alerts.isEmpty():
             table.append(alerts, batch=batch)
 
-    for_each_batch(_arriving(spark, identifications, rules.ATLAS_CONFIDENCE, files_per_batch), merge, output, interval)
+    arriving = confident_arrivals(spark, identifications, rules.ATLAS_CONFIDENCE, files_per_batch)
+    for_each_batch(arriving, merge, output, interval)
     return table.read()
 
 
@@ -187,17 +181,16 @@ def run_stream_outings(
 ) -> DataFrame:
     """Keep each user's field outings, replacing those that late recordings extend or join."""
     table = VersionedTable(spark, output, OUTINGS, ["period"])
-    gap = rules.SESSION_GAP_SECONDS
+    gap = f"INTERVAL {rules.SESSION_GAP_SECONDS} SECONDS"
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        new = materialize(outings(arrived))
-        reach = new.groupBy("user_anon").agg(
-            F.expr(f"timestamp_seconds(min(first_second) - {gap}) AS since"),
-            F.expr(f"timestamp_seconds(max(last_second) + {gap}) AS until"),
+        new = materialize(_as_stored(outings(arrived)))
+        reach = new.groupBy("user_anon", F.col("period").alias("new_period")).agg(
+            F.expr(f"min(first_at) - {gap} AS since"), F.expr(f"max(last_at) + {gap} AS until")
         )
         near = table.read().join(reach, "user_anon").where("last_at >= since AND first_at <= until")
-        touched = table.partitions_of(_as_stored(new).select("period").union(near.select("period")))
-        merged = merge_outings(new.unionByName(_as_spans(table.read(touched))))
+        touched = table.partitions_of(new.select("period").union(near.select("period")))
+        merged = merge_outings(_as_spans(new.unionByName(table.read(touched))))
         table.replace(_as_stored(merged), partitions=touched, batch=batch)
 
     arriving = read_arrivals(spark, inputs.RECORDINGS, recordings, files_per_batch)
@@ -233,22 +226,6 @@ def stream_user_outings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream_outings(spark, **data.paths("recordings"), output=data.scratch("outings"))
 
 
-def _arriving(spark: SparkSession, path: str, min_confidence: float, files_per_batch: int | None) -> DataFrame:
-    """Identifications cut down while they are still a stream, the last point at which that reaches the file scan."""
-    arriving = read_arrivals(spark, inputs.IDENTIFICATIONS, path, files_per_batch)
-    return arriving.where(confidence_at_least(min_confidence)).selectExpr(*FROM_IDENTIFICATION, *_ARRIVAL)
-
-
-def _observe(arrived: DataFrame, recordings: str, species_list: str) -> DataFrame:
-    """A batch's observations. The other two inputs are read afresh, so a running stream sees them grow."""
-    spark = arrived.sparkSession
-    return build_observations(
-        inputs.RECORDINGS.read(spark, recordings), arrived, inputs.SPECIES_LIST.read(
-            spark, species_list
-        ), extra=_ARRIVAL
-    )
-
-
 def _as_stored(spans: DataFrame) -> DataFrame:
     return spans.selectExpr(
         "user_anon",

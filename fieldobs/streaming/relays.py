@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs import rules
-from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.grid import with_grid_square
-from fieldobs.operators.observations import build_observations
+from fieldobs.operators.scaling import spread
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.outputs import read_output, write_parquet
-from fieldobs.streaming.arrivals import append_to_folder, for_each_batch, read_arrivals
+from fieldobs.sources.schemas import BIGINT, GRIDDED_OBSERVATIONS, TIMESTAMP, columns
+from fieldobs.streaming.arrivals import (
+    append_to_folder,
+    confident_arrivals,
+    for_each_batch,
+    observe_batch,
+    read_arrivals,
+)
+
+STREAMED_OBSERVATIONS = columns(GRIDDED_OBSERVATIONS, line_no=BIGINT, received_at=TIMESTAMP, recording_line_no=BIGINT)
 
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
@@ -30,14 +38,14 @@ def run_stream_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append the gridded observations of arriving identifications. The recordings must have arrived before."""
-    observations = build_observations(
-        inputs.RECORDINGS.read(spark, recordings),
-        read_arrivals(spark, inputs.IDENTIFICATIONS, identifications, files_per_batch),
-        inputs.SPECIES_LIST.read(spark, species_list),
-        extra=["line_no"],
-        recording_extra=["line_no"],
-    )
-    return append_to_folder(with_grid_square(observations), output, interval)
+
+    def append(arrived: DataFrame, batch: int) -> None:
+        observations = observe_batch(spread(arrived, arrived.columns), recordings, species_list)
+        _write_batch(with_grid_square(observations), output, batch)
+
+    arriving = confident_arrivals(spark, identifications, rules.INGEST_CONFIDENCE, files_per_batch)
+    for_each_batch(arriving, append, output, interval)
+    return read_output(spark, f"{output}/rows", STREAMED_OBSERVATIONS)
 
 
 @job
@@ -65,7 +73,7 @@ def run_stream_deduplication(
     )
 
     def append(new: DataFrame, batch: int) -> None:
-        write_parquet(new, f"{output}/rows/batch={batch}")
+        _write_batch(new, output, batch)
 
     for_each_batch(deliveries.where("is_new").drop("is_new"), append, output, interval, mode="update")
     return read_output(spark, f"{output}/rows", rows.schema)
@@ -80,7 +88,7 @@ def run_stream_matching(
     output: str,
     wait_hours: int = 24,
     disorder: str = "1 hour",
-    spread: int = 4,
+    salts: int = 4,
     final: bool = False,
     interval: str | None = None,
 ) -> DataFrame:
@@ -88,58 +96,64 @@ def run_stream_matching(
 
     An identification left without one is appended alone once both streams have moved past its waiting time.
     A final run declares that nothing more will come, which releases those still waiting. The identifications
-    of one recording are dealt over as many tasks as the spread says, at the price of as many copies of each
-    waiting recording; it must stay the same for the life of the output.
+    of one recording are dealt over as many tasks as there are salts, at the price of as many copies of each
+    waiting recording; that number must stay the same for the life of the output.
     """
     if final and interval:
         raise ValueError("A final run takes what has arrived and ends, so it has no interval")
     if not final and filesystem.exists(spark, f"{output}/clock"):
         raise ValueError(f"{output} has had its final run, so it would drop any further rows as late")
     if final:
-        _set_clock(spark, f"{output}/clock", _END_OF_TIME)
-    clock = spark.readStream.schema("received_at timestamp").parquet(f"{output}/clock/*.parquet")
+        last_tick = spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).alias("received_at"))
+        last_tick.write.parquet(f"{output}/clock", mode="append")
+    pairs = pair_streams(
+        confident_arrivals(spark, identifications, rules.INGEST_CONFIDENCE, files_per_batch=None),
+        read_arrivals(spark, inputs.RECORDINGS, recordings),
+        spark.readStream.schema("received_at timestamp").parquet(f"{output}/clock/*.parquet"),
+        wait_hours=wait_hours,
+        disorder=disorder,
+        salts=salts,
+    )
+    return append_to_folder(pairs, output, interval)
+
+
+def pair_streams(
+    identifications: DataFrame, recordings: DataFrame, clock: DataFrame, *, wait_hours: int, disorder: str, salts: int
+) -> DataFrame:
+    """Left-join two streams on ``rec_id`` within the waiting time, forgetting rows that can no longer match.
+
+    The ticks of ``clock`` join both streams only to move their watermarks. They match nothing and aren't output.
+    """
 
     def timed(rows: DataFrame, tick_salt: int) -> DataFrame:
         ticks = clock.selectExpr("received_at", "'' AS rec_id", f"{tick_salt} AS salt")
         return rows.unionByName(ticks, allowMissingColumns=True).withWatermark("received_at", disorder)
 
-    confident = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications).where(
-        confidence_at_least(rules.INGEST_CONFIDENCE)
-    )
-    salt = f"if(rec_id IS NULL, hash(line_no), pmod(hash(line_no), {spread}))"
-    heard = confident.selectExpr("line_no", "rec_id", "species", "received_at", f"{salt} AS salt")
-    made = read_arrivals(spark, inputs.RECORDINGS, recordings).selectExpr(
-        "line_no", "rec_id", "user_anon", "received_at", f"explode(sequence(0, {spread - 1})) AS salt"
-    )
-    wait = f"INTERVAL {wait_hours} HOURS"
+    one_salt = f"if(rec_id IS NULL, hash(line_no), pmod(hash(line_no), {salts})) AS salt"
+    every_salt = f"explode(sequence(0, {salts - 1})) AS salt"
+    heard = timed(identifications.selectExpr("line_no", "rec_id", "species", "received_at", one_salt), tick_salt=-1)
+    made = timed(recordings.selectExpr("line_no", "rec_id", "user_anon", "received_at", every_salt), tick_salt=-2)
     in_time = f"""heard.rec_id = made.rec_id AND heard.salt = made.salt
-                  AND made.received_at >= heard.received_at - {wait}
-                  AND made.received_at <= heard.received_at + {wait}"""
-    pairs = (
-        timed(heard, tick_salt=-1)
-        .alias("heard")
-        .join(timed(made, tick_salt=-2).alias("made"), F.expr(in_time), "left")
-        .where("coalesce(heard.line_no, made.line_no) IS NOT NULL")
-        .selectExpr(
-            "heard.line_no",
-            "made.line_no AS recording_line_no",
-            "heard.rec_id",
-            "species",
-            "user_anon",
-            "floor((unix_micros(heard.received_at) - unix_micros(made.received_at)) / 1000000) AS lag_seconds",
-        )
+                  AND made.received_at >= heard.received_at - INTERVAL {wait_hours} HOURS
+                  AND made.received_at <= heard.received_at + INTERVAL {wait_hours} HOURS"""
+    joined = heard.alias("heard").join(made.alias("made"), F.expr(in_time), "left")
+    # Naming both sides keeps Catalyst from moving this filter ahead of the watermark, which needs the ticks.
+    return joined.where("coalesce(heard.line_no, made.line_no) IS NOT NULL").selectExpr(
+        "heard.line_no",
+        "made.line_no AS recording_line_no",
+        "heard.rec_id",
+        "species",
+        "user_anon",
+        "floor((unix_micros(heard.received_at) - unix_micros(made.received_at)) / 1000000) AS lag_seconds",
     )
-    return append_to_folder(pairs, output, interval)
 
 
 def stream_ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gridded observations, each appended exactly once as its identification arrives."""
     data = Dataset(spark, data_dir)
     appended = run_stream_ingest(spark, **data.paths(*OBSERVATION_INPUTS), output=data.scratch("observations"))
-    return appended.selectExpr(
-        *("line_no", "recording_line_no", "result_id", "rec_id", "user_anon", "date"),
-        *("prediction", "accepted_species", "identifier", "n", "e"),
-    )
+    keys = ["line_no", "recording_line_no", "result_id", "rec_id"]
+    return appended.select(*keys, "user_anon", "date", "prediction", "accepted_species", "identifier", "n", "e")
 
 
 def stream_deduplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +170,6 @@ def stream_match_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _set_clock(spark: SparkSession, folder: str, moment: datetime) -> None:
-    """Add a tick. Ticks join both streams only to move their watermarks; they match nothing and are never output."""
-    spark.range(1, numPartitions=1).select(F.lit(moment).alias("received_at")).write.parquet(folder, mode="append")
+def _write_batch(rows: DataFrame, output: str, batch: int) -> None:
+    """Each batch has a folder of its own, so one that is run again replaces itself."""
+    write_parquet(rows, f"{output}/rows/batch={batch}")

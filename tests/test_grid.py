@@ -29,9 +29,7 @@ def to_degrees(northing: np.ndarray, easting: np.ndarray) -> tuple[np.ndarray, n
         lat = np.arcsin(np.tanh(isometric.real + e * np.arctanh(e * np.sin(lat))))
 
     normal = a / np.sqrt(1 - e2 * np.sin(lat) ** 2)
-    local = np.stack(
-        [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), (1 - e2) * np.sin(lat)], 1
-    ) * normal[:, None]
+    local = (normal * np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), (1 - e2) * np.sin(lat)])).T
     turn = np.radians(np.array([4.801, 0.345, -1.376]) / 3600)
     x, y, z = ((1 + 1.496e-6) * (local + np.cross(turn, local)) + [-96.062, -82.428, -121.753]).T
     wgs_e2 = (2 - 1 / 298.257223563) / 298.257223563
