@@ -85,7 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session(master)
     try:
-        job(inputs.check_inputs)(spark, {name: path for name, path in options.items() if name in inputs.BY_NAME})
+        if paths := {name: path for name, path in options.items() if name in inputs.BY_NAME}:
+            job(inputs.check_inputs)(spark, paths)
         result = COMMANDS[command](spark, **options)
     except Exception:
         log.debug("The failure came from here", exc_info=True)

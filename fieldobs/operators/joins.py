@@ -48,12 +48,25 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(stored) if _measured_bytes(stored) <= max_bytes else stored
 
 
-def join_lookup(large: DataFrame, derived: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a derived table that grows with the data: broadcast while it measures small, and balanced beyond that."""
+def narrowed_to(large: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key ``other`` lacks, if its keys are few enough to do that without a shuffle."""
+    keys = other.select(key)
+    if _estimated_bytes(keys) > _broadcast_threshold(keys):
+        return large
+    return large.join(F.broadcast(keys), key, "left_semi")
+
+
+def join_lookup(
+    large: DataFrame, derived: DataFrame, key: str, how: str = "inner", *, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Join a derived table that grows with the data: broadcast while it measures small, and balanced beyond that.
+
+    If ``large`` is costly to compute, ``keys_from`` may name a cheaper table in which to look for its hot keys.
+    """
     stored = materialize(derived)
     if _measured_bytes(stored) <= _broadcast_threshold(stored):
         return large.join(F.broadcast(stored), key, how)
-    return _salted_join(large, stored, key, how)
+    return _salted_join(large, stored, key, how, *_hot_keys(large if keys_from is None else keys_from, stored, key))
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -65,12 +78,11 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner
     """
     if left.isStreaming or _estimated_bytes(right) <= _broadcast_threshold(right):
         return left.join(right, key, how)
-    return _salted_join(left, right, key, how)
+    return _salted_join(left, right, key, how, *_hot_keys(left, right, key))
 
 
-def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: list, hot_right: list) -> DataFrame:
     """A hot key's rows each get one salt on the side that has more of them, and every salt on the other side."""
-    hot_left, hot_right = _hot_keys(left, right, key)
     if not (hot_left or hot_right):
         return left.join(right, key, how)
     salts = max(_FEWEST_SALTS, 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))

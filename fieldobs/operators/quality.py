@@ -50,7 +50,8 @@ def check_identifications(identifications: DataFrame, recordings: DataFrame, spe
             "song_start IS NULL OR isnan(song_start) OR song_start < 0 OR song_start > recording_seconds"
         ),
     }
-    checked = join_lookup(_with_first_line(identifications, "result_id"), lengths, "rec_id", "left")
+    with_first = _with_first_line(identifications, "result_id")
+    checked = join_lookup(with_first, lengths, "rec_id", "left", keys_from=identifications)
     return join_by_species(checked, listed, "left").select(*identifications.columns, _names_of(faults).alias("rules"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_at_least
-from fieldobs.operators.joins import growing_lookup
+from fieldobs.operators.joins import join_lookup, narrowed_to
 from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
 from fieldobs.operators.scaling import side_by_side
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
@@ -19,7 +19,9 @@ from fieldobs.sources import inputs, schemas
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.versioned import VersionedTable
 
-_STORED = schemas.columns(schemas.OBSERVATIONS, batch=schemas.INT, recording_batch=schemas.INT, waiting=schemas.INT)
+_STORED = schemas.columns(
+    schemas.OBSERVATIONS, line_no=schemas.BIGINT, batch=schemas.INT, recording_batch=schemas.INT, waiting=schemas.INT
+)
 
 # Year, month and ``waiting`` of the observations whose recording hasn't arrived.
 _WAITING = (None, None, 1)
@@ -63,18 +65,19 @@ class ObservationStore:
             return
         confident = identifications.where(confidence_at_least(rules.INGEST_CONFIDENCE))
         exports = {
-            "recordings": recordings.selectExpr(*FROM_RECORDING),
-            "identifications": confident.selectExpr(*FROM_IDENTIFICATION),
+            "recordings": recordings.selectExpr("line_no", *FROM_RECORDING),
+            "identifications": confident.selectExpr("line_no", *FROM_IDENTIFICATION),
         }
         made, heard = side_by_side(self.spark, lambda name: self._archive(name, exports[name], batch, earlier), exports)
         added = _new_observations(made, heard, species_list, batch)
 
         waiting = self.table.read([_WAITING])
         arrived = made.where(f"batch = {batch}").select("rec_id").distinct()
-        if waiting.join(arrived, "rec_id", "left_semi").isEmpty():
+        awaited = arrived.join(waiting.select("rec_id").distinct(), "rec_id").withColumn("arrived", F.lit(True))
+        if awaited.isEmpty():
             self.table.append(added, batch=batch)
         else:
-            still_waiting = waiting.join(growing_lookup(arrived), "rec_id", "left_anti")
+            still_waiting = join_lookup(waiting, awaited, "rec_id", "left").where("arrived IS NULL").drop("arrived")
             self.table.replace(added.unionByName(still_waiting), partitions=[_WAITING], batch=batch)
 
     def _archive(self, name: str, rows: DataFrame, batch: int, earlier: Collection[int]) -> DataFrame:
@@ -132,9 +135,11 @@ def _new_observations(made: DataFrame, heard: DataFrame, species_list: DataFrame
 
     The recordings are first narrowed to those asked for, so that a small batch doesn't shuffle them all.
     """
-    observe = partial(build_observations, species_list=species_list, extra=["batch"], recording_extra=["batch"])
+    observe = partial(
+        build_observations, species_list=species_list, extra=["line_no", "batch"], recording_extra=["batch"]
+    )
     is_new = F.col("batch") == batch
-    asked_for = made.join(heard.where(is_new).select("rec_id").distinct(), "rec_id", "left_semi")
+    asked_for = narrowed_to(made, heard.where(is_new), "rec_id")
     completed = observe(made.where(is_new), heard.where(~is_new)).where("recording_batch IS NOT NULL")
     added = observe(asked_for, heard.where(is_new)).union(completed)
     return added.withColumn("waiting", F.expr("int(recording_batch IS NULL)"))

@@ -100,7 +100,7 @@ gridded AS (
     FROM traced_observations o LEFT JOIN projected p ON p.lat = o.lat AND p.lon = o.lon
     WHERE NOT isnan(o.lat) AND NOT isnan(o.lon)
 ),
-in_season AS (SELECT * FROM gridded WHERE month BETWEEN 5 AND 7 AND prediction >= 0.95),
+in_season AS MATERIALIZED (SELECT * FROM gridded WHERE month BETWEEN 5 AND 7 AND prediction >= 0.95),
 breeding AS (SELECT * FROM in_season WHERE n IS NOT NULL AND identifier IS NOT NULL)"""
 
 HEXAGON_GRID = """
@@ -213,12 +213,14 @@ finnish_names AS (
 )"""
 
 ATLAS = f"""{GRIDDED}, {SQUARE_DOCUMENTS}, {MODEL_VALUES}, {FINNISH_NAMES},
-listed AS (
+listed AS MATERIALIZED (
     SELECT line_no AS list_line_no, n, e, s.square_name, activity_category, bird_association_area
     FROM atlas_squares JOIN squares s ON n = ykj_n AND e = ykj_e
 ),
-expected AS (
+expected AS MATERIALIZED (
     SELECT * FROM model_values JOIN finnish_names USING (finnish_name) WHERE value >= 1 AND finnish_name <> ''
 ),
-expected_observations AS (SELECT * FROM in_season JOIN listed USING (n, e) JOIN expected USING (n, e, identifier)),
+expected_observations AS MATERIALIZED (
+    SELECT * FROM in_season JOIN listed USING (n, e) JOIN expected USING (n, e, identifier)
+),
 new_to_square AS (SELECT * FROM expected_observations ANTI JOIN recorded USING (n, e, identifier))"""

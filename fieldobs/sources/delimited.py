@@ -41,6 +41,7 @@ def write_options(separator: str) -> dict[str, str | bool]:
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampFormat": _TIMESTAMP_FORMAT,
+        "timeZone": "UTC",
         # On a local disk, leave no checksum files behind: they would make a list unreadable once someone edits it.
         "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "fs.file.impl.disable.cache": True,
@@ -55,14 +56,17 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, separator
     then ``line_no`` is the row's position and ``received_at`` the time its file was written.
     """
     reader = spark.read.options(**read_options(separator))
-    names = {header: header.strip().lower().replace(" ", "_") for header in reader.csv(path).columns}
+    # Spark numbers a nameless column when it infers a layout, but sees a null there when it checks one.
+    headers = [_NULL_SPELLING if name == f"_c{place}" else name for place, name in enumerate(reader.csv(path).columns)]
+    names = {header: header.strip().lower().replace(" ", "_") for header in headers}
     absent = [name for name in schema.names if name not in names.values()]
     if missing := [name for name in absent if name not in DELIVERY_COLUMNS]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
-    types = {field.name: field.dataType for field in schema}
-    layout = StructType([StructField(header, types.get(name, StringType())) for header, name in names.items()])
-    wanted = [f"`{header}` AS `{name}`" for header, name in names.items() if name in types]
+    # Casts know more spellings than the CSV parser does, such as 'nan', 'inf' and 't'.
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    layout = StructType([StructField(header, StringType()) for header in names])
+    wanted = [f"try_cast(`{header}` AS {types[name]}) AS `{name}`" for header, name in names.items() if name in types]
     rows = reader.schema(layout).csv(path).selectExpr(*wanted)
     if "received_at" in absent:
         rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))

@@ -148,9 +148,9 @@ _BOUNDARIES = [
 ]
 
 
-def awkward_tables() -> dict[str, list]:
-    """The rows of every input, the same on every call."""
-    random = Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list]:
+    """The rows of every input."""
+    random = Random(seed)
     uploads = [(name, line) for name, lines in sorted(_UPLOADS.items()) for line in lines]
     listed = [*random.sample(_SQUARES, 22), (667, 338), (667, 338), (None, 338), (-1, 5), (700, 1), (700, 2), (701, 1)]
     return {

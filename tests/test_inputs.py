@@ -72,6 +72,15 @@ def test_a_value_of_the_wrong_type_becomes_null_and_spares_its_row(spark, tmp_pa
     assert rows_of(inputs.APP_SPECIES.read(spark, str(path))) == [("Avis una", None, "early")]
 
 
+def test_files_from_spreadsheets_and_dataframes_are_understood(spark, tmp_path):
+    path = tmp_path / "identifications.csv"
+    header = "result_id,,rec_id,species,prediction,orig_prediction,song_start,isseen,isheard,feedback,model_version"
+    path.write_text(f"{header}\ni1,0,r1,Avis una,nan,-inf,3,True,f,,m1\n\n", encoding="utf-8-sig", newline="\r\n")
+    expected = {"prediction": math.nan, "orig_prediction": -math.inf, "isseen": True, "isheard": False}
+    found = inputs.IDENTIFICATIONS.read(spark, str(path))
+    assert_same_rows(found.drop("received_at"), frame(spark, "identifications", [expected]).drop("received_at"))
+
+
 def test_files_with_different_layouts_are_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text("species;count;breedingtime\nAvis una;1;early\n")
     (tmp_path / "b.csv").write_text("breedingtime;count;species\nlate;2;Avis altera\n")

@@ -12,8 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from fieldobs.operators.grid import with_grid_square
+from fieldobs.operators.observations import build_observations
 from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
+from fieldobs.sources import inputs
 from fieldobs.streaming import live_tables, live_tables_sql, relays, relays_sql
+from fieldobs.streaming.arrivals import append_to_folder, read_arrivals
 from tests.building import NOON, arrow_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.delivering import delimited_text
@@ -127,6 +131,13 @@ def test_matching_two_streams_over_restarts(spark, awkward_data, tmp_path):
         relays.run_stream_matching(spark, **paths)
 
 
+def test_the_batch_operators_also_run_on_a_stream(spark, awkward_data, tmp_path):
+    data = Dataset(spark, awkward_data)
+    arriving = read_arrivals(spark, inputs.IDENTIFICATIONS, *data.paths("identifications").values())
+    gridded = with_grid_square(build_observations(data.table("recordings"), arriving, data.table("species_list")))
+    assert_same_rows(append_to_folder(gridded, str(tmp_path), interval=None), data.gridded())
+
+
 def test_deduplication_reads_csv_and_forgets_old_deliveries(spark, tmp_path):
     rows = [{}, {}, {"prediction": 0.5}, {"received_at": NOON + timedelta(days=2)}]
     (tmp_path / "in").mkdir()
