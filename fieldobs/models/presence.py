@@ -7,6 +7,7 @@ from fieldobs import rules
 from fieldobs.functions.predicates import confidence_at_least, in_months
 from fieldobs.models.logistic import LogOdds, sigmoid
 from fieldobs.operators.atlas import SQUARE, SQUARE_SPECIES
+from fieldobs.operators.scaling import over_all_cores
 from fieldobs.sources.scratch import materialize
 
 OBSERVATION_COLUMNS = (*SQUARE_SPECIES, "month", "prediction")
@@ -68,7 +69,7 @@ def _sites(squares: DataFrame, species_list: DataFrame, held_out: Column) -> Dat
         .join(training.groupBy("activity_category").agg(alike), "activity_category", "left")
         .join(_count_around(training, "squares_around"), _BLOCK, "left")
         .withColumn("thoroughness", F.expr(f"coalesce({thoroughness}, 0)"))
-        .repartition(sites.sparkSession.sparkContext.defaultParallelism, *SQUARE)
+        .transform(over_all_cores, *SQUARE)
     )
 
 

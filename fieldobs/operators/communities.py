@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldobs.operators.atlas import SQUARE
 from fieldobs.operators.joins import lookup
 from fieldobs.operators.ordering import top_per_group
+from fieldobs.operators.scaling import over_all_cores
 from fieldobs.sources.scratch import materialize
 
 _PAIR = ["n", "e", "other_n", "other_e"]
@@ -84,7 +85,7 @@ def _standing_close(sets: DataFrame, count: int, orderings: int) -> DataFrame:
     line_up = "OVER (PARTITION BY shared, ordering ORDER BY richness, first_hash, second_hash, size, n, e)"
     following = ", ".join(f"lead(struct(n, e), {step}) {line_up}" for step in range(1, count + 1))
     return (
-        sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, *SQUARE)
+        over_all_cores(sets, *SQUARE)
         .selectExpr("*", "explode(species) AS shared")
         .selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering")
         .selectExpr(
@@ -109,6 +110,7 @@ def _best(pairs: DataFrame, sets: DataFrame, count: int) -> DataFrame:
         pairs.where(f"{this} <> {other}")
         .selectExpr(f"least({this}, {other}) AS a", f"greatest({this}, {other}) AS b")
         .selectExpr("a.n", "a.e", "b.n AS other_n", "b.e AS other_e")
+        .transform(over_all_cores, *_PAIR)
         .distinct()
         .join(sets, SQUARE)
         .join(sets.selectExpr("n AS other_n", "e AS other_e", "species AS other_species"), ["other_n", "other_e"])

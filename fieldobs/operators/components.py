@@ -10,13 +10,13 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs.sources.scratch import materialize
 
-LINKS_PER_TASK = 250_000
+LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -46,11 +46,13 @@ def connected_cells(cells: DataFrame, within: Sequence[str] = (), links_per_task
 
 def _components(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
     links = materialize(links)
-    tasks = max(1, math.ceil(links.count() / links_per_task))
+    tasks = math.ceil(links.count() / links_per_task)
+    if tasks == 0:
+        return links.toDF("node", "component")
     answers = materialize(
         links.repartitionByRange(tasks, "a", "b")
         .selectExpr("a", "b", f"xxhash64({level}, a) AS a_hash", f"xxhash64({level}, b) AS b_hash")
-        .mapInPandas(_merger(), "node string, leader string")
+        .mapInArrow(_merger(), "node string, leader string")
     )
     if tasks == 1:
         return answers.selectExpr("node", "leader AS component")
@@ -69,22 +71,26 @@ def _components(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
     return labels.join(merged, "label", "left").selectExpr("node", "coalesce(component, label) AS component")
 
 
-def _merger() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The work of one task. It is a local function so that executors needn't have this package installed."""
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
             return
-        links = pd.concat(frames)
-        ends = pd.DataFrame({"hash": np.r_[links["a_hash"], links["b_hash"]], "node": np.r_[links["a"], links["b"]]})
-        nodes = pd.Index(ends.drop_duplicates("node").sort_values("hash")["node"])
-        a, b = nodes.get_indexer(links["a"]), nodes.get_indexer(links["b"])
-        leader = np.arange(len(nodes))
+        links = pa.concat_batches(batches)
+        ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+        numbers = ends.indices.to_numpy()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[numbers] = np.concatenate([links["a_hash"], links["b_hash"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.argsort(by_hash)[numbers].reshape(2, -1)
+
+        leader = np.arange(len(by_hash))
         while (leader[a] != leader[b]).any():
             np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
             while (leader != leader[leader]).any():
                 leader = leader[leader]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+        nodes = ends.dictionary.take(by_hash)
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
 
     return merge

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldobs import rules
 from fieldobs.functions.strict_json import STANDARD_JSON, whole_json
 from fieldobs.functions.text import strip_white_space
-from fieldobs.operators.scaling import evaluated_once
+from fieldobs.operators.scaling import evaluated_once, over_all_cores
 
 _FILE_NAME = r"^([1-9][0-9]{0,8})_([1-9][0-9]{0,8})\.json\z"
 
@@ -125,8 +125,8 @@ def _lenient(text: Column, schema: str) -> Column:
 
 
 def _parsed(documents: DataFrame, document: Column) -> DataFrame:
-    """The files with their square and parsed ``document``. JSON packs into few splits, so it is spread first."""
-    spread = documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, "file_name")
+    """The files with their square and parsed ``document``."""
+    spread = over_all_cores(documents, "file_name")
     n, e = (F.expr(f"cast(get(regexp_extract_all(file_name, r'{_FILE_NAME}', {group}), 0) AS INT)") for group in (1, 2))
     problem = "CASE WHEN n IS NULL THEN 'file_name' WHEN document IS NULL THEN 'malformed' END AS problem"
     return evaluated_once(spread, n=n, e=e, document=document).selectExpr("file_name", "n", "e", "document", problem)

@@ -22,6 +22,11 @@ def spread(scan: DataFrame, needed: Sequence[str]) -> DataFrame:
     return narrow.repartition(cores) if narrow.rdd.getNumPartitions() < cores / 2 else scan
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are few bytes but much work, which Spark would otherwise leave to one or two tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

@@ -59,9 +59,9 @@ def run_atlas_comparison(
 ) -> DataFrame:
     """Write the confident breeding-season observations of species that the atlas's model expects in their square.
 
-    The result is semicolon CSV with the squares in list order. Listed squares without a usable document are
-    skipped and logged; the square limit counts only the others. To get only species that would be new to
-    their square, exclude 'recorded': the default, 'unclassified', keeps species that the atlas already has.
+    The result is semicolon CSV with one header and the squares in list order. Listed squares without a usable
+    document are skipped and logged; the square limit counts only the others. To get only species that would be new
+    to their square, exclude 'recorded': the default, 'unclassified', keeps species that the atlas already has.
     """
     atlas = load_atlas(
         spark,
@@ -84,6 +84,7 @@ def run_atlas_comparison(
         ["list_line_no", "identifier", "date", "rec_id", "result_id"],
         separator=";",
         omit=["list_line_no"],
+        one_header=True,
     )
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fieldobs.sources.outputs import replacing
+from fieldobs.sources import filesystem
+from fieldobs.sources.outputs import replacing, writing_tasks
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.text_files import with_line_no
 
 DELIVERY_COLUMNS = ("line_no", "received_at")
 
-# About as many rows as a spreadsheet opens.
-ROWS_PER_FILE = 1_000_000
+SINGLE_FILE_ROWS = 100_000
 
 # Spark reads a quoted empty field as null unless null has another spelling. This one is a Unicode non-character.
 _NULL_SPELLING = chr(0xFFFF)
@@ -82,16 +82,24 @@ def write_delimited(
     *,
     separator: str = ",",
     omit: Sequence[str] = (),
-    rows_per_file: int = ROWS_PER_FILE,
+    one_header: bool = False,
+    single_file_rows: int = SINGLE_FILE_ROWS,
 ) -> DataFrame:
     """Replace the folder ``path`` with the rows in ``order``, and return them as they now read from there.
 
-    Up to ``rows_per_file`` rows make a single file with a single header, also if there are none. More are
-    written side by side as consecutive files. Columns in ``omit`` only serve the ordering.
+    Up to ``single_file_rows`` rows make one file, which has its header even if there are none. More are written
+    side by side as consecutive files. Each then has the header, or with ``one_header`` it stands in a first file
+    of its own, so that the files put end to end are one CSV. Columns in ``omit`` only serve the ordering.
     """
+    spark = rows.sparkSession
     stored = materialize(rows.withColumn("_tie_break", F.monotonically_increasing_id()))
-    files = math.ceil(stored.count() / rows_per_file)
+    files = min(math.ceil(stored.count() / single_file_rows), writing_tasks(spark))
     parts = stored.repartitionByRange(files, *order, "_tie_break") if files > 1 else stored.coalesce(1)
     ordered = parts.sortWithinPartitions(*order).drop("_tie_break", *omit)
-    replacing(ordered, path).options(**write_options(separator)).csv(path)
-    return rows.sparkSession.read.options(**read_options(separator)).schema(ordered.schema).csv(path)
+
+    headed = files <= 1 or not one_header
+    replacing(ordered, path).options(**write_options(separator)).csv(path, header=headed)
+    if not headed:
+        filesystem.write_text(spark, f"{path}/{filesystem.HEADER_FILE}", separator.join(ordered.columns) + "\n")
+    reader = spark.read.options(**read_options(separator))
+    return reader.csv(path, ordered.schema, header=headed, lineSep="\n", pathGlobFilter="part-*")

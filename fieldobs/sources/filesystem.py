@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 
 
 COMPLETION_RECORD = "_finished.json"
+HEADER_FILE = "header.csv"
 
 # How the names begin that Spark and the jobs leave in a folder that they have written to, or have begun to.
-_OUTPUT_ENTRY = re.compile(rf"\.*(part-|\w+=|_SUCCESS|_temporary|spark-staging-|_draft-|{COMPLETION_RECORD})")
+_OUTPUT_ENTRY = re.compile(
+    rf"\.*(part-|\w+=|_SUCCESS|_temporary|spark-staging-|_draft-|{COMPLETION_RECORD}|{HEADER_FILE})"
+)
 
 # So many entries are enough to tell what kind of folder it is.
 _TELLING_ENTRIES = 50

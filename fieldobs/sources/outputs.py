@@ -13,6 +13,11 @@ def replacing(rows: DataFrame, path: str, *, keep_other_partitions: bool = False
     return rows.write.mode("overwrite").option("partitionOverwriteMode", extent)
 
 
+def writing_tasks(spark: SparkSession) -> int:
+    """How many tasks share the writing of a large output."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` with the rows, and return them as they now read from there."""
     replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fieldobs.functions.text import slug_folder
 from fieldobs.sources import filesystem, schemas
 from fieldobs.sources.delimited import read_options, write_options
-from fieldobs.sources.outputs import replacing
+from fieldobs.sources.outputs import replacing, writing_tasks
 
 ROWS_PER_WRITER = 100_000
 
@@ -30,8 +30,7 @@ def write_per_species(
     An output is one file, unless the column ``species_rows`` says that its species has too many rows for one
     task. Then the input's partitions are dealt out over as many tasks, and files, as it needs.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = writing_tasks(rows.sparkSession)
     share = F.expr(f"spark_partition_id() % ceil({species_rows} / {rows_per_writer})")
     dealt = rows.withColumns({"species": slug_folder(), "_share": share}).repartition(tasks, "species", "_share")
     ordered = dealt.drop("_share").sortWithinPartitions("species", *order)

@@ -13,8 +13,8 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 def with_line_no(scan: DataFrame) -> DataFrame:
     """Number the rows of a file scan from 1, file after file in name order, however Spark splits the files.
 
-    Each split numbers its own rows, and a table with one row per split says how many came before.
-    Spark drops that extra pass from plans that never use the number.
+    Each split numbers its own rows, and a table with one row per split says how many came before. Only that table
+    passes through the unpartitioned window that Spark warns of. Plans that never use the number skip all this.
     """
     placed = scan.selectExpr(
         "*",

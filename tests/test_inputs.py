@@ -118,7 +118,17 @@ def test_csv_reads_back_to_the_same_values(spark, tmp_path):
 @pytest.mark.parametrize(("count", "files"), [(0, 1), (40, 1), (100, 3)])
 def test_csv_is_one_ordered_file_or_consecutive_ones(spark, tmp_path, count, files):
     rows = spark.range(count).selectExpr("id", "-id AS place").repartition(5)
-    write_delimited(rows, str(tmp_path), ["place"], omit=["place"], rows_per_file=40)
+    write_delimited(rows, str(tmp_path), ["place"], omit=["place"], single_file_rows=40)
     contents = [list(csv.reader(path.read_text().splitlines())) for path in sorted(tmp_path.glob("*.csv"))]
     assert [lines[0] for lines in contents] == [["id"]] * files
     assert [int(line[0]) for lines in contents for line in lines[1:]] == list(range(count))[::-1]
+
+
+@pytest.mark.parametrize("count", [0, 40, 100])
+def test_csv_files_with_one_header_read_end_to_end_as_one(spark, tmp_path, count):
+    rows = spark.range(count).selectExpr("id", "'a' AS name").repartition(5)
+    write_delimited(spark.range(99), str(tmp_path), ["id"], one_header=True, single_file_rows=40)
+    written = write_delimited(rows, str(tmp_path), ["id"], separator=";", one_header=True, single_file_rows=40)
+    assert_same_rows(written, rows)
+    text = "".join(path.read_text() for path in sorted(tmp_path.glob("*.csv")))
+    assert text.splitlines() == ["id;name", *(f"{number};a" for number in range(count))]
