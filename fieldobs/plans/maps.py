@@ -8,6 +8,7 @@ from fieldobs.operators.statistics import map_points, map_totals, mappable_obser
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs
+from fieldobs.sources.outputs import no_rows
 from fieldobs.sources.per_species import is_among, read_per_species, species_outputs, write_per_species
 from fieldobs.sources.schemas import BIGINT, DOUBLE, TEXT, columns
 from fieldobs.sources.scratch import materialize
@@ -31,33 +32,43 @@ class MapExport:
         self._finished = VersionedTable(spark, f"{root}/finished", _TOTALS)
 
     def finished(self) -> DataFrame:
-        """The totals of the finished species. Deleting a species' output takes it off this list."""
+        """The totals of the finished species. Deleting an output takes its species off this list."""
         present = is_among(slug_folder(), species_outputs(self.spark, self.points_folder))
-        return self._finished.read().where(present | (F.col("points") == 0))
+        intact = present | F.expr("sum(points) OVER (PARTITION BY slug) = 0")
+        return self._finished.read().withColumn("intact", intact).where("intact").drop("intact")
 
     def points(self) -> DataFrame:
         """The points of all finished species."""
         outputs = self._finished.read().agg(F.collect_set(slug_folder())).first()[0]
-        return read_per_species(self.spark, self.points_folder, _POINTS, only=outputs)
+        return read_per_species(self.spark, self.points_folder, _POINTS, outputs)
 
-    def write(self, mappable: DataFrame, totals: DataFrame, *, keep_others: bool) -> None:
+    def begin(self, *, resume: bool) -> None:
+        """Make the table of finished species true again after an earlier run, or drop all that run's outputs."""
+        if self._finished.version:
+            self._finished.replace(self.finished() if resume else no_rows(self.spark, _TOTALS))
+        if not resume and species_outputs(self.spark, self.points_folder):
+            write_per_species(no_rows(self.spark, _POINTS), self.points_folder)
+
+    def add(self, mappable: DataFrame, totals: DataFrame) -> None:
         """Write the outputs of the species in ``totals``, and then record them as finished."""
-        if not keep_others and self._finished.version:
-            self._finished.replace(totals.limit(0))
-        points = map_points(mappable, totals)
-        write_per_species(points, self.points_folder, species_rows="map_total", keep_others=keep_others)
-        others = self._finished.read().join(totals.select("slug"), "slug", "left_anti")
-        self._finished.replace(others.unionByName(totals))
+        write_per_species(map_points(mappable, totals), self.points_folder, species_rows="map_total", keep_others=True)
+        self._finished.append(totals)
 
 
 @job
 def run_map_export(
-    spark: SparkSession, *, observations: str, output: str, resume: bool = False, stop_before: str | None = None
+    spark: SparkSession,
+    *,
+    observations: str,
+    output: str,
+    resume: bool = False,
+    stop_before: str | None = None,
+    points_per_stretch: int = 50_000_000_000,
 ) -> DataFrame:
     """Write each species' summer map points as an output of its own, and return what was done per species.
 
-    To resume is to leave finished outputs untouched ('skipped') and redo the rest ('written'). A long export
-    can be taken in alphabetical stretches, by stopping before a slug and resuming later.
+    A long export goes through the alphabet in stretches, each one pass over the observations, so that a stop costs
+    only the current one. To resume is to leave finished outputs untouched ('skipped') and do the rest ('written').
     """
     export = MapExport(spark, output)
     mappable = mappable_observations(inputs.OBSERVATIONS.read(spark, observations))
@@ -65,13 +76,15 @@ def run_map_export(
     if stop_before is not None:
         totals = totals.where(F.col("slug") < stop_before)
     skipped = export.finished().where(F.lit(resume)).selectExpr("slug", "'skipped' AS action").distinct()
-    species = materialize(
-        totals.join(skipped, "slug", "left").select(*_TOTALS.names, "action").fillna("written", ["action"])
-    )
-    pending = species.where("action = 'written'").drop("action")
-    if not (resume and pending.isEmpty()):
-        export.write(mappable, pending, keep_others=resume)
-    return species
+    actions = materialize(totals.join(skipped, "slug", "left").fillna("written", ["action"]))
+
+    pending = actions.where("action = 'written'").drop("action")
+    stretches = _stretches(pending, points_per_stretch)
+    if stretches or not resume:
+        export.begin(resume=resume)
+    for first, last in stretches:
+        export.add(mappable, pending.where(F.col("slug").between(first, last)))
+    return actions.select(*_TOTALS.names, "action")
 
 
 def species_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +98,13 @@ def species_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_map_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of the summer maps: each species' slug, the total in its title and the points that are drawn."""
     return map_totals(mappable_observations(Dataset(spark, data_dir).observations()))
+
+
+def _stretches(totals: DataFrame, points_per_stretch: int) -> list[tuple[str, str]]:
+    """The first and last slug of each stretch. There is one row per slug here, so the species list bounds the work."""
+    slugs = totals.groupBy("slug").agg(F.sum("points"))
+    stretches, points_so_far = {}, 0
+    for slug, points in sorted(slugs.collect()):
+        stretches.setdefault(points_so_far // points_per_stretch, []).append(slug)
+        points_so_far += points
+    return [(members[0], members[-1]) for members in stretches.values()]

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fieldobs.functions.text import slug_folder
 from fieldobs.sources import filesystem, schemas
 from fieldobs.sources.delimited import read_options, write_options
-from fieldobs.sources.outputs import replacing, writing_tasks
+from fieldobs.sources.outputs import no_rows, replacing, writing_tasks
 
 ROWS_PER_WRITER = 100_000
 
@@ -48,9 +48,9 @@ def is_among(output: Column, outputs: Collection[str]) -> Column:
     return F.array_contains(F.split(F.lit("/".join(outputs)), "/"), output)
 
 
-def read_per_species(
-    spark: SparkSession, path: str, schema: StructType, only: Collection[str] | None = None
-) -> DataFrame:
-    """The rows of all outputs, or of those named in ``only``; the others' files aren't opened."""
+def read_per_species(spark: SparkSession, path: str, schema: StructType, outputs: Collection[str]) -> DataFrame:
+    """The rows of the named outputs; the others' files aren't opened."""
+    if not outputs:
+        return no_rows(spark, schema)
     rows = spark.read.options(**read_options(",")).schema(schemas.columns(schema, species=schemas.TEXT)).csv(path)
-    return (rows if only is None else rows.where(is_among(F.col("species"), only))).drop("species")
+    return rows.where(is_among(F.col("species"), outputs)).drop("species")

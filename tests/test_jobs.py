@@ -159,6 +159,22 @@ def test_a_stopped_map_export_resumes(spark, observations, awkward_data, tmp_pat
     assert files_under(tmp_path) == complete
 
 
+def test_a_map_export_keeps_the_stretches_before_a_stop_and_starts_afresh_unless_resumed(
+    spark, tmp_path, stop_at_commit
+):
+    folder = write_tables(tmp_path, observations=[{"accepted_species": name} for name in "AAABCD"])
+    paths = {**Dataset(spark, folder).paths("observations"), "output": str(tmp_path / "out")}
+    with stop_at_commit(3):
+        maps.run_map_export(spark, **paths, points_per_stretch=2)
+    resumed = maps.run_map_export(spark, **paths, resume=True)
+    assert [action for _, action in rows_of(resumed, "slug", "action")] == ["skipped", "skipped", "written", "written"]
+    assert rows_of(maps.MapExport(spark, paths["output"]).points(), "slug") == [(name,) for name in "AAABCD"]
+
+    maps.run_map_export(spark, **paths, stop_before="B")
+    assert [path.name for path in tmp_path.glob("out/points/species=*")] == ["species=A"]
+    assert rows_of(maps.MapExport(spark, paths["output"]).finished()) == [("A", "A", 3, 3)]
+
+
 def test_a_map_without_points_still_has_its_total(spark, tmp_path):
     folder = write_tables(tmp_path, observations=[{"user_anon": None}, {"accepted_species": "Winter bird", "month": 1}])
     paths = {**Dataset(spark, folder).paths("observations"), "output": str(tmp_path / "out")}
