@@ -103,6 +103,11 @@ def test_an_upload_survives_a_task_that_commits_and_is_run_again(spark, database
     assert rows_of(database.read(), "name", "value") == rows_of(rows)
 
 
+def test_a_table_name_cant_carry_sql(spark):
+    with pytest.raises(ValueError, match="plain identifier"):
+        DatabaseTable(spark, "jdbc:derby:unused", "birds; --")
+
+
 def test_every_copy_of_a_much_repeated_row_gets_its_own_number(spark):
     keyed = with_row_key(spark.range(25_001).selectExpr("'same' AS name"))
     assert rows_of(keyed, "copy_no") == [(number,) for number in range(1, 25_002)]
