@@ -1,16 +1,11 @@
-"""Which species go together, and which squares resemble each other."""
+"""Which species go together, in recordings and in squares."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs.operators.atlas import SQUARE
-from fieldobs.operators.joins import lookup
-from fieldobs.operators.ordering import top_per_group
-from fieldobs.operators.scaling import over_all_cores
 from fieldobs.sources.scratch import materialize
 
-_PAIR = ["n", "e", "other_n", "other_e"]
-
 
 def cooccurrence(held: DataFrame) -> DataFrame:
     """How often each two species share a recording, and by what factor ``lift`` that exceeds chance.
@@ -45,80 +40,12 @@ def cooccurrence(held: DataFrame) -> DataFrame:
 
 
 def square_species_counts(gridded: DataFrame) -> DataFrame:
-    """``count`` per square and species, with the species numbered from 0 in name order as ``species_no``."""
+    """``count`` per square and species. ``species_no`` numbers the species from 0, the least widespread first."""
     counts = materialize(gridded.groupBy(*SQUARE, "accepted_species").count())
-    numbers = counts.agg(F.expr("sort_array(collect_set(accepted_species)) AS names")).selectExpr(
-        "posexplode(names) AS (species_no, accepted_species)"
+    numbers = (
+        counts.groupBy("accepted_species")
+        .count()
+        .agg(F.expr("sort_array(collect_list(struct(count, accepted_species))) AS species"))
+        .selectExpr("posexplode(species.accepted_species) AS (species_no, accepted_species)")
     )
     return counts.join(numbers, "accepted_species")
-
-
-def most_similar_squares(gridded: DataFrame, count: int = 5, *, min_species: int = 5, orderings: int = 2) -> DataFrame:
-    """For each square, ``count`` squares with a very similar set of species, and their exact Jaccard similarity.
-
-    The search is approximate and linear. The squares that share a species are lined up by MinHash, and again by
-    richness, so that similar ones tend to stand close, and each is compared with the ``count`` on either side.
-    That alone finds ``count`` partners for every square that has so many. Each square then also tries its
-    partners' partners (Dong, Charikar and Li 2011).
-    """
-    sets = lookup(
-        square_species_counts(gridded)
-        .groupBy(*SQUARE)
-        .agg(F.collect_list("species_no").alias("species"))
-        .where(f"size(species) >= {min_species}")
-    )
-    partners = materialize(_best(_standing_close(sets, count, orderings), sets, 2 * count))
-    onward = partners.selectExpr("n AS other_n", "e AS other_e", "other_n AS next_n", "other_e AS next_e")
-    second_hand = partners.join(onward, ["other_n", "other_e"]).selectExpr(
-        "n", "e", "next_n AS other_n", "next_e AS other_e"
-    )
-    best = _best(second_hand.union(partners.select(*_PAIR)), sets, count)
-    return best.select("n", "e", "rank", "other_n", "other_e", "jaccard")
-
-
-def _standing_close(sets: DataFrame, count: int, orderings: int) -> DataFrame:
-    """Pairs of squares that share a species and are at most ``count`` places apart in one of its line-ups."""
-
-    def min_hash(salt: int) -> str:
-        return f"array_min(transform(species, other -> hash({salt}, ordering, shared, other)))"
-
-    line_up = "OVER (PARTITION BY shared, ordering ORDER BY richness, first_hash, second_hash, size, n, e)"
-    following = ", ".join(f"lead(struct(n, e), {step}) {line_up}" for step in range(1, count + 1))
-    return (
-        over_all_cores(sets, *SQUARE)
-        .selectExpr("*", "explode(species) AS shared")
-        .selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering")
-        .selectExpr(
-            *SQUARE,
-            "shared",
-            "ordering",
-            "size(species) AS size",
-            "if(ordering % 2 = 0, floor(2 * log2(size(species))), 0) AS richness",
-            f"{min_hash(1)} AS first_hash",
-            f"{min_hash(2)} AS second_hash",
-        )
-        .selectExpr(*SQUARE, f"array({following}) AS following")
-        .selectExpr(*SQUARE, "inline(following) AS (other_n, other_e)")
-        .where("other_n IS NOT NULL")
-    )
-
-
-def _best(pairs: DataFrame, sets: DataFrame, count: int) -> DataFrame:
-    """Score each pair once, offer it to both its squares, and keep every square's ``count`` best."""
-    this, other = "struct(n, e)", "struct(other_n AS n, other_e AS e)"
-    scored = (
-        pairs.where(f"{this} <> {other}")
-        .selectExpr(f"least({this}, {other}) AS a", f"greatest({this}, {other}) AS b")
-        .selectExpr("a.n", "a.e", "b.n AS other_n", "b.e AS other_e")
-        .transform(over_all_cores, *_PAIR)
-        .distinct()
-        .join(sets, SQUARE)
-        .join(sets.selectExpr("n AS other_n", "e AS other_e", "species AS other_species"), ["other_n", "other_e"])
-        .withColumn("common", F.expr("size(array_intersect(species, other_species))"))
-        .selectExpr(
-            "common / (size(species) + size(other_species) - common) AS jaccard",
-            """inline(array(struct(n, e, other_n, other_e),
-                            struct(other_n AS n, other_e AS e, n AS other_n, e AS other_e)))""",
-        )
-    )
-    return top_per_group(scored, SQUARE, [F.desc("jaccard"), "other_n", "other_e"], count)

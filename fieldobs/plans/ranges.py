@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldobs.operators import ranges
-from fieldobs.operators.communities import cooccurrence, most_similar_squares
+from fieldobs.operators.communities import cooccurrence
 from fieldobs.operators.grid import with_grid_square
+from fieldobs.operators.similarity import most_similar_squares
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 
 
@@ -49,5 +50,5 @@ def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each square, five squares with a most similar set of observed species."""
+    """For each square, the five squares with the most similar set of observed species."""
     return most_similar_squares(with_grid_square(Dataset(spark, data_dir).clean()))

@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 
 from fieldobs.operators.participation import reach_estimates, reach_sketches
+from fieldobs.operators.similarity import most_similar_squares
 from fieldobs.operators.statistics import histogram
 from fieldobs.plans.confidence import approx_confidence_quantiles
 from fieldobs.plans.ranges import similar_squares, species_range_size
 from fieldobs.plans.shared_sql import CLEAN, GRIDDED, IN_BOX, PROJECTED, VALID_CONFIDENCE, VALID_DATE
 from fieldobs.plans.statistics import approx_distinct_users
+from tests.building import frame
 from tests.comparing import rows_of, run_sql
 
 
@@ -105,7 +107,7 @@ def test_range_sizes_equal_hulls_around_all_corners(spark, data):
     assert rows_of(species_range_size(spark, data)) == expected
 
 
-def test_similar_squares_are_nearly_the_best_of_all_pairs(spark, data):
+def test_similar_squares_are_the_best_of_all_pairs(spark, data):
     statement = f"""WITH {CLEAN}, {PROJECTED} SELECT n, e, list(DISTINCT accepted_species)
                     FROM clean JOIN projected USING (lat, lon) GROUP BY ALL"""
     sets = {(n, e): set(species) for n, e, species in rows_of(run_sql(statement, data)) if len(species) >= 5}
@@ -119,6 +121,12 @@ def test_similar_squares_are_nearly_the_best_of_all_pairs(spark, data):
         assert jaccard == scores[n, e][other_n, other_e] and rank == len(found[n, e]) + 1
         found[n, e].append((-jaccard, other_n, other_e))
     for square, partners in scores.items():
-        assert found[square] == sorted(set(found[square])) and len(found[square]) == min(5, len(partners))
-    best = sum(sum(sorted(partners.values())[-5:]) for partners in scores.values())
-    assert -sum(partner[0] for partners in found.values() for partner in partners) >= 0.97 * best
+        assert found[square] == sorted(set(found[square]))
+        assert [-partner[0] for partner in found[square]] == sorted(partners.values(), reverse=True)[:5]
+
+
+def test_identical_squares_and_nearly_lone_ones_get_their_partners(spark):
+    sets = {**dict.fromkeys(range(40), "ABCDE"), 50: "VWXYZ", 51: "RSTUV", 60: "KLMNO", 61: "KLMN"}
+    rows = [{"n": n, "accepted_species": name} for n, names in sets.items() for name in names]
+    found = rows_of(most_similar_squares(frame(spark, "gridded_observations", rows)), "n", "jaccard")
+    assert found == [(n, 1) for n in range(40) for _ in range(5)] + [(50, 1 / 9), (51, 1 / 9)]
