@@ -8,8 +8,9 @@ SECONDS_PER_DAY = 86_400
 
 def date_piece(index: int, column: str = "date") -> Column:
     """The number at ``index`` among the '-'-separated pieces, with no calendar check: '2024-13-45' has month 13."""
-    pattern = rf"^(?:[^-]*-){{{index}}}([0-9]{{1,9}})(?:-|\z)"
-    return F.expr(f"cast(get(regexp_extract_all({column}, r'{pattern}', 1), 0) AS INT)")
+    piece = f"get(split({column}, '-'), {index})"
+    is_number = f"length({piece}) BETWEEN 1 AND 9 AND btrim({piece}, '0123456789') = ''"
+    return F.expr(f"if({is_number}, try_cast({piece} AS INT), NULL)")
 
 
 def valid_date(column: str = "date") -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.functions.numbers import double
+from fieldobs.functions.predicates import in_box
 from fieldobs.operators.regions import rings_by_band, with_enclosing_regions
 
 CELL = ["hex_row", "hex_col"]
@@ -74,8 +75,7 @@ class HexGrid:
             self.west + (self.columns + 1) * self.width,
         )
         return (
-            points.where(F.col("lat").between(nearby.lat_min, nearby.lat_max))
-            .where(F.col("lon").between(nearby.lon_min, nearby.lon_max))
+            points.where(in_box(nearby))
             .selectExpr("*", f"explode(array(int({row}), int({row}) + 1)) AS hex_row")
             .where(f"hex_row >= 0 AND hex_row < {self.rows} AND {up} <= {double(self.height / 2 + _EDGE_TOLERANCE)}")
             .selectExpr("*", f"explode(array(int({column}), int({column}) + 1)) AS hex_col")

@@ -53,13 +53,12 @@ def histogram(rows: DataFrame, column: str = "prediction", bins: int = 100) -> D
 
 def monthly_profile(observations: DataFrame) -> DataFrame:
     """Twelve counts per species, all years pooled. Position and confidence don't matter here."""
-    counts = (
+    months = ", ".join(f"struct({month} AS month, count_if(month = {month}) AS count)" for month in range(1, 13))
+    return (
         observations.where("user_anon IS NOT NULL AND accepted_species IS NOT NULL AND month IS NOT NULL")
         .groupBy("accepted_species")
-        .agg(F.expr(f"array({', '.join(f'count_if(month = {month})' for month in range(1, 13))}) AS counts"))
-    )
-    return counts.select("accepted_species", slug().alias("slug"), F.posexplode("counts")).selectExpr(
-        "accepted_species", "slug", "pos + 1 AS month", "col AS count"
+        .agg(slug().alias("slug"), F.expr(f"array({months}) AS months"))
+        .selectExpr("accepted_species", "slug", "inline(months)")
     )
 
 

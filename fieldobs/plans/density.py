@@ -11,7 +11,7 @@ from fieldobs.operators.regions import count_by_region, describe_regions
 from fieldobs.operators.scaling import side_by_side
 from fieldobs.operators.statistics import density_summary, top_names
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
-from fieldobs.plans.job import job
+from fieldobs.plans.job import job, log
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize
@@ -44,7 +44,7 @@ def run_hex_density(
     shapes: bool = False,
 ) -> DataFrame:
     """Store the number of clean observations per hexagon over a region, optionally with shapes cut to its outline."""
-    grid = HexGrid.over(inputs.BOUNDARIES.read(spark, boundaries), region, hexagon_size)
+    grid = _grid(spark, boundaries, region, hexagon_size)
     clean = clean_observations(inputs.OBSERVATIONS.read(spark, observations))
     return write_parquet(clip_cells(grid.count(clean), grid) if shapes else grid.density(clean), output)
 
@@ -61,7 +61,7 @@ def run_density_report(
     top: int = 5,
 ) -> DataFrame:
     """Write the text that goes beside the density map: its key figures and the leading species and users."""
-    grid = HexGrid.over(inputs.BOUNDARIES.read(spark, boundaries), region, hexagon_size)
+    grid = _grid(spark, boundaries, region, hexagon_size)
     clean = clean_observations(inputs.OBSERVATIONS.read(spark, observations))
     parts = density_summary(clean, grid.coverage(clean)), top_names(clean, top)
     figures, leaders = side_by_side(spark, materialize, parts)
@@ -112,6 +112,13 @@ def grid_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_pyramid(Dataset(spark, data_dir).clean())
 
 
+def _grid(spark: SparkSession, boundaries: str, region: str, hexagon_size: float) -> HexGrid:
+    grid = HexGrid.over(inputs.BOUNDARIES.read(spark, boundaries), region, hexagon_size)
+    if not grid.rows:
+        log.warning("%s has no region named %s, so there are no hexagons", boundaries, region)
+    return grid
+
+
 def _report_text(figures: Row, leaders: list[Row]) -> str:
     lines = [
         f"{label}: " + " to ".join("none" if figures[name] is None else format(figures[name], style) for name in names)

@@ -2,12 +2,16 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import wraps
 from typing import ParamSpec, TypeVar
 
+from fieldobs.sources import inputs
+
 log = logging.getLogger("fieldobs")
 
+_READ_PATHS = {*inputs.BY_NAME, "source", "store", "data_dir"}
+
 Arguments = ParamSpec("Arguments")
 Result = TypeVar("Result")
 
@@ -19,6 +23,7 @@ def job(run: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
     def reported(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
         started = time.monotonic()
         try:
+            _check_output_apart(kwargs)
             result = run(*args, **kwargs)
         except Exception as error:
             log.error("%s failed after %.1f s: %s", run.__name__, time.monotonic() - started, error)
@@ -27,3 +32,11 @@ def job(run: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
         return result
 
     return reported
+
+
+def _check_output_apart(arguments: Mapping[str, object]) -> None:
+    """Spark clears an output before it reads, so an input inside the output would be lost."""
+    if output := arguments.get("output"):
+        for name, value in arguments.items():
+            if name in _READ_PATHS and f"{value}/".startswith(f"{str(output).rstrip('/')}/"):
+                raise ValueError(f"The output {output} would replace the input {value}")

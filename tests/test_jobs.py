@@ -80,6 +80,11 @@ def test_a_job_never_replaces_what_is_no_earlier_output(spark, observations, tmp
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_job_never_replaces_its_own_input(spark, observations):
+    with pytest.raises(ValueError, match="would replace the input"):
+        ingest.run_gridding(spark, observations=observations, output=f"{observations}/")
+
+
 @pytest.fixture
 def small_atlas(spark, tmp_path):
     """Three listed squares, of which the first has no document. Five species are heard and expected in each."""

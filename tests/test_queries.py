@@ -8,6 +8,8 @@ import pyarrow as pa
 import pytest
 
 from fieldobs.cli import QUERIES
+from fieldobs.operators import joins
+from tests.building import settings
 from tests.comparing import assert_same_rows, run_sql
 
 DATA = ("sample_data", "awkward_data", "empty_data")
@@ -69,6 +71,16 @@ def test_query_without_sql_copes(results, name, data):
         assert rows > 1
 
 
+@pytest.mark.parametrize(
+    "name", ["ingest_observations", "validate_identifications", "cleaning_funnel", "upsert_recordings"]
+)
+def test_query_equals_its_sql_when_nothing_is_small_and_many_keys_are_hot(spark, awkward_data, monkeypatch, name):
+    for constant, value in {"_HOT_KEY_ROWS": 2, "_SAMPLED_SHARE": 0.3, "_BROADCAST_FILE_BYTES": 0}.items():
+        monkeypatch.setattr(joins, constant, value)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES[name](spark, awkward_data), run_sql(statement_of(name), awkward_data))
+
+
 @pytest.mark.parametrize("other", [{"a": [1.0, 2.0, 2.0]}, {"a": [1.0, 2.001]}, {"a": [1.0, None]}, {"b": [1.0, 2.0]}])
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):

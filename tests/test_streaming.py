@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -35,8 +36,10 @@ class Inbox:
 
     def deliver(self, rows: pa.Table) -> None:
         self.files += 1
-        pq.write_table(rows, self.path / f"{self.files}.parquet")
-        os.utime(self.path / f"{self.files}.parquet", (self.files, self.files))
+        draft = self.path / ".draft"
+        pq.write_table(rows, draft)
+        os.utime(draft, (self.files, self.files))
+        draft.rename(self.path / f"{self.files}.parquet")
 
 
 def in_parts(folder: Path, name: str, order: list[str], parts: int = 4) -> list[pa.Table]:
@@ -149,6 +152,23 @@ def test_deduplication_reads_csv_and_forgets_old_deliveries(spark, tmp_path):
     assert spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").count() == 1
 
 
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    inbox = Inbox(tmp_path, "recordings")
+    paths = {"recordings": str(inbox.path), "output": str(tmp_path / "out")}
+    others = {query.id for query in spark.streams.active}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live_tables.run_stream_outings, spark, **paths, interval="100 milliseconds")
+        while not (started := [query for query in spark.streams.active if query.id not in others]):
+            assert not wait([running], timeout=0.1).done
+        try:
+            for time in ("05:00:00", "05:10:00"):
+                inbox.deliver(arrow_table("recordings", [{"time": time}]))
+                started[0].processAllAvailable()
+        finally:
+            started[0].stop()
+    assert rows_of(running.result(), "user_anon", "recordings") == [("u1", 2)]
+
+
 def test_a_late_recording_joins_outings_that_are_stored_in_different_periods(spark, tmp_path):
     inbox = Inbox(tmp_path, "recordings")
 
