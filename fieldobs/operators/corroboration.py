@@ -89,8 +89,7 @@ def _backed(points: DataFrame, reach: _Reach, crowd: int) -> DataFrame:
     found = []
     for level in range(1, _MOST_SPLITS + 1):
         crowded = lookup(members.groupBy(*_CELL).count().where(f"count > {crowd}").drop("count"))
-        others = members.join(crowded, _CELL, "left_anti").select(*_CELL, F.struct("user_anon", *_AXES).alias("other"))
-        found.append(_any_match(seekers, others, reach.backed_by("other")))
+        found.append(_search(*(rows.join(crowded, _CELL, "left_anti") for rows in (seekers, members)), reach))
         if crowded.isEmpty():
             break
 
@@ -98,7 +97,7 @@ def _backed(points: DataFrame, reach: _Reach, crowd: int) -> DataFrame:
         members = materialize(members.join(crowded, _CELL, "left_semi").withColumns(parts))
         visits = materialize(
             seekers.join(crowded, _CELL, "left_semi")
-            .join(_summaries(members), _CELL)
+            .join(lookup(_summaries(members)), _CELL)
             .where("one.user_anon <> user_anon OR another.user_anon <> user_anon")
             .where(reach.meets_bounds())
             .select(*points.columns, *parts, (reach.backed_by("one") | reach.backed_by("another")).alias("backed"))
@@ -111,10 +110,12 @@ def _backed(points: DataFrame, reach: _Reach, crowd: int) -> DataFrame:
     return reduce(DataFrame.union, found).distinct()
 
 
-def _any_match(seekers: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
+def _search(seekers: DataFrame, members: DataFrame, reach: _Reach) -> DataFrame:
+    """The seekers that a member of their cell backs up. A semi join stops at the first such member."""
+    others = members.select(*_CELL, F.struct("user_anon", *_AXES).alias("other"))
     same_cell = F.expr(" AND ".join(f"{column} = other_{column}" for column in _CELL))
     renamed = others.withColumnsRenamed({column: f"other_{column}" for column in _CELL})
-    return seekers.join(renamed, same_cell & condition, "left_semi").select("sighting")
+    return seekers.join(renamed, same_cell & reach.backed_by("other"), "left_semi").select("sighting")
 
 
 def _summaries(members: DataFrame) -> DataFrame:

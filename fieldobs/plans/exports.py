@@ -20,7 +20,6 @@ DATABASE_SETTINGS = "spark.fieldobs.database."
 # No log file in the working folder, and buffers large enough for bulk inserts.
 _DERBY_SETTINGS = {
     "derby.stream.error.method": "java.io.Writer.nullWriter",
-    "derby.storage.pageCacheSize": "4000",
     "derby.storage.pageSize": "32768",
     "derby.storage.logBufferSize": "1048576",
     "derby.storage.checkpointInterval": "128000000",
@@ -87,9 +86,8 @@ def run_database_upload(
 
     The login comes from the settings spark.fieldobs.database.user and spark.fieldobs.database.password.
     """
-    return _upload(
-        inputs.OBSERVATIONS.read(spark, observations), DatabaseTable(spark, url, table, _login(spark), connections)
-    )
+    target = DatabaseTable(spark, url, table, _login(spark), connections)
+    return _upload(inputs.OBSERVATIONS.read(spark, observations), target)
 
 
 def square_extract(spark: SparkSession, data_dir: str) -> DataFrame:
