@@ -12,14 +12,9 @@ def whole_json(column: str, schema: str) -> Column:
     On its own ``from_json`` ignores whatever follows the first value and returns what it could save of a
     broken one. Parsing the text inside an envelope exposes both faults.
     """
-    envelope = F.from_json(
-        F.expr(f"""'{{"items":[' || {column} || '],"closed":true}}'"""),
-        f"items array<{schema}>, closed boolean, fault string",
-        {**STANDARD_JSON, "columnNameOfCorruptRecord": "fault"},
-    )
-
-    def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.when(parsed["closed"] & parsed["fault"].isNull() & (F.size(items) == 1), items[0])
-
-    return F.transform(F.array(envelope), only_item)[0]
+    envelope = f"""'{{"items":[' || {column} || '],"closed":true}}'"""
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "fault"}
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    parsed = f"from_json({envelope}, 'items array<{schema}>, closed boolean, fault string', map({settings}))"
+    is_whole = "parsed.closed AND parsed.fault IS NULL AND size(parsed.items) = 1"
+    return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, parsed.items[0], NULL))[0]")

@@ -24,7 +24,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.explainMode": "simple",
-        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
