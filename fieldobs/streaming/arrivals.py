@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.observations import FROM_IDENTIFICATION, build_observations
+from fieldobs.plans.job import log
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.delimited import DELIVERY_COLUMNS, read_options
 
@@ -66,3 +67,5 @@ def _run(writer: DataStreamWriter, output: str, interval: str | None) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+    if late := sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        log.warning("%d rows are missing from %s: they came further out of order than allowed", late, output)

@@ -1,7 +1,5 @@
 """Streams that pass rows on: completed into observations, paired with recordings, or freed of copies."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.outputs import read_output, write_parquet
-from fieldobs.sources.schemas import BIGINT, GRIDDED_OBSERVATIONS, TIMESTAMP, columns
+from fieldobs.sources.schemas import BIGINT, GRIDDED_OBSERVATIONS, INT, TEXT, TIMESTAMP, columns
 from fieldobs.streaming.arrivals import (
     append_to_folder,
     confident_arrivals,
@@ -23,7 +21,10 @@ from fieldobs.streaming.arrivals import (
 
 STREAMED_OBSERVATIONS = columns(GRIDDED_OBSERVATIONS, line_no=BIGINT, received_at=TIMESTAMP, recording_line_no=BIGINT)
 
-_END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
+# A tick has a join key that no real row has. All its columns are read from its file, the null ones too: given
+# constants, Catalyst would plan another join for a batch that holds nothing but ticks.
+_TICKS = columns(rec_id=TEXT, salt=INT, received_at=TIMESTAMP, line_no=BIGINT, species=TEXT, user_anon=TEXT)
+_LAST_TICK = "SELECT '' AS rec_id, -1 AS salt, TIMESTAMP '9999-01-01T00:00:00Z' AS received_at"
 
 
 @job
@@ -101,15 +102,15 @@ def run_stream_matching(
     """
     if final and interval:
         raise ValueError("A final run takes what has arrived and ends, so it has no interval")
-    if not final and filesystem.exists(spark, f"{output}/clock"):
+    closed = filesystem.holds_parquet(spark, f"{output}/clock")
+    if closed and not final:
         raise ValueError(f"{output} has had its final run, so it would drop any further rows as late")
-    if final:
-        last_tick = spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME).alias("received_at"))
-        last_tick.write.parquet(f"{output}/clock", mode="append")
+    if final and not closed:
+        spark.sql(_LAST_TICK).write.parquet(f"{output}/clock", mode="append")
     pairs = pair_streams(
         confident_arrivals(spark, identifications, rules.INGEST_CONFIDENCE, files_per_batch=None),
         read_arrivals(spark, inputs.RECORDINGS, recordings),
-        spark.readStream.schema("received_at timestamp").parquet(f"{output}/clock/*.parquet"),
+        spark.readStream.schema(_TICKS).parquet(f"{output}/clock/*.parquet"),
         wait_hours=wait_hours,
         disorder=disorder,
         salts=salts,
@@ -122,17 +123,18 @@ def pair_streams(
 ) -> DataFrame:
     """Left-join two streams on ``rec_id`` within the waiting time, forgetting rows that can no longer match.
 
-    The ticks of ``clock`` join both streams only to move their watermarks. They match nothing and aren't output.
+    The ticks of ``clock`` join both streams only to move their watermarks. They are never output.
     """
 
-    def timed(rows: DataFrame, tick_salt: int) -> DataFrame:
-        ticks = clock.selectExpr("received_at", "'' AS rec_id", f"{tick_salt} AS salt")
-        return rows.unionByName(ticks, allowMissingColumns=True).withWatermark("received_at", disorder)
+    def timed(rows: DataFrame) -> DataFrame:
+        """The state's key must have the same type in every batch, so the salt is declared never to be null."""
+        ticking = rows.union(clock.select(*rows.columns)).withColumn("salt", F.expr("coalesce(salt, -1)"))
+        return ticking.withWatermark("received_at", disorder)
 
     one_salt = f"if(rec_id IS NULL, hash(line_no), pmod(hash(line_no), {salts})) AS salt"
     every_salt = f"explode(sequence(0, {salts - 1})) AS salt"
-    heard = timed(identifications.selectExpr("line_no", "rec_id", "species", "received_at", one_salt), tick_salt=-1)
-    made = timed(recordings.selectExpr("line_no", "rec_id", "user_anon", "received_at", every_salt), tick_salt=-2)
+    heard = timed(identifications.selectExpr("line_no", "rec_id", "species", "received_at", one_salt))
+    made = timed(recordings.selectExpr("line_no", "rec_id", "user_anon", "received_at", every_salt))
     in_time = f"""heard.rec_id = made.rec_id AND heard.salt = made.salt
                   AND made.received_at >= heard.received_at - INTERVAL {wait_hours} HOURS
                   AND made.received_at <= heard.received_at + INTERVAL {wait_hours} HOURS"""

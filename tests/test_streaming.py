@@ -134,6 +134,18 @@ def test_matching_two_streams_over_restarts(spark, awkward_data, tmp_path):
         relays.run_stream_matching(spark, **paths)
 
 
+@pytest.mark.parametrize("recordings", [[], [{"rec_id": "other"}]], ids=["no recordings ever", "no further rows"])
+def test_a_final_run_releases_waiting_rows_even_if_nothing_else_arrives(spark, tmp_path, recordings):
+    heard, made = Inbox(tmp_path, "identifications"), Inbox(tmp_path, "recordings")
+    paths = {"identifications": str(heard.path), "recordings": str(made.path), "output": str(tmp_path / "out")}
+    heard.deliver(arrow_table("identifications", [{}, {"rec_id": ""}, {"rec_id": None}]))
+    if recordings:
+        made.deliver(arrow_table("recordings", recordings))
+    assert relays.run_stream_matching(spark, **paths).isEmpty()
+    released = relays.run_stream_matching(spark, **paths, final=True)
+    assert rows_of(released, "line_no", "recording_line_no", "species") == [(n, None, "Avis una") for n in (1, 2, 3)]
+
+
 def test_the_batch_operators_also_run_on_a_stream(spark, awkward_data, tmp_path):
     data = Dataset(spark, awkward_data)
     arriving = read_arrivals(spark, inputs.IDENTIFICATIONS, *data.paths("identifications").values())
@@ -152,6 +164,17 @@ def test_deduplication_reads_csv_and_forgets_old_deliveries(spark, tmp_path):
     assert spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").count() == 1
 
 
+def test_rows_beyond_the_allowed_disorder_are_reported(spark, tmp_path, caplog):
+    inbox = Inbox(tmp_path, "identifications")
+    paths = {"identifications": str(inbox.path), "output": str(tmp_path / "out")}
+    for minutes_ago in ([0], [59, 61]):
+        rows = [{"received_at": NOON - timedelta(minutes=minutes)} for minutes in minutes_ago]
+        inbox.deliver(arrow_table("identifications", rows))
+        distinct = relays.run_stream_deduplication(spark, **paths)
+    assert distinct.count() == 2
+    assert "1 rows are missing" in caplog.text
+
+
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp_path):
     inbox = Inbox(tmp_path, "recordings")
     paths = {"recordings": str(inbox.path), "output": str(tmp_path / "out")}
