@@ -8,7 +8,6 @@ from itertools import islice
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
 COMPLETION_RECORD = "_finished.json"
 HEADER_FILE = "header.csv"
 
@@ -17,7 +16,7 @@ _OUTPUT_ENTRY = re.compile(
     rf"\.*(part-|\w+=|_SUCCESS|_temporary|spark-staging-|_draft-|{COMPLETION_RECORD}|{HEADER_FILE})"
 )
 
-# So many entries are enough to tell what kind of folder it is.
+# So many entries are enough to tell a folder's format.
 _TELLING_ENTRIES = 50
 
 
@@ -45,7 +44,7 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless a path is free or holds an earlier output, so that a mistyped path can't cost anyone their files."""
-    for name in islice(_entries(spark, path), _TELLING_ENTRIES):
+    for name in _entries(spark, path):
         if not _OUTPUT_ENTRY.match(name):
             raise FileExistsError(f"Not replacing {path}: {name} is no part of an earlier output")
 

@@ -15,7 +15,7 @@ from fieldobs.operators.atlas import Exclude
 from fieldobs.operators.observations import CLEANING_COLUMNS, build_observations
 from fieldobs.plans import atlas, density, exports, full_run, ingest, maps, quality, statistics, taxonomy, updates
 from fieldobs.plans.dataset import ATLAS_INPUTS, OBSERVATION_INPUTS, Dataset
-from fieldobs.plans.incremental import ObservationStore, run_backfill
+from fieldobs.plans.incremental import ObservationStore, run_backfill, run_batch_load
 from fieldobs.plans.maps_sql import SPECIES_MAP_EXPORT
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.versioned import VersionedTable
@@ -134,6 +134,25 @@ def test_species_counts_are_written_commonest_first(spark, observations, tmp_pat
     assert f"{sum(int(count) for _, count in lines)} clean observations" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("run", "query"),
+    [
+        (statistics.run_confidence_histogram, statistics.confidence_histogram),
+        (statistics.run_reach_sketches, statistics.approx_distinct_users),
+    ],
+)
+def test_a_job_on_stored_observations_equals_its_query(spark, awkward_data, observations, tmp_path, run, query):
+    assert_same_rows(run(spark, observations=observations, output=str(tmp_path)), query(spark, awkward_data))
+
+
+def test_hexagons_can_cover_another_region_at_another_size(spark, awkward, observations, tmp_path, caplog):
+    paths = {"observations": observations, **awkward.paths("boundaries"), "output": str(tmp_path)}
+    cells = density.run_hex_density(spark, **paths, region="Overlapia", hexagon_size=4, shapes=True)
+    assert rows_of(cells, "hex_row", "hex_col", "area_share") == [(0, 0, pytest.approx(0.25))]
+    assert density.run_hex_density(spark, **paths, region="Atlantis").isEmpty()
+    assert "no region named Atlantis" in caplog.text
+
+
 def test_monthly_profiles_get_one_file_per_slug_in_month_order(spark, observations, tmp_path):
     (tmp_path / "species=Gone").mkdir()
     profiles = statistics.run_monthly_profiles(spark, observations=observations, output=str(tmp_path))
@@ -282,6 +301,16 @@ def test_a_late_recording_completes_its_identification_and_spares_other_months(s
     assert [path.name for path in tmp_path.glob("store/observations/data/version=2/year=*")] == ["year=2023"]
 
 
+def test_a_repeated_recording_in_a_later_batch_multiplies_its_identifications(spark, tmp_path):
+    for batch, identifications in ((1, [{}, {}]), (2, [])):
+        folder = write_tables(
+            tmp_path / str(batch), recordings=[{}], identifications=identifications, species_list=[{}]
+        )
+        paths = Dataset(spark, folder).paths(*OBSERVATION_INPUTS)
+        summary = run_batch_load(spark, **paths, store=str(tmp_path / "store"), batch=batch)
+    assert rows_of(summary) == [(2024, 6, 4, 0, 2)]
+
+
 def test_extracts_equal_filters_and_a_square_opens_only_its_band(spark, gridded, tmp_path):
     everything = inputs.GRIDDED_OBSERVATIONS.read(spark, gridded)
     assert_same_rows(exports.run_extract_store(spark, gridded_observations=gridded, store=str(tmp_path)), everything)
