@@ -148,7 +148,8 @@ def test_a_job_on_stored_observations_equals_its_query(spark, awkward_data, obse
 def test_hexagons_can_cover_another_region_at_another_size(spark, awkward, observations, tmp_path, caplog):
     paths = {"observations": observations, **awkward.paths("boundaries"), "output": str(tmp_path)}
     cells = density.run_hex_density(spark, **paths, region="Overlapia", hexagon_size=4, shapes=True)
-    assert rows_of(cells, "hex_row", "hex_col", "area_share") == [(0, 0, pytest.approx(0.25))]
+    around_town, at_box_corner = rows_of(cells, "hex_row", "hex_col", "area_share")
+    assert around_town == pytest.approx((0, 0, 1 / 4)) and at_box_corner == pytest.approx((0, 2, 1 / 4 - 1 / 60))
     assert density.run_hex_density(spark, **paths, region="Atlantis").isEmpty()
     assert "no region named Atlantis" in caplog.text
 
