@@ -1,7 +1,5 @@
 """Joins that stay balanced whatever the sizes of their sides, and however many rows share a key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
@@ -16,11 +14,9 @@ _BROADCAST_FILE_BYTES = 4 * 2**20
 _HOT_KEY_ROWS = 20_000
 _SAMPLED_SHARE = 0.01
 
-# Beyond the hottest hundred, a key holds under 1% of the rows and joins in the ordinary way.
-_MOST_HOT_KEYS = 100
-
 # Salts fall into partitions at random, so it takes many of them per partition to fill those evenly.
-_FEWEST_SALTS = 1024
+_ROWS_PER_SALT = 200
+_ENOUGH_SALTS = 1024
 
 
 def join_by_species(rows: DataFrame, species_list: DataFrame, how: str = "inner") -> DataFrame:
@@ -66,7 +62,7 @@ def join_lookup(
     stored = materialize(derived)
     if _measured_bytes(stored) <= _broadcast_threshold(stored):
         return large.join(F.broadcast(stored), key, how)
-    return _salted_join(large, stored, key, how, *_hot_keys(large if keys_from is None else keys_from, stored, key))
+    return _salted_join(large, stored, key, how, _hot_keys(large if keys_from is None else keys_from, stored, key))
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -78,48 +74,47 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner
     """
     if left.isStreaming or _estimated_bytes(right) <= _broadcast_threshold(right):
         return left.join(right, key, how)
-    return _salted_join(left, right, key, how, *_hot_keys(left, right, key))
+    return _salted_join(left, right, key, how, _hot_keys(left, right, key))
 
 
-def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: list, hot_right: list) -> DataFrame:
+def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
     """A hot key's rows each get one salt on the side that has more of them, and every salt on the other side."""
-    if not (hot_left or hot_right):
+    if hot.isEmpty():
         return left.join(right, key, how)
-    salts = max(_FEWEST_SALTS, 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hot = broadcast_if_small(hot)
 
-    def salted(rows: DataFrame, dealt: Sequence, copied: Sequence) -> DataFrame:
+    def salted(rows: DataFrame, dealt: Column) -> DataFrame:
         distinguishing = [name for name in rows.columns if name.endswith("line_no")] or rows.columns
         own_salts = (
-            F.when(_among(key, dealt), F.array(F.pmod(F.hash(*distinguishing), salts)))
-            .when(_among(key, copied), F.expr(f"sequence(0, {salts - 1})"))
-            .otherwise(F.expr("array(0)"))
+            F.when(F.isnull("_salts"), F.expr("array(0)"))
+            .when(dealt, F.array(F.pmod(F.hash(*distinguishing), "_salts")))
+            .otherwise(F.expr("sequence(0, _salts - 1)"))
         )
-        return rows.withColumn("_salt", F.explode(own_salts))
+        marked = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn("_salt", F.explode(own_salts)).drop("_hot_key", "_salts")
 
-    partners = salted(right, hot_right, hot_left).withColumn("_met", F.lit(True))
-    joined = salted(left, hot_left, hot_right).join(partners, [key, "_salt"], how)
+    mostly_left = F.col("_mostly_left")
+    partners = salted(right, ~mostly_left).drop("_mostly_left").withColumn("_met", F.lit(True))
+    joined = salted(left, mostly_left).join(partners, [key, "_salt"], how)
     # A copied left row is known to have partners, so those of its copies that met none mustn't appear.
-    return joined.where(F.col("_met") | ~_among(key, hot_right)).drop("_salt", "_met")
+    return joined.where("_met OR _mostly_left IS NOT FALSE").drop("_salt", "_met", "_mostly_left")
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[list, list]:
-    """The hot keys that have most of their rows on the left, and those that have most on the right."""
+def _hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Every hot key, with the side that has most of its rows and a number of salts in proportion to them."""
     keys = left.selectExpr(key, "1 AS lead").union(right.where(f"{key} IS NOT NULL").selectExpr(key, "-1"))
-    hot = (
+    enough_salts = max(_ENOUGH_SALTS, 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return materialize(
         keys.sample(_SAMPLED_SHARE, seed=0)
         .groupBy(key)
-        .agg(F.count("*").alias("count"), F.sum("lead").alias("lead"))
-        .where(F.col("count") >= _HOT_KEY_ROWS * _SAMPLED_SHARE)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .agg((F.count("*") / _SAMPLED_SHARE).alias("_rows"), (F.sum("lead") >= 0).alias("_mostly_left"))
+        .where(F.col("_rows") >= _HOT_KEY_ROWS)
+        .selectExpr(
+            f"{key} AS _hot_key",
+            "_mostly_left",
+            f"int(least(ceil(_rows / {_ROWS_PER_SALT}), {enough_salts})) AS _salts",
+        )
     )
-    return [row[key] for row in hot if row.lead >= 0], [row[key] for row in hot if row.lead < 0]
-
-
-def _among(key: str, values: Sequence) -> Column:
-    """Whether the key is one of the values, of which null may be one; never null itself."""
-    known = [value for value in values if value is not None]
-    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(known))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
