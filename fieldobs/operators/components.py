@@ -20,7 +20,7 @@ LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``node`` and ``component`` for each end of the links between the texts ``a`` and ``b``.
+    """``node`` and ``component`` for each end of the links between ``a`` and ``b``, texts or numbers.
 
     A component is named after an arbitrary one of its nodes. Link a node to itself to have it appear alone.
     """
@@ -49,11 +49,10 @@ def _components(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
     tasks = math.ceil(links.count() / links_per_task)
     if tasks == 0:
         return links.toDF("node", "component")
-    answers = materialize(
-        links.repartitionByRange(tasks, "a", "b")
-        .selectExpr("a", "b", f"xxhash64({level}, a) AS a_hash", f"xxhash64({level}, b) AS b_hash")
-        .mapInArrow(_merger(), "node string, leader string")
-    )
+    shares = links.repartition(1) if tasks == 1 else links.repartitionByRange(tasks, "a", "b")
+    hashed = shares.selectExpr("a", "b", f"xxhash64({level}, a) AS a_hash", f"xxhash64({level}, b) AS b_hash")
+    node_type = dict(links.dtypes)["a"]
+    answers = materialize(hashed.mapInArrow(_merger(), f"node {node_type}, leader {node_type}"))
     if tasks == 1:
         return answers.selectExpr("node", "leader AS component")
 
