@@ -1,6 +1,6 @@
 """The observation table, one row per species identified in a recording, and its standard subsets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +63,36 @@ def in_breeding_season(
     return observations.where(in_months(months)).where(confidence_at_least(min_confidence))
 
 
+def in_own_breeding_season(
+    observations: DataFrame, species_list: DataFrame, seasons: Mapping[str, Sequence[int]], usual: Sequence[int]
+) -> DataFrame:
+    """Certain observations from the months that their species' ``breedingtime`` stands for, or the ``usual`` ones.
+
+    If the list gives a species several of the times in ``seasons``, the first by name counts.
+    """
+    known = species_list.where(F.col("breedingtime").isin(*seasons))
+    times = known.groupBy("species").agg(F.min("breedingtime").alias("breedingtime"))
+    possible = in_breeding_season(observations, months=sorted(set(usual).union(*seasons.values())))
+    own = (F.when(F.col("breedingtime") == time, in_months(months)) for time, months in seasons.items())
+    return join_by_species(possible, times, "left").where(F.coalesce(*own, in_months(usual)))
+
+
+def relabel(observations: DataFrame, species_list: DataFrame) -> DataFrame:
+    """Give stored observations the names of a revised list, keeping ``old_species`` and ``old_identifier``.
+
+    A species that the list lacks loses its names. Of several entries for one, the first by name counts.
+    """
+    preferred = "min(struct(accepted_species IS NULL, accepted_species, identifier IS NULL, identifier)) AS names"
+    revised = species_list.groupBy("species").agg(F.expr(preferred))
+    old = {"accepted_species": "old_species", "identifier": "old_identifier"}
+    renamed = join_by_species(observations.withColumnsRenamed(old), revised, "left")
+    return renamed.withColumns({name: F.col("names")[name] for name in old}).selectExpr(
+        *observations.columns,
+        *old.values(),
+        "NOT (accepted_species <=> old_species AND identifier <=> old_identifier) AS relabelled",
+    )
+
+
 def breeding_observations(gridded: DataFrame) -> DataFrame:
     """Breeding-season observations of a known taxon in a known square."""
     return in_breeding_season(gridded).where("n IS NOT NULL AND e IS NOT NULL AND identifier IS NOT NULL")

@@ -1,23 +1,40 @@
 """A folder of inputs, and the tables that many queries derive from it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldobs import rules
 from fieldobs.operators import documents
 from fieldobs.operators.activity import species_per_recording
 from fieldobs.operators.grid import with_grid_square
-from fieldobs.operators.observations import breeding_observations, build_observations, clean_observations
-from fieldobs.sources import inputs
+from fieldobs.operators.observations import (
+    CLEANING_COLUMNS,
+    breeding_observations,
+    build_observations,
+    clean_observations,
+)
+from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.scratch import scratch_folder
 
 OBSERVATION_INPUTS = ("recordings", "identifications", "species_list")
 ATLAS_INPUTS = ("atlas_squares", "square_documents", "prediction_documents", "finnish_name_lines")
 
 
+def read_clean(
+    spark: SparkSession, observations: str, confidence: float = rules.CLEAN_CONFIDENCE, further: Sequence[str] = ()
+) -> DataFrame:
+    """The clean observations of a stored table, with the columns that make them so and any ``further`` ones."""
+    stored = inputs.OBSERVATIONS.read(spark, observations, [*CLEANING_COLUMNS, *further])
+    return clean_observations(stored, confidence=confidence)
+
+
 class Dataset:
-    """The inputs in ``folder``, each under its name, as Parquet or in the format it is delivered in."""
+    """The inputs in ``folder``, each under its name, as Parquet or in the format it is delivered in.
+
+    If the folder holds ``observations`` or ``gridded_observations``, analyses start from those and not the exports.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,12 +55,16 @@ class Dataset:
         return f"{self._scratch}/{name}"
 
     def observations(self) -> DataFrame:
+        if self._holds("observations"):
+            return self.table("observations")
         return build_observations(*self.tables(*OBSERVATION_INPUTS))
 
     def clean(self) -> DataFrame:
         return clean_observations(self.observations())
 
     def gridded(self) -> DataFrame:
+        if self._holds("gridded_observations"):
+            return self.table("gridded_observations")
         return with_grid_square(self.observations())
 
     def breeding(self) -> DataFrame:
@@ -56,15 +77,20 @@ class Dataset:
         return documents.usable_squares(documents.parse_square_documents(self.table("square_documents")))
 
     def store_observations(self, columns: Sequence[str]) -> str:
-        """Ingest the columns of the observation table that a job reads, and return their path."""
-        return self._store(self.observations().selectExpr(*columns), "observations")
+        """The path of stored observations. If there are none, the columns that a job reads are ingested first."""
+        return self._stored("observations", self.observations, columns)
 
     def store_gridded(self, columns: Sequence[str]) -> str:
-        """Ingest the columns of the gridded observation table that a job reads, and return their path."""
-        return self._store(self.gridded().selectExpr(*columns), "gridded_observations")
+        """As ``store_observations``, for the gridded observations."""
+        return self._stored("gridded_observations", self.gridded, columns)
+
+    def _holds(self, name: str) -> bool:
+        return filesystem.exists(self.spark, self.paths(name)[name])
 
-    def _store(self, rows: DataFrame, name: str) -> str:
-        rows.write.parquet(self.scratch(name))
+    def _stored(self, name: str, derive: Callable[[], DataFrame], columns: Sequence[str]) -> str:
+        if self._holds(name):
+            return self.paths(name)[name]
+        derive().selectExpr(*columns).write.parquet(self.scratch(name))
         return self.scratch(name)
 
     @cached_property

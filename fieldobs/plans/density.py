@@ -6,11 +6,11 @@ from fieldobs import rules
 from fieldobs.operators.clipping import clip_cells
 from fieldobs.operators.grid import density_pyramid
 from fieldobs.operators.hexagons import CELL, HexGrid
-from fieldobs.operators.observations import CLEANING_COLUMNS, clean_observations
+from fieldobs.operators.observations import CLEANING_COLUMNS
 from fieldobs.operators.regions import count_by_region, describe_regions
 from fieldobs.operators.scaling import side_by_side
 from fieldobs.operators.statistics import density_summary, top_names
-from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
+from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset, read_clean
 from fieldobs.plans.job import job, log
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.outputs import write_parquet
@@ -45,7 +45,7 @@ def run_hex_density(
 ) -> DataFrame:
     """Store the number of clean observations per hexagon over a region, optionally with shapes cut to its outline."""
     grid = _grid(spark, boundaries, region, hexagon_size)
-    clean = clean_observations(inputs.OBSERVATIONS.read(spark, observations))
+    clean = read_clean(spark, observations)
     return write_parquet(clip_cells(grid.count(clean), grid) if shapes else grid.density(clean), output)
 
 
@@ -62,7 +62,7 @@ def run_density_report(
 ) -> DataFrame:
     """Write the text that goes beside the density map: its key figures and the leading species and users."""
     grid = _grid(spark, boundaries, region, hexagon_size)
-    clean = clean_observations(inputs.OBSERVATIONS.read(spark, observations))
+    clean = read_clean(spark, observations)
     parts = density_summary(clean, grid.coverage(clean)), top_names(clean, top)
     figures, leaders = side_by_side(spark, materialize, parts)
     filesystem.write_text(spark, output, _report_text(figures.first(), sorted(leaders.collect())))

@@ -1,6 +1,9 @@
 """Samples for development and for listening."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.operators.sampling import head_sample, listening_sample, random_sample
@@ -8,7 +11,7 @@ from fieldobs.operators.scaling import side_by_side
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs
-from fieldobs.sources.delimited import write_delimited
+from fieldobs.sources.delimited import parse_delimited, without_broken_records, write_delimited
 
 # Each export, and its column of free text.
 _NOTE_COLUMNS = {"recordings": "point_count_loc", "identifications": "feedback"}
@@ -39,6 +42,23 @@ def run_sampling(
     return DataFrame.union(*side_by_side(spark, cut, paths))
 
 
+@job
+def run_csv_sampling(
+    spark: SparkSession,
+    *,
+    source: str,
+    output: str,
+    rows: int = rules.SAMPLE_ROWS,
+    seed: int | None = None,
+    separator: str = ",",
+) -> DataFrame:
+    """Cut the first records of any one CSV, or random ones if a seed is given, with just the columns that it has."""
+    records = without_broken_records(parse_delimited(spark, source, None, separator))
+    draw = head_sample if seed is None else partial(random_sample, seed=seed)
+    sample = draw(records, rows, position="record_no").select("row.*", F.col("record_no").alias("_record_no"))
+    return write_delimited(sample, output, ["_record_no"], separator=separator, omit=["_record_no"])
+
+
 def extract_head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100,000 rows of each export, as they read back from the written samples."""
     data = Dataset(spark, data_dir)

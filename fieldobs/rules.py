@@ -17,13 +17,17 @@ class Box:
 COUNTRY = "Finland"
 NATIONAL_BOX = Box(lat_min=59.719384, lat_max=70.095071, lon_min=19.032174, lon_max=31.587662)
 
+GLOBE = Box(lat_min=-90, lat_max=90, lon_min=-180, lon_max=180)
+
 # Confidence an identification must reach to be stored, exceed to enter statistics, and reach to face the atlas.
 INGEST_CONFIDENCE = 0.7
 CLEAN_CONFIDENCE = 0.9
 ATLAS_CONFIDENCE = 0.95
 
-# May to July.
+# May to July, and the seasons of the species that the species list calls early or late.
 BREEDING_MONTHS = (5, 6, 7)
+EARLY_BREEDING_MONTHS = (3, 4, 5, 6, 7)
+LATE_BREEDING_MONTHS = (6, 7, 8)
 
 # The breeding classes with which the atlas records a species in a square, weakest evidence first.
 RECORDED_CLASSES = ("MY.atlasClassEnumA", "MY.atlasClassEnumB", "MY.atlasClassEnumC", "MY.atlasClassEnumD")

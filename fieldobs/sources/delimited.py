@@ -1,105 +1,176 @@
 """Standard quoted CSV and TSV. What is written here reads back to the same values."""
 
-import math
-from collections.abc import Sequence
+import csv
+import logging
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
+from fieldobs.operators.scaling import evaluated_once
 from fieldobs.sources import filesystem
-from fieldobs.sources.outputs import replacing, writing_tasks
+from fieldobs.sources.csv_records import read_records
+from fieldobs.sources.outputs import replacing
 from fieldobs.sources.scratch import materialize
-from fieldobs.sources.text_files import with_line_no
 
-DELIVERY_COLUMNS = ("line_no", "received_at")
+log = logging.getLogger(__name__)
 
-SINGLE_FILE_ROWS = 100_000
+DELIVERY_COLUMNS = ("line_no", "received_at")
 
 # Spark reads a quoted empty field as null unless null has another spelling. This one is a Unicode non-character.
-_NULL_SPELLING = chr(0xFFFF)
+_NULL_SPELLING = chr(0xFFFE)
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_options(separator: str) -> dict[str, str | bool]:
-    """Fields may span lines, so each file is read by one task: deliver a large export as many files."""
-    return {
-        "sep": separator,
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "nullValue": _NULL_SPELLING,
-        "enforceSchema": False,
-    }
+def read_options(separator: str) -> dict[str, str]:
+    """For Spark's own reader, which gives each file to one task and so suits only files of moderate size."""
+    return {**_parse_options(separator), "header": "true", "multiLine": "true", "enforceSchema": "false"}
 
 
-def write_options(separator: str) -> dict[str, str | bool]:
+def write_options(separator: str) -> dict[str, str]:
     return {
         "sep": separator,
-        "header": True,
+        "header": "true",
         "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": _TIMESTAMP_FORMAT,
         "timeZone": "UTC",
         # On a local disk, leave no checksum files behind: they would make a list unreadable once someone edits it.
         "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": True,
+        "fs.file.impl.disable.cache": "true",
     }
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
-    """Read the columns of ``schema`` by header name from a file, or from a folder of files with one layout.
+def read_header(spark: SparkSession, path: str, separator: str) -> list[str]:
+    """The first line's fields of the file, or of the folder's first file by name."""
+    files = spark.read.text(path).inputFiles()
+    line = filesystem.read_first_line(spark, unquote(min(files))) if files else ""
+    return next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")], delimiter=separator))
 
-    Column order, further columns, and case and spaces in headers ('Scientific name') don't matter. A value
-    that doesn't fit its type becomes null. A missing column is an error, unless it describes the delivery:
-    then ``line_no`` is the row's position and ``received_at`` the time its file was written.
-    """
-    reader = spark.read.options(**read_options(separator))
-    # Spark numbers a nameless column when it infers a layout, but sees a null there when it checks one.
-    headers = [_NULL_SPELLING if name == f"_c{place}" else name for place, name in enumerate(reader.csv(path).columns)]
-    names = {header: header.strip().lower().replace(" ", "_") for header in headers}
-    absent = [name for name in schema.names if name not in names.values()]
-    if missing := [name for name in absent if name not in DELIVERY_COLUMNS]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
-    # Casts know more spellings than the CSV parser does, such as 'nan', 'inf' and 't'.
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    layout = StructType([StructField(header, StringType()) for header in names])
-    wanted = [f"try_cast(`{header}` AS {types[name]}) AS `{name}`" for header, name in names.items() if name in types]
-    rows = reader.schema(layout).csv(path).selectExpr(*wanted)
-    if "received_at" in absent:
-        rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
-    if "line_no" in absent:
-        rows = with_line_no(rows)
-    return rows.select(*schema.names)
+def column_names(header: list[str], path: str, schema: StructType, renames: Mapping[str, str]) -> list[str]:
+    """The names by which a header's columns go here. Raises unless they include those that the schema needs."""
+    names = [renames.get(name, name).strip().lower().replace(" ", "_") for name in header]
+    if missing := [name for name in schema.names if name not in (*names, *DELIVERY_COLUMNS)]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return names
 
 
-def write_delimited(
-    rows: DataFrame,
+def parse_delimited(
+    spark: SparkSession,
     path: str,
-    order: Sequence[str | Column],
-    *,
+    schema: StructType | None,
     separator: str = ",",
-    omit: Sequence[str] = (),
-    one_header: bool = False,
-    single_file_rows: int = SINGLE_FILE_ROWS,
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Every record of a file, or of a folder of files with one layout, however large. Blank lines are no records.
+
+    Gives the ``file``, a ``record_no`` from 1, the typed ``row``, and for a faulty record its ``problem`` and raw
+    ``text``. The problems are 'quoting', 'field_count', 'other_header' and 'bad_value', in that order.
+
+    The first file starts with the header, and others may repeat it. Columns are found by name, after ``renames``;
+    their order, further columns, and case and spaces ('Scientific name') don't matter. A missing column is an
+    error, unless it describes the delivery: then ``line_no`` is the record's number and ``received_at`` the time
+    its file was written. Without a schema, all columns are read as text.
+    """
+    header = read_header(spark, path, separator)
+    if schema is None:
+        names = [name or f"column_{place}" for place, name in enumerate(header, 1)]
+        schema = StructType([StructField(name, StringType()) for name in names])
+    else:
+        names = column_names(header, path, schema, renames or {})
+    types = {names.index(column.name): column.dataType for column in schema if column.name in names}
+    parsed = read_records(spark, path, lambda texts: _typed(texts, header, types, separator))
+    sources = {"line_no": "record_no", "received_at": "written_at"} | {names[at]: f"value_{at}" for at in types}
+    row = F.struct(*(F.col(sources[name]).alias(name) for name in schema.names))
+    return parsed.select("file", "record_no", row.alias("row"), "problem", "text")
+
+
+def without_broken_records(parsed: DataFrame) -> DataFrame:
+    """Raise if a parsed record can't be split into its fields, and report values that didn't fit and became null."""
+    faults = parsed.where("problem IS NOT NULL").groupBy("problem")
+    for problem, count, first in sorted(faults.agg(F.count("*"), F.expr("min(struct(record_no, file))")).collect()):
+        report = f"{count} records have the problem '{problem}', first record {first.record_no} in {first.file}"
+        if problem != "bad_value":
+            raise ValueError(f"{report}; the conversion job can set such records aside")
+        log.warning("%s; those values are read as null", report)
+    return parsed
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType, separator: str = ",", renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rows that ``parse_delimited`` finds, provided that no record is broken."""
+    return without_broken_records(parse_delimited(spark, path, schema, separator, renames)).select("row.*")
+
+
+def write_delimited(
+    rows: DataFrame, path: str, order: Sequence[str | Column], *, separator: str = ",", omit: Sequence[str] = ()
 ) -> DataFrame:
     """Replace the folder ``path`` with the rows in ``order``, and return them as they now read from there.
 
-    Up to ``single_file_rows`` rows make one file, which has its header even if there are none. More are written
-    side by side as consecutive files. Each then has the header, or with ``one_header`` it stands in a first file
-    of its own, so that the files put end to end are one CSV. Columns in ``omit`` only serve the ordering.
+    The files, put end to end in order of name, are one CSV at any size: the header is the first line of the first
+    file, even if there are no rows. Columns in ``omit`` only serve the ordering.
     """
-    spark = rows.sparkSession
-    stored = materialize(rows.withColumn("_tie_break", F.monotonically_increasing_id()))
-    files = min(math.ceil(stored.count() / single_file_rows), writing_tasks(spark))
-    parts = stored.repartitionByRange(files, *order, "_tie_break") if files > 1 else stored.coalesce(1)
-    ordered = parts.sortWithinPartitions(*order).drop("_tie_break", *omit)
-
-    headed = files <= 1 or not one_header
-    replacing(ordered, path).options(**write_options(separator)).csv(path, header=headed)
-    if not headed:
-        filesystem.write_text(spark, f"{path}/{filesystem.HEADER_FILE}", separator.join(ordered.columns) + "\n")
-    reader = spark.read.options(**read_options(separator))
-    return reader.csv(path, ordered.schema, header=headed, lineSep="\n", pathGlobFilter="part-*")
+    spark, schema = rows.sparkSession, rows.drop(*omit).schema
+    body = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    header = spark.range(1, numPartitions=1).selectExpr("bigint(NULL) AS _place")
+    is_header = F.isnull("_place")
+    ordered = body.unionByName(header, allowMissingColumns=True).orderBy(~is_header, *order, "_place")
+    fields = (F.when(is_header, column.name).otherwise(_spelled(column)).alias(column.name) for column in schema)
+    replacing(ordered.select(*fields), path).options(**write_options(separator)).csv(path, header=False)
+    return read_written(spark, path, schema, separator)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
+    """A folder from ``write_delimited`` whose columns are known, read lazily with a task per file."""
+    first, *rest = (f"{path}/{name}" for name in filesystem.names_in(spark, path) if name.startswith("part-"))
+    reader = spark.read.options(**read_options(separator), lineSep="\n").schema(schema)
+    headed = reader.csv(first)
+    return headed.union(reader.csv(rest, header=False)) if rest else headed
+
+
+def _parse_options(separator: str) -> dict[str, str]:
+    return {"sep": separator, "escape": '"', "nullValue": _NULL_SPELLING}
+
+
+def _spelled(column: StructField) -> Column:
+    value = F.col(f"`{column.name.replace('`', '``')}`")
+    is_time = column.dataType == TimestampType()
+    return F.nullif(F.to_csv(F.struct(value), write_options(",")), F.lit("")) if is_time else value.cast("string")
+
+
+def _typed(records: DataFrame, header: list[str], types: Mapping[int, DataType], separator: str) -> DataFrame:
+    """Drop headers, and give the other records a ``problem`` and a ``value_N`` for each wanted place N."""
+    layout = ", ".join([*(f"field_{place} string" for place in range(len(header))), "surplus string"])
+    options = {**_parse_options(separator), "columnNameOfCorruptRecord": "surplus"}
+    fields = [f"fields.field_{place}" for place in range(len(header))]
+    values = {f"value_{place}": _cast(fields[place], kind) for place, kind in types.items()}
+    misfits = [f"{fields[place]} <> '' AND value_{place} IS NULL" for place in types]
+
+    found, expected = F.expr(f"transform(array({', '.join(fields)}), name -> coalesce(name, ''))"), F.lit(header)
+    sign = rf"\x{{{ord(separator):x}}}"
+    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\n{sign}]*+)'
+    problem = (
+        F.when(~F.col("text").rlike(rf"\A{field}(?:{sign}{field})*+\z"), "quoting")
+        .when(F.isnotnull("fields.surplus"), "field_count")
+        .when(F.col("starts_file") & (F.array_sort(found) == F.array_sort(expected)), "other_header")
+        .when(F.expr(" OR ".join(misfits)), "bad_value")
+    )
+    return (
+        evaluated_once(records, fields=F.from_csv("text", layout, options))
+        .where(~F.col("starts_file") | F.isnull("text") | (found != expected))
+        .withColumns(values)
+        .withColumn("problem", problem)
+        .withColumn("text", F.expr("if(problem IS NULL, NULL, text)"))
+        .drop("fields")
+    )
+
+
+def _cast(text: str, kind: DataType) -> Column:
+    """Casts know more spellings than the CSV parser, such as 'nan', 'inf' and 't'. A time without a zone is UTC."""
+    plain = f"try_cast({text} AS {kind.simpleString()})"
+    return F.expr(f"coalesce(try_cast({text} || 'Z' AS TIMESTAMP), {plain})" if kind == TimestampType() else plain)

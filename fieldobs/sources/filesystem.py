@@ -9,12 +9,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMPLETION_RECORD = "_finished.json"
-HEADER_FILE = "header.csv"
 
 # How the names begin that Spark and the jobs leave in a folder that they have written to, or have begun to.
-_OUTPUT_ENTRY = re.compile(
-    rf"\.*(part-|\w+=|_SUCCESS|_temporary|spark-staging-|_draft-|{COMPLETION_RECORD}|{HEADER_FILE})"
-)
+_OUTPUT_ENTRY = re.compile(rf"\.*(part-|\w+=|_SUCCESS|_temporary|spark-staging-|_draft-|{COMPLETION_RECORD})")
 
 # So many entries are enough to tell a folder's format.
 _TELLING_ENTRIES = 50
@@ -58,6 +55,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, which may be compressed in any way that Spark can read."""
+    system, target = _locate(spark, path)
+    java_io, codecs = spark._jvm.java.io, spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(target)
+    stream = codec.createInputStream(system.open(target)) if codec else system.open(target)
+    reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file, creating its folder if needed."""
     write_bytes(spark, path, text.encode())

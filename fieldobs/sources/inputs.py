@@ -1,36 +1,53 @@
 """The inputs of the jobs. Each reads to the same rows from the format it is delivered in and from Parquet."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from fieldobs.sources import filesystem, schemas
-from fieldobs.sources.delimited import read_delimited
+from fieldobs.sources.delimited import column_names, read_delimited, read_header
 from fieldobs.sources.geojson import read_boundaries
+from fieldobs.sources.outputs import no_rows
 from fieldobs.sources.text_files import read_documents, read_lines
 
+RENAME_SETTING = "spark.fieldobs.rename"
+
 
 @dataclass(frozen=True)
 class Input:
-    """One kind of input. A path holds it as it is delivered, unless the path or its files end in '.parquet'."""
+    """One kind of input. A path holds it as it is delivered, unless the path or its files end in '.parquet'.
+
+    It is delivered as delimited text if it has a ``separator``, and otherwise as ``read_delivered`` reads it.
+    """
 
     name: str
     schema: StructType
     delivered_suffix: str = ""
     read_delivered: Callable[[SparkSession, str], DataFrame] | None = None
+    separator: str | None = None
 
     def is_parquet(self, spark: SparkSession, path: str) -> bool:
-        return self.read_delivered is None or filesystem.holds_parquet(spark, path)
+        return not (self.read_delivered or self.separator) or filesystem.holds_parquet(spark, path)
+
+    def read(
+        self, spark: SparkSession, path: str, needed: Sequence[str] = (), renames: Sequence[str] = ()
+    ) -> DataFrame:
+        """The ``needed`` columns, or all, in their declared types. Raises, naming them, if the files lack any.
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        Columns that the files call otherwise are mapped by ``renames``, given as 'old=new', and by those listed with
+        commas in the setting spark.fieldobs.rename.
+        """
+        schema = StructType([self.schema[name] for name in needed]) if needed else self.schema
         try:
             if self.is_parquet(spark, path):
-                return spark.read.schema(self.schema).parquet(path)
-            return self.read_delivered(spark, path).select(*self.schema.names)
+                return _read_parquet(spark, path, schema, column_mapping(spark, renames))
+            if self.separator:
+                return read_delimited(spark, path, schema, self.separator, column_mapping(spark, renames))
+            return self.read_delivered(spark, path).select(*schema.names)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise FileNotFoundError(f"The input {self.name} was not found at {path}") from error
@@ -42,16 +59,39 @@ class Input:
         return f"{stem}.parquet" if filesystem.exists(spark, f"{stem}.parquet") else stem + self.delivered_suffix
 
     def check(self, spark: SparkSession, path: str) -> None:
-        """Raise unless the path exists and has every column. Reading alone fills absent Parquet columns with null."""
-        self.read(spark, path)
-        if self.is_parquet(spark, path):
-            present = spark.read.parquet(path).columns
-            if missing := [name for name in self.schema.names if name not in present]:
-                raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        """Raise unless the path exists and has every column, without reading through its rows."""
+        if self.separator and filesystem.exists(spark, path) and not self.is_parquet(spark, path):
+            column_names(read_header(spark, path, self.separator), path, self.schema, column_mapping(spark))
+        else:
+            self.read(spark, path)
+
+
+def column_mapping(spark: SparkSession, renames: Sequence[str] = ()) -> dict[str, str]:
+    pairs = [pair.split("=") for pair in (*spark.conf.get(RENAME_SETTING, "").split(","), *renames) if pair]
+    if any(len(pair) != 2 for pair in pairs):
+        raise ValueError("A column is renamed by 'old=new'")
+    return dict(pairs)
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str]) -> DataFrame:
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return no_rows(spark, schema)
+        raise
+    stored = {name: name for name in rows.columns if name not in renames}
+    stored |= {new: old for old, new in renames.items() if old in rows.columns}
+    if missing := [name for name in schema.names if name not in stored]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    # Reading a time that was stored without a zone as one with a zone takes it as UTC, which a cast would not.
+    layout = [StructField(c.name, schemas.TIMESTAMP) if c.dataType == TimestampNTZType() else c for c in rows.schema]
+    declared = (f"try_cast(`{stored[c.name]}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+    return spark.read.schema(StructType(layout)).parquet(path).selectExpr(*declared)
 
 
 def _delimited(name: str, schema: StructType, suffix: str, separator: str) -> Input:
-    return Input(name, schema, suffix, partial(read_delimited, schema=schema, separator=separator))
+    return Input(name, schema, suffix, separator=separator)
 
 
 RECORDINGS = _delimited("recordings", schemas.RECORDINGS, ".csv", ",")

@@ -21,7 +21,7 @@ def writing_tasks(spark: SparkSession) -> int:
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` with the rows, and return them as they now read from there."""
     replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -36,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, so that later steps neither repeat nor lose that work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize`` but as Parquet, for large tables of which later steps read only some columns or rows."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

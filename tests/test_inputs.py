@@ -1,21 +1,24 @@
 """Reading the inputs in the formats that they are delivered in, and writing CSV. All file contents are made up."""
 
-import csv
+import logging
 import math
+import shutil
 from datetime import timedelta
 
 import pytest
 
 from fieldobs.cli import QUERIES
+from fieldobs.operators.sampling import head_sample
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.ingest import run_conversion
 from fieldobs.sources import inputs
-from fieldobs.sources.delimited import write_delimited
+from fieldobs.sources.delimited import read_delimited, write_delimited
+from fieldobs.sources.schemas import BIGINT, TEXT, columns
 from fieldobs.sources.text_files import read_lines
 from tests.awkward_data import awkward_tables
 from tests.building import NOON, frame, settings
 from tests.comparing import assert_same_rows, rows_of
-from tests.delivering import deliver
+from tests.delivering import delimited_text, deliver
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +50,68 @@ def test_a_converted_export_keeps_its_line_numbers_and_arrival_time(spark, deliv
     assert set(rows_of(converted.selectExpr("unix_seconds(received_at) AS second"))) == {(int(source.stat().st_mtime),)}
 
 
-def test_ingest_scans_each_csv_once(spark, delivered_data):
-    plan = Dataset(spark, delivered_data).observations()._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan csv") == 3
+def test_a_csv_is_parsed_once_however_often_its_rows_are_used(spark, delivered_data, tmp_path):
+    path = shutil.copy(delivered_data / "identifications.csv", tmp_path / "identifications.csv")
+    rows = inputs.IDENTIFICATIONS.read(spark, str(path))
+    path.write_text("deliberately overwritten, so that reading it again would show")
+    assert rows_of(head_sample(rows, 3), "line_no") == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize(("split_bytes", "line_end"), [(97, "\n"), (1000, "\r\n")])
+def test_one_file_reads_alike_wherever_it_is_split(spark, tmp_path, split_bytes, line_end):
+    notes = ["a", "", None, "a\nb", '"\n"', "\n\n", 'x\r\n1,"like a record"\ny', "long\n" * 60, "\\", " ä, ", "a\r"]
+    rows = [{"id": number, "note": notes[number * 7 % len(notes)]} for number in range(120)]
+    lines = [delimited_text([row]).partition("\n")[2].removesuffix("\n") for row in rows]
+    (tmp_path / "notes.csv").write_bytes(line_end.join(["id,note", *lines[:50], "", *lines[50:]]).encode())
+    small = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, small):
+        found = read_delimited(spark, str(tmp_path), columns(line_no=BIGINT, id=BIGINT, note=TEXT))
+    assert len(found.inputFiles()) > 4
+    assert rows_of(found) == [(row["id"] + 1, *row.values()) for row in rows]
+
+
+@pytest.mark.parametrize(
+    ("lines", "error"),
+    [
+        (['"Avis;1;early'], "names.csv has an unclosed quote"),
+        (['"Avis;1;early', "Avis;2;late", '"Avis;3;late'], "'quoting', first record 2 in .*names.csv"),
+        (["Avis;1"], "'field_count', first record 2"),
+        (["Avis;1;early;"], "'field_count', first record 2"),
+    ],
+)
+def test_a_broken_record_stops_the_read_and_is_named(spark, tmp_path, lines, error):
+    path = tmp_path / "names.csv"
+    path.write_text("\n".join(["species;count;breedingtime", "Avis;0;", *lines, "Avis;9;"]))
+    with pytest.raises(ValueError, match=error):
+        inputs.APP_SPECIES.read(spark, str(path))
+
+
+def test_a_conversion_accounts_for_every_record(spark, tmp_path, caplog):
+    (tmp_path / "names.csv").write_text('species;count;breedingtime\n"a\nb";1;\nc;n/a;\nd;2\ne"e";3;\nf;"";\n')
+    paths = {"source": f"{tmp_path}/names.csv", "output": f"{tmp_path}/sound", "quarantine": f"{tmp_path}/faulty"}
+    with caplog.at_level(logging.INFO, "fieldobs"):
+        stored = run_conversion(spark, name="app_species", **paths)
+    assert rows_of(stored, "record_no", "species", "count") == [(1, "a\nb", 1), (5, "f", None)]
+    assert rows_of(spark.read.parquet(paths["quarantine"]), "record_no", "problem", "text") == [
+        (2, "bad_value", "c;n/a;"),
+        (3, "field_count", "d;2"),
+        (4, "quoting", 'e"e";3;'),
+    ]
+    assert "names.csv: 5 records read, 2 stored, 3 quarantined" in caplog.text
+
+
+def test_columns_may_go_by_other_names(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("species;count;breedingtime;Taxon;identifier\nAvis;1;;Avis una;T.1\n")
+    with settings(spark, {inputs.RENAME_SETTING: "Taxon=accepted_species,unused=other"}):
+        listed = inputs.SPECIES_LIST.read(spark, str(tmp_path / "list.csv"))
+    assert rows_of(listed) == [("Avis", 1, None, "Avis una", "T.1")]
+
+    own, path = frame(spark, "observations", [{}]), str(tmp_path / "foreign.parquet")
+    own.withColumnRenamed("identifier", "id").withColumn("month", own.month.cast("double")).write.parquet(path)
+    found = inputs.OBSERVATIONS.read(spark, path, renames=["id=identifier"])
+    assert found.dtypes == own.dtypes and rows_of(found) == rows_of(own)
+    with pytest.raises(ValueError, match="lacks the columns identifier"):
+        inputs.OBSERVATIONS.read(spark, path)
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
@@ -66,10 +128,11 @@ def test_headers_may_be_spelt_as_titles_and_have_further_columns(spark, tmp_path
     assert rows_of(inputs.TAXONOMY.read(spark, str(path))) == [(1, "Avis una", "Avis prima", "T.1")]
 
 
-def test_a_value_of_the_wrong_type_becomes_null_and_spares_its_row(spark, tmp_path):
+def test_a_value_of_the_wrong_type_becomes_null_and_is_reported(spark, tmp_path, caplog):
     path = tmp_path / "names.csv"
     path.write_text("species;count;breedingtime\nAvis una;many;early\n")
     assert rows_of(inputs.APP_SPECIES.read(spark, str(path))) == [("Avis una", None, "early")]
+    assert "1 records have the problem 'bad_value'" in caplog.text
 
 
 def test_files_from_spreadsheets_and_dataframes_are_understood(spark, tmp_path):
@@ -84,7 +147,7 @@ def test_files_from_spreadsheets_and_dataframes_are_understood(spark, tmp_path):
 def test_files_with_different_layouts_are_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text("species;count;breedingtime\nAvis una;1;early\n")
     (tmp_path / "b.csv").write_text("breedingtime;count;species\nlate;2;Avis altera\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(ValueError, match="other_header.*b.csv"):
         inputs.APP_SPECIES.read(spark, str(tmp_path)).collect()
 
 
@@ -115,20 +178,14 @@ def test_csv_reads_back_to_the_same_values(spark, tmp_path):
     assert_same_rows(inputs.IDENTIFICATIONS.read(spark, str(tmp_path / "out")), rows)
 
 
-@pytest.mark.parametrize(("count", "files"), [(0, 1), (40, 1), (100, 3)])
-def test_csv_is_one_ordered_file_or_consecutive_ones(spark, tmp_path, count, files):
-    rows = spark.range(count).selectExpr("id", "-id AS place").repartition(5)
-    write_delimited(rows, str(tmp_path), ["place"], omit=["place"], single_file_rows=40)
-    contents = [list(csv.reader(path.read_text().splitlines())) for path in sorted(tmp_path.glob("*.csv"))]
-    assert [lines[0] for lines in contents] == [["id"]] * files
-    assert [int(line[0]) for lines in contents for line in lines[1:]] == list(range(count))[::-1]
-
-
-@pytest.mark.parametrize("count", [0, 40, 100])
-def test_csv_files_with_one_header_read_end_to_end_as_one(spark, tmp_path, count):
-    rows = spark.range(count).selectExpr("id", "'a' AS name").repartition(5)
-    write_delimited(spark.range(99), str(tmp_path), ["id"], one_header=True, single_file_rows=40)
-    written = write_delimited(rows, str(tmp_path), ["id"], separator=";", one_header=True, single_file_rows=40)
-    assert_same_rows(written, rows)
-    text = "".join(path.read_text() for path in sorted(tmp_path.glob("*.csv")))
-    assert text.splitlines() == ["id;name", *(f"{number};a" for number in range(count))]
+@pytest.mark.parametrize("count", [0, 10, 250_000])
+def test_csv_has_one_layout_at_every_size_and_reads_back_whole(spark, tmp_path, count):
+    rows = spark.range(count).selectExpr("id", "'a' AS name", "-id AS place").repartition(5)
+    write_delimited(spark.range(99), str(tmp_path), ["id"])
+    written = write_delimited(rows, str(tmp_path), ["place"], separator=";", omit=["place"])
+    files = sorted(tmp_path.glob("*.csv"))
+    assert (len(files) > 1) == (count > 10)
+    lines = "".join(path.read_text() for path in files).splitlines()
+    assert lines == ["id;name", *(f"{number};a" for number in reversed(range(count)))]
+    for found in (written, read_delimited(spark, str(tmp_path), written.schema, ";")):
+        assert sorted(found.where("name = 'a'").toArrow()["id"].to_pylist()) == list(range(count))

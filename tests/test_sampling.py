@@ -7,7 +7,7 @@ import pytest
 
 from fieldobs.operators.sampling import head_sample, listening_sample, random_sample
 from fieldobs.plans.dataset import Dataset
-from fieldobs.plans.samples import run_sampling, stratified_review_sample
+from fieldobs.plans.samples import run_csv_sampling, run_sampling, stratified_review_sample
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 POSITIONS = sorted({-(2**63), 2**63 - 1, *range(-5, 9000, 3), *(7**power for power in range(22))})
@@ -37,6 +37,15 @@ def test_written_samples_are_a_data_folder_of_their_own(spark, awkward_data, tmp
         assert_same_rows(Dataset(spark, tmp_path).table(name), data.table(name).orderBy("line_no").limit(300))
 
 
+def test_any_csv_is_sampled_with_just_its_own_columns(spark, tmp_path):
+    lines = ["Any.Name;size", '"two\nlines";007', *(f"x;{number}" for number in range(20))]
+    (tmp_path / "any.csv").write_text("\n".join(lines))
+    paths = {"source": str(tmp_path / "any.csv"), "output": str(tmp_path / "out"), "separator": ";"}
+    assert run_csv_sampling(spark, **paths, rows=5, seed=1).distinct().count() == 5
+    run_csv_sampling(spark, **paths, rows=2)
+    assert next(tmp_path.glob("out/*.csv")).read_text() == "\n".join([*lines[:3], ""])
+
+
 def test_the_listening_sample_draws_evenly_from_every_stratum(spark, sample_data):
     everything = run_sql(
         """
