@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from fieldobs.sources.scratch import materialize
+from fieldobs.sources.scratch import materialize, store
 
 # The most that is broadcast of a derived table, as measured, and of an input, as packed in its files.
 BROADCAST_BYTES = 64 * 2**20
@@ -45,11 +45,11 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 
 
 def narrowed_to(large: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose key ``other`` lacks, if its keys are few enough to do that without a shuffle."""
-    keys = other.select(key)
-    if _estimated_bytes(keys) > _broadcast_threshold(keys):
+    """The rows whose key ``other`` has, found in one scan and stored. If that would take a shuffle, all rows."""
+    keys = materialize(other.select(key).distinct())
+    if _measured_bytes(keys) > BROADCAST_BYTES:
         return large
-    return large.join(F.broadcast(keys), key, "left_semi")
+    return store(large.join(F.broadcast(keys), key, "left_semi"))
 
 
 def join_lookup(

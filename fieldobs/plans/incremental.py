@@ -16,6 +16,7 @@ from fieldobs.operators.scaling import side_by_side
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs, schemas
+from fieldobs.sources.buckets import DEFAULT_BUCKETS, buckets_of, recording_bucket
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.versioned import VersionedTable
 
@@ -34,12 +35,14 @@ class ObservationStore:
     """Observations stored by year and month, beside the export rows that later batches may still have to meet.
 
     A match, once made, never changes. So a batch only adds files to the months it affects, and the one part
-    that is ever rewritten is that of the observations still waiting for their recording.
+    that is ever rewritten is that of the observations still waiting for their recording. The export rows are kept
+    in buckets by recording, and a batch opens only the buckets that it has rows for.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
+        self.bucket = recording_bucket(spark, root, buckets)
         self.table = VersionedTable(spark, f"{root}/observations", _STORED, ["year", "month", "waiting"])
 
     def observations(self) -> DataFrame:
@@ -83,17 +86,25 @@ class ObservationStore:
     def _archive(self, name: str, rows: DataFrame, batch: int, earlier: Collection[int]) -> DataFrame:
         """Keep a batch's rows, and return them together with those of the finished batches."""
         folder = f"{self.root}/{name}"
-        write_parquet(rows, f"{folder}/batch={batch}")
-        reader = self.spark.read.schema(schemas.columns(rows.schema, batch=schemas.INT)).option("basePath", folder)
+        bucketed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        write_parquet(bucketed, f"{folder}/batch={batch}", "bucket")
+        reader = self.spark.read.schema(schemas.columns(bucketed.schema, batch=schemas.INT)).option("basePath", folder)
         return reader.parquet(*(f"{folder}/batch={number}" for number in (*earlier, batch)))
 
 
 @job
 def run_batch_load(
-    spark: SparkSession, *, recordings: str, identifications: str, species_list: str, store: str, batch: int
+    spark: SparkSession,
+    *,
+    recordings: str,
+    identifications: str,
+    species_list: str,
+    store: str,
+    batch: int,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Add one numbered batch of newly received export rows to an observation store, and sum up its months."""
-    observations = ObservationStore(spark, store)
+    observations = ObservationStore(spark, store, buckets)
     observations.load(
         batch,
         inputs.RECORDINGS.read(spark, recordings),
@@ -112,9 +123,10 @@ def run_backfill(
     species_list: str,
     store: str,
     batch_starts: Sequence[str] = _BATCH_STARTS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Load whole exports into an observation store in batches, a new one starting on each given UTC day of arrival."""
-    observations = ObservationStore(spark, store)
+    observations = ObservationStore(spark, store, buckets)
     exports = inputs.RECORDINGS.read(spark, recordings), inputs.IDENTIFICATIONS.read(spark, identifications)
     names = inputs.SPECIES_LIST.read(spark, species_list)
     days = sorted(date.fromisoformat(day) for day in batch_starts)
@@ -133,13 +145,17 @@ def incremental_observation_load(spark: SparkSession, data_dir: str) -> DataFram
 def _new_observations(made: DataFrame, heard: DataFrame, species_list: DataFrame, batch: int) -> DataFrame:
     """The batch's identifications with any recording or none, and earlier identifications with the batch's recordings.
 
-    The recordings are first narrowed to those asked for, so that a small batch doesn't shuffle them all.
+    The other side is first narrowed to the recordings in question, so that a small batch shuffles little.
     """
     observe = partial(
         build_observations, species_list=species_list, extra=["line_no", "batch"], recording_extra=["batch"]
     )
     is_new = F.col("batch") == batch
-    asked_for = narrowed_to(made, heard.where(is_new), "rec_id")
-    completed = observe(made.where(is_new), heard.where(~is_new)).where("recording_batch IS NOT NULL")
-    added = observe(asked_for, heard.where(is_new)).union(completed)
+
+    def partners(archived: DataFrame, new: DataFrame) -> DataFrame:
+        return narrowed_to(archived.where(F.col("bucket").isin(buckets_of(new))), new, "rec_id")
+
+    completed = observe(made.where(is_new), partners(heard.where(~is_new), made.where(is_new)))
+    added = observe(partners(made, heard.where(is_new)), heard.where(is_new))
+    added = added.union(completed.where("recording_batch IS NOT NULL"))
     return added.withColumn("waiting", F.expr("int(recording_batch IS NULL)"))

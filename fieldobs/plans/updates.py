@@ -1,6 +1,7 @@
 """Keeping stored tables current as new and corrected rows come in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldobs.operators.uploads import (
     RECORDING_FIELDS,
@@ -12,12 +13,16 @@ from fieldobs.operators.uploads import (
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs, schemas
+from fieldobs.sources.buckets import DEFAULT_BUCKETS, recording_bucket
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.versioned import VersionedTable
 
 STORED_RECORDINGS = schemas.columns(
-    **{name: schemas.RECORDINGS[name].dataType for name in RECORDING_FIELDS}, action=schemas.TEXT
+    **{name: schemas.RECORDINGS[name].dataType for name in RECORDING_FIELDS},
+    action=schemas.TEXT,
+    changed_in=schemas.INT,
+    bucket=schemas.INT,
 )
 
 
@@ -31,19 +36,29 @@ def run_upload_parsing(spark: SparkSession, *, upload_lines: str, output: str) -
 
 
 @job
-def run_recording_merge(spark: SparkSession, *, recordings: str, upload_lines: str, store: str) -> DataFrame:
+def run_recording_merge(
+    spark: SparkSession, *, recordings: str, upload_lines: str, store: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge uploaded recordings into the table kept in a store, which starts from the recordings export.
 
-    The earlier table stays current until the merge is complete, so a stopped merge can simply be run again.
-    Bad upload lines go to the store's quarantine, under the version that they missed.
+    Only the buckets that hold a changed recording are read and written. The earlier table stays current until the
+    merge is complete, so a stopped merge can simply be run again. Bad upload lines go to the store's quarantine,
+    under the version that they missed.
     """
-    table = VersionedTable(spark, store, STORED_RECORDINGS)
+    table, bucket = VersionedTable(spark, store, STORED_RECORDINGS, ["bucket"]), recording_bucket(spark, store, buckets)
+
+    def as_stored(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"changed_in": F.lit(table.version + 1), "bucket": bucket})
+
     if not table.version:
-        table.replace(latest_recordings(inputs.RECORDINGS.read(spark, recordings)).selectExpr("*", "'kept' AS action"))
+        exported = latest_recordings(inputs.RECORDINGS.read(spark, recordings))
+        table.replace(as_stored(exported.withColumn("action", F.lit("kept"))))
     parsed = materialize(parse_uploads(inputs.UPLOAD_LINES.read(spark, upload_lines)))
     _set_aside(parsed, f"{store}/quarantine/version={table.version + 1}")
-    table.replace(merge_recordings(table.read(), latest_recordings(parsed.where("problem IS NULL"))))
-    return table.read()
+    changes = latest_recordings(parsed.where("problem IS NULL"))
+    touched = table.partitions_of(as_stored(changes))
+    table.replace(as_stored(merge_recordings(table.read(touched), changes)), partitions=touched)
+    return table.read().selectExpr(*RECORDING_FIELDS, f"if(changed_in = {table.version}, action, 'kept') AS action")
 
 
 def read_recording_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

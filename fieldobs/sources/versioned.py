@@ -7,21 +7,27 @@ time. Earlier versions stay on disk.
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldobs.sources import filesystem
-from fieldobs.sources.delimited import read_options, write_delimited
+from fieldobs.sources.delimited import read_written, write_delimited
 from fieldobs.sources.outputs import no_rows, replacing
 
 Partition = tuple[int | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A partition that appends have scattered over so many folders is written anew with the next change.
+_MOST_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -30,11 +36,18 @@ class _Manifest:
     batch_runs: list[tuple[int, int]]
 
 
-def _runs(numbers: set[int]) -> list[tuple[int, int]]:
-    """The first and last of each run of consecutive numbers, which keeps a long-lived stream's manifest short."""
-    firsts = sorted(number for number in numbers if number - 1 not in numbers)
-    lasts = sorted(number for number in numbers if number + 1 not in numbers)
-    return list(zip(firsts, lasts))
+def _with_batch(runs: list[tuple[int, int]], batch: int | None) -> list[tuple[int, int]]:
+    """Batches are kept as the first and last of each run of numbers, so a long-lived stream's manifest stays short."""
+    if batch is None:
+        return runs
+    first = min([batch, *(start for start, end in runs if end == batch - 1)])
+    last = max([batch, *(end for start, end in runs if start == batch + 1)])
+    return sorted([(first, last), *((start, end) for start, end in runs if end < first or start > last)])
+
+
+def _partition_of(folder: str) -> Partition:
+    values = (name.partition("=")[2] for name in folder.split("/")[1:])
+    return tuple(None if value == _NULL_PARTITION else int(value) for value in values)
 
 
 class VersionedTable:
@@ -56,6 +69,13 @@ class VersionedTable:
         """The numbers of the batches whose changes are in the table."""
         return {batch for first, last in self._manifest.batch_runs for batch in range(first, last + 1)}
 
+    def has_batch(self, batch: int | None) -> bool:
+        return batch is not None and any(first <= batch <= last for first, last in self._manifest.batch_runs)
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that have rows, known without opening any."""
+        return list(dict.fromkeys(map(_partition_of, self._manifest.folders)))
+
     def paths(self, partitions: Collection[Partition] | None = None) -> list[str]:
         """The folders that hold the table, or some of its partitions. Other folders under 'data' are obsolete."""
         return [f"{self.root}/data/{folder}" for folder in self._folders_of(partitions)]
@@ -75,16 +95,18 @@ class VersionedTable:
         self, rows: DataFrame, *, partitions: Collection[Partition] | None = None, batch: int | None = None
     ) -> None:
         """Put ``rows`` in place of ``partitions``, or of the whole table, unless ``batch`` is in the table already."""
-        if batch in self.batches:
+        if self.has_batch(batch):
             return
         version = self.version + 1
-        manifest_path = f"{self.root}/versions/{version:010d}.json"
+        manifest_path = self._manifest_path(version)
         if filesystem.exists(self.spark, manifest_path):
             raise FileExistsError(f"Another writer has changed {self.root} since it was opened")
-        self._write(rows, f"{self.root}/data/version={version}")
         kept = set(self._manifest.folders) - set(self._folders_of(partitions))
-        batches = self.batches if batch is None else self.batches | {batch}
-        manifest = _Manifest(version, sorted(kept) + self._leaves(f"version={version}"), _runs(batches))
+        if scattered := [each for each, times in Counter(map(_partition_of, kept)).items() if times >= _MOST_FOLDERS]:
+            rows, kept = rows.to(self.schema).union(self.read(scattered)), kept - set(self._folders_of(scattered))
+        self._write(rows, f"{self.root}/data/version={version}")
+        folders = sorted(kept) + self._leaves(f"version={version}")
+        manifest = _Manifest(version, folders, _with_batch(self._manifest.batch_runs, batch))
         filesystem.publish_text(self.spark, manifest_path, json.dumps(asdict(manifest), indent=1))
         self._manifest = manifest
 
@@ -98,22 +120,24 @@ class VersionedTable:
             rows = rows.hint("rebalance", *self.partition_by)
         replacing(rows, path).parquet(path, partitionBy=list(self.partition_by) or None)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/versions/{version:010d}.json"
+
     @cached_property
     def _manifest(self) -> _Manifest:
-        names = [name for name in filesystem.names_in(self.spark, f"{self.root}/versions") if name.endswith(".json")]
-        if not names:
-            return _Manifest(version=0, folders=[], batch_runs=[])
-        return _Manifest(**json.loads(filesystem.read_text(self.spark, f"{self.root}/versions/{names[-1]}")))
+        """Versions are numbered without gaps, so the last is found by bisection, without listing them all."""
 
-    def _folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
-        if partitions is None:
-            return self._manifest.folders
-        wanted = {self._partition_path(partition) for partition in partitions}
-        return [folder for folder in self._manifest.folders if folder.partition("/")[2] in wanted]
+        def is_unwritten(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(version))
 
-    def _partition_path(self, partition: Partition) -> str:
-        values = (_NULL_PARTITION if value is None else value for value in partition)
-        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
+        beyond = next(filter(is_unwritten, (2**power for power in count())))
+        if last := bisect_left(range(1, beyond), True, key=is_unwritten):
+            return _Manifest(**json.loads(filesystem.read_text(self.spark, self._manifest_path(last))))
+        return _Manifest(version=0, folders=[], batch_runs=[])
+
+    def _folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
+        wanted = set(self.partitions() if partitions is None else partitions)
+        return [folder for folder in self._manifest.folders if _partition_of(folder) in wanted]
 
     def _leaves(self, version_folder: str) -> list[str]:
         folders = [version_folder]
@@ -131,7 +155,7 @@ class VersionedList(VersionedTable):
     """A list that people read and edit: semicolon CSV sorted by its first column, always replaced as a whole."""
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.options(**read_options(";")).schema(self.schema).csv(paths)
+        return read_written(self.spark, paths[0], self.schema, ";")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         write_delimited(rows.to(self.schema), path, self.schema.names[:1], separator=";")
