@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.operators.grid import busiest_square
+from fieldobs.operators.observations import FROM_IDENTIFICATION
 from fieldobs.operators.occurrences import flatten_occurrences, occurrence_documents
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs, schemas
 from fieldobs.sources.database import DatabaseTable
 from fieldobs.sources.outputs import replacing, write_parquet
-from fieldobs.sources.scratch import materialize, runs_locally
+from fieldobs.sources.scratch import runs_locally
 
 DATABASE_SETTINGS = "spark.fieldobs.database."
 
@@ -38,7 +39,11 @@ def run_extract_store(spark: SparkSession, *, gridded_observations: str, store:
     opens one folder, and Parquet's statistics skip the files and pages of other species and squares. The sort
     is cut into even ranges, which spreads a crowded square or a common species over many files.
     """
-    return _write_extract_store(inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations), store)
+    banded = inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations).selectExpr(
+        "*", f"int(floor(n / {_SQUARES_PER_BAND})) AS band", "monotonically_increasing_id() AS tie"
+    )
+    ordered = banded.orderBy("band", "accepted_species", "n", "e", "tie").drop("tie")
+    return write_parquet(ordered, store, "band").drop("band")
 
 
 @job
@@ -82,7 +87,10 @@ def run_occurrence_export(
 def run_database_upload(
     spark: SparkSession, *, observations: str, url: str, table: str = "observations", connections: int = 8
 ) -> DataFrame:
-    """Add the observations that a database table lacks, so that a repeated or resumed upload adds no row twice.
+    """Bring a database table up to date with the observations, so that no identification is stored twice.
+
+    An identification's rows replace those stored for it before, such as one that still lacked its recording. Only
+    the recording dates that have changed since their last upload are sent.
 
     The login comes from the settings spark.fieldobs.database.user and spark.fieldobs.database.password.
     """
@@ -93,7 +101,7 @@ def run_database_upload(
 def square_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation of the busiest square, fetched from an extract store."""
     data = Dataset(spark, data_dir)
-    _write_extract_store(materialize(data.gridded()), data.scratch("extract_store"))
+    run_extract_store(spark, gridded_observations=data.store_gridded(["*"]), store=data.scratch("extract_store"))
     return run_extract(spark, store=data.scratch("extract_store")).select(
         "n", "e", "rec_id", "result_id", "date", "lat", "lon", "accepted_species", "identifier", "prediction"
     )
@@ -128,16 +136,8 @@ def embedded_database(spark: SparkSession, folder: str) -> str:
     return f"jdbc:derby:{urlparse(folder).path};create=true"
 
 
-def _write_extract_store(gridded: DataFrame, store: str) -> DataFrame:
-    banded = gridded.selectExpr(
-        "*", f"int(floor(n / {_SQUARES_PER_BAND})) AS band", "monotonically_increasing_id() AS tie"
-    )
-    ordered = banded.orderBy("band", "accepted_species", "n", "e", "tie").drop("tie")
-    return write_parquet(ordered, store, "band").drop("band")
-
-
 def _upload(observations: DataFrame, table: DatabaseTable) -> DataFrame:
-    log.info("Added %d rows to %s", table.add_missing(observations), table.name)
+    log.info("Sent %d rows to %s", table.merge(observations, record=FROM_IDENTIFICATION, batch="date"), table.name)
     return table.read()
 
 

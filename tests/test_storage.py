@@ -4,11 +4,11 @@ import math
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from fieldobs.plans.exports import embedded_database
-from fieldobs.sources.database import DatabaseTable, with_row_key
+from fieldobs.sources import versioned
+from fieldobs.sources.database import DatabaseTable, with_copy_no
 from fieldobs.sources.per_species import write_per_species
 from fieldobs.sources.schemas import INT, TEXT, columns
 from fieldobs.sources.scratch import scratch_folder, shared_folder
@@ -38,6 +38,15 @@ def test_a_batch_counts_once(spark, tmp_path):
     assert rows_of(open_table(spark, tmp_path).read()) == [("a", 0), ("a", 1), ("a", 2)]
 
 
+def test_many_appends_are_gathered_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MOST_FOLDERS", 3)
+    for name in "abcdefg":
+        open_table(spark, tmp_path).append(spark.sql(f"SELECT '{name}' AS name, 1 AS year"))
+    table = open_table(spark, tmp_path)
+    assert (table.version, len(table.paths())) == (7, 1)
+    assert rows_of(table.read()) == [(name, 1) for name in "abcdefg"]
+
+
 def test_a_change_that_fails_is_invisible_and_can_be_run_again(spark, tmp_path):
     open_table(spark, tmp_path).replace(spark.createDataFrame([("a", 1)], SCHEMA))
     with pytest.raises(SparkRuntimeException):
@@ -76,29 +85,31 @@ def birds(spark, *rows):
     return spark.createDataFrame(rows, "name string, value double")
 
 
-def test_uploads_add_only_what_is_missing(spark, database):
-    first = [("a", 1.0), ("a", 1.0), ("", None), (None, None), ("long" * 10_000, 2.0)]
-    assert database.add_missing(birds(spark, *first)) == 5
-    assert database.add_missing(birds(spark, *first)) == 0
-    assert database.add_missing(birds(spark, *first, ("a", 1.0), ("b", math.nan))) == 2
-    assert rows_of(database.read(), "name", "value") == rows_of(birds(spark, *first, ("a", 1.0), ("b", None)))
+def merge(database, rows):
+    return database.merge(rows, record=["name"], batch="value")
+
+
+def test_only_changed_batches_are_sent_and_their_records_are_replaced_whole(spark, database):
+    first = [("a", 1.0), ("a", 1.0), ("a", 3.0), ("", None), (None, None), ("long" * 10_000, 2.0)]
+    assert merge(database, birds(spark, *first)) == 6
+    assert merge(database, birds(spark, *first)) == 0
+    assert merge(database, birds(spark, *first[1:])) == 2
+    assert merge(database, birds(spark, ("b", math.nan))) == 1
+    assert rows_of(database.read(), "name", "value") == rows_of(birds(spark, *first[1:], ("b", None)))
 
 
 def test_an_upload_survives_a_task_that_commits_and_is_run_again(spark, database, monkeypatch):
     append, repeats = DatabaseTable._append, []
 
-    def append_after_a_lost_task(self, keyed):
-        if not repeats and not keyed.isEmpty():
-            append(self, keyed.limit(2))
-            with pytest.raises(Py4JJavaError) as failure:
-                append(self, keyed)
-            repeats.append(failure.value)
-            raise failure.value
-        append(self, keyed)
+    def append_with_a_repeated_task(self, rows, table):
+        if not repeats and not rows.isEmpty():
+            repeats.append(table)
+            append(self, rows.limit(2), table)
+        append(self, rows, table)
 
-    monkeypatch.setattr(DatabaseTable, "_append", append_after_a_lost_task)
+    monkeypatch.setattr(DatabaseTable, "_append", append_with_a_repeated_task)
     rows = birds(spark, *((f"bird {number}", 1.0) for number in range(30)))
-    database.add_missing(rows)
+    merge(database, rows)
     assert repeats
     assert rows_of(database.read(), "name", "value") == rows_of(rows)
 
@@ -109,7 +120,7 @@ def test_a_table_name_cant_carry_sql(spark):
 
 
 def test_every_copy_of_a_much_repeated_row_gets_its_own_number(spark):
-    keyed = with_row_key(spark.range(25_001).selectExpr("'same' AS name"))
+    keyed = with_copy_no(spark.range(25_001).selectExpr("'same' AS row_hash"), tasks=3)
     assert rows_of(keyed, "copy_no") == [(number,) for number in range(1, 25_002)]
 
 
