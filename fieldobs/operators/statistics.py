@@ -11,7 +11,6 @@ from fieldobs.functions.predicates import confidence_at_least, in_box, in_months
 from fieldobs.functions.text import slug
 from fieldobs.operators.joins import broadcast_if_small
 from fieldobs.operators.ordering import top_per_group
-from fieldobs.sources.scratch import materialize
 
 
 def count_per_species(clean: DataFrame) -> DataFrame:
@@ -21,10 +20,10 @@ def count_per_species(clean: DataFrame) -> DataFrame:
 def histogram(rows: DataFrame, column: str = "prediction", bins: int = 100) -> DataFrame:
     """Counts in ``bins`` equal bins from the least to the greatest finite value; only the last bin is closed.
 
-    The range is widened by 0.5 each way if all values are equal, and is 0 to 1 if there are none.
+    The range is widened by 0.5 each way if all values are equal, and is 0 to 1 if there are none. One pass finds
+    the range and a second one counts, so a task shuffles at most one row per bin.
     """
-    finite = rows.where(f"abs({column}) < double('Infinity')")
-    values = materialize(finite.groupBy(F.col(column).alias("value")).count())
+    values = rows.where(f"abs({column}) < double('Infinity')").select(F.col(column).alias("value"))
     low, high = values.selectExpr("coalesce(min(value), 0)", "coalesce(max(value), 1)").first()
     if low == high:
         low, high = low - 0.5, high + 0.5
@@ -37,7 +36,7 @@ def histogram(rows: DataFrame, column: str = "prediction", bins: int = 100) -> D
     guess = f"int(least({bins - 1}, floor(try_divide(value - {start}, {width}))))"
     checked = f"""if({edge("guess")} <= value AND value < {edge("guess + 1")}, guess,
                      size(filter(sequence(0, {bins - 1}), i -> {edge("i")} <= value)) - 1)"""
-    filled = values.selectExpr("value", "count", f"{guess} AS guess").selectExpr(f"{checked} AS bin", "count")
+    filled = values.selectExpr("value", f"{guess} AS guess").selectExpr(f"{checked} AS bin", "1L AS count")
     return (
         filled.unionByName(rows.sparkSession.range(bins).selectExpr("int(id) AS bin", "0L AS count"))
         .groupBy("bin")
@@ -102,9 +101,8 @@ def map_totals(mappable: DataFrame) -> DataFrame:
 
 
 def map_points(mappable: DataFrame, totals: DataFrame) -> DataFrame:
-    """The points of the species in the stored ``totals``, each with its map's slug and total."""
-    points = mappable.where("is_point").join(broadcast_if_small(totals), "accepted_species")
-    return points.select("accepted_species", "slug", "lon", "lat", "map_total")
+    """The points of the species in the stored ``totals``, each with all that those say of its species."""
+    return mappable.where("is_point").drop("is_point").join(broadcast_if_small(totals), "accepted_species")
 
 
 def slug_catalog(identifications: DataFrame, species_list: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldobs.functions.text import slug_folder
+from fieldobs.operators.scaling import side_by_side
 from fieldobs.operators.statistics import map_points, map_totals, mappable_observations
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs
 from fieldobs.sources.outputs import no_rows
-from fieldobs.sources.per_species import is_among, read_per_species, species_outputs, write_per_species
+from fieldobs.sources.per_species import read_per_species, species_outputs, write_per_species
 from fieldobs.sources.schemas import BIGINT, DOUBLE, TEXT, columns
-from fieldobs.sources.scratch import materialize
+from fieldobs.sources.scratch import materialize, store
 from fieldobs.sources.versioned import VersionedTable
 
 MAP_COLUMNS = ("user_anon", "accepted_species", "lat", "lon", "month")
@@ -21,38 +21,26 @@ _TOTALS = columns(accepted_species=TEXT, slug=TEXT, map_total=BIGINT, points=BIG
 
 
 class MapExport:
-    """An export's folder: one output per species under 'points', and a table of the finished ones under 'finished'.
+    """An export's folder: one output per slug under 'points', and under 'index' what each is meant to hold.
 
-    A species enters that table only after its output is in place, so an output that isn't in it is half-written.
+    The index is written first. So whenever and however a run stops, counting tells which outputs are complete.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.points_folder = f"{root}/points"
-        self._finished = VersionedTable(spark, f"{root}/finished", _TOTALS)
-
-    def finished(self) -> DataFrame:
-        """The totals of the finished species. Deleting an output takes its species off this list."""
-        present = is_among(slug_folder(), species_outputs(self.spark, self.points_folder))
-        intact = present | F.expr("sum(points) OVER (PARTITION BY slug) = 0")
-        return self._finished.read().withColumn("intact", intact).where("intact").drop("intact")
+        self.index = VersionedTable(spark, f"{root}/index", _TOTALS)
 
     def points(self) -> DataFrame:
-        """The points of all finished species."""
-        outputs = self._finished.read().agg(F.collect_set(slug_folder())).first()[0]
-        return read_per_species(self.spark, self.points_folder, _POINTS, outputs)
+        return read_per_species(self.spark, self.points_folder, _POINTS)
 
-    def begin(self, *, resume: bool) -> None:
-        """Make the table of finished species true again after an earlier run, or drop all that run's outputs."""
-        if self._finished.version:
-            self._finished.replace(self.finished() if resume else no_rows(self.spark, _TOTALS))
-        if not resume and species_outputs(self.spark, self.points_folder):
-            write_per_species(no_rows(self.spark, _POINTS), self.points_folder)
-
-    def add(self, mappable: DataFrame, totals: DataFrame) -> None:
-        """Write the outputs of the species in ``totals``, and then record them as finished."""
-        write_per_species(map_points(mappable, totals), self.points_folder, species_rows="map_total", keep_others=True)
-        self._finished.append(totals)
+    def finished(self) -> DataFrame:
+        """The totals of the species whose points are all there. A line that breaks off lacks its ``map_total``."""
+        if not self.index.version:
+            return self.index.read()
+        found = self.points().groupBy("accepted_species", "map_total").count()
+        counted = self.index.read().join(found, ["accepted_species", "map_total"], "left")
+        return counted.where("coalesce(count, 0) = points").select(*_TOTALS.names)
 
 
 @job
@@ -63,48 +51,51 @@ def run_map_export(
     output: str,
     resume: bool = False,
     stop_before: str | None = None,
-    points_per_stretch: int = 50_000_000_000,
+    stretches: int = 4,
 ) -> DataFrame:
     """Write each species' summer map points as an output of its own, and return what was done per species.
 
-    A long export goes through the alphabet in stretches, each one pass over the observations, so that a stop costs
-    only the current one. To resume is to leave finished outputs untouched ('skipped') and do the rest ('written').
+    The points are split once into stretches of the alphabet that are about equally large, and each is committed on
+    its own. To resume is to leave complete outputs untouched ('skipped') and do the rest ('written').
     """
     export = MapExport(spark, output)
-    mappable = mappable_observations(inputs.OBSERVATIONS.read(spark, observations))
+    mappable = mappable_observations(inputs.OBSERVATIONS.read(spark, observations, MAP_COLUMNS))
     totals = map_totals(mappable)
     if stop_before is not None:
         totals = totals.where(F.col("slug") < stop_before)
-    skipped = export.finished().where(F.lit(resume)).selectExpr("slug", "'skipped' AS action").distinct()
-    actions = materialize(totals.join(skipped, "slug", "left").fillna("written", ["action"]))
-
-    pending = actions.where("action = 'written'").drop("action")
-    stretches = _stretches(pending, points_per_stretch)
-    if stretches or not resume:
-        export.begin(resume=resume)
-    for first, last in stretches:
-        export.add(mappable, pending.where(F.col("slug").between(first, last)))
-    return actions.select(*_TOTALS.names, "action")
+    finished = export.finished() if resume else no_rows(spark, _TOTALS)
+    share_so_far = "sum(points) OVER (ORDER BY slug) / (sum(points) OVER () + 1)"
+    actions = materialize(
+        totals.join(finished.withColumn("finished", F.lit(True)), _TOTALS.names, "left").selectExpr(
+            *_TOTALS.names,
+            "if(bool_and(finished IS TRUE) OVER (PARTITION BY slug), 'skipped', 'written') AS action",
+            f"int({stretches} * {share_so_far}) AS stretch",
+        )
+    )
+
+    pending = actions.where("action = 'written'")
+    due = sorted(pending.agg(F.collect_set("stretch")).first()[0])
+    if not resume and species_outputs(spark, export.points_folder):
+        write_per_species(no_rows(spark, _POINTS), export.points_folder)
+    if due or not resume:
+        export.index.replace(actions)
+        points = store(map_points(mappable, pending), "stretch")
+
+        def write(stretch: int) -> None:
+            own = points.where(F.col("stretch") == stretch).select(*_POINTS.names)
+            write_per_species(own, export.points_folder, species_rows="map_total", keep_others=True)
+
+        side_by_side(spark, write, due)
+    return actions.drop("stretch")
 
 
 def species_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of every species' summer map, with the total shown in the map's title."""
+    """The points of every species' summer map as they read back, with the total shown in the map's title."""
     data = Dataset(spark, data_dir)
-    stored = data.store_observations(MAP_COLUMNS)
-    totals = run_map_export(spark, observations=stored, output=data.scratch("maps"))
-    return map_points(mappable_observations(inputs.OBSERVATIONS.read(spark, stored)), totals)
+    run_map_export(spark, observations=data.store_observations(MAP_COLUMNS), output=data.scratch("maps"))
+    return MapExport(spark, data.scratch("maps")).points()
 
 
 def species_map_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of the summer maps: each species' slug, the total in its title and the points that are drawn."""
     return map_totals(mappable_observations(Dataset(spark, data_dir).observations()))
-
-
-def _stretches(totals: DataFrame, points_per_stretch: int) -> list[tuple[str, str]]:
-    """The first and last slug of each stretch. There is one row per slug here, so the species list bounds the work."""
-    slugs = totals.groupBy("slug").agg(F.sum("points"))
-    stretches, points_so_far = {}, 0
-    for slug, points in sorted(slugs.collect()):
-        stretches.setdefault(points_so_far // points_per_stretch, []).append(slug)
-        points_so_far += points
-    return [(members[0], members[-1]) for members in stretches.values()]

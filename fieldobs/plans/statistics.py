@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.operators import participation, statistics
-from fieldobs.operators.observations import CLEANING_COLUMNS, clean_observations
-from fieldobs.plans.dataset import Dataset
+from fieldobs.operators.observations import CLEANING_COLUMNS
+from fieldobs.plans.dataset import Dataset, read_clean
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
 from fieldobs.sources.outputs import write_parquet
-from fieldobs.sources.per_species import write_per_species
-from fieldobs.sources.scratch import materialize
+from fieldobs.sources.per_species import read_per_species, write_per_species
+
+_PROFILE_COLUMNS = ("user_anon", "accepted_species", "month")
 
 
 @job
@@ -20,7 +21,7 @@ def run_species_counts(
     spark: SparkSession, *, observations: str, output: str, confidence: float = rules.CLEAN_CONFIDENCE
 ) -> DataFrame:
     """Write the number of clean observations of each species as CSV, commonest first, and log their total."""
-    clean = clean_observations(inputs.OBSERVATIONS.read(spark, observations), confidence=confidence)
+    clean = read_clean(spark, observations, confidence)
     counts = write_delimited(statistics.count_per_species(clean), output, [F.desc("count"), "accepted_species"])
     log.info("%d clean observations", counts.selectExpr("coalesce(sum(count), 0)").first()[0])
     return counts
@@ -31,22 +32,22 @@ def run_confidence_histogram(
     spark: SparkSession, *, observations: str, output: str, confidence: float = rules.CLEAN_CONFIDENCE, bins: int = 100
 ) -> DataFrame:
     """Write the distribution of the clean observations' confidence as CSV."""
-    clean = clean_observations(inputs.OBSERVATIONS.read(spark, observations), confidence=confidence)
+    clean = read_clean(spark, observations, confidence)
     return write_delimited(statistics.histogram(clean, bins=bins), output, ["bin"])
 
 
 @job
 def run_monthly_profiles(spark: SparkSession, *, observations: str, output: str) -> DataFrame:
     """Write each species' twelve monthly counts as a CSV of its own."""
-    profiles = materialize(statistics.monthly_profile(inputs.OBSERVATIONS.read(spark, observations)))
+    profiles = statistics.monthly_profile(inputs.OBSERVATIONS.read(spark, observations, _PROFILE_COLUMNS))
     write_per_species(profiles, output, ["month", "accepted_species"])
-    return profiles
+    return read_per_species(spark, output, profiles.schema)
 
 
 @job
 def run_reach_sketches(spark: SparkSession, *, observations: str, output: str) -> DataFrame:
     """Store mergeable sketches of each species' users and recordings per year, and estimate the totals from them."""
-    return _estimate_reach(clean_observations(inputs.OBSERVATIONS.read(spark, observations)), output)
+    return _estimate_reach(read_clean(spark, observations, further=["rec_id", "date", "year"]), output)
 
 
 def species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_species_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every species' observations in each of the twelve months, all years pooled."""
     data = Dataset(spark, data_dir)
-    stored = data.store_observations(["user_anon", "accepted_species", "month"])
+    stored = data.store_observations(_PROFILE_COLUMNS)
     return run_monthly_profiles(spark, observations=stored, output=data.scratch("monthly_profiles"))
 
 

@@ -1,13 +1,13 @@
 """Folders with one CSV output per species, named by its slug. Species that share a slug share an output."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldobs.functions.text import slug_folder
-from fieldobs.sources import filesystem, schemas
+from fieldobs.sources import filesystem
 from fieldobs.sources.delimited import read_options, write_options
 from fieldobs.sources.outputs import no_rows, replacing, writing_tasks
 
@@ -43,14 +43,9 @@ def species_outputs(spark: SparkSession, path: str) -> list[str]:
     return [name.removeprefix(_PREFIX) for name in filesystem.names_in(spark, path) if name.startswith(_PREFIX)]
 
 
-def is_among(output: Column, outputs: Collection[str]) -> Column:
-    """Whether an output's name is one of many, which reach Spark as a single literal."""
-    return F.array_contains(F.split(F.lit("/".join(outputs)), "/"), output)
-
-
-def read_per_species(spark: SparkSession, path: str, schema: StructType, outputs: Collection[str]) -> DataFrame:
-    """The rows of the named outputs; the others' files aren't opened."""
-    if not outputs:
+def read_per_species(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all outputs. What a half-written file lacks reads as null."""
+    if not species_outputs(spark, path):
         return no_rows(spark, schema)
-    rows = spark.read.options(**read_options(",")).schema(schemas.columns(schema, species=schemas.TEXT)).csv(path)
-    return rows.where(is_among(F.col("species"), outputs)).drop("species")
+    reader = spark.read.options(**read_options(",")).schema(schema)
+    return reader.csv(path, enforceSchema=True, lineSep="\n", recursiveFileLookup=True)
