@@ -3,22 +3,23 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from fieldobs.functions.predicates import confidence_at_least
-from fieldobs.operators.observations import FROM_IDENTIFICATION, build_observations
-from fieldobs.plans.job import log
+from fieldobs.operators.joins import narrowed_to
+from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.delimited import DELIVERY_COLUMNS, read_options
 
+# Unless told a number of files, a stream works through a backlog in batches of about this size.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def read_arrivals(
     spark: SparkSession, export: inputs.Input, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An export's files as a stream, oldest first. CSV files must hold all the export's columns, in their order."""
-    reader = spark.readStream.schema(export.schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(export.schema).options(**limit)
     if export.is_parquet(spark, path):
         reader = reader.format("parquet")
     else:
@@ -37,9 +38,13 @@ def confident_arrivals(spark: SparkSession, path: str, min_confidence: float, fi
 
 
 def observe_batch(arrived: DataFrame, recordings: str, species_list: str) -> DataFrame:
-    """A batch's observations. The other two inputs are read afresh, so a running stream sees them grow."""
+    """A batch's observations. The other two inputs are read afresh, so a running stream sees them grow.
+
+    The recordings are first narrowed to those that the batch names, so a small batch never shuffles them all.
+    """
+    made = inputs.RECORDINGS.read(arrived.sparkSession, recordings, ["line_no", *FROM_RECORDING])
     return build_observations(
-        inputs.RECORDINGS.read(arrived.sparkSession, recordings),
+        narrowed_to(made, arrived, "rec_id"),
         arrived,
         inputs.SPECIES_LIST.read(arrived.sparkSession, species_list),
         extra=DELIVERY_COLUMNS,
@@ -47,25 +52,12 @@ def observe_batch(arrived: DataFrame, recordings: str, species_list: str) -> Dat
     )
 
 
-def append_to_folder(rows: DataFrame, output: str, interval: str | None) -> DataFrame:
-    """Append a stream to the Parquet folder 'rows', whose log admits each batch once, and return its contents."""
-    _run(rows.writeStream.format("parquet").option("path", f"{output}/rows"), output, interval)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/rows")
-
-
-def for_each_batch(
-    rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None, mode: str = "append"
-) -> None:
+def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None) -> None:
     """Call ``apply`` with each batch and its number. After a stop, the last batch may come a second time."""
-    _run(rows.writeStream.outputMode(mode).foreachBatch(apply), output, interval)
-
-
-def _run(writer: DataStreamWriter, output: str, interval: str | None) -> None:
+    writer = rows.writeStream.foreachBatch(apply)
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = paced.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if late := sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        log.warning("%d rows are missing from %s: they came further out of order than allowed", late, output)

@@ -40,10 +40,17 @@ ALERTS = columns(
     received_at=TIMESTAMP,
 )
 OUTINGS = columns(
-    user_anon=TEXT, first_at=TIMESTAMP, last_at=TIMESTAMP, recordings=BIGINT, point_counts=BIGINT, period=INT
+    user_anon=TEXT,
+    first_at=TIMESTAMP,
+    last_at=TIMESTAMP,
+    recordings=BIGINT,
+    point_counts=BIGINT,
+    first_period=INT,
+    last_period=INT,
 )
 
-# Outings are stored by the 30-day period, counted from the epoch, in which they begin.
+# Outings are stored by the first and last 30-day period, counted from the epoch, in which a recording could join them.
+_PERIODS = ("first_period", "last_period")
 _PERIOD_SECONDS = 30 * SECONDS_PER_DAY
 
 
@@ -180,22 +187,18 @@ def run_stream_outings(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's field outings, replacing those that late recordings extend or join."""
-    table = VersionedTable(spark, output, OUTINGS, ["period"])
-    gap = f"INTERVAL {rules.SESSION_GAP_SECONDS} SECONDS"
+    table = VersionedTable(spark, output, OUTINGS, _PERIODS)
 
     def merge(arrived: DataFrame, batch: int) -> None:
         new = materialize(_as_stored(outings(arrived)))
-        reach = new.groupBy("user_anon", F.col("period").alias("new_period")).agg(
-            F.expr(f"min(first_at) - {gap} AS since"), F.expr(f"max(last_at) + {gap} AS until")
-        )
-        near = table.read().join(reach, "user_anon").where("last_at >= since AND first_at <= until")
-        touched = table.partitions_of(new.select("period").union(near.select("period")))
+        reached = {period for first, last in table.partitions_of(new) for period in range(first, last + 1)}
+        touched = [(first, last) for first, last in table.partitions() if reached.intersection(range(first, last + 1))]
         merged = merge_outings(_as_spans(new.unionByName(table.read(touched))))
         table.replace(_as_stored(merged), partitions=touched, batch=batch)
 
     arriving = read_arrivals(spark, inputs.RECORDINGS, recordings, files_per_batch)
     for_each_batch(arriving.select("user_anon", "date", "time", "rec_type"), merge, output, interval)
-    return table.read().drop("period")
+    return table.read().drop(*_PERIODS)
 
 
 def stream_daily_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +235,8 @@ def _as_stored(spans: DataFrame) -> DataFrame:
         "timestamp_seconds(first_second) AS first_at",
         "timestamp_seconds(last_second) AS last_at",
         *OUTING_COUNTS,
-        f"int(floor(first_second / {_PERIOD_SECONDS})) AS period",
+        f"int(floor((first_second - {rules.SESSION_GAP_SECONDS}) / {_PERIOD_SECONDS})) AS first_period",
+        f"int(floor((last_second + {rules.SESSION_GAP_SECONDS}) / {_PERIOD_SECONDS})) AS last_period",
     )
 
 

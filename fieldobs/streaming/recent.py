@@ -1,0 +1,81 @@
+"""What a stream remembers of rows that arrived a short while ago, and what it does with those that come too late.
+
+Spark's own watermarks drop a late row unseen. Here each batch is stored with the span of its arrival times, a row
+that is behind its stream's watermark goes to a quarantine, and later batches open only the stored ones that overlap
+the time they ask about. A small note per batch lists those that can still matter; the others are forgotten.
+"""
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fieldobs.plans.job import log
+from fieldobs.sources import filesystem
+from fieldobs.sources.outputs import no_rows, write_parquet
+
+# Times are microseconds since the epoch. These two lie beyond any timestamp.
+EVER_BEFORE, EVER_AFTER = -(2**61), 2**61
+MINUTE = 60 * 10**6
+
+
+@dataclass(frozen=True)
+class Arrived:
+    """The rows of a batch that came in time, and their first and last time of arrival."""
+
+    rows: DataFrame
+    first: int
+    last: int
+
+
+class RecentRows:
+    """One stream's rows as batch number ``batch`` finds them. A batch that is run again finds the same."""
+
+    def __init__(self, spark: SparkSession, output: str, name: str, schema: StructType, batch: int):
+        self.spark, self.schema, self.batch = spark, schema, batch
+        self._folder, self._quarantine = f"{output}/recent/{name}", f"{output}/quarantine/{name}"
+        note = json.loads(filesystem.read_text(spark, self._note_path(batch - 1))) if batch else {}
+        self.watermark: int = note.get("watermark", EVER_BEFORE)
+        self._spans: list[list[int]] = note.get("spans", [])
+
+    @staticmethod
+    def batches_done(spark: SparkSession, output: str, name: str) -> int:
+        return sum(entry.endswith(".json") for entry in filesystem.names_in(spark, f"{output}/recent/{name}/notes"))
+
+    def take(self, rows: DataFrame, disorder: int) -> Arrived:
+        """Remember a batch's rows, set the late ones aside, and move the watermark to ``disorder`` before the last."""
+        is_late = ~arrived_between(self.watermark, EVER_AFTER)
+        late, first, last = rows.agg(
+            F.count_if(is_late), *(bound(F.when(~is_late, F.unix_micros("received_at"))) for bound in (F.min, F.max))
+        ).first()
+        if late:
+            write_parquet(rows.where(is_late), f"{self._quarantine}/batch={self.batch}")
+            log.warning("%d rows came further out of order than allowed and are in %s", late, self._quarantine)
+        if first is None:
+            return Arrived(no_rows(self.spark, self.schema), EVER_AFTER, EVER_BEFORE)
+        stored = write_parquet(rows.where(~is_late).to(self.schema), f"{self._folder}/batch={self.batch}")
+        self._spans.append([self.batch, first, last])
+        self.watermark = max(self.watermark, last - disorder)
+        return Arrived(stored, first, last)
+
+    def between(self, since: int, until: int, *, earlier_only: bool = False) -> DataFrame:
+        """The remembered rows that arrived in a time, ends included."""
+        batches = [batch for batch, first, last in self._spans if first <= until and last >= since]
+        paths = [f"{self._folder}/batch={batch}" for batch in batches if not (earlier_only and batch == self.batch)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).where(arrived_between(since, until))
+
+    def finish_batch(self, forget_before: int) -> None:
+        note = {"watermark": self.watermark, "spans": [span for span in self._spans if span[2] >= forget_before]}
+        filesystem.write_text(self.spark, self._note_path(self.batch), json.dumps(note))
+
+    def _note_path(self, batch: int) -> str:
+        return f"{self._folder}/notes/{batch}.json"
+
+
+def arrived_between(since: int, until: int) -> Column:
+    """False for a row without a time of arrival."""
+    return F.coalesce(F.unix_micros("received_at").between(since, until), F.lit(False))

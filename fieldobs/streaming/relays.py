@@ -1,30 +1,28 @@
 """Streams that pass rows on: completed into observations, paired with recordings, or freed of copies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs import rules
+from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.grid import with_grid_square
+from fieldobs.operators.joins import balanced_join
 from fieldobs.operators.scaling import spread
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job
-from fieldobs.sources import filesystem, inputs
-from fieldobs.sources.outputs import read_output, write_parquet
-from fieldobs.sources.schemas import BIGINT, GRIDDED_OBSERVATIONS, INT, TEXT, TIMESTAMP, columns
-from fieldobs.streaming.arrivals import (
-    append_to_folder,
-    confident_arrivals,
-    for_each_batch,
-    observe_batch,
-    read_arrivals,
-)
+from fieldobs.sources import inputs
+from fieldobs.sources.outputs import no_rows, read_output, write_parquet
+from fieldobs.sources.schemas import BIGINT, GRIDDED_OBSERVATIONS, TEXT, TIMESTAMP, columns
+from fieldobs.streaming.arrivals import confident_arrivals, for_each_batch, observe_batch, read_arrivals
+from fieldobs.streaming.recent import EVER_AFTER, EVER_BEFORE, MINUTE, RecentRows, arrived_between
 
 STREAMED_OBSERVATIONS = columns(GRIDDED_OBSERVATIONS, line_no=BIGINT, received_at=TIMESTAMP, recording_line_no=BIGINT)
+PAIRS = columns(line_no=BIGINT, recording_line_no=BIGINT, rec_id=TEXT, species=TEXT, user_anon=TEXT, lag_seconds=BIGINT)
 
-# A tick has a join key that no real row has. All its columns are read from its file, the null ones too: given
-# constants, Catalyst would plan another join for a batch that holds nothing but ticks.
-_TICKS = columns(rec_id=TEXT, salt=INT, received_at=TIMESTAMP, line_no=BIGINT, species=TEXT, user_anon=TEXT)
-_LAST_TICK = "SELECT '' AS rec_id, -1 AS salt, TIMESTAMP '9999-01-01T00:00:00Z' AS received_at"
+_HEARD = columns(line_no=BIGINT, rec_id=TEXT, species=TEXT, received_at=TIMESTAMP)
+_MADE = columns(line_no=BIGINT, rec_id=TEXT, user_anon=TEXT, received_at=TIMESTAMP)
 
 
 @job
@@ -55,29 +53,29 @@ def run_stream_deduplication(
     *,
     identifications: str,
     output: str,
-    disorder: str = "1 hour",
+    disorder_minutes: int = 60,
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each distinct delivery once: a re-sent line is dropped, a re-scored one is not.
+    """Append each distinct delivery once, as its first line has it: a re-sent line is dropped, a re-scored one is not.
 
     Copies agree in their time of arrival, so a delivery is forgotten once the stream has moved on by more than
-    the disorder allowed in it. Deliveries are aggregated rather than passed through ``dropDuplicates``, which
-    would shuffle every copy to the one task that remembers it.
+    the disorder allowed in it. A row that comes later still goes to the output's quarantine.
     """
-    rows = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications, files_per_batch).drop("line_no")
-    deliveries = (
-        rows.withWatermark("received_at", disorder)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
+    rows = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications, files_per_batch)
+    delivered = rows.drop("line_no").schema
+    delivery = F.struct(*delivered.names)
 
-    def append(new: DataFrame, batch: int) -> None:
-        _write_batch(new, output, batch)
+    def append(arrived: DataFrame, batch: int) -> None:
+        recent = RecentRows(arrived.sparkSession, output, "identifications", rows.schema, batch)
+        new = recent.take(arrived, disorder_minutes * MINUTE)
+        known = recent.between(new.first, new.last, earlier_only=True).select(delivery.alias("delivery")).distinct()
+        firsts = new.rows.groupBy(delivery.alias("delivery")).agg(F.min_by(delivery, "line_no").alias("first"))
+        _write_batch(firsts.join(known, "delivery", "left_anti").select("first.*"), output, batch)
+        recent.finish_batch(forget_before=recent.watermark)
 
-    for_each_batch(deliveries.where("is_new").drop("is_new"), append, output, interval, mode="update")
-    return read_output(spark, f"{output}/rows", rows.schema)
+    for_each_batch(rows, append, output, interval)
+    return read_output(spark, f"{output}/rows", delivered)
 
 
 @job
@@ -88,66 +86,38 @@ def run_stream_matching(
     recordings: str,
     output: str,
     wait_hours: int = 24,
-    disorder: str = "1 hour",
-    salts: int = 4,
+    disorder_minutes: int = 60,
     final: bool = False,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pair confident identifications with recordings that arrive within the waiting time, before or after them.
 
-    An identification left without one is appended alone once both streams have moved past its waiting time.
-    A final run declares that nothing more will come, which releases those still waiting. The identifications
-    of one recording are dealt over as many tasks as there are salts, at the price of as many copies of each
-    waiting recording; that number must stay the same for the life of the output.
+    An identification left without one is appended alone once the recordings have moved past its waiting time.
+    A final run declares that nothing more will come, which releases those still waiting. Each stream keeps its own
+    time, so one may run far ahead of the other. A row that is further behind its own stream than the allowed
+    disorder goes to the output's quarantine.
     """
     if final and interval:
         raise ValueError("A final run takes what has arrived and ends, so it has no interval")
-    closed = filesystem.holds_parquet(spark, f"{output}/clock")
-    if closed and not final:
-        raise ValueError(f"{output} has had its final run, so it would drop any further rows as late")
-    if final and not closed:
-        spark.sql(_LAST_TICK).write.parquet(f"{output}/clock", mode="append")
-    pairs = pair_streams(
-        confident_arrivals(spark, identifications, rules.INGEST_CONFIDENCE, files_per_batch=None),
-        read_arrivals(spark, inputs.RECORDINGS, recordings),
-        spark.readStream.schema(_TICKS).parquet(f"{output}/clock/*.parquet"),
-        wait_hours=wait_hours,
-        disorder=disorder,
-        salts=salts,
-    )
-    return append_to_folder(pairs, output, interval)
-
-
-def pair_streams(
-    identifications: DataFrame, recordings: DataFrame, clock: DataFrame, *, wait_hours: int, disorder: str, salts: int
-) -> DataFrame:
-    """Left-join two streams on ``rec_id`` within the waiting time, forgetting rows that can no longer match.
-
-    The ticks of ``clock`` join both streams only to move their watermarks. They are never output.
-    """
-
-    def timed(rows: DataFrame) -> DataFrame:
-        """The state's key must have the same type in every batch, so the salt is declared never to be null."""
-        ticking = rows.union(clock.select(*rows.columns)).withColumn("salt", F.expr("coalesce(salt, -1)"))
-        return ticking.withWatermark("received_at", disorder)
-
-    one_salt = f"if(rec_id IS NULL, hash(line_no), pmod(hash(line_no), {salts})) AS salt"
-    every_salt = f"explode(sequence(0, {salts - 1})) AS salt"
-    heard = timed(identifications.selectExpr("line_no", "rec_id", "species", "received_at", one_salt))
-    made = timed(recordings.selectExpr("line_no", "rec_id", "user_anon", "received_at", every_salt))
-    in_time = f"""heard.rec_id = made.rec_id AND heard.salt = made.salt
-                  AND made.received_at >= heard.received_at - INTERVAL {wait_hours} HOURS
-                  AND made.received_at <= heard.received_at + INTERVAL {wait_hours} HOURS"""
-    joined = heard.alias("heard").join(made.alias("made"), F.expr(in_time), "left")
-    # Naming both sides keeps Catalyst from moving this filter ahead of the watermark, which needs the ticks.
-    return joined.where("coalesce(heard.line_no, made.line_no) IS NOT NULL").selectExpr(
-        "heard.line_no",
-        "made.line_no AS recording_line_no",
-        "heard.rec_id",
-        "species",
-        "user_anon",
-        "floor((unix_micros(heard.received_at) - unix_micros(made.received_at)) / 1000000) AS lag_seconds",
+    done = RecentRows.batches_done(spark, output, "recordings")
+    if RecentRows(spark, output, "recordings", _MADE, done).watermark == EVER_AFTER:
+        if not final:
+            raise ValueError(f"{output} has had its final run, so it takes no further rows")
+        return read_output(spark, f"{output}/rows", PAIRS)
+
+    heard = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications, files_per_batch)
+    made = read_arrivals(spark, inputs.RECORDINGS, recordings, files_per_batch)
+    both = (
+        heard.where(confidence_at_least(rules.INGEST_CONFIDENCE))
+        .select(F.struct("*").alias("heard"))
+        .unionByName(made.select(F.struct("*").alias("made")), allowMissingColumns=True)
     )
+    match = partial(_match_batch, output=output, wait=wait_hours * 60 * MINUTE, disorder=disorder_minutes * MINUTE)
+    for_each_batch(both, match, output, interval)
+    if final:
+        match(no_rows(spark, both.schema), RecentRows.batches_done(spark, output, "recordings"), final=True)
+    return read_output(spark, f"{output}/rows", PAIRS)
 
 
 def stream_ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +142,36 @@ def stream_match_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _match_batch(arrived: DataFrame, batch: int, *, output: str, wait: int, disorder: int, final: bool = False) -> None:
+    """Append the pairs that have a new row on either side, and the identifications whose wait has just ended."""
+    heard = RecentRows(arrived.sparkSession, output, "identifications", _HEARD, batch)
+    made = RecentRows(arrived.sparkSession, output, "recordings", _MADE, batch)
+    waiting_since = made.watermark - wait
+    new_heard = heard.take(arrived.where("heard IS NOT NULL").select("heard.*"), disorder)
+    new_made = made.take(arrived.where("made IS NOT NULL").select("made.*"), disorder)
+    if final:
+        made.watermark = EVER_AFTER
+
+    def pairs(identifications: DataFrame, recordings: DataFrame) -> DataFrame:
+        partners = recordings.withColumnsRenamed({"line_no": "recording_line_no", "received_at": "recording_at"})
+        lag = F.unix_micros("received_at") - F.unix_micros("recording_at")
+        in_time = balanced_join(identifications, partners, "rec_id").where(F.abs(lag) <= wait)
+        return in_time.withColumn("lag_seconds", F.floor(lag / 10**6)).select(*PAIRS.names)
+
+    of_new = pairs(new_heard.rows, made.between(new_heard.first - wait, new_heard.last + wait))
+    of_earlier = pairs(heard.between(new_made.first - wait, new_made.last + wait, earlier_only=True), new_made.rows)
+
+    due_until = made.watermark - wait - 1
+    due = heard.between(waiting_since, due_until, earlier_only=True)
+    due = due.union(new_heard.rows.where(arrived_between(EVER_BEFORE, due_until)))
+    met = pairs(due, made.between(min(waiting_since, new_heard.first) - wait, due_until + wait))
+    alone = due.join(met.select("line_no").distinct(), "line_no", "left_anti").to(PAIRS)
+    _write_batch(of_new.union(of_earlier).union(alone), output, batch)
+
+    heard.finish_batch(forget_before=made.watermark - wait)
+    made.finish_batch(forget_before=min(heard.watermark - wait, made.watermark - 2 * wait))
+
+
 def _write_batch(rows: DataFrame, output: str, batch: int) -> None:
     """Each batch has a folder of its own, so one that is run again replaces itself."""
     write_parquet(rows, f"{output}/rows/batch={batch}")

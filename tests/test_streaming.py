@@ -18,8 +18,9 @@ from fieldobs.operators.observations import build_observations
 from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
 from fieldobs.sources import inputs
 from fieldobs.streaming import live_tables, live_tables_sql, relays, relays_sql
-from fieldobs.streaming.arrivals import append_to_folder, read_arrivals
-from tests.building import NOON, arrow_table
+from fieldobs.streaming.arrivals import observe_batch, read_arrivals
+from fieldobs.streaming.recent import EVER_AFTER, EVER_BEFORE, RecentRows
+from tests.building import NOON, arrow_table, settings
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.delivering import delimited_text
 
@@ -121,8 +122,6 @@ def test_matching_two_streams_over_restarts(spark, awkward_data, tmp_path):
     deliver(0, 4)
     early = relays.run_stream_matching(spark, **paths)
     assert not early.where("recording_line_no IS NULL").isEmpty()
-    waiting = spark.read.format("statestore").option("joinSide", "left").load(f"{tmp_path}/out/checkpoint")
-    assert set(rows_of(waiting.select("value.received_at"))) == set(rows_of(pa.table({"latest": moments[3:4]})))
 
     deliver(4, 6)
     relays.run_stream_matching(spark, **paths)
@@ -150,29 +149,59 @@ def test_the_batch_operators_also_run_on_a_stream(spark, awkward_data, tmp_path)
     data = Dataset(spark, awkward_data)
     arriving = read_arrivals(spark, inputs.IDENTIFICATIONS, *data.paths("identifications").values())
     gridded = with_grid_square(build_observations(data.table("recordings"), arriving, data.table("species_list")))
-    assert_same_rows(append_to_folder(gridded, str(tmp_path), interval=None), data.gridded())
+    writer = gridded.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.start(f"{tmp_path}/rows").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), data.gridded())
 
 
-def test_deduplication_reads_csv_and_forgets_old_deliveries(spark, tmp_path):
-    rows = [{}, {}, {"prediction": 0.5}, {"received_at": NOON + timedelta(days=2)}]
+def test_deduplication_reads_csv_and_changes_no_value(spark, tmp_path):
+    rows = [{}, {}, {"song_start": -0.0}, {"received_at": NOON + timedelta(days=2)}]
     (tmp_path / "in").mkdir()
     (tmp_path / "in/1.csv").write_text(delimited_text(arrow_table("identifications", rows).to_pylist()))
     distinct = relays.run_stream_deduplication(
         spark, identifications=str(tmp_path / "in"), output=str(tmp_path / "out")
     )
     assert_same_rows(distinct, arrow_table("identifications", rows[1:]).drop_columns("line_no"))
-    assert spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").count() == 1
-
-
-def test_rows_beyond_the_allowed_disorder_are_reported(spark, tmp_path, caplog):
-    inbox = Inbox(tmp_path, "identifications")
-    paths = {"identifications": str(inbox.path), "output": str(tmp_path / "out")}
-    for minutes_ago in ([0], [59, 61]):
-        rows = [{"received_at": NOON - timedelta(minutes=minutes)} for minutes in minutes_ago]
-        inbox.deliver(arrow_table("identifications", rows))
-        distinct = relays.run_stream_deduplication(spark, **paths)
-    assert distinct.count() == 2
-    assert "1 rows are missing" in caplog.text
+    assert {str(value) for (value,) in rows_of(distinct, "song_start")} == {"3.0", "-0.0"}
+
+
+@pytest.mark.parametrize("job", [relays.run_stream_deduplication, relays.run_stream_matching])
+def test_a_row_two_hours_out_of_order_is_quarantined_and_old_batches_are_forgotten(spark, tmp_path, caplog, job):
+    names = ["identifications", "recordings"][: 1 + (job is relays.run_stream_matching)]
+    inboxes = {name: Inbox(tmp_path, name) for name in names}
+    for minutes in ([0], [-60, -120], [5 * 24 * 60]):
+        rows = [{"line_no": at, "rec_id": str(at), "received_at": NOON + timedelta(minutes=at)} for at in minutes]
+        for name, inbox in inboxes.items():
+            inbox.deliver(arrow_table(name, rows))
+    output = tmp_path / "out"
+    passed = job(spark, **{name: str(box.path) for name, box in inboxes.items()}, output=str(output), files_per_batch=1)
+    assert rows_of(passed, "rec_id") == [("-60",), ("0",), ("7200",)]
+    assert "1 rows came further out of order" in caplog.text
+    for name in names:
+        assert rows_of(spark.read.parquet(f"{output}/quarantine/{name}"), "rec_id", "batch") == [("-120", 1)]
+        remembered = RecentRows(spark, str(output), name, inputs.BY_NAME[name].schema, batch=3)
+        assert rows_of(remembered.between(EVER_BEFORE, EVER_AFTER), "rec_id") == [("7200",)]
+
+
+@pytest.mark.parametrize("parts", [(4, 2), (2, 4)], ids=["recordings ahead", "identifications ahead"])
+def test_matching_gives_the_same_rows_in_limited_batches(spark, awkward_data, tmp_path, parts):
+    paths = {"output": str(tmp_path / "out")}
+    for name, count in zip(("identifications", "recordings"), parts):
+        inbox = Inbox(tmp_path, name)
+        paths[name] = str(inbox.path)
+        for part in in_parts(awkward_data, name, ["received_at", "line_no"], count):
+            inbox.deliver(part)
+    matched = relays.run_stream_matching(spark, **paths, files_per_batch=1, final=True)
+    assert_same_rows(matched, run_sql(relays_sql.STREAM_MATCH_RECORDINGS, awkward_data))
+
+
+def test_a_small_batch_shuffles_only_its_own_recordings(spark, sample_data):
+    data = Dataset(spark, sample_data)
+    batch = spark.createDataFrame(data.table("identifications").limit(10).toArrow())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        observations = observe_batch(batch, **data.paths(*COMPLETE))
+    joined = [path for path in observations.inputFiles() if "species_list" not in path]
+    assert 0 < spark.read.parquet(*joined).count() <= 20
 
 
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp_path):
@@ -206,3 +235,14 @@ def test_a_late_recording_joins_outings_that_are_stored_in_different_periods(spa
     before, after = "1970-01-30 23:35:00", "1970-01-31 00:35:00"
     assert outings_after(before, after) == [(before, before, 1), (after, after, 1)]
     assert outings_after("1970-01-31 00:05:00") == [(before, after, 3)]
+
+
+def test_a_batch_opens_only_the_outings_within_its_reach(spark, tmp_path):
+    inbox = Inbox(tmp_path, "recordings")
+    paths = {"recordings": str(inbox.path), "output": str(tmp_path / "out")}
+    inbox.deliver(arrow_table("recordings", [{"date": "2020-01-01"}]))
+    live_tables.run_stream_outings(spark, **paths)
+    for path in tmp_path.glob("out/data/**/*.parquet"):
+        path.write_text("deliberately corrupted, so that opening it would fail")
+    inbox.deliver(arrow_table("recordings", [{"date": "2024-01-01"}]))
+    assert len(live_tables.run_stream_outings(spark, **paths).inputFiles()) == 2
