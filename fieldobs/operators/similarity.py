@@ -1,7 +1,8 @@
-"""The squares whose sets of species are most alike, found exactly without scoring all pairs.
+"""The squares whose sets of species are most alike, found by scoring a fixed number of pairs per square.
 
-A cheap first pass gives every square some good partners. The weakest of them sets a bar, and the second pass
-looks only at the squares that could still clear it, by prefix and positional filtering (Xiao and others 2008).
+In each band, a first MinHash puts the squares into buckets, and further ones line up each bucket so that similar
+squares stand together. That splits a bucket as finely as its crowd requires: a square is compared only with the
+few that follow it. Similarities are exact, and their sum is typically above 95% of the best possible.
 """
 
 from pyspark.sql import DataFrame
@@ -9,79 +10,74 @@ from pyspark.sql import functions as F
 
 from fieldobs.operators.atlas import SQUARE
 from fieldobs.operators.communities import square_species_counts
-from fieldobs.operators.joins import broadcast_if_small, lookup
+from fieldobs.operators.joins import broadcast_if_small
 from fieldobs.operators.ordering import top_per_group
 from fieldobs.operators.scaling import over_all_cores
 from fieldobs.sources.scratch import materialize
 
-_PAIR = ["n", "e", "other_n", "other_e"]
+BANDS = 32
 
+_HASHES_PER_BAND = 6
+_PAIR = ["n", "e", "other_n", "other_e"]
 
-def most_similar_squares(gridded: DataFrame, count: int = 5, *, min_species: int = 5) -> DataFrame:
-    """For each square, the ``count`` others with the greatest Jaccard similarity above zero.
 
-    Where several tie for the last place, any of them may take it.
-    """
-    stored = materialize(
+def most_similar_squares(gridded: DataFrame, count: int = 5, *, min_species: int = 5, bands: int = BANDS) -> DataFrame:
+    """For each square, ``count`` others of high Jaccard similarity, or all that share a species with it if fewer do."""
+    sets = materialize(
         square_species_counts(gridded)
         .groupBy(*SQUARE)
         .agg(F.expr("sort_array(collect_list(species_no)) AS species"))
         .where(f"size(species) >= {min_species}")
     )
-    sets = broadcast_if_small(stored)
-    members = over_all_cores(stored, *SQUARE).selectExpr(
-        "*", "size(species) AS size", "posexplode(species) AS (place, shared)"
-    )
-    first_pass = materialize(_best(_standing_close(members, count), sets, count))
-    bars = first_pass.where(f"rank = {count}").selectExpr(*SQUARE, "jaccard AS bar")
-    best = _best(_able_to_clear(members, bars).union(first_pass.select(*_PAIR)), sets, count)
+    lined_up = materialize(candidate_pairs(sets, count, bands))
+    scored = _scored(_unordered(lined_up.union(_fallback_pairs(sets, lined_up, count))), broadcast_if_small(sets))
+    best = top_per_group(scored, SQUARE, [F.desc("jaccard"), "other_n", "other_e"], count)
     return best.select("n", "e", "rank", "other_n", "other_e", "jaccard")
 
 
-def _standing_close(members: DataFrame, count: int) -> DataFrame:
-    """Pairs that are at most ``count`` places apart when a species' squares are lined up by richness and MinHash.
-
-    A square that gets fewer than ``count`` partners this way has met every square that it shares a species with.
-    """
-    hashes = (f"array_min(transform(species, other -> hash({salt}, shared, other))) AS hash_{salt}" for salt in (1, 2))
-    line_up = "OVER (PARTITION BY shared ORDER BY floor(log2(size)), hash_1, hash_2, size, n, e)"
-    following = ", ".join(f"lead(struct(n, e), {step}) {line_up}" for step in range(1, count + 1))
-    return (
-        members.selectExpr(*SQUARE, "shared", "size", *hashes)
-        .transform(over_all_cores, "shared")
+def candidate_pairs(sets: DataFrame, reach: int, bands: int = BANDS) -> DataFrame:
+    """The pairs of squares that are at most ``reach`` places apart in some band. Each pair shares a species."""
+    minima = (
+        f"array_min(transform(species, one -> xxhash64(band, {row}, one))) AS hash_{row}"
+        for row in range(_HASHES_PER_BAND)
+    )
+    line_up = ", ".join(f"hash_{row}" for row in range(1, _HASHES_PER_BAND))
+    bucket = f"OVER (PARTITION BY band, hash_0 ORDER BY {line_up}, xxhash64(band, n, e))"
+    following = ", ".join(f"lead(struct(n, e), {step}) {bucket}" for step in range(1, reach + 1))
+    return _unordered(
+        over_all_cores(sets, *SQUARE)
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr(*SQUARE, "band", *minima)
         .selectExpr(*SQUARE, f"array({following}) AS following")
         .selectExpr(*SQUARE, "inline(following) AS (other_n, other_e)")
         .where("other_n IS NOT NULL")
     )
 
 
-def _able_to_clear(members: DataFrame, bars: DataFrame) -> DataFrame:
-    """Pairs whose similarity may exceed the first square's bar.
-
-    Two squares can't have more in common than either has left from their rarest shared species on. Widespread
-    species come last in a set, where too little is left, so they bring hardly any squares together.
-    """
-    tails = members.selectExpr(*SQUARE, "shared", "size", "size - place AS rest")
-    others = lookup(tails.toDF("other_n", "other_e", "shared", "other_size", "other_rest"))
-    return (
-        tails.join(bars, SQUARE)
-        .where("rest / size > bar")
-        .join(others, "shared")
-        .where("least(rest, other_rest) / (size + other_size - least(rest, other_rest)) > bar")
-        .select(*_PAIR)
-    )
+def _fallback_pairs(sets: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
+    """A square that has too few partners meets some of the poorest squares of each of its species."""
+    met = pairs.select(*SQUARE).union(pairs.select("other_n", "other_e")).groupBy(*SQUARE).count()
+    members = sets.selectExpr(*SQUARE, "size(species) AS size", "explode(species) AS shared")
+    poorest = top_per_group(members, ["shared"], ["size", *SQUARE], count + 1)
+    lonely = members.join(met.where(f"count >= {count}"), SQUARE, "left_anti")
+    return lonely.join(poorest.selectExpr("shared", "n AS other_n", "e AS other_e"), "shared").select(*_PAIR)
 
 
-def _best(pairs: DataFrame, sets: DataFrame, count: int) -> DataFrame:
-    """Score each pair once, offer it to both its squares, and keep every square's ``count`` best."""
+def _unordered(pairs: DataFrame) -> DataFrame:
     this, other = "struct(n, e)", "struct(other_n AS n, other_e AS e)"
-    scored = (
+    return (
         pairs.where(f"{this} <> {other}")
         .selectExpr(f"least({this}, {other}) AS a", f"greatest({this}, {other}) AS b")
         .selectExpr("a.n", "a.e", "b.n AS other_n", "b.e AS other_e")
         .transform(over_all_cores, *_PAIR)
         .distinct()
-        .join(sets, SQUARE)
+    )
+
+
+def _scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Score each pair once, and offer it to both its squares."""
+    return (
+        pairs.join(sets, SQUARE)
         .join(sets.selectExpr("n AS other_n", "e AS other_e", "species AS other_species"), ["other_n", "other_e"])
         .withColumn("common", F.expr("size(array_intersect(species, other_species))"))
         .selectExpr(
@@ -90,4 +86,3 @@ def _best(pairs: DataFrame, sets: DataFrame, count: int) -> DataFrame:
                             struct(other_n AS n, other_e AS e, n AS other_n, e AS other_e)))""",
         )
     )
-    return top_per_group(scored, SQUARE, [F.desc("jaccard"), "other_n", "other_e"], count)

@@ -6,9 +6,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldobs.operators.participation import reach_estimates, reach_sketches
-from fieldobs.operators.similarity import most_similar_squares
+from fieldobs.operators.similarity import candidate_pairs, most_similar_squares
 from fieldobs.operators.statistics import histogram
 from fieldobs.plans.confidence import approx_confidence_quantiles
 from fieldobs.plans.ranges import similar_squares, species_range_size
@@ -107,7 +108,7 @@ def test_range_sizes_equal_hulls_around_all_corners(spark, data):
     assert rows_of(species_range_size(spark, data)) == expected
 
 
-def test_similar_squares_are_the_best_of_all_pairs(spark, data):
+def test_similar_squares_come_close_to_the_best_of_all_pairs(spark, data):
     statement = f"""WITH {CLEAN}, {PROJECTED} SELECT n, e, list(DISTINCT accepted_species)
                     FROM clean JOIN projected USING (lat, lon) GROUP BY ALL"""
     sets = {(n, e): set(species) for n, e, species in rows_of(run_sql(statement, data)) if len(species) >= 5}
@@ -122,7 +123,24 @@ def test_similar_squares_are_the_best_of_all_pairs(spark, data):
         found[n, e].append((-jaccard, other_n, other_e))
     for square, partners in scores.items():
         assert found[square] == sorted(set(found[square]))
-        assert [-partner[0] for partner in found[square]] == sorted(partners.values(), reverse=True)[:5]
+        assert len(found[square]) == min(5, len(partners))
+    best = sum(sum(sorted(partners.values())[-5:]) for partners in scores.values())
+    assert -sum(partner[0] for partners in found.values() for partner in partners) > 0.98 * best
+
+
+@pytest.mark.parametrize("percent", [8, 60])
+def test_twice_the_squares_take_twice_the_pairs_and_keep_nine_tenths_of_the_best(spark, percent):
+    present = spark.range(1500 * 120).selectExpr("int(id DIV 120) AS n", "0 AS e", "int(id % 120) AS accepted_species")
+    present = present.where(f"pmod(xxhash64(n, accepted_species), 100) < {percent}")
+    sets = present.groupBy("n", "e").agg(F.collect_list("accepted_species").alias("species"))
+    half, whole = (candidate_pairs(sets.where(f"n < {squares}"), reach=5).count() for squares in (750, 1500))
+    assert whole < 2.5 * half
+
+    matrix = np.zeros((1500, 120))
+    matrix[tuple(zip(*rows_of(present, "n", "accepted_species")))] = 1
+    common, sizes = matrix @ matrix.T * (1 - np.eye(1500)), matrix.sum(axis=1)
+    best = np.sort(common / (sizes[:, None] + sizes - common))[:, -5:].sum()
+    assert most_similar_squares(present, min_species=1).agg(F.sum("jaccard")).first()[0] > 0.9 * best
 
 
 def test_identical_squares_and_nearly_lone_ones_get_their_partners(spark):
