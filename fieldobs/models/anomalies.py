@@ -1,56 +1,89 @@
-"""How unusual an observation's place, season and hour are for its species."""
+"""How unusual an observation is: for its species' place, season, hour and range, and as a species at all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldobs import rules
 from fieldobs.functions.dates import hour_of_day, valid_date
-from fieldobs.functions.predicates import has_position
+from fieldobs.functions.geodesy import great_circle_km
+from fieldobs.functions.predicates import in_box
 from fieldobs.operators.joins import lookup
 from fieldobs.sources.scratch import materialize
 
 _DESCRIBED_BY = ("result_id", "rec_id", "accepted_species", "date", "time", "lat", "lon", "prediction")
+OBSERVATION_COLUMNS = (*_DESCRIBED_BY, "user_anon")
+
+# A species' range is the places with at least this share of its reports, and in any case its best place.
+_RANGE_SHARE = 0.02
+
+# About the distance between neighbouring places.
+_NEARBY_KM = 150
 
 
 def score_unusual(observations: DataFrame) -> DataFrame:
-    """Each named observation with ``place_score``, ``season_score``, ``hour_score`` and their sum ``score``.
+    """Each named observation with five scores and their sum ``score``. 0 is ordinary, and the scale is logarithmic.
+
+    Observations are binned by place (about 110 by 100 km), by half of a month and by three hours. ``place_score``,
+    ``season_score`` and ``hour_score`` tell how many times more users should have reported the species in that bin,
+    had it been as common as elsewhere, than did besides this one. Those can't judge a place where nobody else
+    records, so ``range_score`` tells how far the place is from the species' range, and fades as reports from the
+    place add up. ``rarity_score`` tells how many times fewer users report the species than the average one.
 
-    Observations are binned by place (about 110 by 100 km), by half of a month and by three hours. A bin's score
-    is the log of how many times more users should have reported the species there, had it been as common
-    as elsewhere, than did besides this one. So 0 is ordinary, little recording is never mistaken for rarity,
-    and one user's repeated error can't make itself look normal. An unknown place, date or time scores 0.
+    Users are counted, so one's repeated error can't make itself look normal. An unknown place, date or time scores
+    0. The observations are read twice.
     """
     day = valid_date()
     facets = {
-        "place": F.when(has_position(), F.expr("xxhash64(floor(lat), floor(lon / 2))")),
+        "place": F.when(in_box(rules.GLOBE), F.expr("floor(lat + 90) * 1000 + floor(lon / 2 + 90)")),
         "season": (F.month(day) * 2 + (F.dayofmonth(day) > 15).cast("int")).cast("bigint"),
         "hour": F.floor(hour_of_day() / 3),
+        "anywhere": F.lit(0).cast("bigint"),
     }
-    named = observations.where("accepted_species IS NOT NULL").withColumns(facets)
-    binned = materialize(named.selectExpr(*_DESCRIBED_BY, "coalesce(user_anon, '') AS reporter", *facets))
-    scores = lookup(_bin_scores(binned.unpivot(["accepted_species", "reporter"], list(facets), "facet", "bin")))
-    for facet in facets:
-        own = scores.where(F.col("facet") == facet).selectExpr(
-            "accepted_species", f"bin AS {facet}", f"score AS {facet}_score"
-        )
-        binned = binned.join(own, ["accepted_species", facet], "left")
-    parts = [f"{facet}_score" for facet in facets]
-    return binned.fillna(0.0, parts).selectExpr(*_DESCRIBED_BY, *parts, f"{' + '.join(parts)} AS score")
-
-
-def _bin_scores(reports: DataFrame) -> DataFrame:
+    binned = observations.where("accepted_species IS NOT NULL").withColumns(facets)
     users = materialize(
-        reports.where("bin IS NOT NULL")
+        binned.unpivot(["accepted_species", "user_anon"], list(facets), "facet", "bin")
+        .where("bin IS NOT NULL")
         .groupBy("facet", "bin", "accepted_species")
-        .agg(F.count_distinct("reporter").alias("users"))
+        .agg(F.expr("count(DISTINCT coalesce(user_anon, '')) AS users"))
     )
-    effort = users.groupBy("facet", "bin").agg(F.sum("users").alias("effort"))
-    shares = (
-        users.groupBy("facet", "accepted_species")
-        .agg(F.sum("users").alias("total"))
-        .selectExpr("facet", "accepted_species", "total / sum(total) OVER (PARTITION BY facet) AS share")
-    )
-    return (
-        users.join(effort, ["facet", "bin"])
-        .join(shares, ["facet", "accepted_species"])
-        .selectExpr("facet", "bin", "accepted_species", "greatest(0D, ln(((effort - 1) * share + 1) / users)) AS score")
+    by_facet = {facet: users.where(F.col("facet") == facet) for facet in facets}
+    parts = {
+        **{f"{facet}_score": (facet, _shortfall(by_facet[facet])) for facet in ("place", "season", "hour")},
+        "range_score": ("place", _remoteness(by_facet["place"])),
+        "rarity_score": ("anywhere", _rarity(by_facet["anywhere"])),
+    }
+    for name, (facet, ratios) in parts.items():
+        scores = ratios.where("ratio > 1").selectExpr("accepted_species", f"bin AS {facet}", f"ln(ratio) AS {name}")
+        binned = binned.join(lookup(scores), ["accepted_species", facet], "left")
+    return binned.fillna(0.0, list(parts)).selectExpr(*_DESCRIBED_BY, *parts, f"{' + '.join(parts)} AS score")
+
+
+def _shortfall(users: DataFrame) -> DataFrame:
+    share = "sum(users) OVER (PARTITION BY accepted_species) / total"
+    ratio = f"((sum(users) OVER (PARTITION BY bin) - 1) * {share} + 1) / users"
+    return users.withColumn("total", users.agg(F.sum("users")).scalar()).withColumn("ratio", F.expr(ratio))
+
+
+def _remoteness(users: DataFrame) -> DataFrame:
+    """A range has few places, so each of a species' places is compared with all of them."""
+    of_species = "PARTITION BY accepted_species"
+    places = users.selectExpr(
+        "accepted_species",
+        "bin",
+        "users",
+        "bin DIV 1000 - 89.5D AS lat",
+        "bin % 1000 * 2 - 179D AS lon",
+        "sum(users) OVER (PARTITION BY bin) AS reports",
+    ).selectExpr(
+        "*",
+        f"""users > 1 AND users >= {_RANGE_SHARE} * sum(users) OVER ({of_species})
+            OR row_number() OVER ({of_species} ORDER BY users DESC, reports DESC, bin) = 1 AS in_range""",
     )
+    ranges = places.where("in_range").selectExpr("accepted_species", "lat AS range_lat", "lon AS range_lon")
+    km = F.min(great_circle_km("lat", "lon", "range_lat", "range_lon"))
+    by_place = places.join(ranges, "accepted_species").groupBy("accepted_species", "bin", "reports")
+    return by_place.agg((km / _NEARBY_KM / F.sqrt("reports")).alias("ratio"))
+
+
+def _rarity(users: DataFrame) -> DataFrame:
+    return users.withColumn("ratio", users.agg(F.avg("users")).scalar() / F.col("users"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.functions.numbers import double
-from fieldobs.models.logistic import LogOdds, sigmoid
+from fieldobs.models.logistic import MOST_ROWS, LogOdds, sigmoid
 from fieldobs.operators.confidence import roc_areas
 from fieldobs.operators.joins import lookup
 from fieldobs.sources import filesystem
@@ -15,15 +15,15 @@ from fieldobs.sources.outputs import write_parquet
 
 _CLAMPED = "least(greatest(prediction, 0.01D), 0.99D)"
 
-# Each feature's definition, which has a value whatever is missing, and the resolution at which it is fitted.
+# Each feature's definition, which has a value whatever is missing.
 _FEATURES = {
-    "confidence": ("prediction", 0.01),
-    "confidence_log_odds": (f"ln({_CLAMPED} / (1 - {_CLAMPED}))", 0.1),
-    "adjustment": ("if(orig_prediction BETWEEN 0 AND 1, prediction - orig_prediction, 0D)", 0.02),
-    "marked_seen": ("double(isseen IS TRUE)", 1),
-    "marked_not_seen": ("double(isseen IS FALSE)", 1),
-    "marked_heard": ("double(isheard IS TRUE)", 1),
-    "marked_not_heard": ("double(isheard IS FALSE)", 1),
+    "confidence": "prediction",
+    "confidence_log_odds": f"ln({_CLAMPED} / (1 - {_CLAMPED}))",
+    "adjustment": "if(orig_prediction BETWEEN 0 AND 1, prediction - orig_prediction, 0D)",
+    "marked_seen": "double(isseen IS TRUE)",
+    "marked_not_seen": "double(isseen IS FALSE)",
+    "marked_heard": "double(isheard IS TRUE)",
+    "marked_not_heard": "double(isheard IS FALSE)",
 }
 
 # Before any feedback, a species' offset is taken to be zero with a standard deviation of 0.3 in log odds.
@@ -42,10 +42,10 @@ class FeedbackModel:
     species_offsets: DataFrame
 
     @classmethod
-    def train(cls, checked: DataFrame) -> "FeedbackModel":
-        """Fit to the rows that have a ``label``, in two passes over them."""
+    def train(cls, checked: DataFrame, most_rows: int = MOST_ROWS) -> "FeedbackModel":
+        """Fit to the rows that have a ``label``: the weights to about ``most_rows`` at most, the offsets to all."""
         rows = _with_features(checked.where("label IS NOT NULL"))
-        log_odds = LogOdds.fit(rows, "label", {name: resolution for name, (_, resolution) in _FEATURES.items()})
+        log_odds = LogOdds.fit(rows, "label", list(_FEATURES), most_rows)
         newton_step = f"sum(label - fitted) / (sum(fitted * (1 - fitted)) + {double(_OFFSET_PRECISION)})"
         fitted = rows.withColumn("fitted", sigmoid(log_odds.column()))
         return cls(log_odds, lookup(fitted.groupBy("species").agg(F.expr(f"{newton_step} AS species_offset"))))
@@ -78,4 +78,4 @@ def quality(scored: DataFrame, base_rate: float) -> DataFrame:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.expr(definition) for name, (definition, _) in _FEATURES.items()})
+    return rows.withColumns({name: F.expr(definition) for name, definition in _FEATURES.items()})

@@ -1,6 +1,6 @@
-"""Logistic regression on a handful of features, at the cost of one pass over the training rows."""
+"""Logistic regression on a handful of features."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +14,9 @@ from fieldobs.sources.scratch import materialize
 # Keeps the weights finite when the labels can be told apart perfectly.
 _RIDGE = 1e-4
 
+# The solver passes over its rows many times, and a handful of weights gains nothing from more than these.
+MOST_ROWS = 10_000_000
+
 
 def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
@@ -27,21 +30,17 @@ class LogOdds:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, label: str, resolutions: Mapping[str, float]) -> "LogOdds":
-        """Fit the 0-or-1 ``label`` to the feature columns, each rounded to its resolution.
+    def fit(cls, rows: DataFrame, label: str, features: Sequence[str], most_rows: int = MOST_ROWS) -> "LogOdds":
+        """Fit the 0-or-1 ``label`` to the feature columns, on all rows or on a sample of about ``most_rows``.
 
-        Rows that then agree are counted together, so the solver iterates over a table that stops growing with
-        the data. One neutral row of each label is added, which lets any training set do, even an empty one.
+        One neutral row of each label is added, which lets any training set do, even an empty one.
         """
-        rounded = (f"rint({name} / {double(step)}) * {double(step)} AS {name}" for name, step in resolutions.items())
-        neutral = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *["0D"] * len(resolutions))
-        counts = (
-            rows.selectExpr(f"double({label}) AS label", *rounded).union(neutral).groupBy("label", *resolutions).count()
-        )
-        examples = VectorAssembler(inputCols=list(resolutions), outputCol="features").transform(counts)
-        solver = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4)
-        model = solver.fit(materialize(examples.select("label", "features", "count")))
-        return cls(model.intercept, dict(zip(resolutions, model.coefficients.toArray().tolist())))
+        labelled = rows.selectExpr(f"double({label}) AS label", *features)
+        sample = labelled.sample(min(1.0, most_rows / max(labelled.count(), 1)), seed=0)
+        neutral = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *["0D"] * len(features))
+        examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(sample.union(neutral))
+        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(materialize(examples.select("label", "features")))
+        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
     def column(self) -> Column:
         terms = (f"{double(weight)} * {name}" for name, weight in self.weights.items())

@@ -20,7 +20,6 @@ _BLOCK = ["block_n", "block_e"]
 _PRIOR_SQUARES = 10
 
 _FEATURES = ("nationwide", "nearby", "thoroughness", "heard", "heard_breeding")
-_RESOLUTION = 0.1
 
 
 def predict_presence(squares: DataFrame, species_list: DataFrame, gridded: DataFrame, held_out: Column) -> DataFrame:
@@ -32,7 +31,7 @@ def predict_presence(squares: DataFrame, species_list: DataFrame, gridded: DataF
     """
     sites = materialize(_sites(squares, species_list, held_out))
     examples = materialize(_examples(sites, gridded))
-    log_odds = LogOdds.fit(examples.where("NOT held_out"), "recorded", dict.fromkeys(_FEATURES, _RESOLUTION))
+    log_odds = LogOdds.fit(examples.where("NOT held_out"), "recorded", _FEATURES)
     probability = sigmoid(log_odds.column()).alias("probability")
     return examples.where("held_out").select(*SQUARE_SPECIES, "recorded", probability, "baseline")
 

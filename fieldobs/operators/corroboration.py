@@ -27,7 +27,7 @@ _CELL = ["accepted_species", "cell_day", "cell_lat", "cell_lon"]
 _AXES = ("day", "lat", "lon")
 _PARTS_PER_SPLIT = 4
 
-# After this many splits a cell is a tenth of a millimetre wide, and its two examples speak for all of it.
+# After this many splits a cell is a tenth of a millimetre wide, and the few undecided sightings search it directly.
 _MOST_SPLITS = 13
 
 
@@ -107,6 +107,8 @@ def _backed(points: DataFrame, reach: _Reach, crowd: int) -> DataFrame:
         if seekers.isEmpty():
             break
         members = _into_parts(members)
+    else:
+        found.append(_search(seekers, members, reach))
     return reduce(DataFrame.union, found).distinct()
 
 

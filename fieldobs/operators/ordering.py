@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from fieldobs.sources.scratch import materialize
 
+_ROWS_PER_STRETCH = 100_000
+
 
 def in_ordered_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``chunk``, a number that never falls along ``order`` and splits the rows into task-sized parts."""
@@ -37,6 +39,24 @@ def with_running_total(rows: DataFrame, key: str, order: Sequence[str], amount:
     return joined.withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)")).drop("chunk", "_carry")
 
 
+def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], reach: int) -> DataFrame:
+    """Add ``around``: the ``order`` and ``columns`` of the key's rows from ``reach`` before this one to as many after.
+
+    Places beyond the key's first or last row hold null. ``order`` must have no ties. The rows are numbered and cut
+    into stretches, each of which borrows a few rows from the two next to it.
+    """
+    numbered = with_running_total(rows.withColumn("_one", F.lit(1)), key, order, "_one", "_place")
+    first, own, last = (f"(_place + {shift}) DIV {_ROWS_PER_STRETCH}" for shift in (0, reach, 2 * reach))
+    stretch = Window.partitionBy(key, "_stretch").orderBy("_place")
+    around = F.array(*(F.lead(F.struct(*order, *columns), step).over(stretch) for step in range(-reach, reach + 1)))
+    return (
+        numbered.withColumn("_stretch", F.expr(f"explode(sequence({first}, {last}))"))
+        .withColumn("around", around)
+        .where(f"_stretch = {own}")
+        .drop("_one", "_place", "_stretch")
+    )
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``rank``.
 

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fieldobs.operators import corroboration, joins, ordering
 from fieldobs.operators.components import connected_cells, connected_components
 from fieldobs.operators.corroboration import corroborate
 from fieldobs.operators.joins import balanced_join, join_lookup, lookup
@@ -68,6 +69,36 @@ def test_hot_keys_on_either_side_are_dealt_out_and_lose_no_row(spark, join, how)
     assert max(Counter(joined["task"].to_pylist()).values()) < 0.16 * joined.num_rows
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 0.1)
+    left = spark.range(150 * 2000).selectExpr("id AS line_no", "id % 150 AS key")
+    with settings(spark, {**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = balanced_join(left, spark.range(150).toDF("key"), "key").withColumn("task", F.spark_partition_id())
+        spread = rows_of(joined.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1))
+    assert spread == [(key, 2000, True) for key in range(150)]
+
+
+def test_what_the_last_split_leaves_undecided_is_searched(spark, monkeypatch):
+    monkeypatch.setattr(corroboration, "_MOST_SPLITS", 1)
+    random = Random(5)
+    rows = [
+        {"user_anon": f"u{user}", "accepted_species": f"s{group}", "lat": lat + random.uniform(0, 0.002)}
+        for group in range(40)
+        for user, lat in enumerate([60.219, 60.2, 60.2, 60.2, 60.2])
+    ]
+    observations = frame(spark, "observations", rows)
+    assert_same_rows(corroborate(observations, crowd=1), corroborate(observations))
+
+
+def test_neighbours_cross_stretches(hot_key_rows, monkeypatch):
+    monkeypatch.setattr(ordering, "_ROWS_PER_STRETCH", 7)
+    steps = ", ".join(f"lead(id, {step}) OVER (PARTITION BY key ORDER BY moment, id)" for step in range(-2, 3))
+    found = ordering.with_neighbours(hot_key_rows, "key", ["moment", "id"], [], reach=2)
+    expected = hot_key_rows.selectExpr("id", f"array({steps}) AS ids")
+    assert rows_of(found.selectExpr("id", "around.id AS ids")) == rows_of(expected)
+
+
 def test_a_hot_right_side_of_identical_rows_adds_no_unmatched_copies(spark):
     left, right = spark.range(3).toDF("key"), spark.range(40_000).selectExpr("1L AS key", "'same' AS value")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -13,6 +13,7 @@ from fieldobs.models.calibration import calibrate
 from fieldobs.models.clusters import _split_off_farthest, cluster_squares
 from fieldobs.models.feedback import FeedbackModel
 from fieldobs.operators.confidence import labelled
+from fieldobs.models.logistic import LogOdds, sigmoid
 from fieldobs.plans import modelling
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.shared_sql import (
@@ -188,8 +189,27 @@ def test_planted_oddities_score_highest_each_for_its_own_reason(spark):
     ]
     scores = score_unusual(frame(spark, "observations", ordinary + planted)).toPandas()
     assert len(scores) == len(ordinary + planted)
-    worst = scores.groupby("result_id")[["place_score", "season_score", "hour_score", "score"]].max()
-    assert set(worst.index[worst["score"] > 0.1]) == {"place", "season", "hour"}
-    assert all(
-        worst.loc[facet, f"{facet}_score"] == worst.loc[facet, "score"] > 3 for facet in ("place", "season", "hour")
-    )
+    worst = scores.groupby("result_id").max(numeric_only=True).filter(like="_score")
+    assert {result: set(row.index[row > 0.5]) for result, row in worst.iterrows()} == {
+        "i1": set(),
+        "unknown": set(),
+        "place": {"place_score"},
+        "nobody else records here": {"range_score"},
+        "season": {"season_score"},
+        "hour": {"hour_score"},
+    }
+    assert all(worst.loc[facet, f"{facet}_score"] > 3 for facet in ("place", "season", "hour"))
+
+
+def test_a_far_away_find_and_a_species_seen_once_rank_in_the_top_percent(spark, sample_data):
+    observations = Dataset(spark, sample_data).observations()
+    commonest = observations.dropna(subset="accepted_species").agg(F.mode("accepted_species")).first()[0]
+    planted = [{"accepted_species": commonest, "lat": 23.0, "lon": 10.0}, {"accepted_species": "Avis rara"}]
+    scores = score_unusual(observations.union(frame(spark, "observations", planted))).toPandas()
+    assert list(scores["score"].rank(pct=True)[scores["result_id"] == "i1"] > 0.99) == [True, True]
+
+
+def test_a_logistic_model_sees_differences_of_any_size(spark):
+    rows = spark.range(2000).selectExpr("id % 2 AS label", "(id % 2 + id % 7 / 3) / 1e4 AS tiny")
+    fitted = sigmoid(LogOdds.fit(rows, "label", ["tiny"], most_rows=1000).column())
+    assert rows.agg(F.avg((fitted - F.col("label")) ** 2)).first()[0] < 0.2
