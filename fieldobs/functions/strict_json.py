@@ -10,11 +10,12 @@ def whole_json(column: str, schema: str) -> Column:
     """The text as a value of ``schema``; null unless it is exactly one well-formed value that fits throughout.
 
     On its own ``from_json`` ignores whatever follows the first value and returns what it could save of a
-    broken one. Parsing the text inside an envelope exposes both faults.
+    broken one. Parsing the text inside an envelope exposes both faults. The envelope is sealed with the text's
+    own hash, so a text can't close it early by imitating its end.
     """
-    envelope = f"""'{{"items":[' || {column} || '],"closed":true}}'"""
+    envelope = f"""'{{"items":[' || {column} || '],"seal":' || xxhash64({column}) || '}}'"""
     options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "fault"}
     settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    parsed = f"from_json({envelope}, 'items array<{schema}>, closed boolean, fault string', map({settings}))"
-    is_whole = "parsed.closed AND parsed.fault IS NULL AND size(parsed.items) = 1"
+    parsed = f"from_json({envelope}, 'items array<{schema}>, seal long, fault string', map({settings}))"
+    is_whole = f"parsed.seal = xxhash64({column}) AND parsed.fault IS NULL AND size(parsed.items) = 1"
     return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, parsed.items[0], NULL))[0]")

@@ -89,10 +89,11 @@ def parse_prediction_documents(documents: DataFrame) -> DataFrame:
     )
 
     def first_value(_: Column, entry: Column) -> Column:
-        predictions = _lenient(entry, "predictions array<string>")["predictions"]
-        return _lenient(F.get(predictions, 0), "value double")["value"]
+        value = F.try_variant_get(entry, "$.predictions[0].value", "variant")
+        # As JSON, text keeps its quotes, so only a number passes the cast.
+        return F.to_json(value).try_cast("double")
 
-    entry_by_entry = F.transform_values(whole_json("body", "map<string, string>"), first_value)
+    entry_by_entry = F.transform_values(whole_json("body", "map<string, variant>"), first_value)
     return _parsed(documents, F.coalesce(at_once, entry_by_entry))
 
 
