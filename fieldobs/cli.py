@@ -24,8 +24,10 @@ from fieldobs.plans import (
     ingest,
     maps,
     modelling,
+    packages,
     quality,
     ranges,
+    releases,
     samples,
     statistics,
     taxonomy,
@@ -39,8 +41,8 @@ from fieldobs.sources.outputs import write_parquet
 from fieldobs.streaming import live_tables, relays
 
 _MODULES = (
-    *(ingest, samples, taxonomy, statistics, maps, density, atlas, full_run),
-    *(quality, updates, incremental, exports, ranges, activity, confidence, modelling),
+    *(ingest, samples, taxonomy, statistics, maps, density, atlas, packages, full_run),
+    *(quality, updates, incremental, exports, releases, ranges, activity, confidence, modelling),
     *(relays, live_tables),
 )
 
@@ -80,10 +82,12 @@ COMMANDS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. A job logs its own failure."""
     options = vars(_parser().parse_args(arguments))
-    command, master, rows_to_show = (options.pop(name) for name in ("command", "master", "show"))
+    command, master, rows_to_show, renames = (options.pop(name) for name in ("command", "master", "show", "rename"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(master)
+    if renames:
+        spark.conf.set(inputs.RENAME_SETTING, ",".join(renames))
     try:
         if paths := {name: path for name, path in options.items() if name in inputs.BY_NAME}:
             job(inputs.check_inputs)(spark, paths)
@@ -111,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(run).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
+        command.add_argument("--rename", nargs="+", metavar="OLD=NEW", help="columns that the inputs call otherwise")
         command.add_argument("--master", help="Spark master URL, unless spark-submit gives one")
     listing = (f"  {name}: {_summary(query)}" for name, query in QUERIES.items())
     commands.choices["query"].epilog = "\n".join(["queries:", *listing])

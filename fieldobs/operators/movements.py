@@ -1,6 +1,6 @@
 """What a user's recordings say when they are put in time order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldobs import rules
@@ -8,12 +8,11 @@ from fieldobs.functions.dates import start_second
 from fieldobs.functions.geodesy import great_circle_km
 from fieldobs.functions.numbers import double
 from fieldobs.functions.predicates import in_box
-from fieldobs.operators.ordering import with_previous
+from fieldobs.operators.joins import growing_lookup
+from fieldobs.operators.ordering import with_neighbours, with_previous
 from fieldobs.operators.scaling import evaluated_once
 from fieldobs.operators.sessions import combined_span, merge_spans, time_slot, with_session
 
-_GLOBE = rules.Box(lat_min=-90, lat_max=90, lon_min=-180, lon_max=180)
-
 OUTING_COUNTS = ("recordings", "point_counts")
 
 
@@ -68,7 +67,7 @@ def merge_outings(spans: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS
 
 def implausible_jumps(recordings: DataFrame, *, km_per_hour: float = 300, slack_km: float = 10) -> DataFrame:
     """Recordings that lie too far from the same user's previous one for the time between them."""
-    placed = _with_start(recordings.where("user_anon IS NOT NULL").where(in_box(_GLOBE)))
+    placed = _with_start(recordings.where("user_anon IS NOT NULL").where(in_box(rules.GLOBE)))
     tracks = placed.select("user_anon", "start", "line_no", "rec_id", "lat", "lon")
     return (
         with_previous(tracks, "user_anon", ["start", "line_no"], ["lat", "lon"])
@@ -85,6 +84,56 @@ def implausible_jumps(recordings: DataFrame, *, km_per_hour: float = 300, slack_
     )
 
 
+def position_repairs(recordings: DataFrame, *, km_per_hour: float = 300, slack_km: float = 10) -> DataFrame:
+    """Recordings with a ``reason`` to doubt their position, and a better one in ``new_lat`` and ``new_lon``.
+
+    A position is 'swapped' if it lies in the national box with its coordinates exchanged. After that exchange, a
+    'wrong_fix' is too far from two witnesses of its outing that agree with each other: its neighbours in time, or
+    at either end the next two inward. It gets the position of the one nearer in time.
+    """
+    exchanged = recordings.selectExpr("*", "lat AS old_lat", "lon AS old_lon").withColumns(
+        {"lat": F.col("lon"), "lon": F.col("lat")}
+    )
+    rows = exchanged.withColumn("swapped", F.coalesce(in_box(), F.lit(False))).withColumns(
+        {"start": start_second(), **{axis: F.expr(f"if(swapped, {axis}, old_{axis})") for axis in ("lat", "lon")}}
+    )
+    fix = ["user_anon", "start", "lat", "lon"]
+    valid = rows.where("user_anon IS NOT NULL AND start IS NOT NULL").where(in_box(rules.GLOBE))
+    fixes = valid.groupBy(*fix).agg(F.min("line_no").alias("line_no"))
+
+    def conflict(a: str, b: str) -> Column:
+        limit = F.expr(f"{double(slack_km)} + abs({a}.start - {b}.start) / {double(3600 / km_per_hour)}")
+        return great_circle_km(f"{a}.lat", f"{a}.lon", f"{b}.lat", f"{b}.lon") > limit
+
+    def unbroken(first: int) -> str:
+        gaps = (f"around[{place + 1}].start - around[{place}].start" for place in (first, first + 1))
+        return " AND ".join(f"{gap} <= {rules.SESSION_GAP_SECONDS}" for gap in gaps)
+
+    witnesses = f"""CASE WHEN {unbroken(1)} THEN array(around[1], around[3])
+                         WHEN {unbroken(0)} THEN array(around[0], around[1])
+                         WHEN {unbroken(2)} THEN array(around[3], around[4]) END"""
+    wrong = (
+        with_neighbours(fixes, "user_anon", ["start", "line_no"], ["lat", "lon"], reach=2)
+        .selectExpr(*fix, "around[2] AS own", f"({witnesses})[0] AS one", f"({witnesses})[1] AS other")
+        .where(conflict("own", "one") & conflict("own", "other") & ~conflict("one", "other"))
+        .selectExpr(*fix, "if(abs(one.start - start) <= abs(other.start - start), one, other) AS witness")
+    )
+    return (
+        rows.join(growing_lookup(wrong), fix, "left")
+        .where("swapped OR witness IS NOT NULL")
+        .selectExpr(
+            "line_no",
+            "rec_id",
+            "user_anon",
+            "old_lat AS lat",
+            "old_lon AS lon",
+            "if(witness IS NULL, 'swapped', 'wrong_fix') AS reason",
+            "coalesce(witness.lat, lat) AS new_lat",
+            "coalesce(witness.lon, lon) AS new_lon",
+        )
+    )
+
+
 def _with_start(rows: DataFrame) -> DataFrame:
     """The rows with a valid date and time, and their ``start`` in seconds since the epoch."""
     return evaluated_once(rows, start=start_second()).where("start IS NOT NULL")

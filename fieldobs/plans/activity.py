@@ -43,3 +43,8 @@ def corroborated_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def implausible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probably wrong positions: a user's consecutive recordings that would need more than 300 km/h."""
     return movements.implausible_jumps(Dataset(spark, data_dir).table("recordings"))
+
+
+def repaired_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed corrections for recordings with swapped coordinates or a lone wrong fix within an outing."""
+    return movements.position_repairs(Dataset(spark, data_dir).table("recordings"))

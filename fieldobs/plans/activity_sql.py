@@ -1,12 +1,8 @@
 """The queries about birds and users through time in DuckDB SQL."""
 
-from fieldobs.plans.shared_sql import CLEAN, HELD, IN_BOX, START, VALID_DATE, VALID_TIME
+from fieldobs.plans.shared_sql import CLEAN, HELD, IN_BOX, START, VALID_DATE, VALID_TIME, distance_km
 
-# The distance between the rows ``a`` and ``b``.
-_DISTANCE_KM = """2 * 6371 * asin(sqrt(least(1,
-    sin(radians(b.lat - a.lat) / 2) ^ 2
-    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2
-)))"""
+_DISTANCE_KM = distance_km("a", "b")
 
 WEEKLY_DETECTION_RATE = f"""
 WITH {HELD},
@@ -113,3 +109,44 @@ SELECT b.line_no, a.line_no AS previous_line_no, b.user_anon, b.rec_id,
 FROM tracks a JOIN tracks b ON b.user_anon = a.user_anon AND b.stop = a.stop + 1
 WHERE distance_km > 10 + seconds / 12
 """
+
+
+def _conflict(a: str, b: str) -> str:
+    return f"{distance_km(a, b)} > 10 + abs({a}.began - {b}.began) / 12"
+
+
+REPAIRED_POSITIONS = f"""
+WITH turned AS MATERIALIZED (
+    SELECT *, epoch({START}) AS began,
+           coalesce(lon BETWEEN 59.719384 AND 70.095071 AND lat BETWEEN 19.032174 AND 31.587662
+                    AND NOT isnan(lat) AND NOT isnan(lon), false) AS swapped,
+           if(swapped, lon, lat) AS fix_lat, if(swapped, lat, lon) AS fix_lon
+    FROM recordings
+),
+fixes AS (
+    SELECT user_anon, began, fix_lat AS lat, fix_lon AS lon, row_number() OVER track AS stop,
+           coalesce(began - lag(began) OVER track > 1800, true) AS opens
+    FROM turned
+    WHERE user_anon IS NOT NULL AND began IS NOT NULL AND abs(fix_lat) <= 90 AND abs(fix_lon) <= 180
+    GROUP BY user_anon, began, fix_lat, fix_lon WINDOW track AS (PARTITION BY user_anon ORDER BY began, min(line_no))
+),
+in_outings AS (SELECT *, count_if(opens) OVER (PARTITION BY user_anon ORDER BY stop) AS outing FROM fixes),
+bounded AS MATERIALIZED (
+    SELECT *, min(stop) OVER whole AS first_stop, max(stop) OVER whole AS last_stop
+    FROM in_outings WINDOW whole AS (PARTITION BY user_anon, outing)
+),
+wrong AS (
+    SELECT f.user_anon, f.began, f.lat AS fix_lat, f.lon AS fix_lon,
+           if(abs(a.began - f.began) <= abs(b.began - f.began), [a.lat, a.lon], [b.lat, b.lon]) AS witness
+    FROM bounded f
+    JOIN bounded a ON a.user_anon = f.user_anon
+     AND a.stop = f.stop + CASE f.stop WHEN f.first_stop THEN 1 WHEN f.last_stop THEN -2 ELSE -1 END
+    JOIN bounded b ON b.user_anon = f.user_anon
+     AND b.stop = f.stop + CASE f.stop WHEN f.first_stop THEN 2 WHEN f.last_stop THEN -1 ELSE 1 END
+    WHERE f.last_stop - f.first_stop >= 2
+      AND {_conflict("f", "a")} AND {_conflict("f", "b")} AND NOT {_conflict("a", "b")}
+)
+SELECT line_no, rec_id, user_anon, lat, lon, if(witness IS NULL, 'swapped', 'wrong_fix') AS reason,
+       coalesce(witness[1], fix_lat) AS new_lat, coalesce(witness[2], fix_lon) AS new_lon
+FROM turned LEFT JOIN wrong USING (user_anon, began, fix_lat, fix_lon) WHERE swapped OR witness IS NOT NULL
+"""

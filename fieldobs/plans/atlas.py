@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +15,16 @@ from fieldobs.operators import documents
 from fieldobs.operators.atlas import Atlas, Exclude
 from fieldobs.operators.joins import lookup
 from fieldobs.operators.nearest import nearest_records
-from fieldobs.operators.observations import in_breeding_season
+from fieldobs.operators.observations import in_breeding_season, in_own_breeding_season
+from fieldobs.operators.scaling import side_by_side
+from fieldobs.operators.territories import territories
 from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
+from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize
 
-_FILES_NAMED_IN_LOG = 500
-
 
 def load_atlas(
     spark: SparkSession,
@@ -41,6 +44,12 @@ def load_atlas(
     )
 
 
+def report_skipped_squares(atlas: Atlas, output: str) -> None:
+    """Name all listed squares that have no usable document in a table beside a job's output."""
+    skipped = comparison.squares_to_fetch(atlas.square_list, atlas.square_documents)
+    _report_files(skipped, "reason", "Skipped squares", f"{output.rstrip('/')}_skipped_squares.parquet")
+
+
 @job
 def run_atlas_comparison(
     spark: SparkSession,
@@ -60,8 +69,10 @@ def run_atlas_comparison(
     """Write the confident breeding-season observations of species that the atlas's model expects in their square.
 
     The result is semicolon CSV with one header and the squares in list order. Listed squares without a usable
-    document are skipped and logged; the square limit counts only the others. To get only species that would be new
-    to their square, exclude 'recorded': the default, 'unclassified', keeps species that the atlas already has.
+    document are skipped, and all named in a table beside the output; the square limit counts only the others.
+
+    To get only species that would be new to their square, exclude 'recorded': the default, 'unclassified', keeps
+    species that the atlas already has.
     """
     atlas = load_atlas(
         spark,
@@ -70,22 +81,45 @@ def run_atlas_comparison(
         prediction_documents=prediction_documents,
         finnish_name_lines=finnish_name_lines,
     )
-    atlas = replace(atlas, square_documents=materialize(atlas.square_documents))
-    _report_files(comparison.squares_to_fetch(atlas.square_list, atlas.square_documents), "reason", "Skipped squares")
+    gridded = inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations, comparison.OBSERVATION_COLUMNS)
+    in_season = in_breeding_season(gridded, months=months, min_confidence=min_confidence)
+    return _write_candidates(in_season, atlas, output, Exclude(exclude), min_value=min_value, square_limit=square_limit)
+
+
+@job
+def run_seasonal_comparison(
+    spark: SparkSession,
+    *,
+    gridded_observations: str,
+    species_list: str,
+    atlas_squares: str,
+    square_documents: str,
+    prediction_documents: str,
+    finnish_name_lines: str,
+    output: str,
+    exclude: Exclude = Exclude.RECORDED,
+    early_months: Sequence[int] = rules.EARLY_BREEDING_MONTHS,
+    late_months: Sequence[int] = rules.LATE_BREEDING_MONTHS,
+    months: Sequence[int] = rules.BREEDING_MONTHS,
+) -> DataFrame:
+    """The atlas comparison with a season per species, as the species list's breeding time sets it.
 
-    wanted = lookup(atlas.wanted_species(Exclude(exclude), min_value=min_value, square_limit=square_limit))
-    gridded = inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations)
-    candidates = comparison.match_wanted(
-        in_breeding_season(gridded, months=months, min_confidence=min_confidence), wanted
+    Early breeders then count sooner, and late migrants that are only passing through don't.
+    """
+    atlas = load_atlas(
+        spark,
+        atlas_squares=atlas_squares,
+        square_documents=square_documents,
+        prediction_documents=prediction_documents,
+        finnish_name_lines=finnish_name_lines,
     )
-    return write_delimited(
-        candidates.selectExpr("list_line_no", *comparison.OBSERVATION_COLUMNS, *comparison.ATLAS_COLUMNS),
-        output,
-        ["list_line_no", "identifier", "date", "rec_id", "result_id"],
-        separator=";",
-        omit=["list_line_no"],
-        one_header=True,
+    in_season = in_own_breeding_season(
+        inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations, [*comparison.OBSERVATION_COLUMNS, "species"]),
+        inputs.SPECIES_LIST.read(spark, species_list, ["species", "breedingtime"]),
+        {"early": early_months, "late": late_months},
+        months,
     )
+    return _write_candidates(in_season, atlas, output, Exclude(exclude), further=["species", "breedingtime"])
 
 
 def atlas_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +132,31 @@ def atlas_unrecorded_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     return _compare(Dataset(spark, data_dir), Exclude.RECORDED)
 
 
+def breeding_time_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of species that would be new to their square, each within its own breeding season."""
+    data = Dataset(spark, data_dir)
+    return run_seasonal_comparison(
+        spark,
+        gridded_observations=data.store_gridded([*comparison.OBSERVATION_COLUMNS, "species"]),
+        **data.paths("species_list", *ATLAS_INPUTS),
+        output=data.scratch("atlas_candidates"),
+    )
+
+
+def atlas_territory_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species heard at one spot again a week or more later, where the atlas doesn't yet class them as breeding."""
+    data = Dataset(spark, data_dir)
+    squares = materialize(data.squares())
+    classes = documents.species_records(squares).select(*comparison.SQUARE_SPECIES, "best_class")
+    return (
+        territories(data.breeding())
+        .join(squares, comparison.SQUARE, "left_semi")
+        .join(classes, comparison.SQUARE_SPECIES, "left")
+        .where("best_class IS NULL OR best_class < 'C'")
+        .select(*comparison.SQUARE_SPECIES, "year", "best_class", "span_days", "first_date")
+    )
+
+
 def atlas_square_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed square, how many observations enter the comparison and how many survive each filter."""
     data = Dataset(spark, data_dir)
@@ -144,9 +203,10 @@ def finnish_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_square_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per usable square document. Unusable files are logged."""
-    parsed = materialize(documents.parse_square_documents(Dataset(spark, data_dir).table("square_documents")))
-    _report_files(parsed, "problem", "Unusable square documents")
+    """One row per usable square document. The log points to a table of all unusable files."""
+    data = Dataset(spark, data_dir)
+    parsed = materialize(documents.parse_square_documents(data.table("square_documents")))
+    _report_files(parsed, "problem", "Unusable square documents", data.scratch("unusable_documents"))
     return documents.usable_squares(parsed).selectExpr(
         "n", "e", "square_name", "activity_category", "bird_association_area", "size(data) AS entries"
     )
@@ -158,9 +218,10 @@ def square_species_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_prediction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The atlas model's value for each square and Finnish name. Unusable files are logged."""
-    parsed = materialize(documents.parse_prediction_documents(Dataset(spark, data_dir).table("prediction_documents")))
-    _report_files(parsed, "problem", "Unusable prediction documents")
+    """The atlas model's value for each square and Finnish name. The log points to a table of all unusable files."""
+    data = Dataset(spark, data_dir)
+    parsed = materialize(documents.parse_prediction_documents(data.table("prediction_documents")))
+    _report_files(parsed, "problem", "Unusable prediction documents", data.scratch("unusable_documents"))
     return documents.model_values(parsed).withColumns(
         {"rounded": round_hundredths("value"), "expected": F.col("value") >= rules.EXPECTED_VALUE}
     )
@@ -196,9 +257,25 @@ def _new_to_square(data: Dataset) -> DataFrame:
     return comparison.match_wanted(in_breeding_season(data.gridded()), wanted)
 
 
-def _report_files(files: DataFrame, fault: str, heading: str) -> None:
-    """Log how many files have a fault, naming as many as fit in a log line."""
-    faulty = files.where(f"{fault} IS NOT NULL").select("file_name", fault)
-    if named := faulty.orderBy("file_name").take(_FILES_NAMED_IN_LOG):
-        count = len(named) if len(named) < _FILES_NAMED_IN_LOG else faulty.count()
-        log.warning("%s (%d): %s", heading, count, ", ".join(f"{name} ({why})" for name, why in named))
+def _write_candidates(
+    in_season: DataFrame, atlas: Atlas, output: str, exclude: Exclude, further: Sequence[str] = (), **conditions: object
+) -> DataFrame:
+    atlas = replace(atlas, square_documents=materialize(atlas.square_documents))
+
+    def write_result() -> DataFrame:
+        candidates = comparison.match_wanted(in_season, lookup(atlas.wanted_species(exclude, **conditions)))
+        return write_delimited(
+            candidates.selectExpr("list_line_no", *comparison.OBSERVATION_COLUMNS, *comparison.ATLAS_COLUMNS, *further),
+            output,
+            ["list_line_no", "identifier", "date", "rec_id", "result_id"],
+            separator=";",
+            omit=["list_line_no"],
+        )
+
+    return side_by_side(in_season.sparkSession, call, [write_result, partial(report_skipped_squares, atlas, output)])[0]
+
+
+def _report_files(files: DataFrame, fault: str, heading: str, path: str) -> None:
+    """Store the names of all files that have a fault, and log their number."""
+    if count := write_parquet(files.where(f"{fault} IS NOT NULL").select("file_name", fault), path).count():
+        log.warning("%s: %d, listed in %s", heading, count, path)

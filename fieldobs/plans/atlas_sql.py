@@ -1,6 +1,14 @@
 """The atlas queries in DuckDB SQL."""
 
-from fieldobs.plans.shared_sql import ATLAS, FINNISH_NAMES, GRIDDED, MODEL_VALUES, SQUARE_DOCUMENTS
+from fieldobs.plans.shared_sql import (
+    ATLAS,
+    FINNISH_NAMES,
+    GRIDDED,
+    MODEL_VALUES,
+    SQUARE_DOCUMENTS,
+    VALID_DATE,
+    distance_km,
+)
 
 _CANDIDATE_COLUMNS = """
 lat, lon, n, e, prediction, month, identifier, rec_id, result_id, song_start, isseen, isheard, date,
@@ -13,6 +21,36 @@ WITH {ATLAS} SELECT {_CANDIDATE_COLUMNS} FROM expected_observations ANTI JOIN un
 
 ATLAS_UNRECORDED_CANDIDATES = f"WITH {ATLAS} SELECT {_CANDIDATE_COLUMNS} FROM new_to_square"
 
+BREEDING_TIME_CANDIDATES = f"""
+WITH {ATLAS},
+timed AS MATERIALIZED (
+    SELECT *, CASE WHEN species IN (SELECT species FROM species_list WHERE breedingtime = 'early') THEN 'early'
+                   WHEN species IN (SELECT species FROM species_list WHERE breedingtime = 'late') THEN 'late'
+              END AS breedingtime
+    FROM gridded WHERE prediction >= 0.95
+)
+SELECT {_CANDIDATE_COLUMNS}, species, breedingtime
+FROM timed JOIN listed USING (n, e) JOIN expected USING (n, e, identifier) ANTI JOIN recorded USING (n, e, identifier)
+WHERE CASE breedingtime WHEN 'early' THEN month BETWEEN 3 AND 7 WHEN 'late' THEN month BETWEEN 6 AND 8
+                        ELSE month BETWEEN 5 AND 7 END
+"""
+
+ATLAS_TERRITORY_EVIDENCE = f"""
+WITH {GRIDDED}, {SQUARE_DOCUMENTS},
+heard AS MATERIALIZED (
+    SELECT DISTINCT n, e, identifier, year, lat, lon, {VALID_DATE} AS day FROM breeding SEMI JOIN squares USING (n, e)
+),
+longest AS (
+    SELECT DISTINCT ON (n, e, identifier, year)
+           n, e, identifier, year, (b.day - a.day)::INTEGER AS span_days, a.day AS first_date
+    FROM heard a JOIN heard b USING (n, e, identifier, year)
+    WHERE span_days >= 7 AND {distance_km("a", "b")} <= 0.2 ORDER BY span_days DESC, first_date
+),
+classes AS (SELECT n, e, identifier, max(class[-1]) AS best_class FROM square_entries WHERE classified GROUP BY ALL)
+SELECT n, e, identifier, year, best_class, span_days, first_date
+FROM longest LEFT JOIN classes USING (n, e, identifier) WHERE coalesce(best_class, '') NOT IN ('C', 'D')
+"""
+
 ATLAS_SQUARE_FUNNEL = f"""
 WITH {ATLAS},
 passing AS (SELECT * FROM breeding ANTI JOIN unclassified USING (n, e, identifier)),

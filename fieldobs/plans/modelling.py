@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.functions.predicates import confidence_is_valid
-from fieldobs.models import feedback, presence
-from fieldobs.models.anomalies import score_unusual
+from fieldobs.models import anomalies, feedback, presence
 from fieldobs.models.clusters import cluster_squares
 from fieldobs.models.occupancy import estimate_occupancy
+from fieldobs.models.trends import trend_indices
 from fieldobs.operators.confidence import labelled
 from fieldobs.operators.documents import parse_square_documents, usable_squares
 from fieldobs.operators.grid import with_grid_square
-from fieldobs.plans.dataset import Dataset
+from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.outputs import write_parquet
@@ -60,7 +60,7 @@ def run_presence_model(
     predicted = presence.predict_presence(
         usable_squares(parse_square_documents(inputs.SQUARE_DOCUMENTS.read(spark, square_documents))),
         inputs.SPECIES_LIST.read(spark, species_list),
-        inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations),
+        inputs.GRIDDED_OBSERVATIONS.read(spark, gridded_observations, presence.OBSERVATION_COLUMNS),
         held_out=F.expr(_HELD_OUT_SQUARES),
     )
     stored = write_parquet(predicted, f"{output}/predictions.parquet")
@@ -99,8 +99,14 @@ def square_community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_observation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations scored by how unusual their place, season and hour are: rarities and misidentifications first."""
-    return score_unusual(Dataset(spark, data_dir).observations())
+    """Observations scored by how unusual they are, which brings out rarities and misidentifications."""
+    stored = Dataset(spark, data_dir).store_observations(anomalies.OBSERVATION_COLUMNS)
+    return anomalies.score_unusual(inputs.OBSERVATIONS.read(spark, stored, anomalies.OBSERVATION_COLUMNS))
+
+
+def species_trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A yearly index of how often each species is heard, corrected for how much and where people recorded."""
+    return trend_indices(*Dataset(spark, data_dir).tables(*OBSERVATION_INPUTS))
 
 
 def _report(figures: DataFrame, path: str) -> None:

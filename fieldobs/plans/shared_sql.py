@@ -224,3 +224,10 @@ expected_observations AS MATERIALIZED (
     SELECT * FROM in_season JOIN listed USING (n, e) JOIN expected USING (n, e, identifier)
 ),
 new_to_square AS (SELECT * FROM expected_observations ANTI JOIN recorded USING (n, e, identifier))"""
+
+
+def distance_km(a: str, b: str) -> str:
+    """The great-circle distance between two rows or structs."""
+    return f"""2 * 6371 * asin(sqrt(least(1,
+        sin(radians({b}.lat - {a}.lat) / 2) ^ 2
+        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ^ 2)))"""

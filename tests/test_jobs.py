@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+import re
 import shutil
 from datetime import timedelta
 from itertools import groupby
@@ -13,11 +14,26 @@ from pyspark.errors import SparkRuntimeException
 
 from fieldobs.operators.atlas import Exclude
 from fieldobs.operators.observations import CLEANING_COLUMNS, build_observations
-from fieldobs.plans import atlas, density, exports, full_run, ingest, maps, quality, statistics, taxonomy, updates
+from fieldobs.plans import (
+    atlas,
+    density,
+    exports,
+    full_run,
+    ingest,
+    maps,
+    packages,
+    quality,
+    releases,
+    statistics,
+    taxonomy,
+    updates,
+)
 from fieldobs.plans.dataset import ATLAS_INPUTS, OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.incremental import ObservationStore, run_backfill, run_batch_load
 from fieldobs.plans.maps_sql import SPECIES_MAP_EXPORT
 from fieldobs.sources import filesystem, inputs
+from fieldobs.sources.database import KEY
+from fieldobs.sources.per_species import write_per_species
 from fieldobs.sources.versioned import VersionedTable
 from tests.building import NOON, files_under, frame, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -120,11 +136,48 @@ def test_the_atlas_file_is_in_list_order_and_keeps_its_header_when_empty(spark,
     header, *lines = csv_lines(tmp_path / "out", ";")
     assert len(header) == 18
     assert [n for n, _ in groupby(line[header.index("n")] for line in lines)] == ["3", "1"]
-    assert "Skipped squares (1): 2_338.json (missing)" in caplog.text
+    assert f"Skipped squares: 1, listed in {tmp_path}/out_skipped_squares.parquet" in caplog.text
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out_skipped_squares.parquet")) == [("2_338.json", "missing")]
     atlas.run_atlas_comparison(spark, **small_atlas, min_value=2.7)
     assert csv_lines(tmp_path / "out", ";") == [header]
 
 
+@pytest.mark.parametrize("name", ["square_documents", "prediction_documents"])
+def test_every_unusable_document_is_reported(spark, tmp_path, caplog, name):
+    files = [(f"{n}_338.json", "{") for n in range(1, 601)]
+    assert getattr(atlas, f"read_{name}")(spark, write_tables(tmp_path, **{name: files})).isEmpty()
+    report = spark.read.parquet(caplog.text.partition(": 600, listed in ")[2].strip())
+    assert rows_of(report) == sorted((file_name, "malformed") for file_name, _ in files)
+
+
+def test_review_packages_are_csv_folders_that_replace_earlier_ones(spark, small_atlas, tmp_path):
+    (tmp_path / "out/package=gone").mkdir(parents=True)
+    counts = packages.run_review_packages(spark, **small_atlas)
+    assert ("b", "atlas_unrecorded_candidates", 6, 2) in rows_of(counts)
+    assert {path.name[:10] for path in tmp_path.glob("out/package=*")} == {"package=b-", "package=un"}
+    header, *lines = csv_lines(tmp_path / "out/package=unknown/report=square_species_evidence", ";")
+    assert header[:2] == ["n", "e"] and [line[0] for line in lines] == ["2"] * 5
+
+
+def test_a_job_names_a_missing_column_before_it_writes(spark, tmp_path):
+    frame(spark, "observations", [{}]).drop("prediction").write.parquet(str(tmp_path / "in"))
+    with pytest.raises(ValueError, match="lacks the columns prediction"):
+        statistics.run_species_counts(spark, observations=str(tmp_path / "in"), output=str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_analyses_run_from_stored_observations_and_open_only_their_months(spark, awkward, awkward_data, tmp_path):
+    stored, gridded = (str(tmp_path / f"{name}.parquet") for name in ("observations", "gridded_observations"))
+    ingest.run_ingest(spark, **awkward.paths(*OBSERVATION_INPUTS), output=stored)
+    ingest.run_gridding(spark, observations=stored, output=gridded)
+    for path in awkward.paths(*ATLAS_INPUTS).values():
+        shutil.copy(path, tmp_path)
+    for query in (atlas.atlas_square_funnel, statistics.species_counts):
+        assert_same_rows(query(spark, tmp_path), query(spark, awkward_data))
+    plan = Dataset(spark, tmp_path).breeding()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[month#\d+ IN \(5,6,7\)", plan)
+
+
 def test_species_counts_are_written_commonest_first(spark, observations, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "fieldobs"):
         statistics.run_species_counts(spark, observations=observations, output=str(tmp_path / "new/counts"))
@@ -184,13 +237,20 @@ def test_a_stopped_map_export_resumes(spark, observations, awkward_data, tmp_pat
     assert files_under(tmp_path) == complete
 
 
-def test_a_map_export_keeps_the_stretches_before_a_stop_and_starts_afresh_unless_resumed(
-    spark, tmp_path, stop_at_commit
-):
+def test_a_killed_map_export_keeps_every_complete_species_and_starts_afresh_unless_resumed(spark, tmp_path):
     folder = write_tables(tmp_path, observations=[{"accepted_species": name} for name in "AAABCD"])
     paths = {**Dataset(spark, folder).paths("observations"), "output": str(tmp_path / "out")}
-    with stop_at_commit(3):
-        maps.run_map_export(spark, **paths, points_per_stretch=2)
+
+    def write_or_die(rows, *arguments, **options):
+        if not rows.where("slug = 'D'").isEmpty():
+            raise InterruptedError("stopped by the test")
+        write_per_species(rows, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(maps, "write_per_species", write_or_die)
+        maps.run_map_export(spark, **paths)
+    (cut_short,) = tmp_path.glob("out/points/species=C/*.csv")
+    cut_short.write_text(cut_short.read_text()[:-3])
     resumed = maps.run_map_export(spark, **paths, resume=True)
     assert [action for _, action in rows_of(resumed, "slug", "action")] == ["skipped", "skipped", "written", "written"]
     assert rows_of(maps.MapExport(spark, paths["output"]).points(), "slug") == [(name,) for name in "AAABCD"]
@@ -253,7 +313,7 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_merging_again_changes_noth
     paths = {**awkward.paths("recordings", "upload_lines"), "store": str(tmp_path)}
     with stop_at_commit(2):
         updates.run_recording_merge(spark, **paths)
-    earlier = VersionedTable(spark, str(tmp_path), updates.STORED_RECORDINGS).read()
+    earlier = VersionedTable(spark, str(tmp_path), updates.STORED_RECORDINGS, ["bucket"]).read()
     assert set(rows_of(earlier, "action")) == {("kept",)}
     merged = updates.run_recording_merge(spark, **paths)
     assert {("r1", "u9", "updated"), ("r2", None, "updated"), ("new1", None, "inserted")} < set(
@@ -262,6 +322,48 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_merging_again_changes_noth
     assert_same_rows(updates.run_recording_merge(spark, **paths).drop("action"), merged.drop("action"))
 
 
+def test_a_change_of_one_recording_rewrites_only_its_bucket(spark, tmp_path):
+    store, exported = str(tmp_path / "store"), [{"rec_id": f"r{number}"} for number in range(99)]
+    for changed in ("r1", "r2"):
+        lines = [{"file_name": "a.csv", "line": line} for line in ("rec_id,user_anon", f"{changed},new")]
+        data = Dataset(spark, write_tables(tmp_path / changed, recordings=exported, upload_lines=lines))
+        merged = updates.run_recording_merge(spark, **data.paths("recordings", "upload_lines"), store=store)
+    assert rows_of(merged.where("user_anon = 'new'"), "rec_id", "action") == [("r1", "kept"), ("r2", "updated")]
+    assert merged.count() == 99 and len(list(tmp_path.glob("store/data/version=3/bucket=*"))) == 1
+
+
+def test_a_small_batch_opens_only_its_bucket_of_the_earlier_rows(spark, tmp_path):
+    store, names = ObservationStore(spark, str(tmp_path)), frame(spark, "species_list", [{}])
+    many = [{"rec_id": f"r{number}"} for number in range(99)]
+    store.load(1, frame(spark, "recordings", many), frame(spark, "identifications", many), names)
+    one = frame(spark, "recordings", [{}])
+    own = f"bucket={one.select(store.bucket).first()[0]}"
+    for path in tmp_path.glob("*/batch=1/bucket=*/*.parquet"):
+        if path.parent.name != own:
+            path.write_text("deliberately corrupted, so that opening it would fail")
+    store.load(2, one, frame(spark, "identifications", [{}]), names)
+    assert store.observations().where("rec_id = 'r1'").count() == 4
+
+
+def test_a_stopped_release_is_invisible_and_its_changes_lead_from_the_earlier_one(spark, tmp_path, stop_at_commit):
+    def publish(release: int, results: dict[str, dict]) -> None:
+        heard = [{"result_id": name, **values} for name, values in results.items()]
+        tables = {"recordings": [{}], "identifications": heard, "species_list": [{}], "taxonomy": []}
+        paths = Dataset(spark, write_tables(tmp_path / str(release), **tables)).paths(*tables)
+        releases.run_release(spark, **paths, store=str(tmp_path / "store"), release=release)
+
+    publish(1, {"same": {}, "rescored": {}, "refuted": {}})
+    later = {"same": {}, "rescored": {"prediction": 0.91}, "refuted": {"feedback": " Wrong"}, "new": {}}
+    with stop_at_commit(1):
+        publish(2, later)
+    assert releases.Releases(spark, str(tmp_path / "store")).rows(2).isEmpty()
+    publish(2, later)
+    store = releases.Releases(spark, str(tmp_path / "store"))
+    assert rows_of(store.rows(1), "result_id") == [("refuted",), ("rescored",), ("same",)]
+    assert rows_of(store.rows(2), "result_id") == [("new",), ("rescored",), ("same",)]
+    assert [action for _, action in rows_of(store.changes(2), "result_id", "action")] == ["insert", "delete", "update"]
+
+
 def test_the_merged_species_list_is_a_species_list_and_is_stable(spark, awkward, tmp_path):
     paths = {**awkward.paths("species_list", "app_species", "taxonomy"), "store": str(tmp_path)}
     first = taxonomy.run_species_list_merge(spark, **paths)
@@ -349,13 +451,14 @@ def test_occurrence_documents_are_nested_json_lines_in_folders_by_year(spark, tm
     }
 
 
-def test_uploaded_observations_read_back_from_the_database(spark, tmp_path):
-    rows = [{}, {}, {"result_id": "i2", "isseen": True, "user_anon": None, "point_count_loc": "Äänekoski"}]
-    paths = Dataset(spark, write_tables(tmp_path, observations=rows)).paths("observations")
+def test_an_upload_after_a_late_recording_or_a_new_name_leaves_no_stale_row(spark, tmp_path):
+    rows = [{}, {}, {"result_id": "i2", "isseen": True, "point_count_loc": "Äänekoski"}, {"result_id": "i3"}]
+    earlier = [{}, {}, {**rows[2], "user_anon": None, "date": None}, {**rows[3], "accepted_species": "Avis prior"}]
     url = exports.embedded_database(spark, str(tmp_path / "database"))
-    exports.run_database_upload(spark, **paths, url=url)
-    stored = exports.run_database_upload(spark, **paths, url=url)
-    assert_same_rows(stored.drop("row_hash", "copy_no"), frame(spark, "observations", rows))
+    for number, observations in enumerate([earlier, rows, rows]):
+        paths = Dataset(spark, write_tables(tmp_path / str(number), observations=observations)).paths("observations")
+        stored = exports.run_database_upload(spark, **paths, url=url)
+    assert_same_rows(stored.drop(*KEY), frame(spark, "observations", rows))
 
 
 def test_a_full_run_redoes_only_unfinished_stages(spark, awkward_data, tmp_path, stop_at_commit):
