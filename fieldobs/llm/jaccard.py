@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fieldobs.llm import linking
 from fieldobs.llm.arrays import Spans, owners_of, places_in, sorted_set
 from fieldobs.llm.shingles import TEXT_BYTES_PER_RANGE, rated_shingles, read_ratings
-from fieldobs.llm.workers import supply_package, whole_text
+from fieldobs.llm.workers import whole_text
 from fieldobs.operators.joins import lookup
 from fieldobs.sources.scratch import materialize
+from fieldobs.sources.shipping import supply_package
 
 _SHINGLES_PER_BLOCK = 2**18
 _COLUMNS_PER_PRODUCT = 4096

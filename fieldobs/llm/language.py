@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, groups_of, letters, lowered_words, slices_of, sums_of
 from fieldobs.llm.lattice import Lattice, Vocabulary, load_processor
-from fieldobs.llm.workers import small_table, supply_package, text_slices, whole_text, with_text_columns
+from fieldobs.llm.workers import small_table, text_slices, whole_text, with_text_columns
 from fieldobs.sources.scratch import materialize
+from fieldobs.sources.shipping import supply_package
 
 UNDETERMINED = "und"
 

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import mix, owners_of, places_within
-from fieldobs.llm.workers import small_table, supply_package, unused_name
+from fieldobs.llm.workers import small_table, unused_name
 from fieldobs.operators.joins import lookup
 from fieldobs.operators.ordering import top_per_group, with_running_total
 from fieldobs.sources.scratch import materialize
+from fieldobs.sources.shipping import supply_package
 
 # A plan has a row per source and is broadcast, so a column with more values than this is refused.
 MOST_SOURCES = 50_000

@@ -15,16 +15,9 @@ from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import slices_of
 from fieldobs.llm.piece_model import PieceModel, boundary_states
-from fieldobs.llm.workers import (
-    SLICE_BYTES,
-    supply_package,
-    text_slices,
-    unused_name,
-    whole_text,
-    with_fields,
-    with_text_columns,
-)
+from fieldobs.llm.workers import SLICE_BYTES, text_slices, unused_name, whole_text, with_fields, with_text_columns
 from fieldobs.sources.scratch import materialize
+from fieldobs.sources.shipping import supply_package
 
 CHUNK_BYTES = 2**16
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from fieldobs.llm.arrays import Spans, slices_of, sums_of
-from fieldobs.llm.workers import read_tokenizer_file, supply_package, text_slices, whole_text, with_text_columns
+from fieldobs.llm.workers import read_tokenizer_file, text_slices, whole_text, with_text_columns
+from fieldobs.sources.shipping import supply_package
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, letters_and_digits, owners_of
 from fieldobs.llm.lexicon import NO_MATCH, STEM_MARK, LexiconMatcher
-from fieldobs.llm.workers import supply_package, text_slices, unused_name, whole_text, with_text_columns
+from fieldobs.llm.workers import text_slices, unused_name, whole_text, with_text_columns
 from fieldobs.sources.scratch import materialize
+from fieldobs.sources.shipping import supply_package
 
 # What a hit counts for when it is quoted or talked about, and when it is aimed at someone.
 QUOTED = 0.02

@@ -1,45 +1,23 @@
-"""Getting code, tokenizer files and bounded slices of text to the Python workers."""
+"""Getting tokenizer files and bounded slices of text to the Python workers."""
 
-import io
 import os
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldobs.llm.arrays import slices_of
-from fieldobs.sources import filesystem
-from fieldobs.sources.scratch import scratch_folder
+from fieldobs.sources.shipping import supply_package
 
 # A task works on so much text at a time. Its arrays take some tens of times as much memory.
 SLICE_BYTES = 2 * 2**20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it was submitted to them as an archive already."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}.zip"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
 
 def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
     """A tokenizer's file, by default from the folder ``TOKENIZER_DIR``. Only the submitting machine needs it."""
