@@ -65,16 +65,19 @@ def join_lookup(
     return _salted_join(large, stored, key, how, _hot_keys(large if keys_from is None else keys_from, stored, key))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", *, keys_from: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join in which the rows of a hot key, on either side, are dealt out over all tasks.
 
     Adaptive execution alone won't do: it goes by compressed bytes, which hides a crowd of near-identical rows,
     and it can't split the right side of a left join. Hot keys are found in a sample of the key column. That
-    pass is skipped if Spark will broadcast the right side anyway, and can't be made on a stream.
+    pass is skipped if Spark will broadcast the right side anyway, and can't be made on a stream. ``keys_from`` is
+    as for ``join_lookup``.
     """
     if left.isStreaming or _estimated_bytes(right) <= _broadcast_threshold(right):
         return left.join(right, key, how)
-    return _salted_join(left, right, key, how, _hot_keys(left, right, key))
+    return _salted_join(left, right, key, how, _hot_keys(left if keys_from is None else keys_from, right, key))
 
 
 def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:

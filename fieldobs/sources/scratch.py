@@ -38,6 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize`` rows that took large shuffles, and free those at once. The argument mustn't be used again."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize`` but as Parquet, for large tables of which later steps read only some columns or rows."""
     path = scratch_folder(rows.sparkSession, "table")
