@@ -3,6 +3,8 @@
 Each stage takes what the one before kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from fieldobs.llm.jaccard import drop_near_duplicates
 from fieldobs.llm.pii import mask_pii
 from fieldobs.llm.queries import TOXIC_FROM, cyclic_weights, read_table, toxicity_model
 from fieldobs.llm.toxicity import drop_toxic
+from fieldobs.session import build_session
 from fieldobs.sources.scratch import scratch_folder
 
 
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the encoded mix")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
