@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fieldobs.llm.arrays import mix, owners_of, places_within
 from fieldobs.llm.workers import small_table, unused_name
 from fieldobs.operators.joins import lookup
-from fieldobs.operators.ordering import top_per_group, with_running_total
+from fieldobs.operators.ordering import with_running_total
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.shipping import supply_package
 
@@ -31,7 +31,7 @@ MOST_SOURCES = 50_000
 SHARD_SIZE = 2**22
 BLOCKS_PER_SHARD = 256
 
-# Where a pass in part is cut off, so many of the following documents are tried for closing the gap to the target.
+# Where a pass in part is cut off, about so many of the following documents are tried for filling it up.
 _FILLERS = 32
 
 # NumPy draws from fewer than a billion items, so a larger mix gets larger blocks.
@@ -148,18 +148,25 @@ def _with_cuts(sized: DataFrame, plans: list[SourcePlan]) -> list[SourcePlan]:
     rests = [(plan.source, number, float(plan.rest)) for number, plan in enumerate(plans) if plan.rest]
     rests = small_table(sized.sparkSession, rests, "name string, number long, rest double")
     partial = sized.join(F.broadcast(rests), F.expr("source <=> name")).select("number", "draw", "size", "rest")
-    running = materialize(with_running_total(partial, "number", ["draw"], "size", "total"))
-    fitting = running.where("total <= rest").groupBy("number").agg(F.max("draw"), F.max("total")).collect()
-    starts = {number: (cut, total) for number, cut, total in fitting}
+    running = with_running_total(partial, "number", ["draw"], "size", "total")
+    # Draws lie evenly over the longs, so their spacing tells how far past the cut to look without ranking anything.
+    cuts = materialize(
+        running.groupBy("number").agg(
+            F.expr("max(draw) FILTER (WHERE total <= rest) AS cut"),
+            F.expr("coalesce(max(total) FILTER (WHERE total <= rest), 0) AS total"),
+            F.expr("min(draw) FILTER (WHERE total > rest) AS next"),
+            (_FILLERS * 2.0**64 / F.count("*")).alias("stretch"),
+        )
+    )
     following = defaultdict(list)
-    next_in_order = top_per_group(running.where("total > rest"), ["number"], ["draw"], _FILLERS)
-    for number, draw, size in sorted(next_in_order.select("number", "draw", "size").collect()):
+    close_behind = partial.join(F.broadcast(cuts), "number").where("draw >= next AND draw <= next + stretch")
+    for number, draw, size in sorted(close_behind.select("number", "draw", "size").collect()):
         following[number].append((draw, size))
 
-    settled = []
-    for number, plan in enumerate(plans):
-        cut, total = starts.get(number, (None, 0))
-        settled.append(replace(plan, cut=cut, fillers=_fillers(following[number], plan.rest - total)))
+    settled = list(plans)
+    for number, cut, total in cuts.select("number", "cut", "total").collect():
+        fillers = _fillers(following[number], plans[number].rest - total)
+        settled[number] = replace(plans[number], cut=cut, fillers=fillers)
     return settled
 
 
