@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import groups_of, owners_of, places_within
 from fieldobs.llm.vectors import is_finite
+from fieldobs.llm.workers import task_per_group
 from fieldobs.operators.ordering import top_per_group
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.shipping import supply_package
@@ -55,14 +56,12 @@ def top_k_search(
     supply_package(queries.sparkSession)
     queries, blocks = _in_parts(queries, id_column, vector, "block", components_per_shard)
     candidates, shards = _in_parts(candidates, id_column, vector, "shard", components_per_shard)
-    # Tiles are little data and much work, so Spark mustn't merge them by their size.
-    tasks = min(4 * blocks * shards, max(shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    best_per_shard = (
-        queries.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard", "true AS is_query")
-        .unionByName(candidates.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block", "false AS is_query"))
-        .repartition(tasks, "block", "shard")
-        .groupBy("block", "shard")
-        .applyInArrow(lambda tile: _search_tile(tile, k), "query_id long, id long, score long")
+    tiles = DataFrame.union(
+        queries.selectExpr("id", "vector", "true AS is_query", "block", f"explode(sequence(0, {shards - 1})) AS shard"),
+        candidates.selectExpr("id", "vector", "false", f"explode(sequence(0, {blocks - 1}))", "shard"),
+    ).selectExpr("id", "vector", "is_query", f"int(block * {shards} + shard) AS tile")
+    best_per_shard = task_per_group(tiles, "tile", blocks * shards).applyInArrow(
+        lambda tile: _search_tile(tile, k), "query_id long, id long, score long"
     )
     best = top_per_group(best_per_shard, ["query_id"], [F.desc("score"), "id"], k)
     return best.select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from fieldobs.sources.shipping import supply_package
 # A task works on so much text at a time. Its arrays take some tens of times as much memory.
 SLICE_BYTES = 2 * 2**20
 
+_TASKS_PER_PARTITION = 4
+
 
 def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
     """A tokenizer's file, by default from the folder ``TOKENIZER_DIR``. Only the submitting machine needs it."""
@@ -33,6 +35,12 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def task_per_group(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by an int below ``groups``, with the groups dealt to tasks in turn. Hashing would give some tasks many."""
+    tasks = min(groups, _TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def whole_text(column: str) -> Column:
     """A text as workers take it: never null, and valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
