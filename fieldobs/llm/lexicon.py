@@ -58,7 +58,7 @@ class LexiconMatcher:
             finals[reading[ended]] = states[ended]
             going = np.flatnonzero(~ended & (states != _DEAD))
             reading, at, states = reading[going], at[going], states[going]
-        edits, terms = np.array(self._verdicts).T
+        edits, terms = np.array(self._nearest).T
         return terms[finals], edits[finals]
 
     def _add(self, number: int, term: str) -> None:
@@ -85,7 +85,7 @@ class LexiconMatcher:
     def _forget_states(self) -> None:
         self._states: list[dict[int, int]] = []
         self._numbers: dict[frozenset, int] = {}
-        self._verdicts: list[tuple[int, int]] = []
+        self._nearest: list[tuple[int, int]] = []
         self._table = np.full(2 * self._symbols, _UNKNOWN, np.int32)
         self._state_of([])
         self._state_of([(0, 0)])
@@ -125,7 +125,7 @@ class LexiconMatcher:
             self._states.append(state)
             matches = [(edits, self._term_at[node]) for node, edits in state.items() if node in self._term_at]
             close = [(edits, term) for edits, term in matches if edits <= allowed_edits(self._terms[term])]
-            self._verdicts.append(min(close, default=(0, NO_MATCH)))
+            self._nearest.append(min(close, default=(0, NO_MATCH)))
             if len(self._table) < len(self._states) * self._symbols:
                 self._table = np.concatenate([self._table, np.full_like(self._table, _UNKNOWN)])
         return number

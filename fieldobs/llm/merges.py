@@ -57,19 +57,19 @@ class MergeHistories:
         return cls(reachable, costs, firsts, lasts, np.array(ordered), np.float32([*map(pairs.get, ordered), np.inf]))
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each right piece may stand after its left one. Verdicts are remembered in a table of fixed size."""
+        """Whether each right piece may stand after its left one. Answers are remembered in a table of fixed size."""
         pairs = left * len(self.costs) + right
         slots = (pairs.view(np.uint64) * _SCATTER >> (64 - _CACHE_BITS)).view(np.int64)
-        entries = self._verdicts[slots]
+        entries = self._answers[slots]
         unknown = np.flatnonzero(entries >> 1 != pairs)
         if len(unknown):
             new, places = np.unique(pairs[unknown], return_inverse=True)
             entries[unknown] = (new << 1 | self._seam_holds(*np.divmod(new, len(self.costs))))[places]
-            self._verdicts[slots[unknown]] = entries[unknown]
+            self._answers[slots[unknown]] = entries[unknown]
         return (entries & 1).astype(bool)
 
     @cached_property
-    def _verdicts(self) -> np.ndarray:
+    def _answers(self) -> np.ndarray:
         return np.full(2**_CACHE_BITS, -1, np.int64)
 
     def _seam_holds(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -170,13 +170,13 @@ def _spans_of(rank: int, detector: Detector, min_score: float) -> str:
 def _running(values: str, combined: str) -> str:
     """Running totals of a non-empty array of longs under ``combined``, SQL about ``_a`` and ``_b``.
 
-    Each round combines every element with one twice as far back as before, so n elements take log n rounds.
+    Each pass combines every element with one twice as far back as before, so n elements take log n passes.
     """
-    shifted = "slice(array_repeat(0L, shiftleft(1, _round)) || _totals, 1, size(_totals))"
-    rounds = f"""aggregate(
+    shifted = "slice(array_repeat(0L, shiftleft(1, _pass)) || _totals, 1, size(_totals))"
+    passes = f"""aggregate(
         sequence(0, int(log2(size(_values)))),
-        _values, (_totals, _round) -> zip_with(_totals, {shifted}, (_a, _b) -> {combined}))"""
-    return _let("_values", values, rounds)
+        _values, (_totals, _pass) -> zip_with(_totals, {shifted}, (_a, _b) -> {combined}))"""
+    return _let("_values", values, passes)
 
 
 def _extent(text: str) -> str:
