@@ -15,7 +15,7 @@ def recording_bucket(spark: SparkSession, store: str, buckets: int) -> Column:
     """A row's bucket. A store keeps the number of buckets that it began with, whatever is asked for later."""
     path = f"{store}/layout.json"
     if not filesystem.exists(spark, path):
-        filesystem.write_text(spark, path, json.dumps({"buckets": buckets}))
+        filesystem.publish_text(spark, path, json.dumps({"buckets": buckets}))
     return F.pmod(F.xxhash64("rec_id"), json.loads(filesystem.read_text(spark, path))["buckets"]).cast("int")
 
 

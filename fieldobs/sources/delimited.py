@@ -45,9 +45,9 @@ def write_options(separator: str) -> dict[str, str]:
 
 
 def read_header(spark: SparkSession, path: str, separator: str) -> list[str]:
-    """The first line's fields of the file, or of the folder's first file by name."""
-    files = spark.read.text(path).inputFiles()
-    line = filesystem.read_first_line(spark, unquote(min(files))) if files else ""
+    """The first line's fields of the file, or of the folder's first file by name that isn't empty."""
+    files = sorted(spark.read.text(path).inputFiles())
+    line = next(filter(None, (filesystem.read_first_line(spark, unquote(file)) for file in files)), "")
     return next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")], delimiter=separator))
 
 
@@ -151,13 +151,15 @@ def _typed(records: DataFrame, header: list[str], types: Mapping[int, DataType],
     values = {f"value_{place}": _cast(fields[place], kind) for place, kind in types.items()}
     misfits = [f"{fields[place]} <> '' AND value_{place} IS NULL" for place in types]
 
-    found, expected = F.expr(f"transform(array({', '.join(fields)}), name -> coalesce(name, ''))"), F.lit(header)
+    found = F.expr(f"transform(array({', '.join(fields)}), name -> lower(trim(coalesce(name, ''))))")
+    expected = F.lit([name.strip(" ").lower() for name in header])
+    mostly_names = 2 * F.size(F.array_intersect(F.array_remove(found, ""), expected)) > len(header)
     sign = rf"\x{{{ord(separator):x}}}"
     field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\n{sign}]*+)'
     problem = (
         F.when(~F.col("text").rlike(rf"\A{field}(?:{sign}{field})*+\z"), "quoting")
         .when(F.isnotnull("fields.surplus"), "field_count")
-        .when(F.col("starts_file") & (F.array_sort(found) == F.array_sort(expected)), "other_header")
+        .when(F.col("starts_file") & mostly_names, "other_header")
         .when(F.expr(" OR ".join(misfits)), "bad_value")
     )
     return (

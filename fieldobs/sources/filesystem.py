@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import islice
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import count, islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +33,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_entries(spark, folder))
 
 
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files there are in a series numbered from 0 without gaps. Bisection spares listing them all."""
+
+    def is_absent(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    beyond = next(filter(is_absent, (2**power - 1 for power in count())))
+    return bisect_left(range(beyond), True, key=is_absent)
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path, or the files in it, are named as Parquet."""
     if path.rstrip("/").endswith(".parquet"):

@@ -7,12 +7,10 @@ time. Earlier versions stay on disk.
 """
 
 import json
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -125,13 +123,7 @@ class VersionedTable:
 
     @cached_property
     def _manifest(self) -> _Manifest:
-        """Versions are numbered without gaps, so the last is found by bisection, without listing them all."""
-
-        def is_unwritten(version: int) -> bool:
-            return not filesystem.exists(self.spark, self._manifest_path(version))
-
-        beyond = next(filter(is_unwritten, (2**power for power in count())))
-        if last := bisect_left(range(1, beyond), True, key=is_unwritten):
+        if last := filesystem.count_numbered(self.spark, lambda earlier: self._manifest_path(earlier + 1)):
             return _Manifest(**json.loads(filesystem.read_text(self.spark, self._manifest_path(last))))
         return _Manifest(version=0, folders=[], batch_runs=[])
 

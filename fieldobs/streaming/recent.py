@@ -7,6 +7,7 @@ the time they ask about. A small note per batch lists those that can still matte
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,14 @@ class RecentRows:
     def __init__(self, spark: SparkSession, output: str, name: str, schema: StructType, batch: int):
         self.spark, self.schema, self.batch = spark, schema, batch
         self._folder, self._quarantine = f"{output}/recent/{name}", f"{output}/quarantine/{name}"
+        self._note_path = partial(_note_path, output, name)
         note = json.loads(filesystem.read_text(spark, self._note_path(batch - 1))) if batch else {}
         self.watermark: int = note.get("watermark", EVER_BEFORE)
         self._spans: list[list[int]] = note.get("spans", [])
 
     @staticmethod
     def batches_done(spark: SparkSession, output: str, name: str) -> int:
-        return sum(entry.endswith(".json") for entry in filesystem.names_in(spark, f"{output}/recent/{name}/notes"))
+        return filesystem.count_numbered(spark, partial(_note_path, output, name))
 
     def take(self, rows: DataFrame, disorder: int) -> Arrived:
         """Remember a batch's rows, set the late ones aside, and move the watermark to ``disorder`` before the last."""
@@ -70,12 +72,14 @@ class RecentRows:
 
     def finish_batch(self, forget_before: int) -> None:
         note = {"watermark": self.watermark, "spans": [span for span in self._spans if span[2] >= forget_before]}
-        filesystem.write_text(self.spark, self._note_path(self.batch), json.dumps(note))
-
-    def _note_path(self, batch: int) -> str:
-        return f"{self._folder}/notes/{batch}.json"
+        if not filesystem.exists(self.spark, self._note_path(self.batch)):
+            filesystem.publish_text(self.spark, self._note_path(self.batch), json.dumps(note))
 
 
 def arrived_between(since: int, until: int) -> Column:
     """False for a row without a time of arrival."""
     return F.coalesce(F.unix_micros("received_at").between(since, until), F.lit(False))
+
+
+def _note_path(output: str, name: str, batch: int) -> str:
+    return f"{output}/recent/{name}/notes/{batch}.json"

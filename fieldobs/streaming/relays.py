@@ -110,8 +110,8 @@ def run_stream_matching(
     made = read_arrivals(spark, inputs.RECORDINGS, recordings, files_per_batch)
     both = (
         heard.where(confidence_at_least(rules.INGEST_CONFIDENCE))
-        .select(F.struct("*").alias("heard"))
-        .unionByName(made.select(F.struct("*").alias("made")), allowMissingColumns=True)
+        .select(F.struct(*_HEARD.names).alias("heard"))
+        .unionByName(made.select(F.struct(*_MADE.names).alias("made")), allowMissingColumns=True)
     )
     match = partial(_match_batch, output=output, wait=wait_hours * 60 * MINUTE, disorder=disorder_minutes * MINUTE)
     for_each_batch(both, match, output, interval)

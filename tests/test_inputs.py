@@ -145,8 +145,9 @@ def test_files_from_spreadsheets_and_dataframes_are_understood(spark, tmp_path):
 
 
 def test_files_with_different_layouts_are_refused_rather_than_misread(spark, tmp_path):
+    (tmp_path / "0.csv").touch()
     (tmp_path / "a.csv").write_text("species;count;breedingtime\nAvis una;1;early\n")
-    (tmp_path / "b.csv").write_text("breedingtime;count;species\nlate;2;Avis altera\n")
+    (tmp_path / "b.csv").write_text("Breedingtime;total;species\nlate;2;Avis altera\n")
     with pytest.raises(ValueError, match="other_header.*b.csv"):
         inputs.APP_SPECIES.read(spark, str(tmp_path)).collect()
 
