@@ -6,10 +6,11 @@ hand only what both lack to the tokenizer.
 """
 
 import json
+import os
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +89,9 @@ class LengthTable:
         return signed & (len(self.keys) - 1), (signed >> 32) & (len(self.keys) - 1)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Counter:
-    """What is broadcast. A worker keeps its copy between tasks, and with it the tokenizer and the cache."""
+    """What is broadcast."""
 
     definition: str
     breaks: np.ndarray
@@ -100,17 +101,6 @@ class _Counter:
     def of(cls, definition: str) -> "_Counter":
         return cls(definition, _certain_breaks(json.loads(definition)), LengthTable(1))
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def cache(self) -> LengthTable:
-        return LengthTable(_CACHE_ENTRIES)
-
     def pre_tokens(self, texts: pa.Array) -> tuple[Spans, np.ndarray]:
         whole = Spans.of_bytes(texts)
         breaks = self.breaks[whole.data[:-1].astype(np.uint16) << 8 | whole.data[1:]]
@@ -122,25 +112,36 @@ class _Counter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pre_tokens, per_text = self.pre_tokens(texts)
-        keys = pre_tokens.hashes()
+        keys, cache = pre_tokens.hashes(), _worker_state(self.definition)[1]
         lengths = self.frequent.get(keys)
         missed = np.flatnonzero(lengths == 0)
-        lengths[missed] = self.cache.get(keys[missed])
+        lengths[missed] = cache.get(keys[missed])
         missed = missed[lengths[missed] == 0]
 
         new = pre_tokens.take(missed).to_arrow().dictionary_encode()
         lengths[missed] = self.encoded_lengths(new.dictionary)[new.indices.to_numpy()]
-        self.cache.put(keys[missed], lengths[missed])
+        cache.put(keys[missed], lengths[missed])
         return sums_of(lengths, per_text)
 
     def encoded_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
-        lengths = np.empty(len(pre_tokens), np.int64)
+        lengths, tokenizer = np.empty(len(pre_tokens), np.int64), _worker_state(self.definition)[0]
         for part in slices_of(Spans.of_bytes(pre_tokens).lengths, _ENCODED_BYTES_AT_ONCE):
             texts = pre_tokens[part].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            lengths[part] = list(map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+            lengths[part] = list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
         return lengths
 
 
+@lru_cache(maxsize=1)
+def _worker_state(definition: str) -> tuple[Tokenizer, LengthTable]:
+    """The tokenizer and the cache that all tasks of a worker share."""
+    # A task has one core, and every further thread of the tokenizer would keep a word cache of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, LengthTable(_CACHE_ENTRIES)
+
+
 def _certain_breaks(definition: dict) -> np.ndarray:
     """For each pair of neighbouring bytes, where a text may be cut without changing its tokens, if anywhere.
 
