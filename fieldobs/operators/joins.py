@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from fieldobs.sources.scratch import materialize, store
+from fieldobs.sources.scratch import estimated_bytes, materialize, store
 
 # The most that is broadcast of a derived table, as measured, and of an input, as packed in its files.
 BROADCAST_BYTES = 64 * 2**20
@@ -21,7 +21,7 @@ _ENOUGH_SALTS = 1024
 
 def join_by_species(rows: DataFrame, species_list: DataFrame, how: str = "inner") -> DataFrame:
     """Join entries of the species list, which are broadcast if the list's files are small."""
-    small = _estimated_bytes(species_list) <= _BROADCAST_FILE_BYTES
+    small = estimated_bytes(species_list) <= _BROADCAST_FILE_BYTES
     return rows.join(F.broadcast(species_list) if small else species_list, "species", how)
 
 
@@ -75,7 +75,7 @@ def balanced_join(
     pass is skipped if Spark will broadcast the right side anyway, and can't be made on a stream. ``keys_from`` is
     as for ``join_lookup``.
     """
-    if left.isStreaming or _estimated_bytes(right) <= _broadcast_threshold(right):
+    if left.isStreaming or estimated_bytes(right) <= _broadcast_threshold(right):
         return left.join(right, key, how)
     return _salted_join(left, right, key, how, _hot_keys(left if keys_from is None else keys_from, right, key))
 
@@ -120,10 +120,6 @@ def _hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _measured_bytes(stored: DataFrame) -> int:
     row_bytes = " + ".join(_bytes_of(field) for field in stored.schema)
     return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

@@ -32,10 +32,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/fieldobs-{purpose}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Catalyst expects, which is close for a file scan and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, so that later steps neither repeat nor lose that work."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if estimated_bytes(stored) < 2**63:
+        return stored
+    # A checkpoint inherits its size estimate and every join multiplies those, so in a loop their digits would double
+    # until planning fails. The same rows without an estimate plan just as well.
+    spark = rows.sparkSession
+    data, schema = stored._jdf.queryExecution().toRdd(), stored._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(data, schema, False), spark)
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:

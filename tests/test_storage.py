@@ -11,7 +11,7 @@ from fieldobs.sources import versioned
 from fieldobs.sources.database import DatabaseTable, with_copy_no
 from fieldobs.sources.per_species import write_per_species
 from fieldobs.sources.schemas import INT, TEXT, columns
-from fieldobs.sources.scratch import scratch_folder, shared_folder
+from fieldobs.sources.scratch import estimated_bytes, materialize, scratch_folder, shared_folder
 from fieldobs.sources.versioned import VersionedTable
 from tests.building import files_under
 from tests.comparing import rows_of
@@ -124,6 +124,13 @@ def test_every_copy_of_a_much_repeated_row_gets_its_own_number(spark):
     assert rows_of(keyed, "copy_no") == [(number,) for number in range(1, 25_002)]
 
 
+def test_size_estimates_dont_grow_along_a_chain_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert estimated_bytes(rows) < 2**63 and rows_of(rows) == [(0,), (1,), (2,)]
+
+
 def session_on(master: str, folder: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
