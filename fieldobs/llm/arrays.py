@@ -91,6 +91,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte and the next as one 16-bit number."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes begin, and where the last one ends."""
     return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)

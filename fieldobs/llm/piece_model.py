@@ -1,11 +1,10 @@
 """SentencePiece segmentation as the best path through a lattice, in max-plus arithmetic.
 
 In a unigram model an edge weighs its piece's score. In a BPE model it weighs 0 if its piece may follow the one
-before and minus infinity otherwise, which leaves one path: the encoding. No piece reaches past the start of a
-word, so words are solved apart, and each distinct word of a batch once.
+before and minus infinity otherwise, which leaves one path: the encoding. Every path has a cut between two bytes
+that are neighbours in no piece. The **words** between such cuts are solved apart, each distinct one of a batch once.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -15,12 +14,14 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from fieldobs.llm.arrays import Spans, bounds_of, lists_of, slices_of, sums_of
+from fieldobs.llm.arrays import Spans, bounds_of, byte_pairs, lists_of, slices_of, sums_of
 from fieldobs.llm.lattice import SPACE_MARK, Lattice, Step, Vocabulary, load_processor
 from fieldobs.llm.merges import MergeHistories
 
 _LATTICE_BYTES = 2**18
-_SPACE = ord(" ")
+
+# A byte that UTF-8 never uses.
+_IN_NO_PIECE = b"\xfe"
 
 
 @dataclass
@@ -32,12 +33,12 @@ class PieceModel:
 
     @classmethod
     def load(cls, model_path: str | None = None) -> "PieceModel":
-        """A unigram or BPE model with byte fallback, no user-defined symbols and no pieces that span words."""
+        """A unigram or BPE model with byte fallback and without user-defined symbols."""
         processor = load_processor(model_path)
         vocabulary = Vocabulary.of(processor)
         ids = {vocabulary.spellings[piece].decode(): piece for piece in vocabulary.usable}
-        if any(re.search("[^ ] ", text) for text in ids) or not set("".join(ids)) <= ids.keys():
-            raise ValueError("The SentencePiece model has user-defined symbols or pieces that span words")
+        if not set("".join(ids)) <= ids.keys():
+            raise ValueError("The SentencePiece model has pieces that its characters can't spell")
         scores = np.array([processor.get_score(piece) for piece in range(len(processor))])
         if _is_unigram(processor):
             return cls(processor, vocabulary, scores, None)
@@ -55,7 +56,7 @@ class PieceModel:
     def segment(self, normalized: Sequence[bytes]) -> pa.ListArray:
         """The ids on the best path through each normalised text."""
         texts = Spans.of_bytes(pa.array(normalized, pa.large_binary()))
-        words, words_per_text = texts.cut(_ends_word(texts.data))
+        words, words_per_text = texts.cut(self._ends_word(texts.data))
         words = words.to_arrow().dictionary_encode()
         parts = slices_of(Spans.of_bytes(words.dictionary).lengths, _LATTICE_BYTES)
         paths = pa.chunked_array([self._best_paths(words.dictionary[part]) for part in parts], pa.list_(pa.int32()))
@@ -68,11 +69,11 @@ class PieceModel:
         ``text`` includes a ``margin`` on each side, as far as the document has one. The state at a boundary is the
         piece that covers the byte before it, and its overhang is how far past the boundary that piece ends. Entry
         (i, j) is the best weight of a path from entry state i to exit state j. Whole words inside the chunk add
-        the same to every entry, so they are left out.
+        the same to every entry, so one byte stands in for them.
         """
-        word_starts = np.flatnonzero(_ends_word(np.frombuffer(text, np.uint8))) + 1
+        word_starts = np.flatnonzero(self._ends_word(np.frombuffer(text, np.uint8))) + 1
         if len(inner := word_starts[(word_starts > start) & (word_starts < stop)]):
-            text, stop = text[: inner[0]] + text[inner[-1] :], stop - (inner[-1] - inner[0])
+            text, stop = text[: inner[0]] + _IN_NO_PIECE + text[inner[-1] :], stop + 1 - (inner[-1] - inner[0])
         lattice = self.vocabulary.lattice(pa.array([text], pa.large_binary()))
         entry_nodes, entry_pieces = self._states(lattice, start)
         lanes = np.arange(len(entry_nodes))
@@ -102,6 +103,15 @@ class PieceModel:
     def _spellings(self) -> pa.Array:
         return pa.array(self.vocabulary.spellings, pa.large_binary())
 
+    @cached_property
+    def _never_joined(self) -> np.ndarray:
+        never = np.ones(2**16, bool)
+        never[[a << 8 | b for spelling in self.vocabulary.spellings for a, b in pairwise(spelling)]] = False
+        return never
+
+    def _ends_word(self, data: np.ndarray) -> np.ndarray:
+        return self._never_joined[byte_pairs(data)]
+
     def _best_paths(self, words: pa.Array) -> pa.ListArray:
         lattice = self.vocabulary.lattice(words)
         weights, last = self._unreached(lattice.nodes)
@@ -156,10 +166,6 @@ def boundary_states(transfers: Sequence[np.ndarray]) -> list[int]:
     return states + outer[len(pairs) :]
 
 
-def _ends_word(data: np.ndarray) -> np.ndarray:
-    return (data[:-1] != _SPACE) & (data[1:] == _SPACE)
-
-
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
     """The library doesn't tell a model's kind, but only a unigram model can rank segmentations."""
     try:
