@@ -43,15 +43,15 @@ def encode(
     is_giant = F.coalesce(F.octet_length(text), F.lit(0)) > chunk_bytes
     ordinary = with_text_columns(docs.where(~is_giant), text, "token_ids array<int>, round_trip boolean", in_one_chunk)
 
-    # A digest names a giant text, so copies are encoded once and rows need no unique id.
-    giants, digest, held = docs.where(is_giant), F.sha2(whole_text(text), 256), unused_name()
-    distinct = giants.select(digest.alias("digest"), whole_text(text).alias("text")).dropDuplicates(["digest"])
-    round_trip = F.sha2(_decoded(shared, F.col("token_ids")), 256) == F.col("digest")
-    encoded = _scanned(distinct, shared, chunk_bytes).select(
-        F.col("digest").alias(f"{held}_of"), F.struct("token_ids", round_trip.alias("round_trip")).alias(held)
-    )
-    joined = giants.join(encoded.hint("merge"), digest == F.col(f"{held}_of"))
-    return ordinary.unionByName(with_fields(joined, F.col(held)).drop(held, f"{held}_of"))
+    # Giant rows are stored under keys of their own, so that they need no unique id and copies share no task.
+    key, held = unused_name(), unused_name()
+    giants = materialize(docs.where(is_giant).withColumn(key, F.monotonically_increasing_id()))
+    scanned = _scanned(giants.select(key, whole_text(text)).toDF("key", "text"), shared, chunk_bytes)
+    decoded_digest = F.sha2(_decoded(shared, F.col("token_ids")), 256).alias("digest")
+    joined = giants.join(scanned.select("key", F.struct("token_ids", decoded_digest)).toDF(key, held), key)
+    round_trip = F.col(held).digest == F.sha2(whole_text(text), 256)
+    results = F.struct(F.col(held).token_ids.alias("token_ids"), round_trip.alias("round_trip"))
+    return ordinary.unionByName(with_fields(joined, results).drop(key, held))
 
 
 def decode(rows: DataFrame, model_path: str | None = None, *, ids: str = "token_ids") -> DataFrame:
@@ -76,13 +76,13 @@ def _decoded(model: Broadcast, ids: Column) -> Column:
 
 
 def _scanned(giants: DataFrame, model: Broadcast, chunk_bytes: int) -> DataFrame:
-    """``token_ids`` for each ``digest`` and ``text``. What is gathered per digest is bounded by one text's size."""
+    """``token_ids`` for each ``key`` and ``text``. What is gathered for a key is bounded by one text's size."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for digest, text in zip(batch["digest"], batch["text"]):
+            for key, text in zip(batch["key"], batch["text"]):
                 chunks = _chunks(model.value.normalize(text.as_py()), chunk_bytes, model.value.margin)
-                yield pa.RecordBatch.from_pylist([{"digest": digest.as_py(), **chunk} for chunk in chunks])
+                yield pa.RecordBatch.from_pylist([{"key": key.as_py(), **chunk} for chunk in chunks])
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,24 +101,24 @@ def _scanned(giants: DataFrame, model: Broadcast, chunk_bytes: int) -> DataFrame
         for texts in batches:
             yield from (model.value.segment(texts[part].to_pylist()) for part in text_slices(texts))
 
-    columns = "digest string, number long, text binary, start long, stop long"
+    columns = "key long, number long, text binary, start long, stop long"
     chunks = materialize(
         giants.mapInArrow(cut, columns)
-        .repartition(int(giants.sparkSession.conf.get("spark.sql.shuffle.partitions")), "digest", "number")
+        .repartition(int(giants.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "number")
         .mapInArrow(transfer, f"{columns}, matrix array<double>, overhangs array<long>")
     )
     ends = (
-        chunks.groupBy("digest")
+        chunks.groupBy("key")
         .agg(F.expr("sort_array(collect_list(struct(number, matrix, overhangs))) AS transfers"))
-        .select("digest", crossings("transfers").alias("past"))
-        .selectExpr("digest", "inline(transform(slice(past, 2, size(past)), (late, i) -> (bigint(i), past[i], late)))")
-        .toDF("digest", "number", "late_start", "late_stop")
+        .select("key", crossings("transfers").alias("past"))
+        .selectExpr("key", "inline(transform(slice(past, 2, size(past)), (late, i) -> (bigint(i), past[i], late)))")
+        .toDF("key", "number", "late_start", "late_stop")
     )
     own_text = F.expr("substr(text, int(start + late_start + 1), int(stop + late_stop - start - late_start))")
     return (
-        chunks.join(ends, ["digest", "number"])
-        .select("digest", "number", traced(own_text).alias("ids"))
-        .groupBy("digest")
+        chunks.join(ends, ["key", "number"])
+        .select("key", "number", traced(own_text).alias("ids"))
+        .groupBy("key")
         .agg(F.expr("flatten(sort_array(collect_list(struct(number, ids))).ids) AS token_ids"))
     )
 
