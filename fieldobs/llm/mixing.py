@@ -108,17 +108,20 @@ def mix_sources(
 
     Each shard is one partition, in order of the keys. Each source comes within half a document of its share
     under ``source_targets``, and mostly far closer. Sizes are in words unless ``size`` says otherwise; null and
-    negative ones count as 0. Null is a source like any other, and rows of a source that share an id, or lack one,
-    are taken together. The result depends on the rows and the seed alone, and is empty if there is nothing to take.
+    negative ones count as 0. Null is a source like any other. Rows of a source that share an id are taken
+    together, and a row without one is known by its values. The result depends on the rows and the seed alone, and is
+    empty if there is nothing to take.
     """
     supply_package(docs.sparkSession)
-    name, draw = F.col(source).cast("string"), F.xxhash64(F.lit(seed), id_column)
+    drawn, values = unused_name(), F.when(F.isnull(id_column), F.to_json(F.struct("*")))
+    docs = docs.withColumn(drawn, F.xxhash64(F.lit(seed), id_column, values))
+    name, draw = F.col(source).cast("string"), F.col(drawn)
     counted = _counted(word_count() if size is None else size)
     sized = materialize(docs.groupBy(name.alias("source"), draw.alias("draw")).agg(F.sum(counted).alias("size")))
     sizes = source_sizes(sized, F.col("size"))
     targets = source_targets(sizes, weights, budget, most_passes)
     plans = _with_cuts(sized, [SourcePlan(each, sizes[each], targets[each]) for each in sizes])
-    return _dealt_to_shards(docs, name, draw, plans, shard_size, seed)
+    return _dealt_to_shards(docs, name, draw, plans, shard_size, seed).drop(drawn)
 
 
 def shard_ranges(shard: int, shards: int, quotas: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -58,6 +58,11 @@ def test_odd_rows(spark):
     assert rows_of(mix_sources(docs.limit(0), {"s": 1})) == []
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(100).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text", "'s' AS source")
+    assert mix_sources(docs, {"s": 1}, budget=0.25).count() == 25
+
+
 def test_the_query_reports_every_document(spark, sample_data):
     report = source_mix(spark, str(sample_data)).toPandas()
     sources = report.groupby("source").agg({"size": "sum", "taken": "sum", "source_size": "max", "target": "max"})
