@@ -41,16 +41,17 @@ class Coder:
     def fit(cls, sample: pa.ListArray, population: int, threshold: float, recall: float) -> "Coder":
         """Learn from a sample, so that pairs at the cosine ``threshold`` share a substring with chance ``recall``.
 
-        The chance is measured on pairs made by turning sampled vectors through just that angle.
+        Half of the sample is learned from. The chance is measured on the other half, turned through just that angle.
         """
         random = np.random.default_rng(0)
         width = int(np.bincount(sample.value_lengths().to_numpy(), minlength=1).argmax())
-        vectors = directions(sample, max(width, 2)) if len(sample) else np.eye(2)
+        sampled = directions(sample, max(width, 2)) if len(sample) else np.eye(2)
+        vectors, held_out = sampled[: (len(sampled) + 1) // 2], sampled[len(sampled) // 2 :]
         # A few imagined vectors in all directions keep a tiny or lopsided sample from centring on itself.
         mean = vectors.sum(axis=0) / (1.25 * len(vectors) + 8)
         centred = vectors - mean
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MOST_AXES:]
-        origins = vectors[random.integers(len(vectors), size=_TRIAL_PAIRS)]
+        origins = held_out[random.integers(len(held_out), size=_TRIAL_PAIRS)]
         trial = np.stack([origins, _turned(origins, threshold, random)]) - mean
 
         projection = np.empty((len(mean), 0))
