@@ -19,10 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fieldobs.llm import linking
 from fieldobs.llm.arrays import Spans, owners_of, places_in, sorted_set
 from fieldobs.llm.shingles import TEXT_BYTES_PER_RANGE, rated_shingles, read_ratings
-from fieldobs.llm.workers import whole_text
+from fieldobs.llm.workers import prepare_for_texts, whole_text
 from fieldobs.operators.joins import lookup
 from fieldobs.sources.scratch import materialize
-from fieldobs.sources.shipping import supply_package
 
 _SHINGLES_PER_BLOCK = 2**18
 _COLUMNS_PER_PRODUCT = 4096
@@ -59,7 +58,7 @@ def jaccard_join(
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    supply_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     least = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text).alias("text")).dropna()
 

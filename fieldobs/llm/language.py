@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, groups_of, letters, lowered_words, slices_of, sums_of
 from fieldobs.llm.lattice import Lattice, Vocabulary, load_processor
-from fieldobs.llm.workers import small_table, text_slices, whole_text, with_text_columns
+from fieldobs.llm.workers import prepare_for_texts, small_table, text_slices, whole_text, with_text_columns
 from fieldobs.sources.scratch import materialize
-from fieldobs.sources.shipping import supply_package
 
 UNDETERMINED = "und"
 
@@ -83,7 +82,7 @@ def fit_languages(
     no language.
     """
     spark = examples.sparkSession
-    supply_package(spark)
+    prepare_for_texts(spark)
     vocabulary = Vocabulary.of(load_processor(vocabulary_path))
     labelled = examples.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
     tally = labelled.where("label IS NOT NULL").groupBy("label").count().orderBy("label").take(MOST_LANGUAGES + 1)

@@ -19,7 +19,7 @@ from fieldobs.llm.arrays import Spans, bounds_of, groups_of, is_first, mix, owne
 from fieldobs.llm.workers import SLICE_BYTES, text_slices
 
 # A range, and a shard of documents, holds the shingles of about so much text.
-TEXT_BYTES_PER_RANGE = 8 * 2**20
+TEXT_BYTES_PER_RANGE = 4 * 2**20
 
 # The rarity of a shingle that only one document has. Each doubling of its documents adds 1.
 PRIVATE = 0

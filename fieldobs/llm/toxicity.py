@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, letters_and_digits, owners_of
 from fieldobs.llm.lexicon import NO_MATCH, STEM_MARK, LexiconMatcher
-from fieldobs.llm.workers import text_slices, unused_name, whole_text, with_text_columns
+from fieldobs.llm.workers import prepare_for_texts, text_slices, unused_name, whole_text, with_text_columns
 from fieldobs.sources.scratch import materialize
-from fieldobs.sources.shipping import supply_package
 
 # What a hit counts for when it is quoted or talked about, and when it is aimed at someone.
 QUOTED = 0.02
@@ -101,7 +100,7 @@ def fit_toxicity(
     ``known_terms`` (words, or stems ending in ``*``) join the learned ones unless the examples speak against them.
     Without toxic examples they are the whole lexicon.
     """
-    supply_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label).try_cast("int").alias("toxic"))
         .where("id IS NOT NULL AND toxic IN (0, 1)")

@@ -16,11 +16,19 @@ from fieldobs.llm.arrays import slices_of
 from fieldobs.sources.shipping import supply_package
 
 # A task works on so much text at a time. Its arrays take some tens of times as much memory.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TASKS_PER_PARTITION = 4
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Supply the package. Unless the session sizes them, make batches small, as each is held several times over."""
+    supply_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+
+
 def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
     """A tokenizer's file, by default from the folder ``TOKENIZER_DIR``. Only the submitting machine needs it."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
@@ -47,8 +55,10 @@ def whole_text(column: str) -> Column:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Whole texts, about ``limit`` bytes of them at a time."""
-    return slices_of(pc.binary_length(texts).to_numpy(), limit)
+    """Whole texts, about ``limit`` bytes of them at a time. What Arrow freed after a slice goes back to the system."""
+    for part in slices_of(pc.binary_length(texts).to_numpy(), limit):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def unused_name() -> str:
@@ -65,7 +75,7 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
 
 def with_text_columns(docs: DataFrame, text: str, columns: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
     """Add the ``columns``, given as DDL, that ``compute`` derives from a slice of texts. Nothing is shuffled."""
-    supply_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 
