@@ -26,7 +26,7 @@ QUOTED = 0.02
 AIMED = 1.5
 
 _WINDOW_CHARACTERS = 60
-_OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(\[:])["'](?=\w)|[“„«‘])(?:[^"'“”„«»‘’\n]|(?<=\w)['’](?=\w))*\Z""")
+_OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(\[:])["'](?!\W)|[“„«‘])(?:[^"'“”„«»‘’\n]|(?<=\w)['’](?=\w))*\Z""")
 _CLOSE_QUOTE = re.compile(r"""[^"“”„«»\n]*?(?:(?<!\s)["'’](?!\w)|[”“»])""")
 _MENTION = re.compile(r"\b(?:the (?:word|term|slur|insult)s?|das wort|le mot|la palabra|was called an?)\W+\Z")
 _ADDRESS = re.compile(r"\b(?:you|your|yourself|bist|dich|vous|eres|usted)\b(?:\W+\w+){0,3}\W*\Z")
@@ -56,6 +56,9 @@ _PRIOR_TOXIC, _PRIOR_CLEAN = 1.8, 0.2
 # The curve without examples: intercept, and slopes for the amount and the density of evidence.
 _PRIOR_CURVE = np.array([-4.0, 1.5, 1.0])
 
+# However many examples are toxic, a text without any evidence scores at most 0.2.
+_HIGHEST_INTERCEPT = np.log(0.2 / 0.8)
+
 
 @dataclass
 class ToxicityModel:
@@ -258,7 +261,7 @@ def _fitted_curve(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
         slope = features.T @ (toxic - expected) - (curve - _PRIOR_CURVE)
         step = np.linalg.solve((features.T * expected * (1 - expected)) @ features + np.eye(3), slope)
         curve = curve + step / max(1, np.abs(step).max())
-    return curve
+    return np.minimum(curve, [_HIGHEST_INTERCEPT, np.inf, np.inf])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

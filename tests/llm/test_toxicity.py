@@ -47,6 +47,7 @@ def test_the_automaton_finds_the_nearest_term(monkeypatch):
         ("what a ", " that is", 1),
         ("you are such a ", "!", AIMED),
         ('he wrote "you ', '" and left', QUOTED),
+        ('he wrote "', '."', QUOTED),
         ("il a dit « ", " » hier", QUOTED),
         ("the word ", " is rude", QUOTED),
         ('"fine", said the ', ', "go"', 1),
@@ -96,6 +97,12 @@ def test_without_examples_only_known_terms_count(spark):
     assert rows_of(score_toxicity(nothing, model)) == []
 
 
+def test_labels_that_no_term_explains_reject_nothing(spark):
+    docs = documents(spark, map(str, range(60)))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 > 0) AS toxic"))
+    assert drop_toxic(docs, model, TOXIC_FROM).count() == 60
+
+
 def test_held_out_documents_are_judged_well(spark, sample_data):
     folder = str(sample_data.parent / "sf0.1")
     judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
