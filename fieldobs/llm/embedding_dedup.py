@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: binary codes find candidates in Hamming tables, and the vectors themselves decide."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from fieldobs.llm import linking
 from fieldobs.llm.arrays import lists_of, slices_of
 from fieldobs.llm.binary_codes import Coder, rescaled
 from fieldobs.llm.vectors import is_finite
+from fieldobs.operators.joins import growing_lookup
+from fieldobs.operators.scaling import evaluated_once
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.shipping import supply_package
 
@@ -26,7 +29,7 @@ def link_near_duplicates(
     within: str | None = None,
     recall: float = 0.99,
     sample_size: int = 4096,
-    classes_per_block: int = linking.CLASSES_PER_BLOCK,
+    classes_per_block: int = 256,
 ) -> DataFrame:
     """Link vectors of equal length, and equal in the column ``within``, whose cosine is at least ``threshold``.
 
@@ -41,11 +44,16 @@ def link_near_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1")
     supply_package(vectors.sparkSession)
-    items = _fingerprinted(vectors, id_column, vector, within)
-    classes = linking.into_classes(items, "scope", "vector").withColumn("cohesive", F.lit(True))
-    sample = classes.orderBy("fingerprint").limit(sample_size).select("vector").toArrow()["vector"].combine_chunks()
-    population = classes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    coder = Coder.fit(sample, population, threshold, recall)
+    rows = _fingerprinted(vectors, id_column, vector, within)
+    usable = rows.where("fingerprint IS NOT NULL")
+    sample = usable.orderBy(F.xxhash64("id"), "fingerprint").limit(sample_size).dropDuplicates(["fingerprint"])
+    scopes = usable.groupBy("scope").agg(F.approx_count_distinct("fingerprint").alias("vectors"))
+    coder = Coder.fit(
+        sample.toArrow().sort_by("fingerprint")["vector"].combine_chunks(),
+        scopes.agg(F.max("vectors")).first()[0] or 0,
+        threshold,
+        recall,
+    )
 
     @F.arrow_udf("array<long>")
     def substrings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -54,35 +62,43 @@ def link_near_duplicates(
                 codes = coder.substrings(batch[part])
                 yield lists_of(codes.ravel(), np.full(len(codes), coder.tables))
 
-    coded = materialize(classes.select("id", "members", "scope", "vector", substrings("vector").alias("code")))
-    placed, tiles = linking.blocks_and_tiles(
-        coded.selectExpr(
-            "id",
-            f"1 / {classes_per_block} AS load",
-            "explode(transform(code, (substring, table) -> xxhash64(scope, size(vector), table, substring))) AS key",
-        )
+    # Only codes travel until the candidates are known.
+    items = materialize(
+        usable.select("id", "fingerprint", "scope", substrings("vector").alias("code"))
+        .unionByName(rows.select("id"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max(F.struct("fingerprint", "scope", "code")).alias("one"))
+        .select("id", "one.*")
     )
-    radius = coder.radius
-    findings = linking.with_both_blocks(tiles, coded.join(placed, "id")).mapInArrow(
-        lambda batches: (linking.findings_of(_reranked(batch, radius, threshold)) for batch in batches),
-        linking.FINDINGS,
+    classes = linking.into_classes(items, "scope", "code").withColumn("cohesive", F.lit(True))
+    candidates = classes.selectExpr(
+        "id",
+        "explode(transform(code, (substring, table) -> xxhash64(scope, table, substring))) AS key",
+        "0 AS size",
+        "0 AS largest_partner",
+        f"1 / {classes_per_block} AS load",
     )
+    rerank = partial(_reranked, radius=coder.radius, threshold=threshold)
+
+    def compare(placed: DataFrame, tiles: DataFrame) -> DataFrame:
+        wanted = growing_lookup(classes.join(placed, "id").drop("scope", "cohesive"))
+        members = usable.join(wanted, ["id", "fingerprint"]).dropDuplicates(["id"]).drop("fingerprint")
+        return linking.with_both_blocks(tiles, members.withColumn("part", F.lit(0))).mapInArrow(
+            lambda batches: map(linking.findings_of, map(rerank, batches)), linking.FINDINGS
+        )
+
+    findings = linking.all_links(candidates, compare)
     linked = linking.with_links(items.select("id", "fingerprint"), classes, findings)
     return linked.select(F.col("id").alias(id_column), "n_links", "component_id", F.expr("id = component_id AS kept"))
 
 
 def _fingerprinted(vectors: DataFrame, id_column: str, vector: str, within: str | None) -> DataFrame:
-    """One stored row per id. Usable vectors have a fingerprint, which their copies in the same scope share."""
-    scope = F.col(within).cast("string") if within else F.lit("")
+    """The rows with an id. Usable vectors have a fingerprint, which their copies in the same scope share."""
+    scope = F.concat(F.size(vector), F.lit(":"), F.col(within).cast("string") if within else F.lit(""))
     rows = vectors.select(F.col(id_column).cast("long"), scope, vector).toDF("id", "scope", "vector")
     usable = is_finite(F.col("vector")) & F.expr("scope IS NOT NULL AND exists(vector, component -> component <> 0)")
     fingerprint = F.when(usable, F.expr("concat_ws(':', xxhash64(1, scope, vector), xxhash64(2, scope, vector))"))
-    return materialize(
-        rows.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.max(F.struct(fingerprint.alias("fingerprint"), "scope", "vector")).alias("one"))
-        .select("id", "one.*")
-    )
+    return evaluated_once(rows.where("id IS NOT NULL"), fingerprint=fingerprint)
 
 
 def _reranked(
@@ -91,7 +107,7 @@ def _reranked(
     """Pairs whose whole codes are within the Hamming radius are linked if their cosine says so."""
     for left, right in zip(_blocks(tiles["left"]), _blocks(tiles["right"])):
         distances = sum(np.bitwise_count(a[:, None] ^ b).astype(np.int16) for a, b in zip(left.codes.T, right.codes.T))
-        near = (distances <= radius) & (left.scopes[:, None] == right.scopes) & (left.lengths[:, None] == right.lengths)
+        near = (distances <= radius) & (left.scopes[:, None] == right.scopes)
         if near.any():
             a, b = (block.matrix(max(left.lengths.max(), right.lengths.max())) for block in (left, right))
             cosines = a @ b.T / np.sqrt((a * a).sum(axis=1)[:, None] * (b * b).sum(axis=1))

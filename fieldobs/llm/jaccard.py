@@ -1,14 +1,15 @@
 """An exact Jaccard self-join over word n-grams by vertical partitioning (after Rong et al., ICDE 2017).
 
 The global order of the n-grams is cut into fragments, and every set into one segment per fragment. Segments of
-the same fragment are compared on their own, and the partial overlaps are summed per pair. Two filters that lose
-no link decide which pairs get that far: a set with too many private n-grams can't link at all, and sets that link
-have one of their rarest n-grams in common.
+the same fragment are compared on their own, and the partial overlaps are summed per pair. Filters that lose no
+link decide which pairs get that far: a set with too many private n-grams can't link at all, sets that link have one
+of their rarest n-grams in common, and what is left from that one on bounds the partner's size.
 """
 
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from fieldobs.llm.arrays import Spans, owners_of, places_in, sorted_set
 from fieldobs.llm.shingles import TEXT_BYTES_PER_RANGE, rated_shingles, read_ratings
 from fieldobs.llm.workers import prepare_for_texts, whole_text
 from fieldobs.operators.joins import lookup
-from fieldobs.sources.scratch import materialize
+from fieldobs.sources.scratch import materialize, materialize_and_release
 
 _SHINGLES_PER_BLOCK = 2**18
 _COLUMNS_PER_PRODUCT = 4096
@@ -33,6 +34,7 @@ _SETS = pa.schema(
         "fingerprint": pa.string(),
         "cohesive": pa.bool_(),
         "rarest": pa.list_(pa.int64()),
+        "shared": pa.int64(),
         "segments": pa.list_(pa.binary()),
     }
 )
@@ -43,52 +45,53 @@ def jaccard_join(
     words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = False,
     id_column: str = "doc_id",
     text: str = "text",
     fragments: int = 4,
-    classes_per_block: int = linking.CLASSES_PER_BLOCK,
+    classes_per_block: int = 128,
     text_bytes_per_range: int = TEXT_BYTES_PER_RANGE,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of at least ``threshold``, ties included.
 
-    Returns one row per integer id: the id, ``n_shingles``, ``component_id`` (the least id reachable by links) and
-    ``n_links``. Words are what ASCII white space separates, with A to Z lower-cased. A text of fewer than ``words``
-    words has them as its one shingle; a null or wordless text has none and links with nothing. Rows that share an
-    id are one document with all their shingles. Rows without an id are left out, and other columns are ignored.
+    Returns one row per integer id: the id, ``n_shingles``, ``component_id`` (the least id reachable by links), and
+    with ``count_links`` also ``n_links``. Counting has to compare near copies that are known to be connected already.
+
+    Words are what ASCII white space separates, with A to Z lower-cased. A text of fewer than ``words`` words has them
+    as its one shingle; a null or wordless text has none and links with nothing. Rows that share an id are one
+    document with all their shingles. Rows without an id are left out, and other columns are ignored.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
     prepare_for_texts(docs.sparkSession)
     least = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text).alias("text")).dropna()
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text).alias("text"))
+    texts = texts.where("id IS NOT NULL")
 
-    ratings, key_bound = rated_shingles(texts, words, text_bytes_per_range)
+    shards, key_bound = rated_shingles(texts, words, text_bytes_per_range)
     pivots = np.array([key_bound * number // fragments for number in range(1, fragments)], np.int64)
-    sets = materialize(
-        ratings.groupBy("shard").applyInArrow(lambda shard: _segmented(shard, least, pivots), from_arrow_schema(_SETS))
+    sets = materialize_and_release(
+        shards.applyInArrow(lambda shard: _segmented(shard, least, pivots), from_arrow_schema(_SETS))
     )
-    classes = linking.into_classes(sets, "size", "cohesive", "rarest", "segments")
-    load = f"greatest(1 / {classes_per_block}, size / {_SHINGLES_PER_BLOCK}) AS load"
-    placed, tiles = linking.blocks_and_tiles(classes.selectExpr("id", load, "explode(rarest) AS key"))
-
-    segments = classes.join(placed, "id").selectExpr(
-        "block", "id", "members", "size", "posexplode(segments) AS (fragment, segment)"
-    )
-    findings = (
-        linking.with_both_blocks(tiles, segments, "fragment")
-        .mapInArrow(_partial_overlaps, "left_block long, right_block long, left binary, right binary, overlaps binary")
-        .groupBy("left_block", "right_block")
-        .agg(F.first("left").alias("left"), F.first("right").alias("right"), F.collect_list("overlaps").alias("parts"))
-        .mapInArrow(lambda batches: (linking.findings_of(_summed(batch, least)) for batch in batches), linking.FINDINGS)
+    classes = linking.into_classes(sets, "size", "shared", "cohesive", "rarest", "segments")
+    candidates = classes.selectExpr("*", "posexplode(rarest) AS (place, key)").selectExpr(
+        "id",
+        "key",
+        "size",
+        f"(shared - place) * {least.numerator + least.denominator} DIV {least.numerator} - size AS largest_partner",
+        f"greatest(1 / {classes_per_block}, size / {_SHINGLES_PER_BLOCK}) AS load",
     )
+    find = linking.all_links if count_links else linking.connecting_links
+    findings = find(candidates, partial(_compared_by_fragment, classes, fragments, least))
     linked = linking.with_links(sets.select("id", "size", "fingerprint"), classes, findings)
-    return (
+    result = (
         texts.select("id")
         .distinct()
         .join(linked, "id", "left")
         .selectExpr("id", "coalesce(size, 0)", "coalesce(component_id, id)", "coalesce(n_links, 0)")
         .toDF(id_column, "n_shingles", "component_id", "n_links")
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -127,12 +130,29 @@ def _segmented(shard: pa.Table, least: Fraction, pivots: np.ndarray) -> pa.Table
                 "fingerprint": hashlib.blake2b(keys.tobytes() + size.to_bytes(8), digest_size=16).hexdigest(),
                 "cohesive": _is_linked(len(keys), 2 * size, least),
                 "rarest": keys[np.argsort(rarities, kind="stable")[: spare + 1]],
+                "shared": len(keys),
                 "segments": [segment.tobytes() for segment in np.split(keys, np.searchsorted(keys, pivots))],
             }
         rows.append(row)
     return pa.Table.from_pylist(rows, _SETS)
 
 
+def _compared_by_fragment(
+    classes: DataFrame, fragments: int, least: Fraction, placed: DataFrame, tiles: DataFrame
+) -> DataFrame:
+    """Count the overlaps within each tile and fragment apart, then bring a tile's together to sum them per pair."""
+    segments = classes.join(placed, "id").selectExpr(
+        "block", "id", "members", "size", "posexplode(segments) AS (part, segment)"
+    )
+    return (
+        linking.with_both_blocks(tiles, segments, parts=fragments)
+        .mapInArrow(_partial_overlaps, "left_block long, right_block long, left binary, right binary, overlaps binary")
+        .groupBy("left_block", "right_block")
+        .agg(F.first("left").alias("left"), F.first("right").alias("right"), F.collect_list("overlaps").alias("parts"))
+        .mapInArrow(lambda batches: (linking.findings_of(_summed(batch, least)) for batch in batches), linking.FINDINGS)
+    )
+
+
 def _partial_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each tile and fragment, the matrix of overlaps between the segments, and a description of both blocks."""
     for batch in batches:
@@ -158,7 +178,7 @@ def _overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
         stop = min(start + _COLUMNS_PER_PRODUCT, len(common))
         a, b = (_incidence(*side, start, stop) for side in entries)
         overlaps += (a @ b.T).astype(np.int32)
-    return overlaps
+    return overlaps.astype(np.min_scalar_type(overlaps.max()))
 
 
 def _incidence(height: int, rows: np.ndarray, columns: np.ndarray, start: int, stop: int) -> np.ndarray:
@@ -173,6 +193,6 @@ def _summed(tiles: pa.RecordBatch, least: Fraction) -> Iterator[tuple[linking.Ro
     for left, right, parts in zip(tiles["left"], tiles["right"], tiles["parts"]):
         left, right = (np.frombuffer(side.as_py(), np.int64).reshape(3, -1) for side in (left, right))
         size_sums = left[2, :, None] + right[2]
-        overlaps = sum(np.frombuffer(part, np.int32).astype(np.int64) for part in parts.as_py())
+        overlaps = sum(np.frombuffer(part, f"u{len(part) // size_sums.size}").astype(int) for part in parts.as_py())
         linked = _is_linked(overlaps.reshape(size_sums.shape), size_sums, least)
         yield linking.Roster(*left[:2]), linking.Roster(*right[:2]), linked

@@ -1,12 +1,15 @@
-"""From candidate keys to link counts and connected groups, without ever listing the pairs of a large group.
+"""From candidate keys to links and connected groups, without ever listing the pairs of a large group.
 
 Interchangeable items are first merged into **classes**. Classes that share a candidate key are gathered into
-**blocks** of bounded size, and a **tile** is a pair of blocks that hold a candidate pair between them. Every class
-is in one block, so every pair is in at most one tile. A task compares a tile as a matrix and reports one row per
-linked class: how many links it found, and one class that it is connected to.
+**blocks** of bounded size, and a **tile** is a pair of blocks that hold a candidate pair between them. A task
+compares a tile as a matrix and reports one row per linked class: how many links it found, and one class that it is
+connected to.
+
+Candidates come as one row per class ``id`` and ``key``, with the ``load``, the share of a block that the class takes
+up, with its ``size``, and with the ``largest_partner`` that it could link with through this key.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +22,6 @@ from fieldobs.operators.components import connected_components
 from fieldobs.operators.joins import balanced_join, join_lookup
 from fieldobs.sources.scratch import materialize
 
-CLASSES_PER_BLOCK = 512
 FINDINGS = "id long, links long, leader long"
 
 # The tiles of a candidate key are listed by one task for every so many classes that have the key.
@@ -27,6 +29,9 @@ _CLASSES_PER_SALT = 16_384
 
 _PAIRS_PER_SLICE = 2**21
 
+# Takes the ``block`` of each ``id`` and tiles as ``left_block`` and ``right_block``, and gives their findings.
+Comparison = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Roster(NamedTuple):
     """The classes of a block and their numbers of members, in the order of a tile's rows or columns."""
@@ -44,38 +49,52 @@ def into_classes(items: DataFrame, *payload: str) -> DataFrame:
     )
 
 
-def blocks_and_tiles(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each ``id`` that shares a ``key``, and the tiles as ``left_block`` and ``right_block``.
+def all_links(candidates: DataFrame, compare: Comparison) -> DataFrame:
+    """Findings that count every link once. In a crowd of distinct classes, that takes a tile for every two blocks."""
+    holders = _holders(candidates)
+    placed = _placed(_homes(holders))
+    return materialize(compare(placed, _tiles(holders.withColumn("seeks", F.lit(True)), placed)))
+
+
+def connecting_links(candidates: DataFrame, compare: Comparison) -> DataFrame:
+    """Findings that give the same groups as all links would, without comparing classes known to be connected.
 
-    ``keyed`` has one row per class and key, with the ``load``: the share of a block that the class takes up.
-    Classes move in with the least class within two steps of them, which puts most candidates in the same block.
+    First each block is compared with itself and with the blocks of its keys' hubs, which connects the core of a crowd
+    for work in step with its size. Then only the classes still outside a hub's group meet the other holders of its key.
     """
-    buckets = keyed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(join_lookup(keyed, buckets, "key"))
-    steps = materialize(shared.groupBy("id").agg(F.min("least").alias("via"), F.first("load").alias("load")))
-    homes = balanced_join(steps, steps.selectExpr("id AS via", "via AS home"), "via")
-    room = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks"))
-    placed = materialize(
-        join_lookup(homes, room, "home").selectExpr("id", "xxhash64(home, pmod(xxhash64(id), blocks)) AS block")
+    holders = _holders(candidates)
+    homes = _homes(holders)
+    placed = _placed(homes)
+    with_hubs = _tiles(holders.withColumn("seeks", F.expr("id = hub")), placed)
+    findings = materialize(compare(placed, with_hubs.union(placed.select("block", "block")).distinct()))
+
+    spread = holders.join(placed, "id").groupBy("key", "hub").agg(F.count_distinct("block").alias("blocks"))
+    unfinished = materialize(spread.where("blocks > 2").select("key", F.col("hub").alias("id")))
+    if unfinished.isEmpty():
+        return findings
+    groups = materialize(_groups(findings))
+    hub_groups = unfinished.join(groups, "id", "left").selectExpr("key", "coalesce(least, id) AS hub_group")
+    holders = materialize(
+        join_lookup(holders, hub_groups, "key")
+        .join(groups, "id", "left")
+        .selectExpr("id", "key", "holders", "coalesce(least, id) <> hub_group AS seeks")
     )
-
-    reach = shared.join(placed, "id").selectExpr("key", "block", f"ceil(holders / {_CLASSES_PER_SALT}) AS salts")
-    reach = reach.distinct()
-    left = reach.selectExpr("key", "pmod(block, salts) AS salt", "block AS left_block")
-    right = reach.selectExpr("key", "explode(sequence(0, salts - 1)) AS salt", "block AS right_block")
-    tiles = left.join(right, ["key", "salt"]).where("left_block <= right_block")
-    return placed, tiles.select("left_block", "right_block").distinct()
+    outside = holders.groupBy("id").agg(F.bool_or("seeks").alias("outside"))
+    placed = _placed(homes.join(outside, "id").selectExpr("id", "xxhash64(home, outside) AS home", "load"))
+    return findings.union(materialize(compare(placed, _tiles(holders, placed))))
 
 
-def with_both_blocks(tiles: DataFrame, rows: DataFrame, *within: str) -> DataFrame:
-    """Add ``left`` and ``right``: the rows of each tile's two blocks as arrays in order of ``id``.
+def with_both_blocks(tiles: DataFrame, rows: DataFrame, parts: int = 1) -> DataFrame:
+    """Add ``left`` and ``right``: the rows of each tile's two blocks, as arrays in order of ``id``.
 
-    With ``within``, a tile gets one row for each value of those columns.
+    The rows have a ``part`` below ``parts``, and a tile is repeated for each part.
     """
-    entry = F.struct("id", *(name for name in rows.columns if name not in ("id", "block", *within)))
-    blocks = rows.groupBy("block", *within).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    left, right = (blocks.toDF(f"{side}_block", *within, side) for side in ("left", "right"))
-    return tiles.join(left, "left_block").join(right, ["right_block", *within])
+    entry = F.struct("id", *rows.drop("id", "block", "part").columns)
+    blocks = materialize(rows.groupBy(F.struct("block", "part")).agg(F.sort_array(F.collect_list(entry))))
+    sides = {f"{side}_key": F.struct(F.col(f"{side}_block").alias("block"), "part") for side in ("left", "right")}
+    tiles = materialize(tiles).withColumn("part", F.expr(f"explode(sequence(0, {parts - 1}))")).withColumns(sides)
+    with_left = balanced_join(tiles, blocks.toDF("left_key", "left"), "left_key")
+    return balanced_join(with_left, blocks.toDF("right_key", "right"), "right_key", keys_from=tiles).drop(*sides)
 
 
 def bounded_slices(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -104,12 +123,9 @@ def with_links(items: DataFrame, classes: DataFrame, findings: DataFrame) -> Dat
 
     The members of a class link with one another if the class is ``cohesive``.
     """
-    findings = materialize(findings)
-    nodes = connected_components(findings.where("id <> leader").selectExpr("id AS a", "leader AS b").distinct())
-    least = nodes.groupBy("component").agg(F.min("node").alias("least"))
     outcomes = (
         classes.join(findings.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(join_lookup(nodes, least, "component").selectExpr("node AS id", "least"), "id", "left")
+        .join(_groups(findings), "id", "left")
         .selectExpr(
             "fingerprint",
             "coalesce(links, 0) + if(cohesive, members - 1, 0) AS n_links",
@@ -125,6 +141,56 @@ def with_links(items: DataFrame, classes: DataFrame, findings: DataFrame) -> Dat
     )
 
 
+def _holders(candidates: DataFrame) -> DataFrame:
+    """The candidates that may find a partner, with their key's ``first`` holder, number of ``holders`` and ``hub``.
+
+    The smaller of two linked classes could link with one of its own size, so a class that can't reach the smallest
+    such holder has no partner here. The hub is the holder with most to spare, and so the likeliest to link.
+    """
+    keys = candidates.groupBy("key").agg(
+        F.min("id").alias("first"),
+        F.count("*").alias("holders"),
+        F.expr("min(size) FILTER (WHERE size <= largest_partner) AS smallest"),
+        F.expr("min(struct(size - largest_partner, id)).id AS hub"),
+    )
+    shared = join_lookup(candidates, keys.where("holders > 1 AND smallest IS NOT NULL"), "key")
+    return materialize(shared.where("largest_partner >= smallest").drop("size", "largest_partner", "smallest"))
+
+
+def _homes(holders: DataFrame) -> DataFrame:
+    """A class's ``home`` is the least class within two steps of it, which most of its candidates share."""
+    steps = materialize(holders.groupBy("id").agg(F.min("first").alias("via"), F.first("load").alias("load")))
+    homes = balanced_join(steps, steps.selectExpr("id AS via", "via AS home"), "via", "left")
+    return homes.selectExpr("id", "coalesce(home, via) AS home", "load")
+
+
+def _placed(homes: DataFrame) -> DataFrame:
+    """Each class's ``block``: one of as many as its home's load calls for."""
+    room = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks"))
+    block = "xxhash64(home, pmod(xxhash64(id), blocks)) AS block"
+    return materialize(join_lookup(homes, room, "home").selectExpr("id", block))
+
+
+def _tiles(holders: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each pair of blocks, once, in which a holder that ``seeks`` meets any holder of the same key."""
+    reach = (
+        holders.join(placed, "id")
+        .groupBy("key", "block", F.ceil(F.col("holders") / _CLASSES_PER_SALT).alias("salts"))
+        .agg(F.bool_or("seeks").alias("seeks"))
+    )
+    sought = reach.selectExpr("key", "pmod(block, salts) AS salt", "block AS a")
+    seeking = reach.where("seeks").selectExpr("key", "explode(sequence(0, salts - 1)) AS salt", "block AS b")
+    pairs = sought.join(seeking, ["key", "salt"])
+    return pairs.selectExpr("least(a, b) AS left_block", "greatest(a, b) AS right_block").distinct()
+
+
+def _groups(findings: DataFrame) -> DataFrame:
+    """For each ``id`` that is connected to another, the ``least`` one that it can reach."""
+    nodes = connected_components(findings.where("id <> leader").selectExpr("id AS a", "leader AS b").distinct())
+    least = nodes.groupBy("component").agg(F.min("node").alias("least"))
+    return join_lookup(nodes, least, "component").selectExpr("node AS id", "least")
+
+
 def _leaders(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least id that each row and each column of a tile can reach inside it."""
     none = np.iinfo(np.int64).max

@@ -27,9 +27,7 @@ links AS MATERIALIZED (
 reachable(origin, reached) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT origin, b FROM reachable JOIN links ON a = reached
 )
-SELECT doc_id, size AS n_shingles,
-    (SELECT min(reached) FROM reachable WHERE origin = doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, (SELECT min(reached) FROM reachable WHERE origin = doc_id) AS component_id
 FROM sizes
 """
 

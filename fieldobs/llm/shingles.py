@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, bounds_of, groups_of, is_first, mix, owners_of, places_in, sorted_set
-from fieldobs.llm.workers import SLICE_BYTES, text_slices
+from fieldobs.llm.workers import SLICE_BYTES, task_per_group, text_slices
 
 # A range, and a shard of documents, holds the shingles of about so much text.
 TEXT_BYTES_PER_RANGE = 4 * 2**20
@@ -49,10 +49,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [sorted_set(shingles[first : first + length]) for first, length in zip(firsts, lengths)]
 
 
-def rated_shingles(texts: DataFrame, width: int, text_bytes_per_range: int) -> tuple[DataFrame, int]:
+def rated_shingles(texts: DataFrame, width: int, text_bytes_per_range: int) -> tuple[GroupedData, int]:
     """The keys and rarities of the shingles of all ``id`` and ``text``, and a bound below which the keys lie evenly.
 
-    All rows about one document have the same ``shard``. ``read_ratings`` unpacks them.
+    They come grouped into shards of whole documents, which ``read_ratings`` unpacks.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     order = _GlobalOrder(math.ceil(total / text_bytes_per_range), *_hot_shingles(texts, width))
@@ -66,9 +66,11 @@ def rated_shingles(texts: DataFrame, width: int, text_bytes_per_range: int) -> t
     def answer(postings: pa.Table) -> pa.Table:
         return shared.value.ratings(postings)
 
-    sent = texts.mapInArrow(send, "range long, ids binary, shingles binary")
-    rated = sent.groupBy("range").applyInArrow(answer, "shard long, ids binary, keys binary, rarities binary")
-    return rated, order.ranges << 32
+    sent = texts.mapInArrow(send, "range int, ids binary, shingles binary")
+    rated = task_per_group(sent, "range", order.ranges).applyInArrow(
+        answer, "shard int, ids binary, keys binary, rarities binary"
+    )
+    return task_per_group(rated, "shard", order.ranges), order.ranges << 32
 
 
 def read_ratings(shard: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -151,7 +153,7 @@ def _packed(name: str, destinations: np.ndarray, **columns: np.ndarray) -> pa.Re
     """One row per destination, holding its share of each column."""
     groups = dict(groups_of(destinations))
     packed = [pa.array([_pack(values[own]) for own in groups.values()], pa.binary()) for values in columns.values()]
-    return pa.record_batch([pa.array(list(groups), pa.int64()), *packed], [name, *columns])
+    return pa.record_batch([pa.array(list(groups), pa.int32()), *packed], [name, *columns])
 
 
 def _pack(values: np.ndarray) -> bytes:

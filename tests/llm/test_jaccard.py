@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from fieldobs.llm import shingles
+from fieldobs.llm import linking, shingles
 from fieldobs.llm.jaccard import drop_near_duplicates, jaccard_join
 from fieldobs.llm.queries import near_duplicate_groups
 from fieldobs.llm.queries_sql import NEAR_DUPLICATE_GROUPS
@@ -49,13 +49,29 @@ def crowded_corpus():
     return [*rows, rows[20], rows[-3], (ids[6], "a second text under one id"), (None, texts[20])]
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8)])
-def test_links_survive_small_ranges_small_blocks_and_hot_shingles(spark, monkeypatch, width, threshold):
+@pytest.mark.parametrize(("width", "threshold", "count_links"), [(3, 0.9, True), (3, 0.9, False), (5, 0.8, False)])
+def test_links_survive_small_ranges_small_blocks_and_hot_shingles(spark, monkeypatch, width, threshold, count_links):
     monkeypatch.setattr(shingles, "_SAMPLED_ONE_IN", 2)
     rows = crowded_corpus()
     docs = small_table(spark, rows, "doc_id long, text string").selectExpr("*", "1 AS id", "2 AS component_id")
-    found = jaccard_join(docs, width, threshold, fragments=3, classes_per_block=8, text_bytes_per_range=200_000)
-    assert rows_of(found) == all_pairs(rows, width, threshold)
+    small = {"fragments": 3, "classes_per_block": 3, "text_bytes_per_range": 200_000}
+    found = jaccard_join(docs, width, threshold, count_links=count_links, **small)
+    assert rows_of(found) == [row[: 3 + count_links] for row in all_pairs(rows, width, threshold)]
+
+
+def test_a_crowd_of_near_copies_is_connected_with_few_tiles_per_block(spark, monkeypatch):
+    base, tile_counts, with_both_blocks = random_words(Random(2), 200), [], linking.with_both_blocks
+    edits = Random(3).sample(list(combinations(range(200), 2)), 2000)
+    texts = [[f"{pair}{at}".replace(" ", "") if at in pair else word for at, word in enumerate(base)] for pair in edits]
+
+    def counting(tiles, *arguments, **options):
+        tile_counts.append(tiles.count())
+        return with_both_blocks(tiles, *arguments, **options)
+
+    monkeypatch.setattr(linking, "with_both_blocks", counting)
+    found = jaccard_join(documents(spark, map(" ".join, [*texts, base])), 3, 0.9, classes_per_block=10)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 2001)]
+    assert sum(tile_counts) < 10 * 200
 
 
 def test_the_query_equals_its_sql(spark, sample_data):
