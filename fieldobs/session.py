@@ -19,6 +19,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort a join whose smaller side turns out to fit in memory, partition by partition.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # List a folder per species directly, rather than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 

@@ -28,6 +28,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's length and time of change; None for anything but a file."""
+    system, target = _locate(spark, path)
+    if not system.isFile(target):
+        return None
+    status = system.getFileStatus(target)
+    return status.getLen(), status.getModificationTime()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     return sorted(_entries(spark, folder))

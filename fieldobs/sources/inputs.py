@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,20 +74,34 @@ def column_mapping(spark: SparkSession, renames: Sequence[str] = ()) -> dict[str
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str]) -> DataFrame:
+    stamp = filesystem.file_stamp(spark, path)
+    layout = _layout_of_file(spark, path, stamp) if stamp else _layout_of(spark, path)
+    if layout is None:
+        return no_rows(spark, schema)
+    stored = {name: name for name in layout.names if name not in renames}
+    stored |= {new: old for old, new in renames.items() if old in layout.names}
+    if missing := [name for name in schema.names if name not in stored]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    declared = (f"try_cast(`{stored[c.name]}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+    return spark.read.schema(layout).parquet(path).selectExpr(*declared)
+
+
+def _layout_of(spark: SparkSession, path: str) -> StructType | None:
+    """The stored columns, or None for a folder without files. A time stored without a zone is to be read as UTC."""
     try:
-        rows = spark.read.parquet(path)
+        stored = spark.read.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return no_rows(spark, schema)
+            return None
         raise
-    stored = {name: name for name in rows.columns if name not in renames}
-    stored |= {new: old for old, new in renames.items() if old in rows.columns}
-    if missing := [name for name in schema.names if name not in stored]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    # Reading a time that was stored without a zone as one with a zone takes it as UTC, which a cast would not.
-    layout = [StructField(c.name, schemas.TIMESTAMP) if c.dataType == TimestampNTZType() else c for c in rows.schema]
-    declared = (f"try_cast(`{stored[c.name]}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
-    return spark.read.schema(StructType(layout)).parquet(path).selectExpr(*declared)
+    zoneless = TimestampNTZType()
+    return StructType([StructField(c.name, schemas.TIMESTAMP) if c.dataType == zoneless else c for c in stored])
+
+
+@lru_cache(maxsize=64)
+def _layout_of_file(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType | None:
+    """Looking takes a Spark job, so the answer is kept for as long as the file stays as it is."""
+    return _layout_of(spark, path)
 
 
 def _delimited(name: str, schema: StructType, suffix: str, separator: str) -> Input:
