@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, bounds_of, groups_of, is_first, mix, owners_of, places_in, sorted_set
-from fieldobs.llm.workers import SLICE_BYTES, task_per_group, text_slices
+from fieldobs.llm.packets import Columns, Route, band_width, unpack
+from fieldobs.llm.workers import SLICE_BYTES, text_slices
 
 # A range, and a shard of documents, holds the shingles of about so much text.
 TEXT_BYTES_PER_RANGE = 4 * 2**20
@@ -30,6 +31,9 @@ _SAMPLED_ONE_IN = 64
 _HOT_IN_SAMPLE = 16
 _MOST_HOT = 2**20
 
+_POSTINGS = {"ids": np.int64, "shingles": np.uint64}
+_RATINGS = {"ids": np.int64, "keys": np.int64, "rarities": np.uint8}
+
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,26 +61,26 @@ def rated_shingles(texts: DataFrame, width: int, text_bytes_per_range: int) -> t
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     order = _GlobalOrder(math.ceil(total / text_bytes_per_range), *_hot_shingles(texts, width))
     shared = texts.sparkSession.sparkContext.broadcast(order)
+    band = band_width(order.ranges)
+    to_ranges = Route(_POSTINGS, lambda postings: shared.value.counting_range(postings), order.ranges, band)
+    to_shards = Route(_RATINGS, lambda ratings: shared.value.shard_of(ratings), order.ranges, band)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], 2 * SLICE_BYTES):
-                yield shared.value.postings(batch["id"][part].to_numpy(), shingle_sets(batch["text"][part], width))
+                yield to_ranges.pack(_postings(batch[part], width))
 
     def answer(postings: pa.Table) -> pa.Table:
-        return shared.value.ratings(postings)
+        return pa.table(to_shards.pack(shared.value.ratings(unpack(postings, _POSTINGS))))
 
-    sent = texts.mapInArrow(send, "range int, ids binary, shingles binary")
-    rated = task_per_group(sent, "range", order.ranges).applyInArrow(
-        answer, "shard int, ids binary, keys binary, rarities binary"
-    )
-    return task_per_group(rated, "shard", order.ranges), order.ranges << 32
+    rated = to_ranges.grouped(texts.mapInArrow(send, to_ranges.schema)).applyInArrow(answer, to_shards.schema)
+    return to_shards.grouped(rated), order.ranges << 32
 
 
 def read_ratings(shard: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Each document of a shard: its id, its set's size, and the sorted keys and the rarities of what isn't private."""
-    keys, rarities = _unpack(shard["keys"], np.int64), _unpack(shard["rarities"], np.uint8)
-    for doc_id, own in groups_of(_unpack(shard["ids"], np.int64)):
+    ids, keys, rarities = unpack(shard, _RATINGS).values()
+    for doc_id, own in groups_of(ids):
         shared = own[rarities[own] != PRIVATE]
         distinct, firsts = np.unique(keys[shared], return_index=True)
         yield doc_id, len(own) - len(shared) + len(distinct), distinct, rarities[shared[firsts]]
@@ -90,20 +94,21 @@ class _GlobalOrder:
     hot: np.ndarray
     hot_counts: np.ndarray
 
-    def postings(self, ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
-        """What some documents send to the ranges. Hot shingles need no counting, so they are dealt out over all."""
-        shingles, ids = np.concatenate(sets), np.repeat(ids, list(map(len, sets)))
+    def counting_range(self, postings: Columns) -> np.ndarray:
+        """The range that each posting goes to. Hot shingles need no counting, so they are dealt out over all."""
+        ids, shingles = postings["ids"], postings["shingles"]
         ranges = self._range_of(shingles)
         is_hot = places_in(self.hot, shingles) >= 0
         ranges[is_hot] = self._range_of(mix(shingles[is_hot] + ids[is_hot].view(np.uint64)))
-        return _packed("range", ranges, ids=ids, shingles=shingles)
+        return ranges
 
-    def ratings(self, postings: pa.Table) -> pa.Table:
+    def ratings(self, postings: Columns) -> Columns:
         """What one range answers. A key is a shingle's range followed by a number that is unique within it."""
-        keys, rarities = self._rate(_unpack(postings["shingles"], np.uint64))
-        ids = _unpack(postings["ids"], np.int64)
-        shards = self._range_of(mix(ids.view(np.uint64)))
-        return pa.Table.from_batches([_packed("shard", shards, ids=ids, keys=keys, rarities=rarities)])
+        keys, rarities = self._rate(postings["shingles"])
+        return {"ids": postings["ids"], "keys": keys, "rarities": rarities}
+
+    def shard_of(self, ratings: Columns) -> np.ndarray:
+        return self._range_of(mix(ratings["ids"].view(np.uint64)))
 
     def _rate(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(shingles)
@@ -124,6 +129,11 @@ class _GlobalOrder:
         return ((hashes >> 32) * np.uint64(self.ranges) >> 32).view(np.int64)
 
 
+def _postings(texts: pa.RecordBatch, width: int) -> Columns:
+    sets = shingle_sets(texts["text"], width)
+    return {"ids": np.repeat(texts["id"].to_numpy(), list(map(len, sets))), "shingles": np.concatenate(sets)}
+
+
 def _hot_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that would overload their range. They come from a sample, as they bear on balance and not on results."""
 
@@ -147,24 +157,3 @@ def _hot_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]
     shingles = hot["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], hot["count"].to_numpy()[order] * _SAMPLED_ONE_IN
-
-
-def _packed(name: str, destinations: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per destination, holding its share of each column."""
-    groups = dict(groups_of(destinations))
-    packed = [pa.array([_pack(values[own]) for own in groups.values()], pa.binary()) for values in columns.values()]
-    return pa.record_batch([pa.array(list(groups), pa.int32()), *packed], [name, *columns])
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Integers compressed byte plane by byte plane, so that the bytes which they share cost next to nothing."""
-    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-    return len(planes).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    planes = [
-        np.frombuffer(pa.decompress(row[4:], int.from_bytes(row[:4]), "zstd"), np.uint8).reshape(dtype().itemsize, -1)
-        for row in packed.to_pylist()
-    ]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(dtype).ravel()

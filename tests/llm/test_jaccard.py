@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from fieldobs.llm import linking, shingles
+from fieldobs.llm import linking, packets, shingles
 from fieldobs.llm.jaccard import drop_near_duplicates, jaccard_join
 from fieldobs.llm.queries import near_duplicate_groups
 from fieldobs.llm.queries_sql import NEAR_DUPLICATE_GROUPS
@@ -59,6 +59,14 @@ def test_links_survive_small_ranges_small_blocks_and_hot_shingles(spark, monkeyp
     assert rows_of(found) == [row[: 3 + count_links] for row in all_pairs(rows, width, threshold)]
 
 
+def test_links_survive_more_ranges_than_a_sender_addresses(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_SAMPLED_ONE_IN", 2)
+    monkeypatch.setattr(packets, "_MOST_ADDRESSES", 8)
+    rows = crowded_corpus()
+    docs = small_table(spark, rows, "doc_id long, text string").repartition(5)
+    assert rows_of(jaccard_join(docs, 3, 0.9, count_links=True, text_bytes_per_range=30_000)) == all_pairs(rows, 3, 0.9)
+
+
 def test_a_crowd_of_near_copies_is_connected_with_few_tiles_per_block(spark, monkeypatch):
     base, tile_counts, with_both_blocks = random_words(Random(2), 200), [], linking.with_both_blocks
     edits = Random(3).sample(list(combinations(range(200), 2)), 2000)
