@@ -99,20 +99,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``most_examples`` documents, picked by hash among those that ``labels`` marks 0 or 1.
 
-    Null ids and other labels are ignored. A text counts once, and as toxic if any of its labels says so. The
-    ``known_terms`` (words, or stems ending in ``*``) join the learned ones unless the examples speak against them.
-    Without toxic examples they are the whole lexicon.
+    Null ids and other labels are ignored. Of rows that share an id the longest text stands for all. A text counts
+    once, and as toxic if any of its labels says so. The ``known_terms`` (words, or stems ending in ``*``) join the
+    learned ones unless the examples speak against them. Without toxic examples they are the whole lexicon.
     """
     prepare_for_texts(docs.sparkSession)
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label).try_cast("int").alias("toxic"))
         .where("id IS NOT NULL AND toxic IN (0, 1)")
-        .orderBy(F.xxhash64("id"), "toxic")
+        .groupBy("id")
+        .agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("id"))
         .limit(most_examples)
     )
     examples = materialize(
         docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "id")
+        .groupBy("id", "toxic")
+        .agg(F.expr("max(struct(octet_length(text), text)).text AS text"))
         .groupBy(whole_text("text").alias("text"))
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("example", F.xxhash64("text"))

@@ -103,6 +103,19 @@ def test_labels_that_no_term_explains_reject_nothing(spark):
     assert drop_toxic(docs, model, TOXIC_FROM).count() == 60
 
 
+def test_a_much_repeated_id_is_one_example(spark):
+    random = Random(2)
+    texts = [" ".join(random_words(random, 60) + ["grobnitz"] * 2 * (number % 5 == 0)) for number in range(100)]
+    docs = documents(spark, texts)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
+    versions = spark.range(300).selectExpr("0L AS doc_id", "'flurpwad ' || id AS text")
+    repeated = labels.selectExpr("*", "explode(sequence(1, 50)) AS copy")
+    crowded = fit_toxicity(docs.union(versions), repeated, most_examples=100)
+    plain = fit_toxicity(docs, labels, most_examples=100)
+    assert crowded.terms == plain.terms == ["grobnitz"]
+    assert crowded.curve == pytest.approx(plain.curve)
+
+
 def test_held_out_documents_are_judged_well(spark, sample_data):
     folder = str(sample_data.parent / "sf0.1")
     judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
