@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
 from fieldobs.operators.scaling import evaluated_once
@@ -107,6 +108,22 @@ def read_delimited(
     return without_broken_records(parse_delimited(spark, path, schema, separator, renames)).select("row.*")
 
 
+def stream_delimited(reader: DataStreamReader, path: str, schema: StructType, separator: str = ",") -> DataFrame:
+    """Arriving files that have a header and all the columns in order, with values as ``read_delimited`` gives them.
+
+    A broken record stops the stream with an error that names its file. A quote left open in a last field breaks no
+    count of fields, but it shows as a line break in a value that isn't text.
+    """
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    strict = reader.options(**read_options(separator), mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
+    runs_on = F.concat_ws("", *(column.name for column in schema if column.dataType != StringType())).contains("\n")
+    refusal = F.raise_error(F.concat(F.lit("A quote is never closed in "), F.input_file_name()))
+    values = F.struct(*(_cast(column.name, column.dataType).alias(column.name) for column in schema))
+    # No later filter may reach the parser, which would pass over the broken records that it rejects.
+    checked = evaluated_once(strict.schema(texts).csv(path), row=F.when(runs_on, refusal).otherwise(values))
+    return checked.select("row.*")
+
+
 def write_delimited(
     rows: DataFrame, path: str, order: Sequence[str | Column], *, separator: str = ",", omit: Sequence[str] = ()
 ) -> DataFrame:

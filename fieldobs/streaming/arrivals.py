@@ -8,7 +8,7 @@ from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.joins import narrowed_to
 from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
 from fieldobs.sources import filesystem, inputs
-from fieldobs.sources.delimited import DELIVERY_COLUMNS, read_options
+from fieldobs.sources.delimited import DELIVERY_COLUMNS, stream_delimited
 
 # Unless told a number of files, a stream works through a backlog in batches of about this size.
 BYTES_PER_BATCH = 64 * 2**30
@@ -19,16 +19,10 @@ def read_arrivals(
 ) -> DataFrame:
     """An export's files as a stream, oldest first. CSV files must hold all the export's columns, in their order."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(export.schema).options(**limit)
+    reader, watched = spark.readStream.options(**limit), _as_watched(spark, path)
     if export.is_parquet(spark, path):
-        reader = reader.format("parquet")
-    else:
-        reader = reader.format("csv").options(**read_options(","))
-    if filesystem.is_file(spark, path):
-        # A stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    return reader.load(path)
+        return reader.schema(export.schema).parquet(watched)
+    return stream_delimited(reader, watched, export.schema, export.separator)
 
 
 def confident_arrivals(spark: SparkSession, path: str, min_confidence: float, files_per_batch: int | None) -> DataFrame:
@@ -61,3 +55,9 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], out
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _as_watched(spark: SparkSession, path: str) -> str:
+    """A stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it."""
+    folder, separator, name = path.rpartition("/")
+    return f"{folder}{separator}{{{name}}}" if filesystem.is_file(spark, path) else path

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from fieldobs.operators.grid import with_grid_square
@@ -18,7 +19,7 @@ from fieldobs.operators.observations import build_observations
 from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
 from fieldobs.sources import inputs
 from fieldobs.streaming import live_tables, live_tables_sql, relays, relays_sql
-from fieldobs.streaming.arrivals import observe_batch, read_arrivals
+from fieldobs.streaming.arrivals import confident_arrivals, observe_batch, read_arrivals
 from fieldobs.streaming.recent import EVER_AFTER, EVER_BEFORE, RecentRows
 from tests.building import NOON, arrow_table, settings
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -56,6 +57,13 @@ def forget_last_commit(output: Path) -> None:
         path.unlink()
 
 
+def drained(rows: DataFrame, folder: Path) -> DataFrame:
+    """All that a stream holds so far."""
+    writer = rows.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
+    writer.start(f"{folder}/rows").awaitTermination()
+    return rows.sparkSession.read.parquet(f"{folder}/rows")
+
+
 def run_with_restart(
     run: Callable[..., DataFrame], name: str, parts: list[pa.Table], paths: Mapping[str, str], folder: Path
 ) -> DataFrame:
@@ -149,9 +157,43 @@ def test_the_batch_operators_also_run_on_a_stream(spark, awkward_data, tmp_path)
     data = Dataset(spark, awkward_data)
     arriving = read_arrivals(spark, inputs.IDENTIFICATIONS, *data.paths("identifications").values())
     gridded = with_grid_square(build_observations(data.table("recordings"), arriving, data.table("species_list")))
-    writer = gridded.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
-    writer.start(f"{tmp_path}/rows").awaitTermination()
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), data.gridded())
+    assert_same_rows(drained(gridded, tmp_path), data.gridded())
+
+
+def arriving_csv(folder: Path, *records: Mapping[str, str]) -> str:
+    """A folder with one file of identifications, whose fields are written just as given."""
+    names = inputs.IDENTIFICATIONS.schema.names
+    lines = [names, *([record.get(name, "") for name in names] for record in records)]
+    (folder / "in").mkdir()
+    (folder / "in/first.csv").write_text("".join(",".join(line) + "\n" for line in lines))
+    return str(folder / "in")
+
+
+# The records are deliberately corrupted.
+@pytest.mark.parametrize(
+    "records",
+    [
+        [{"species": '"open'}],
+        [{"received_at": '"2024-05-01'}],
+        [{"species": '"open'}, {"species": '"closed"'}],
+        [{"species": "one,too many"}],
+    ],
+    ids=["unclosed quote", "in the last field", "closed by the next record", "surplus field"],
+)
+def test_a_broken_csv_record_stops_the_stream_and_names_its_file(spark, tmp_path, records):
+    folder = arriving_csv(tmp_path, *records, {"prediction": "0.9"})
+    with pytest.raises(StreamingQueryException, match="first.csv"):
+        drained(confident_arrivals(spark, folder, 0.7, files_per_batch=None).select("prediction"), tmp_path)
+
+
+def test_a_csv_stream_gives_the_same_values_as_a_job_reads(spark, tmp_path):
+    folder = arriving_csv(
+        tmp_path,
+        {"line_no": "1", "prediction": "nan", "isseen": "t", "received_at": "2024-05-01 12:00:00"},
+        {"line_no": "2", "prediction": "n/a", "species": '""', "feedback": '"said ""no"",\ntwice"'},
+    )
+    streamed = drained(read_arrivals(spark, inputs.IDENTIFICATIONS, folder), tmp_path)
+    assert_same_rows(streamed, inputs.IDENTIFICATIONS.read(spark, folder))
 
 
 def test_deduplication_reads_csv_and_changes_no_value(spark, tmp_path):
