@@ -10,24 +10,23 @@ from fieldobs.sources.scratch import materialize
 def cooccurrence(held: DataFrame) -> DataFrame:
     """How often each two species share a recording, and by what factor ``lift`` that exceeds chance.
 
-    Recordings are never expanded into pairs. Those with the same species are counted together, then each
-    species is counted with the distinct sets that follow it, as in FP-growth, and only those sets, which the
-    species list bounds, are unfolded into the result's own rows.
+    Each task tallies its own recordings, so all that is shuffled or stored is the table of pairs itself, which the
+    species list bounds. Null stands for 'any species' in that table: paired with a species it counts that species'
+    recordings, and paired with itself all of them.
     """
-    sets = materialize(held.groupBy("held").agg(F.count("*").alias("recordings")))
-    tails = materialize(
-        sets.selectExpr("recordings", "held", "posexplode(held) AS (place, species_a)")
-        .groupBy("species_a", F.expr("slice(held, place + 2, size(held)) AS later"))
-        .agg(F.sum("recordings").alias("recordings"))
+    tallies = materialize(
+        held.selectExpr("array_prepend(held, NULL) AS held")
+        .selectExpr("held", "posexplode(held) AS (place, species_a)")
+        .selectExpr("species_a", "explode(slice(held, place + 1, size(held))) AS species_b")
+        .groupBy("species_a", "species_b")
+        .agg(F.count("*").alias("together"))
     )
-    singles = tails.groupBy("species_a").agg(F.sum("recordings").alias("recordings_a"))
+    singles = tallies.where("species_a IS NULL").select("species_b", "together")
     return (
-        tails.selectExpr("species_a", "explode(later) AS species_b", "recordings")
-        .groupBy("species_a", "species_b")
-        .agg(F.sum("recordings").alias("together"))
-        .join(singles, "species_a")
-        .join(singles.selectExpr("species_a AS species_b", "recordings_a AS recordings_b"), "species_b")
-        .withColumn("total", sets.agg(F.sum("recordings")).scalar())
+        tallies.where("species_a < species_b")
+        .join(singles.toDF("species_a", "recordings_a"), "species_a")
+        .join(singles.toDF("species_b", "recordings_b"), "species_b")
+        .withColumn("total", singles.where("species_b IS NULL").agg(F.sum("together")).scalar())
         .selectExpr(
             "species_a",
             "species_b",
