@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import mix, owners_of, places_within
-from fieldobs.llm.workers import small_table, unused_name
+from fieldobs.llm.workers import dealt_in_turn, small_table, unused_name
 from fieldobs.operators.joins import lookup
 from fieldobs.operators.ordering import with_running_total
 from fieldobs.sources.scratch import materialize
@@ -106,7 +106,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mix: a row each time a document is taken, with its ``epoch`` from 0, ``shard`` and ``shuffle_key``.
 
-    Each shard is one partition, in order of the keys. Each source comes within half a document of its share
+    A shard lies whole in one partition, in order of the keys. Each source comes within half a document of its share
     under ``source_targets``, and mostly far closer. Sizes are in words unless ``size`` says otherwise; null and
     negative ones count as 0. Null is a source like any other. Rows of a source that share an id are taken
     together, and a row without one is known by its values. The result depends on the rows and the seed alone, and is
@@ -208,15 +208,14 @@ def _dealt_to_shards(
     epochs = F.slice(F.sequence(F.lit(0), plan.passes), 1, plan.passes + once_more.cast("int"))
     earlier_blocks = F.col("epoch") * plan.per_pass
     block = earlier_blocks + F.pmod(draw, F.least(plan.per_pass, plan.quota - earlier_blocks))
-    return (
+    copies = (
         docs.join(F.broadcast(plan_table.select(F.struct("*").alias(plan_name))), name.eqNullSafe(plan.source))
         .withColumn("epoch", F.explode(epochs))
         .join(placement.select(F.struct("*").alias(place_name)), (plan.number == place.number) & (block == place.block))
         .withColumns({"shard": place.shard, "shuffle_key": F.xxhash64(draw, name, "epoch")})
         .drop(plan_name, place_name)
-        .repartitionById(max(shards, 1), F.col("shard").cast("int"))
-        .sortWithinPartitions("shuffle_key")
     )
+    return dealt_in_turn(copies, F.col("shard").cast("int"), shards).sortWithinPartitions("shard", "shuffle_key")
 
 
 def _placement(spark: SparkSession, quotas: np.ndarray, per_pass: np.ndarray, shards: int, seed: int) -> DataFrame:

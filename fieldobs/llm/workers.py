@@ -43,10 +43,15 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
-def task_per_group(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Group by an int below ``groups``, with the groups dealt to tasks in turn. Hashing would give some tasks many."""
+def dealt_in_turn(rows: DataFrame, number: Column, groups: int) -> DataFrame:
+    """Deal the groups of an int below ``groups`` to a bounded number of tasks. Hashing would give some tasks many."""
     tasks = min(groups, _TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(tasks, number).groupBy(number)
+    return rows.repartitionById(max(tasks, 1), number)
+
+
+def task_per_group(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by an int below ``groups``, with the groups ``dealt_in_turn``."""
+    return dealt_in_turn(rows, F.col(number), groups).groupBy(number)
 
 
 def whole_text(column: str) -> Column:

@@ -50,6 +50,16 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark):
     assert keys == sorted(keys)
 
 
+def test_very_many_shards_share_few_partitions_and_each_stays_whole_and_ordered(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'s' AS source")
+    mixed = mix_sources(docs, {"s": 1}, size=F.lit(100), shard_size=2000)
+    placed = mixed.select(F.spark_partition_id().alias("task"), "shard", "shuffle_key").toPandas()
+    assert (len(placed), placed["shard"].nunique()) == (6000, 300)
+    assert placed["task"].nunique() <= 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert (placed.groupby("shard")["task"].nunique() == 1).all()
+    assert placed.equals(placed.sort_values(list(placed.columns)))
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c\td\n", "s"), (2, None, "s"), (3, "", "t"), (4, "x", "u")]
     docs = small_table(spark, [*rows, (5, "y " * 100_000, "s")], "doc_id long, text string, source string")
