@@ -13,7 +13,7 @@ from fieldobs.operators.uploads import (
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs, schemas
-from fieldobs.sources.buckets import DEFAULT_BUCKETS, recording_bucket
+from fieldobs.sources.buckets import DEFAULT_BUCKETS, recording_bucket, write_in_buckets
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.versioned import VersionedTable
@@ -61,6 +61,20 @@ def run_recording_merge(
     return table.read().selectExpr(*RECORDING_FIELDS, f"if(changed_in = {table.version}, action, 'kept') AS action")
 
 
+@job
+def run_recording_bucketing(
+    spark: SparkSession, *, recordings: str, output: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Store the recordings in buckets by rec_id, so that a stream's batch opens only the files of its own recordings.
+
+    Every job reads the result as it reads the export. Its name must end in '.parquet'.
+    """
+    if buckets < 1 or not output.rstrip("/").endswith(".parquet"):
+        raise ValueError("Bucketed recordings need at least one bucket, and a folder whose name ends in '.parquet'")
+    write_in_buckets(inputs.RECORDINGS.read(spark, recordings), output, buckets)
+    return inputs.RECORDINGS.read(spark, output)
+
+
 def read_recording_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded line as a typed recording, or with the problem that keeps it from being one."""
     data = Dataset(spark, data_dir)

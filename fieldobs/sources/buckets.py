@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.sources import filesystem
+from fieldobs.sources.outputs import write_parquet
 
 # Enough for a few gigabytes. A store should have a bucket for every few hundred megabytes that it will hold.
 DEFAULT_BUCKETS = 16
@@ -16,8 +17,31 @@ def recording_bucket(spark: SparkSession, store: str, buckets: int) -> Column:
     path = f"{store}/layout.json"
     if not filesystem.exists(spark, path):
         filesystem.publish_text(spark, path, json.dumps({"buckets": buckets}))
-    return F.pmod(F.xxhash64("rec_id"), json.loads(filesystem.read_text(spark, path))["buckets"]).cast("int")
+    return _bucket_among(json.loads(filesystem.read_text(spark, path))["buckets"])
 
 
 def buckets_of(rows: DataFrame) -> list[int]:
     return rows.agg(F.collect_set("bucket")).first()[0]
+
+
+def write_in_buckets(rows: DataFrame, path: str, buckets: int) -> None:
+    """Replace ``path`` with a Parquet table in folders 'buckets=N/bucket=K', whose names thus tell its layout."""
+    placed = rows.withColumns({"buckets": F.lit(buckets), "bucket": _bucket_among(buckets)})
+    write_parquet(placed.hint("rebalance", "bucket"), path, "buckets", "bucket")
+
+
+def files_for(wanted: DataFrame, path: str) -> str:
+    """A pattern for the files that may hold a ``rec_id`` of ``wanted``: all of them, unless the table is in buckets."""
+    spark = wanted.sparkSession
+    names = filesystem.telling_names(spark, path)
+    if len(names) != 1 or not names[0].startswith("buckets="):
+        return path
+    folder, buckets = f"{path.rstrip('/')}/{names[0]}", int(names[0].removeprefix("buckets="))
+    stored = {name for name in filesystem.names_in(spark, folder) if name.startswith("bucket=")}
+    needed = {f"bucket={number}" for number in buckets_of(wanted.withColumn("bucket", _bucket_among(buckets)))}
+    # A pattern has to match something, if only to give the columns.
+    return f"{folder}/{{{','.join(sorted(stored & needed) or [min(stored)])}}}/*.parquet"
+
+
+def _bucket_among(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("rec_id"), buckets).cast("int")

@@ -52,11 +52,17 @@ def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     return bisect_left(range(beyond), True, key=is_absent)
 
 
+def telling_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of enough of a folder's entries to tell its format and layout, without the hidden ones."""
+    visible = (name for name in _entries(spark, path) if not name.startswith((".", "_")))
+    return list(islice(visible, _TELLING_ENTRIES))
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path, or the files in it, are named as Parquet."""
     if path.rstrip("/").endswith(".parquet"):
         return True
-    return any(name.endswith(".parquet") for name in islice(_entries(spark, path), _TELLING_ENTRIES))
+    return any(name.endswith(".parquet") for name in telling_names(spark, path))
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

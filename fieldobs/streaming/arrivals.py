@@ -8,6 +8,7 @@ from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.joins import narrowed_to
 from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
 from fieldobs.sources import filesystem, inputs
+from fieldobs.sources.buckets import files_for
 from fieldobs.sources.delimited import DELIVERY_COLUMNS, stream_delimited
 
 # Unless told a number of files, a stream works through a backlog in batches of about this size.
@@ -34,9 +35,10 @@ def confident_arrivals(spark: SparkSession, path: str, min_confidence: float, fi
 def observe_batch(arrived: DataFrame, recordings: str, species_list: str) -> DataFrame:
     """A batch's observations. The other two inputs are read afresh, so a running stream sees them grow.
 
-    The recordings are first narrowed to those that the batch names, so a small batch never shuffles them all.
+    The recordings are first narrowed to those that the batch names, so a small batch never shuffles them all. If they
+    are stored in buckets, it doesn't open the other buckets either.
     """
-    made = inputs.RECORDINGS.read(arrived.sparkSession, recordings, ["line_no", *FROM_RECORDING])
+    made = inputs.RECORDINGS.read(arrived.sparkSession, files_for(arrived, recordings), ["line_no", *FROM_RECORDING])
     return build_observations(
         narrowed_to(made, arrived, "rec_id"),
         arrived,

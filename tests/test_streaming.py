@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from fieldobs.operators.grid import with_grid_square
 from fieldobs.operators.observations import build_observations
 from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
+from fieldobs.plans.updates import run_recording_bucketing
 from fieldobs.sources import inputs
+from fieldobs.sources.buckets import files_for
 from fieldobs.streaming import live_tables, live_tables_sql, relays, relays_sql
 from fieldobs.streaming.arrivals import confident_arrivals, observe_batch, read_arrivals
 from fieldobs.streaming.recent import EVER_AFTER, EVER_BEFORE, RecentRows
-from tests.building import NOON, arrow_table, settings
+from tests.building import NOON, arrow_table, frame, settings
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.delivering import delimited_text
 
@@ -246,6 +248,18 @@ def test_a_small_batch_shuffles_only_its_own_recordings(spark, sample_data):
     assert 0 < spark.read.parquet(*joined).count() <= 20
 
 
+def test_a_batch_opens_only_the_buckets_of_its_own_recordings(spark, sample_data, tmp_path):
+    data, bucketed = Dataset(spark, sample_data), str(tmp_path / "recordings.parquet")
+    stored = run_recording_bucketing(spark, **data.paths("recordings"), output=bucketed, buckets=32)
+    assert_same_rows(stored, data.table("recordings"))
+    known = [row.rec_id for row in stored.take(2)]
+    for rec_ids in ([*known, "unknown", None], []):
+        batch = frame(spark, "identifications", [{"rec_id": rec_id} for rec_id in rec_ids])
+        assert len(spark.read.parquet(files_for(batch, bucketed)).inputFiles()) <= max(len(rec_ids), 1)
+        observed = observe_batch(batch, bucketed, **data.paths("species_list"))
+        assert_same_rows(observed, observe_batch(batch, **data.paths(*COMPLETE)))
+
+
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp_path):
     inbox = Inbox(tmp_path, "recordings")
     paths = {"recordings": str(inbox.path), "output": str(tmp_path / "out")}
