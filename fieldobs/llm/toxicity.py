@@ -7,7 +7,7 @@ quoted or mentioned, or aimed at someone.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, letters_and_digits, owners_of
+from fieldobs.llm.jaccard import jaccard_join
 from fieldobs.llm.lexicon import NO_MATCH, STEM_MARK, LexiconMatcher
 from fieldobs.llm.workers import prepare_for_texts, text_slices, unused_name, whole_text, with_text_columns
 from fieldobs.sources.scratch import materialize
@@ -42,13 +43,12 @@ _MOST_USES = 3
 # A term, or its misspellings, must multiply the odds of toxicity by so much to count at all.
 _LEAST_ODDS_RATIO = 4
 
-# The lexicon is chosen from so many of the most significant terms of the examples.
-_MOST_CANDIDATES = 20_000
+# Texts are near copies from this Jaccard similarity on, over shingles of so many words. That is looser than in
+# deduplication, as copies that count apart make every rare word of their text look significant.
+_COPY_SIMILARITY, _COPY_WORDS = 0.5, 5
 
-# A toxic example is explained once so many of its terms are in the lexicon, and a term gets in only if this share
-# of its examples isn't. Otherwise every rare word of a much-copied text would.
-_TERMS_TO_EXPLAIN = 3
-_LEAST_UNEXPLAINED = 0.15
+# Shares of an example are multiples of one over this, so that they add up to the same in any order.
+_SHARE_STEPS = 2**24
 
 # The toxic and the clean uses that each kind of match is credited with before any is seen.
 _PRIOR_TOXIC, _PRIOR_CLEAN = 1.8, 0.2
@@ -100,8 +100,9 @@ def fit_toxicity(
     """Learn from at most ``most_examples`` documents, picked by hash among those that ``labels`` marks 0 or 1.
 
     Null ids and other labels are ignored. Of rows that share an id the longest text stands for all. A text counts
-    once, and as toxic if any of its labels says so. The ``known_terms`` (words, or stems ending in ``*``) join the
-    learned ones unless the examples speak against them. Without toxic examples they are the whole lexicon.
+    once, and as toxic if any of its labels says so. Near copies with the same label together count as one example.
+    The ``known_terms`` (words, or stems ending in ``*``) join the learned ones unless the examples speak against
+    them. Without toxic examples they are the whole lexicon.
     """
     prepare_for_texts(docs.sparkSession)
     chosen = (
@@ -112,17 +113,18 @@ def fit_toxicity(
         .orderBy(F.xxhash64("id"))
         .limit(most_examples)
     )
-    examples = materialize(
+    texts = materialize(
         docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "id")
         .groupBy("id", "toxic")
         .agg(F.expr("max(struct(octet_length(text), text)).text AS text"))
         .groupBy(whole_text("text").alias("text"))
         .agg(F.max("toxic").alias("toxic"))
-        .withColumn("example", F.xxhash64("text"))
+        .withColumn("id", F.xxhash64("text"))
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
     )
-    toxic, total = examples.selectExpr("count_if(toxic = 1)", "count(*)").first()
+    examples = _with_shares(texts)
+    toxic, total = examples.selectExpr("coalesce(sum(toxic * share), 0)", "coalesce(sum(share), 0)").first()
     terms = list(dict.fromkeys([*(term.lower() for term in known_terms), *_learned_terms(examples)]))
     model = ToxicityModel(terms, _term_weights(examples, terms, (toxic + 1) / (total - toxic + 9)), _PRIOR_CURVE)
     return replace(model, curve=_fitted_curve(examples, model))
@@ -182,55 +184,60 @@ class _Reading:
             yield Counter(words + stems)
 
 
+def _with_shares(texts: DataFrame) -> DataFrame:
+    """Add each text's ``share`` of the one example that it makes up with its near copies of the same label."""
+    groups = jaccard_join(texts, _COPY_WORDS, _COPY_SIMILARITY, id_column="id")
+    members = materialize(groups.join(texts.select("id", "toxic"), "id"))
+    sizes = members.groupBy("component_id", "toxic").agg(F.count("*").alias("size"))
+    share = F.ceil(_SHARE_STEPS / F.col("size")) / _SHARE_STEPS
+    shares = members.join(F.broadcast(sizes), ["component_id", "toxic"]).select("id", share.alias("share"))
+    return materialize(texts.join(F.broadcast(shares), "id"))
+
+
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"term": pa.string(), "uses": pa.float64(), "toxic": pa.float64()})
     for batch in batches:
         for part in text_slices(batch["text"]):
-            examples, all_uses, vouchers = batch[part], defaultdict(int), defaultdict(list)
-            labelled = zip(examples["example"].to_pylist(), examples["toxic"].to_pylist())
-            for (example, toxic), terms in zip(labelled, _Reading(examples["text"]).possible_terms()):
+            examples, all_uses, toxic_uses = batch[part], defaultdict(float), defaultdict(float)
+            labelled = zip(examples["share"].to_pylist(), examples["toxic"].to_pylist())
+            for (share, toxic), terms in zip(labelled, _Reading(examples["text"]).possible_terms()):
                 for term, uses in terms.items():
-                    all_uses[term] += min(uses, _MOST_USES)
+                    all_uses[term] += share * min(uses, _MOST_USES)
                     if toxic:
-                        vouchers[term] += [example] * min(uses, _MOST_USES)
-            columns = [list(all_uses), list(all_uses.values()), list(map(vouchers.get, all_uses))]
-            schema = pa.schema({"term": pa.string(), "uses": pa.int64(), "vouchers": pa.list_(pa.int64())})
+                        toxic_uses[term] += share * min(uses, _MOST_USES)
+            columns = [list(all_uses), list(all_uses.values()), [toxic_uses.get(term, 0.0) for term in all_uses]]
             yield pa.record_batch(columns, schema=schema)
 
 
 def _learned_terms(examples: DataFrame) -> list[str]:
-    """Words and stems that toxic examples favour beyond chance, and that stronger terms don't explain.
-
-    A term's ``vouchers`` name the toxic example of each such use.
-    """
+    """Every word and stem that toxic examples favour beyond chance, the strongest first."""
     tallies = materialize(
-        examples.mapInArrow(_tally_terms, "term string, uses long, vouchers array<long>")
+        examples.mapInArrow(_tally_terms, "term string, uses double, toxic double")
         .groupBy("term")
-        .agg(F.sum("uses").alias("uses"), F.flatten(F.collect_list("vouchers")).alias("vouchers"))
-        .selectExpr("*", "size(vouchers) AS toxic", "uses - size(vouchers) AS clean")
+        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+        .selectExpr("*", "uses - toxic AS clean")
     )
     chance, tested = tallies.selectExpr("coalesce((sum(toxic) + 1) / (sum(uses) + 2), 0.5)", "count(*)").first()
-    log_likelihood_ratio = f"toxic * ln(toxic / uses / {chance}) + clean * ln(greatest(clean, 1) / uses / {1 - chance})"
-    candidates = (
+    of_toxic, of_clean = f"toxic * ln(toxic / uses / {chance})", f"clean * ln(clean / uses / {1 - chance})"
+    significant = (
         tallies.where(f"toxic > clean * {_LEAST_ODDS_RATIO * chance / (1 - chance)}")
-        .withColumn("significance", F.expr(log_likelihood_ratio))
+        .withColumn("significance", F.expr(f"{of_toxic} + if(clean > 0, {of_clean}, 0)"))
         .where(f"significance >= ln({tested})")
         .orderBy(F.desc("significance"), F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term")
-        .take(_MOST_CANDIDATES)
     )
-    terms: list[str] = []
-    explaining: Counter[int] = Counter()
-    for candidate in candidates:
-        vouchers = set(candidate.vouchers)
-        unexplained = sum(explaining[example] < _TERMS_TO_EXPLAIN for example in vouchers) / len(vouchers)
-        if unexplained >= _LEAST_UNEXPLAINED and not any(_overlap(candidate.term, term) for term in terms):
-            terms.append(candidate.term)
-            explaining.update(vouchers)
-    return terms
+    return _without_overlaps(row.term for row in significant.select("term").collect())
 
 
-def _overlap(a: str, b: str) -> bool:
-    """Whether one term is a stem of the other."""
-    return any(stem.endswith(STEM_MARK) and other[:-1].startswith(stem[:-1]) for stem, other in ((a, b), (b, a)))
+def _without_overlaps(terms: Iterable[str]) -> list[str]:
+    """Of a term and a stem of it, which match the same words, the earlier one stays."""
+    kept: dict[str, None] = {}
+    their_stems: set[str] = set()
+    for term in terms:
+        stems = [term[:size] + STEM_MARK for size in _STEM_LENGTHS if len(term) > size]
+        if term not in their_stems and kept.keys().isdisjoint(stems):
+            kept[term] = None
+            their_stems.update(stems)
+    return list(kept)
 
 
 def _term_weights(examples: DataFrame, terms: list[str], prior_odds: float) -> np.ndarray:
@@ -243,11 +250,12 @@ def _term_weights(examples: DataFrame, terms: list[str], prior_odds: float) -> n
                 reading = _Reading(batch["text"][part])
                 hits, cells = reading.hits(matcher)
                 matches, uses = np.unique(reading.owners[hits] << 32 | cells, return_counts=True)
-                toxic = batch["toxic"][part].take(matches >> 32)
-                yield pa.record_batch({"cell": matches % 2**32, "toxic": toxic, "uses": np.minimum(uses, _MOST_USES)})
+                toxic, shares = (batch[name][part].take(matches >> 32) for name in ("toxic", "share"))
+                uses = shares.to_numpy() * np.minimum(uses, _MOST_USES)
+                yield pa.record_batch({"cell": matches % 2**32, "toxic": toxic, "uses": uses})
 
     uses = np.tile([_PRIOR_CLEAN, _PRIOR_TOXIC], (2 * len(terms), 1))
-    matches = examples.mapInArrow(tally_matches, "cell long, toxic int, uses long")
+    matches = examples.mapInArrow(tally_matches, "cell long, toxic int, uses double")
     for cell, toxic, count in matches.groupBy("cell", "toxic").sum("uses").collect():
         uses[cell, toxic] += count
     ratios = (uses[:, 1] / uses[:, 0] / prior_odds).reshape(-1, 2)
@@ -257,13 +265,13 @@ def _term_weights(examples: DataFrame, terms: list[str], prior_odds: float) -> n
 def _fitted_curve(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
     """Logistic regression on the examples' features by Newton's method, drawn towards the prior curve."""
     rows = with_text_columns(examples, "text", "features array<double>", lambda texts: [list(model.features(texts))])
-    table = rows.select("example", "features", "toxic").toArrow().sort_by("example")
+    table = rows.select("id", "features", "toxic", "share").toArrow().sort_by("id")
     features, toxic = np.reshape(table["features"].to_pylist(), (-1, 3)), table["toxic"].to_numpy()
-    curve = _PRIOR_CURVE
+    weighted, curve = features.T * table["share"].to_numpy(), _PRIOR_CURVE
     for _ in range(50):
         expected = _logistic(features @ curve)
-        slope = features.T @ (toxic - expected) - (curve - _PRIOR_CURVE)
-        step = np.linalg.solve((features.T * expected * (1 - expected)) @ features + np.eye(3), slope)
+        slope = weighted @ (toxic - expected) - (curve - _PRIOR_CURVE)
+        step = np.linalg.solve((weighted * expected * (1 - expected)) @ features + np.eye(3), slope)
         curve = curve + step / max(1, np.abs(step).max())
     return np.minimum(curve, [_HIGHEST_INTERCEPT, np.inf, np.inf])
 

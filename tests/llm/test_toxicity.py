@@ -116,6 +116,32 @@ def test_a_much_repeated_id_is_one_example(spark):
     assert crowded.curve == pytest.approx(plain.curve)
 
 
+def test_an_insult_that_only_occurs_beside_stronger_ones_is_learned(spark):
+    random, texts = Random(3), []
+    for number in range(400):
+        extra = (INSULTS * (number % 5 == 0) + ["quibsnark"] * (number % 10 == 0)) * 2
+        texts.append(" ".join(random.sample(random_words(random, 60) + extra, 60 + len(extra))))
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    assert sorted(model.terms) == sorted([*INSULTS, "quibsnark"])
+    assert drop_toxic(documents(spark, ["you quibsnark"]), model, TOXIC_FROM).isEmpty()
+
+
+def test_a_crowd_of_near_copies_is_one_example(spark):
+    random, harmless = Random(4), ["heron", "lapwing", "curlew", "wigeon"]
+    texts = [random_words(random, 60) + random.choices(INSULTS, k=2) * (number % 5 == 0) for number in range(400)]
+    original = random_words(random, 60) + [*harmless, "grobnitz"] * 3
+    for _ in range(200):
+        edited = random.sample(range(60), random.randint(1, 4))
+        texts.append([random_words(random, 1)[0] if at in edited else word for at, word in enumerate(original)])
+    docs = documents(spark, map(" ".join, texts))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0 OR doc_id >= 400) AS toxic")
+    crowded, plain = fit_toxicity(docs, labels), fit_toxicity(docs, labels.where("doc_id <= 400"))
+    assert sorted(crowded.terms) == sorted(INSULTS)
+    assert crowded.weights == pytest.approx(plain.weights, rel=1e-3)
+    assert crowded.curve == pytest.approx(plain.curve, rel=1e-3)
+
+
 def test_held_out_documents_are_judged_well(spark, sample_data):
     folder = str(sample_data.parent / "sf0.1")
     judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
