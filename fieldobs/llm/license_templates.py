@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 from pathlib import Path
 
 # From the most to the least binding. A bare reservation of rights comes last because any grant overrides it.
@@ -38,7 +39,7 @@ _NAMES = {
     "GFDL": ("copyleft", "GNU Free Documentation License"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
     "EPL-2.0": ("copyleft", "Eclipse Public License 2.0"),
-    "CC0-1.0": ("public-domain", "CC0 1.0", "Creative Commons Zero"),
+    "CC0-1.0": ("public-domain", "CC0 1.0", "Creative Commons Zero", "Creative Commons CC0 1.0"),
     "Unlicense": ("public-domain", "Unlicense"),
 }
 
@@ -52,6 +53,12 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": ("non-commercial", "Attribution-NonCommercial-NoDerivatives"),
 }
 
+# Their versions, each with the word that follows it in a full title.
+_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# What comes before a licence's name in a notice.
+_LEADS = ("licensed under", "under the", "under a", "terms of the", "License:")
+
 # The standard wording of short licences up to their disclaimers, and the standard headers of long ones.
 _BSD_2_CLAUSE = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
@@ -91,16 +98,38 @@ _TEXTS = {
 }
 
 
+def _notices(identifier: str, names: list[str]) -> list[str]:
+    return [f"SPDX-License-Identifier: {identifier}", *(f"{lead} {name}" for lead in _LEADS for name in names)]
+
+
+def _creative_commons() -> Iterator[Template]:
+    """Notices, addresses and titles. The legal codes share nearly all their words, so their titles tell them apart."""
+    for code, (category, conditions) in _CREATIVE_COMMONS.items():
+        older = conditions.replace("NoDerivatives", "NoDerivs").replace("ShareAlike", "Share Alike")
+        for version, edition in _EDITIONS.items():
+            identifier = f"CC-{code}-{version}"
+            titles = [f"{spelling} {version}" for spelling in dict.fromkeys([conditions, older])]
+            texts = _notices(identifier, [f"CC {code} {version}", *(f"Creative Commons {title}" for title in titles)])
+            texts += [f"Creative Commons {title} {edition}" for title in titles]
+            texts += [f"Creative Commons Legal Code {title}" for title in titles]
+            texts.append(f"creativecommons.org/licenses/{code}/{version}")
+            yield from (Template(identifier, category, text) for text in texts)
+    for text in ("marked with CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"):
+        yield Template("CC0-1.0", "public-domain", text)
+
+
+def _whole_texts() -> Iterator[Template]:
+    """The terms of long licences, which come with the package in a folder per category."""
+    for folder in sorted((files(__package__) / "license_texts").iterdir(), key=str):
+        for file in sorted(folder.iterdir(), key=str):
+            yield Template(file.name.removesuffix(".txt"), folder.name, file.read_text("utf-8"))
+
+
 def _default_templates() -> Iterator[Template]:
-    creative_commons = {
-        f"CC-{code}-{version}": (category, f"CC {code} {version}", f"Creative Commons {conditions} {version}")
-        for code, (category, conditions) in _CREATIVE_COMMONS.items()
-        for version in ("3.0", "4.0")
-    }
-    for identifier, (category, *names) in (_NAMES | creative_commons).items():
-        yield Template(identifier, category, f"SPDX-License-Identifier: {identifier}")
-        for lead in ("licensed under", "under the", "terms of the"):
-            yield from (Template(identifier, category, f"{lead} {name}") for name in names)
+    for identifier, (category, *names) in _NAMES.items():
+        yield from (Template(identifier, category, text) for text in _notices(identifier, names))
+    yield from _creative_commons()
+    yield from _whole_texts()
     yield from (Template(identifier, _NAMES[identifier][0], text) for identifier, text in _TEXTS.items())
     yield Template("All-Rights-Reserved", "reserved", "All rights reserved")
 

@@ -24,8 +24,8 @@ def supply_package(spark: SparkSession) -> None:
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+            for file in [*package.rglob("*.py"), *package.rglob("*.txt")]:
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
         path = f"{scratch_folder(spark, 'code')}.zip"
         filesystem.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)

@@ -64,6 +64,30 @@ def test_the_most_binding_licence_decides_and_mentions_count_for_nothing(spark):
     assert by_id(scan_licenses(documents(spark, expected)), "license_category") == list(expected.values())
 
 
+def test_notices_as_their_authors_word_them(spark):
+    lead = "This work is licensed under a Creative Commons"
+    expected = {
+        f"{lead} Attribution 4.0 International License.": "CC-BY-4.0",
+        f"{lead} Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        f"{lead} Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0",
+        f"{lead} Attribution-NonCommercial-NoDerivs 3.0 Unported License.": "CC-BY-NC-ND-3.0",
+        f"{lead} Attribution-Share Alike 2.5 Licence.": "CC-BY-SA-2.5",
+        "Photo of a heron. Licence: CC BY-NC 4.0, cropped.": "CC-BY-NC-4.0",
+        "To view a copy, visit https://creativecommons.org/licenses/by-nd/4.0/legalcode": "CC-BY-ND-4.0",
+        "conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public License": "CC-BY-SA-4.0",
+    }
+    assert names_in(documents(spark, expected)) == [[name] for name in expected.values()]
+
+
+def test_whole_texts_are_found_without_their_heading_and_with_words_missing(spark):
+    names, texts = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"], []
+    for name in names:
+        words = max((template.text for template in DEFAULT_TEMPLATES if template.license == name), key=len).split()
+        # The damage is made up for the test.
+        texts.append(" ".join(word for at, word in enumerate(words[40:]) if at % 100))
+    assert names_in(documents(spark, texts)) == [[name] for name in names]
+
+
 def test_odd_long_and_no_texts(spark):
     texts = [*ODD_TEXTS, "of the " * 200_000 + ". All rights reserved", "All rights reserved. " * 3000]
     docs = documents(spark, texts).selectExpr("*", "1 AS licenses")
