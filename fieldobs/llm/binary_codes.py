@@ -42,6 +42,7 @@ class Coder:
         """Learn from a sample, so that pairs at the cosine ``threshold`` share a substring with chance ``recall``.
 
         Half of the sample is learned from. The chance is measured on the other half, turned through just that angle.
+        It must hold both for turns in any direction and for turns along which the sampled vectors differ.
         """
         random = np.random.default_rng(0)
         width = int(np.bincount(sample.value_lengths().to_numpy(), minlength=1).argmax())
@@ -52,17 +53,22 @@ class Coder:
         centred = vectors - mean
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MOST_AXES:]
         origins = held_out[random.integers(len(held_out), size=_TRIAL_PAIRS)]
-        trial = np.stack([origins, _turned(origins, threshold, random)]) - mean
+        anywhere = random.standard_normal(origins.shape)
+        # The trace of noise gives a direction to the difference of two equal vectors.
+        differences = np.subtract(*held_out[random.integers(len(held_out), size=(2, _TRIAL_PAIRS))]) + 1e-9 * anywhere
+        trial = np.stack([origins, *(_turned(origins, aside, threshold) for aside in (anywhere, differences))]) - mean
 
         projection = np.empty((len(mean), 0))
         tables, bits = 1, min(math.ceil(math.log2(population + 1)) + _SPARE_BITS, _MOST_BITS)
         while True:
             while projection.shape[1] < tables * bits:
                 projection = np.hstack([projection, axes @ _rotation(centred @ axes, random)])
-            differing = np.not_equal(*(trial @ projection[:, : tables * bits] > 0))
-            if 1 - differing.reshape(-1, tables, bits).any(axis=2).all(axis=1).mean() >= recall or bits == 0:
-                distances = differing.sum(axis=1)
-                radius = math.ceil(distances.max() + 3 * distances.std())
+            signs = trial @ projection[:, : tables * bits] > 0
+            differing = signs[1:] != signs[0]
+            missed = differing.reshape(2, _TRIAL_PAIRS, tables, bits).any(axis=3).all(axis=2)
+            if 1 - missed.mean(axis=1).max() >= recall or bits == 0:
+                distances = differing.sum(axis=2)
+                radius = math.ceil(distances.max() + 3 * distances.std(axis=1).max())
                 return cls(mean, projection[:, : tables * bits], tables, bits, radius)
             tables, bits = (tables + 1, bits) if tables < _MOST_TABLES else (tables, bits - 1)
 
@@ -95,7 +101,6 @@ def _rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return rotation
 
 
-def _turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    aside = random.standard_normal(units.shape)
-    aside -= units * (aside * units).sum(axis=1, keepdims=True)
+def _turned(units: np.ndarray, aside: np.ndarray, cosine: float) -> np.ndarray:
+    aside = aside - units * (aside * units).sum(axis=1, keepdims=True)
     return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)

@@ -73,6 +73,17 @@ def test_codes_of_lopsided_vectors_are_balanced():
     assert np.abs(ones - 0.5).mean() < 0.06
 
 
+def test_recall_of_wide_vectors_that_differ_along_their_main_axes():
+    random = np.random.default_rng(5)
+    sample, origins = units(random.standard_normal((8000, 256))).reshape(2, 4000, 256)
+    partners = at_cosine(random, origins, np.full(4000, 0.98))
+    sample, *pairs = (pa.array(list(np.pad(rows, ((0, 0), (0, 768))))) for rows in (sample, origins, partners))
+    coder = Coder.fit(sample, population=10**6, threshold=0.98, recall=0.99)
+    a, b = map(coder.substrings, pairs)
+    recall = ((a == b).any(axis=1) & (np.bitwise_count(a ^ b).sum(axis=1) <= coder.radius)).mean()
+    assert recall >= 0.98
+
+
 def test_top_k_across_shards_with_ties_and_ragged_vectors(spark):
     random = np.random.default_rng(4)
     vectors = {number - 5: random.integers(-2, 3, random.integers(0, 7)).tolist() for number in range(150)}
