@@ -1,6 +1,6 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings that we use in production.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id, toxic) and
+The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet`` (doc_id, toxic) and
 ``embeddings.parquet`` (vec_id, embedding, label).
 """
 
@@ -15,7 +15,10 @@ from fieldobs.llm.embedding_dedup import link_near_duplicates
 from fieldobs.llm.jaccard import jaccard_join
 from fieldobs.llm.language import fit_languages, identify_language
 from fieldobs.llm.licenses import scan_licenses
+from fieldobs.llm.manifest import build_manifest
+from fieldobs.llm.periodic_runs import find_periodic_runs
 from fieldobs.llm.pii import BASE_DETECTORS, find_pii
+from fieldobs.llm.quality import judge_quality
 from fieldobs.llm.token_counts import count_tokens
 from fieldobs.llm.top_k import quantized, top_k_search
 from fieldobs.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -30,6 +33,9 @@ CONTEXT_TOKENS = 1024
 # The sources take these weights in turn.
 WEIGHT_CYCLE = (5, 2, 1)
 
+# What a manifest of the documents commits to.
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -132,6 +138,38 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, whether it fails the base rules, and whether it is kept or else why not."""
+    judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejection", "compression_ratio")
+
+
+def verified_documents(published: DataFrame, received: DataFrame) -> DataFrame:
+    """Each received document held against the manifest of those published, which has a tree per language."""
+    checked = build_manifest(published, MANIFEST_COLUMNS, within="lang", arity=8).verify(received)
+    proof = "sha2(array_join(transform(proof, step -> step.before || step.after), ''), 256) AS proof_sha256"
+    return checked.selectExpr("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of runs, the first of its longest, and digests of all runs and of its collapsed text."""
+    listed = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10))"
+    return (
+        find_periodic_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length DIV longest.period AS exponent_milli",
+            f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+            "n_dropped",
+        )
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that a folder's documents and those of its labels that aren't held out give."""
     labels = read_table(spark, data_dir, "labels").where(~_toxicity_held_out())

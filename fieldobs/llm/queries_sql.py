@@ -1,4 +1,4 @@
-"""What two of the corpus queries return, stated by brute force in DuckDB SQL."""
+"""What some of the corpus queries return, stated by brute force in DuckDB SQL."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE worded AS (
@@ -44,3 +44,27 @@ scored AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+# The columns of the quality query that don't depend on compression.
+BASE_QUALITY_COUNTS = r"""
+WITH worded AS MATERIALIZED (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+        unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS phrase
+    FROM worded
+),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place) AS covered
+    FROM (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+        unnest(range(start, start + 8)) AS places(place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(covered, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM worded LEFT JOIN repeats USING (doc_id)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, bounds_of, groups_of, is_first, mix, owners_of, places_in, sorted_set
 from fieldobs.llm.packets import Columns, Route, band_width, unpack
+from fieldobs.llm.words import IN_WORD
 from fieldobs.llm.workers import SLICE_BYTES, text_slices
 
 # A range, and a shard of documents, holds the shingles of about so much text.
@@ -34,14 +35,13 @@ _MOST_HOT = 2**20
 _POSTINGS = {"ids": np.int64, "shingles": np.uint64}
 _RATINGS = {"ids": np.int64, "keys": np.int64, "rarities": np.uint8}
 
-_IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``width`` words as sorted hashes. Fewer words make one shingle, and none none."""
     lowered = Spans.of_bytes(pc.ascii_lower(texts))
-    words, counts = lowered.runs(_IN_WORD[lowered.data])
+    words, counts = lowered.runs(IN_WORD[lowered.data])
     firsts = bounds_of(counts + width)
     # Zeros stand between the texts, to fill up the shingle of a short one.
     spaced = np.zeros(firsts[-1] + width, np.uint64)
