@@ -1,7 +1,8 @@
 """Finding and masking personal data, wholly in Spark SQL and without a shuffle.
 
-Regular expressions propose spans, validators confirm them, and words nearby raise or lower their score. The work
-per text stays close to linear however long it is and however many spans it has: the patterns never rescan a run
+Regular expressions propose spans, validators confirm them, and words nearby raise or lower their score. Where a number
+in groups may run on into whatever follows it, the pattern proposes only its start, and the checksum chooses its end.
+The work per text stays close to linear however long it is and however many spans it has: no pattern rescans a long run
 of characters, and positions are running totals of the lengths of the matches and of the gaps between them.
 """
 
@@ -36,6 +37,44 @@ _MOD_97 = """aggregate(
     split(replace(substr(_match, 5) || left(_match, 4), ' '), ''),
     0, (_rest, _sign) -> (_rest * if(_sign <= '9', 10, 100) + int(conv(_sign, 36, 10))) % 97) = 1"""
 
+# The length of an IBAN without its spaces, and the countries whose IBANs have it.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_IBAN_LENGTH = " ".join(
+    [
+        "CASE",
+        *(f"WHEN contains('{codes}', left(_match, 2)) THEN _size = {size}" for size, codes in _IBAN_LENGTHS.items()),
+        "ELSE _size >= 15 END",
+    ]
+)
+
+_VALID_IBAN = _let("_size", "length(replace(_match, ' '))", f"if({_IBAN_LENGTH}, {_MOD_97}, false)")
+
+# The first four digits that the card networks issue, and the groups in which card numbers are printed.
+_CARD_ISSUERS = "2(?:2[2-9]|[3-6][0-9]|7[0-2])[0-9]|[3-6][0-9]{3}"
+_CARD_LAYOUTS = r"^\d{4}(?:\d+|([ -])\d{6}\1\d{4,5}|([ -])\d{4}\2\d{4}\2\d{4}(?:\2\d{3})?)$"
+
+_VALID_CARD = f"if(_match RLIKE r'{_CARD_LAYOUTS}', {_digits_between(14, 19, _LUHN)}, false)"
+
 _OCTETS = r"forall(split(_match, r'\.'), _part -> coalesce(try_cast(_part AS int) <= 255, false))"
 
 _ISSUABLE_SSN = "_match NOT RLIKE '^(000|666|9)|-00-|-0000'"
@@ -43,7 +82,11 @@ _ISSUABLE_SSN = "_match NOT RLIKE '^(000|666|9)|-00-|-0000'"
 
 @dataclass(frozen=True)
 class Detector:
-    """One kind of personal data. ``confirmed`` is SQL about ``_match``, and ``points`` its score out of 100."""
+    """One kind of personal data. ``confirmed`` is SQL about ``_match``, and ``points`` its score out of 100.
+
+    With a ``continuation``, the ``pattern`` matches only the start of a span. The span then takes in as many whole
+    groups of what the continuation matches as it can while being confirmed.
+    """
 
     kind: str
     pattern: str
@@ -52,8 +95,10 @@ class Detector:
     supporting_words: str
     opposing_words: str = "order|invoice|serial|tracking|isbn|part|sku|version"
     worth_trying: str = "_has_digit"
+    continuation: str | None = None
 
 
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex|expires|karte|carte|tarjeta"
 _PHONE_WORDS = "phone|telephone|tel|mobile|cell|call|fax|telefon|téléphone|teléfono"
 
 # These four score so high that no context takes them below the default minimum.
@@ -68,13 +113,7 @@ BASE_DETECTORS = (
         worth_trying="contains(_text, '@')",
     ),
     Detector("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _OCTETS, 80, "ip|address|host|server|client|login"),
-    Detector(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        _digits_between(14, 19, _LUHN),
-        85,
-        "card|credit|debit|visa|mastercard|amex|expires|karte|carte|tarjeta",
-    ),
+    Detector("card", r"[0-9](?:[ -]?[0-9])++", _digits_between(14, 19, _LUHN), 85, _CARD_WORDS),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _digits_between(10, 15), 80, _PHONE_WORDS),
 )
 
@@ -82,10 +121,19 @@ DETECTORS = (
     *BASE_DETECTORS,
     Detector(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        _MOD_97,
+        r"\b[A-Z]{2}[0-9]{2}",
+        _VALID_IBAN,
         85,
         "iban|account|bank|transfer|konto|compte|cuenta",
+        continuation=r"(?: ?[A-Z0-9]){11,30}\b",
+    ),
+    Detector(
+        "grouped_card",
+        rf"(?<![0-9])(?:{_CARD_ISSUERS})",
+        _VALID_CARD,
+        70,
+        _CARD_WORDS,
+        continuation=r"(?:[ -]?[0-9]){10,15}(?![0-9])",
     ),
     Detector("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _ISSUABLE_SSN, 60, "ssn|social security"),
     Detector(
@@ -102,9 +150,11 @@ def find_pii(docs: DataFrame, *, text: str = "text", min_score: float = DEFAULT_
     """Add ``pii``: the spans of personal data that score at least ``min_score``. A null or empty text has none.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``score`` from 0 to 1. Spans
-    are in order of start and then of ``DETECTORS``. Matches of one kind are leftmost and don't overlap, and one
-    that fails its validator isn't tried again in part. Spans of the base kinds are all reported; any other is left
-    out if it lies inside an earlier span.
+    are in order of start and then of ``DETECTORS``. Matches of a base kind are leftmost and don't overlap, and one
+    that fails its validator isn't tried again in part; a card number among other digits is a ``grouped_card`` instead.
+    Spans of the base kinds are all reported; any other is left out if it lies inside an earlier span.
+
+    Repeated rows stay repeated, an empty table stays empty, and an input column called ``pii`` is replaced.
     """
     reported = f"""transform(
         filter(_spans, (_span, _i) -> _span.rank < {len(BASE_DETECTORS)} OR _span.end > _reach[_i]),
@@ -143,7 +193,16 @@ def _given_spans(text: str, min_score: float, body: str) -> Column:
 
 
 def _spans_of(rank: int, detector: Detector, min_score: float) -> str:
+    """SQL for one kind's spans. ``_confirmed`` holds the text of each match's span, or null if it has none."""
     pattern = f"r'{detector.pattern}'"
+    confirmed = f"transform(_matches, _match -> if({detector.confirmed}, _match, NULL))"
+    if detector.continuation:
+        pattern = f"r'{detector.pattern}(?=({detector.continuation}))'"
+        proposals = "transform(_groups, (_group, _last) -> _start || array_join(slice(_groups, 1, _last + 1), ''))"
+        longest = f"try_element_at(filter({proposals}, _match -> {detector.confirmed}), -1)"
+        chosen = _let("_groups", "split(_rest, '(?=[ -])')", longest)
+        confirmed = f"zip_with(_matches, regexp_extract_all(_text, {pattern}, 1), (_start, _rest) -> {chosen})"
+        confirmed = f"if(size(_matches) > 0, {confirmed}, array())"
     context = f"lower(right(_gaps[_i], {_CONTEXT_BEFORE}) || ' ' || left(_gaps[_i + 1], {_CONTEXT_AFTER}))"
     votes = rf"""int(_context RLIKE r'\b({detector.supporting_words})\b')
         - int(_context RLIKE r'\b({detector.opposing_words})\b')"""
@@ -152,17 +211,13 @@ def _spans_of(rank: int, detector: Detector, min_score: float) -> str:
         transform(_matches, (_match, _i) -> named_struct(
             'start', _ends[_i] - {_extent("_match")},
             'rank', {rank},
-            'end', _ends[_i],
+            'end', _ends[_i] - {_extent("_match")} + {_extent("_confirmed[_i]")},
             'kind', '{detector.kind}',
-            'score', if(_confirmed[_i], {score}, NULL))),
+            'score', if(_confirmed[_i] IS NOT NULL, {score}, NULL))),
         _span -> _span.score >= {min_score}D)"""
     ends = _running(f"transform(_matches, (_match, _i) -> {_extent('_gaps[_i]')} + {_extent('_match')})", "_a + _b")
     located = _let("_gaps", f"split(_text, {pattern})", _let("_ends", ends, scored))
-    checked = _let(
-        "_confirmed",
-        f"transform(_matches, _match -> {detector.confirmed})",
-        f"if(array_contains(_confirmed, true), {located}, array())",
-    )
+    checked = _let("_confirmed", confirmed, f"if(exists(_confirmed, _span -> _span IS NOT NULL), {located}, array())")
     proposed = _let("_matches", f"regexp_extract_all(_text, {pattern}, 0)", checked)
     return f"if({detector.worth_trying}, {proposed}, array())"
 

@@ -66,6 +66,37 @@ def test_checksums_and_context_decide(spark):
     assert [[(span["kind"], span["score"]) for span in spans] for spans in found] == list(expected.values())
 
 
+def test_the_checksum_chooses_where_a_number_ends(spark):
+    expected = {
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "<IBAN> BIC GKCCBEBB",
+        "é ES91 2100 0418 4502 0005 1332 EUR 50": "é <IBAN> EUR 50",
+        "BE68539007547034 GB82WEST12345698765432 1": "<IBAN> <IBAN> 1",
+        "NO12 BE68 5390 0754 7034 Then": "NO12 <IBAN> Then",
+        "BE68 5390 0754 70341": "BE68 5390 0754 70341",
+        f"card {CARD} 12/27": "card <GROUPED_CARD> 12/27",
+        f"𝔤 5012 {CARD} 123": "𝔤 5012 <GROUPED_CARD> 123",
+        "4111111111111111 378282246310005": "<GROUPED_CARD> <GROUPED_CARD>",
+        "3782-822463-10005-12": "<GROUPED_CARD>-12",
+        "4111 1111 1111 1112 12/27": "4111 1111 1111 1112 12/27",
+        f"{CARD}2 13": f"{CARD}2 13",
+        f"tracking {CARD} 12": f"tracking {CARD} 12",
+    }
+    assert by_id(mask_pii(documents(spark, expected)), "text") == list(expected.values())
+
+
+def test_cards_among_other_groups_equal_a_trial_of_every_stretch(spark):
+    texts = random_texts(1, ["4111 ", "1111 ", "5105 ", "1051 ", "6011 ", "0004 ", "12 "], 600, longest=12)
+    expected = []
+    for text in texts:
+        stretches = [(match.start(), match[1]) for match in re.finditer(r"\b(?=([3-6]\d{3}( \d{4}){3}))", text)]
+        inside = [tuple(map(int, span[2].split(":")[1:])) for span in plain_spans(text)]
+        spans = [(start, start + 19) for start, stretch in stretches if passes_luhn(stretch)]
+        expected.append([span for span in spans if not any(a <= span[0] and span[1] <= b for a, b in inside)])
+    found = by_id(find_pii(documents(spark, texts)), "pii")
+    assert [[(s["start"], s["end"]) for s in spans if s["kind"] == "grouped_card"] for spans in found] == expected
+    assert sum(map(len, expected)) > 30
+
+
 def test_masking_changes_nothing_else(spark):
     texts = [*ODD_TEXTS, f"𝔤 é a@b.example﻿, {CARD}.", "+1.2.3.4 555 010 0199 end", "10.0.0.1"]
     masked = mask_pii(documents(spark, texts).selectExpr("*", "'own' AS _text", "1 AS _spans", "2 AS pii"))
