@@ -1,5 +1,6 @@
 """The licence texts and notices that a scan looks for by default, and a reader for more."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from importlib.resources import files
@@ -21,23 +22,27 @@ def read_templates(folder: str, category: str = "other") -> list[Template]:
     return [Template(path.stem, category, path.read_text("utf-8")) for path in sorted(Path(folder).glob("*.txt"))]
 
 
-# SPDX identifiers, with their categories and the names by which notices call them.
+# SPDX identifiers, or families where no version is given, with their categories and the names that notices use.
 _NAMES = {
     "MIT": ("permissive", "MIT License"),
     "ISC": ("permissive", "ISC License"),
+    "Apache": ("permissive", "Apache License"),
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "BSD": ("permissive", "BSD License"),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License", "New BSD License"),
     "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
-    "GPL": ("copyleft", "GNU General Public License", "GNU GPL"),
-    "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
-    "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
-    "LGPL": ("copyleft", "GNU Lesser General Public License"),
+    "GPL": ("copyleft", "GNU General Public License", "GNU GPL", "GPL"),
+    "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2", "GPL v2", "GPL-2.0"),
+    "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3", "GPL v3", "GPL-3.0"),
+    "LGPL": ("copyleft", "GNU Lesser General Public License", "GNU LGPL", "LGPL"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3"),
-    "AGPL-3.0": ("copyleft", "GNU Affero General Public License", "AGPLv3"),
-    "GFDL": ("copyleft", "GNU Free Documentation License"),
+    "AGPL-3.0": ("copyleft", "GNU Affero General Public License", "AGPLv3", "GNU AGPL", "AGPL"),
+    "GFDL": ("copyleft", "GNU Free Documentation License", "GFDL"),
+    "MPL": ("copyleft", "Mozilla Public License"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+    "EPL": ("copyleft", "Eclipse Public License"),
     "EPL-2.0": ("copyleft", "Eclipse Public License 2.0"),
     "CC0-1.0": ("public-domain", "CC0 1.0", "Creative Commons Zero", "Creative Commons CC0 1.0"),
     "Unlicense": ("public-domain", "Unlicense"),
@@ -56,6 +61,15 @@ _CREATIVE_COMMONS = {
 # Their versions, each with the word that follows it in a full title.
 _EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
+# How the SPDX identifiers of each category begin, for those that no template has.
+_FAMILIES = {
+    "non-commercial": "CC-BY-NC|PolyForm-Noncommercial",
+    "no-derivatives": "CC-BY-ND",
+    "copyleft": "AGPL|CC-BY-SA|CDDL|CPL|EPL|EUPL|GFDL|GPL|LGPL|MPL|MS-RL|ODbL|OFL|OSL|SSPL",
+    "permissive": "0BSD|AFL|Apache|BSD|CC-BY|MIT|NCSA|PostgreSQL|PSF|Python|UPL|X11|Zlib",
+    "public-domain": "CC-PDDC|PDDL",
+}
+
 # What comes before a licence's name in a notice.
 _LEADS = ("licensed under", "under the", "under a", "terms of the", "License:")
 
@@ -98,18 +112,27 @@ _TEXTS = {
 }
 
 
-def _notices(identifier: str, names: list[str]) -> list[str]:
-    return [f"SPDX-License-Identifier: {identifier}", *(f"{lead} {name}" for lead in _LEADS for name in names)]
+def family_category(identifier: str) -> str:
+    """The category of an SPDX identifier, going by how it begins."""
+    fitting = (name for name, starts in _FAMILIES.items() if re.match(rf"(?i)(?:{starts})(?:-|\Z)", identifier))
+    return next(fitting, "other")
+
+
+def _notices(names: list[str]) -> list[str]:
+    return [f"{lead} {name}" for lead in _LEADS for name in names]
 
 
 def _creative_commons() -> Iterator[Template]:
     """Notices, addresses and titles. The legal codes share nearly all their words, so their titles tell them apart."""
     for code, (category, conditions) in _CREATIVE_COMMONS.items():
         older = conditions.replace("NoDerivatives", "NoDerivs").replace("ShareAlike", "Share Alike")
+        spellings = dict.fromkeys([conditions, older])
+        unversioned = [f"CC {code}", *(f"Creative Commons {spelling}" for spelling in spellings)]
+        yield from (Template(f"CC-{code}", category, text) for text in _notices(unversioned))
         for version, edition in _EDITIONS.items():
             identifier = f"CC-{code}-{version}"
-            titles = [f"{spelling} {version}" for spelling in dict.fromkeys([conditions, older])]
-            texts = _notices(identifier, [f"CC {code} {version}", *(f"Creative Commons {title}" for title in titles)])
+            titles = [f"{spelling} {version}" for spelling in spellings]
+            texts = _notices([f"CC {code} {version}", *(f"Creative Commons {title}" for title in titles)])
             texts += [f"Creative Commons {title} {edition}" for title in titles]
             texts += [f"Creative Commons Legal Code {title}" for title in titles]
             texts.append(f"creativecommons.org/licenses/{code}/{version}")
@@ -127,7 +150,7 @@ def _whole_texts() -> Iterator[Template]:
 
 def _default_templates() -> Iterator[Template]:
     for identifier, (category, *names) in _NAMES.items():
-        yield from (Template(identifier, category, text) for text in _notices(identifier, names))
+        yield from (Template(identifier, category, text) for text in _notices(names))
     yield from _creative_commons()
     yield from _whole_texts()
     yield from (Template(identifier, _NAMES[identifier][0], text) for identifier, text in _TEXTS.items())

@@ -1,10 +1,13 @@
 """Finding licence texts and notices anywhere in a document, by the Dice coefficient over word bigrams.
 
-Text is normalised to its lower-cased runs of letters and digits. Bigrams that some template has cluster into
-passages. A stretch with c of a template's m bigrams has a coefficient of at most 2c / (c + m), so the size of a
-passage rules out all templates too large for it. The rest are compared with the stretch that suits them best.
+Text is normalised to its lower-cased runs of letters and digits. A stretch with c of a template's m bigrams, and f
+places that hold none of them, has the coefficient 2c / (m + c + f). To reach a threshold t it needs c of at least
+mt / (2 - t), and f of at most 2m(1 - t) / t. The second bound cuts a text into passages that no match can leave, and
+the first rules out all templates too large for a passage. The rest are compared with the stretch that suits them best.
+Expressions after an SPDX tag have a grammar, and are read by that instead.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,14 +29,22 @@ from fieldobs.llm.arrays import (
     places_within,
     sorted_set,
 )
-from fieldobs.llm.license_templates import CATEGORIES, DEFAULT_TEMPLATES, Template
+from fieldobs.llm.license_templates import CATEGORIES, DEFAULT_TEMPLATES, Template, family_category
+from fieldobs.llm.spdx import TAG, declared_licenses
 from fieldobs.llm.workers import with_text_columns
 
 # Spellings that are read as the same word.
 _VARIANTS = {b"licence": b"license", b"licenced": b"licensed", b"sublicence": b"sublicense", b"https": b"http"}
 
-# A passage ends where so many words go by without a bigram of any template.
-_LONGEST_GAP = 16
+_WORD = re.compile(r"[^\W_]+")
+
+# What an SPDX identifier may add to a licence's version.
+_VERSION_RANGE = re.compile(r"(?:-only|-or-later|\+)\Z", re.IGNORECASE)
+
+# Templates whose bounds on foreign places lie within this factor share their passages, cut by the loosest bound.
+_TIER_FACTOR = 8
+
+_MATCH = "license string, category string, dice double, first_word long, last_word long, binding boolean"
 
 # Keeps a coefficient that equals the threshold from failing by a rounding error.
 _SLACK = 1e-9
@@ -45,6 +56,9 @@ class _Match(NamedTuple):
     dice: float
     first_word: int
     last_word: int
+    license: str
+    category: str
+    binding: bool = True
 
 
 def scan_licenses(
@@ -54,14 +68,19 @@ def scan_licenses(
 
     A match has the template's ``license`` and ``category``, a ``dice`` of at least ``threshold``, and its
     ``first_word`` and ``last_word``, counted from 0. Of overlapping matches the one that clears the threshold by the
-    most bigrams stays, and of equals the earlier template. A null, empty or unlicensed text has no matches and a
-    null category.
+    most bigrams stays, and of equals the earlier template. Each licence of an SPDX expression is a match with a
+    ``dice`` of 1. If OR offers a milder choice it isn't ``binding``, and has no say in the category.
+
+    A null, empty or unlicensed text has no matches and a null category. Nothing is shuffled, so repeated rows stay
+    repeated and an empty table stays empty. Input columns with one of the added names are replaced.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
     shared = docs.sparkSession.sparkContext.broadcast(_TemplateIndex(templates, threshold))
-    columns = "licenses array<struct<license string, category string, dice double, first_word long, last_word long>>"
+    columns = f"licenses array<struct<{_MATCH}>>"
     scanned = with_text_columns(docs, text, columns, lambda texts: [shared.value.scan(texts)])
-    present = F.filter(F.lit(list(CATEGORIES)), lambda category: F.array_contains("licenses.category", category))
-    return scanned.withColumn("license_category", F.get(present, 0))
+    binding = F.filter("licenses", lambda match: match.binding).category
+    return scanned.withColumn("license_category", F.get(F.array_intersect(F.lit(list(CATEGORIES)), binding), 0))
 
 
 class _TemplateIndex:
@@ -83,14 +102,20 @@ class _TemplateIndex:
         bigrams, self.holders = np.divmod(sorted_set(places_in(self.bigrams, codes) << 32 | owners), 2**32)
         self.holder_bounds = bounds_of(np.bincount(bigrams))
         self.sizes = np.bincount(self.holders, minlength=len(templates))
-        self.repeats = np.bincount(owners, minlength=len(templates)) - self.sizes
         self.fewest_shared = self.sizes * self.threshold / (2 - self.threshold)
+        self.most_foreign = (2 * self.sizes * (1 - self.threshold) / self.threshold).astype(np.int64)
+        self.tiers = np.emath.logn(_TIER_FACTOR, self.most_foreign + 1).astype(np.int64)
+        self.in_tier = np.zeros((self.tiers.max(initial=0) + 1, len(self.bigrams)), bool)
+        self.in_tier[self.tiers[self.holders], bigrams] = True
+        self.known = {template.license.lower(): (template.license, template.category) for template in templates}
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
         found: list[list[_Match]] = [[] for _ in range(len(texts))]
         for owner, template, places, bigrams in self._candidates(texts):
             found[owner] += self._matches(template, places, bigrams)
-        return [[self._described(match) for match in _without_overlaps(matches)] for matches in found]
+        for owner in np.flatnonzero(pc.match_substring(texts, TAG, ignore_case=True)).tolist():
+            found[owner] += self._declared(texts[owner].as_py())
+        return [[match._asdict() for match in _without_overlaps(matches)] for matches in found]
 
     def _bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the place in it and a code of each bigram whose two words the templates know."""
@@ -105,13 +130,21 @@ class _TemplateIndex:
         owners, places, codes = self._bigrams(texts)
         bigrams = places_in(self.bigrams, codes)
         owners, places, bigrams = owners[bigrams >= 0], places[bigrams >= 0], bigrams[bigrams >= 0]
-        passages = np.cumsum(is_first(owners) | (np.diff(places, prepend=0) > _LONGEST_GAP))
-
+        for tier, has_bigram in enumerate(self.in_tier):
+            own = has_bigram[bigrams]
+            yield from self._in_passages(self.tiers == tier, owners[own], places[own], bigrams[own])
+
+    def _in_passages(
+        self, wanted: np.ndarray, owners: np.ndarray, places: np.ndarray, bigrams: np.ndarray
+    ) -> Iterator[tuple[int, int, list[int], list[int]]]:
+        gaps = np.diff(places, prepend=0) - 1
+        passages = np.cumsum(is_first(owners) | (gaps > self.most_foreign[wanted].max(initial=0)))
         distinct_passages, distinct_bigrams = np.divmod(sorted_set(passages << 32 | bigrams), 2**32)
         holder_counts = np.diff(self.holder_bounds)[distinct_bigrams]
         entries = owners_of(holder_counts)
         templates = self.holders[self.holder_bounds[distinct_bigrams[entries]] + places_within(holder_counts)]
         fits = np.bincount(distinct_passages)[distinct_passages[entries]] >= self.fewest_shared[templates]
+        fits &= wanted[templates]
         pairs, entries = (distinct_passages[entries] << 32 | templates)[fits], entries[fits]
         distinct_pairs, shared = np.unique(pairs, return_counts=True)
         enough = np.isin(pairs, distinct_pairs[shared >= self.fewest_shared[distinct_pairs % 2**32]])
@@ -128,25 +161,33 @@ class _TemplateIndex:
 
         A stretch's set holds the template's bigrams in it and one more member for each other place.
         """
-        size = int(self.sizes[template])
-        longest = size * (2 - self.threshold) / self.threshold + self.repeats[template]
+        size, most_foreign = int(self.sizes[template]), int(self.most_foreign[template])
         for first in [0, *(at + 1 for at, (a, b) in enumerate(pairwise(places)) if b > a + 1)]:
             seen, best = set(), None
             for last in range(first, len(places)):
-                length = places[last] - places[first] + 1
-                if length > longest:
+                foreign = places[last] - places[first] - (last - first)
+                if foreign > most_foreign or len(seen) == size:
                     break
                 seen.add(bigrams[last])
-                both_sizes = size + len(seen) + length - (last - first + 1)
+                both_sizes = size + len(seen) + foreign
                 margin = 2 * len(seen) - self.threshold * both_sizes
-                if margin > (best.margin if best else 0):
-                    best = _Match(margin, template, 2 * len(seen) / both_sizes, places[first], places[last] + 1)
+                if margin > (best[0] if best else 0):
+                    best = margin, template, 2 * len(seen) / both_sizes, places[first], places[last] + 1
             if best:
-                yield best
-
-    def _described(self, match: _Match) -> dict:
-        template = self.templates[match.template]
-        return {"license": template.license, "category": template.category, **match._asdict()}
+                yield _Match(*best, self.templates[template].license, self.templates[template].category)
+
+    def _declared(self, text: str) -> Iterator[_Match]:
+        """The licences of a text's SPDX expressions, which no template's match can displace."""
+        words = done = 0
+        for declared in declared_licenses(text, lambda identifier: -CATEGORIES.index(self._named(identifier)[1])):
+            if declared.start >= done:
+                first = words + len(_WORD.findall(text, done, declared.start))
+                words, done = first + len(_WORD.findall(text, declared.start, declared.end)), declared.end
+                yield _Match(np.inf, 0, 1.0, first, words - 1, *self._named(declared.identifier), declared.binding)
+
+    def _named(self, identifier: str) -> tuple[str, str]:
+        name = _VERSION_RANGE.sub("", identifier)
+        return self.known.get(identifier.lower()) or self.known.get(name.lower(), (name, family_category(name)))
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from fieldobs.llm.license_templates import DEFAULT_TEMPLATES, read_templates
+from fieldobs.llm.license_templates import DEFAULT_TEMPLATES, Template, read_templates
 from fieldobs.llm.licenses import scan_licenses
 from fieldobs.llm.queries import document_licenses, read_table
 from tests.comparing import rows_of
@@ -22,6 +22,10 @@ def dice(a, b):
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def whole_text_of(name):
+    return max((template.text for template in DEFAULT_TEMPLATES if template.license == name), key=len)
+
+
 def names_in(docs, **options):
     return [[match["license"] for match in found] for found in by_id(scan_licenses(docs, **options), "licenses")]
 
@@ -59,6 +63,8 @@ def test_the_most_binding_licence_decides_and_mentions_count_for_nothing(spark):
         "All rights reserved.": "reserved",
         "All rights reserved. Released under the MIT Licence.": "permissive",
         "Code under the MIT License; pictures licensed under CC BY-NC 4.0.": "non-commercial",
+        "Licensed under CC BY-NC.": "non-commercial",
+        "Licensed under the GPL.": "copyleft",
         "She studied at MIT and lost her driving license under the bridge.": None,
     }
     assert by_id(scan_licenses(documents(spark, expected)), "license_category") == list(expected.values())
@@ -82,12 +88,53 @@ def test_notices_as_their_authors_word_them(spark):
 def test_whole_texts_are_found_without_their_heading_and_with_words_missing(spark):
     names, texts = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"], []
     for name in names:
-        words = max((template.text for template in DEFAULT_TEMPLATES if template.license == name), key=len).split()
+        words = whole_text_of(name).split()
         # The damage is made up for the test.
         texts.append(" ".join(word for at, word in enumerate(words[40:]) if at % 100))
     assert names_in(documents(spark, texts)) == [[name] for name in names]
 
 
+def test_long_insertions_lose_no_match_that_reaches_the_threshold(spark):
+    texts, expected = [], []
+    for name in ("MIT", "Apache-2.0", "CC0-1.0", "MPL-2.0", "GPL-3.0"):
+        original = words_of(whole_text_of(name).replace("https", "http"))
+        for count in (12, 20, 60, 100):
+            words = list(original)
+            # The inserted navigation is made up for the test.
+            words[len(words) // 2 : len(words) // 2] = [f"menu{number}" for number in range(count)]
+            texts.append(" ".join(["home", *words, "contact"]))
+            expected.append([(name, pytest.approx(dice(words, original)))] if dice(words, original) >= 0.9 else [])
+    found = by_id(scan_licenses(documents(spark, texts)), "licenses")
+    assert [[(match["license"], match["dice"]) for match in matches] for matches in found] == expected
+    assert expected.count([]) == 3
+
+
+def test_every_licence_of_an_expression_is_read_and_a_choice_takes_the_mildest(spark):
+    expected = {
+        "MIT AND GPL-3.0-only": ("copyleft", "MIT GPL-3.0"),
+        "GPL-2.0+ OR mit */": ("permissive", "(GPL-2.0) MIT"),
+        "MIT OR Apache-2.0 AND CC-BY-NC-4.0": ("permissive", "MIT (Apache-2.0) (CC-BY-NC-4.0)"),
+        "(MIT OR Apache-2.0) AND CC-BY-NC-4.0": ("non-commercial", "MIT (Apache-2.0) CC-BY-NC-4.0"),
+        "((GPL-2.0-or-later WITH Linux-syscall-note) and Zlib": ("copyleft", "GPL-2.0 Zlib"),
+        "EUPL-1.2)) OR LicenseRef-Own AND": ("other", "(EUPL-1.2) LicenseRef-Own"),
+        "0BSD\nAND GPL-3.0": ("permissive", "0BSD"),
+        "(" * 5000 + "ISC": ("permissive", "ISC"),
+        "\n": (None, ""),
+    }
+    scanned = scan_licenses(documents(spark, [f"é x // SPDX-License-Identifier: {text}" for text in expected]))
+    found = by_id(scanned, "licenses")
+    listed = [" ".join(m["license"] if m["binding"] else f"({m['license']})" for m in matches) for matches in found]
+    assert list(zip(by_id(scanned, "license_category"), listed)) == list(expected.values())
+    assert [(match["first_word"], match["last_word"]) for match in found[0]] == [(2, 5), (7, 10)]
+
+
+def test_of_equally_good_templates_the_earlier_one_is_named(spark):
+    templates = [Template("b", "other", "one two three"), Template("a", "other", "two three four")]
+    docs = documents(spark, ["one two three four"] * 2)
+    assert names_in(docs, templates=templates) == [["b"]] * 2
+    assert names_in(docs, templates=templates[::-1]) == [["a"]] * 2
+
+
 def test_odd_long_and_no_texts(spark):
     texts = [*ODD_TEXTS, "of the " * 200_000 + ". All rights reserved", "All rights reserved. " * 3000]
     docs = documents(spark, texts).selectExpr("*", "1 AS licenses")
