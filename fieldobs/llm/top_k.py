@@ -1,38 +1,51 @@
 """Exact top-k search by inner product, accumulated term at a time.
 
-The candidates are cut into shards and the queries into blocks, both of bounded size, and one task takes each
-combination. It inverts its shard into a posting list per dimension. Each query then scatters its weighted postings
-into a dense array of scores, from which partition selection takes the best. Spark merges the shards' results.
+The queries are cut into blocks of a measured size. One block at a time is broadcast, and the candidates are scanned
+where they lie. A task inverts a shard of its candidates into a posting list per dimension. Each query scatters its
+weighted postings into a dense array of scores, from which partition selection takes the best. The task keeps a running
+top k per query over all its shards, and only those are shuffled and merged.
 """
 
-import math
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldobs.llm.arrays import groups_of, owners_of, places_within
+from fieldobs.llm.arrays import groups_of, owners_of, places_within, slices_of
 from fieldobs.llm.vectors import is_finite
-from fieldobs.llm.workers import task_per_group
-from fieldobs.operators.ordering import top_per_group
-from fieldobs.sources.scratch import materialize
+from fieldobs.operators.joins import growing_lookup
+from fieldobs.operators.ordering import top_per_group, with_running_total
+from fieldobs.operators.scaling import spread
+from fieldobs.sources.scratch import materialize, scratch_folder, store
 from fieldobs.sources.shipping import supply_package
 
-COMPONENTS_PER_SHARD = 2**19
+# A block of queries takes eight bytes a component.
+COMPONENTS_PER_BLOCK = 2**22
+COMPONENTS_PER_SHARD = 2**20
 
-_RESULTS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
+_BEST = "query_id long, id long, score long"
 
 
 class _Postings(NamedTuple):
-    rows: np.ndarray
+    """The rows that aren't zero in a dimension. If those are many, all are listed, which spares looking them up."""
+
+    rows: np.ndarray | slice
     weights: np.ndarray
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """The integers ``floor(scale * x)``, or null unless all components are finite."""
-    return F.when(is_finite(vector), F.transform(vector, lambda component: F.floor(component.cast("double") * scale)))
+    """The integers ``floor(scale * x)``, or null unless all components are finite. Raises if one exceeds a long."""
+
+    def steps(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error("A component overflows a long"))
+
+    return F.when(is_finite(vector), F.transform(vector, steps))
 
 
 def top_k_search(
@@ -42,70 +55,118 @@ def top_k_search(
     *,
     id_column: str = "vec_id",
     vector: str = "embedding",
+    components_per_block: int = COMPONENTS_PER_BLOCK,
     components_per_shard: int = COMPONENTS_PER_SHARD,
 ) -> DataFrame:
     """For each query, the ``k`` candidates with another id whose integer vectors have the highest inner product.
 
-    Returns ``query_id``, ``rank`` from 1, the candidate's id and ``score``, which is exact if it fits in a long.
-    Ties go to the smaller id. A query gets all candidates if there are fewer, and so no row if there are none.
-    Vectors may differ in length; what one lacks counts as zero. Rows with a null id, vector or component take no
-    part, of rows that share an id only the one with the greatest vector does, and other columns are ignored.
+    Returns ``query_id``, ``rank`` from 1, the candidate's id and the exact ``score``. A score that doesn't fit in a
+    long raises an error. Ties go to the smaller id. A query gets all candidates if there are fewer, and so no row if
+    there are none. Vectors may differ in length; what one lacks counts as zero. Rows with a null id, vector or
+    component take no part, of rows that share an id only the one with the greatest vector does, and other columns
+    are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    supply_package(queries.sparkSession)
-    queries, blocks = _in_parts(queries, id_column, vector, "block", components_per_shard)
-    candidates, shards = _in_parts(candidates, id_column, vector, "shard", components_per_shard)
-    tiles = DataFrame.union(
-        queries.selectExpr("id", "vector", "true AS is_query", "block", f"explode(sequence(0, {shards - 1})) AS shard"),
-        candidates.selectExpr("id", "vector", "false", f"explode(sequence(0, {blocks - 1}))", "shard"),
-    ).selectExpr("id", "vector", "is_query", f"int(block * {shards} + shard) AS tile")
-    best_per_shard = task_per_group(tiles, "tile", blocks * shards).applyInArrow(
-        lambda tile: _search_tile(tile, k), "query_id long, id long, score long"
-    )
-    best = top_per_group(best_per_shard, ["query_id"], [F.desc("score"), "id"], k)
+    spark = queries.sparkSession
+    supply_package(spark)
+    candidates = _with_unique_ids(_usable(candidates, id_column, vector))
+    folder, written = scratch_folder(spark, "nearest"), []
+    for block in _blocks(_greatest_per_id(_usable(queries, id_column, vector)), k, components_per_block):
+        shared = spark.sparkContext.broadcast(block)
+        best_per_task = candidates.mapInArrow(partial(_scan, shared, k, components_per_shard), _BEST)
+        written.append(f"{folder}/{len(written)}")
+        top_per_group(best_per_task, ["query_id"], [F.desc("score"), "id"], k).write.parquet(written[-1])
+        shared.destroy()
+    best = spark.read.schema(f"{_BEST}, rank int").parquet(*written)
     return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-def _in_parts(rows: DataFrame, id_column: str, vector: str, part: str, components: int) -> tuple[DataFrame, int]:
-    usable = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
-    usable = materialize(
-        usable.where("id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
-        .groupBy("id")
-        .agg(F.max("vector").alias("vector"))
-    )
-    parts = math.ceil((usable.selectExpr("sum(size(vector) + 1)").first()[0] or 1) / components)
-    return usable.withColumn(part, F.expr(f"pmod(xxhash64(id), {parts})")), parts
+def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
+    typed = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
+    return typed.where("id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
+
+
+def _greatest_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
+
+
+def _with_unique_ids(rows: DataFrame) -> DataFrame:
+    """Stored once for all blocks. Only the ids are shuffled, and the vectors of those that repeat."""
+    rows = materialize(spread(rows, rows.columns))
+    repeated = growing_lookup(rows.groupBy("id").count().where("count > 1").select("id"))
+    if repeated.isEmpty():
+        return rows
+    return materialize(rows.join(repeated, "id", "left_anti").union(_greatest_per_id(rows.join(repeated, "id"))))
 
 
-def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    is_query = tile["is_query"].to_numpy()
-    queries, shard = tile.filter(is_query), tile.filter(~is_query).sort_by("id")
-    ids, index = shard["id"].to_numpy(), _inverted(shard["vector"].combine_chunks())
-    results = [_RESULTS.empty_table()]
+def _blocks(queries: DataFrame, k: int, components: int) -> Iterator[pa.Table]:
+    """Blocks that exceed so many components by at most one query. A query's running top k counts towards that."""
+    queries = materialize(queries.withColumns({"load": F.size("vector") + 3 * k, "all": F.lit(0)}))
+    blocks = -(-(queries.agg(F.sum("load")).first()[0] or 1) // components)
+    if blocks == 1:
+        yield queries.select("id", "vector").toArrow()
+        return
+    running = with_running_total(queries, "all", ["id"], "load", "total")
+    stored = store(running.selectExpr("id", "vector", f"(total - load) DIV {components} AS block"), "block")
+    for number in range(blocks):
+        yield stored.where(F.col("block") == number).select("id", "vector").toArrow()
+
+
+def _scan(block: Broadcast, k: int, components: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` of one partition of candidates for every query of a block, as rows of query, id and score."""
+    best = np.empty((3, 0), np.int64)
+    for batch in batches:
+        for part in slices_of(batch["vector"].value_lengths().to_numpy() + 1, components):
+            found = np.hstack([best, *_search_shard(block.value, batch[part].sort_by("id"), k)])
+            found = found[:, np.lexsort([found[1], ~found[2], found[0]])]
+            best = found[:, places_within(np.unique(found[0], return_counts=True)[1]) < k]
+    yield pa.record_batch(list(best), ["query_id", "id", "score"])
+
+
+def _search_shard(queries: pa.Table, shard: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
+    kind = _score_type(queries["vector"].combine_chunks(), shard["vector"])
+    ids, index = shard["id"].to_numpy(), _inverted(shard["vector"], kind)
     for query_id, vector in zip(queries["id"].to_pylist(), queries["vector"]):
-        weights, scores = vector.values.to_numpy(), np.zeros(len(ids), np.int64)
+        weights, scores = vector.values.to_numpy().astype(kind), np.zeros(len(ids), kind)
         for term in np.flatnonzero(weights).tolist():
             if postings := index.get(term):
-                np.add.at(scores, postings.rows, weights[term] * postings.weights)
-        best = _best_rows(scores, k + 1)
-        best = best[ids[best] != query_id][:k]
-        results.append(pa.table([np.full(len(best), query_id), ids[best], scores[best]], _RESULTS))
-    return pa.concat_tables(results).combine_chunks()
-
-
-def _inverted(vectors: pa.ListArray) -> dict[int, _Postings]:
-    """For each dimension, the rows that aren't zero in it."""
+                scores[postings.rows] += weights[term] * postings.weights
+        others = np.flatnonzero(ids != query_id)
+        try:
+            scores = scores[others].astype(np.int64)
+        except OverflowError:
+            raise OverflowError(f"A score of query {query_id} overflows a long; quantise more coarsely") from None
+        best = _best_rows(scores, k)
+        yield np.stack([np.full(len(best), query_id), ids[others[best]], scores[best]])
+
+
+def _score_type(queries: pa.ListArray, candidates: pa.ListArray) -> type:
+    """The narrowest integers that no sum can overflow; failing that, Python's own."""
+    reach = float(candidates.value_lengths().to_numpy().max(initial=1))
+    for vectors in (queries, candidates):
+        components = vectors.flatten().to_numpy()
+        reach *= max(float(components.max(initial=1)), -float(components.min(initial=0)))
+    return np.int32 if reach < 2**31 else np.int64 if reach < 2**62 else object
+
+
+def _inverted(vectors: pa.ListArray, kind: type) -> dict[int, _Postings]:
     lengths, weights = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     present = np.flatnonzero(weights)
-    rows, terms, weights = owners_of(lengths)[present], places_within(lengths)[present], weights[present]
-    return {term: _Postings(rows[own], weights[own]) for term, own in groups_of(terms)}
+    rows, terms, weights = owners_of(lengths)[present], places_within(lengths)[present], weights[present].astype(kind)
+    index = {}
+    for term, own in groups_of(terms):
+        if 4 * len(own) < len(vectors):
+            index[term] = _Postings(rows[own], weights[own])
+        else:
+            index[term] = _Postings(slice(None), np.zeros(len(vectors), kind))
+            index[term].weights[rows[own]] = weights[own]
+    return index
 
 
 def _best_rows(scores: np.ndarray, count: int) -> np.ndarray:
-    """The rows with the highest scores, best first and equals in order, without sorting the others."""
-    rows = np.arange(len(scores))
-    if len(scores) > count:
-        cut = np.partition(scores, -count)[-count]
-        rows = np.concatenate([np.flatnonzero(scores > cut), np.flatnonzero(scores == cut)])[:count]
-    return rows[np.lexsort([rows, ~scores[rows]])]
+    """The rows with the highest scores, of equals the first, without sorting any."""
+    if len(scores) <= count:
+        return np.arange(len(scores))
+    cut = np.partition(scores, -count)[-count]
+    return np.concatenate([np.flatnonzero(scores > cut), np.flatnonzero(scores == cut)])[:count]
