@@ -1,89 +1,97 @@
 """Binary codes for directions by iterative quantisation (Gong and Lazebnik 2011), cut up for multi-index search.
 
-A code's bits are signs along the principal axes, after a rotation that is learned to bring the vectors close to
-the corners of a cube. That balances the bits and makes them stable. The code is cut into substrings, and each
-substring is the key of one hash table (Norouzi, Punjani and Fleet 2012). Where one rotation gives too few bits for
-the tables that the wanted recall takes, further ones are learned from other random starts.
+A code's bits are signs along the principal axes, after rotations that are learned to bring the vectors close to the
+corners of a cube. That balances the bits and makes them stable. The strongest axes are damped first: they tell topics
+apart, and left as they are they would give all vectors of a topic nearly the same code.
+
+The code is cut into substrings, and each substring is the key of one hash table (Norouzi, Punjani and Fleet 2012).
+Their length and number are measured on a sample: long enough that few distant vectors collide, however they
+cluster, and numerous enough that near ones do.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from fieldobs.llm.arrays import owners_of, places_within
+from fieldobs.llm.arrays import mix, owners_of, places_within
+
+CODE_BITS = 512
+CODE_WORDS = CODE_BITS // 64
 
 _MOST_AXES = 256
-_ITERATIONS = 20
+_ITERATIONS = 12
 
-# Substrings have so many more bits than it takes to number the vectors, so that few collide by chance.
-_SPARE_BITS = 6
-_MOST_BITS = 48
+# Substrings are long enough when a vector shares its bucket with about so many distant ones.
+_BUCKET_LOAD = 64
 
-# If more tables than this would be needed, substrings are made shorter instead.
-_MOST_TABLES = 64
+# If more tables than this would be needed, substrings are made shorter instead, which costs time and no recall.
+_MOST_TABLES = 256
 
 _TRIAL_PAIRS = 2000
 
 
 @dataclass(frozen=True)
 class Coder:
-    """Codes of ``tables`` substrings of ``bits`` bits. Near vectors' codes differ in at most ``radius`` bits."""
+    """Near vectors' codes differ in at most ``radius`` bits, and agree under at least one of the tables' ``masks``."""
 
     mean: np.ndarray
     projection: np.ndarray
-    tables: int
-    bits: int
+    masks: np.ndarray
     radius: int
 
     @classmethod
-    def fit(cls, sample: pa.ListArray, population: int, threshold: float, recall: float) -> "Coder":
-        """Learn from a sample, so that pairs at the cosine ``threshold`` share a substring with chance ``recall``.
+    def fit(cls, sample: pa.ListArray, width: int, population: int, threshold: float, recall: float) -> "Coder":
+        """Learn from a sample, so that among so many vectors a pair at ``threshold`` is found with chance ``recall``.
 
         Half of the sample is learned from. The chance is measured on the other half, turned through just that angle.
         It must hold both for turns in any direction and for turns along which the sampled vectors differ.
         """
         random = np.random.default_rng(0)
-        width = int(np.bincount(sample.value_lengths().to_numpy(), minlength=1).argmax())
-        sampled = directions(sample, max(width, 2)) if len(sample) else np.eye(2)
-        vectors, held_out = sampled[: (len(sampled) + 1) // 2], sampled[len(sampled) // 2 :]
+        sampled = directions(sample, max(width, 2))
         # A few imagined vectors in all directions keep a tiny or lopsided sample from centring on itself.
-        mean = vectors.sum(axis=0) / (1.25 * len(vectors) + 8)
-        centred = vectors - mean
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MOST_AXES:]
+        imagined = _units(random.standard_normal((2, 8, sampled.shape[1])))
+        vectors, held_out = (np.vstack(parts) for parts in zip((sampled[::2], sampled[1::2]), imagined))
+        mean = vectors.mean(axis=0)
+        projection = _projection(vectors - mean, threshold, random)
+
         origins = held_out[random.integers(len(held_out), size=_TRIAL_PAIRS)]
         anywhere = random.standard_normal(origins.shape)
         # The trace of noise gives a direction to the difference of two equal vectors.
         differences = np.subtract(*held_out[random.integers(len(held_out), size=(2, _TRIAL_PAIRS))]) + 1e-9 * anywhere
-        trial = np.stack([origins, *(_turned(origins, aside, threshold) for aside in (anywhere, differences))]) - mean
-
-        projection = np.empty((len(mean), 0))
-        tables, bits = 1, min(math.ceil(math.log2(population + 1)) + _SPARE_BITS, _MOST_BITS)
-        while True:
-            while projection.shape[1] < tables * bits:
-                projection = np.hstack([projection, axes @ _rotation(centred @ axes, random)])
-            signs = trial @ projection[:, : tables * bits] > 0
-            differing = signs[1:] != signs[0]
-            missed = differing.reshape(2, _TRIAL_PAIRS, tables, bits).any(axis=3).all(axis=2)
-            if 1 - missed.mean(axis=1).max() >= recall or bits == 0:
-                distances = differing.sum(axis=2)
-                radius = math.ceil(distances.max() + 3 * distances.std(axis=1).max())
-                return cls(mean, projection[:, : tables * bits], tables, bits, radius)
-            tables, bits = (tables + 1, bits) if tables < _MOST_TABLES else (tables, bits - 1)
-
-    def substrings(self, vectors: pa.ListArray) -> np.ndarray:
-        """A row per vector and a column per table."""
-        signs = (directions(vectors, len(self.mean)) - self.mean) @ self.projection > 0
-        return signs.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
+        trial = np.stack([origins, *(_turned(origins, aside, threshold) for aside in (anywhere, differences))])
+        codes = _packed((trial - mean) @ projection > 0)
+        differing = codes[1:] ^ codes[0]
+        distances = np.bitwise_count(differing).sum(axis=2)
+        radius = math.ceil(distances.max() + distances.std(axis=1).max())
+
+        bits = _bits_for(_packed((held_out - mean) @ projection > 0), radius, population)
+        return cls(mean, projection, _masks_for(differing, bits, recall, random), radius)
+
+    def codes(self, vectors: pa.ListArray) -> np.ndarray:
+        """A row of ``CODE_WORDS`` words per vector."""
+        return _packed((directions(vectors, len(self.mean)) - self.mean) @ self.projection > 0)
+
+    def keys(self, codes: np.ndarray) -> np.ndarray:
+        """A row per table: a hash of the table and of each code's substring for it."""
+        return np.stack([mix((codes & mask) + mix(mask + np.uint64(1))).sum(axis=1) for mask in self.masks])
+
+
+def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    distances = np.zeros((len(left), len(right)), np.int16)
+    for a, b in zip(np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)):
+        distances += np.bitwise_count(a[:, None] ^ b)
+    return distances
 
 
 def directions(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Unit vectors of the given width. Shorter vectors are padded, and longer ones are folded onto themselves."""
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy().astype(np.float64)
     cells = owners_of(lengths) * width + places_within(lengths) % width
-    folded = rescaled(np.bincount(cells, values, len(vectors) * width).reshape(-1, width))
-    return folded / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), np.finfo(float).tiny)
+    return _units(rescaled(np.bincount(cells, values, len(vectors) * width).reshape(-1, width)))
 
 
 def rescaled(rows: np.ndarray) -> np.ndarray:
@@ -91,6 +99,26 @@ def rescaled(rows: np.ndarray) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
+def _units(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), np.finfo(float).tiny)
+
+
+def _packed(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=-1).view(np.uint64)
+
+
+def _projection(centred: np.ndarray, threshold: float, random: np.random.Generator) -> np.ndarray:
+    """A column per bit. Axes are damped down to the variance that the weakest tenth of all variance lies below.
+
+    They are never damped below what a turn to the threshold adds to each, as that would only magnify such turns.
+    """
+    variances, axes = (part[..., -_MOST_AXES:] for part in np.linalg.eigh(centred.T @ centred / len(centred)))
+    weak = variances[np.searchsorted(np.cumsum(variances), 0.1 * variances.sum())]
+    axes = axes / np.sqrt(np.maximum(variances, max(weak, (1 - threshold**2) / len(axes))))
+    rotations = [_rotation(centred @ axes, random) for _ in range(math.ceil(CODE_BITS / len(variances)))]
+    return axes @ np.hstack(rotations)[:, :CODE_BITS]
+
+
 def _rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Alternate between the points' nearest corners and the rotation that brings them closest to those."""
     rotation = np.linalg.qr(random.standard_normal((points.shape[1],) * 2)).Q
@@ -103,4 +131,31 @@ def _rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
 
 def _turned(units: np.ndarray, aside: np.ndarray, cosine: float) -> np.ndarray:
     aside = aside - units * (aside * units).sum(axis=1, keepdims=True)
-    return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * _units(aside)
+
+
+def _bits_for(codes: np.ndarray, radius: int, population: int) -> int:
+    """The shortest substring that keeps buckets to their load, going by how far apart distant sampled codes are."""
+    shares = np.bincount(hamming_distances(codes, codes).ravel(), minlength=CODE_BITS + 1) / len(codes) ** 2
+    agreement = 1 - np.arange(CODE_BITS + 1) / CODE_BITS
+    loads = (population * (shares * agreement**bits)[radius + 1 :].sum() for bits in range(1, CODE_BITS))
+    return next((bits for bits, load in enumerate(loads, 1) if load <= _BUCKET_LOAD), CODE_BITS)
+
+
+def _masks_for(differing: np.ndarray, bits: int, recall: float, random: np.random.Generator) -> np.ndarray:
+    """The fewest masks under which enough trial pairs agree. In the last resort, one table holds a single bucket."""
+    for length in range(bits, 0, -1):
+        masks, met = [], np.zeros(differing.shape[:2], bool)
+        for mask in islice(_substrings(length, random), _MOST_TABLES):
+            masks.append(mask)
+            met |= ~(differing & mask).any(axis=2)
+            if met.mean(axis=1).min() >= recall:
+                return np.array(masks)
+    return np.zeros((1, CODE_WORDS), np.uint64)
+
+
+def _substrings(bits: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Masks that cut the code into disjoint substrings, and then again and again in other orders of its bits."""
+    while True:
+        numbers = random.permutation(CODE_BITS) // bits
+        yield from _packed(numbers == np.arange(CODE_BITS // bits)[:, None])

@@ -1,7 +1,11 @@
-"""Near-duplicate embeddings: binary codes find candidates in Hamming tables, and the vectors themselves decide."""
+"""Near-duplicate embeddings: binary codes find candidates in Hamming tables, and the vectors themselves decide.
+
+Only codes travel until it is known which of them are near another. Vectors are fetched for those survivors alone,
+so a table without near duplicates moves next to none, however it clusters by topic.
+"""
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +13,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs.llm import linking
-from fieldobs.llm.arrays import lists_of, slices_of
-from fieldobs.llm.binary_codes import Coder, rescaled
+from fieldobs.llm.arrays import groups_of, lists_of, mix, places_in, slices_of
+from fieldobs.llm.binary_codes import CODE_WORDS, Coder, rescaled
+from fieldobs.llm.hamming_tables import SAMPLED_ONE_IN, near_groups
 from fieldobs.llm.vectors import is_finite
 from fieldobs.operators.joins import growing_lookup
 from fieldobs.operators.scaling import evaluated_once
-from fieldobs.sources.scratch import materialize
+from fieldobs.sources.scratch import materialize, materialize_and_release
 from fieldobs.sources.shipping import supply_package
 
-_CODED_AT_ONCE = 2048
+_CODED_AT_ONCE = 1024
+
+# So many of the commonest lengths of vector get codes of their own. All others share one kind, at a common width.
+_OWN_LENGTHS, _COMMON_WIDTH = 4, 128
+
+
+@dataclass(frozen=True)
+class _Codebook:
+    """A coder for each of the sorted ``lengths``, and after them one for any other length that the table has."""
+
+    lengths: np.ndarray
+    coders: list[Coder]
+
+    def codes(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in _in_slices(batches):
+            codes = np.empty((len(vectors), CODE_WORDS), np.uint64)
+            for coder, own in self._by_coder(vectors.value_lengths()):
+                codes[own] = coder.codes(vectors.take(own))
+            yield lists_of(codes.view(np.int64).ravel(), np.full(len(codes), CODE_WORDS))
+
+    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in _in_slices(batches):
+            codes = items["code"].flatten().to_numpy().view(np.uint64).reshape(-1, CODE_WORDS)
+            for coder, own in self._by_coder(items["length"]):
+                buckets = mix(coder.keys(codes[own]) + items["scope"].to_numpy().view(np.uint64)[own]).ravel()
+                repeated = items.select(["id", "code"]).take(np.tile(own, len(coder.masks)))
+                more = [buckets.view(np.int64), np.full(len(buckets), coder.radius, np.int32)]
+                yield pa.record_batch([*repeated.columns, *more], ["id", "code", "bucket", "radius"])
+
+    def _by_coder(self, lengths: pa.Array) -> Iterator[tuple[Coder, np.ndarray]]:
+        return ((self.coders[at], own) for at, own in groups_of(places_in(self.lengths, lengths.to_numpy())))
 
 
 def link_near_duplicates(
@@ -29,66 +64,57 @@ def link_near_duplicates(
     within: str | None = None,
     recall: float = 0.99,
     sample_size: int = 4096,
+    codes_per_part: int = 1024,
     classes_per_block: int = 256,
 ) -> DataFrame:
     """Link vectors of equal length, and equal in the column ``within``, whose cosine is at least ``threshold``.
 
     Returns one row per integer id: the id, ``n_links``, ``component_id`` (the least id reachable by links) and
     ``kept``, true for that least id. No pair below the threshold is linked, and copies always are. A pair just at
-    the threshold is found with a chance of about ``recall``, and closer ones more surely. The codes are learned
-    from at most ``sample_size`` vectors, and every vector is indexed.
+    the threshold is found with a chance of about ``recall``, and closer ones more surely. Codes are learned from at
+    most ``sample_size`` vectors of a length, and every vector is indexed.
 
     A vector that is null or zero, has a null or non-finite component, or has null in ``within`` links with nothing.
-    Of rows that share an id one stands for all. Rows without an id are left out, and other columns are ignored.
+    Of rows that share an id one stands for all. Rows without an id are left out, other columns are ignored, and an
+    empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1")
     supply_package(vectors.sparkSession)
     rows = _fingerprinted(vectors, id_column, vector, within)
     usable = rows.where("fingerprint IS NOT NULL")
-    sample = usable.orderBy(F.xxhash64("id"), "fingerprint").limit(sample_size).dropDuplicates(["fingerprint"])
-    scopes = usable.groupBy("scope").agg(F.approx_count_distinct("fingerprint").alias("vectors"))
-    coder = Coder.fit(
-        sample.toArrow().sort_by("fingerprint")["vector"].combine_chunks(),
-        scopes.agg(F.max("vectors")).first()[0] or 0,
-        threshold,
-        recall,
-    )
+    codebook = vectors.sparkSession.sparkContext.broadcast(_fitted(usable, threshold, recall, sample_size))
 
     @F.arrow_udf("array<long>")
-    def substrings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices_of(np.ones(len(batch), int), _CODED_AT_ONCE):
-                codes = coder.substrings(batch[part])
-                yield lists_of(codes.ravel(), np.full(len(codes), coder.tables))
+    def code_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return codebook.value.codes(batches)
+
+    def entries_of(classes: DataFrame) -> DataFrame:
+        return classes.select("id", "code", "length", F.xxhash64("scope").alias("scope")).mapInArrow(
+            lambda batches: codebook.value.entries(batches), "id long, code array<long>, bucket long, radius int"
+        )
 
-    # Only codes travel until the candidates are known.
     items = materialize(
-        usable.select("id", "fingerprint", "scope", substrings("vector").alias("code"))
+        usable.select("id", "fingerprint", "scope", "length", code_of("vector").alias("code"))
         .unionByName(rows.select("id"), allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.max(F.struct("fingerprint", "scope", "code")).alias("one"))
+        .agg(F.max(F.struct("fingerprint", "scope", "length", "code")).alias("one"))
         .select("id", "one.*")
     )
-    classes = linking.into_classes(items, "scope", "code").withColumn("cohesive", F.lit(True))
-    candidates = classes.selectExpr(
-        "id",
-        "explode(transform(code, (substring, table) -> xxhash64(scope, table, substring))) AS key",
-        "0 AS size",
-        "0 AS largest_partner",
-        f"1 / {classes_per_block} AS load",
-    )
-    rerank = partial(_reranked, radius=coder.radius, threshold=threshold)
+    classes = linking.into_classes(items, "scope", "length", "code").withColumn("cohesive", F.lit(True))
+    sampled = classes.where(f"pmod(xxhash64(id), {SAMPLED_ONE_IN}) = 0")
+    survivors = materialize_and_release(near_groups(entries_of(classes), entries_of(sampled), codes_per_part))
 
     def compare(placed: DataFrame, tiles: DataFrame) -> DataFrame:
-        wanted = growing_lookup(classes.join(placed, "id").drop("scope", "cohesive"))
-        members = usable.join(wanted, ["id", "fingerprint"]).dropDuplicates(["id"]).drop("fingerprint")
-        return linking.with_both_blocks(tiles, members.withColumn("part", F.lit(0))).mapInArrow(
-            lambda batches: map(linking.findings_of, map(rerank, batches)), linking.FINDINGS
+        wanted = growing_lookup(classes.select("id", "fingerprint", "members").join(placed, "id"))
+        members = usable.join(wanted, ["id", "fingerprint"]).dropDuplicates(["id"])
+        blocks = members.selectExpr("id", "members", "scope", "vector", "block", "0 AS part")
+        return linking.with_both_blocks(tiles, blocks).mapInArrow(
+            lambda batches: (linking.findings_of(_reranked(batch, threshold)) for batch in batches), linking.FINDINGS
         )
 
-    findings = linking.all_links(candidates, compare)
-    linked = linking.with_links(items.select("id", "fingerprint"), classes, findings)
+    candidates = survivors.selectExpr("*", "0 AS size", "0 AS largest_partner", f"1 / {classes_per_block} AS load")
+    linked = linking.with_links(items.select("id", "fingerprint"), classes, linking.all_links(candidates, compare))
     return linked.select(F.col("id").alias(id_column), "n_links", "component_id", F.expr("id = component_id AS kept"))
 
 
@@ -98,28 +124,48 @@ def _fingerprinted(vectors: DataFrame, id_column: str, vector: str, within: str
     rows = vectors.select(F.col(id_column).cast("long"), scope, vector).toDF("id", "scope", "vector")
     usable = is_finite(F.col("vector")) & F.expr("scope IS NOT NULL AND exists(vector, component -> component <> 0)")
     fingerprint = F.when(usable, F.expr("concat_ws(':', xxhash64(1, scope, vector), xxhash64(2, scope, vector))"))
-    return evaluated_once(rows.where("id IS NOT NULL"), fingerprint=fingerprint)
+    return evaluated_once(rows.where("id IS NOT NULL"), fingerprint=fingerprint, length=F.size("vector"))
+
+
+def _fitted(usable: DataFrame, threshold: float, recall: float, sample_size: int) -> _Codebook:
+    commonest = (
+        usable.groupBy("length", "scope")
+        .agg(F.approx_count_distinct("fingerprint").alias("vectors"))
+        .groupBy("length")
+        .agg(F.max("vectors").alias("population"))
+        .orderBy(F.desc("population"), "length")
+        .take(_OWN_LENGTHS + 1)
+    )
+
+    def fit(rows: DataFrame, width: int, population: int) -> Coder:
+        sample = rows.orderBy(F.xxhash64("id"), "fingerprint").limit(sample_size).dropDuplicates(["fingerprint"])
+        drawn = sample.toArrow().sort_by("fingerprint")["vector"].combine_chunks()
+        return Coder.fit(drawn, width, population, threshold, recall)
+
+    own, rarer = sorted(commonest[:_OWN_LENGTHS]), commonest[_OWN_LENGTHS:]
+    lengths = [length for length, _ in own]
+    coders = [fit(usable.where(F.col("length") == length), length, population) for length, population in own]
+    coders += [fit(usable.where(~F.col("length").isin(lengths)), _COMMON_WIDTH, population) for _, population in rarer]
+    return _Codebook(np.array(lengths, np.int64), coders)
+
+
+def _in_slices(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices_of(np.ones(len(batch), int), _CODED_AT_ONCE))
 
 
-def _reranked(
-    tiles: pa.RecordBatch, radius: int, threshold: float
-) -> Iterator[tuple[linking.Roster, linking.Roster, np.ndarray]]:
-    """Pairs whose whole codes are within the Hamming radius are linked if their cosine says so."""
+def _reranked(tiles: pa.RecordBatch, threshold: float) -> Iterator[tuple[linking.Roster, linking.Roster, np.ndarray]]:
+    """Pairs of one scope are linked if their cosine says so."""
     for left, right in zip(_blocks(tiles["left"]), _blocks(tiles["right"])):
-        distances = sum(np.bitwise_count(a[:, None] ^ b).astype(np.int16) for a, b in zip(left.codes.T, right.codes.T))
-        near = (distances <= radius) & (left.scopes[:, None] == right.scopes)
-        if near.any():
-            a, b = (block.matrix(max(left.lengths.max(), right.lengths.max())) for block in (left, right))
-            cosines = a @ b.T / np.sqrt((a * a).sum(axis=1)[:, None] * (b * b).sum(axis=1))
-            yield left.roster, right.roster, near & (cosines >= threshold)
+        a, b = (block.matrix(max(left.lengths.max(), right.lengths.max())) for block in (left, right))
+        cosines = a @ b.T / np.sqrt((a * a).sum(axis=1)[:, None] * (b * b).sum(axis=1))
+        scopes = pa.concat_arrays([left.scopes, right.scopes]).dictionary_encode().indices.to_numpy()
+        yield left.roster, right.roster, (scopes[: len(a), None] == scopes[len(a) :]) & (cosines >= threshold)
 
 
 class _Block:
     def __init__(self, entries: pa.StructArray) -> None:
         self.roster = linking.Roster(entries.field("id").to_numpy(), entries.field("members").to_numpy())
-        self.scopes = entries.field("scope").to_numpy(zero_copy_only=False)
-        self.codes = entries.field("code").flatten().to_numpy().reshape(len(entries), -1)
-        self.vectors = entries.field("vector")
+        self.scopes, self.vectors = entries.field("scope"), entries.field("vector")
         self.lengths = self.vectors.value_lengths().to_numpy()
 
     def matrix(self, width: int) -> np.ndarray:

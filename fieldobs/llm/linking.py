@@ -110,12 +110,23 @@ def findings_of(tiles: Iterable[tuple[Roster, Roster, np.ndarray]]) -> pa.Record
         same_block = left.ids[0] == right.ids[0]
         if same_block:
             np.fill_diagonal(linked, True)
-        left_leaders, right_leaders = _leaders(left.ids, right.ids, linked)
+        left_leaders, right_leaders = leaders(left.ids, right.ids, linked)
         found.append(np.stack([left.ids, linked @ right.members - same_block * left.members, left_leaders]))
         if not same_block:
             found.append(np.stack([right.ids, left.members @ linked, right_leaders]))
-    ids, links, leaders = np.concatenate(found, axis=1)
-    return pa.record_batch({"id": ids, "links": links, "leader": leaders}).filter(links > 0)
+    ids, links, led_by = np.concatenate(found, axis=1)
+    return pa.record_batch({"id": ids, "links": links, "leader": led_by}).filter(links > 0)
+
+
+def leaders(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least id that each row and each column of a tile can reach inside it."""
+    none = np.iinfo(np.int64).max
+    while True:
+        right = np.minimum(right, np.where(linked, left[:, None], none).min(axis=0))
+        lowered = np.minimum(left, np.where(linked, right, none).min(axis=1))
+        if (lowered == left).all():
+            return left, right
+        left = lowered
 
 
 def with_links(items: DataFrame, classes: DataFrame, findings: DataFrame) -> DataFrame:
@@ -189,14 +200,3 @@ def _groups(findings: DataFrame) -> DataFrame:
     nodes = connected_components(findings.where("id <> leader").selectExpr("id AS a", "leader AS b").distinct())
     least = nodes.groupBy("component").agg(F.min("node").alias("least"))
     return join_lookup(nodes, least, "component").selectExpr("node AS id", "least")
-
-
-def _leaders(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least id that each row and each column of a tile can reach inside it."""
-    none = np.iinfo(np.int64).max
-    while True:
-        right = np.minimum(right, np.where(linked, left[:, None], none).min(axis=0))
-        lowered = np.minimum(left, np.where(linked, right, none).min(axis=1))
-        if (lowered == left).all():
-            return left, right
-        left = lowered

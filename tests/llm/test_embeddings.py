@@ -1,20 +1,24 @@
 """Near-duplicate embeddings and top-k search against comparisons of all pairs."""
 
 import math
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from fieldobs.llm.binary_codes import Coder
+from fieldobs.llm import linking
+from fieldobs.llm.binary_codes import CODE_WORDS, Coder, hamming_distances
 from fieldobs.llm.embedding_dedup import link_near_duplicates
+from fieldobs.llm.hamming_tables import near_groups
 from fieldobs.llm.queries import nearest_embeddings
 from fieldobs.llm.queries_sql import NEAREST_EMBEDDINGS
 from fieldobs.llm.top_k import quantized, top_k_search
 from fieldobs.llm.workers import small_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.llm.corpora import least_reachable
+from tests.llm.corpora import least_reachable, plan_of
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
 
@@ -29,6 +33,17 @@ def at_cosine(random, origins, cosines):
     return cosines[:, None] * origins + np.sqrt(1 - cosines[:, None] ** 2) * aside
 
 
+def clustered(random, count, topics, length=64):
+    """Unit vectors around a few centres. Those of one topic have a cosine of about 0.75."""
+    centres = units(random.standard_normal((topics, length)))
+    return at_cosine(random, centres[random.integers(topics, size=count)], random.uniform(0.85, 0.89, count))
+
+
+def recall_of(coder, origins, partners):
+    a, b = coder.codes(origins), coder.codes(partners)
+    return ((coder.keys(a) == coder.keys(b)).any(axis=0) & (np.bitwise_count(a ^ b).sum(axis=1) <= coder.radius)).mean()
+
+
 def linked(spark, vectors, labels, **options):
     rows = list(zip(range(len(vectors)), vectors, labels))
     table = small_table(spark, rows, COLUMNS).selectExpr("*", "0 AS id", "0 AS kept")
@@ -54,7 +69,7 @@ def test_a_crowd_in_many_blocks_is_counted_once(spark):
     is_link = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(210, dtype=bool)
     groups = least_reachable(range(210), np.argwhere(is_link).tolist())
     expected = [(each, is_link[each].sum(), groups[each], groups[each] == each) for each in range(210)]
-    assert linked(spark, vectors.tolist(), labels.astype(int).tolist(), classes_per_block=8) == expected
+    assert linked(spark, vectors.tolist(), labels.astype(int).tolist(), classes_per_block=8, codes_per_part=16) == expected
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -68,8 +83,8 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_codes_of_lopsided_vectors_are_balanced():
     vectors = pa.array((np.random.default_rng(3).standard_normal((2000, 32)) * np.linspace(0.2, 3, 32) + 1).tolist())
-    coder = Coder.fit(vectors, population=10**6, threshold=0.98, recall=0.95)
-    ones = (coder.substrings(vectors)[:, :, None] >> np.arange(coder.bits) & 1).mean(axis=0)
+    coder = Coder.fit(vectors, 32, population=10**6, threshold=0.98, recall=0.95)
+    ones = np.unpackbits(coder.codes(vectors).view(np.uint8), axis=1).mean(axis=0)
     assert np.abs(ones - 0.5).mean() < 0.06
 
 
@@ -78,13 +93,65 @@ def test_recall_of_wide_vectors_that_differ_along_their_main_axes():
     sample, origins = units(random.standard_normal((8000, 256))).reshape(2, 4000, 256)
     partners = at_cosine(random, origins, np.full(4000, 0.98))
     sample, *pairs = (pa.array(list(np.pad(rows, ((0, 0), (0, 768))))) for rows in (sample, origins, partners))
-    coder = Coder.fit(sample, population=10**6, threshold=0.98, recall=0.99)
-    a, b = map(coder.substrings, pairs)
-    recall = ((a == b).any(axis=1) & (np.bitwise_count(a ^ b).sum(axis=1) <= coder.radius)).mean()
-    assert recall >= 0.98
-
-
-def test_top_k_across_shards_with_ties_and_ragged_vectors(spark):
+    coder = Coder.fit(sample, 1024, population=10**6, threshold=0.98, recall=0.99)
+    assert recall_of(coder, *pairs) >= 0.98
+
+
+@pytest.mark.parametrize("topics", [1, 10, 100])
+def test_buckets_stay_small_as_clustered_vectors_multiply(topics):
+    random = np.random.default_rng(6)
+    vectors = clustered(random, 80_000, topics)
+    origins = vectors[-3000:]
+    pairs = [pa.array(list(rows)) for rows in (origins, at_cosine(random, origins, np.full(3000, 0.98)))]
+    for count in (20_000, 80_000):
+        coder = Coder.fit(pa.array(list(vectors[:4096])), 64, count, threshold=0.98, recall=0.99)
+        sizes = np.unique(coder.keys(coder.codes(pa.array(list(vectors[:count])))), return_counts=True)[1]
+        assert (sizes * sizes).sum() / sizes.sum() < 100
+        assert recall_of(coder, *pairs) >= 0.97
+
+
+def test_only_vectors_with_a_near_code_are_fetched(spark, monkeypatch):
+    fetched, find = [], linking.all_links
+    monkeypatch.setattr(linking, "all_links", lambda *given: fetched.append(given[0]) or find(*given))
+    random = np.random.default_rng(7)
+    vectors = clustered(random, 20_000, 10)
+    vectors = np.vstack([vectors, at_cosine(random, vectors[:300], np.full(300, 0.9801))])
+    assert 0.97 * 600 <= sum(row[1] for row in linked(spark, vectors.tolist(), [0] * len(vectors))) <= 600
+    assert fetched[0].select("id").distinct().count() < 700
+
+
+def test_recall_in_a_table_of_many_lengths(spark):
+    random, lengths, vectors = np.random.default_rng(8), [24, 48, 64, 96, 200, 300], []
+    for length in lengths:
+        origins = clustered(random, 700 - length, 10, length)
+        vectors += [*origins.tolist(), *at_cosine(random, origins, np.full(len(origins), 0.9801)).tolist()]
+    has_link = np.array([row[1] > 0 for row in linked(spark, vectors, [0] * len(vectors))])
+    assert all(has_link[np.array(list(map(len, vectors))) == length].mean() >= 0.97 for length in lengths)
+
+
+def test_near_codes_share_a_key_however_a_bucket_is_split(spark):
+    random = np.random.default_rng(9)
+    origins = random.integers(2**62, size=(60, CODE_WORDS))
+    codes = origins[np.append(np.zeros(150, int), random.integers(60, size=100))]
+    codes[:, 0] ^= random.integers(2**10, size=len(codes))
+    rows = [(7, number, code, 4) for number, code in enumerate(codes.tolist())]
+    entries = small_table(spark, rows, "bucket long, id long, code array<long>, radius int")
+    keys = defaultdict(set)
+    for number, key in rows_of(near_groups(entries, entries.where("id % 32 = 0"), codes_per_part=40)):
+        keys[number].add(key)
+    near = (hamming_distances(*[codes.view(np.uint64)] * 2) <= 4) & ~np.eye(len(codes), dtype=bool)
+    assert set(keys) == set(np.flatnonzero(near.any(axis=1)))
+    assert all(keys[a] & keys[b] for a, b in np.argwhere(near))
+
+
+def test_top_k_across_blocks_and_shards_with_ties_and_ragged_vectors(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *given, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
     random = np.random.default_rng(4)
     vectors = {number - 5: random.integers(-2, 3, random.integers(0, 7)).tolist() for number in range(150)}
     rows = [*vectors.items(), (3, vectors[3]), (None, [9]), (200, None), (201, [9, None])]
@@ -93,7 +160,22 @@ def test_top_k_across_shards_with_ties_and_ragged_vectors(spark):
     for query, weights in vectors.items():
         scores = [(-sum(map(math.prod, zip(weights, vectors[other]))), other) for other in vectors if other != query]
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:4], 1)]
-    assert rows_of(top_k_search(table, table, 4, components_per_shard=200)) == expected
+    assert rows_of(top_k_search(table, table, 4, components_per_block=800, components_per_shard=60)) == expected
+    scans = [plan.partition("MapInArrow")[2] for plan in plans if "MapInArrow" in plan]
+    assert len(scans) == 3 and not any("Exchange" in scan for scan in scans)
+
+
+def test_huge_scores_are_exact_or_refused(spark):
+    def nearest(a, b):
+        table = small_table(spark, [(0, a), (1, b)], "vec_id long, embedding array<long>")
+        return rows_of(top_k_search(table.where("vec_id = 0"), table, 1), "score")
+
+    assert nearest([2**16, 1], [2**16, 1]) == [(2**32 + 1,)]
+    assert nearest([2**40, 2**40, 2**63 - 1], [2**40, -(2**40), 1]) == [(2**63 - 1,)]
+    with pytest.raises(Exception, match="query 0 overflows"):
+        nearest([5_120_000_000], [5_120_000_000])
+    with pytest.raises(Exception, match="component overflows"):
+        spark.range(1).select(quantized(F.array(F.col("id") + 1e30), 256)).collect()
 
 
 def test_fewer_candidates_than_k_and_non_finite_ones(spark):
