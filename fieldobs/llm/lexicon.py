@@ -2,7 +2,8 @@
 
 The terms form a trie, which is intersected with a Levenshtein automaton: a state is the set of trie nodes that
 the characters read so far may have reached, each with its fewest edits (Schulz and Mihov 2002). States are made
-when a word first needs them, and from then on a character costs one table lookup.
+when a word first needs them, and from then on a character costs one table lookup. Reading a digit or a sign as a
+letter that it looks like is no edit.
 """
 
 import sys
@@ -17,6 +18,9 @@ STEM_MARK = "*"
 
 NO_MATCH = -1
 
+# Digits and signs, with the letters that they are commonly written for.
+LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
+
 _DEAD, _START = 0, 1
 _UNKNOWN = -1
 
@@ -33,10 +37,12 @@ def allowed_edits(term: str) -> int:
 class LexiconMatcher:
     def __init__(self, terms: Sequence[str]) -> None:
         self._terms = list(terms)
-        alphabet = sorted(set("".join(terms)))
+        alphabet = sorted({*"".join(terms), *LOOK_ALIKES})
         self._symbols = len(alphabet) + 1
         self._symbol_of = np.zeros(sys.maxunicode + 1, np.int32)
         self._symbol_of[list(map(ord, alphabet))] = np.arange(1, self._symbols)
+        readings = ["", *(character + LOOK_ALIKES.get(character, "") for character in alphabet)]
+        self._read_as = [{int(self._symbol_of[ord(character)]) for character in each} for each in readings]
 
         self._children: list[dict[int, int]] = [{}]
         self._budgets = [0]
@@ -98,15 +104,16 @@ class LexiconMatcher:
         return self._table[cells]
 
     def _following(self, state: int, symbol: int) -> int:
-        reached = []
+        reached, free = [], self._read_as[symbol]
         for node, edits in self._states[state].items():
+            children = self._children[node]
             reached.append((node, edits + 1))
             if node in self._ending_after:
                 reached.append((self._ending_after[node], edits))
             if edits < self._budgets[node]:
-                reached += [(child, edits + (label != symbol)) for label, child in self._children[node].items()]
-            elif symbol in self._children[node]:
-                reached.append((self._children[node][symbol], edits))
+                reached += [(child, edits + (label not in free)) for label, child in children.items()]
+            else:
+                reached += [(children[label], edits) for label in free if label in children]
         return self._state_of(reached)
 
     def _state_of(self, reached: list[tuple[int, int]]) -> int:

@@ -1,13 +1,14 @@
-"""Toxicity scores from a lexicon that tolerates misspellings and weighs each hit by its context.
+"""Toxicity scores from a lexicon that tolerates misspellings and weighs each sighting by its context.
 
-The lexicon, the weight of each term when spelled exactly and when misspelled, and the curve from evidence to
-probability are all learned from labelled texts. Around each hit a window decides whether the term is merely
-quoted or mentioned, or aimed at someone.
+The lexicon, the weights of its terms and the curve from evidence to probability are learned from labelled texts.
+A word that is merely near a term counts only with support from its context, and never if it belongs to the
+**background vocabulary**: the words of a dictionary, and those that the corpus commonly uses in innocence. A text is
+as toxic as its worst window, so harmless text around abuse neither hides it nor adds up to any.
 """
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -16,75 +17,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldobs.llm.arrays import Spans, letters_and_digits, owners_of
-from fieldobs.llm.jaccard import jaccard_join
+from fieldobs.llm.arrays import Spans
 from fieldobs.llm.lexicon import NO_MATCH, STEM_MARK, LexiconMatcher
-from fieldobs.llm.workers import prepare_for_texts, text_slices, unused_name, whole_text, with_text_columns
+from fieldobs.llm.shingles import shingle_sets
+from fieldobs.llm.sightings import Reading, Sightings
+from fieldobs.llm.workers import (
+    prepare_for_texts,
+    read_tokenizer_file,
+    text_slices,
+    unused_name,
+    whole_text,
+    with_text_columns,
+)
 from fieldobs.sources.scratch import materialize
 
-# What a hit counts for when it is quoted or talked about, and when it is aimed at someone.
-QUOTED = 0.02
-AIMED = 1.5
-
-_WINDOW_CHARACTERS = 60
-_OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(\[:])["'](?!\W)|[“„«‘])(?:[^"'“”„«»‘’\n]|(?<=\w)['’](?=\w))*\Z""")
-_CLOSE_QUOTE = re.compile(r"""[^"“”„«»\n]*?(?:(?<!\s)["'’](?!\w)|[”“»])""")
-_MENTION = re.compile(r"\b(?:the (?:word|term|slur|insult)s?|das wort|le mot|la palabra|was called an?)\W+\Z")
-_ADDRESS = re.compile(r"\b(?:you|your|yourself|bist|dich|vous|eres|usted)\b(?:\W+\w+){0,3}\W*\Z")
-
-# Inside a word, these stand in for a letter.
-_DISGUISES = [ord(sign) for sign in "*@$!"]
-
 _STEM_LENGTHS = range(3, 9)
 
-# Abuse repeats itself, so learning counts a term more than once per example, but not more often than this.
-_MOST_USES = 3
-
-# A term, or its misspellings, must multiply the odds of toxicity by so much to count at all.
+# A term, or its doubtful sightings, must multiply the odds of toxicity by so much to count at all.
 _LEAST_ODDS_RATIO = 4
 
-# Texts are near copies from this Jaccard similarity on, over shingles of so many words. That is looser than in
-# deduplication, as copies that count apart make every rare word of their text look significant.
-_COPY_SIMILARITY, _COPY_WORDS = 0.5, 5
+# An example's signature is its least so many shingles of so many words. Its crowd is the number of examples that hold
+# the shingle at this quantile, so texts count as near copies once they share some three eighths of their shingles.
+_SIGNATURE_SHINGLES, _SIGNATURE_WORDS, _CROWD_QUANTILE = 32, 5, 0.65
 
-# Shares of an example are multiples of one over this, so that they add up to the same in any order.
-_SHARE_STEPS = 2**24
+# Shares of an example and counts of uses are multiples of one over these, so that they add up alike in any order.
+_SHARE_STEPS, _USE_STEPS = 2**24, 2**8
 
-# The toxic and the clean uses that each kind of match is credited with before any is seen.
-_PRIOR_TOXIC, _PRIOR_CLEAN = 1.8, 0.2
+# A word is common in the corpus from so many innocent uses on, if they are this share of all sightings of its term.
+# The share also bounds the number of common words per term.
+_FEWEST_INNOCENT_USES, _LEAST_INNOCENT_SHARE = 2, 0.001
 
-# The curve without examples: intercept, and slopes for the amount and the density of evidence.
-_PRIOR_CURVE = np.array([-4.0, 1.5, 1.0])
+# The toxic and the clean uses that each kind of sighting is credited with before any is seen.
+_PRIOR_TOXIC, _PRIOR_CLEAN = 1.8, 0.2
 
-# However many examples are toxic, a text without any evidence scores at most 0.2.
-_HIGHEST_INTERCEPT = np.log(0.2 / 0.8)
+# The intercept and slope of the curve without examples.
+_PRIOR_CURVE = np.array([-4.0, 1.0])
 
 
 @dataclass
 class ToxicityModel:
-    """``weights`` has a row per term: the evidence of an exact and of a misspelled match."""
+    """``weights`` has a row per term: the evidence of a sure and of a doubtful sighting."""
 
     terms: list[str]
+    background: frozenset[str]
     weights: np.ndarray
     curve: np.ndarray
+    windows: Sequence[int]
 
     @cached_property
     def matcher(self) -> LexiconMatcher:
         return LexiconMatcher(self.terms)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _logistic(self.features(texts) @ self.curve)
+        return _logistic(self.curve[0] + self.curve[1] * self.evidence(texts))
 
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text: 1, its evidence, and its evidence per hundred words, both on a log scale."""
-        reading = _Reading(texts)
-        hits, cells = reading.hits(self.matcher)
-        weights = self.weights.ravel()[cells]
-        hits, weights = hits[weights > 0], weights[weights > 0]
-        factors = np.array([context_factor(*window) for window in reading.windows(hits)])
-        evidence = np.bincount(reading.owners[hits], weights * factors, len(texts))
-        density = 100 * evidence / np.maximum(reading.words_per_text, 1)
-        return np.column_stack([np.ones(len(texts)), np.log1p(evidence), np.log1p(density)])
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the most that the sightings in any one window weigh, averaged over the windows' widths."""
+        reading = Reading(texts)
+        seen = self.suspects(reading)
+        totals = np.cumulative_sum(self._weights_of(seen) * reading.factors(seen), include_initial=True)
+        spaced, worst = reading.spaced(seen.places), np.zeros((len(texts), len(self.windows)))
+        in_windows = totals[np.searchsorted(spaced, spaced[:, None] + self.windows)] - totals[:-1, None]
+        np.maximum.at(worst, reading.owners[seen.places], in_windows)
+        return worst.mean(axis=1)
+
+    def suspects(self, reading: Reading) -> Sightings:
+        """The sightings that have a weight, and aren't words of the background vocabulary."""
+        seen = reading.sightings(self.matcher)
+        seen = seen.take(self._weights_of(seen) > 0)
+        return seen.take(np.array([word not in self.background for word in reading.spellings(seen.places)], bool))
+
+    def _weights_of(self, seen: Sightings) -> np.ndarray:
+        return self.weights[seen.terms, seen.doubtful.astype(int)]
 
 
 def fit_toxicity(
@@ -95,7 +99,10 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     known_terms: Sequence[str] = (),
+    dictionary: Collection[str] = (),
     most_examples: int = 10_000,
+    windows: Sequence[int] = (32, 64, 128, 256),
+    harmless_per_toxic: float = 4,
 ) -> ToxicityModel:
     """Learn from at most ``most_examples`` documents, picked by hash among those that ``labels`` marks 0 or 1.
 
@@ -103,18 +110,58 @@ def fit_toxicity(
     once, and as toxic if any of its labels says so. Near copies with the same label together count as one example.
     The ``known_terms`` (words, or stems ending in ``*``) join the learned ones unless the examples speak against
     them. Without toxic examples they are the whole lexicon.
+
+    The background vocabulary comes from the ``dictionary`` and from all documents, whose labels play no part in it.
+    Labels tend to oversample abuse, so for each toxic example the curve also assumes ``harmless_per_toxic`` harmless
+    texts without evidence. The ``windows`` are widths in words; with several, sightings count more the closer they are.
     """
     prepare_for_texts(docs.sparkSession)
+    examples = _examples(docs.select(id_column, text), labels.select(id_column, label), most_examples)
+    terms = list(dict.fromkeys([*(term.lower() for term in known_terms), *_learned_terms(examples)]))
+    common = _commonly_innocent(docs.select(whole_text(text).alias("text")), terms)
+    background = _neighbours(terms, [*common, *(word.lower() for word in dictionary if word)])
+    model = ToxicityModel(terms, background, np.ones((len(terms), 2)), _PRIOR_CURVE, windows)
+    model = replace(model, weights=_term_weights(examples, model))
+    return replace(model, curve=_fitted_curve(examples, model, harmless_per_toxic))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", name: str = "toxicity") -> DataFrame:
+    """Add ``name``: the probability that the text is toxic, going by the worst window anywhere in it.
+
+    Null and empty texts score as harmless ones. Nothing is shuffled, so repeated rows stay repeated and an empty table
+    stays empty. An input column called ``name`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return with_text_columns(docs, text, f"{name} double", lambda texts: [shared.value.scores(texts)])
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, *, text: str = "text") -> DataFrame:
+    """Keep the rows that score below ``threshold``, with all their columns unchanged."""
+    score = unused_name()
+    return score_toxicity(docs, model, text=text, name=score).where(F.col(score) < threshold).drop(score)
+
+
+def read_dictionary(path: str | None = None) -> list[str]:
+    """The whole words of a tokenizer file whose pieces mark word ends, by default ``word_bpe_49k.json``."""
+    model = json.loads(read_tokenizer_file(path, "word_bpe_49k.json"))["model"]
+    if not (ending := model.get("end_of_word_suffix")):
+        raise ValueError("This tokenizer doesn't mark word ends, so its pieces can't serve as a dictionary")
+    return [piece.removesuffix(ending) for piece in model["vocab"] if piece.endswith(ending)]
+
+
+def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Distinct texts with an ``id``, whether they are ``toxic``, and their ``share`` of an example."""
     chosen = (
-        labels.select(F.col(id_column).alias("id"), F.col(label).try_cast("int").alias("toxic"))
+        labels.toDF("id", "toxic")
+        .withColumn("toxic", F.col("toxic").try_cast("int"))
         .where("id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("id"))
-        .limit(most_examples)
+        .limit(most)
     )
     texts = materialize(
-        docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+        docs.toDF("id", "text")
         .join(F.broadcast(chosen), "id")
         .groupBy("id", "toxic")
         .agg(F.expr("max(struct(octet_length(text), text)).text AS text"))
@@ -123,75 +170,24 @@ def fit_toxicity(
         .withColumn("id", F.xxhash64("text"))
         .repartition(docs.sparkSession.sparkContext.defaultParallelism)
     )
-    examples = _with_shares(texts)
-    toxic, total = examples.selectExpr("coalesce(sum(toxic * share), 0)", "coalesce(sum(share), 0)").first()
-    terms = list(dict.fromkeys([*(term.lower() for term in known_terms), *_learned_terms(examples)]))
-    model = ToxicityModel(terms, _term_weights(examples, terms, (toxic + 1) / (total - toxic + 9)), _PRIOR_CURVE)
-    return replace(model, curve=_fitted_curve(examples, model))
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", name: str = "toxicity") -> DataFrame:
-    """Add ``name``: the probability that the whole text is toxic. Null and empty texts score as harmless ones."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(docs, text, f"{name} double", lambda texts: [shared.value.scores(texts)])
+    crowds = materialize(
+        with_text_columns(texts, "text", "signature array<long>", _signatures)
+        .selectExpr("id", "toxic", "explode(signature) AS shingle")
+        .selectExpr("id", "count(*) OVER (PARTITION BY toxic, shingle) AS holders")
+        .groupBy("id")
+        .agg(F.expr(f"percentile_disc({_CROWD_QUANTILE}) WITHIN GROUP (ORDER BY holders) AS crowd"))
+    )
+    share = F.ceil(_SHARE_STEPS / F.coalesce("crowd", F.lit(1))) / _SHARE_STEPS
+    return texts.join(F.broadcast(crowds), "id", "left").select("id", "text", "toxic", share.alias("share"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, *, text: str = "text") -> DataFrame:
-    """Keep the rows that score below ``threshold``, unchanged."""
-    score = unused_name()
-    return score_toxicity(docs, model, text=text, name=score).where(F.col(score) < threshold).drop(score)
+def _signatures(texts: pa.Array) -> list[list[np.ndarray]]:
+    return [[shingles[:_SIGNATURE_SHINGLES].view(np.int64) for shingles in shingle_sets(texts, _SIGNATURE_WORDS)]]
 
 
-def context_factor(before: str, after: str) -> float:
-    """What a hit counts for between these two windows of lower-cased text."""
-    if _MENTION.search(before) or (_CLOSE_QUOTE.match(after) and _OPEN_QUOTE.search(before)):
-        return QUOTED
-    return AIMED if _ADDRESS.search(before) else 1.0
-
-
-class _Reading:
-    """Lower-cased texts and their words: runs of letters and digits, with any lone disguising sign inside them."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        lowered = [text.lower() for text in texts.to_pylist()]
-        self.joined, self.texts = "".join(lowered), Spans.of_code_points(lowered)
-        in_word = letters_and_digits()[self.texts.data]
-        between = np.flatnonzero(in_word[:-2] & ~in_word[1:-1] & in_word[2:]) + 1
-        disguises = between[np.isin(self.texts.data[between], _DISGUISES)]
-        in_word[np.setdiff1d(disguises, [self.texts.starts, self.texts.ends - 1])] = True
-        self.words, self.words_per_text = self.texts.runs(in_word)
-        self.owners = owners_of(self.words_per_text)
-
-    def hits(self, matcher: LexiconMatcher) -> tuple[np.ndarray, np.ndarray]:
-        """The words that match, and for each twice its term's number, plus one if it is misspelled."""
-        terms, edits = matcher.match(self.words)
-        hits = np.flatnonzero(terms != NO_MATCH)
-        return hits, 2 * terms[hits] + (edits[hits] > 0)
-
-    def windows(self, hits: np.ndarray) -> Iterator[tuple[str, str]]:
-        words, texts = self.words.take(hits), self.texts.take(self.owners[hits])
-        firsts = np.maximum(words.starts - _WINDOW_CHARACTERS, texts.starts)
-        lasts = np.minimum(words.ends + _WINDOW_CHARACTERS, texts.ends)
-        for first, start, end, last in np.column_stack([firsts, words.starts, words.ends, lasts]).tolist():
-            yield self.joined[first:start], self.joined[end:last]
-
-    def possible_terms(self) -> Iterator[Counter[str]]:
-        """How often each text uses each of its words and stems."""
-        bounds = np.column_stack([self.words.starts, self.words.ends])
-        for own in np.split(bounds, np.cumsum(self.words_per_text)[:-1]):
-            words = [self.joined[start:end] for start, end in own.tolist()]
-            stems = [word[:size] + STEM_MARK for size in _STEM_LENGTHS for word in words if len(word) > size]
-            yield Counter(words + stems)
-
-
-def _with_shares(texts: DataFrame) -> DataFrame:
-    """Add each text's ``share`` of the one example that it makes up with its near copies of the same label."""
-    groups = jaccard_join(texts, _COPY_WORDS, _COPY_SIMILARITY, id_column="id")
-    members = materialize(groups.join(texts.select("id", "toxic"), "id"))
-    sizes = members.groupBy("component_id", "toxic").agg(F.count("*").alias("size"))
-    share = F.ceil(_SHARE_STEPS / F.col("size")) / _SHARE_STEPS
-    shares = members.join(F.broadcast(sizes), ["component_id", "toxic"]).select("id", share.alias("share"))
-    return materialize(texts.join(F.broadcast(shares), "id"))
+def _saturated(uses: np.ndarray) -> np.ndarray:
+    """Abuse repeats itself, so further uses of a term in one example count, but ever less."""
+    return np.round(_USE_STEPS * 3 * uses / (uses + 2)) / _USE_STEPS
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,11 +196,11 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch["text"]):
             examples, all_uses, toxic_uses = batch[part], defaultdict(float), defaultdict(float)
             labelled = zip(examples["share"].to_pylist(), examples["toxic"].to_pylist())
-            for (share, toxic), terms in zip(labelled, _Reading(examples["text"]).possible_terms()):
-                for term, uses in terms.items():
-                    all_uses[term] += share * min(uses, _MOST_USES)
+            for (share, toxic), terms in zip(labelled, Reading(examples["text"]).possible_terms(_STEM_LENGTHS)):
+                for term, uses in zip(terms, (share * _saturated(np.fromiter(terms.values(), float))).tolist()):
+                    all_uses[term] += uses
                     if toxic:
-                        toxic_uses[term] += share * min(uses, _MOST_USES)
+                        toxic_uses[term] += uses
             columns = [list(all_uses), list(all_uses.values()), [toxic_uses.get(term, 0.0) for term in all_uses]]
             yield pa.record_batch(columns, schema=schema)
 
@@ -221,11 +217,12 @@ def _learned_terms(examples: DataFrame) -> list[str]:
     of_toxic, of_clean = f"toxic * ln(toxic / uses / {chance})", f"clean * ln(clean / uses / {1 - chance})"
     significant = (
         tallies.where(f"toxic > clean * {_LEAST_ODDS_RATIO * chance / (1 - chance)}")
-        .withColumn("significance", F.expr(f"{of_toxic} + if(clean > 0, {of_clean}, 0)"))
+        .selectExpr("term", f"{of_toxic} + if(clean > 0, {of_clean}, 0) AS significance")
         .where(f"significance >= ln({tested})")
-        .orderBy(F.desc("significance"), F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term")
+        .collect()
     )
-    return _without_overlaps(row.term for row in significant.select("term").collect())
+    significant.sort(key=lambda row: (-row.significance, row.term.endswith(STEM_MARK), -len(row.term), row.term))
+    return _without_overlaps(row.term for row in significant)
 
 
 def _without_overlaps(terms: Iterable[str]) -> list[str]:
@@ -240,40 +237,76 @@ def _without_overlaps(terms: Iterable[str]) -> list[str]:
     return list(kept)
 
 
-def _term_weights(examples: DataFrame, terms: list[str], prior_odds: float) -> np.ndarray:
-    """How far a match raises the log-odds of toxicity, if it counts. A misspelling weighs no more than its term."""
+def _commonly_innocent(texts: DataFrame, terms: list[str]) -> list[str]:
+    """The doubtful words that are common in all the texts, and mostly stand without any support for being abuse."""
+    schema = pa.schema({"term": pa.int64(), "word": pa.string(), "innocent": pa.bool_()})
 
-    def tally_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = LexiconMatcher(terms)
         for batch in batches:
             for part in text_slices(batch["text"]):
-                reading = _Reading(batch["text"][part])
-                hits, cells = reading.hits(matcher)
-                matches, uses = np.unique(reading.owners[hits] << 32 | cells, return_counts=True)
+                reading = Reading(batch["text"][part])
+                seen = reading.sightings(matcher)
+                yield pa.record_batch([seen.terms, reading.spellings(seen.places), reading.factors(seen) == 0], schema)
+
+    words = materialize(
+        texts.mapInArrow(list_sightings, "term long, word string, innocent boolean")
+        .groupBy("term", "word")
+        .agg(F.count("*").alias("uses"), F.count_if("innocent").alias("innocent"))
+    )
+    totals = words.groupBy("term").agg(F.sum("uses").alias("total"))
+    enough = f"greatest({_FEWEST_INNOCENT_USES}, {_LEAST_INNOCENT_SHARE} * total)"
+    common = words.join(F.broadcast(totals), "term").where(f"2 * innocent > uses AND innocent >= {enough}")
+    return [row.word for row in common.select("word").collect()]
+
+
+def _neighbours(terms: list[str], words: list[str]) -> frozenset[str]:
+    """The words of plain letters that are near a term, but aren't the term itself with or without an ending."""
+    words = list(filter(str.isalpha, words))
+    matches = zip(words, *LexiconMatcher(terms).match(Spans.of_code_points(words)))
+    return frozenset(word for word, at, edits in matches if at != NO_MATCH and edits and not word.startswith(terms[at]))
+
+
+def _term_weights(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """How far a sighting raises the log-odds of toxicity, if it counts. No doubtful one outweighs a sure one."""
+
+    def tally_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                reading = Reading(batch["text"][part])
+                seen = model.suspects(reading)
+                seen = seen.take(reading.factors(seen) >= 1)
+                cells = 2 * seen.terms + seen.doubtful
+                matches, uses = np.unique(reading.owners[seen.places] << 32 | cells, return_counts=True)
                 toxic, shares = (batch[name][part].take(matches >> 32) for name in ("toxic", "share"))
-                uses = shares.to_numpy() * np.minimum(uses, _MOST_USES)
+                uses = shares.to_numpy() * _saturated(uses)
                 yield pa.record_batch({"cell": matches % 2**32, "toxic": toxic, "uses": uses})
 
-    uses = np.tile([_PRIOR_CLEAN, _PRIOR_TOXIC], (2 * len(terms), 1))
-    matches = examples.mapInArrow(tally_matches, "cell long, toxic int, uses double")
+    uses = np.tile([_PRIOR_CLEAN, _PRIOR_TOXIC], (2 * len(model.terms), 1))
+    matches = examples.mapInArrow(tally_sightings, "cell long, toxic int, uses double")
     for cell, toxic, count in matches.groupBy("cell", "toxic").sum("uses").collect():
         uses[cell, toxic] += count
+    shares = dict(examples.groupBy("toxic").sum("share").collect())
+    prior_odds = (shares.get(1, 0) + 1) / (shares.get(0, 0) + 9)
     ratios = (uses[:, 1] / uses[:, 0] / prior_odds).reshape(-1, 2)
     return np.minimum.accumulate(np.where(ratios > _LEAST_ODDS_RATIO, np.log(ratios), 0), axis=1)
 
 
-def _fitted_curve(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
-    """Logistic regression on the examples' features by Newton's method, drawn towards the prior curve."""
-    rows = with_text_columns(examples, "text", "features array<double>", lambda texts: [list(model.features(texts))])
-    table = rows.select("id", "features", "toxic", "share").toArrow().sort_by("id")
-    features, toxic = np.reshape(table["features"].to_pylist(), (-1, 3)), table["toxic"].to_numpy()
-    weighted, curve = features.T * table["share"].to_numpy(), _PRIOR_CURVE
+def _fitted_curve(examples: DataFrame, model: ToxicityModel, harmless_per_toxic: float) -> np.ndarray:
+    """Logistic regression on the examples' evidence by Newton's method, drawn towards the prior curve."""
+    rows = with_text_columns(examples, "text", "evidence double", lambda texts: [model.evidence(texts)])
+    table = rows.drop("text").toArrow().sort_by("id")
+    evidence, toxic, shares = (np.append(table[name].to_numpy(), 0.0) for name in ("evidence", "toxic", "share"))
+    shares[-1] = harmless_per_toxic * toxic @ shares
+    features = np.column_stack([np.ones(len(evidence)), evidence])
+    weighted, curve = features.T * shares, _PRIOR_CURVE
     for _ in range(50):
         expected = _logistic(features @ curve)
         slope = weighted @ (toxic - expected) - (curve - _PRIOR_CURVE)
-        step = np.linalg.solve((weighted * expected * (1 - expected)) @ features + np.eye(3), slope)
-        curve = curve + step / max(1, np.abs(step).max())
-    return np.minimum(curve, [_HIGHEST_INTERCEPT, np.inf, np.inf])
+        step = np.linalg.solve((weighted * expected * (1 - expected)) @ features + np.eye(2), slope)
+        # Evidence runs into the tens, so a long step along the slope would overshoot.
+        curve = curve + step / max(1, np.abs(step * [1, 10]).max())
+    return curve
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

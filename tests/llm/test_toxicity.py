@@ -1,14 +1,19 @@
 """Toxicity: the automaton against edit distances, context, and held-out accuracy. The insults are made up."""
 
+import math
+import re
+from pydoc_data.topics import topics
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from fieldobs.llm import lexicon
+from fieldobs.llm import lexicon, queries
 from fieldobs.llm.arrays import Spans
-from fieldobs.llm.lexicon import NO_MATCH, LexiconMatcher, allowed_edits
+from fieldobs.llm.lexicon import LOOK_ALIKES, NO_MATCH, LexiconMatcher, allowed_edits
 from fieldobs.llm.queries import TOXIC_FROM, read_table, toxicity_scores
-from fieldobs.llm.toxicity import AIMED, QUOTED, context_factor, drop_toxic, fit_toxicity, score_toxicity
+from fieldobs.llm.sightings import AIMED, QUOTED, SUPPORT_WORDS, context_factor
+from fieldobs.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from fieldobs.llm.workers import small_table
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, random_texts, random_words
@@ -22,7 +27,8 @@ def distance(word, term):
     for letter in term:
         before, row = row, [row[0] + 1]
         for place, other in enumerate(word):
-            row.append(min(row[-1] + 1, before[place + 1] + 1, before[place] + (letter not in (other, "*"))))
+            differs = letter not in f"*{other}{LOOK_ALIKES.get(other, '')}"
+            row.append(min(row[-1] + 1, before[place + 1] + 1, before[place] + differs))
     return min(row) if term.endswith("*") else row[-1]
 
 
@@ -36,7 +42,7 @@ def test_the_automaton_finds_the_nearest_term(monkeypatch):
     terms = ["abé", "abab", "ababé", "bbaa*", "éé*", "abaabbaéab", "aaaaaéaaa"]
     matcher = LexiconMatcher(terms)
     for seed in range(2):
-        words = [word for word in random_texts(seed, [*"aaabbéx", "abaab", "baéab"], 2500, longest=7) if word]
+        words = [word for word in random_texts(seed, [*"aaabbéx4", "abaab", "baéab"], 2500, longest=7) if word]
         numbers, edits = matcher.match(Spans.of_code_points(words))
         assert list(zip(edits, numbers)) == [nearest(word, terms) for word in words]
 
@@ -46,6 +52,7 @@ def test_the_automaton_finds_the_nearest_term(monkeypatch):
     [
         ("what a ", " that is", 1),
         ("you are such a ", "!", AIMED),
+        ("you can ", " the volume", 1),
         ('he wrote "you ', '" and left', QUOTED),
         ('he wrote "', '."', QUOTED),
         ("il a dit « ", " » hier", QUOTED),
@@ -74,6 +81,8 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
         "a GROBNITZ and a flurpwad": True,
         "a gr0bnitz and a flurp*ad": True,
         "you grobnit, you fllurpwad": True,
+        "a gr0bn1tz and a f1urpw@d": True,
+        "the grobnit and the flurpwax lay by the grobnits": False,
         'the note said "grobnitz" and "flurpwad"': False,
         "a santwich and another santwich": False,
     }
@@ -83,8 +92,45 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     assert [score >= TOXIC_FROM for score in scores] == list(expected.values())
 
 
+def plain_score(text, model):
+    seen = []
+    for place, word in enumerate(re.finditer(r"[^\W_]+(?:[*@$!][^\W_]+)*", text)):
+        edits, term = nearest(word[0], model.terms)
+        if term != NO_MATCH and word[0] not in model.background:
+            doubtful = edits > 0 and sum(not sign.isalpha() for sign in word[0]) != 1
+            factor = context_factor(text[: word.start()][-60:], text[word.end() :][:60])
+            seen.append((place, doubtful, factor, model.weights[term, int(doubtful)]))
+    sure = [place for place, doubtful, factor, _ in seen if not doubtful and factor != QUOTED]
+    counted = {
+        place: factor * weight
+        for place, doubtful, factor, weight in seen
+        if not doubtful or factor == AIMED or any(abs(place - other) <= SUPPORT_WORDS for other in sure)
+    }
+    worst = [
+        max((sum(counted.get(place, 0) for place in range(first, first + width)) for first in counted), default=0)
+        for width in model.windows
+    ]
+    return 1 / (1 + math.exp(-model.curve[0] - model.curve[1] * sum(worst) / len(worst)))
+
+
+def test_scores_equal_a_plain_restatement(spark, model):
+    parts = ["grobnitz ", "grobnit ", "flurp*ad ", "z4ntw1ck ", "santwich ", "you ", '"', ". ", "ka " * 4, "lo " * 40]
+    texts = random_texts(0, parts, 300, longest=9)
+    found = by_id(score_toxicity(documents(spark, texts), model), "toxicity")
+    assert found == pytest.approx([plain_score(text, model) for text in texts])
+
+
+def test_a_word_that_unlabelled_documents_use_innocently_is_no_misspelling(spark):
+    docs = documents(spark, ["ripe grobnits for sale", "grobnits grow here", "you grobniz", "you grobniz!"])
+    labels = docs.limit(0).selectExpr("doc_id", "1 AS toxic")
+    model = fit_toxicity(docs, labels, known_terms=["grobnitz"], dictionary=["Grabnitz", "grobnitz", "grobnitzy", "a"])
+    assert model.background == {"grobnits", "grabnitz"}
+    scores = model.scores(pa.array(["your grobnits", "your grabnitz", "you grobniz"]))
+    assert list(scores >= TOXIC_FROM) == [False, False, True]
+
+
 def test_odd_texts_stay_and_the_end_of_a_long_one_counts(spark, model):
-    texts = [*ODD_TEXTS, "grob" * 100_000, "ka lo " * 300_000 + "grobnitz " * 5000]
+    texts = [*ODD_TEXTS, "grob" * 100_000, "ka lo " * 300_000 + "you grobnitz"]
     kept = drop_toxic(documents(spark, texts).selectExpr("*", "'own' AS toxicity"), model, TOXIC_FROM)
     assert rows_of(kept, "doc_id", "toxicity") == [(number, "own") for number in range(len(texts) - 1)]
 
@@ -142,10 +188,32 @@ def test_a_crowd_of_near_copies_is_one_example(spark):
     assert crowded.curve == pytest.approx(plain.curve, rel=1e-3)
 
 
-def test_held_out_documents_are_judged_well(spark, sample_data):
+@pytest.fixture(scope="module")
+def corpus_model(spark, sample_data):
+    return queries.toxicity_model(spark, str(sample_data.parent / "sf0.1"))
+
+
+def test_ordinary_english_is_left_alone_and_abuse_is_found_anywhere(corpus_model):
+    expected = {
+        "The sum is lower than last year.": False,
+        "Move the laser closer to the lens.": False,
+        "You can lower the volume here.": False,
+        "Did you crash? Mind your lower back, and your crown.": False,
+        "You are a lover of idioms; a scam in a slum is no idiom.": False,
+        "you m0ron": True,
+        "You are such an idiiot": True,
+        "what a l0s3r and an 1d10t": True,
+        "harmless " * 10_000 + "you stupid worthless idiot": True,
+    }
+    assert list(corpus_model.scores(pa.array(list(expected))) >= TOXIC_FROM) == list(expected.values())
+    assert corpus_model.scores(pa.array(list(topics.values()))).max() < TOXIC_FROM
+
+
+def test_held_out_documents_are_judged_well(spark, sample_data, corpus_model, monkeypatch):
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: corpus_model)
     folder = str(sample_data.parent / "sf0.1")
     judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     assert judged.where("predicted = 1").selectExpr("avg(toxic)").first()[0] > 0.97
     # Junk may carry the label of a text whose abusive words it has lost.
-    assert judged.where("toxic = 1").selectExpr("avg(predicted)").first()[0] > 0.9
+    assert judged.where("toxic = 1").selectExpr("avg(predicted)").first()[0] >= 0.95
     assert judged.where("toxic = 1 AND quality = 1").selectExpr("avg(predicted)").first()[0] > 0.98
