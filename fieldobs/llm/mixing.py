@@ -1,41 +1,43 @@
 """Mixing sources to target weights, into shards that are each a fair sample of the mix.
 
-A source is taken in as many whole passes as its target holds, and then in part. Each pass is cut into blocks of
-about equal size, which gives the source an exact quota of blocks. A binary tree splits all quotas among the
-shards, at each node by a multivariate hypergeometric draw, as if all blocks had been shuffled together. Every shard
-walks down that tree alone and so learns its own disjoint range of each source's permuted blocks. The documents
-then cross the network once, and are shuffled within their shard.
+Each source's documents are hashed into blocks, and the blocks are permuted. The source's **quota** is the number of
+blocks, counted round and round that order, whose sizes come nearest its target. A binary tree splits all quotas among
+the shards, at each node by a multivariate hypergeometric draw, as if all blocks had been shuffled together. Every shard
+walks down that tree alone, and so draws its own disjoint range of each source's blocks. The drawn blocks are the mix:
+their documents cross the network once, and are shuffled within their shard.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldobs.llm.arrays import mix, owners_of, places_within
+from fieldobs.llm.arrays import bounds_of, mix, owners_of, places_within
 from fieldobs.llm.workers import dealt_in_turn, small_table, unused_name
 from fieldobs.operators.joins import lookup
-from fieldobs.operators.ordering import with_running_total
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.shipping import supply_package
 
 # A plan has a row per source and is broadcast, so a column with more values than this is refused.
 MOST_SOURCES = 50_000
 
-SHARD_SIZE = 2**22
+# Unless their number is given, there is a shard for every so many words, within these bounds.
+SHARD_SIZE, FEWEST_SHARDS, MOST_SHARDS = 2**22, 8, 2**16
+
 BLOCKS_PER_SHARD = 256
 
-# Where a pass in part is cut off, about so many of the following documents are tried for filling it up.
-_FILLERS = 32
+# A source has enough blocks to come close to its target, and few enough for one task to permute their sizes.
+_FEWEST_BLOCKS, _MOST_BLOCKS = 256, 2**22
 
 # NumPy draws from fewer than a billion items, so a larger mix gets larger blocks.
-_MOST_BLOCKS = 2**29
+_MOST_DRAWS = 2**28
+
+# A quota is near enough its target within this share of it.
+TOLERANCE = 1e-4
 
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _STRIDE = 2_654_435_761
@@ -43,25 +45,6 @@ _STRIDE = 2_654_435_761
 Source = str | None
 
 
-@dataclass(frozen=True)
-class SourcePlan:
-    """All documents are taken ``passes`` times; those up to ``cut`` in the random order, and ``fillers``, once more."""
-
-    source: Source
-    size: int
-    target: Fraction
-    cut: int | None = None
-    fillers: tuple[int, ...] = ()
-
-    @property
-    def passes(self) -> int:
-        return self.target // self.size if self.size else 0
-
-    @property
-    def rest(self) -> Fraction:
-        return self.target - self.passes * self.size
-
-
 def word_count(text: str = "text") -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -101,27 +84,71 @@ def mix_sources(
     size: Column | None = None,
     id_column: str = "doc_id",
     source: str = "source",
-    shard_size: int = SHARD_SIZE,
+    shards: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The mix: a row each time a document is taken, with its ``epoch`` from 0, ``shard`` and ``shuffle_key``.
 
-    A shard lies whole in one partition, in order of the keys. Each source comes within half a document of its share
-    under ``source_targets``, and mostly far closer. Sizes are in words unless ``size`` says otherwise; null and
-    negative ones count as 0. Null is a source like any other. Rows of a source that share an id are taken
-    together, and a row without one is known by its values. The result depends on the rows and the seed alone, and is
-    empty if there is nothing to take.
+    The rows come ``in_shard_order``. Each source comes within half a block of its share under ``source_targets``, and
+    within ``TOLERANCE`` of it unless it has few documents. Sizes are in words unless ``size`` says otherwise; null and
+    negative ones count as 0, and no document is cut however long it is. Null is a source like any other. Rows of a
+    source that share an id are taken together, and a row without one is known by its values. Input columns with one of
+    the added names are replaced. The result depends on the rows and the seed alone, and is empty if there is nothing
+    to take.
     """
+    if shards is not None and shards < 1:
+        raise ValueError("A mix needs at least one shard")
     supply_package(docs.sparkSession)
     drawn, values = unused_name(), F.when(F.isnull(id_column), F.to_json(F.struct("*")))
     docs = docs.withColumn(drawn, F.xxhash64(F.lit(seed), id_column, values))
     name, draw = F.col(source).cast("string"), F.col(drawn)
     counted = _counted(word_count() if size is None else size)
-    sized = materialize(docs.groupBy(name.alias("source"), draw.alias("draw")).agg(F.sum(counted).alias("size")))
+    sized = materialize(docs.select(name.alias("source"), draw.alias("draw"), counted.alias("size")))
     sizes = source_sizes(sized, F.col("size"))
     targets = source_targets(sizes, weights, budget, most_passes)
-    plans = _with_cuts(sized, [SourcePlan(each, sizes[each], targets[each]) for each in sizes])
-    return _dealt_to_shards(docs, name, draw, plans, shard_size, seed).drop(drawn)
+    shards = shards or min(max(math.ceil(sum(targets.values()) / SHARD_SIZE), FEWEST_SHARDS), MOST_SHARDS)
+
+    block_size = sum(targets.values()) / Fraction(min(shards * BLOCKS_PER_SHARD, _MOST_DRAWS))
+    taken = [each for each in sizes if targets[each]]
+    block_counts = (min(max(math.ceil(sizes[each] / block_size), _FEWEST_BLOCKS), _MOST_BLOCKS) for each in taken)
+    plans = [(each, number, blocks) for number, (each, blocks) in enumerate(zip(taken, block_counts))]
+    plans = F.broadcast(small_table(docs.sparkSession, plans, "name string, number long, blocks long"))
+    blocks = (
+        sized.join(plans, F.expr("source <=> name"))
+        .groupBy("number", F.pmod("draw", "blocks").alias("block"))
+        .agg(F.sum("size").alias("size"))
+    )
+    draws = lookup(_drawn_blocks(blocks, [targets[each] for each in taken], shards, seed))
+
+    plan_name, place_name = unused_name(), unused_name()
+    plan, place = F.col(plan_name), F.col(place_name)
+    in_block = (plan.number == place.number) & (F.pmod(draw, plan.blocks) == place.block)
+    copies = (
+        docs.join(plans.select(F.struct("*").alias(plan_name)), name.eqNullSafe(plan["name"]))
+        .join(draws.select(F.struct("*").alias(place_name)), in_block)
+        .withColumns({"epoch": place.epoch, "shard": place.shard, "shuffle_key": F.xxhash64(draw, name, place.epoch)})
+    )
+    return in_shard_order(copies.drop(drawn, plan_name, place_name), shards)
+
+
+def in_shard_order(mixed: DataFrame, shards: int) -> DataFrame:
+    """Rows of a mix with each ``shard`` whole in one partition, in order of ``shuffle_key``."""
+    return dealt_in_turn(mixed, F.col("shard"), shards).sortWithinPartitions("shard", "shuffle_key")
+
+
+def permuted_quota(sizes: np.ndarray, target: Fraction, random: np.random.Generator) -> tuple[np.ndarray, int]:
+    """A random order of blocks, and how many of them, counted round and round, add up nearest to the target.
+
+    The order is turned on to the first place from which they come near enough, or else to the one that comes nearest.
+    """
+    order = random.permutation(len(sizes))
+    passes, rest = divmod(target, int(sizes.sum()))
+    starts, totals = np.arange(len(order)), bounds_of(np.tile(sizes[order], 2))
+    wanted = totals[starts] + float(rest)
+    ends = np.clip(np.searchsorted(totals, wanted), starts + 1, starts + len(order))
+    ends -= wanted - totals[ends - 1] <= totals[ends] - wanted
+    first = int(np.maximum(np.abs(totals[ends] - wanted), TOLERANCE * float(target)).argmin())
+    return np.roll(order, -first), passes * len(order) + int(ends[first]) - first
 
 
 def shard_ranges(shard: int, shards: int, quotas: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,95 +169,46 @@ def shard_ranges(shard: int, shards: int, quotas: np.ndarray, seed: int) -> tupl
     return starts, quotas
 
 
-def _counted(size: Column) -> Column:
-    return F.greatest(size.cast("long"), F.lit(0))
+def places_in_passes(
+    sources: np.ndarray, drawn: np.ndarray, quotas: np.ndarray, per_pass: np.ndarray, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pass, and the place among its source's permuted blocks, of each drawn position of a quota.
 
+    Each pass goes through its blocks in an order of its own, so that a repeated document gets other neighbours.
+    """
+    epochs, steps = np.divmod(drawn, per_pass)
+    turns = (mix(mix((sources << 32 | epochs).astype(np.uint64)) + np.uint64(seed)) >> 32).astype(np.int64)
+    return epochs, (steps * _STRIDE + turns) % np.minimum(per_pass, quotas - epochs * per_pass)
 
-def _with_cuts(sized: DataFrame, plans: list[SourcePlan]) -> list[SourcePlan]:
-    """Settle each source's pass in part: the longest start of its random order that fits, and what fills it up."""
-    rests = [(plan.source, number, float(plan.rest)) for number, plan in enumerate(plans) if plan.rest]
-    rests = small_table(sized.sparkSession, rests, "name string, number long, rest double")
-    partial = sized.join(F.broadcast(rests), F.expr("source <=> name")).select("number", "draw", "size", "rest")
-    running = with_running_total(partial, "number", ["draw"], "size", "total")
-    # Draws lie evenly over the longs, so their spacing tells how far past the cut to look without ranking anything.
-    cuts = materialize(
-        running.groupBy("number").agg(
-            F.expr("max(draw) FILTER (WHERE total <= rest) AS cut"),
-            F.expr("coalesce(max(total) FILTER (WHERE total <= rest), 0) AS total"),
-            F.expr("min(draw) FILTER (WHERE total > rest) AS next"),
-            (_FILLERS * 2.0**64 / F.count("*")).alias("stretch"),
-        )
-    )
-    following = defaultdict(list)
-    close_behind = partial.join(F.broadcast(cuts), "number").where("draw >= next AND draw <= next + stretch")
-    for number, draw, size in sorted(close_behind.select("number", "draw", "size").collect()):
-        following[number].append((draw, size))
-
-    settled = list(plans)
-    for number, cut, total in cuts.select("number", "cut", "total").collect():
-        fillers = _fillers(following[number], plans[number].rest - total)
-        settled[number] = replace(plans[number], cut=cut, fillers=fillers)
-    return settled
-
-
-def _fillers(following: list[tuple[int, int]], gap: Fraction) -> tuple[int, ...]:
-    """Each following document that still fits, and then the smallest other one if overshooting comes closer."""
-    chosen, passed_over = [], []
-    for draw, size in following:
-        if size <= gap:
-            chosen.append(draw)
-            gap -= size
-        else:
-            passed_over.append((size, draw))
-    size, draw = min(passed_over, default=(math.inf, None))
-    return (*chosen, draw) if size < 2 * gap else tuple(chosen)
 
+def _counted(size: Column) -> Column:
+    return F.greatest(size.cast("long"), F.lit(0))
 
-def _dealt_to_shards(
-    docs: DataFrame, name: Column, draw: Column, plans: list[SourcePlan], shard_size: int, seed: int
-) -> DataFrame:
-    """Repeat each document as its source's plan says, and send every copy to the shard that drew its block."""
-    total = sum(plan.target for plan in plans)
-    shards = math.ceil(total / shard_size)
-    block_size = max(Fraction(shard_size, BLOCKS_PER_SHARD), Fraction(total, _MOST_BLOCKS))
-    per_pass = [math.ceil((plan.size if plan.passes else plan.rest) / block_size) for plan in plans]
-    quotas = [plan.passes * blocks + math.ceil(plan.rest / block_size) for plan, blocks in zip(plans, per_pass)]
-    placement = _placement(docs.sparkSession, np.int64(quotas), np.int64(per_pass), shards, seed)
-    plan_table = small_table(
-        docs.sparkSession,
-        [(plan.source, n, plan.passes, plan.cut, plan.fillers, per_pass[n], quotas[n]) for n, plan in enumerate(plans)],
-        "source string, number long, passes int, cut long, fillers array<long>, per_pass long, quota long",
-    )
 
-    plan_name, place_name = unused_name(), unused_name()
-    plan, place = F.col(plan_name), F.col(place_name)
-    once_more = F.coalesce(draw <= plan.cut, F.lit(False)) | F.array_contains(plan.fillers, draw)
-    epochs = F.slice(F.sequence(F.lit(0), plan.passes), 1, plan.passes + once_more.cast("int"))
-    earlier_blocks = F.col("epoch") * plan.per_pass
-    block = earlier_blocks + F.pmod(draw, F.least(plan.per_pass, plan.quota - earlier_blocks))
-    copies = (
-        docs.join(F.broadcast(plan_table.select(F.struct("*").alias(plan_name))), name.eqNullSafe(plan.source))
-        .withColumn("epoch", F.explode(epochs))
-        .join(placement.select(F.struct("*").alias(place_name)), (plan.number == place.number) & (block == place.block))
-        .withColumns({"shard": place.shard, "shuffle_key": F.xxhash64(draw, name, "epoch")})
-        .drop(plan_name, place_name)
-    )
-    return dealt_in_turn(copies, F.col("shard").cast("int"), shards).sortWithinPartitions("shard", "shuffle_key")
+def _drawn_blocks(blocks: DataFrame, targets: Sequence[Fraction], shards: int, seed: int) -> DataFrame:
+    """A row with its ``epoch`` and ``shard`` each time that a ``block`` of the source with a ``number`` is drawn."""
 
+    def permute(own: pa.Table) -> pa.Table:
+        own, number = own.sort_by("block"), own["number"][0].as_py()
+        order, quota = permuted_quota(own["size"].to_numpy(), targets[number], np.random.default_rng([seed, number]))
+        columns = [*own.select(["number", "block"]).take(order), np.arange(len(own)), np.full(len(own), quota)]
+        return pa.table(columns, ["number", "block", "place", "quota"])
 
-def _placement(spark: SparkSession, quotas: np.ndarray, per_pass: np.ndarray, shards: int, seed: int) -> DataFrame:
-    """The ``shard`` of each source ``number`` and ``block``. A source's blocks are numbered pass by pass."""
+    permuted = blocks.groupBy("number").applyInArrow(permute, "number long, block long, place long, quota long")
+    permuted = materialize(permuted)
+    counts = sorted(permuted.groupBy("number", "quota").count().collect())
+    _, quotas, per_pass = np.array(counts, np.int64).reshape(-1, 3).T
 
-    def draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch["id"].to_pylist():
-                starts, counts = shard_ranges(shard, shards, quotas, seed)
-                numbers = owners_of(counts)
-                epochs, places = np.divmod(starts[numbers] + places_within(counts), per_pass[numbers])
-                earlier = epochs * per_pass[numbers]
-                in_pass = np.minimum(per_pass[numbers], quotas[numbers] - earlier)
-                turns = (mix(mix((numbers << 32 | epochs).astype(np.uint64)) + np.uint64(seed)) >> 32).astype(np.int64)
-                blocks = earlier + (places * _STRIDE + turns) % in_pass
-                yield pa.record_batch({"number": numbers, "block": blocks, "shard": np.full(len(blocks), shard)})
-
-    return lookup(spark.range(shards).mapInArrow(draw_blocks, "number long, block long, shard long"))
+                starts, lengths = shard_ranges(shard, shards, quotas, seed)
+                numbers = owners_of(lengths)
+                drawn = starts[numbers] + places_within(lengths)
+                epochs, places = places_in_passes(numbers, drawn, quotas[numbers], per_pass[numbers], seed)
+                columns = [numbers, places, epochs.astype(np.int32), np.full(len(places), shard, np.int32)]
+                yield pa.record_batch(columns, ["number", "place", "epoch", "shard"])
+
+    drawing = blocks.sparkSession.range(shards if counts else 0)
+    draws = drawing.mapInArrow(draw, "number long, place long, epoch int, shard int")
+    return draws.join(permuted, ["number", "place"]).select("number", "block", "epoch", "shard")

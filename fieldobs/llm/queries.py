@@ -21,7 +21,7 @@ from fieldobs.llm.pii import BASE_DETECTORS, find_pii
 from fieldobs.llm.quality import judge_quality
 from fieldobs.llm.token_counts import count_tokens
 from fieldobs.llm.top_k import quantized, top_k_search
-from fieldobs.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from fieldobs.llm.toxicity import ToxicityModel, fit_toxicity, read_dictionary, score_toxicity
 from fieldobs.llm.workers import small_table
 from fieldobs.sources.scratch import materialize
 
@@ -77,21 +77,25 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes of each document, beside its source's size and target."""
+    """How many words a mix as large as the corpus takes of each document, and which ``shards`` drew it."""
     docs = read_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
     sizes = mixing.source_sizes(sized, F.col("size"))
     weights = cyclic_weights(sizes)
     shares = [(name, sizes[name], float(target)) for name, target in mixing.source_targets(sizes, weights).items()]
     shares = small_table(spark, shares, "name string, source_size long, target double")
-    taken = mixing.mix_sources(sized, weights, size=F.col("size")).selectExpr("doc_id", "source", "0L", "size")
+    mixed = mixing.mix_sources(sized, weights, size=F.col("size"))
     return (
-        sized.selectExpr("*", "0L AS taken")
-        .union(taken)
+        sized.selectExpr("*", "0L AS taken", "int(NULL) AS shard")
+        .union(mixed.selectExpr("doc_id", "source", "0L", "size", "shard"))
         .groupBy("doc_id", "source")
-        .agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+        .agg(
+            F.sum("size").alias("size"),
+            F.sum("taken").alias("taken"),
+            F.expr("array_join(CAST(array_sort(collect_set(shard)) AS array<string>), ',') AS shards"),
+        )
         .join(F.broadcast(shares), F.expr("source <=> name"))
-        .select("doc_id", "size", "source_size", "target", "taken", "source")
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
     )
 
 
@@ -173,7 +177,7 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that a folder's documents and those of its labels that aren't held out give."""
     labels = read_table(spark, data_dir, "labels").where(~_toxicity_held_out())
-    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels, dictionary=read_dictionary())
 
 
 def cyclic_weights(sources: Iterable[mixing.Source]) -> dict[mixing.Source, int]:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldobs.llm.mixing import mix_sources, shard_ranges, source_targets
+from fieldobs.llm import mixing
+from fieldobs.llm.mixing import TOLERANCE, mix_sources, permuted_quota, shard_ranges, source_targets
 from fieldobs.llm.queries import source_mix
 from fieldobs.llm.workers import small_table
 from tests.comparing import rows_of
@@ -32,7 +33,7 @@ def test_shards_split_the_quotas_exactly_evenly_and_fairly(shards):
 def test_the_mix_meets_its_targets_whatever_the_partitioning(spark):
     source = "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id % 30 = 0 THEN 'rare' END AS source"
     docs = spark.range(3000).selectExpr("id AS doc_id", source, "id % 41 AS words", "-1 AS shard", "'own' AS number")
-    weights, options = {"hot": 1, "rare": 5, None: 2}, {"size": F.col("words"), "shard_size": 10_000}
+    weights, options = {"hot": 1, "rare": 5, None: 2}, {"size": F.col("words"), "shards": 6}
     mixed = mix_sources(docs, weights, **options).toArrow()
     assert rows_of(mix_sources(docs.repartition(7), weights, **options)) == rows_of(mixed)
 
@@ -50,9 +51,47 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark):
     assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("target", [Fraction(1, 3), 500, Fraction(20_001, 2), 10**6])
+def test_a_quota_comes_as_near_as_any_turn_of_its_order(target):
+    sizes = np.array([0, 3, 9000, 40, 0, 700, 41, 5, 260])
+    order, quota = permuted_quota(sizes, Fraction(target), np.random.default_rng(0))
+    turns = [np.cumsum([0, *np.resize(np.roll(sizes[order], turn), 1000)]) for turn in range(len(sizes))]
+    assert sorted(order) == list(range(len(sizes)))
+    assert abs(turns[0][quota] - target) <= max(np.abs(np.array(turns) - target).min(), TOLERANCE * target)
+
+
+def plain_split(piles, low, high, total, shards):
+    """Split the sources' piles of blocks among shards by plain recursion."""
+    if high - low == 1:
+        return [(low, number, place) for number, pile in enumerate(piles) for place in pile]
+    middle = (low + high) // 2
+    wanted = total * middle // shards - total * low // shards
+    cuts = np.random.default_rng([0, low, high]).multivariate_hypergeometric(list(map(len, piles)), wanted)
+    lower, upper = zip(*((pile[:cut], pile[cut:]) for pile, cut in zip(piles, cuts)))
+    return plain_split(lower, low, middle, total, shards) + plain_split(upper, middle, high, total, shards)
+
+
+def test_the_mix_equals_a_plain_draw_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_MOST_BLOCKS", 32)
+    docs = spark.range(400).selectExpr("id AS doc_id", "string(least(id % 7, 2)) AS source", "id * id % 53 AS words")
+    weights, blocks = {"0": 2, "1": 0.5, "2": 3}, [{}, {}, {}]
+    for doc_id, source, words, block in rows_of(docs.selectExpr("*", "pmod(xxhash64(0, doc_id), 32)")):
+        blocks[int(source)].setdefault(block, {})[doc_id] = words
+    targets, piles = source_targets(dict(rows_of(docs.groupBy("source").sum("words"))), weights), []
+    for number, own in enumerate(blocks):
+        own = [own[block] for block in sorted(own)]
+        sizes = np.array([sum(block.values()) for block in own])
+        order, quota = permuted_quota(sizes, targets[str(number)], np.random.default_rng([0, number]))
+        epochs, places = mixing.places_in_passes(np.full(quota, number), np.arange(quota), quota, len(own), 0)
+        piles.append([(epoch, own[order[place]]) for epoch, place in zip(epochs, places)])
+    drawn = plain_split(piles, 0, 5, sum(map(len, piles)), 5)
+    expected = sorted((doc_id, epoch, shard) for shard, _, (epoch, block) in drawn for doc_id in block)
+    assert rows_of(mix_sources(docs, weights, size=F.col("words"), shards=5), "doc_id", "epoch", "shard") == expected
+
+
 def test_very_many_shards_share_few_partitions_and_each_stays_whole_and_ordered(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'s' AS source")
-    mixed = mix_sources(docs, {"s": 1}, size=F.lit(100), shard_size=2000)
+    mixed = mix_sources(docs, {"s": 1}, size=F.lit(100), shards=300)
     placed = mixed.select(F.spark_partition_id().alias("task"), "shard", "shuffle_key").toPandas()
     assert (len(placed), placed["shard"].nunique()) == (6000, 300)
     assert placed["task"].nunique() <= 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,3 +120,5 @@ def test_the_query_reports_every_document(spark, sample_data):
     assert sources["target"].sum() == pytest.approx(report["size"].sum())
     assert list(sources["taken"]) == pytest.approx(list(sources["target"]), rel=0.02)
     assert (report["taken"] <= 3 * report["size"]).all()
+    assert ((report["shards"] != "") == (report["taken"] > 0)).all()
+    assert set(",".join(report["shards"]).split(",")) == {"", *map(str, range(mixing.FEWEST_SHARDS))}
