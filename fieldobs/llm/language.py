@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fieldobs.llm.arrays import Spans, groups_of, letters, lowered_words, slices_of, sums_of
 from fieldobs.llm.lattice import Lattice, Vocabulary, load_processor
 from fieldobs.llm.workers import prepare_for_texts, small_table, text_slices, whole_text, with_text_columns
+from fieldobs.operators.ordering import top_per_group
 from fieldobs.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -76,23 +77,25 @@ def fit_languages(
     examples_per_language: int = 1000,
     iterations: int = 3,
 ) -> LanguageModel:
-    """Fit on the rows that have a label, or on a hashed sample of about ``examples_per_language`` of each label.
+    """Fit on the distinct texts of each label, or on the ``examples_per_language`` of them with the least hashes.
 
-    The priors count all labelled rows; a repeated text is learned from once. Without labelled rows the model knows
-    no language.
+    The priors count all distinct labelled texts, so repeating a row changes nothing. Without labelled rows the model
+    knows no language.
     """
     spark = examples.sparkSession
     prepare_for_texts(spark)
     vocabulary = Vocabulary.of(load_processor(vocabulary_path))
-    labelled = examples.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-    tally = labelled.where("label IS NOT NULL").groupBy("label").count().orderBy("label").take(MOST_LANGUAGES + 1)
+    labelled = examples.select(F.col(label).cast("string"), text, F.xxhash64(text)).toDF("label", "text", "hash")
+    distinct = materialize(labelled.where("label IS NOT NULL").select("label", "hash").distinct())
+    tally = distinct.groupBy("label").count().orderBy("label").take(MOST_LANGUAGES + 1)
     if len(tally) > MOST_LANGUAGES:
         raise ValueError(f"{label} has more than {MOST_LANGUAGES} values, so it can hardly name languages")
 
-    shares = [(name, number, examples_per_language / rows) for number, (name, rows) in enumerate(tally)]
+    cuts = _greatest_sampled(distinct, dict(tally), examples_per_language)
+    languages = [(name, number, cuts.get(name)) for number, (name, _) in enumerate(tally)]
     sample = (
-        labelled.join(F.broadcast(small_table(spark, shares, "label string, language long, share double")), "label")
-        .where(f"pmod(xxhash64(text), {2**40}) < share * {2**40}")
+        labelled.join(F.broadcast(small_table(spark, languages, "label string, language long, cut long")), "label")
+        .where("hash <= cut")
         .select("language", whole_text("text").alias("text"))
         .distinct()
     )
@@ -107,21 +110,30 @@ def fit_languages(
     probabilities = _smoothed(np.zeros((len(vocabulary.spellings), len(tally))))
     for _ in range(iterations):
         probabilities = _smoothed(_expected_counts(word_counts, shared_vocabulary, probabilities))
-    rows = np.array([count for _, count in tally])
-    return LanguageModel(vocabulary, [name for name, _ in tally], rows / max(rows.sum(), 1), probabilities)
+    texts = np.array([count for _, count in tally])
+    return LanguageModel(vocabulary, [name for name, _ in tally], texts / max(texts.sum(), 1), probabilities)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``lang_score``, its posterior probability.
 
     Of equally likely languages the first by code point wins. A text that is null or has no letter, and any text if
-    the model knows no language, gets ``und`` and 0.
+    the model knows no language, gets ``und`` and 0. Nothing is shuffled, so repeated rows stay repeated and an empty
+    table stays empty. Input columns with one of the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = "lang_pred string, lang_score double"
     return with_text_columns(docs, text, columns, lambda texts: shared.value.predict(texts))
 
 
+def _greatest_sampled(distinct: DataFrame, texts: dict[str, int], wanted: int) -> dict[str, int]:
+    """The greatest of each label's ``wanted`` least hashes. Hashes lie evenly, so only the low end has to be ranked."""
+    ample = [(name, (2 * wanted + 64) / count) for name, count in texts.items()]
+    shares = F.broadcast(small_table(distinct.sparkSession, ample, "label string, share double"))
+    low_end = distinct.join(shares, "label").where(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+    return dict(top_per_group(low_end, ["label"], ["hash"], wanted).groupBy("label").max("hash").collect())
+
+
 def _forward(lattice: Lattice, probabilities: np.ndarray, nodes: np.ndarray | slice) -> np.ndarray:
     """For the given nodes and each language, the log of the summed probability of all paths that lead there."""
     sums, log_scales = (np.zeros((lattice.nodes, probabilities.shape[1])) for _ in range(2))

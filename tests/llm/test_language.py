@@ -1,5 +1,6 @@
 """Language identification: the forward sums against enumeration, and accuracy on held-out documents."""
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -23,10 +24,18 @@ def model(spark):
     return fit_languages(small_table(spark, rows + odd, "text string, lang string"))
 
 
+def piece_ids(model):
+    return {model.vocabulary.spellings[piece].decode(): piece for piece in model.vocabulary.usable}
+
+
+def segmentations(text, ids):
+    starts = [size for size in range(1, len(text) + 1) if text[:size] in ids]
+    return [[ids[text[:size]], *rest] for size in starts for rest in segmentations(text[size:], ids)] if text else [[]]
+
+
 @pytest.mark.parametrize("word", ["a", "theing", "schäkeit", "колина", "internationalization" * 30, "ä" * 200])
 def test_a_likelihood_sums_all_segmentations(model, word):
-    ids = {model.vocabulary.spellings[piece].decode(): piece for piece in model.vocabulary.usable}
-    logs, text = np.log(model.probabilities.astype(float)), f" {word}"
+    ids, logs, text = piece_ids(model), np.log(model.probabilities.astype(float)), f" {word}"
     rest = {len(text): np.zeros(3)}
     for start in reversed(range(len(text))):
         ends = [end for end in range(start + 1, min(start + 20, len(text) + 1)) if text[start:end] in ids]
@@ -34,6 +43,45 @@ def test_a_likelihood_sums_all_segmentations(model, word):
     assert model.log_likelihoods(pa.array(["x" * 99, f"{word}, {word.upper()}"]))[0][1] == pytest.approx(2 * rest[0])
 
 
+def test_fit_and_prediction_equal_an_enumeration_of_all_segmentations(spark):
+    rows = [("the other thing", "aa"), ("then there", "aa"), ("die andere sache", "bb")]
+    fitted = fit_languages(small_table(spark, rows, "text string, lang string"), iterations=2)
+    ids, expected = piece_ids(fitted), np.full(fitted.probabilities.shape, 1 / len(fitted.probabilities))
+    for _ in range(2):
+        counts = np.zeros(expected.shape)
+        for word, column in [(word, int(name == "bb")) for text, name in rows for word in text.split()]:
+            paths = segmentations(f" {word}", ids)
+            chances = np.array([expected[path, column].prod() for path in paths])
+            for path, share in zip(paths, chances / chances.sum()):
+                np.add.at(counts[:, column], path, share)
+        pooled = counts.sum(axis=1, keepdims=True) + 1
+        expected = (counts + 300 * pooled / pooled.sum()) / (counts.sum(axis=0) + 300)
+    np.testing.assert_allclose(fitted.probabilities, expected, rtol=1e-4)
+
+    per_word = [sum(expected[path].prod(axis=0) for path in segmentations(f" {word}", ids)) for word in ("the", "die")]
+    joint = np.prod(per_word, axis=0) * [2, 1]
+    found = rows_of(identify_language(documents(spark, ["The die"]), fitted), "lang_pred", "lang_score")
+    assert found == [(fitted.languages[joint.argmax()], pytest.approx(joint.max() / joint.sum(), rel=1e-4))]
+
+
+def test_repeated_rows_leave_the_sample_and_the_priors_as_they_are(spark):
+    random = Random(1)
+    rows = [(" ".join(random_words(random, 9, parts)), name) for name, parts in SYLLABLES.items() for _ in range(200)]
+    examples = small_table(spark, rows, "text string, lang string")
+    copies = spark.range(1_000_000).selectExpr(f"'{rows[0][0]}' AS text", "'aa' AS lang")
+    least_hashes = examples.selectExpr("*", "rank() OVER (PARTITION BY lang ORDER BY xxhash64(text)) AS place")
+    crowded = fit_languages(examples.union(copies), examples_per_language=20, iterations=1)
+    plain = fit_languages(least_hashes.where("place <= 20"), iterations=1)
+    np.testing.assert_allclose(crowded.probabilities, plain.probabilities, rtol=1e-5)
+    assert list(crowded.priors) == [1 / 3] * 3
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    alike = replace(model, priors=np.full(3, 1 / 3), probabilities=model.probabilities[:, [0, 1, 1]])
+    found = identify_language(documents(spark, ["schung keitä " * 9] * 2), alike)
+    assert rows_of(found, "lang_pred", "lang_score") == [("bb", pytest.approx(0.5))] * 2
+
+
 def test_odd_and_long_texts(spark, model):
     texts = [*ODD_TEXTS, "and the " * 20 + "schung keitä " * 200_000, "коли" * 5000, "\U00020000" * 300]
     found = identify_language(documents(spark, texts).selectExpr("*", "0 AS lang_pred"), model)
