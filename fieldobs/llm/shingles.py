@@ -36,6 +36,7 @@ _POSTINGS = {"ids": np.int64, "shingles": np.uint64}
 _RATINGS = {"ids": np.int64, "keys": np.int64, "rarities": np.uint8}
 
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_KEY_FACTOR, _WITHIN_RANGE = 0x9E3779B1, 2**32 - 1
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -80,6 +81,8 @@ def rated_shingles(texts: DataFrame, width: int, text_bytes_per_range: int) -> t
 def read_ratings(shard: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Each document of a shard: its id, its set's size, and the sorted keys and the rarities of what isn't private."""
     ids, keys, rarities = unpack(shard, _RATINGS).values()
+    # Keys travel as small numbers, which pack well. An odd factor spreads them one to one over their whole range.
+    keys = (keys & ~_WITHIN_RANGE) | (keys * _KEY_FACTOR & _WITHIN_RANGE)
     for doc_id, own in groups_of(ids):
         shared = own[rarities[own] != PRIVATE]
         distinct, firsts = np.unique(keys[shared], return_index=True)

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from fieldobs.llm import linking, packets, shingles
+from fieldobs.llm import jaccard, linking, packets, shingles
 from fieldobs.llm.jaccard import drop_near_duplicates, jaccard_join
 from fieldobs.llm.queries import near_duplicate_groups
 from fieldobs.llm.queries_sql import NEAR_DUPLICATE_GROUPS
@@ -95,3 +95,11 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert rows_of(jaccard_join(documents(spark, []))) == []
+
+
+def test_all_fragments_hold_a_fair_share_of_even_a_small_corpus(spark, monkeypatch):
+    seen, compare = [], jaccard._compared_by_fragment
+    monkeypatch.setattr(jaccard, "_compared_by_fragment", lambda *given: seen.append(given[0]) or compare(*given))
+    jaccard_join(documents(spark, [" ".join(random_words(Random(5), 2000))] * 2))
+    sizes = list(map(len, seen[0].first().segments))
+    assert len(sizes) == 4 and min(sizes) > 0.8 * max(sizes)
