@@ -1,6 +1,8 @@
 """From raw documents to a tokenised training mix: filter, deduplicate, mask, mix and encode.
 
-Each stage takes what the one before kept. All but the last return the columns that they were given.
+Each stage takes what the one before kept. All but the last return the columns that they were given, and from the mix
+on every row also carries its place in it. No stage minds nulls in any column, and each turns an empty table into an
+empty one.
 """
 
 import argparse
@@ -18,31 +20,50 @@ from fieldobs.sources.scratch import scratch_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model learned from the folder's labels rejects."""
+    """Drop the documents that the model learned from the folder's labels rejects.
+
+    Null and empty texts stay. A text of any length goes if one window of it is toxic. Repeated rows stay or go
+    together, and all columns pass through unchanged, whatever their names.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a Jaccard similarity of 0.8 over five-word shingles."""
+    """Keep the first document of each group linked by a Jaccard similarity of 0.8 over five-word shingles.
+
+    Whole texts are compared, and a pair at exactly 0.8 is linked. Null and wordless texts link with nothing and stay,
+    as do rows without an id. Of rows that share an id one stays. All columns pass through, whatever their names.
+    """
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every document stays, and ``n_chars`` follows its new text."""
+    """Replace personal data by tags, anywhere in texts of any length, and let ``n_chars`` follow the new text.
+
+    Every row stays, repeated ones too. Null and empty texts and all other columns are unchanged, whatever their names.
+    """
     masked = mask_pii(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A shuffled mix of as many words as came in, with a row for each time that a document is taken."""
-    weights = cyclic_weights(mixing.source_sizes(docs, F.lit(1)))
-    wrapped = docs.select("doc_id", "source", mixing.word_count().alias("size"), F.struct("*").alias("document"))
-    return mixing.mix_sources(wrapped, weights, size=F.col("size")).select("document.*")
+    """A shuffled mix of as many words as came in, with a row for each time that a document is taken.
+
+    Its place in the mix is added as ``epoch``, ``shard`` and ``shuffle_key``, which replace columns of those names.
+    Texts are taken whole, and null ones count as no words. Null is a source like any other, and repeated rows are
+    taken together.
+    """
+    return mixing.mix_sources(docs, cyclic_weights(mixing.source_sizes(docs, F.lit(1))))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, in place of its text."""
-    return piece_encoding.encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """The SentencePiece ids of every row in place of its text. A mix comes out shard by shard, in its shuffled order.
+
+    A null or empty text has no ids, and a long one is never cut. Repeated rows stay repeated. Columns called
+    ``token_ids``, ``round_trip`` or ``n_tokens`` are replaced.
+    """
+    ids = piece_encoding.encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    return mixing.in_shard_order(ids, _shards_of(docs)) if {"shard", "shuffle_key"} <= set(docs.columns) else ids
 
 
 STAGES = [
@@ -63,12 +84,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_shards(mix: DataFrame, path: str) -> None:
+    """Write a new folder with one file per shard, whose rows are in the order in which they are to be read."""
+    mixing.in_shard_order(mix, _shards_of(mix)).write.partitionBy("shard").parquet(path)
+
+
+def _shards_of(mix: DataFrame) -> int:
+    return (mix.agg(F.max("shard")).first()[0] or 0) + 1
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("--output", required=True, help="new folder for the encoded mix")
+    parser.add_argument("--output", required=True, help="new folder for the encoded mix, with a folder per shard")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    write_shards(run(build_session(), options.data_dir), options.output)
 
 
 if __name__ == "__main__":
