@@ -28,7 +28,8 @@ def encode(
     """Add ``token_ids``, as the SentencePiece library gives them without begin and end marks, and ``round_trip``.
 
     ``round_trip`` tells whether decoding gives the text back, which it does unless the model normalises it or it
-    holds U+2581, the model's mark for a space. A null or empty text has no ids and passes.
+    holds U+2581, the model's mark for a space. A null or empty text has no ids and passes. Repeated rows stay
+    repeated, an empty table stays empty, and input columns with one of the added names are replaced.
     """
     model = PieceModel.load(model_path)
     if chunk_bytes < model.margin:

@@ -46,7 +46,8 @@ def count_tokens(
     """Add ``n_tokens``: the length of each whole text's encoding, with no special tokens added and none cut off.
 
     A null or empty text has none. The broadcast table holds up to ``table_entries`` pre-tokens, the most frequent
-    in about ``sampled_documents`` texts; the counts don't depend on either number.
+    in about ``sampled_documents`` texts; the counts don't depend on either number. Repeated rows stay repeated, an
+    empty table stays empty, and an input column called ``n_tokens`` is replaced.
     """
     supply_package(docs.sparkSession)
     counter = _Counter.of(read_tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER).decode())

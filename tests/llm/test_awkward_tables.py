@@ -54,6 +54,7 @@ def folder(spark, tmp_path_factory):
         (queries.piece_encodings, "n_tokens", 0),
         (queries.toxicity_scores, "predicted", 0),
         (queries.token_counts, "n_tokens", 0),
+        (queries.document_quality, "kept", False),
     ],
 )
 def test_queries_about_single_texts_answer_for_every_row(spark, folder, query, column, of_null_text):
@@ -80,5 +81,8 @@ def test_only_the_copied_vector_is_linked_and_a_search_finds_it(spark, folder):
 
 def test_the_pipeline_passes_other_columns_through(spark, folder):
     encoded = corpus_pipeline.run(spark, folder)
-    assert set(rows_of(encoded, *CLASHING, "with.dot")) == {("own",) * (len(CLASHING) + 1)}
+    replaced = {"shard": "int", "epoch": "int"}
+    others = [name for name in [*CLASHING, "with.dot"] if name not in replaced]
+    assert set(rows_of(encoded, *others)) == {("own",) * len(others)}
+    assert replaced.items() <= set(encoded.dtypes)
     assert rows_of(encoded.selectExpr("min(doc_id) >= 15", "bool_and(tags.own = 1)")) == [(True, True)]

@@ -2,13 +2,17 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from fieldobs.llm.piece_encoding import decode
 from fieldobs.llm.workers import small_table
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, random_words
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, epoch string"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, size string, number string"
+
+PLACE_IN_MIX = [("epoch", "int"), ("shard", "int"), ("shuffle_key", "bigint")]
 
 
 def write_folder(spark, folder, rows, labels):
@@ -30,15 +34,28 @@ def test_every_stage_takes_effect(spark, tmp_path):
         results.append(spark.read.parquet(f"{folder}/{name}"))
     clean, distinct, masked, mixed, encoded = results
 
-    assert all(result.dtypes == docs.dtypes for result in results[:-1])
+    assert [result.dtypes for result in results[:-1]] == [docs.dtypes] * 3 + [docs.dtypes + PLACE_IN_MIX]
     assert rows_of(clean) == rows_of(docs.where("doc_id >= 20"))
     assert rows_of(distinct) == rows_of(clean.where("doc_id NOT IN (120, 121)").distinct())
     changed = set(rows_of(masked, "doc_id", "text")) ^ set(rows_of(distinct, "doc_id", "text"))
     assert changed == {(122, texts[122]), (122, "write to <EMAIL> today")}
-    assert set(rows_of(mixed)) <= set(rows_of(masked))
+    assert set(rows_of(mixed, *docs.columns)) <= set(rows_of(masked))
     assert rows_of(mixed.where("source = 'a'").groupBy("doc_id").count().select("count").distinct()) == [(3,)]
     assert rows_of(decode(encoded), "doc_id", "decoded_text") == rows_of(mixed.fillna({"text": ""}), "doc_id", "text")
 
 
+def test_the_output_has_the_same_shards_and_order_however_its_input_is_laid_out(spark, tmp_path):
+    random = Random(1)
+    texts = [" ".join(random_words(random, 30_000 if number == 7 else 300)) for number in range(150)]
+    rows = [(number, text, "ab"[number % 2]) for number, text in enumerate(texts)]
+    docs, written = small_table(spark, rows, "doc_id long, text string, source string"), []
+    for partitions in (1, 5):
+        mixed, folder = corpus_pipeline.mixed(spark, docs.repartition(partitions), ""), tmp_path / str(partitions)
+        corpus_pipeline.write_shards(corpus_pipeline.encoded(spark, mixed.checkpoint(), "").checkpoint(), str(folder))
+        written.append([pq.read_table(path).to_pydict() for path in sorted(folder.glob("shard=*/*.parquet"))])
+    assert len(written[0]) == 8 and written[0] == written[1]
+    assert all(shard["shuffle_key"] == sorted(shard["shuffle_key"]) for shard in written[0])
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))) == []
