@@ -80,6 +80,11 @@ def balanced_join(
     return _salted_join(left, right, key, how, _hot_keys(left if keys_from is None else keys_from, right, key))
 
 
+def hot_key_salts(rows: DataFrame, key: str) -> DataFrame:
+    """Each hot key, null included, with the number of ``salts`` that its rows should be dealt over."""
+    return _hot_keys(rows, rows.limit(0), key).selectExpr(f"_hot_key AS {key}", "_salts AS salts")
+
+
 def _salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
     """A hot key's rows each get one salt on the side that has more of them, and every salt on the other side."""
     if hot.isEmpty():

@@ -1,8 +1,10 @@
 """Splitting CSV files of any size into records, in parallel, although quoted fields may hold line breaks.
 
-A line break ends a record exactly if an even number of quotes precedes it in its file. A first pass counts the
-quotes of each split, which tells every split whether it begins inside a field. A second pass joins lines into
-records and stores them. Only the records that cross from one split into the next are shuffled.
+At a line break a parser is in one of two states: inside a quoted field, or outside, where the record ends. A quote
+opens a field only at the field's start, so a stray one elsewhere spoils just its own record. Every line has an
+**effect**, the state in which it ends for each in which it may begin. Effects compose. A first pass reduces each split
+to one, and a prefix scan over those tells every split the state it begins in. A second pass joins lines into records
+and stores them. Only the records that cross from one split into the next are shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,35 +14,44 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.sources.scratch import materialize, store
 from fieldobs.sources.shipping import supply_package
 
-# A record that is still open after so many bytes comes from a stray quote, and is passed on in broken pieces.
-LONGEST_RECORD = 32 * 2**20
+# A record becomes one row, so one of more bytes than this setting allows is refused before it is put together.
+LONGEST_RECORD_SETTING = "spark.fieldobs.csv.maxRecordBytes"
+_LONGEST_RECORD = 128 * 2**20
 
 _MOST_SPLITS = 2_000_000
 
-# A row has the ``text`` of a record, or a ``piece`` of one that crosses the edge of its split.
+# An effect's low bit is set if it leads from outside a quoted field into one, and its high bit if from inside.
+_LEADS_OUT, _SWAPS, _KEEPS, _LEADS_IN = range(4)
+
+# A row has the ``text`` of a record, or a ``piece`` of one that crosses the edge of its split or is too long.
 _PIECES = "split long, starts_file boolean, opens boolean, text string, piece string"
 
 
-def read_records(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def read_records(spark: SparkSession, path: str, separator: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Parse each non-empty record of a file or folder once, and keep the result in the shared folder.
 
     ``parse`` sees a record's ``text`` and whether it ``starts_file``. It may drop records and change that text, and
     passes on other columns and the rows without a text. What it leaves gets its ``file``, the time that was
     ``written_at``, and a ``record_no`` from 1, file after file in order of name.
+
+    No record is ever cut. A file that ends inside a quoted field, or has a record longer than the setting
+    spark.fieldobs.csv.maxRecordBytes (128 MiB by default), is refused by name, wherever its splits fall.
     """
     supply_package(spark)
+    longest = int(spark.conf.get(LONGEST_RECORD_SETTING, str(_LONGEST_RECORD)))
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "_metadata.file_modification_time AS written_at",
         "make_valid_utf8(value) AS line",
     )
+    lines = lines.withColumn("effect", _effect_of(F.col("line"), separator))
     splits = _splits_of(lines)
 
     def parsed(records: DataFrame) -> DataFrame:
@@ -49,39 +60,69 @@ def read_records(spark: SparkSession, path: str, parse: Callable[[DataFrame], Da
 
     joined = (
         lines.join(splits, ["file", "block"])
-        .selectExpr("split", "block = 0 AS is_first", "in_field", "line")
-        .mapInArrow(_join_lines, _PIECES)
+        .selectExpr("split", "block = 0 AS is_first", "in_field", "line", "effect")
+        .mapInArrow(lambda batches: _join_lines(batches, longest), _PIECES)
     )
     within_splits = store(parsed(joined).withColumn("serial", F.monotonically_increasing_id()))
-    across_splits = (
-        within_splits.where("piece IS NOT NULL")
-        .join(splits, "split")
-        .withColumn("record", F.expr("count_if(opens) OVER (PARTITION BY file ORDER BY split, serial)"))
-        .groupBy("file", "record")
-        .agg(
-            F.expr("min(struct(split, serial, starts_file)) AS first"),
-            F.expr(r"array_join(sort_array(collect_list(struct(split, serial, piece))).piece, '\n') AS text"),
-        )
-        .select("first.*", "text")
-    )
+    across_splits = _from_pieces(within_splits.where("piece IS NOT NULL").join(splits, "split"), longest)
     whole = within_splits.where("piece IS NULL").drop("opens", "piece")
     return _numbered(whole.unionByName(materialize(parsed(across_splits))), splits)
 
 
+def _effect_of(line: Column, separator: str) -> Column:
+    """Whatever follows a field's closing quote runs on to the next separator, like a field without quotes."""
+    sign, quoted = rf"\x{{{ord(separator):x}}}", '[^"]*+(?:""[^"]*+)*+'
+    from_outside = rf'(?:(?:"{quoted}"|(?!"))[^{sign}]*+{sign})*+"{quoted}\z'
+    from_inside = rf'{quoted}(?:\z|"[^{sign}]*+{sign}{from_outside})'
+    low, high = (line.rlike(rf"\A{ends_inside}").cast("int") for ends_inside in (from_outside, from_inside))
+    return F.when(line.contains('"'), low + 2 * high).otherwise(_KEEPS).cast("byte")
+
+
+def _states_after(effects: np.ndarray, in_field: bool) -> np.ndarray:
+    """Whether each line ends inside a field: as the last effect that leads in or out left it, and swapped since."""
+    swapped = np.cumsum(effects == _SWAPS) % 2 == 1
+    settles = (effects == _LEADS_OUT) | (effects == _LEADS_IN)
+    unswapped = np.append(in_field, (effects[settles] == _LEADS_IN) ^ swapped[settles])
+    return unswapped[np.cumsum(settles)] ^ swapped
+
+
+def _compose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each split of a task, with the effect of all its lines."""
+    splits: dict[tuple[str, int], dict] = {}
+    for batch in batches:
+        files = batch["file"].dictionary_encode().indices
+        changes = np.diff(files, prepend=-1, append=-1) | np.diff(batch["block"], prepend=-1, append=-1)
+        for start, stop in pairwise(np.flatnonzero(changes).tolist()):
+            first = batch[start : start + 1].to_pylist()[0]
+            split = splits.setdefault((first["file"], first["block"]), first | {"effect": _KEEPS})
+            effects = batch["effect"][start:stop].to_numpy()
+            split["effect"] = sum(bit for bit in (1, 2) if _states_after(effects, bool(split["effect"] & bit))[-1])
+    if splits:
+        yield pa.RecordBatch.from_pylist(list(splits.values()), batch.schema)
+
+
 def _splits_of(lines: DataFrame) -> DataFrame:
-    """A row per split, numbered from 1. Raises for an unclosed quote, as no record after one can be trusted.
+    """A row per split, numbered from 1, and whether it begins ``in_field``. Raises if a file ends in one.
 
-    The table is marked for broadcast, which keeps lines in their order. It is no larger than the list of splits that
-    Spark holds in memory for any scan.
+    The scan is that of ``_states_after``, over each file's splits. The table is marked for broadcast, which keeps lines
+    in their order. It is no larger than the list of splits that Spark holds in memory for any scan.
     """
-    so_far = "OVER (ORDER BY file, block)"
+    effects, so_far = lines.drop("line"), "OVER (PARTITION BY file ORDER BY block)"
+    unswapped = f"CASE effect WHEN {_LEADS_OUT} THEN swapped WHEN {_LEADS_IN} THEN NOT swapped END"
     splits = materialize(
-        lines.groupBy("file", "block", "written_at")
-        .agg(F.expr("""sum(octet_length(line) - octet_length(replace(line, '"'))) AS quotes"""))
-        .selectExpr("*", f"count(*) {so_far} AS split", f"(sum(quotes) {so_far} - quotes) % 2 = 1 AS in_field")
+        effects.mapInArrow(_compose_splits, effects.schema)
+        .withColumn("swapped", F.expr(f"count_if(effect = {_SWAPS}) {so_far} % 2 = 1"))
+        .withColumn("ends_in_field", F.expr(f"coalesce(last({unswapped}, true) {so_far}, false) <> swapped"))
+        .selectExpr(
+            "file",
+            "block",
+            "written_at",
+            "count(*) OVER (ORDER BY file, block) AS split",
+            f"lag(ends_in_field, 1, false) {so_far} AS in_field",
+            f"ends_in_field AND lead(block) {so_far} IS NULL AS unclosed",
+        )
     )
-    files = splits.groupBy("file").agg(F.count("*").alias("splits"), F.expr("sum(quotes) % 2 = 1 AS unclosed"))
-    count, unclosed = files.selectExpr("coalesce(sum(splits), 0)", "min(file) FILTER (WHERE unclosed)").first()
+    count, unclosed = splits.selectExpr("count(*)", "min(file) FILTER (WHERE unclosed)").first()
     if unclosed:
         raise ValueError(f"{unclosed} has an unclosed quote")
     if count > _MOST_SPLITS:
@@ -89,6 +130,29 @@ def _splits_of(lines: DataFrame) -> DataFrame:
     return F.broadcast(splits)
 
 
+def _from_pieces(pieces: DataFrame, longest: int) -> DataFrame:
+    """The records that these pieces make up. Which belong together is settled from their sizes alone."""
+    grouped = materialize(
+        pieces.selectExpr("file", "split", "serial", "opens", "octet_length(piece) AS size").withColumn(
+            "record", F.expr("count_if(opens) OVER (PARTITION BY file ORDER BY split, serial)")
+        )
+    )
+    sizes = grouped.groupBy("file", "record").agg(F.expr("sum(size + 1) - 1 AS size"))
+    for file, _, size in sizes.where(F.col("size") > longest).orderBy("file", "record").take(1):
+        raise ValueError(
+            f"{file} has a record of {size} bytes; look for a stray opening quote, or raise {LONGEST_RECORD_SETTING}"
+        )
+    return (
+        pieces.join(grouped.select("split", "serial", "record"), ["split", "serial"])
+        .groupBy("file", "record")
+        .agg(
+            F.expr("min(struct(split, serial, starts_file)) AS first"),
+            F.expr(r"array_join(sort_array(collect_list(struct(split, serial, piece))).piece, '\n') AS text"),
+        )
+        .select("first.*", "text")
+    )
+
+
 def _numbered(records: DataFrame, splits: DataFrame) -> DataFrame:
     """A split's records have consecutive serials, so only a row per split has to pass through a window."""
     offsets = (
@@ -108,53 +172,55 @@ def _numbered(records: DataFrame, splits: DataFrame) -> DataFrame:
 
 @dataclass
 class _Split:
-    """Joins the lines of one split. What it can't finish, at its start or its end, it passes on as a piece."""
+    """Joins the lines of one split. What it can't finish, or finds too long, it passes on in pieces."""
 
     number: int
-    is_first: bool
-    in_field: bool
-    began_in_field: bool
-    passed_on: int = 0
+    longest: int
+    starts_file: bool = False
+    in_field: bool = False
+    continues_record: bool = False
     waiting: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
 
-    def take(self, lines: pa.Array) -> Iterator[pa.RecordBatch]:
-        in_field = (np.cumsum(pc.count_substring(lines, '"')) + self.in_field) % 2 == 1
+    def take(self, lines: pa.Array, effects: np.ndarray) -> Iterator[pa.RecordBatch]:
+        in_field = _states_after(effects, self.in_field)
         bounds = np.append(0, np.flatnonzero(~in_field) + 1 + len(self.waiting))
         lines = pa.concat_arrays([self.waiting, lines.cast(pa.string())])
         self.in_field, self.waiting = bool(in_field[-1]), lines[bounds[-1] :]
-        yield self._pieces(lines, bounds, ended=True)
-        if self.waiting.nbytes > LONGEST_RECORD:
-            yield from self.flush(ended=True)
+        if len(bounds) > 1:
+            yield self._pieces(lines, bounds, ended=True)
+        if self.waiting.nbytes > self.longest:
+            yield from self.flush()
 
-    def flush(self, ended: bool) -> Iterator[pa.RecordBatch]:
+    def flush(self) -> Iterator[pa.RecordBatch]:
         if len(self.waiting):
-            yield self._pieces(self.waiting, np.array([0, len(self.waiting)]), ended)
+            yield self._pieces(self.waiting, np.array([0, len(self.waiting)]), ended=False)
             self.waiting = self.waiting[:0]
 
     def _pieces(self, lines: pa.Array, bounds: np.ndarray, ended: bool) -> pa.RecordBatch:
         texts = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), lines), "\n")
-        leads = self.passed_on + np.arange(len(texts)) == 0
-        self.passed_on += len(texts)
-        opens = ~(leads & self.began_in_field)
+        leads = np.arange(len(texts)) == 0
+        starts_file, opens = leads & self.starts_file, ~(leads & self.continues_record)
+        self.starts_file, self.continues_record = False, not ended
+        is_whole = opens & ended & (pc.binary_length(texts).to_numpy() <= self.longest)
         return pa.record_batch(
             {
                 "split": np.full(len(texts), self.number),
-                "starts_file": leads & self.is_first,
+                "starts_file": starts_file,
                 "opens": opens,
-                "text": pc.if_else(opens & ended, texts, None),
-                "piece": pc.if_else(opens & ended, None, texts),
+                "text": pc.if_else(is_whole, texts, None),
+                "piece": pc.if_else(is_whole, None, texts),
             }
         )
 
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = _Split(0, is_first=False, in_field=False, began_in_field=False)
+def _join_lines(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    split = _Split(0, longest)
     for batch in batches:
         changes = np.flatnonzero(np.diff(batch["split"], prepend=0, append=0))
         for start, stop in pairwise(changes.tolist()):
             number, is_first, in_field = (batch[name][start].as_py() for name in ("split", "is_first", "in_field"))
             if number != split.number:
-                yield from split.flush(ended=False)
-                split = _Split(number, is_first, in_field, began_in_field=in_field)
-            yield from split.take(batch["line"][start:stop])
-    yield from split.flush(ended=False)
+                yield from split.flush()
+                split = _Split(number, longest, is_first, in_field, continues_record=in_field)
+            yield from split.take(batch["line"][start:stop], batch["effect"][start:stop].to_numpy())
+    yield from split.flush()

@@ -52,10 +52,16 @@ def read_header(spark: SparkSession, path: str, separator: str) -> list[str]:
     return next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")], delimiter=separator))
 
 
-def column_names(header: list[str], path: str, schema: StructType, renames: Mapping[str, str]) -> list[str]:
-    """The names by which a header's columns go here. Raises unless they include those that the schema needs."""
+def column_names(
+    header: list[str],
+    path: str,
+    schema: StructType,
+    renames: Mapping[str, str],
+    spare: Sequence[str] = DELIVERY_COLUMNS,
+) -> list[str]:
+    """The names by which a header's columns go here. Raises if it lacks any of the schema's but the ``spare`` ones."""
     names = [renames.get(name, name).strip().lower().replace(" ", "_") for name in header]
-    if missing := [name for name in schema.names if name not in (*names, *DELIVERY_COLUMNS)]:
+    if missing := [name for name in schema.names if name not in (*names, *spare)]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return names
 
@@ -84,7 +90,7 @@ def parse_delimited(
     else:
         names = column_names(header, path, schema, renames or {})
     types = {names.index(column.name): column.dataType for column in schema if column.name in names}
-    parsed = read_records(spark, path, lambda texts: _typed(texts, header, types, separator))
+    parsed = read_records(spark, path, separator, lambda texts: _typed(texts, header, types, separator))
     sources = {"line_no": "record_no", "received_at": "written_at"} | {names[at]: f"value_{at}" for at in types}
     row = F.struct(*(F.col(sources[name]).alias(name) for name in schema.names))
     return parsed.select("file", "record_no", row.alias("row"), "problem", "text")
@@ -108,19 +114,30 @@ def read_delimited(
     return without_broken_records(parse_delimited(spark, path, schema, separator, renames)).select("row.*")
 
 
-def stream_delimited(reader: DataStreamReader, path: str, schema: StructType, separator: str = ",") -> DataFrame:
-    """Arriving files that have a header and all the columns in order, with values as ``read_delimited`` gives them.
+def stream_delimited(
+    reader: DataStreamReader,
+    path: str,
+    header: list[str],
+    schema: StructType,
+    separator: str,
+    renames: Mapping[str, str],
+) -> DataFrame:
+    """Arriving files with one ``header``, whose columns and values are found as ``read_delimited`` finds them.
 
-    A broken record stops the stream with an error that names its file. A quote left open in a last field breaks no
-    count of fields, but it shows as a line break in a value that isn't text.
+    Raises if the header lacks a column. A file with another header, or a broken record, stops the stream with an error
+    that names the file. A quote left open in a last field breaks no count of fields, but it shows as a line break in a
+    value that isn't text.
     """
-    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    names = column_names(header, path, schema, renames, spare=())
+    texts = StructType([StructField(name or _NULL_SPELLING, StringType()) for name in header])
     strict = reader.options(**read_options(separator), mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
-    runs_on = F.concat_ws("", *(column.name for column in schema if column.dataType != StringType())).contains("\n")
+    fields = strict.schema(texts).csv(path).toDF(*(f"field_{place}" for place in range(len(header))))
+    wanted = {f"field_{names.index(column.name)}": column for column in schema}
+    typed = (field for field, column in wanted.items() if column.dataType != StringType())
     refusal = F.raise_error(F.concat(F.lit("A quote is never closed in "), F.input_file_name()))
-    values = F.struct(*(_cast(column.name, column.dataType).alias(column.name) for column in schema))
+    values = F.struct(*(_cast(field, column.dataType).alias(column.name) for field, column in wanted.items()))
     # No later filter may reach the parser, which would pass over the broken records that it rejects.
-    checked = evaluated_once(strict.schema(texts).csv(path), row=F.when(runs_on, refusal).otherwise(values))
+    checked = evaluated_once(fields, row=F.when(F.concat_ws("", *typed).contains("\n"), refusal).otherwise(values))
     return checked.select("row.*")
 
 

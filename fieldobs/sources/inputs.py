@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from fieldobs.sources import filesystem, schemas
-from fieldobs.sources.delimited import column_names, read_delimited, read_header
+from fieldobs.sources.delimited import column_names, read_delimited, read_header, stream_delimited
 from fieldobs.sources.geojson import read_boundaries
 from fieldobs.sources.outputs import no_rows
 from fieldobs.sources.text_files import read_documents, read_lines
+from fieldobs.sources.versioned import VersionedTable
 
 RENAME_SETTING = "spark.fieldobs.rename"
 
@@ -53,6 +54,24 @@ class Input:
                 raise FileNotFoundError(f"The input {self.name} was not found at {path}") from error
             raise
 
+    def stream(self, spark: SparkSession, path: str, options: Mapping[str, int]) -> DataFrame:
+        """Arriving files as a stream with the source's ``options``, and with the rows that ``read`` would give.
+
+        All files must have one layout. It is taken from those that are there already, and refused by name if it lacks
+        a column. With no file yet, the declared columns are expected, under the names that the renames give them.
+        """
+        renames, reader = column_mapping(spark), spark.readStream.options(**options)
+        called = {new: old for old, new in renames.items()}
+        expected = StructType([StructField(called.get(c.name, c.name), c.dataType) for c in self.schema])
+        # A stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
+        folder, slash, name = path.rpartition("/")
+        watched = f"{folder}{slash}{{{name}}}" if filesystem.is_file(spark, path) else path
+        if self.is_parquet(spark, path):
+            layout = _layout_of(spark, path) or expected
+            return reader.schema(layout).parquet(watched).selectExpr(*_declared(layout, path, self.schema, renames))
+        header = read_header(spark, path, self.separator) or expected.names
+        return stream_delimited(reader, watched, header, self.schema, self.separator, renames)
+
     def path_in(self, spark: SparkSession, folder: str) -> str:
         """Where a data folder keeps this input: under its name, as Parquet if present and otherwise as delivered."""
         stem = f"{folder.rstrip('/')}/{self.name}"
@@ -74,16 +93,26 @@ def column_mapping(spark: SparkSession, renames: Sequence[str] = ()) -> dict[str
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str]) -> DataFrame:
+    """A file or a folder of files, or the current version of a store."""
     stamp = filesystem.file_stamp(spark, path)
+    if not stamp and (store := VersionedTable(spark, path, schema)).version:
+        if not store.paths():
+            return no_rows(spark, schema)
+        current = spark.read.option("basePath", f"{store.root}/data").parquet(*store.paths())
+        return current.selectExpr(*_declared(current.schema, path, schema, renames))
     layout = _layout_of_file(spark, path, stamp) if stamp else _layout_of(spark, path)
     if layout is None:
         return no_rows(spark, schema)
+    return spark.read.schema(layout).parquet(path).selectExpr(*_declared(layout, path, schema, renames))
+
+
+def _declared(layout: StructType, path: str, schema: StructType, renames: Mapping[str, str]) -> list[str]:
+    """SQL for the schema's columns from those that are stored."""
     stored = {name: name for name in layout.names if name not in renames}
     stored |= {new: old for old, new in renames.items() if old in layout.names}
     if missing := [name for name in schema.names if name not in stored]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    declared = (f"try_cast(`{stored[c.name]}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
-    return spark.read.schema(layout).parquet(path).selectExpr(*declared)
+    return [f"try_cast(`{stored[c.name]}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
 
 
 def _layout_of(spark: SparkSession, path: str) -> StructType | None:

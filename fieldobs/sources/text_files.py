@@ -1,11 +1,14 @@
 """Plain text as rows: one per line or one per file."""
 
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldobs.sources.scratch import materialize
+
 # Spark reports file names as they stand in a URI, where '+' means itself.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
@@ -37,6 +40,22 @@ def read_lines(spark: SparkSession, path: str, line_break: str | None = None) ->
     return with_line_no(scan.selectExpr(_FILE_NAME, "value AS line"))
 
 
+def stream_lines(spark: SparkSession, folder: str, options: Mapping[str, int]) -> DataFrame:
+    """``file_name`` and ``line`` for every line of arriving files. A batch holds whole files, however large."""
+    scan = spark.readStream.options(**options).text(folder, lineSep="\n")
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    return scan.selectExpr(_FILE_NAME, line, "_metadata.file_block_start AS _block")
+
+
+def with_place_in_file(batch: DataFrame) -> DataFrame:
+    """Give the lines in a batch of ``stream_lines`` their ``place`` in their file, from 1."""
+    placed = materialize(batch.withColumn("_id", F.monotonically_increasing_id()))
+    offset = "sum(_rows) OVER (PARTITION BY file_name ORDER BY _block) - _last_id AS _offset"
+    splits = placed.groupBy("file_name", "_block").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+    numbered = placed.join(splits.selectExpr("file_name", "_block", offset), ["file_name", "_block"])
+    return numbered.selectExpr("file_name", "line", "_id + _offset AS place")
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``body`` for every file of a folder.
 

@@ -1,15 +1,18 @@
 """Streams of arriving export files, and running a query over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.joins import narrowed_to
 from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.buckets import files_for
-from fieldobs.sources.delimited import DELIVERY_COLUMNS, stream_delimited
+from fieldobs.sources.delimited import DELIVERY_COLUMNS
+from fieldobs.sources.outputs import no_rows
 
 # Unless told a number of files, a stream works through a backlog in batches of about this size.
 BYTES_PER_BATCH = 64 * 2**30
@@ -18,12 +21,17 @@ BYTES_PER_BATCH = 64 * 2**30
 def read_arrivals(
     spark: SparkSession, export: inputs.Input, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An export's files as a stream, oldest first. CSV files must hold all the export's columns, in their order."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader, watched = spark.readStream.options(**limit), _as_watched(spark, path)
-    if export.is_parquet(spark, path):
-        return reader.schema(export.schema).parquet(watched)
-    return stream_delimited(reader, watched, export.schema, export.separator)
+    """An export's files as a stream, oldest first. Columns are found by name, and a missing one is refused."""
+    return export.stream(spark, path, batch_limit(files_per_batch))
+
+
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+
+
+def arrived_so_far(spark: SparkSession, export: inputs.Input, path: str) -> DataFrame:
+    """The rows of all files that have arrived, as a table."""
+    return export.read(spark, path) if filesystem.telling_names(spark, path) else no_rows(spark, export.schema)
 
 
 def confident_arrivals(spark: SparkSession, path: str, min_confidence: float, files_per_batch: int | None) -> DataFrame:
@@ -50,16 +58,19 @@ def observe_batch(arrived: DataFrame, recordings: str, species_list: str) -> Dat
 
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None) -> None:
     """Call ``apply`` with each batch and its number. After a stop, the last batch may come a second time."""
+    with running(rows, apply, output, interval) as query:
+        query.awaitTermination()
+
+
+@contextmanager
+def running(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None
+) -> Iterator[StreamingQuery]:
+    """The query of ``for_each_batch``, which is stopped on leaving."""
     writer = rows.writeStream.foreachBatch(apply)
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = paced.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
-
-
-def _as_watched(spark: SparkSession, path: str) -> str:
-    """A stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it."""
-    folder, separator, name = path.rpartition("/")
-    return f"{folder}{separator}{{{name}}}" if filesystem.is_file(spark, path) else path

@@ -1,28 +1,37 @@
 """Streams that pass rows on: completed into observations, paired with recordings, or freed of copies."""
 
-from functools import partial
+import json
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_at_least
 from fieldobs.operators.grid import with_grid_square
-from fieldobs.operators.joins import balanced_join
+from fieldobs.operators.joins import broadcast_if_small, hot_key_salts
 from fieldobs.operators.scaling import spread
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job
-from fieldobs.sources import inputs
-from fieldobs.sources.outputs import no_rows, read_output, write_parquet
-from fieldobs.sources.schemas import BIGINT, GRIDDED_OBSERVATIONS, TEXT, TIMESTAMP, columns
-from fieldobs.streaming.arrivals import confident_arrivals, for_each_batch, observe_batch, read_arrivals
-from fieldobs.streaming.recent import EVER_AFTER, EVER_BEFORE, MINUTE, RecentRows, arrived_between
+from fieldobs.sources import filesystem, inputs
+from fieldobs.sources.outputs import read_output, write_parquet
+from fieldobs.sources.schemas import BIGINT, DOUBLE, GRIDDED_OBSERVATIONS, INT, TEXT, TIMESTAMP, columns
+from fieldobs.sources.scratch import materialize
+from fieldobs.sources.shipping import supply_package
+from fieldobs.streaming.arrivals import arrived_so_far, confident_arrivals, for_each_batch, observe_batch, read_arrivals
+from fieldobs.streaming.watermarks import arrival_time, run_with_state, with_watermark
 
 STREAMED_OBSERVATIONS = columns(GRIDDED_OBSERVATIONS, line_no=BIGINT, received_at=TIMESTAMP, recording_line_no=BIGINT)
+DELIVERIES = columns(**{c.name: c.dataType for c in inputs.IDENTIFICATIONS.schema if c.name != "line_no"})
 PAIRS = columns(line_no=BIGINT, recording_line_no=BIGINT, rec_id=TEXT, species=TEXT, user_anon=TEXT, lag_seconds=BIGINT)
 
-_HEARD = columns(line_no=BIGINT, rec_id=TEXT, species=TEXT, received_at=TIMESTAMP)
-_MADE = columns(line_no=BIGINT, rec_id=TEXT, user_anon=TEXT, received_at=TIMESTAMP)
+# Rows meet within slots of so many waiting times. A recording near the edge of its slot also enters the next.
+_WAITS_PER_SLOT = 8
+
+# A final run feeds both streams a row that arrives then, which moves the watermark past every real one.
+_END_OF_TIME = "9999-01-01T00:00:00Z"
 
 
 @job
@@ -54,28 +63,33 @@ def run_stream_deduplication(
     identifications: str,
     output: str,
     disorder_minutes: int = 60,
+    reconcile: bool = False,
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append each distinct delivery once, as its first line has it: a re-sent line is dropped, a re-scored one is not.
+    """Append each distinct delivery once, with its values unchanged: a re-sent line is dropped, a re-scored one is not.
 
     Copies agree in their time of arrival, so a delivery is forgotten once the stream has moved on by more than
-    the disorder allowed in it. A row that comes later still goes to the output's quarantine.
+    the disorder allowed in it. A new delivery that comes too late for that goes to the output's quarantine. After a run
+    that was killed, ask to reconcile, which looks for such rows even if this run drops none.
     """
-    rows = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications, files_per_batch)
-    delivered = rows.drop("line_no").schema
-    delivery = F.struct(*delivered.names)
+    supply_package(spark)
+    arriving = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications, files_per_batch)
+    keyed = arriving.select(*DELIVERIES.names, _delivery_digest())
+    thinned = keyed.mapInArrow(_first_copies, keyed.schema)
+    distinct = with_watermark(thinned, "arrived_at", disorder_minutes).dropDuplicates(["digest", "arrived_at"])
 
-    def append(arrived: DataFrame, batch: int) -> None:
-        recent = RecentRows(arrived.sparkSession, output, "identifications", rows.schema, batch)
-        new = recent.take(arrived, disorder_minutes * MINUTE)
-        known = recent.between(new.first, new.last, earlier_only=True).select(delivery.alias("delivery")).distinct()
-        firsts = new.rows.groupBy(delivery.alias("delivery")).agg(F.min_by(delivery, "line_no").alias("first"))
-        _write_batch(firsts.join(known, "delivery", "left_anti").select("first.*"), output, batch)
-        recent.finish_batch(forget_before=recent.watermark)
+    def append(rows: DataFrame, batch: int) -> None:
+        _write_batch(rows.select(*DELIVERIES.names), output, batch)
 
-    for_each_batch(rows, append, output, interval)
-    return read_output(spark, f"{output}/rows", delivered)
+    def find_late(watermark: Column) -> dict[str, DataFrame]:
+        behind = arrived_so_far(spark, inputs.IDENTIFICATIONS, identifications).where(arrival_time() <= watermark)
+        firsts = behind.groupBy(_delivery_digest()).agg(F.min_by(F.struct("*"), "line_no").alias("first"))
+        passed = read_output(spark, f"{output}/rows", DELIVERIES).select(_delivery_digest())
+        return {"identifications": firsts.join(passed, "digest", "left_anti").select("first.*")}
+
+    run_with_state(distinct, append, find_late, output, interval, reconcile)
+    return read_output(spark, f"{output}/rows", DELIVERIES)
 
 
 @job
@@ -88,35 +102,50 @@ def run_stream_matching(
     wait_hours: int = 24,
     disorder_minutes: int = 60,
     final: bool = False,
+    reconcile: bool = False,
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pair confident identifications with recordings that arrive within the waiting time, before or after them.
 
-    An identification left without one is appended alone once the recordings have moved past its waiting time.
-    A final run declares that nothing more will come, which releases those still waiting. Each stream keeps its own
-    time, so one may run far ahead of the other. A row that is further behind its own stream than the allowed
-    disorder goes to the output's quarantine.
+    An identification left without one is appended alone once both streams have moved past its waiting time.
+    A final run declares that nothing more will come, which releases those still waiting. The slower stream sets the
+    watermark, so one may run far ahead of the other. A row that comes too late goes to the output's quarantine. After a
+    run that was killed, ask to reconcile, which looks for such rows even if this run drops none.
     """
     if final and interval:
         raise ValueError("A final run takes what has arrived and ends, so it has no interval")
-    done = RecentRows.batches_done(spark, output, "recordings")
-    if RecentRows(spark, output, "recordings", _MADE, done).watermark == EVER_AFTER:
-        if not final:
-            raise ValueError(f"{output} has had its final run, so it takes no further rows")
-        return read_output(spark, f"{output}/rows", PAIRS)
-
-    heard = read_arrivals(spark, inputs.IDENTIFICATIONS, identifications, files_per_batch)
-    made = read_arrivals(spark, inputs.RECORDINGS, recordings, files_per_batch)
-    both = (
-        heard.where(confidence_at_least(rules.INGEST_CONFIDENCE))
-        .select(F.struct(*_HEARD.names).alias("heard"))
-        .unionByName(made.select(F.struct(*_MADE.names).alias("made")), allowMissingColumns=True)
+    end_mark = f"{output}/control/final.json"
+    has_ended = filesystem.exists(spark, end_mark)
+    if has_ended and not final:
+        raise ValueError(f"{output} has had its final run, so it takes no further rows")
+    paths, confident = {"identifications": identifications, "recordings": recordings}, rules.INGEST_CONFIDENCE
+    heard, made = (read_arrivals(spark, inputs.BY_NAME[name], path, files_per_batch) for name, path in paths.items())
+    salts = _settled_salts(spark, identifications, output, wait_hours)
+    heard, made = (
+        rows.union(spark.readStream.schema(rows.schema).json(f"{output}/control"))
+        for rows in (heard.where(confidence_at_least(confident)), made)
     )
-    match = partial(_match_batch, output=output, wait=wait_hours * 60 * MINUTE, disorder=disorder_minutes * MINUTE)
-    for_each_batch(both, match, output, interval)
-    if final:
-        match(no_rows(spark, both.schema), RecentRows.batches_done(spark, output, "recordings"), final=True)
+    joined = _joined(heard, made, salts, wait_hours, disorder_minutes)
+
+    def append(rows: DataFrame, batch: int) -> None:
+        rows = materialize(rows).where(f"coalesce(heard_at, made_at) < TIMESTAMP '{_END_OF_TIME}'")
+        _write_batch(rows.where("heard_at IS NOT NULL").select(*PAIRS.names), output, batch)
+        write_parquet(rows.where("heard_at IS NULL").select("recording_line_no"), f"{output}/expired/batch={batch}")
+
+    def find_late(watermark: Column) -> dict[str, DataFrame]:
+        passed = read_output(spark, f"{output}/rows", PAIRS).union(read_output(spark, f"{output}/expired", PAIRS))
+        late = {}
+        for name, side, key in zip(paths, ("left", "right"), ("line_no", "recording_line_no")):
+            waiting = spark.read.load(f"{output}/checkpoint", "statestore", joinSide=side).select(f"value.{key}")
+            behind = arrived_so_far(spark, inputs.BY_NAME[name], paths[name]).where(arrival_time() <= watermark)
+            late[name] = behind.join(waiting.union(passed.select(key)).distinct().toDF("line_no"), "line_no", "anti")
+        return late | {"identifications": late["identifications"].where(confidence_at_least(confident))}
+
+    run_with_state(joined, append, find_late, output, interval, reconcile)
+    if final and not has_ended:
+        filesystem.publish_text(spark, end_mark, json.dumps({"received_at": _END_OF_TIME}))
+        run_with_state(joined, append, find_late, output, interval, reconcile=False)
     return read_output(spark, f"{output}/rows", PAIRS)
 
 
@@ -142,34 +171,67 @@ def stream_match_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _match_batch(arrived: DataFrame, batch: int, *, output: str, wait: int, disorder: int, final: bool = False) -> None:
-    """Append the pairs that have a new row on either side, and the identifications whose wait has just ended."""
-    heard = RecentRows(arrived.sparkSession, output, "identifications", _HEARD, batch)
-    made = RecentRows(arrived.sparkSession, output, "recordings", _MADE, batch)
-    waiting_since = made.watermark - wait
-    new_heard = heard.take(arrived.where("heard IS NOT NULL").select("heard.*"), disorder)
-    new_made = made.take(arrived.where("made IS NOT NULL").select("made.*"), disorder)
-    if final:
-        made.watermark = EVER_AFTER
-
-    def pairs(identifications: DataFrame, recordings: DataFrame) -> DataFrame:
-        partners = recordings.withColumnsRenamed({"line_no": "recording_line_no", "received_at": "recording_at"})
-        lag = F.unix_micros("received_at") - F.unix_micros("recording_at")
-        in_time = balanced_join(identifications, partners, "rec_id").where(F.abs(lag) <= wait)
-        return in_time.withColumn("lag_seconds", F.floor(lag / 10**6)).select(*PAIRS.names)
-
-    of_new = pairs(new_heard.rows, made.between(new_heard.first - wait, new_heard.last + wait))
-    of_earlier = pairs(heard.between(new_made.first - wait, new_made.last + wait, earlier_only=True), new_made.rows)
-
-    due_until = made.watermark - wait - 1
-    due = heard.between(waiting_since, due_until, earlier_only=True)
-    due = due.union(new_heard.rows.where(arrived_between(EVER_BEFORE, due_until)))
-    met = pairs(due, made.between(min(waiting_since, new_heard.first) - wait, due_until + wait))
-    alone = due.join(met.select("line_no").distinct(), "line_no", "left_anti").to(PAIRS)
-    _write_batch(of_new.union(of_earlier).union(alone), output, batch)
-
-    heard.finish_batch(forget_before=made.watermark - wait)
-    made.finish_batch(forget_before=min(heard.watermark - wait, made.watermark - 2 * wait))
+def _delivery_digest() -> Column:
+    """What copies of a delivery share. Adding zero makes one value of 0.0 and -0.0."""
+    values = {c.name: F.col(c.name) + 0.0 if c.dataType == DOUBLE else F.col(c.name) for c in DELIVERIES}
+    values["received_at"] = F.unix_micros("received_at")
+    spelled = F.to_json(F.struct(*(value.alias(name) for name, value in values.items())))
+    return F.unhex(F.sha2(spelled, 256)).alias("digest")
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin a crowd of copies before the shuffle, which would send every one of them to the same task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+
+def _settled_salts(spark: SparkSession, identifications: str, output: str, wait_hours: int) -> DataFrame:
+    """The salts of the recordings that were hot at the first run. They and the waiting time key the state for good."""
+    settings, folder = f"{output}/control/_wait_hours", f"{output}/hot_recordings"
+    if not filesystem.exists(spark, settings):
+        write_parquet(hot_key_salts(arrived_so_far(spark, inputs.IDENTIFICATIONS, identifications), "rec_id"), folder)
+        filesystem.publish_text(spark, settings, str(wait_hours))
+    if (settled := int(filesystem.read_text(spark, settings))) != wait_hours:
+        raise ValueError(f"{output} was begun with a wait of {settled} hours; another wait needs another output")
+    return broadcast_if_small(read_output(spark, folder, columns(rec_id=TEXT, salts=INT)))
+
+
+def _joined(heard: DataFrame, made: DataFrame, salts: DataFrame, wait_hours: int, disorder_minutes: int) -> DataFrame:
+    """The full outer join of both streams, keyed by slot of time and salt as well, so that no recording fills a task.
+
+    An identification enters once, and so comes out alone at most once. Spark's state takes null keys as equal, so a
+    row without a recording's id gets a key of its own, which meets no other.
+    """
+    wait = wait_hours * 3600 * 10**6
+
+    def key(side: str) -> str:
+        return f"coalesce('+' || rec_id, concat_ws(' ', '{side}', line_no)) AS {side}_key"
+
+    def slot(shift: int) -> str:
+        return f"(coalesce(unix_micros(received_at), 0) + {shift}L) DIV {_WAITS_PER_SLOT * wait + 1}L"
+
+    heard = heard.join(salts, "rec_id", "left").selectExpr(
+        *("line_no", "rec_id", "species", "received_at", key("heard")),
+        f"{slot(0)} AS heard_slot",
+        "pmod(hash(line_no), coalesce(salts, 1)) AS heard_salt",
+    )
+    made = (
+        made.join(salts, "rec_id", "left")
+        .withColumn("made_slot", F.expr(f"explode(sequence({slot(-wait)}, {slot(wait)}))"))
+        .selectExpr(
+            *("line_no AS recording_line_no", "user_anon", "received_at", key("made"), "made_slot"),
+            "explode(sequence(0, coalesce(salts, 1) - 1)) AS made_salt",
+        )
+    )
+    heard = with_watermark(heard, "heard_at", disorder_minutes).withColumnRenamed("received_at", "heard_time")
+    made = with_watermark(made, "made_at", disorder_minutes).withColumnRenamed("received_at", "made_time")
+    same_key = F.expr("heard_key = made_key AND heard_slot = made_slot AND heard_salt = made_salt")
+    lag = F.unix_micros("heard_time") - F.unix_micros("made_time")
+    # This range tells Spark when to forget a row. It counts days in local time, so it leaves room for summer time.
+    span = f"INTERVAL {wait_hours + 2} HOURS"
+    in_reach = F.expr(f"made_at >= heard_at - {span} AND made_at <= heard_at + {span}")
+    joined = heard.join(made, same_key & in_reach & (F.abs(lag) <= wait), "full")
+    return joined.withColumn("lag_seconds", F.floor(lag / 10**6))
 
 
 def _write_batch(rows: DataFrame, output: str, batch: int) -> None:

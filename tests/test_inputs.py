@@ -1,9 +1,12 @@
 """Reading the inputs in the formats that they are delivered in, and writing CSV. All file contents are made up."""
 
+import csv
+import gzip
 import logging
 import math
 import shutil
 from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -12,6 +15,7 @@ from fieldobs.operators.sampling import head_sample
 from fieldobs.plans.dataset import Dataset
 from fieldobs.plans.ingest import run_conversion
 from fieldobs.sources import inputs
+from fieldobs.sources.csv_records import LONGEST_RECORD_SETTING, read_records
 from fieldobs.sources.delimited import read_delimited, write_delimited
 from fieldobs.sources.schemas import BIGINT, TEXT, columns
 from fieldobs.sources.text_files import read_lines
@@ -100,6 +104,59 @@ def test_a_conversion_accounts_for_every_record(spark, tmp_path, caplog):
     assert "names.csv: 5 records read, 2 stored, 3 quarantined" in caplog.text
 
 
+def split_every(spark, size):
+    small = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.execution.arrow.maxRecordsPerBatch": 37}
+    return settings(spark, small)
+
+
+@pytest.mark.parametrize("split_bytes", [701, 2**20])
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes):
+    names = {11: '5" mic', 900: '5" mic', 500: '"two\nlines"'}
+    records = [f"{names.get(number, 'Avis')};{number};" for number in range(1, 1001)]
+    (tmp_path / "names.csv").write_text("\n".join(["species;count;breedingtime", *records]))
+    paths = {"source": f"{tmp_path}/names.csv", "output": f"{tmp_path}/sound", "quarantine": f"{tmp_path}/faulty"}
+    with split_every(spark, split_bytes):
+        stored = run_conversion(spark, name="app_species", **paths)
+    assert rows_of(stored, "record_no", "count") == [(n, n) for n in range(1, 1001) if n not in (11, 900)]
+    faulty = rows_of(spark.read.parquet(paths["quarantine"]), "record_no", "problem", "text")
+    assert faulty == [(number, "quoting", records[number - 1]) for number in (11, 900)]
+
+
+@pytest.mark.parametrize("split_bytes", [61, 2**20])
+def test_records_end_where_a_sequential_parser_ends_them(spark, tmp_path, split_bytes):
+    random, expected = Random(split_bytes), []
+    for name in "abc":
+        # Deliberate nonsense. Its last line ends outside a field whatever came before.
+        text = "".join(random.choices(['"', '"', '""', ",", "a", "\n", "\n", ',"'], k=500)) + '\nx"x\n'
+        (tmp_path / f"{name}.csv").write_text(text)
+        lines = text.splitlines(keepends=True)
+        reader = csv.reader(lines)
+        ends = [reader.line_num for _ in reader]
+        expected += filter(None, ("".join(lines[start:end])[:-1] for start, end in zip([0, *ends], ends)))
+    with split_every(spark, split_bytes):
+        records = read_records(spark, str(tmp_path), ",", lambda texts: texts)
+    assert rows_of(records, "record_no", "text") == list(enumerate(expected, 1))
+
+
+@pytest.mark.parametrize("split_bytes", [5 * 2**20, 2**27])
+def test_a_record_of_36_megabytes_stays_whole(spark, tmp_path, split_bytes):
+    (tmp_path / "notes.csv").write_text('id,note\n1,a\n2,"' + ("x" * 99 + "\n") * 360_000 + '"\n3,b\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": 1}):
+        found = read_delimited(spark, str(tmp_path), columns(line_no=BIGINT, id=BIGINT, note=TEXT))
+    assert rows_of(found.selectExpr("line_no", "id", "length(note)")) == [(1, 1, 1), (2, 2, 36_000_000), (3, 3, 1)]
+
+
+@pytest.mark.parametrize(("name", "split_bytes"), [("notes.csv", 300), ("notes.csv", 2**20), ("notes.csv.gz", 300)])
+def test_a_record_beyond_the_set_limit_is_refused_by_name_wherever_it_is_split(spark, tmp_path, name, split_bytes):
+    content = ('id,note\n1,a\n2,"' + "x\n" * 498 + '"\n3,b\n').encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    with split_every(spark, split_bytes), settings(spark, {LONGEST_RECORD_SETTING: 1000}):
+        assert rows_of(read_delimited(spark, str(tmp_path), columns(id=BIGINT))) == [(1,), (2,), (3,)]
+        spark.conf.set(LONGEST_RECORD_SETTING, 999)
+        with pytest.raises(ValueError, match=f"{name} has a record of 1000 bytes.*{LONGEST_RECORD_SETTING}"):
+            read_delimited(spark, str(tmp_path), columns(id=BIGINT))
+
+
 def test_columns_may_go_by_other_names(spark, tmp_path):
     (tmp_path / "list.csv").write_text("species;count;breedingtime;Taxon;identifier\nAvis;1;;Avis una;T.1\n")
     with settings(spark, {inputs.RENAME_SETTING: "Taxon=accepted_species,unused=other"}):

@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from fieldobs.operators import joins
 from fieldobs.operators.grid import with_grid_square
 from fieldobs.operators.observations import build_observations
 from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
@@ -22,7 +23,6 @@ from fieldobs.sources import inputs
 from fieldobs.sources.buckets import files_for
 from fieldobs.streaming import live_tables, live_tables_sql, relays, relays_sql
 from fieldobs.streaming.arrivals import confident_arrivals, observe_batch, read_arrivals
-from fieldobs.streaming.recent import EVER_AFTER, EVER_BEFORE, RecentRows
 from tests.building import NOON, arrow_table, frame, settings
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.delivering import delimited_text
@@ -209,22 +209,82 @@ def test_deduplication_reads_csv_and_changes_no_value(spark, tmp_path):
     assert {str(value) for (value,) in rows_of(distinct, "song_start")} == {"3.0", "-0.0"}
 
 
-@pytest.mark.parametrize("job", [relays.run_stream_deduplication, relays.run_stream_matching])
-def test_a_row_two_hours_out_of_order_is_quarantined_and_old_batches_are_forgotten(spark, tmp_path, caplog, job):
-    names = ["identifications", "recordings"][: 1 + (job is relays.run_stream_matching)]
-    inboxes = {name: Inbox(tmp_path, name) for name in names}
-    for minutes in ([0], [-60, -120], [5 * 24 * 60]):
+def state_of(spark, output: Path, **options: str) -> DataFrame:
+    return spark.read.load(f"{output}/checkpoint", "statestore", **options)
+
+
+@pytest.mark.parametrize(
+    ("job", "sides"),
+    [
+        (relays.run_stream_deduplication, {"identifications": "none"}),
+        (relays.run_stream_matching, {"identifications": "left", "recordings": "right"}),
+    ],
+    ids=["deduplication", "matching"],
+)
+def test_a_row_two_hours_out_of_order_is_quarantined_and_old_rows_are_forgotten(spark, tmp_path, caplog, job, sides):
+    inboxes = {name: Inbox(tmp_path, name) for name in sides}
+    for minutes in ([0], [-1], [-60, -120, 5 * 24 * 60]):
         rows = [{"line_no": at, "rec_id": str(at), "received_at": NOON + timedelta(minutes=at)} for at in minutes]
         for name, inbox in inboxes.items():
             inbox.deliver(arrow_table(name, rows))
     output = tmp_path / "out"
     passed = job(spark, **{name: str(box.path) for name, box in inboxes.items()}, output=str(output), files_per_batch=1)
-    assert rows_of(passed, "rec_id") == [("-60",), ("0",), ("7200",)]
+    assert rows_of(passed, "rec_id") == [("-1",), ("-60",), ("0",), ("7200",)]
     assert "1 rows came further out of order" in caplog.text
-    for name in names:
-        assert rows_of(spark.read.parquet(f"{output}/quarantine/{name}"), "rec_id", "batch") == [("-120", 1)]
-        remembered = RecentRows(spark, str(output), name, inputs.BY_NAME[name].schema, batch=3)
-        assert rows_of(remembered.between(EVER_BEFORE, EVER_AFTER), "rec_id") == [("7200",)]
+    for name, side in sides.items():
+        assert rows_of(spark.read.parquet(f"{output}/quarantine/{name}"), "line_no", "rec_id") == [(-120, "-120")]
+        remembered = state_of(spark, output, joinSide=side).selectExpr("key.*")
+        assert remembered.select(remembered.columns[0]).distinct().count() == 1
+
+
+def test_reconciling_sets_aside_no_row_that_waits_or_has_waited_in_vain(spark, tmp_path):
+    paths = {"output": str(tmp_path / "out")}
+    for name in ("identifications", "recordings"):
+        inbox = Inbox(tmp_path, name)
+        paths[name] = str(inbox.path)
+        rows = [{"rec_id": name, "received_at": NOON + timedelta(hours=hours)} for hours in (0, 100, 110)]
+        inbox.deliver(arrow_table(name, [*rows, {"rec_id": None}, {"rec_id": "undated", "received_at": None}]))
+    passed = relays.run_stream_matching(spark, **paths, reconcile=True)
+    assert rows_of(passed, "line_no", "recording_line_no") == [(1, None), (4, None)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine/*"), "rec_id") == [("undated",)] * 2
+    with pytest.raises(ValueError, match="wait of 24 hours"):
+        relays.run_stream_matching(spark, **paths, wait_hours=48)
+
+
+def test_a_hot_recording_waits_in_all_partitions_and_its_late_partner_meets_every_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_HOT_KEY_ROWS", 1000)
+    heard, made = Inbox(tmp_path, "identifications"), Inbox(tmp_path, "recordings")
+    paths = {"identifications": str(heard.path), "recordings": str(made.path), "output": str(tmp_path / "out")}
+    heard.deliver(arrow_table("identifications", [{}] * 8000))
+    relays.run_stream_matching(spark, **paths)
+    per_partition = state_of(spark, tmp_path / "out", joinSide="left").groupBy("partition_id").count()
+    assert max(rows_of(per_partition, "count")) < (4000,)
+    made.deliver(arrow_table("recordings", [{"line_no": 7}]))
+    matched = relays.run_stream_matching(spark, **paths)
+    assert rows_of(matched, "line_no", "recording_line_no") == [(number, 7) for number in range(1, 8001)]
+
+
+@pytest.mark.parametrize("suffix", ["csv", "parquet"])
+def test_a_stream_finds_columns_by_name_and_refuses_a_missing_one(spark, tmp_path, suffix):
+    rows = arrow_table("identifications", [{"feedback": 'a "b",\nc'}, {}])
+    foreign = rows.select(rows.column_names[::-1]).rename_columns({"prediction": "score.1"})
+    foreign, path = foreign.add_column(2, "further", pa.array(["x", "y"])), tmp_path / f"first.{suffix}"
+    if suffix == "csv":
+        path.write_text(delimited_text(foreign.to_pylist()))
+    else:
+        pq.write_table(foreign, path)
+    with pytest.raises(ValueError, match="lacks the columns prediction"):
+        read_arrivals(spark, inputs.IDENTIFICATIONS, str(path))
+    with settings(spark, {inputs.RENAME_SETTING: "score.1=prediction"}):
+        assert_same_rows(drained(read_arrivals(spark, inputs.IDENTIFICATIONS, str(path)), tmp_path), rows)
+
+
+def test_a_csv_with_another_layout_stops_the_stream_and_is_named(spark, tmp_path):
+    folder = arriving_csv(tmp_path, {"prediction": "0.9"})
+    arriving, rows = read_arrivals(spark, inputs.IDENTIFICATIONS, folder), arrow_table("identifications", [{}])
+    Path(folder, "second.csv").write_text(delimited_text(rows.select(rows.column_names[::-1]).to_pylist()))
+    with pytest.raises(StreamingQueryException, match="second.csv"):
+        drained(arriving, tmp_path)
 
 
 @pytest.mark.parametrize("parts", [(4, 2), (2, 4)], ids=["recordings ahead", "identifications ahead"])
