@@ -1,6 +1,6 @@
 """New and corrected rows: parsing uploaded CSV lines, and reducing repeated keys to their current version."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,14 @@ _NUMERIC_FIELDS = ("lat", "lon")
 _NUMBER = r"^-?[0-9]++(\.[0-9]++)?\z"
 
 
-def parse_uploads(lines: DataFrame) -> DataFrame:
+def parse_uploads(lines: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Type the lines of CSV files that each have their own header, keeping the raw ``line``.
 
     ``problem`` is null for a sound line. Otherwise it is the first of 'blank', 'quoting', 'field_count',
     'no_rec_id' and 'bad_number' that applies, and the line has no values. A header with broken quoting has
-    no fields, so no line of its file has the right number of them.
+    no fields, so no line of its file has the right number of them. ``renames`` maps headers' names to ours.
     """
-    body = join_lookup(lines, _layouts(lines), "file_name").where("line_no > header_line_no")
+    body = join_lookup(lines, _layouts(lines, renames or {}), "file_name").where("line_no > header_line_no")
     split = evaluated_once(body, fields=csv_fields("line"))
     picked = evaluated_once(split, cells=unquoted("transform(positions, position -> get(fields, position - 1))"))
     cell = {name: f"get(cells, {index})" for index, name in enumerate(RECORDING_FIELDS)}
@@ -78,14 +78,16 @@ def latest_results(identifications: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Per file, how many fields its header has, and where each wanted one stands (0 if nowhere)."""
     headers = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"), F.min_by("line", "line_no").alias("header")
     )
     positions = ", ".join(f"int(array_position(names, '{name}'))" for name in RECORDING_FIELDS)
+    ours = F.map_from_arrays(*(F.lit(list(names)).cast("array<string>") for names in (renames, renames.values())))
+    names = F.transform(unquoted("coalesce(fields, array())"), lambda name: F.coalesce(ours[name], name))
     return (
         headers.withColumn("fields", csv_fields("header"))
-        .withColumn("names", unquoted("coalesce(fields, array())"))
+        .withColumn("names", names)
         .selectExpr("file_name", "header_line_no", "size(names) AS field_count", f"array({positions}) AS positions")
     )
