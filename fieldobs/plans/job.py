@@ -36,7 +36,7 @@ def job(run: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
 
 def _check_output_apart(arguments: Mapping[str, object]) -> None:
     """Spark clears an output before it reads, so an input inside the output would be lost."""
-    for output in filter(None, (arguments.get("output"), arguments.get("quarantine"))):
+    for output in filter(None, map(arguments.get, ("output", "quarantine", "withheld"))):
         for name, value in arguments.items():
             if name in _READ_PATHS and f"{value}/".startswith(f"{str(output).rstrip('/')}/"):
                 raise ValueError(f"The output {output} would replace the input {value}")

@@ -1,5 +1,6 @@
-"""Numbered releases for a biodiversity data bank, each with its changes since the one before."""
+"""What goes out to others: numbered releases for a biodiversity data bank, and generalised cells for the public."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 from fieldobs import rules
 from fieldobs.functions.predicates import confidence_above, in_box
 from fieldobs.functions.text import feedback_label
+from fieldobs.operators.generalisation import generalised_cells
 from fieldobs.operators.joins import balanced_join, lookup
-from fieldobs.operators.observations import on_valid_dates
+from fieldobs.operators.observations import CLEANING_COLUMNS, on_valid_dates
 from fieldobs.operators.taxonomy import merge_species_list
 from fieldobs.operators.uploads import latest_recordings, latest_results, merge_recordings, parse_uploads
-from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
+from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset, read_clean
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs, scratch
-from fieldobs.sources.outputs import no_rows
+from fieldobs.sources.outputs import no_rows, write_parquet
 from fieldobs.sources.schemas import DATE, DOUBLE, INT, TEXT, columns
 from fieldobs.sources.versioned import VersionedTable
 
@@ -108,6 +110,39 @@ def run_release(
     return releases.compared(release)
 
 
+@job
+def run_generalisation(
+    spark: SparkSession,
+    *,
+    observations: str,
+    output: str,
+    withheld: str,
+    fewest_users: int = rules.PUBLIC_CELL_USERS,
+    cell_km: Sequence[int] = rules.PUBLIC_CELL_SIZES,
+) -> DataFrame:
+    """Publish where each species was heard, per year, in the finest grid cells that enough users share.
+
+    The output names no user, recording or position. The counts of what had to be withheld can be small enough to point
+    at someone, so they go to a folder of their own. Both tables are returned as one.
+    """
+    inner, outer = sorted((f"{path.rstrip('/')}/" for path in (output, withheld)), key=len, reverse=True)
+    if inner.startswith(outer):
+        raise ValueError("The withheld counts must be kept apart from the public table")
+    cells = generalised_cells(read_clean(spark, observations, further=["date"]), cell_km, fewest_users)
+    public = write_parquet(cells.where("cell_km IS NOT NULL"), output)
+    kept_back = write_parquet(cells.where("cell_km IS NULL").drop("cell_km", "n", "e"), withheld)
+    return public.unionByName(kept_back, allowMissingColumns=True)
+
+
+def generalised_public_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each species' yearly observations in the finest cells that three users share, and those that are withheld."""
+    data = Dataset(spark, data_dir)
+    stored = data.store_observations([*CLEANING_COLUMNS, "date"])
+    return run_generalisation(
+        spark, observations=stored, output=data.scratch("public"), withheld=data.scratch("withheld")
+    )
+
+
 def data_bank_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's release for the data bank, compared with the one of 15 May 2025."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
-"""The data bank's release in DuckDB SQL."""
+"""The data bank's release and the public cells in DuckDB SQL."""
 
-from fieldobs.plans.shared_sql import IN_BOX, LABEL, VALID_DATE
+from fieldobs.plans.shared_sql import CLEAN, IN_BOX, LABEL, PROJECTED, VALID_DATE
 from fieldobs.plans.taxonomy_sql import UPSERT_SPECIES_LIST
 from fieldobs.plans.updates_sql import LATEST_IDENTIFICATIONS, UPSERT_RECORDINGS
 
@@ -31,3 +31,24 @@ SELECT result_id,
        unnest(coalesce(latest.row, earlier.row))
 FROM latest FULL JOIN earlier USING (result_id)
 """
+
+
+def _taking(size: int, rows: str) -> str:
+    """The rows again, with this ``cell_km`` for those that had none and whose cell of this size has enough users."""
+    cell = f"accepted_species, year, cell_km, floor(northing / {1000 * size}), floor(easting / {1000 * size})"
+    taken = f"if(count(DISTINCT user_anon) OVER (PARTITION BY {cell}) >= 3, {size}, NULL)"
+    return f"(SELECT * REPLACE (coalesce(cell_km, {taken}) AS cell_km) FROM {rows})"
+
+
+GENERALISED_PUBLIC_OCCURRENCES = f"""
+WITH {CLEAN}, {PROJECTED},
+placed AS (
+    SELECT accepted_species, year({VALID_DATE})::INTEGER AS year, user_anon, northing, easting, NULL::INTEGER AS cell_km
+    FROM clean JOIN projected USING (lat, lon) WHERE {VALID_DATE} IS NOT NULL
+)
+SELECT accepted_species, year, cell_km,
+       floor(northing / (1000 * cell_km))::INTEGER AS n, floor(easting / (1000 * cell_km))::INTEGER AS e,
+       count(*) AS observations, count(DISTINCT user_anon) AS users
+FROM {_taking(100, _taking(50, _taking(10, _taking(1, "placed"))))}
+GROUP BY ALL
+"""

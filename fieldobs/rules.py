@@ -44,3 +44,7 @@ SAMPLE_ROWS = 100_000
 
 # A pause longer than this ends an outing or an encounter with a bird.
 SESSION_GAP_SECONDS = 30 * 60
+
+# Public maps show a cell, of one of these sizes in km, only if so many users have observations in it.
+PUBLIC_CELL_SIZES = (1, 10, 50, 100)
+PUBLIC_CELL_USERS = 3

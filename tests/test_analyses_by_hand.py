@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from fieldobs.cli import QUERIES
+from fieldobs.plans.releases import run_generalisation
 from tests.building import NOON, ring, write_tables
 from tests.comparing import rows_of
 
@@ -214,3 +215,80 @@ def test_a_lag_runs_from_the_recordings_first_arrival_and_includes_its_limit(run
     recordings = [{}, {"received_at": NOON + timedelta(days=9)}]
     waits = run("delivery_lag_profile", recordings=recordings, identifications=heard)
     assert waits[:3] == [(1, 4, 1, 1, 1, 1), (6, 4, 2, 1, 0, 1), (24, 4, 3, 0, 0, 1)]
+
+
+def km_north(distance):
+    """The latitude at that distance from the usual position, whose 1 km cell is 6674:3385."""
+    return 60.1699 + distance / 111.4
+
+
+def test_a_pair_is_frequent_from_a_thousandth_of_the_clean_observations_on(run):
+    observations = [{}] * 1997 + [{"user_anon": "just enough"}] * 2 + [{"accepted_species": "too rare"}]
+    unclean = [{"user_anon": "unsure", "prediction": 0.9}, {"user_anon": None}] * 50
+    assert run("approx_frequent_user_species", observations=observations + unclean) == [
+        ("just enough", "Avis una", 2, 2000),
+        ("u1", "Avis una", 1997, 2000),
+    ]
+
+
+def test_a_cell_of_four_recordings_parts_two_hotspots(run):
+    recordings = [
+        {"rec_id": f"{max(distance, 1)}-{number}", "lat": km_north(distance), "user_anon": [None, "a", "b"][number % 3]}
+        for distance, count in enumerate([5, 6, 4, 5])
+        for number in range(count)
+    ]
+    assert run("recording_hotspots", recordings=recordings * 2) == [(6674, 3385, 2, 6, 2), (6677, 3385, 1, 5, 2)]
+
+
+def test_patches_join_through_corners_but_not_through_another_species(run):
+    squares = [("a", 1, 5), ("a", 2, 4), ("a", 2, 4), ("a", 3, 5), ("b", 4, 5), ("a", 5, 5)]
+    heard = [{"identifier": name, "n": n, "e": e} for name, n, e in squares]
+    assert run("species_range_patches", gridded_observations=[*heard, heard[4] | {"identifier": "a", "month": 8}]) == [
+        ("a", 1, 5, 1, 5, 3),
+        ("a", 2, 4, 1, 5, 3),
+        ("a", 3, 5, 1, 5, 3),
+        ("a", 5, 5, 5, 5, 1),
+        ("b", 4, 5, 4, 5, 1),
+    ]
+
+
+def test_each_rule_for_identifications_is_broken_once(run):
+    lines = [
+        {"song_start": 90.0, "prediction": 1.0},
+        {"result_id": ""},
+        {"result_id": "0"},
+        {"rec_id": "unknown", "song_start": 1e9},
+        {"species": "A"},
+        {"prediction": math.nan, "song_start": 90.5},
+    ]
+    assert run(
+        "validate_identifications",
+        identifications=[{"result_id": str(number), "species": "a"} | line for number, line in enumerate(lines)],
+        recordings=[{}, {"len": 90.0}, {"len": math.nan}],
+        species_list=SPECIES * 2,
+    ) == [
+        (2, "missing_result_id", ""),
+        (3, "repeated_result_id", "0"),
+        (4, "no_recording", "3"),
+        (5, "unlisted_species", "4"),
+        (6, "bad_prediction", "5"),
+        (6, "bad_song_start", "5"),
+    ]
+
+
+def test_a_coarse_public_cell_counts_only_the_users_that_no_finer_one_took(spark, tmp_path):
+    users_by_distance = {0: "abca", 1: "aa", 2: "b", 3: "d", 10: "ab", 300: "e"}
+    heard = [{"lat": km_north(km), "user_anon": user} for km, users in users_by_distance.items() for user in users]
+    write_tables(tmp_path, observations=[*heard, {"date": "2024-02-30"}, {"date": "2023-05-01"}])
+    paths = {"observations": f"{tmp_path}/observations.parquet", "output": f"{tmp_path}/public"}
+    cells = run_generalisation(spark, **paths, withheld=f"{tmp_path}/withheld")
+    assert rows_of(cells.drop("accepted_species")) == [
+        (2023, None, None, None, 1, 1),
+        (2024, None, None, None, 3, 3),
+        (2024, 1, 6674, 3385, 4, 3),
+        (2024, 10, 667, 338, 4, 3),
+    ]
+    run_generalisation(spark, **paths, withheld=f"{tmp_path}/withheld", fewest_users=4, cell_km=[100, 1])
+    assert rows_of(spark.read.parquet(paths["output"])) == [("Avis una", 2024, 100, 66, 33, 10, 4)]
+    with pytest.raises(ValueError, match="kept apart"):
+        run_generalisation(spark, **paths, withheld=f"{tmp_path}/public/withheld")

@@ -7,8 +7,9 @@ from datetime import date
 import pytest
 
 from fieldobs.plans import atlas, ranges
+from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
 from tests.building import write_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def square(n, area, category, *entries):
@@ -152,6 +153,27 @@ def test_an_early_breeder_counts_in_april_and_its_repeated_entry_multiplies_noth
     assert rows_of(found) == [(None, 6, 1), ("early", 4, 2), ("early", 6, 12)]
 
 
+def test_with_one_season_for_all_the_seasonal_comparison_is_the_usual_one(spark, folder, tmp_path):
+    paths = Dataset(spark, folder).paths("gridded_observations", "species_list", *ATLAS_INPUTS)
+    alike = {"early_months": (5, 6, 7), "late_months": (5, 6, 7)}
+    seasonal = atlas.run_seasonal_comparison(spark, **paths, output=str(tmp_path / "out"), **alike)
+    assert_same_rows(seasonal.drop("species", "breedingtime"), atlas.atlas_unrecorded_candidates(spark, folder))
+
+
+def test_seasons_follow_their_parameters_and_a_species_list_in_csv(spark, folder, tmp_path):
+    (tmp_path / "list.csv").write_text("breedingtime;species\nlate;owl\nEarly;owl\nlate;owl\nearly ;tit\n")
+    seasonal = atlas.run_seasonal_comparison(
+        spark,
+        **Dataset(spark, folder).paths("gridded_observations", *ATLAS_INPUTS),
+        species_list=str(tmp_path / "list.csv"),
+        output=str(tmp_path / "out"),
+        early_months=[6],
+        late_months=[4],
+        months=[5],
+    )
+    assert rows_of(seasonal, "rec_id", "breedingtime") == [("in April", "late")] * 2
+
+
 def test_text_that_holds_json_is_no_entry_and_junk_after_a_body_spoils_it(spark, tmp_path):
     entry = {"predictions": [{"value": 2.675}]}
     entries = {"sound": entry, "text": json.dumps(entry), "inner text": {"predictions": ['{"value": 2}']}}
