@@ -69,7 +69,8 @@ def test_a_crowd_in_many_blocks_is_counted_once(spark):
     is_link = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(210, dtype=bool)
     groups = least_reachable(range(210), np.argwhere(is_link).tolist())
     expected = [(each, is_link[each].sum(), groups[each], groups[each] == each) for each in range(210)]
-    assert linked(spark, vectors.tolist(), labels.astype(int).tolist(), classes_per_block=8, codes_per_part=16) == expected
+    small = {"classes_per_block": 8, "codes_per_part": 16}
+    assert linked(spark, vectors.tolist(), labels.astype(int).tolist(), **small) == expected
 
 
 def test_odd_vectors_link_with_nothing(spark):

@@ -72,7 +72,7 @@ def test_the_checksum_chooses_where_a_number_ends(spark):
         "é ES91 2100 0418 4502 0005 1332 EUR 50": "é <IBAN> EUR 50",
         "BE68539007547034 GB82WEST12345698765432 1": "<IBAN> <IBAN> 1",
         "NO12 BE68 5390 0754 7034 Then": "NO12 <IBAN> Then",
-        "BE68 5390 0754 70341": "BE68 5390 0754 70341",
+        "BE68 5390 0754 70342": "BE68 5390 0754 70342",
         f"card {CARD} 12/27": "card <GROUPED_CARD> 12/27",
         f"𝔤 5012 {CARD} 123": "𝔤 5012 <GROUPED_CARD> 123",
         "4111111111111111 378282246310005": "<GROUPED_CARD> <GROUPED_CARD>",
