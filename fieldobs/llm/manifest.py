@@ -9,20 +9,24 @@ Nodes are numbered like a heap: the root is 1, and the parent of n is n DIV arit
 height, and the top of a lower tree is handed up unchanged. Digests are SHA-256, written and hashed as lower-case hex.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.operators.joins import balanced_join, join_lookup
 from fieldobs.operators.ordering import with_running_total
+from fieldobs.sources import filesystem
 from fieldobs.sources.scratch import materialize
 
 # A step of a proof holds the siblings to the left and to the right of a node, each side joined into one text.
 _NO_STEPS = "CAST(array() AS array<struct<before string, after string>>)"
 
+_TABLES = ("leaves", "runs")
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -36,10 +40,22 @@ class Manifest:
     root: str | None
     leaves: DataFrame
     runs: DataFrame
-    columns: tuple[str, ...]
+    columns: Sequence[str]
     id_column: str
     arity: int
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Manifest":
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in _TABLES}
+        return cls(**tables, **json.loads(filesystem.read_text(spark, f"{folder}/manifest.json")))
+
+    def write(self, folder: str) -> None:
+        """Store the manifest in a new folder. The file that names its root comes last, and so marks it as whole."""
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+        described = {name: value for name, value in vars(self).items() if name not in _TABLES}
+        filesystem.publish_text(self.leaves.sparkSession, f"{folder}/manifest.json", json.dumps(described, indent=1))
+
     def proofs(self) -> DataFrame:
         """A row per leaf: the id, ``leaf``, ``subroot``, ``root`` and the ``proof``, a step per level upwards."""
         return self._with_proofs(self.leaves.select("id", "node"))

@@ -36,7 +36,7 @@ class Band(NamedTuple):
 
 
 # At level 3, prose in Latin script has about 0.6 at 512 bytes, 0.45 at 4 KiB and 0.3 to 0.4 beyond 64 KiB. The bands
-# leave room for scripts of several bytes a letter below that, and for Chinese above. Base64 noise stays over 0.75.
+# leave room on both sides for other scripts, which may still want bands of their own. Base64 noise stays over 0.75.
 PROSE_BANDS = (
     Band(32, 0.60, 1.50),
     Band(128, 0.40, 1.10),

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from fieldobs.llm.manifest import build_manifest, folded_root
+from fieldobs.llm.manifest import Manifest, build_manifest, folded_root
 from fieldobs.llm.queries import MANIFEST_COLUMNS, verified_documents
 from fieldobs.llm.workers import small_table
 from tests.building import MANY_PARTITIONS, settings
@@ -112,9 +112,10 @@ def test_changed_rows_lead_to_another_root(spark):
     assert {row[-1] for row in expected} == {True, False}
 
 
-def test_rows_that_share_an_id_are_each_verified_and_unknown_ones_are_not(spark):
+def test_a_stored_manifest_verifies_rows_that_share_an_id_and_refuses_unknown_ones(spark, tmp_path):
     rows = [(1, "a"), (1, "b"), (1, "b"), (None, "c"), (2, None), (3, "")]
-    manifest = build_manifest(small_table(spark, rows, "doc_id long, text string"), ["doc_id", "text"])
+    build_manifest(small_table(spark, rows, "doc_id long, text string"), ["doc_id", "text"]).write(str(tmp_path))
+    manifest = Manifest.read(spark, str(tmp_path))
     others = [(1, "c"), (None, "d"), (2, ""), (3, None), (4, "a")]
     checked = manifest.verify(small_table(spark, rows + others, "doc_id long, text string"))
     assert rows_of(checked.where("verified"), "doc_id") == [(None,), (1,), (1,), (1,), (2,), (3,)]
