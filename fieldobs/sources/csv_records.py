@@ -1,10 +1,14 @@
 """Splitting CSV files of any size into records, in parallel, although quoted fields may hold line breaks.
 
-At a line break a parser is in one of two states: inside a quoted field, or outside, where the record ends. A quote
-opens a field only at the field's start, so a stray one elsewhere spoils just its own record. Every line has an
-**effect**, the state in which it ends for each in which it may begin. Effects compose. A first pass reduces each split
-to one, and a prefix scan over those tells every split the state it begins in. A second pass joins lines into records
-and stores them. Only the records that cross from one split into the next are shuffled.
+At a line break a parser is in one of two states: inside a quoted field, or outside, where the record ends. Every line
+has an **effect**, the state in which it ends for each in which it may begin. Effects compose. A first pass reduces each
+split to one, and a prefix scan over those tells every split the state it begins in. A second pass joins lines into
+records and stores them. Only the records that cross from one split into the next are shuffled.
+
+A stray quote spoils just its own record. Inside a field it opens nothing. At a field's start it does, but sooner or
+later the file ends, or a line comes that can't be part of that field and so **breaks off** the record. The lines that
+the quote had swallowed are then released as the records that they are. Only if the next quote happens to close the
+field properly is there no telling, and the lines in between stay one record.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,6 +33,11 @@ _MOST_SPLITS = 2_000_000
 # An effect's low bit is set if it leads from outside a quoted field into one, and its high bit if from inside.
 _LEADS_OUT, _SWAPS, _KEEPS, _LEADS_IN = range(4)
 
+# A line's effect has this added if, begun inside a field, it breaks off the record and starts another.
+_BREAKS_OFF = 4
+
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+
 # A row has the ``text`` of a record, or a ``piece`` of one that crosses the edge of its split or is too long.
 _PIECES = "split long, starts_file boolean, opens boolean, text string, piece string"
 
@@ -40,8 +49,8 @@ def read_records(spark: SparkSession, path: str, separator: str, parse: Callable
     passes on other columns and the rows without a text. What it leaves gets its ``file``, the time that was
     ``written_at``, and a ``record_no`` from 1, file after file in order of name.
 
-    No record is ever cut. A file that ends inside a quoted field, or has a record longer than the setting
-    spark.fieldobs.csv.maxRecordBytes (128 MiB by default), is refused by name, wherever its splits fall.
+    No record is ever cut. A file in which a record or an open quote runs on for more than the setting
+    spark.fieldobs.csv.maxRecordBytes allows (128 MiB by default) is refused by name, wherever its splits fall.
     """
     supply_package(spark)
     longest = int(spark.conf.get(LONGEST_RECORD_SETTING, str(_LONGEST_RECORD)))
@@ -56,30 +65,59 @@ def read_records(spark: SparkSession, path: str, separator: str, parse: Callable
 
     def parsed(records: DataFrame) -> DataFrame:
         text = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
-        return parse(records.withColumn("text", text).where("text IS DISTINCT FROM ''"))
+        return parse(_released(records, separator).withColumn("text", text).where("text IS DISTINCT FROM ''"))
 
     joined = (
         lines.join(splits, ["file", "block"])
         .selectExpr("split", "block = 0 AS is_first", "in_field", "line", "effect")
         .mapInArrow(lambda batches: _join_lines(batches, longest), _PIECES)
     )
-    within_splits = store(parsed(joined).withColumn("serial", F.monotonically_increasing_id()))
+    within_splits = store(parsed(joined).drop("shift").withColumn("serial", F.monotonically_increasing_id()))
     across_splits = _from_pieces(within_splits.where("piece IS NOT NULL").join(splits, "split"), longest)
+    across_splits = parsed(across_splits).withColumn("serial", F.expr("serial + shift")).drop("shift")
     whole = within_splits.where("piece IS NULL").drop("opens", "piece")
-    return _numbered(whole.unionByName(materialize(parsed(across_splits))), splits)
+    return _numbered(whole.unionByName(materialize(across_splits)), splits)
+
+
+def _sign_of(separator: str) -> str:
+    return rf"\x{{{ord(separator):x}}}"
+
+
+def _up_to_open_quote(sign: str) -> str:
+    """A pattern for a text that ends inside a field. What follows a closing quote runs on to the next separator."""
+    return rf'\A(?:(?:"{_QUOTED}"|(?!"))[^{sign}]*+{sign})*+"(?={_QUOTED}\z)'
 
 
 def _effect_of(line: Column, separator: str) -> Column:
-    """Whatever follows a field's closing quote runs on to the next separator, like a field without quotes."""
-    sign, quoted = rf"\x{{{ord(separator):x}}}", '[^"]*+(?:""[^"]*+)*+'
-    from_outside = rf'(?:(?:"{quoted}"|(?!"))[^{sign}]*+{sign})*+"{quoted}\z'
-    from_inside = rf'{quoted}(?:\z|"[^{sign}]*+{sign}{from_outside})'
-    low, high = (line.rlike(rf"\A{ends_inside}").cast("int") for ends_inside in (from_outside, from_inside))
-    return F.when(line.contains('"'), low + 2 * high).otherwise(_KEEPS).cast("byte")
+    """A line breaks a record off if its closing quote would end no field, or if only a new record reads well."""
+    sign, continued = _sign_of(separator), F.concat(F.lit('"'), line)
+    whole_field = f'(?:"{_QUOTED}"|[^"{sign}]*+)'
+    well_quoted = rf'\A(?:{whole_field}{sign})*+(?:"{_QUOTED}|{whole_field}\r?)\z'
+    runs_on = line.rlike(rf'\A{_QUOTED}"(?!{sign}|\r?\z)')
+    from_outside, from_inside = (text.rlike(_up_to_open_quote(sign)).cast("int") for text in (line, continued))
+    return (
+        F.when(~line.contains('"'), _KEEPS)
+        .when(runs_on | (line.rlike(well_quoted) & ~continued.rlike(well_quoted)), _BREAKS_OFF + 3 * from_outside)
+        .otherwise(from_outside + 2 * from_inside)
+        .cast("byte")
+    )
+
+
+def _released(records: DataFrame, separator: str) -> DataFrame:
+    """A record that ends inside a field keeps the line that opened it. Its further lines follow it by their ``shift``.
+
+    Those lines hold quotes only in pairs, so each of them is a whole record.
+    """
+    text, spoiled = F.col("text"), rf"{_up_to_open_quote(_sign_of(separator))}[^\n]*+"
+    swallowed = F.array_remove(F.array_remove(F.split(F.regexp_replace(text, spoiled, ""), "\n"), ""), "\r")
+    apart = F.array_prepend(swallowed, F.regexp_extract(text, spoiled, 0))
+    texts = F.when(text.contains("\n") & text.rlike(spoiled), apart).otherwise(F.array(text))
+    return records.select(*records.drop("text").columns, F.posexplode(texts).alias("shift", "text"))
 
 
 def _states_after(effects: np.ndarray, in_field: bool) -> np.ndarray:
     """Whether each line ends inside a field: as the last effect that leads in or out left it, and swapped since."""
+    effects = effects & ~_BREAKS_OFF
     swapped = np.cumsum(effects == _SWAPS) % 2 == 1
     settles = (effects == _LEADS_OUT) | (effects == _LEADS_IN)
     unswapped = np.append(in_field, (effects[settles] == _LEADS_IN) ^ swapped[settles])
@@ -102,7 +140,7 @@ def _compose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _splits_of(lines: DataFrame) -> DataFrame:
-    """A row per split, numbered from 1, and whether it begins ``in_field``. Raises if a file ends in one.
+    """A row per split, numbered from 1, and whether it begins ``in_field``.
 
     The scan is that of ``_states_after``, over each file's splits. The table is marked for broadcast, which keeps lines
     in their order. It is no larger than the list of splits that Spark holds in memory for any scan.
@@ -119,13 +157,9 @@ def _splits_of(lines: DataFrame) -> DataFrame:
             "written_at",
             "count(*) OVER (ORDER BY file, block) AS split",
             f"lag(ends_in_field, 1, false) {so_far} AS in_field",
-            f"ends_in_field AND lead(block) {so_far} IS NULL AS unclosed",
         )
     )
-    count, unclosed = splits.selectExpr("count(*)", "min(file) FILTER (WHERE unclosed)").first()
-    if unclosed:
-        raise ValueError(f"{unclosed} has an unclosed quote")
-    if count > _MOST_SPLITS:
+    if (count := splits.count()) > _MOST_SPLITS:
         raise ValueError(f"The input has {count} splits; raise spark.sql.files.maxPartitionBytes or merge its files")
     return F.broadcast(splits)
 
@@ -183,7 +217,10 @@ class _Split:
 
     def take(self, lines: pa.Array, effects: np.ndarray) -> Iterator[pa.RecordBatch]:
         in_field = _states_after(effects, self.in_field)
-        bounds = np.append(0, np.flatnonzero(~in_field) + 1 + len(self.waiting))
+        starts = np.append(False, ~in_field) | np.append(effects >= _BREAKS_OFF, False)
+        if starts[0] and not len(self.waiting):
+            self.continues_record = False
+        bounds = np.union1d(0, np.flatnonzero(starts) + len(self.waiting))
         lines = pa.concat_arrays([self.waiting, lines.cast(pa.string())])
         self.in_field, self.waiting = bool(in_field[-1]), lines[bounds[-1] :]
         if len(bounds) > 1:

@@ -1,6 +1,5 @@
 """Reading the inputs in the formats that they are delivered in, and writing CSV. All file contents are made up."""
 
-import csv
 import gzip
 import logging
 import math
@@ -77,7 +76,7 @@ def test_one_file_reads_alike_wherever_it_is_split(spark, tmp_path, split_bytes,
 @pytest.mark.parametrize(
     ("lines", "error"),
     [
-        (['"Avis;1;early'], "names.csv has an unclosed quote"),
+        (['"Avis;1;early'], "1 records have the problem 'quoting', first record 2 in .*names.csv"),
         (['"Avis;1;early', "Avis;2;late", '"Avis;3;late'], "'quoting', first record 2 in .*names.csv"),
         (["Avis;1"], "'field_count', first record 2"),
         (["Avis;1;early;"], "'field_count', first record 2"),
@@ -110,10 +109,11 @@ def split_every(spark, size):
 
 
 @pytest.mark.parametrize("split_bytes", [701, 2**20])
-def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes):
-    names = {11: '5" mic', 900: '5" mic', 500: '"two\nlines"'}
+@pytest.mark.parametrize(("stray", "line_end"), [('5" mic', "\n"), ('"5 mic', "\r\n")])
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes, stray, line_end):
+    names = {11: stray, 20: '""', 30: f"{line_end}Avis", 400: '";Avis"', 500: '"two\nlines"', 900: stray}
     records = [f"{names.get(number, 'Avis')};{number};" for number in range(1, 1001)]
-    (tmp_path / "names.csv").write_text("\n".join(["species;count;breedingtime", *records]))
+    (tmp_path / "names.csv").write_bytes(line_end.join(["species;count;breedingtime", *records]).encode())
     paths = {"source": f"{tmp_path}/names.csv", "output": f"{tmp_path}/sound", "quarantine": f"{tmp_path}/faulty"}
     with split_every(spark, split_bytes):
         stored = run_conversion(spark, name="app_species", **paths)
@@ -122,17 +122,43 @@ def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes):
     assert faulty == [(number, "quoting", records[number - 1]) for number in (11, 900)]
 
 
+def scanned(text):
+    """Reading sign by sign: where a quote is left open, and where quotes or what follows them are out of place."""
+    state, opened, faults = "start", None, []
+    for place, sign in enumerate(text):
+        if state == "quoted":
+            state = "closed" if sign == '"' else state
+        elif sign == ",":
+            state = "start"
+        elif sign == '"' and state != "plain":
+            state, opened = "quoted", place if state == "start" else opened
+        else:
+            faults += [opened if state == "closed" else place] * (sign == '"' or state == "closed")
+            state = "plain"
+    return opened if state == "quoted" else None, faults
+
+
+def sequential_records(text):
+    gathered = [""]
+    for line in text.split("\n"):
+        faults = scanned(f'"{line}')[1]
+        if scanned(gathered[-1])[0] is None or 0 in faults or (faults and not scanned(line)[1]):
+            gathered.append(line)
+        else:
+            gathered[-1] += f"\n{line}"
+    for record in gathered:
+        opened = len(record) if scanned(record)[0] is None else scanned(record)[0]
+        own, *swallowed = record[opened:].split("\n")
+        yield from filter(None, [record[:opened] + own, *swallowed])
+
+
 @pytest.mark.parametrize("split_bytes", [61, 2**20])
 def test_records_end_where_a_sequential_parser_ends_them(spark, tmp_path, split_bytes):
     random, expected = Random(split_bytes), []
     for name in "abc":
-        # Deliberate nonsense. Its last line ends outside a field whatever came before.
-        text = "".join(random.choices(['"', '"', '""', ",", "a", "\n", "\n", ',"'], k=500)) + '\nx"x\n'
-        (tmp_path / f"{name}.csv").write_text(text)
-        lines = text.splitlines(keepends=True)
-        reader = csv.reader(lines)
-        ends = [reader.line_num for _ in reader]
-        expected += filter(None, ("".join(lines[start:end])[:-1] for start, end in zip([0, *ends], ends)))
+        nonsense = "".join(random.choices(['"', '""', ",", "a", "\n", "\n", ',"', '",'], k=700))
+        (tmp_path / f"{name}.csv").write_text(nonsense)
+        expected += sequential_records(nonsense)
     with split_every(spark, split_bytes):
         records = read_records(spark, str(tmp_path), ",", lambda texts: texts)
     assert rows_of(records, "record_no", "text") == list(enumerate(expected, 1))
