@@ -63,7 +63,8 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``token_ids``, ``round_trip`` or ``n_tokens`` are replaced.
     """
     ids = piece_encoding.encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
-    return mixing.in_shard_order(ids, _shards_of(docs)) if {"shard", "shuffle_key"} <= set(docs.columns) else ids
+    is_mix = {("shard", "int"), ("shuffle_key", "bigint")} <= set(docs.dtypes)
+    return mixing.in_shard_order(ids, _shards_of(docs)) if is_mix else ids
 
 
 STAGES = [
