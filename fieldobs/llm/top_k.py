@@ -21,6 +21,7 @@ from fieldobs.llm.vectors import is_finite
 from fieldobs.operators.joins import growing_lookup
 from fieldobs.operators.ordering import top_per_group, with_running_total
 from fieldobs.operators.scaling import spread
+from fieldobs.sources.outputs import writing_tasks
 from fieldobs.sources.scratch import materialize, scratch_folder, store
 from fieldobs.sources.shipping import supply_package
 
@@ -70,7 +71,8 @@ def top_k_search(
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
     supply_package(spark)
-    candidates = _with_unique_ids(_usable(candidates, id_column, vector))
+    # Every task answers every query, so their number follows the cluster and not the table.
+    candidates = _with_unique_ids(_usable(candidates, id_column, vector)).coalesce(writing_tasks(spark))
     folder, written = scratch_folder(spark, "nearest"), []
     for block in _blocks(_greatest_per_id(_usable(queries, id_column, vector)), k, components_per_block):
         shared = spark.sparkContext.broadcast(block)
