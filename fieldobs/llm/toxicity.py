@@ -72,14 +72,19 @@ class ToxicityModel:
         return _logistic(self.curve[0] + self.curve[1] * self.evidence(texts))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the most that the sightings in any one window weigh, averaged over the windows' widths."""
+        """For each text, the most that the sightings in any one window weigh, averaged over the windows' widths.
+
+        Weights are log-odds. A text of n windows has n chances of a coincidence, so the worst one's odds are averaged
+        with even odds for the others, which takes off about log n.
+        """
         reading = Reading(texts)
         seen = self.suspects(reading)
         totals = np.cumulative_sum(self._weights_of(seen) * reading.factors(seen), include_initial=True)
         spaced, worst = reading.spaced(seen.places), np.zeros((len(texts), len(self.windows)))
         in_windows = totals[np.searchsorted(spaced, spaced[:, None] + self.windows)] - totals[:-1, None]
         np.maximum.at(worst, reading.owners[seen.places], in_windows)
-        return worst.mean(axis=1)
+        chances = np.maximum(reading.words_per_text[:, None] / self.windows, 1)
+        return (worst + np.log((1 + (chances - 1) * np.exp(-worst)) / chances)).mean(axis=1)
 
     def suspects(self, reading: Reading) -> Sightings:
         """The sightings that have a weight, and aren't words of the background vocabulary."""

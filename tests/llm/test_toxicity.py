@@ -93,8 +93,8 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
 
 
 def plain_score(text, model):
-    seen = []
-    for place, word in enumerate(re.finditer(r"[^\W_]+(?:[*@$!][^\W_]+)*", text)):
+    seen, words = [], list(re.finditer(r"[^\W_]+(?:[*@$!][^\W_]+)*", text))
+    for place, word in enumerate(words):
         edits, term = nearest(word[0], model.terms)
         if term != NO_MATCH and word[0] not in model.background:
             doubtful = edits > 0 and sum(not sign.isalpha() for sign in word[0]) != 1
@@ -106,11 +106,12 @@ def plain_score(text, model):
         for place, doubtful, factor, weight in seen
         if not doubtful or factor == AIMED or any(abs(place - other) <= SUPPORT_WORDS for other in sure)
     }
-    worst = [
-        max((sum(counted.get(place, 0) for place in range(first, first + width)) for first in counted), default=0)
-        for width in model.windows
-    ]
-    return 1 / (1 + math.exp(-model.curve[0] - model.curve[1] * sum(worst) / len(worst)))
+    evidence = 0
+    for width in model.windows:
+        sums = [sum(counted.get(place, 0) for place in range(first, first + width)) for first in counted]
+        chances = max(len(words) / width, 1)
+        evidence += math.log((math.exp(max(sums, default=0)) + chances - 1) / chances) / len(model.windows)
+    return 1 / (1 + math.exp(-model.curve[0] - model.curve[1] * evidence))
 
 
 def test_scores_equal_a_plain_restatement(spark, model):
