@@ -17,6 +17,7 @@ from fieldobs.llm.arrays import groups_of, lists_of, mix, places_in, slices_of
 from fieldobs.llm.binary_codes import CODE_WORDS, Coder, rescaled
 from fieldobs.llm.hamming_tables import SAMPLED_ONE_IN, near_groups
 from fieldobs.llm.vectors import is_finite
+from fieldobs.llm.workers import small_table
 from fieldobs.operators.joins import growing_lookup
 from fieldobs.operators.scaling import evaluated_once
 from fieldobs.sources.scratch import materialize, materialize_and_release
@@ -114,7 +115,11 @@ def link_near_duplicates(
         )
 
     candidates = survivors.selectExpr("*", "0 AS size", "0 AS largest_partner", f"1 / {classes_per_block} AS load")
-    linked = linking.with_links(items.select("id", "fingerprint"), classes, linking.all_links(candidates, compare))
+    if survivors.isEmpty():
+        findings = small_table(vectors.sparkSession, [], linking.FINDINGS)
+    else:
+        findings = linking.all_links(candidates, compare)
+    linked = linking.with_links(items.select("id", "fingerprint"), classes, findings)
     return linked.select(F.col("id").alias(id_column), "n_links", "component_id", F.expr("id = component_id AS kept"))
 
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import bounds_of
 from fieldobs.llm.binary_codes import CODE_WORDS, hamming_distances
-from fieldobs.llm.linking import leaders, with_both_blocks
-from fieldobs.operators.joins import broadcast_if_small
+from fieldobs.llm.linking import leaders
+from fieldobs.operators.joins import broadcast_if_small, lookup
 from fieldobs.sources.scratch import materialize
 
 # Crowded buckets are looked for among one in so many items.
 SAMPLED_ONE_IN = 32
 
+_ENTRY, _KEYS = "struct(id, code, radius)", "id long, key long"
 _DISTANCE_TO_HUB = "aggregate(zip_with(code, hub.code, (a, b) -> bit_count(a ^ b)), 0, (sum, bits) -> sum + bits)"
 
 
@@ -47,28 +48,29 @@ def near_groups(entries: DataFrame, sampled: DataFrame, codes_per_part: int) ->
 
 
 def _in_whole_buckets(entries: DataFrame) -> DataFrame:
-    buckets = entries.groupBy("bucket").agg(F.collect_list(F.struct("id", "code", "radius")).alias("left"))
-    return buckets.where("size(left) > 1").select("left").mapInArrow(_near_items, "id long, key long")
+    buckets = entries.groupBy("bucket").agg(F.collect_list(F.expr(_ENTRY)).alias("left"))
+    return buckets.where("size(left) > 1").select("left").mapInArrow(_near_items, _KEYS)
 
 
 def _in_split_buckets(entries: DataFrame) -> DataFrame:
     """Items away from the hub get parts of their own, as few as they need, and only those parts seek partners."""
     members = materialize(entries.withColumns({"away": F.expr(f"{_DISTANCE_TO_HUB} > radius"), "hub": F.col("hub.id")}))
-    away_parts = members.groupBy("bucket").agg(F.expr("ceil(avg(int(away)) * max(parts)) AS away_parts"))
-    placed = members.join(broadcast_if_small(materialize(away_parts.where("away_parts > 0"))), "bucket").withColumn(
-        "block", F.expr("xxhash64(bucket, away, pmod(xxhash64(2, id), if(away, away_parts, parts)))")
+    seekers = members.groupBy("bucket").agg(F.expr("ceil(avg(int(away)) * max(parts)) AS seeking"))
+    placed = members.join(lookup(seekers.where("seeking > 0")), "bucket").withColumn(
+        "part", F.expr("if(away, pmod(xxhash64(2, id), seeking), seeking + pmod(xxhash64(2, id), parts))")
     )
-    blocks = materialize(placed.select("bucket", "away", "block").distinct())
+    entry, later, earlier = F.expr(_ENTRY), "part, seeking + parts - 1", "0, least(part, seeking - 1)"
+    on_left = placed.where("away").select("bucket", "part", F.expr(f"explode(sequence({later}))"), entry, F.lit(None))
+    on_right = placed.select("bucket", F.expr(f"explode(sequence({earlier}))"), "part", F.lit(None), entry)
     tiles = (
-        blocks.where("away")
-        .selectExpr("bucket", "block AS left_block")
-        .join(blocks.withColumnRenamed("block", "right_block"), "bucket")
-        .where("NOT away OR left_block <= right_block")
-        .select("left_block", "right_block")
+        on_left.union(on_right)
+        .toDF("bucket", "left_part", "right_part", "left", "right")
+        .groupBy("bucket", "left_part", "right_part")
+        .agg(*(F.collect_list(side).alias(side) for side in ("left", "right")))
+        .where("size(left) > 0 AND size(right) > 0")
     )
-    compared = with_both_blocks(tiles, placed.selectExpr("id", "code", "radius", "block", "0 AS part"))
     around_hubs = members.where("NOT away").select("id", "hub")
-    return compared.select("left", "right").mapInArrow(_near_items, "id long, key long").union(around_hubs)
+    return tiles.select("left", "right").mapInArrow(_near_items, _KEYS).union(around_hubs)
 
 
 def _near_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
