@@ -21,7 +21,7 @@ from fieldobs.sources.schemas import BIGINT, DOUBLE, GRIDDED_OBSERVATIONS, INT,
 from fieldobs.sources.scratch import materialize
 from fieldobs.sources.shipping import supply_package
 from fieldobs.streaming.arrivals import arrived_so_far, confident_arrivals, for_each_batch, observe_batch, read_arrivals
-from fieldobs.streaming.watermarks import arrival_time, run_with_state, with_watermark
+from fieldobs.streaming.watermarks import event_time, run_with_state, with_watermark
 
 STREAMED_OBSERVATIONS = columns(GRIDDED_OBSERVATIONS, line_no=BIGINT, received_at=TIMESTAMP, recording_line_no=BIGINT)
 DELIVERIES = columns(**{c.name: c.dataType for c in inputs.IDENTIFICATIONS.schema if c.name != "line_no"})
@@ -30,8 +30,8 @@ PAIRS = columns(line_no=BIGINT, recording_line_no=BIGINT, rec_id=TEXT, species=T
 # Rows meet within slots of so many waiting times. A recording near the edge of its slot also enters the next.
 _WAITS_PER_SLOT = 8
 
-# A final run feeds both streams a row that arrives then, which moves the watermark past every real one.
-_END_OF_TIME = "9999-01-01T00:00:00Z"
+# A final run feeds both streams a row that arrives at this second, which moves the watermark past every real one.
+_END_OF_TIME = 10**12
 
 
 @job
@@ -83,7 +83,7 @@ def run_stream_deduplication(
         _write_batch(rows.select(*DELIVERIES.names), output, batch)
 
     def find_late(watermark: Column) -> dict[str, DataFrame]:
-        behind = arrived_so_far(spark, inputs.IDENTIFICATIONS, identifications).where(arrival_time() <= watermark)
+        behind = arrived_so_far(spark, inputs.IDENTIFICATIONS, identifications).where(event_time() <= watermark)
         firsts = behind.groupBy(_delivery_digest()).agg(F.min_by(F.struct("*"), "line_no").alias("first"))
         passed = read_output(spark, f"{output}/rows", DELIVERIES).select(_delivery_digest())
         return {"identifications": firsts.join(passed, "digest", "left_anti").select("first.*")}
@@ -129,7 +129,7 @@ def run_stream_matching(
     joined = _joined(heard, made, salts, wait_hours, disorder_minutes)
 
     def append(rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows).where(f"coalesce(heard_at, made_at) < TIMESTAMP '{_END_OF_TIME}'")
+        rows = materialize(rows).where(f"coalesce(heard_at, made_at) < timestamp_seconds({_END_OF_TIME})")
         _write_batch(rows.where("heard_at IS NOT NULL").select(*PAIRS.names), output, batch)
         write_parquet(rows.where("heard_at IS NULL").select("recording_line_no"), f"{output}/expired/batch={batch}")
 
@@ -138,7 +138,7 @@ def run_stream_matching(
         late = {}
         for name, side, key in zip(paths, ("left", "right"), ("line_no", "recording_line_no")):
             waiting = spark.read.load(f"{output}/checkpoint", "statestore", joinSide=side).select(f"value.{key}")
-            behind = arrived_so_far(spark, inputs.BY_NAME[name], paths[name]).where(arrival_time() <= watermark)
+            behind = arrived_so_far(spark, inputs.BY_NAME[name], paths[name]).where(event_time() <= watermark)
             late[name] = behind.join(waiting.union(passed.select(key)).distinct().toDF("line_no"), "line_no", "anti")
         return late | {"identifications": late["identifications"].where(confidence_at_least(confident))}
 

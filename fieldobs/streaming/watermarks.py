@@ -18,18 +18,22 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark's watermark starts in 1970 and would drop all that is older, so event times run 2,000 years ahead.
+_MICROS_AHEAD = 5 * 146_097 * 86_400 * 10**6
+
 # A stream that keeps running is checked for dropped rows after every so many seconds.
 _CHECK_SECONDS = 600
 
 
 def with_watermark(rows: DataFrame, name: str, disorder_minutes: int) -> DataFrame:
-    """Add the time of arrival as the event time ``name``. A row without one is behind any watermark."""
+    """Add the ``event_time`` as ``name``, with a watermark that trails it by the disorder allowed."""
     # Spark drops a row that is exactly at the watermark, hence the extra millisecond.
-    return rows.withColumn(name, arrival_time()).withWatermark(name, f"{disorder_minutes} minutes 1 millisecond")
+    return rows.withColumn(name, event_time()).withWatermark(name, f"{disorder_minutes} minutes 1 millisecond")
 
 
-def arrival_time() -> Column:
-    return F.coalesce("received_at", F.timestamp_seconds(F.lit(0)))
+def event_time() -> Column:
+    """What a watermark is compared with. A row without a time of arrival is behind any."""
+    return F.timestamp_micros(F.coalesce(F.unix_micros("received_at") + _MICROS_AHEAD, F.lit(0)))
 
 
 def run_with_state(

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,7 +23,7 @@ from fieldobs.sources import inputs
 from fieldobs.sources.buckets import files_for
 from fieldobs.streaming import live_tables, live_tables_sql, relays, relays_sql
 from fieldobs.streaming.arrivals import confident_arrivals, observe_batch, read_arrivals
-from tests.building import NOON, arrow_table, frame, settings
+from tests.building import NOON, arrow_table, frame, settings, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.delivering import delimited_text
 
@@ -251,6 +251,14 @@ def test_reconciling_sets_aside_no_row_that_waits_or_has_waited_in_vain(spark, t
         relays.run_stream_matching(spark, **paths, wait_hours=48)
 
 
+def test_rows_of_any_age_come_through(spark, tmp_path):
+    times = [NOON.replace(year=1900), datetime.fromtimestamp(0, UTC), NOON, NOON.replace(year=9999)]
+    rows = [{"received_at": time} for time in times]
+    folder = write_tables(tmp_path, identifications=rows * 2, recordings=rows[1:3])
+    assert_same_rows(relays.stream_match_recordings(spark, folder), run_sql(relays_sql.STREAM_MATCH_RECORDINGS, folder))
+    assert relays.stream_deduplicate_results(spark, folder).count() == len(times)
+
+
 def test_a_hot_recording_waits_in_all_partitions_and_its_late_partner_meets_every_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "_HOT_KEY_ROWS", 1000)
     heard, made = Inbox(tmp_path, "identifications"), Inbox(tmp_path, "recordings")
