@@ -36,7 +36,7 @@ _TRIAL_PAIRS = 2000
 
 @dataclass(frozen=True)
 class Coder:
-    """Near vectors' codes differ in at most ``radius`` bits, and agree under at least one of the tables' ``masks``."""
+    """Nearly all near vectors' codes differ in at most ``radius`` bits, and agree under one of the ``masks``."""
 
     mean: np.ndarray
     projection: np.ndarray
@@ -66,10 +66,11 @@ class Coder:
         codes = _packed((trial - mean) @ projection > 0)
         differing = codes[1:] ^ codes[0]
         distances = np.bitwise_count(differing).sum(axis=2)
-        radius = math.ceil(distances.max() + distances.std(axis=1).max())
+        # The radius may cost a tenth of the misses that the recall allows, and the tables the rest.
+        radius = math.ceil(np.quantile(distances, 1 - (1 - recall) / 10, axis=1).max())
 
         bits = _bits_for(_packed((held_out - mean) @ projection > 0), radius, population)
-        return cls(mean, projection, _masks_for(differing, bits, recall, random), radius)
+        return cls(mean, projection, _masks_for(differing, bits, recall + (1 - recall) / 10, random), radius)
 
     def codes(self, vectors: pa.ListArray) -> np.ndarray:
         """A row of ``CODE_WORDS`` words per vector."""
@@ -77,7 +78,8 @@ class Coder:
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
         """A row per table: a hash of the table and of each code's substring for it."""
-        return np.stack([mix((codes & mask) + mix(mask + np.uint64(1))).sum(axis=1) for mask in self.masks])
+        keys = [mix((codes & mask) + mix(mask + np.uint64(1))).sum(axis=1) for mask in self.masks]
+        return np.array(keys, np.uint64).reshape(-1, len(codes))
 
 
 def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ so a table without near duplicates moves next to none, however it clusters by to
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,11 @@ from fieldobs.sources.shipping import supply_package
 
 _CODED_AT_ONCE = 1024
 
+_ENTRIES = "id long, code array<long>, bucket long, radius int"
+
+# Tables are searched so many at a time, which bounds the shuffle files that exist at once however many it takes.
+_TABLES_AT_ONCE = 16
+
 # So many of the commonest lengths of vector get codes of their own. All others share one kind, at a common width.
 _OWN_LENGTHS, _COMMON_WIDTH = 4, 128
 
@@ -43,12 +49,17 @@ class _Codebook:
                 codes[own] = coder.codes(vectors.take(own))
             yield lists_of(codes.view(np.int64).ravel(), np.full(len(codes), CODE_WORDS))
 
-    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_batches(self) -> Iterator[slice]:
+        tables = max((len(coder.masks) for coder in self.coders), default=1)
+        return (slice(first, first + _TABLES_AT_ONCE) for first in range(0, tables, _TABLES_AT_ONCE))
+
+    def entries(self, batches: Iterator[pa.RecordBatch], tables: slice) -> Iterator[pa.RecordBatch]:
         for items in _in_slices(batches):
             codes = items["code"].flatten().to_numpy().view(np.uint64).reshape(-1, CODE_WORDS)
             for coder, own in self._by_coder(items["length"]):
-                buckets = mix(coder.keys(codes[own]) + items["scope"].to_numpy().view(np.uint64)[own]).ravel()
-                repeated = items.select(["id", "code"]).take(np.tile(own, len(coder.masks)))
+                keys = replace(coder, masks=coder.masks[tables]).keys(codes[own])
+                buckets = mix(keys + items["scope"].to_numpy().view(np.uint64)[own]).ravel()
+                repeated = items.select(["id", "code"]).take(np.tile(own, len(keys)))
                 more = [buckets.view(np.int64), np.full(len(buckets), coder.radius, np.int32)]
                 yield pa.record_batch([*repeated.columns, *more], ["id", "code", "bucket", "radius"])
 
@@ -90,9 +101,9 @@ def link_near_duplicates(
     def code_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return codebook.value.codes(batches)
 
-    def entries_of(classes: DataFrame) -> DataFrame:
+    def entries_of(classes: DataFrame, tables: slice) -> DataFrame:
         return classes.select("id", "code", "length", F.xxhash64("scope").alias("scope")).mapInArrow(
-            lambda batches: codebook.value.entries(batches), "id long, code array<long>, bucket long, radius int"
+            lambda batches: codebook.value.entries(batches, tables), _ENTRIES
         )
 
     items = materialize(
@@ -104,7 +115,11 @@ def link_near_duplicates(
     )
     classes = linking.into_classes(items, "scope", "length", "code").withColumn("cohesive", F.lit(True))
     sampled = classes.where(f"pmod(xxhash64(id), {SAMPLED_ONE_IN}) = 0")
-    survivors = materialize_and_release(near_groups(entries_of(classes), entries_of(sampled), codes_per_part))
+    found = [
+        materialize_and_release(near_groups(entries_of(classes, tables), entries_of(sampled, tables), codes_per_part))
+        for tables in codebook.value.in_batches()
+    ]
+    survivors = reduce(lambda earlier, more: earlier.union(more).distinct(), found)
 
     def compare(placed: DataFrame, tiles: DataFrame) -> DataFrame:
         wanted = growing_lookup(classes.select("id", "fingerprint", "members").join(placed, "id"))

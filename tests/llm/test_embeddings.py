@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from fieldobs.llm import linking
+from fieldobs.llm import embedding_dedup, linking
 from fieldobs.llm.binary_codes import CODE_WORDS, Coder, hamming_distances
 from fieldobs.llm.embedding_dedup import link_near_duplicates
 from fieldobs.llm.hamming_tables import near_groups
@@ -121,7 +121,8 @@ def test_only_vectors_with_a_near_code_are_fetched(spark, monkeypatch):
     assert fetched[0].select("id").distinct().count() < 700
 
 
-def test_recall_in_a_table_of_many_lengths(spark):
+def test_recall_in_a_table_of_many_lengths_with_few_tables_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_TABLES_AT_ONCE", 3)
     random, lengths, vectors = np.random.default_rng(8), [24, 48, 64, 96, 200, 300], []
     for length in lengths:
         origins = clustered(random, 700 - length, 10, length)
