@@ -16,12 +16,14 @@ PROJECTABLE = rules.Box(lat_min=-84, lat_max=84, lon_min=-13, lon_max=67)
 
 def with_grid_metres(rows: DataFrame) -> DataFrame:
     """Add ``northing`` and ``easting`` for ``lat`` and ``lon``; null where the grid doesn't reach."""
-    angles = {"_lat": F.when(in_box(PROJECTABLE), F.radians("lat")), "_lon": F.radians("lon")}
-    steps = [angles, *({name: F.expr(sql) for name, sql in step.items()} for step in national_grid_steps())]
+    # Should the position turn out to be a constant, as after an outer join with an empty table, Catalyst would write
+    # each step into all its uses, and the formula would grow without end. Behind this barrier it never is one.
+    rows = evaluated_once(rows, _lat=F.when(in_box(PROJECTABLE), F.radians("lat")), _lon=F.radians("lon"))
+    steps = national_grid_steps()
     for step in steps:
-        rows = rows.withColumns(step)
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
     projected = evaluated_once(rows, northing=F.col("_northing"), easting=F.col("_easting"))
-    return projected.drop(*(name for step in steps for name in step))
+    return projected.drop("_lat", "_lon", *(name for step in steps for name in step))
 
 
 def with_grid_cell(rows: DataFrame, metres: int = rules.SQUARE_METRES) -> DataFrame:

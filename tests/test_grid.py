@@ -64,6 +64,12 @@ def test_filters_and_joins_on_the_square_dont_copy_the_projection(spark, sample_
     assert joined._jdf.queryExecution().optimizedPlan().toString().count("ATAN2") == 1
 
 
+def test_an_outer_join_with_a_table_that_turns_out_empty_can_be_projected(spark, awkward_data, empty_data):
+    heard = spark.read.parquet(str(awkward_data / "identifications.parquet"))
+    joined = heard.join(spark.read.parquet(str(empty_data / "recordings.parquet")), "rec_id", "left")
+    assert rows_of(with_grid_metres(joined), "northing", "easting") == [(None, None)] * heard.count()
+
+
 def test_the_busiest_square_is_the_south_westernmost_among_equals(spark):
     squares = [(2, 1), (2, 1), (1, 3), (1, 3), (1, 2), (1, 2), (0, 0), *[(None, None)] * 3]
     assert busiest_square(spark.createDataFrame(squares, "n int, e int")) == (1, 2)
