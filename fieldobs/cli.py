@@ -38,12 +38,12 @@ from fieldobs.session import build_session
 from fieldobs.sources import inputs
 from fieldobs.sources.delimited import write_delimited
 from fieldobs.sources.outputs import write_parquet
-from fieldobs.streaming import corrections, live_tables, relays
+from fieldobs.streaming import conversion, corrections, live_tables, relays
 
 _MODULES = (
     *(ingest, samples, taxonomy, statistics, maps, density, atlas, packages, full_run),
     *(quality, updates, incremental, exports, releases, ranges, activity, confidence, modelling),
-    *(relays, live_tables, corrections),
+    *(conversion, relays, live_tables, corrections),
 )
 
 

@@ -36,18 +36,26 @@ _LEADS_OUT, _SWAPS, _KEEPS, _LEADS_IN = range(4)
 # A line's effect has this added if, begun inside a field, it breaks off the record and starts another.
 _BREAKS_OFF = 4
 
-_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+# A pattern for what stands between a field's quotes.
+QUOTED = '[^"]*+(?:""[^"]*+)*+'
 
 # A row has the ``text`` of a record, or a ``piece`` of one that crosses the edge of its split or is too long.
 _PIECES = "split long, starts_file boolean, opens boolean, text string, piece string"
 
 
-def read_records(spark: SparkSession, path: str, separator: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Parse each non-empty record of a file or folder once, and keep the result in the shared folder.
+def read_records(
+    spark: SparkSession,
+    path: str | list[str],
+    separator: str,
+    parse: Callable[[DataFrame], DataFrame],
+    layout_of: Callable[[Column], Column] = F.isnotnull,
+) -> DataFrame:
+    """Parse each non-empty record of some files or a folder once, and keep the result in the shared folder.
 
     ``parse`` sees a record's ``text`` and whether it ``starts_file``. It may drop records and change that text, and
     passes on other columns and the rows without a text. What it leaves gets its ``file``, the time that was
-    ``written_at``, and a ``record_no`` from 1, file after file in order of name.
+    ``written_at``, and a ``record_no`` from 1, file after file in order of name. It also sees the ``layout``, a
+    value of small and fixed size that ``layout_of`` makes of the file's first line.
 
     No record is ever cut. A file in which a record or an open quote runs on for more than the setting
     spark.fieldobs.csv.maxRecordBytes allows (128 MiB by default) is refused by name, wherever its splits fall.
@@ -61,11 +69,12 @@ def read_records(spark: SparkSession, path: str, separator: str, parse: Callable
         "make_valid_utf8(value) AS line",
     )
     lines = lines.withColumn("effect", _effect_of(F.col("line"), separator))
-    splits = _splits_of(lines)
+    splits = _splits_of(lines, layout_of)
 
     def parsed(records: DataFrame) -> DataFrame:
         text = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
-        return parse(_released(records, separator).withColumn("text", text).where("text IS DISTINCT FROM ''"))
+        filled = _released(records, separator).withColumn("text", text).where("text IS DISTINCT FROM ''")
+        return parse(filled.join(splits.select("split", "layout"), "split")).drop("layout")
 
     joined = (
         lines.join(splits, ["file", "block"])
@@ -79,21 +88,22 @@ def read_records(spark: SparkSession, path: str, separator: str, parse: Callable
     return _numbered(whole.unionByName(materialize(across_splits)), splits)
 
 
-def _sign_of(separator: str) -> str:
+def sign_of(separator: str) -> str:
+    """A separator as it may stand anywhere in a pattern."""
     return rf"\x{{{ord(separator):x}}}"
 
 
 def _up_to_open_quote(sign: str) -> str:
     """A pattern for a text that ends inside a field. What follows a closing quote runs on to the next separator."""
-    return rf'\A(?:(?:"{_QUOTED}"|(?!"))[^{sign}]*+{sign})*+"(?={_QUOTED}\z)'
+    return rf'\A(?:(?:"{QUOTED}"|(?!"))[^{sign}]*+{sign})*+"(?={QUOTED}\z)'
 
 
 def _effect_of(line: Column, separator: str) -> Column:
     """A line breaks a record off if its closing quote would end no field, or if only a new record reads well."""
-    sign, continued = _sign_of(separator), F.concat(F.lit('"'), line)
-    whole_field = f'(?:"{_QUOTED}"|[^"{sign}]*+)'
-    well_quoted = rf'\A(?:{whole_field}{sign})*+(?:"{_QUOTED}|{whole_field}\r?)\z'
-    runs_on = line.rlike(rf'\A{_QUOTED}"(?!{sign}|\r?\z)')
+    sign, continued = sign_of(separator), F.concat(F.lit('"'), line)
+    whole_field = f'(?:"{QUOTED}"|[^"{sign}]*+)'
+    well_quoted = rf'\A(?:{whole_field}{sign})*+(?:"{QUOTED}|{whole_field}\r?)\z'
+    runs_on = line.rlike(rf'\A{QUOTED}"(?!{sign}|\r?\z)')
     from_outside, from_inside = (text.rlike(_up_to_open_quote(sign)).cast("int") for text in (line, continued))
     return (
         F.when(~line.contains('"'), _KEEPS)
@@ -108,7 +118,7 @@ def _released(records: DataFrame, separator: str) -> DataFrame:
 
     Those lines hold quotes only in pairs, so each of them is a whole record.
     """
-    text, spoiled = F.col("text"), rf"{_up_to_open_quote(_sign_of(separator))}[^\n]*+"
+    text, spoiled = F.col("text"), rf"{_up_to_open_quote(sign_of(separator))}[^\n]*+"
     swallowed = F.array_remove(F.array_remove(F.split(F.regexp_replace(text, spoiled, ""), "\n"), ""), "\r")
     apart = F.array_prepend(swallowed, F.regexp_extract(text, spoiled, 0))
     texts = F.when(text.contains("\n") & text.rlike(spoiled), apart).otherwise(F.array(text))
@@ -125,7 +135,7 @@ def _states_after(effects: np.ndarray, in_field: bool) -> np.ndarray:
 
 
 def _compose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each split of a task, with the effect of all its lines."""
+    """The first row of each split of a task, with the effect of all its lines."""
     splits: dict[tuple[str, int], dict] = {}
     for batch in batches:
         files = batch["file"].dictionary_encode().indices
@@ -139,22 +149,25 @@ def _compose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(list(splits.values()), batch.schema)
 
 
-def _splits_of(lines: DataFrame) -> DataFrame:
-    """A row per split, numbered from 1, and whether it begins ``in_field``.
+def _splits_of(lines: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
+    """A row per split, numbered from 1, with its file's ``layout`` and whether it begins ``in_field``.
 
     The scan is that of ``_states_after``, over each file's splits. The table is marked for broadcast, which keeps lines
     in their order. It is no larger than the list of splits that Spark holds in memory for any scan.
     """
-    effects, so_far = lines.drop("line"), "OVER (PARTITION BY file ORDER BY block)"
+    effects = lines.withColumn("line", F.expr("if(block = 0, line, NULL)"))
+    so_far = "OVER (PARTITION BY file ORDER BY block)"
     unswapped = f"CASE effect WHEN {_LEADS_OUT} THEN swapped WHEN {_LEADS_IN} THEN NOT swapped END"
     splits = materialize(
         effects.mapInArrow(_compose_splits, effects.schema)
+        .withColumn("layout", layout_of(F.col("line")))
         .withColumn("swapped", F.expr(f"count_if(effect = {_SWAPS}) {so_far} % 2 = 1"))
         .withColumn("ends_in_field", F.expr(f"coalesce(last({unswapped}, true) {so_far}, false) <> swapped"))
         .selectExpr(
             "file",
             "block",
             "written_at",
+            f"first(layout) {so_far} AS layout",
             "count(*) OVER (ORDER BY file, block) AS split",
             f"lag(ends_in_field, 1, false) {so_far} AS in_field",
         )

@@ -2,24 +2,24 @@
 
 import csv
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from fieldobs.operators.scaling import evaluated_once
 from fieldobs.sources import filesystem
+from fieldobs.sources.csv_layouts import DELIVERY_COLUMNS, CsvFormat, cast_text
 from fieldobs.sources.csv_records import read_records
 from fieldobs.sources.outputs import replacing
 from fieldobs.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-DELIVERY_COLUMNS = ("line_no", "received_at")
-
 # Spark reads a quoted empty field as null unless null has another spelling. This one is a Unicode non-character.
 _NULL_SPELLING = chr(0xFFFE)
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -27,7 +27,8 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def read_options(separator: str) -> dict[str, str]:
     """For Spark's own reader, which gives each file to one task and so suits only files of moderate size."""
-    return {**_parse_options(separator), "header": "true", "multiLine": "true", "enforceSchema": "false"}
+    fields = {"sep": separator, "escape": '"', "nullValue": _NULL_SPELLING}
+    return {**fields, "header": "true", "multiLine": "true", "enforceSchema": "false"}
 
 
 def write_options(separator: str) -> dict[str, str]:
@@ -73,15 +74,16 @@ def parse_delimited(
     separator: str = ",",
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Every record of a file, or of a folder of files with one layout, however large. Blank lines are no records.
+    """Every record of a file, or of a folder of files, however large. Blank lines are no records.
 
     Gives the ``file``, a ``record_no`` from 1, the typed ``row``, and for a faulty record its ``problem`` and raw
-    ``text``. The problems are 'quoting', 'field_count', 'other_header' and 'bad_value', in that order.
+    ``text``. The problems are 'other_header', 'quoting', 'field_count' and 'bad_value', in that order.
 
-    The first file starts with the header, and others may repeat it. Columns are found by name, after ``renames``;
-    their order, further columns, and case and spaces ('Scientific name') don't matter. A missing column is an
-    error, unless it describes the delivery: then ``line_no`` is the record's number and ``received_at`` the time
-    its file was written. Without a schema, all columns are read as text.
+    The first file starts with a header. Each other file has its own, or has none and is laid out like the first.
+    Columns are found by name, after ``renames``; their order, further columns, and case and spaces ('Scientific name')
+    don't matter. A column that the first file lacks is an error, and one that a later file lacks gives all its records
+    the problem 'other_header'. Only those about the delivery may be missing: then ``line_no`` is the record's number
+    and ``received_at`` the time its file was written. Without a schema, the first file's columns are read as text.
     """
     header = read_header(spark, path, separator)
     if schema is None:
@@ -89,11 +91,23 @@ def parse_delimited(
         schema = StructType([StructField(name, StringType()) for name in names])
     else:
         names = column_names(header, path, schema, renames or {})
-    types = {names.index(column.name): column.dataType for column in schema if column.name in names}
-    parsed = read_records(spark, path, separator, lambda texts: _typed(texts, header, types, separator))
-    sources = {"line_no": "record_no", "received_at": "written_at"} | {names[at]: f"value_{at}" for at in types}
-    row = F.struct(*(F.col(sources[name]).alias(name) for name in schema.names))
-    return parsed.select("file", "record_no", row.alias("row"), "problem", "text")
+    return _parsed(spark, path, CsvFormat(schema, separator, renames or {}, header, names))
+
+
+def parse_deliveries(
+    spark: SparkSession,
+    files: Sequence[str],
+    schema: StructType,
+    separator: str,
+    renames: Mapping[str, str],
+    lines_before: int = 0,
+) -> DataFrame:
+    """As ``parse_delimited``, for files that must each bring a header. A missing column is never an error.
+
+    A record without a ``line_no`` gets its number plus ``lines_before``. File names are not taken for patterns.
+    """
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    return _parsed(spark, literal, CsvFormat(schema, separator, renames), lines_before)
 
 
 def without_broken_records(parsed: DataFrame) -> DataFrame:
@@ -135,7 +149,7 @@ def stream_delimited(
     wanted = {f"field_{names.index(column.name)}": column for column in schema}
     typed = (field for field, column in wanted.items() if column.dataType != StringType())
     refusal = F.raise_error(F.concat(F.lit("A quote is never closed in "), F.input_file_name()))
-    values = F.struct(*(_cast(field, column.dataType).alias(column.name) for field, column in wanted.items()))
+    values = F.struct(*(cast_text(field, column.dataType).alias(column.name) for field, column in wanted.items()))
     # No later filter may reach the parser, which would pass over the broken records that it rejects.
     checked = evaluated_once(fields, row=F.when(F.concat_ws("", *typed).contains("\n"), refusal).otherwise(values))
     return checked.select("row.*")
@@ -167,46 +181,13 @@ def read_written(spark: SparkSession, path: str, schema: StructType, separator:
     return headed.union(reader.csv(rest, header=False)) if rest else headed
 
 
-def _parse_options(separator: str) -> dict[str, str]:
-    return {"sep": separator, "escape": '"', "nullValue": _NULL_SPELLING}
+def _parsed(spark: SparkSession, path: str | list[str], form: CsvFormat, lines_before: int = 0) -> DataFrame:
+    records = read_records(spark, path, form.separator, form.typed, form.layout)
+    row = form.row(line_no=F.col("record_no") + lines_before, received_at=F.col("written_at"))
+    return records.select("file", "record_no", row.alias("row"), "problem", "text")
 
 
 def _spelled(column: StructField) -> Column:
     value = F.col(f"`{column.name.replace('`', '``')}`")
     is_time = column.dataType == TimestampType()
     return F.nullif(F.to_csv(F.struct(value), write_options(",")), F.lit("")) if is_time else value.cast("string")
-
-
-def _typed(records: DataFrame, header: list[str], types: Mapping[int, DataType], separator: str) -> DataFrame:
-    """Drop headers, and give the other records a ``problem`` and a ``value_N`` for each wanted place N."""
-    layout = ", ".join([*(f"field_{place} string" for place in range(len(header))), "surplus string"])
-    options = {**_parse_options(separator), "columnNameOfCorruptRecord": "surplus"}
-    fields = [f"fields.field_{place}" for place in range(len(header))]
-    values = {f"value_{place}": _cast(fields[place], kind) for place, kind in types.items()}
-    misfits = [f"{fields[place]} <> '' AND value_{place} IS NULL" for place in types]
-
-    found = F.expr(f"transform(array({', '.join(fields)}), name -> lower(trim(coalesce(name, ''))))")
-    expected = F.lit([name.strip(" ").lower() for name in header])
-    mostly_names = 2 * F.size(F.array_intersect(F.array_remove(found, ""), expected)) > len(header)
-    sign = rf"\x{{{ord(separator):x}}}"
-    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\n{sign}]*+)'
-    problem = (
-        F.when(~F.col("text").rlike(rf"\A{field}(?:{sign}{field})*+\z"), "quoting")
-        .when(F.isnotnull("fields.surplus"), "field_count")
-        .when(F.col("starts_file") & mostly_names, "other_header")
-        .when(F.expr(" OR ".join(misfits)), "bad_value")
-    )
-    return (
-        evaluated_once(records, fields=F.from_csv("text", layout, options))
-        .where(~F.col("starts_file") | F.isnull("text") | (found != expected))
-        .withColumns(values)
-        .withColumn("problem", problem)
-        .withColumn("text", F.expr("if(problem IS NULL, NULL, text)"))
-        .drop("fields")
-    )
-
-
-def _cast(text: str, kind: DataType) -> Column:
-    """Casts know more spellings than the CSV parser, such as 'nan', 'inf' and 't'. A time without a zone is UTC."""
-    plain = f"try_cast({text} AS {kind.simpleString()})"
-    return F.expr(f"coalesce(try_cast({text} || 'Z' AS TIMESTAMP), {plain})" if kind == TimestampType() else plain)

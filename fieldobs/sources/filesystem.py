@@ -4,6 +4,7 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count, islice
 
 from py4j.java_gateway import JavaObject
@@ -110,15 +111,27 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see either whole or not at all."""
+    with publishing(spark, path) as draft:
+        write_text(spark, draft, text)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden place to write a new file or folder, which takes the name ``path`` once it is whole."""
     system, target = _locate(spark, path)
     if system.exists(target):
         raise FileExistsError(f"{path} exists already; is another run writing to the same place?")
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
+    yield draft
     if not system.rename(_locate(spark, draft)[1], target):
         raise OSError(f"Could not publish {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _locate(spark, path)
+    system.mkdirs(target)
+
+
 def _entries(spark: SparkSession, path: str) -> Iterator[str]:
     system, target = _locate(spark, path)
     if system.exists(target):

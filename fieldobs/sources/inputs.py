@@ -67,7 +67,9 @@ class Input:
         folder, slash, name = path.rpartition("/")
         watched = f"{folder}{slash}{{{name}}}" if filesystem.is_file(spark, path) else path
         if self.is_parquet(spark, path):
-            layout = _layout_of(spark, path) or expected
+            if (layout := _layout_of(spark, path)) is None:
+                # Subfolders that turn up later, such as batch=0, mustn't add a column to the running stream.
+                layout, reader = expected, reader.option("recursiveFileLookup", True)
             return reader.schema(layout).parquet(watched).selectExpr(*_declared(layout, path, self.schema, renames))
         header = read_header(spark, path, self.separator) or expected.names
         return stream_delimited(reader, watched, header, self.schema, self.separator, renames)
@@ -171,6 +173,12 @@ BY_NAME = {
 }
 
 
+def named(name: str) -> Input:
+    if name not in BY_NAME:
+        raise ValueError(f"There is no input {name}; the inputs are {', '.join(BY_NAME)}")
+    return BY_NAME[name]
+
+
 def check_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
     """Check the inputs, given as name and path, and raise one error that lists everything wrong with them."""
     problems = []

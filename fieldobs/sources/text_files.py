@@ -47,6 +47,12 @@ def stream_lines(spark: SparkSession, folder: str, options: Mapping[str, int]) -
     return scan.selectExpr(_FILE_NAME, line, "_metadata.file_block_start AS _block")
 
 
+def stream_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The ``path`` of every arriving file that isn't empty, once for each of its splits. None of its content is read."""
+    described = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.load(folder, "binaryFile", described, maxFilesPerTrigger=files_per_batch).select("path")
+
+
 def with_place_in_file(batch: DataFrame) -> DataFrame:
     """Give the lines in a batch of ``stream_lines`` their ``place`` in their file, from 1."""
     placed = materialize(batch.withColumn("_id", F.monotonically_increasing_id()))

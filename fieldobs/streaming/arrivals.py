@@ -11,7 +11,7 @@ from fieldobs.operators.joins import narrowed_to
 from fieldobs.operators.observations import FROM_IDENTIFICATION, FROM_RECORDING, build_observations
 from fieldobs.sources import filesystem, inputs
 from fieldobs.sources.buckets import files_for
-from fieldobs.sources.delimited import DELIVERY_COLUMNS
+from fieldobs.sources.csv_layouts import DELIVERY_COLUMNS
 from fieldobs.sources.outputs import no_rows
 
 # Unless told a number of files, a stream works through a backlog in batches of about this size.

@@ -7,6 +7,7 @@ import shutil
 from datetime import timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from fieldobs.cli import QUERIES
@@ -227,7 +228,7 @@ def test_files_from_spreadsheets_and_dataframes_are_understood(spark, tmp_path):
     assert_same_rows(found.drop("received_at"), frame(spark, "identifications", [expected]).drop("received_at"))
 
 
-def test_files_with_different_layouts_are_refused_rather_than_misread(spark, tmp_path):
+def test_a_later_file_that_lacks_a_column_is_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "0.csv").touch()
     (tmp_path / "a.csv").write_text("species;count;breedingtime\nAvis una;1;early\n")
     (tmp_path / "b.csv").write_text("Breedingtime;total;species\nlate;2;Avis altera\n")
@@ -235,6 +236,50 @@ def test_files_with_different_layouts_are_refused_rather_than_misread(spark, tmp
         inputs.APP_SPECIES.read(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [19, 2**20])
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, split_bytes):
+    files = {
+        "a.csv": "species;count;breedingtime\nuna;1;early\n",
+        "b.csv": 'Breedingtime;"a;b";Count;Taxon\r\nlate;x;2;"al\ntera"\r\n;;3;""\r\n',
+        "c.csv": "headless;4;late\n",
+        "d.csv": "count;species;breedingtime\n",
+        "e.csv": '"count";"breedingtime";"species"\n5;;"quin""ta"',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    schema = columns(inputs.APP_SPECIES.schema, line_no=BIGINT)
+    with split_every(spark, split_bytes):
+        found = read_delimited(spark, str(tmp_path), schema, ";", {"Taxon": "species"})
+    assert rows_of(found, "line_no", "species", "count", "breedingtime") == [
+        (1, "una", 1, "early"),
+        (2, "al\ntera", 2, "late"),
+        (3, "", 3, None),
+        (4, "headless", 4, "late"),
+        (5, 'quin"ta', 5, None),
+    ]
+
+
+def test_a_table_dealt_over_files_of_random_layouts_reads_back_whole(spark, awkward_data, tmp_path):
+    random, rows = Random(0), pq.read_table(awkward_data / "identifications.parquet").to_pylist()
+    for part in range(20):
+        names = [*rows[0], *(f"extra_{number}" for number in range(random.randrange(30)))]
+        random.shuffle(names)
+        content = delimited_text([{name: row.get(name, "x,y") for name in names} for row in rows[part::20]])
+        (tmp_path / f"{part}.csv").write_bytes(content.encode())
+    found = inputs.IDENTIFICATIONS.read(spark, str(tmp_path))
+    assert_same_rows(found, Dataset(spark, awkward_data).table("identifications"))
+
+
+def test_a_conversion_stores_nothing_of_a_file_that_lacks_a_column(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("species;count;breedingtime\nAvis una;1;early\n")
+    (tmp_path / "in/b.csv").write_text("remark;count;species\nrare;2;Avis altera\n")
+    paths = {"source": f"{tmp_path}/in", "output": f"{tmp_path}/sound", "quarantine": f"{tmp_path}/faulty"}
+    assert rows_of(run_conversion(spark, name="app_species", **paths), "species") == [("Avis una",)]
+    faulty = rows_of(spark.read.parquet(paths["quarantine"]), "problem", "text")
+    assert faulty == [("other_header", "rare;2;Avis altera")]
+
+
 def test_the_input_check_lists_every_problem(spark, tmp_path, awkward_data):
     (tmp_path / "names.csv").write_text("species;count\n")
     paths = {
