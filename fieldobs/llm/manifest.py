@@ -79,6 +79,24 @@ class Manifest:
             .drop("claimed")
         )
 
+    def audit(self, rows: DataFrame) -> DataFrame:
+        """How a copy differs from the table, in the columns of ``changes_since``. A true copy gives no row.
+
+        Proofs can't show this: every row of a copy verifies even if others are missing, or if some come too often.
+        """
+        return _changes(self.leaves, _digested(rows, self.id_column, self.columns), self.id_column)
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """A row per id whose rows differ: its ``n_added`` and ``n_removed`` rows, and the ``change`` to the id.
+
+        That is 'added' or 'removed' if only one side has the id, and otherwise 'changed'. Repeated rows are counted,
+        and null is an id like any other. Neither table is needed, and under equal roots no leaf is read either.
+        """
+        if list(self.columns) != list(earlier.columns) or self.id_column != earlier.id_column:
+            raise ValueError("Only manifests of the same columns can be compared")
+        is_same = self.root == earlier.root and self.id_column in self.columns
+        return _changes(earlier.leaves, self.leaves, self.id_column).where(F.lit(not is_same))
+
     def _with_proofs(self, placed: DataFrame, *kept: str) -> DataFrame:
         place = f"int(node % {self.arity})"
         below = placed.withColumn("parent", F.expr(f"node DIV {self.arity}"))
@@ -147,6 +165,23 @@ def _digested(rows: DataFrame, id_column: str, columns: Sequence[str], *more: Co
     return rows.select(F.col(id_column).alias("id"), leaf_digest(columns).alias("leaf"), *more)
 
 
+def _changes(before: DataFrame, after: DataFrame, id_column: str) -> DataFrame:
+    """Both steps are sums that tasks reduce before the shuffle, so neither copies nor a shared id crowd one task."""
+    sides = before.selectExpr("id", "leaf", "1 AS had", "0 AS has").union(after.selectExpr("id", "leaf", "0", "1"))
+    return (
+        sides.groupBy("id", "leaf")
+        .agg(F.sum("had").alias("had"), F.sum("has").alias("has"))
+        .groupBy("id")
+        .agg(
+            F.expr("sum(greatest(has - had, 0)) AS n_added"),
+            F.expr("sum(greatest(had - has, 0)) AS n_removed"),
+            F.expr("CASE WHEN sum(had) = 0 THEN 'added' WHEN sum(has) = 0 THEN 'removed' ELSE 'changed' END AS change"),
+        )
+        .where("n_added + n_removed > 0")
+        .withColumnRenamed("id", id_column)
+    )
+
+
 def _numbered(leaves: DataFrame, arity: int) -> tuple[DataFrame, int, int]:
     """The leaves with their ``node``, the height of the groups' trees, and the height of the whole."""
     # The serial only tells equal rows apart, so that a crowd of them can be cut up like any other stretch of leaves.

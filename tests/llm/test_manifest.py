@@ -1,5 +1,7 @@
 """Merkle manifests against a tree built level by level in plain Python."""
 
+from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 from itertools import groupby
 from random import Random
@@ -12,7 +14,7 @@ from fieldobs.llm.queries import MANIFEST_COLUMNS, verified_documents
 from fieldobs.llm.workers import small_table
 from tests.building import MANY_PARTITIONS, settings
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS
+from tests.llm.corpora import ODD_TEXTS, plan_of
 
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -124,6 +126,29 @@ def test_a_stored_manifest_verifies_rows_that_share_an_id_and_refuses_unknown_on
     assert set(rows_of(manifest.proofs().select(folded_root(F.col("leaf"), F.col("proof"))))) == {(manifest.root,)}
 
 
+def plain_changes(before, after):
+    added, removed = Counter(after) - Counter(before), Counter(before) - Counter(after)
+    for doc_id in {row[0] for row in added + removed}:
+        had, has = (any(row[0] == doc_id for row in side) for side in (before, after))
+        counts = (sum(count for row, count in side.items() if row[0] == doc_id) for side in (added, removed))
+        yield doc_id, *counts, "changed" if had and has else "added" if has else "removed"
+
+
+def test_missing_surplus_and_changed_rows_show_in_an_audit_and_between_manifests(spark):
+    random, columns = Random(0), ["doc_id", "text"]
+    before, after = ([(random.choice([None, *range(30)]), random.choice([None, ""])) for _ in range(45)] for _ in "ab")
+    published, copy = (small_table(spark, rows, "doc_id long, text string") for rows in (before, after))
+    earlier, expected = build_manifest(published, columns), Counter(plain_changes(before, after))
+    assert {row[-1] for row in expected} == {"added", "removed", "changed"}
+    assert Counter(rows_of(earlier.audit(copy.selectExpr("*", "1 AS leaf", "1 AS had")))) == expected
+    assert Counter(rows_of(build_manifest(copy, columns).changes_since(earlier))) == expected
+    assert Counter(rows_of(earlier.audit(copy.limit(0)))) == Counter(plain_changes(before, []))
+    assert earlier.audit(published).isEmpty() and earlier.changes_since(earlier).isEmpty()
+    assert "Exchange" not in plan_of(earlier.changes_since(earlier))
+    with pytest.raises(ValueError, match="same columns"):
+        earlier.changes_since(replace(earlier, columns=["text"]))
+
+
 def test_an_empty_table_has_no_root_and_vouches_for_nothing(spark):
     docs = small_table(spark, made_up_rows({"en": 1}), COLUMNS)
     manifest = build_manifest(docs.limit(0), MANIFEST_COLUMNS, within="lang")
