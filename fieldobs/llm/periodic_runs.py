@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldobs.llm.arrays import Spans, bounds_of, groups_of, is_first, lists_of, mix, owners_of, sums_of
 from fieldobs.llm.words import Words
-from fieldobs.llm.workers import with_text_columns
+from fieldobs.llm.workers import unused_name, with_text_columns
 
 # Periods up to this power of two are scanned lag by lag.
 _LONGEST_LAG = 8
@@ -41,9 +42,46 @@ def find_periodic_runs(
     is shuffled, so repeated rows stay repeated and an empty table stays empty. Input columns with one of the added
     names are replaced.
     """
+    _check(fewest_periods)
+    return with_text_columns(docs, text, _COLUMNS, partial(_described, fewest_periods, fewest_words))
+
+
+def cut_periodic_runs(
+    docs: DataFrame, *, text: str = "text", fewest_periods: int = 4, fewest_words: int = 6
+) -> DataFrame:
+    """Cut the words that collapsing drops out of the text itself, each with the white space before it.
+
+    All other white space stays, so lines and paragraphs survive, and a text without runs is unchanged, as is a null
+    one. Every row stays, repeated ones too, and so do all other columns, whatever their names.
+    """
+    _check(fewest_periods)
+    cut = unused_name()
+    shortened = with_text_columns(docs, text, f"{cut} string", partial(_shortened, fewest_periods, fewest_words))
+    return shortened.withColumn(text, F.coalesce(cut, text)).drop(cut)
+
+
+def _check(fewest_periods: int) -> None:
     if fewest_periods < 4:
         raise ValueError("Minimizers are only sure to repeat in a run of at least 4 periods")
-    return with_text_columns(docs, text, _COLUMNS, partial(_described, fewest_periods, fewest_words))
+
+
+def _shortened(fewest_periods: int, fewest_words: int, texts: pa.Array) -> list[pa.Array]:
+    """Null for a text that loses nothing, which so needn't be sent back."""
+    whole = Spans.of_bytes(texts)
+    words = Words.of(whole)
+    owners = owners_of(words.per_text)
+    dropped = np.flatnonzero(~_kept(*_runs(words.names, owners, fewest_periods, fewest_words), len(owners)))
+    starts = np.sort(np.concatenate([whole.starts, words.spans.ends[dropped]]))
+    ends = np.sort(np.concatenate([words.spans.ends[dropped - 1], whole.ends]))
+    cuts = np.bincount(owners[dropped], minlength=len(texts))
+    pieces = lists_of(Spans(whole.data, starts, ends).to_arrow().cast(pa.string()), cuts + 1)
+    return [pc.if_else(cuts > 0, pc.binary_join(pieces, ""), None)]
+
+
+def _kept(starts: np.ndarray, ends: np.ndarray, periods: np.ndarray, count: int) -> np.ndarray:
+    """For each of so many words, whether no run holds it after its first period."""
+    opened = np.bincount(starts + periods, minlength=count + 1) - np.bincount(ends, minlength=count + 1)
+    return np.cumsum(opened)[:-1] == 0
 
 
 def _described(fewest_periods: int, fewest_words: int, texts: pa.Array) -> list[pa.Array | np.ndarray]:
@@ -53,8 +91,7 @@ def _described(fewest_periods: int, fewest_words: int, texts: pa.Array) -> list[
     fields = [starts - bounds_of(words.per_text)[owners[starts]], ends - starts, periods]
     runs = pa.StructArray.from_arrays(fields, ["start", "length", "period"])
 
-    size = len(owners) + 1
-    kept = np.cumsum(np.bincount(starts + periods, minlength=size) - np.bincount(ends, minlength=size))[:-1] == 0
+    kept = _kept(starts, ends, periods, len(owners))
     kept_per_text = sums_of(kept.astype(np.int64), words.per_text)
     kept_words = lists_of(words.spans.take(kept).to_arrow().cast(pa.string()), kept_per_text)
     runs_per_text = np.bincount(owners[starts], minlength=len(texts))

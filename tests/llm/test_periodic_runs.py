@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from fieldobs.llm.periodic_runs import find_periodic_runs
+from fieldobs.llm.periodic_runs import cut_periodic_runs, find_periodic_runs
 from fieldobs.llm.queries import periodic_run_report
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of
@@ -104,3 +104,26 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
     assert rows_of(found.selectExpr("size(runs)", "collapsed", "other")) == [(1, "a b", "own")] * 2
     assert "Exchange" not in plan_of(found)
     assert find_periodic_runs(docs.limit(0)).isEmpty()
+
+
+def test_cutting_keeps_the_layout_and_leaves_texts_without_runs_alone(spark):
+    expected = {
+        None: None,
+        "": "",
+        " \n": " \n",
+        "Title\n\n  no  loop\there \n": "Title\n\n  no  loop\there \n",
+        " Títle\n\n" + "next  page\n" * 5 + "\tend\n": " Títle\n\nnext  page\n\tend\n",
+        "é " * 300_000: "é ",
+    }
+    docs = documents(spark, expected).selectExpr("*", "'own' AS runs")
+    cut = cut_periodic_runs(docs.union(docs))
+    assert cut.dtypes == docs.dtypes and by_id(cut, "text")[::2] == list(expected.values())
+    assert rows_of(cut_periodic_runs(docs.limit(0))) == []
+
+
+def test_cutting_leaves_the_words_that_collapsing_leaves(spark):
+    random = Random(5)
+    parts = ["a ", "b\n", "é\t ", "a b " * 4, " ".join("cdefghijklm") * 5]
+    docs = documents(spark, ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(200)])
+    left = [" ".join(text.split()) for text in by_id(cut_periodic_runs(docs), "text")]
+    assert left == by_id(find_periodic_runs(docs), "collapsed")
