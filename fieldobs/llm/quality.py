@@ -6,7 +6,7 @@ depend on length. They apply to the whole text, and to chunks of a fixed size, w
 rest of a text would average away.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldobs.llm.arrays import Spans, owners_of, places_within, sums_of
+from fieldobs.llm.arrays import Spans, lists_of, owners_of, places_within, sums_of
 from fieldobs.llm.words import Words, names_of_pairs, names_within_texts
 from fieldobs.llm.workers import with_text_columns
 
@@ -36,7 +36,7 @@ class Band(NamedTuple):
 
 
 # At level 3, prose in Latin script has about 0.6 at 512 bytes, 0.45 at 4 KiB and 0.3 to 0.4 beyond 64 KiB. The bands
-# leave room on both sides for other scripts, which may still want bands of their own. Base64 noise stays over 0.75.
+# leave room on both sides for other scripts, or ``fit_bands`` gives those their own. Base64 noise stays over 0.75.
 PROSE_BANDS = (
     Band(32, 0.60, 1.50),
     Band(128, 0.40, 1.10),
@@ -105,6 +105,51 @@ def judge_quality(docs: DataFrame, rules: QualityRules | None = None, *, text: s
     return measured.withColumns(verdicts)
 
 
+def fit_bands(
+    trusted: DataFrame,
+    rules: QualityRules | None = None,
+    *,
+    text: str = "text",
+    tail: float = 0.005,
+    margin: float = 0.1,
+    fewest_pieces: int = 20,
+) -> QualityRules:
+    """The rules with their bands moved to where trusted texts lie, as another script or source code needs.
+
+    All of every text is cut into pieces of each band's size. A band then holds the pieces' ratios, but for a ``tail``
+    on either side, and is widened by a share of ``margin``. One of a size that has under ``fewest_pieces`` keeps its
+    proportion to the band before it. Only counts per thousandth of ratio are shuffled.
+
+    Null and empty texts have no pieces, and repeated rows count each time, so drop duplicates first. Other columns are
+    ignored. An empty table leaves the rules as they are.
+    """
+    rules = rules or QualityRules()
+    names = [f"band_{place}" for place in range(len(rules.bands))]
+    added = ", ".join(f"{name} array<long>" for name in names)
+    measured = with_text_columns(trusted.select(text), text, added, partial(_piece_permilles, rules))
+    pieces = measured.select(F.posexplode(F.array(*names))).selectExpr("pos AS band", "explode(col) AS permille")
+    histogram = pieces.groupBy("band", "permille").count().toPandas()
+
+    bands, scale = [], np.ones(2)
+    for place, (size, *limits) in enumerate(rules.bands):
+        own = histogram[histogram["band"] == place]
+        if own["count"].sum() >= max(fewest_pieces, 1):
+            spread = np.quantile(own["permille"] / 1000, [tail, 1 - tail], weights=own["count"], method="inverted_cdf")
+            scale = spread * [1 - margin, 1 + margin] / np.maximum(limits, 0.001)
+        bands.append(Band(size, *(scale * limits).tolist()))
+    return replace(rules, bands=tuple(bands))
+
+
+def _piece_permilles(rules: QualityRules, batch: pa.Array) -> list[pa.Array]:
+    texts, compressor, permilles = Spans.of_bytes(batch), zstandard.ZstdCompressor(level=rules.level), []
+    for band in rules.bands:
+        counts = texts.lengths // band.size
+        starts = np.repeat(texts.starts, counts) + places_within(counts) * band.size
+        ratios = _ratios(Spans(texts.data, starts, starts + band.size), compressor)
+        permilles.append(lists_of(pa.array(np.rint(1000 * ratios).astype(np.int64)), counts))
+    return permilles
+
+
 def _measures(rules: QualityRules, batch: pa.Array) -> list[np.ndarray]:
     texts = Spans.of_bytes(batch)
     words = Words.of(texts)

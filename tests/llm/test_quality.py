@@ -3,6 +3,7 @@
 import base64
 import re
 from collections import Counter
+from itertools import batched
 from pydoc_data.topics import topics
 from random import Random
 
@@ -11,7 +12,7 @@ import pytest
 import zstandard
 
 from fieldobs.llm.license_templates import DEFAULT_TEMPLATES
-from fieldobs.llm.quality import Band, QualityRules, judge_quality
+from fieldobs.llm.quality import Band, QualityRules, fit_bands, judge_quality
 from fieldobs.llm.queries import document_quality, read_table
 from fieldobs.llm.queries_sql import BASE_QUALITY_COUNTS
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -104,6 +105,28 @@ def test_real_prose_of_any_length_stays_within_the_bands(spark):
     assert len(texts) > 60 and rows_of(judged.where("NOT kept"), "text") == []
 
 
+def dense_script(random, count):
+    """Made-up prose in a script whose signs carry more than Latin letters do."""
+    signs = [chr(0x4E00 + 2 * number) for number in range(9000)]
+    return " ".join("".join(random.choices(signs, k=random.randint(3, 12))) for _ in range(count))
+
+
+def test_fitted_bands_equal_plain_quantiles_and_keep_what_the_default_ones_reject(spark):
+    random = Random(4)
+    trusted = [dense_script(random, random.randint(30, 900)) for _ in range(60)]
+    rules = fit_bands(documents(spark, [*trusted, trusted[0], None, ""]).selectExpr("*", "1 AS band_0"), tail=0.1)
+    for band in rules.bands[:5]:
+        pieces = [bytes(piece) for text in [*trusted, trusted[0]] for piece in batched(text.encode(), band.size)]
+        ratios = [(len(zstandard.compress(piece, 3)) - 9) / band.size for piece in pieces if len(piece) == band.size]
+        assert band[1:] == pytest.approx(np.quantile(ratios, [0.1, 0.9], method="inverted_cdf") * [0.9, 1.1], abs=1e-3)
+    assert rules.bands[-1].greatest / rules.bands[4].greatest == pytest.approx(0.58 / 0.68)
+
+    held_out = documents(spark, [*(dense_script(random, count) for count in (40, 200, 600)), padded_lines(40)])
+    assert by_id(judge_quality(held_out, rules), "rejection") == [None, None, None, "repetitive"]
+    assert "incompressible" in by_id(judge_quality(held_out), "rejection")
+    assert fit_bands(held_out.limit(0)) == QualityRules()
+
+
 def test_a_ratio_on_its_limit_passes(spark):
     text = " ".join(random_words(Random(3), 100))
     ratio = plain_compression(text, QualityRules())[0]
