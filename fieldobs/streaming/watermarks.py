@@ -17,6 +17,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps both its sides in one store per partition, rather than in four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # Spark's watermark starts in 1970 and would drop all that is older, so event times run 2,000 years ahead.
