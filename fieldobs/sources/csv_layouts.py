@@ -57,8 +57,8 @@ class CsvFormat:
         """
         text, numbered = F.col("text"), list(enumerate(self.schema))
         is_header = F.expr(r"starts_file AND shift = 0 AND layout.headed AND NOT contains(text, '\n')")
-        raw = {f"field_{at}": F.get("fields", F.col("layout.places")[at]) for at, _ in numbered}
-        texts = {f"text_{at}": F.when(F.col(name) != "", _unquoted(F.col(name))) for at, name in enumerate(raw)}
+        raw = F.transform("layout.places", lambda place: F.get("fields", place))
+        texts = {f"text_{at}": F.get("wanted", at) for at, _ in numbered}
         values = {f"value_{at}": cast_text(f"text_{at}", column.dataType) for at, column in numbered}
         misfits = [f"text_{at} <> '' AND value_{at} IS NULL" for at, c in numbered if c.dataType != StringType()]
         missing = [f"layout.places[{at}] < 0" for at, c in numbered if c.name not in DELIVERY_COLUMNS]
@@ -72,12 +72,13 @@ class CsvFormat:
         )
         return (
             evaluated_once(records.where(~is_header.eqNullSafe(True)), fields=self._fields(text))
-            .withColumns(raw)
+            # Written out per column, this would make the generated method too large for the JVM to compile.
+            .withColumn("wanted", F.transform(raw, lambda field: F.when(field != "", _unquoted(field))))
             .withColumns(texts)
             .withColumns(values)
             .select("*", problem.alias("problem"), *map(F.expr, spare))
             .withColumn("text", F.expr("if(problem IS NULL, NULL, text)"))
-            .drop("fields", *raw, *texts)
+            .drop("fields", "wanted", *texts)
         )
 
     def row(self, **stand_ins: Column) -> Column:
