@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
+from fieldobs.operators.screening import split_by_keys
 from fieldobs.sources.scratch import estimated_bytes, materialize, store
 
 # The most that is broadcast of a derived table, as measured, and of an input, as packed in its files.
@@ -65,6 +66,16 @@ def join_lookup(
     return _salted_join(large, stored, key, how, _hot_keys(large if keys_from is None else keys_from, stored, key))
 
 
+def join_sparse(large: DataFrame, derived: DataFrame, key: str, *, keys_from: DataFrame | None = None) -> DataFrame:
+    """A left ``join_lookup`` for when most rows find no partner. Those aren't shuffled, but ``large`` is read twice."""
+    stored = materialize(derived)
+    if _measured_bytes(stored) <= _broadcast_threshold(stored):
+        return large.join(F.broadcast(stored), key, "left")
+    possible, alone = split_by_keys(large, stored, key)
+    hot = _hot_keys(large if keys_from is None else keys_from, stored, key)
+    return _salted_join(possible, stored, key, "left", hot).unionByName(alone, allowMissingColumns=True)
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "inner", *, keys_from: DataFrame | None = None
 ) -> DataFrame:

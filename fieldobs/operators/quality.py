@@ -14,7 +14,7 @@ from fieldobs.functions.predicates import (
     has_position,
     in_box,
 )
-from fieldobs.operators.joins import balanced_join, join_by_species, join_lookup
+from fieldobs.operators.joins import balanced_join, join_by_species, join_lookup, join_sparse
 
 
 def check_recordings(recordings: DataFrame) -> DataFrame:
@@ -36,14 +36,11 @@ def check_recordings(recordings: DataFrame) -> DataFrame:
 
 def check_identifications(identifications: DataFrame, recordings: DataFrame, species_list: DataFrame) -> DataFrame:
     """Add ``rules``: the names of the rules that the row breaks. Repeats in the other tables multiply nothing."""
-    lengths = recordings.groupBy("rec_id").agg(
-        F.expr("coalesce(max(nanvl(len, NULL)), double('Infinity')) AS recording_seconds")
-    )
     listed = species_list.selectExpr("species", "true AS listed").distinct()
     faults = {
         "missing_result_id": _fails("result_id <> ''"),
         "repeated_result_id": F.expr("line_no > first_line_no"),
-        "no_recording": F.expr("recording_seconds IS NULL"),
+        "no_recording": F.expr("rec_id IS NULL OR NOT recorded"),
         "unlisted_species": _fails("listed"),
         "bad_prediction": _fails(confidence_is_valid()),
         "bad_song_start": F.expr(
@@ -51,7 +48,8 @@ def check_identifications(identifications: DataFrame, recordings: DataFrame, spe
         ),
     }
     with_first = _with_first_line(identifications, "result_id")
-    checked = join_lookup(with_first, lengths, "rec_id", "left", keys_from=identifications)
+    doubtful = _missing_or_short(recordings, identifications)
+    checked = join_sparse(with_first, doubtful, "rec_id", keys_from=identifications)
     return join_by_species(checked, listed, "left").select(*identifications.columns, _names_of(faults).alias("rules"))
 
 
@@ -117,6 +115,24 @@ def _names_of(faults: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in faults.items())))
 
 
+def _missing_or_short(recordings: DataFrame, identifications: DataFrame) -> DataFrame:
+    """Each ``rec_id`` that is named but not ``recorded``, or has a song that starts after its ``recording_seconds``."""
+    made = recordings.selectExpr("rec_id", "true AS recorded", "nanvl(len, NULL) AS len")
+    heard = identifications.selectExpr("rec_id", "false AS recorded", "song_start")
+    return (
+        made.unionByName(heard, allowMissingColumns=True)
+        .where("rec_id IS NOT NULL")
+        .groupBy("rec_id")
+        .agg(
+            F.bool_or("recorded").alias("recorded"),
+            F.max("len").alias("recording_seconds"),
+            F.max("song_start").alias("last_start"),
+        )
+        .where("NOT recorded OR last_start > recording_seconds")
+        .drop("last_start")
+    )
+
+
 def _with_first_line(rows: DataFrame, key: str) -> DataFrame:
     """Add ``first_line_no`` where the key has several lines. Unlike a window, this never gathers a hot key's rows."""
     lines = (
@@ -124,4 +140,4 @@ def _with_first_line(rows: DataFrame, key: str) -> DataFrame:
         .groupBy(key)
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("lines"))
     )
-    return join_lookup(rows, lines.where("lines > 1").drop("lines"), key, "left")
+    return join_sparse(rows, lines.where("lines > 1").drop("lines"), key)
