@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,6 +120,7 @@ def run_stream_matching(
     has_ended = filesystem.exists(spark, end_mark)
     if has_ended and not final:
         raise ValueError(f"{output} has had its final run, so it takes no further rows")
+    supply_package(spark)
     paths, confident = {"identifications": identifications, "recordings": recordings}, rules.INGEST_CONFIDENCE
     heard, made = (read_arrivals(spark, inputs.BY_NAME[name], path, files_per_batch) for name, path in paths.items())
     salts = _settled_salts(spark, identifications, output, wait_hours)
@@ -130,14 +132,15 @@ def run_stream_matching(
 
     def append(rows: DataFrame, batch: int) -> None:
         rows = materialize(rows).where(f"coalesce(heard_at, made_at) < timestamp_seconds({_END_OF_TIME})")
-        _write_batch(rows.where("heard_at IS NOT NULL").select(*PAIRS.names), output, batch)
+        _write_batch(rows.selectExpr("*", "inline(lines)").select(*PAIRS.names), output, batch)
         write_parquet(rows.where("heard_at IS NULL").select("recording_line_no"), f"{output}/expired/batch={batch}")
 
     def find_late(watermark: Column) -> dict[str, DataFrame]:
         passed = read_output(spark, f"{output}/rows", PAIRS).union(read_output(spark, f"{output}/expired", PAIRS))
         late = {}
         for name, side, key in zip(paths, ("left", "right"), ("line_no", "recording_line_no")):
-            waiting = spark.read.load(f"{output}/checkpoint", "statestore", joinSide=side).select(f"value.{key}")
+            state = spark.read.load(f"{output}/checkpoint", "statestore", joinSide=side)
+            waiting = state.selectExpr("inline(value.lines)" if side == "left" else "value.*").select(key)
             behind = arrived_so_far(spark, inputs.BY_NAME[name], paths[name]).where(event_time() <= watermark)
             late[name] = behind.join(waiting.union(passed.select(key)).distinct().toDF("line_no"), "line_no", "anti")
         return late | {"identifications": late["identifications"].where(confidence_at_least(confident))}
@@ -185,6 +188,21 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
 
 
+def _bundled(heard: DataFrame) -> DataFrame:
+    """Rows of one Arrow batch that differ only in ``line``, the last column, as one row with all their ``lines``."""
+    shared = heard.drop("line").columns
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(shared)).append_column("place", pa.array(np.arange(len(batch))))
+            for groups in numbered.group_by(shared, use_threads=False).aggregate([("place", "list")]).to_batches():
+                places = groups["place_list"]
+                lines = pa.ListArray.from_arrays(places.offsets, batch["line"].take(places.values))
+                yield groups.select(shared).append_column("lines", lines)
+
+    return heard.mapInArrow(bundle, heard.selectExpr(*shared, "array(line) AS lines").schema.toNullable())
+
+
 def _settled_salts(spark: SparkSession, identifications: str, output: str, wait_hours: int) -> DataFrame:
     """The salts of the recordings that were hot at the first run. They and the waiting time key the state for good."""
     settings, folder = f"{output}/control/_wait_hours", f"{output}/hot_recordings"
@@ -200,7 +218,8 @@ def _joined(heard: DataFrame, made: DataFrame, salts: DataFrame, wait_hours: int
     """The full outer join of both streams, keyed by slot of time and salt as well, so that no recording fills a task.
 
     An identification enters once, and so comes out alone at most once. Spark's state takes null keys as equal, so a
-    row without a recording's id gets a key of its own, which meets no other.
+    row without a recording's id gets a key of its own, which meets no other. The state costs by the row, so
+    identifications of one recording that arrive together, and thus have the same partners, share one as its ``lines``.
     """
     wait = wait_hours * 3600 * 10**6
 
@@ -211,10 +230,11 @@ def _joined(heard: DataFrame, made: DataFrame, salts: DataFrame, wait_hours: int
         return f"(coalesce(unix_micros(received_at), 0) + {shift}L) DIV {_WAITS_PER_SLOT * wait + 1}L"
 
     heard = heard.join(salts, "rec_id", "left").selectExpr(
-        *("line_no", "rec_id", "species", "received_at", key("heard")),
-        f"{slot(0)} AS heard_slot",
+        *("rec_id", "received_at", key("heard")),
         "pmod(hash(line_no), coalesce(salts, 1)) AS heard_salt",
+        "struct(line_no, species) AS line",
     )
+    heard = _bundled(heard).withColumn("heard_slot", F.expr(slot(0)))
     made = (
         made.join(salts, "rec_id", "left")
         .withColumn("made_slot", F.expr(f"explode(sequence({slot(-wait)}, {slot(wait)}))"))

@@ -17,6 +17,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state, which only progress reports show, takes a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A join keeps both its sides in one store per partition, rather than in four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }

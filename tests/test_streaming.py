@@ -251,6 +251,18 @@ def test_reconciling_sets_aside_no_row_that_waits_or_has_waited_in_vain(spark, t
         relays.run_stream_matching(spark, **paths, wait_hours=48)
 
 
+def test_identifications_that_arrive_together_wait_as_one_row_and_come_out_singly(spark, tmp_path):
+    heard, made = Inbox(tmp_path, "identifications"), Inbox(tmp_path, "recordings")
+    paths = {"identifications": str(heard.path), "recordings": str(made.path), "output": str(tmp_path / "out")}
+    later = {"species": "b", "received_at": NOON + timedelta(seconds=5)}
+    heard.deliver(arrow_table("identifications", [{"species": "a"}, later, {"species": None}, {"species": "a"}]))
+    relays.run_stream_matching(spark, **paths)
+    assert state_of(spark, tmp_path / "out", joinSide="left").count() == 2
+    made.deliver(arrow_table("recordings", [{"line_no": 7}]))
+    matched = rows_of(relays.run_stream_matching(spark, **paths), "line_no", "species", "lag_seconds")
+    assert matched == [(1, "a", 0), (2, "b", 5), (3, None, 0), (4, "a", 0)]
+
+
 def test_rows_of_any_age_come_through(spark, tmp_path):
     times = [NOON.replace(year=1900), datetime.fromtimestamp(0, UTC), NOON, NOON.replace(year=9999)]
     rows = [{"received_at": time} for time in times]
