@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldobs.functions.text import csv_fields, unquoted
 from fieldobs.operators.joins import growing_lookup, join_lookup
 from fieldobs.operators.scaling import evaluated_once
+from fieldobs.operators.screening import split_by_repeats
 
 RECORDING_FIELDS = ("rec_id", "user_anon", "date", "time", "rec_type", "point_count_loc", "lat", "lon", "url")
 
@@ -48,16 +49,16 @@ def latest_recordings(recordings: DataFrame, columns: Sequence[str] = RECORDING_
     return recordings.where("rec_id IS NOT NULL").groupBy("rec_id").agg(latest).select("rec_id", "latest.*")
 
 
-def merge_recordings(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_recordings(stored: DataFrame, changes: DataFrame, columns: Sequence[str] = RECORDING_FIELDS[1:]) -> DataFrame:
     """The stored recordings with each changed one replaced whole or inserted; ``action`` says which.
 
     Both have one row per ``rec_id``. While the changes are small enough to broadcast, the stored table isn't shuffled.
     """
     changed = growing_lookup(changes.select("rec_id"))
-    kept = stored.join(changed, "rec_id", "left_anti").selectExpr(*RECORDING_FIELDS, "'kept' AS action")
+    kept = stored.join(changed, "rec_id", "left_anti").selectExpr("rec_id", *columns, "'kept' AS action")
     known = stored.join(changed, "rec_id", "left_semi").selectExpr("rec_id", "'updated' AS action")
     merged = changes.join(known, "rec_id", "left").selectExpr(
-        *RECORDING_FIELDS, "coalesce(action, 'inserted') AS action"
+        "rec_id", *columns, "coalesce(action, 'inserted') AS action"
     )
     return kept.unionByName(merged)
 
@@ -65,16 +66,17 @@ def merge_recordings(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def latest_results(identifications: DataFrame) -> DataFrame:
     """The last delivery of each result, with the confidence of its first and the number of deliveries."""
     arrival = F.struct("received_at", "line_no")
-    current = F.struct("line_no", "rec_id", "species", "prediction", "feedback", "model_version")
+    current = ("line_no", "rec_id", "species", "prediction", "feedback", "model_version")
+    repeated, single = split_by_repeats(identifications.where("result_id IS NOT NULL"), "result_id")
     return (
-        identifications.where("result_id IS NOT NULL")
-        .groupBy("result_id")
+        repeated.groupBy("result_id")
         .agg(
-            F.max_by(current, arrival).alias("current"),
+            F.max_by(F.struct(*current), arrival).alias("current"),
             F.min_by("prediction", arrival).alias("first_prediction"),
             F.count("*").alias("deliveries"),
         )
         .select("result_id", "current.*", "first_prediction", "deliveries")
+        .unionByName(single.selectExpr("result_id", *current, "prediction AS first_prediction", "1L AS deliveries"))
     )
 
 

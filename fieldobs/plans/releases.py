@@ -32,6 +32,8 @@ _VALUES = dict(
     prediction=DOUBLE,
 )
 
+_OF_SITE = ("user_anon", "date", "lat", "lon")
+
 
 class Releases:
     """Every release stays readable. Its changes lie in a folder of their own, which is the change set to send."""
@@ -62,7 +64,7 @@ class Releases:
             .selectExpr("result_id", action, "coalesce(new, old) AS values")
             .selectExpr("*", "values.*", f"{release} AS release", "int(action <> 'unchanged') AS changed")
         )
-        self.table.append(compared, batch=release)
+        self.table.append(compared, batch=release, direct=True)
 
 
 @job
@@ -93,19 +95,21 @@ def run_release(
 
     releases = Releases(spark, store)
     if not releases.table.has_batch(release):
-        uploaded = latest_recordings(parse_uploads(read(inputs.UPLOAD_LINES, upload_lines)).where("problem IS NULL"))
-        made = merge_recordings(latest_recordings(read(inputs.RECORDINGS, recordings)), uploaded)
+        sound = parse_uploads(read(inputs.UPLOAD_LINES, upload_lines)).where("problem IS NULL")
+        exported = latest_recordings(read(inputs.RECORDINGS, recordings), _OF_SITE)
+        made = merge_recordings(exported, latest_recordings(sound, _OF_SITE), _OF_SITE)
         placed = on_valid_dates(made.where("user_anon IS NOT NULL").where(in_box()))
         listed, new_names = read(inputs.SPECIES_LIST, species_list), read(inputs.APP_SPECIES, app_species)
         names = merge_species_list(listed, new_names, read(inputs.TAXONOMY, taxonomy))
+        heard = read(inputs.IDENTIFICATIONS, identifications)
         results = (
-            latest_results(read(inputs.IDENTIFICATIONS, identifications))
+            latest_results(heard)
             .where(confidence_above(rules.CLEAN_CONFIDENCE) & ~feedback_label().eqNullSafe(0))
             .join(lookup(names.where("identifier IS NOT NULL")), "species")
             .select("result_id", "rec_id", "accepted_species", "identifier", "prediction")
         )
-        sites = placed.select("rec_id", "user_anon", "date", "lat", "lon")
-        releases.publish(release, balanced_join(scratch.store(results), scratch.store(sites), "rec_id"))
+        sites = scratch.store(placed.select("rec_id", *_OF_SITE))
+        releases.publish(release, balanced_join(results, sites, "rec_id", keys_from=heard))
     log.info("The changes of release %d are in %s", release, releases.table.paths([(release, 1)]) or "no folder")
     return releases.compared(release)
 

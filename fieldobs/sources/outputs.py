@@ -1,10 +1,24 @@
 """Writing an output in place of the one from an earlier run."""
 
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldobs.sources import filesystem
 
+# A task may write to so many folders at once.
+MOST_OPEN_FOLDERS = 16
+
+# Threads share a session, so the first of its direct writes changes this setting and the last puts it back.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_direct_lock = Lock()
+_direct_writes: Counter[SparkSession] = Counter()
+_open_files_before: dict[SparkSession, str] = {}
+
 
 def replacing(rows: DataFrame, path: str, *, keep_other_partitions: bool = False) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``. It is refused if anything else lies there."""
@@ -13,6 +27,33 @@ def replacing(rows: DataFrame, path: str, *, keep_other_partitions: bool = False
     return rows.write.mode("overwrite").option("partitionOverwriteMode", extent)
 
 
+@contextmanager
+def arranged_for(rows: DataFrame, partition_by: Sequence[str], *, direct: bool) -> Iterator[DataFrame]:
+    """The rows to write, within this context, in folders by ``partition_by``.
+
+    They are gathered by folder, which keeps the files few. Rows for no more than ``MOST_OPEN_FOLDERS`` can go there
+    ``direct`` instead: each task keeps a file open per folder, and nothing is shuffled or sorted.
+    """
+    if not direct:
+        yield rows.hint("rebalance", *partition_by) if partition_by else rows
+        return
+    settings = rows.sparkSession.conf
+    with _direct_lock:
+        if not _direct_writes[rows.sparkSession]:
+            _open_files_before[rows.sparkSession] = settings.get(_OPEN_FILES_SETTING)
+            # Spark turns to sorting as soon as this many files are open.
+            settings.set(_OPEN_FILES_SETTING, MOST_OPEN_FOLDERS + 1)
+        _direct_writes[rows.sparkSession] += 1
+    try:
+        yield rows
+    finally:
+        with _direct_lock:
+            _direct_writes[rows.sparkSession] -= 1
+            if not _direct_writes[rows.sparkSession]:
+                del _direct_writes[rows.sparkSession]
+                settings.set(_OPEN_FILES_SETTING, _open_files_before.pop(rows.sparkSession))
+
+
 def writing_tasks(spark: SparkSession) -> int:
     """How many tasks share the writing of a large output."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

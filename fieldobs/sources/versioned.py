@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from fieldobs.sources import filesystem
 from fieldobs.sources.delimited import read_written, write_delimited
-from fieldobs.sources.outputs import no_rows, replacing
+from fieldobs.sources.outputs import arranged_for, no_rows, replacing
 
 Partition = tuple[int | None, ...]
 
@@ -86,13 +86,21 @@ class VersionedTable:
         paths = self.paths(partitions)
         return self._read(paths) if paths else no_rows(self.spark, self.schema)
 
-    def append(self, rows: DataFrame, *, batch: int | None = None) -> None:
-        self.replace(rows, partitions=(), batch=batch)
+    def append(self, rows: DataFrame, *, batch: int | None = None, direct: bool = False) -> None:
+        self.replace(rows, partitions=(), batch=batch, direct=direct)
 
     def replace(
-        self, rows: DataFrame, *, partitions: Collection[Partition] | None = None, batch: int | None = None
+        self,
+        rows: DataFrame,
+        *,
+        partitions: Collection[Partition] | None = None,
+        batch: int | None = None,
+        direct: bool = False,
     ) -> None:
-        """Put ``rows`` in place of ``partitions``, or of the whole table, unless ``batch`` is in the table already."""
+        """Put ``rows`` in place of ``partitions``, or of the whole table, unless ``batch`` is in the table already.
+
+        ``direct`` spares rows for only a few partitions the shuffle, as in ``arranged_for``.
+        """
         if self.has_batch(batch):
             return
         version = self.version + 1
@@ -102,7 +110,7 @@ class VersionedTable:
         kept = set(self._manifest.folders) - set(self._folders_of(partitions))
         if scattered := [each for each, times in Counter(map(_partition_of, kept)).items() if times >= _MOST_FOLDERS]:
             rows, kept = rows.to(self.schema).union(self.read(scattered)), kept - set(self._folders_of(scattered))
-        self._write(rows, f"{self.root}/data/version={version}")
+        self._write(rows, f"{self.root}/data/version={version}", direct)
         folders = sorted(kept) + self._leaves(f"version={version}")
         manifest = _Manifest(version, folders, _with_batch(self._manifest.batch_runs, batch))
         filesystem.publish_text(self.spark, manifest_path, json.dumps(asdict(manifest), indent=1))
@@ -112,11 +120,9 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows = rows.to(self.schema)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        replacing(rows, path).parquet(path, partitionBy=list(self.partition_by) or None)
+    def _write(self, rows: DataFrame, path: str, direct: bool) -> None:
+        with arranged_for(rows.to(self.schema), self.partition_by, direct=direct) as arranged:
+            replacing(arranged, path).parquet(path, partitionBy=list(self.partition_by) or None)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
@@ -149,5 +155,5 @@ class VersionedList(VersionedTable):
     def _read(self, paths: list[str]) -> DataFrame:
         return read_written(self.spark, paths[0], self.schema, ";")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str, direct: bool) -> None:
         write_delimited(rows.to(self.schema), path, self.schema.names[:1], separator=";")
