@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldobs.functions.dates import date_piece
 from fieldobs.operators.grid import with_grid_cell
-from fieldobs.operators.joins import join_lookup
+from fieldobs.operators.joins import join_sparse
 from fieldobs.operators.uploads import RECORDING_FIELDS
 
 # Of two corrections, the one that is greater in these columns wins.
@@ -30,4 +30,4 @@ def apply_corrections(observations: DataFrame, corrections: DataFrame) -> DataFr
     offered = F.struct(*(F.col("correction")[name].alias(name) for name in PRECEDENCE))
     wins = F.isnotnull("correction") & (F.isnull("upload_line_no") | (offered > F.struct(*PRECEDENCE)))
     corrected = {name: F.when(wins, F.col("correction")[name]).otherwise(F.col(name)) for name in _REPLACED}
-    return join_lookup(observations, corrections, "rec_id", "left").withColumns(corrected).select(*observations.columns)
+    return join_sparse(observations, corrections, "rec_id").withColumns(corrected).select(*observations.columns)

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.sources import filesystem
-from fieldobs.sources.outputs import write_parquet
+from fieldobs.sources.outputs import MOST_OPEN_FOLDERS, write_parquet
+from fieldobs.sources.scratch import estimated_bytes
 
 # Enough for a few gigabytes. A store should have a bucket for every few hundred megabytes that it will hold.
 DEFAULT_BUCKETS = 16
 
+# Up to this size a shuffle costs less than the small files that writing without one would leave.
+_GATHERED_BYTES = 16 * 2**20
+
 
 def recording_bucket(spark: SparkSession, store: str, buckets: int) -> Column:
     """A row's bucket. A store keeps the number of buckets that it began with, whatever is asked for later."""
@@ -24,6 +28,11 @@ def buckets_of(rows: DataFrame) -> list[int]:
     return rows.agg(F.collect_set("bucket")).first()[0]
 
 
+def goes_direct(scan: DataFrame, buckets: int) -> bool:
+    """Whether the rows of a file scan are better written to so many buckets without being gathered by bucket."""
+    return buckets <= MOST_OPEN_FOLDERS and estimated_bytes(scan) > _GATHERED_BYTES
+
+
 def write_in_buckets(rows: DataFrame, path: str, buckets: int) -> None:
     """Replace ``path`` with a Parquet table in folders 'buckets=N/bucket=K', whose names thus tell its layout."""
     placed = rows.withColumns({"buckets": F.lit(buckets), "bucket": _bucket_among(buckets)})

@@ -9,7 +9,7 @@ from fieldobs.operators.corrections import PRECEDENCE, apply_corrections, winnin
 from fieldobs.operators.uploads import parse_uploads
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs
-from fieldobs.sources.buckets import DEFAULT_BUCKETS, recording_bucket
+from fieldobs.sources.buckets import DEFAULT_BUCKETS, goes_direct, recording_bucket
 from fieldobs.sources.outputs import write_parquet
 from fieldobs.sources.schemas import BIGINT, GRIDDED_OBSERVATIONS, INT, TEXT, columns
 from fieldobs.sources.scratch import materialize
@@ -49,7 +49,8 @@ def run_stream_corrections(
     first = None if table.version else inputs.GRIDDED_OBSERVATIONS.read(spark, source, renames=source_columns)
     renames, bucket = inputs.column_mapping(spark, delivery_columns), recording_bucket(spark, store, buckets)
     if first is not None:
-        table.replace(first.withColumns({**dict.fromkeys(PRECEDENCE, F.lit(None)), "bucket": bucket}))
+        uncorrected = first.withColumns({**dict.fromkeys(PRECEDENCE, F.lit(None)), "bucket": bucket})
+        table.replace(uncorrected, direct=goes_direct(first, buckets))
 
     def correct(arrived: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
@@ -60,8 +61,9 @@ def run_stream_corrections(
         ranks = F.lit("") if ledger else F.col("file_name"), F.col("line_no")
         sound = parsed.where("problem IS NULL").withColumns(dict(zip(PRECEDENCE, ranks)))
         touched = table.partitions_of(sound.withColumn("bucket", bucket))
-        corrected = apply_corrections(table.read(touched), winning_corrections(sound))
-        table.replace(corrected, partitions=touched, batch=batch)
+        stored = table.read(touched)
+        corrected = apply_corrections(stored, winning_corrections(sound))
+        table.replace(corrected, partitions=touched, batch=batch, direct=goes_direct(stored, len(touched)))
 
     for_each_batch(stream_lines(spark, deliveries, batch_limit(files_per_batch)), correct, store, interval)
     return table.read().drop("upload_order", "bucket")
