@@ -46,10 +46,10 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 
 
 def narrowed_to(large: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose key ``other`` has, found in one scan and stored. If that would take a shuffle, all rows."""
+    """The rows whose key ``other`` has, found without shuffling them. If the keys are many, a few others too."""
     keys = materialize(other.select(key).distinct())
     if _measured_bytes(keys) > BROADCAST_BYTES:
-        return large
+        return split_by_keys(large, keys, key)[0]
     return store(large.join(F.broadcast(keys), key, "left_semi"))
 
 

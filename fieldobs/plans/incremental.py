@@ -16,8 +16,8 @@ from fieldobs.operators.scaling import side_by_side
 from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs, schemas
-from fieldobs.sources.buckets import DEFAULT_BUCKETS, buckets_of, recording_bucket
-from fieldobs.sources.outputs import write_parquet
+from fieldobs.sources.buckets import DEFAULT_BUCKETS, buckets_of, goes_direct, recording_bucket, settled_buckets
+from fieldobs.sources.outputs import arranged_for, write_parquet
 from fieldobs.sources.versioned import VersionedTable
 
 _STORED = schemas.columns(
@@ -42,6 +42,7 @@ class ObservationStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
+        self.buckets = settled_buckets(spark, root, buckets)
         self.bucket = recording_bucket(spark, root, buckets)
         self.table = VersionedTable(spark, f"{root}/observations", _STORED, ["year", "month", "waiting"])
 
@@ -86,8 +87,9 @@ class ObservationStore:
     def _archive(self, name: str, rows: DataFrame, batch: int, earlier: Collection[int]) -> DataFrame:
         """Keep a batch's rows, and return them together with those of the finished batches."""
         folder = f"{self.root}/{name}"
-        bucketed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
-        write_parquet(bucketed, f"{folder}/batch={batch}", "bucket")
+        bucketed = rows.withColumn("bucket", self.bucket)
+        with arranged_for(bucketed, ["bucket"], direct=goes_direct(rows, self.buckets)) as arranged:
+            write_parquet(arranged, f"{folder}/batch={batch}", "bucket")
         reader = self.spark.read.schema(schemas.columns(bucketed.schema, batch=schemas.INT)).option("basePath", folder)
         return reader.parquet(*(f"{folder}/batch={number}" for number in (*earlier, batch)))
 
@@ -145,7 +147,7 @@ def incremental_observation_load(spark: SparkSession, data_dir: str) -> DataFram
 def _new_observations(made: DataFrame, heard: DataFrame, species_list: DataFrame, batch: int) -> DataFrame:
     """The batch's identifications with any recording or none, and earlier identifications with the batch's recordings.
 
-    The other side is first narrowed to the recordings in question, so that a small batch shuffles little.
+    The other side is first narrowed to the recordings in question, so that a batch shuffles little but its own rows.
     """
     observe = partial(
         build_observations, species_list=species_list, extra=["line_no", "batch"], recording_extra=["batch"]
@@ -155,7 +157,8 @@ def _new_observations(made: DataFrame, heard: DataFrame, species_list: DataFrame
     def partners(archived: DataFrame, new: DataFrame) -> DataFrame:
         return narrowed_to(archived.where(F.col("bucket").isin(buckets_of(new))), new, "rec_id")
 
-    completed = observe(made.where(is_new), partners(heard.where(~is_new), made.where(is_new)))
+    heard_before = partners(heard.where(~is_new), made.where(is_new))
+    completed = observe(narrowed_to(made.where(is_new), heard_before, "rec_id"), heard_before)
     added = observe(partners(made, heard.where(is_new)), heard.where(is_new))
     added = added.union(completed.where("recording_batch IS NOT NULL"))
     return added.withColumn("waiting", F.expr("int(recording_batch IS NULL)"))

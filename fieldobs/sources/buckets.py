@@ -17,11 +17,16 @@ _GATHERED_BYTES = 16 * 2**20
 
 
 def recording_bucket(spark: SparkSession, store: str, buckets: int) -> Column:
-    """A row's bucket. A store keeps the number of buckets that it began with, whatever is asked for later."""
+    """A row's bucket among the store's ``settled_buckets``."""
+    return _bucket_among(settled_buckets(spark, store, buckets))
+
+
+def settled_buckets(spark: SparkSession, store: str, buckets: int) -> int:
+    """A store keeps the number of buckets that it began with, whatever is asked for later."""
     path = f"{store}/layout.json"
     if not filesystem.exists(spark, path):
         filesystem.publish_text(spark, path, json.dumps({"buckets": buckets}))
-    return _bucket_among(json.loads(filesystem.read_text(spark, path))["buckets"])
+    return json.loads(filesystem.read_text(spark, path))["buckets"]
 
 
 def buckets_of(rows: DataFrame) -> list[int]:
