@@ -13,7 +13,7 @@ from fieldobs.plans.dataset import OBSERVATION_INPUTS, Dataset
 from fieldobs.plans.job import job, log
 from fieldobs.sources import inputs, schemas
 from fieldobs.sources.database import DatabaseTable
-from fieldobs.sources.outputs import replacing, write_parquet
+from fieldobs.sources.outputs import replacing, write_parquet, writing_folders
 from fieldobs.sources.scratch import runs_locally
 
 DATABASE_SETTINGS = "spark.fieldobs.database."
@@ -79,7 +79,8 @@ def run_occurrence_export(
         inputs.IDENTIFICATIONS.read(spark, identifications),
         inputs.SPECIES_LIST.read(spark, species_list),
     ).withColumn("year", F.year("date"))
-    replacing(documents, output).partitionBy("year").json(output)
+    with writing_folders(spark):
+        replacing(documents, output).partitionBy("year").json(output)
     return spark.read.json(output, schema=documents.schema)
 
 

@@ -20,7 +20,7 @@ from fieldobs.plans.dataset import ATLAS_INPUTS, Dataset
 from fieldobs.plans.job import job
 from fieldobs.sources import inputs
 from fieldobs.sources.delimited import read_options, write_options
-from fieldobs.sources.outputs import no_rows, replacing
+from fieldobs.sources.outputs import no_rows, replacing, writing_folders
 from fieldobs.sources.schemas import TEXT, columns
 from fieldobs.sources.scratch import materialize
 
@@ -75,7 +75,8 @@ def run_review_packages(
         filed = reports[name].join(areas, SQUARE, "left").fillna(_NO_AREA, ["package"])
         dealt = filed.selectExpr(*reports[name].columns, "package", f"'{name}' AS report").hint("rebalance", "package")
         writer = replacing(dealt.sortWithinPartitions(*_FOLDERS.names, *SQUARE), output, keep_other_partitions=True)
-        writer.options(**write_options(";")).partitionBy(*_FOLDERS.names).csv(output)
+        with writing_folders(spark):
+            writer.options(**write_options(";")).partitionBy(*_FOLDERS.names).csv(output)
 
     def count_written(name: str) -> DataFrame:
         schema = columns(reports[name].schema, package=TEXT, report=TEXT)

@@ -13,10 +13,10 @@ from fieldobs.sources import filesystem
 # A task may write to so many folders at once.
 MOST_OPEN_FOLDERS = 16
 
-# Threads share a session, so the first of its direct writes changes this setting and the last puts it back.
+# Threads share a session, so its first direct write changes this setting and the last write of any kind puts it back.
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_direct_lock = Lock()
-_direct_writes: Counter[SparkSession] = Counter()
+_writes_lock = Lock()
+_running_writes: Counter[SparkSession] = Counter()
 _open_files_before: dict[SparkSession, str] = {}
 
 
@@ -34,24 +34,31 @@ def arranged_for(rows: DataFrame, partition_by: Sequence[str], *, direct: bool)
     They are gathered by folder, which keeps the files few. Rows for no more than ``MOST_OPEN_FOLDERS`` can go there
     ``direct`` instead: each task keeps a file open per folder, and nothing is shuffled or sorted.
     """
-    if not direct:
-        yield rows.hint("rebalance", *partition_by) if partition_by else rows
-        return
-    settings = rows.sparkSession.conf
-    with _direct_lock:
-        if not _direct_writes[rows.sparkSession]:
-            _open_files_before[rows.sparkSession] = settings.get(_OPEN_FILES_SETTING)
+    with writing_folders(rows.sparkSession, direct=direct):
+        yield rows.hint("rebalance", *partition_by) if partition_by and not direct else rows
+
+
+@contextmanager
+def writing_folders(spark: SparkSession, *, direct: bool = False) -> Iterator[None]:
+    """Keep the limit on open files, which a ``direct`` write raises, from falling during a write in folders.
+
+    Any write that is planned under the raised limit isn't sorted by folder, and fails if it runs under the usual one.
+    """
+    with _writes_lock:
+        if direct and spark not in _open_files_before:
+            _open_files_before[spark] = spark.conf.get(_OPEN_FILES_SETTING)
             # Spark turns to sorting as soon as this many files are open.
-            settings.set(_OPEN_FILES_SETTING, MOST_OPEN_FOLDERS + 1)
-        _direct_writes[rows.sparkSession] += 1
+            spark.conf.set(_OPEN_FILES_SETTING, MOST_OPEN_FOLDERS + 1)
+        _running_writes[spark] += 1
     try:
-        yield rows
+        yield
     finally:
-        with _direct_lock:
-            _direct_writes[rows.sparkSession] -= 1
-            if not _direct_writes[rows.sparkSession]:
-                del _direct_writes[rows.sparkSession]
-                settings.set(_OPEN_FILES_SETTING, _open_files_before.pop(rows.sparkSession))
+        with _writes_lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                if spark in _open_files_before:
+                    spark.conf.set(_OPEN_FILES_SETTING, _open_files_before.pop(spark))
 
 
 def writing_tasks(spark: SparkSession) -> int:
@@ -61,7 +68,8 @@ def writing_tasks(spark: SparkSession) -> int:
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` with the rows, and return them as they now read from there."""
-    replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)
+    with writing_folders(rows.sparkSession):
+        replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 

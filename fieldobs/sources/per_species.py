@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fieldobs.functions.text import slug_folder
 from fieldobs.sources import filesystem
 from fieldobs.sources.delimited import read_options, write_options
-from fieldobs.sources.outputs import no_rows, replacing, writing_tasks
+from fieldobs.sources.outputs import no_rows, replacing, writing_folders, writing_tasks
 
 ROWS_PER_WRITER = 100_000
 
@@ -35,7 +35,8 @@ def write_per_species(
     dealt = rows.withColumns({"species": slug_folder(), "_share": share}).repartition(tasks, "species", "_share")
     ordered = dealt.drop("_share").sortWithinPartitions("species", *order)
     writer = replacing(ordered, path, keep_other_partitions=keep_others)
-    writer.options(**write_options(",")).partitionBy("species").csv(path)
+    with writing_folders(rows.sparkSession):
+        writer.options(**write_options(",")).partitionBy("species").csv(path)
 
 
 def species_outputs(spark: SparkSession, path: str) -> list[str]:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldobs.sources.outputs import writing_folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -60,5 +62,6 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize`` but as Parquet, for large tables of which later steps read only some columns or rows."""
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    with writing_folders(rows.sparkSession):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

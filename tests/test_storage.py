@@ -1,6 +1,8 @@
 """Versioned tables, the database sink and the shared folder."""
 
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from fieldobs.plans.exports import embedded_database
 from fieldobs.sources import versioned
 from fieldobs.sources.database import DatabaseTable, with_copy_no
+from fieldobs.sources.outputs import arranged_for, write_parquet
 from fieldobs.sources.per_species import write_per_species
 from fieldobs.sources.schemas import INT, TEXT, columns
 from fieldobs.sources.scratch import estimated_bytes, materialize, scratch_folder, shared_folder
@@ -76,6 +79,30 @@ def test_a_large_species_is_written_by_several_tasks_and_a_small_one_by_one(spar
     assert len(list(tmp_path.glob("species=common/*.csv"))) > 1
 
 
+def test_a_write_survives_a_direct_write_that_ends_beside_it(spark, tmp_path):
+    def wait_for(signal):
+        deadline = time.monotonic() + 60
+        while not (tmp_path / signal).exists():
+            if time.monotonic() > deadline:
+                raise TimeoutError(signal)
+            time.sleep(0.05)
+
+    def held_back(batches):
+        (tmp_path / "started").touch()
+        wait_for("released")
+        yield from batches
+
+    rows = spark.range(0, 30, numPartitions=1).selectExpr("id", "id % 3 AS bucket")
+    slow = rows.mapInArrow(held_back, rows.schema).repartition(2, "id")
+    with ThreadPoolExecutor(1) as pool:
+        with arranged_for(rows, ["bucket"], direct=True) as arranged:
+            direct = write_parquet(arranged, str(tmp_path / "direct"), "bucket")
+            other = pool.submit(write_parquet, slow, str(tmp_path / "other"), "bucket")
+            wait_for("started")
+        (tmp_path / "released").touch()
+        assert rows_of(other.result()) == rows_of(direct) == rows_of(rows)
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     return DatabaseTable(spark, embedded_database(spark, str(tmp_path / "database")), "birds", connections=3)
